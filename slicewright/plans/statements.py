@@ -1,0 +1,21 @@
+"""The DuckDB SQL that states what a standard query returns, for tests to compare it with."""
+
+import inspect
+import re
+from collections.abc import Callable
+from pathlib import Path
+
+_SHARED = Path(__file__).with_name("sql")
+
+
+def sql_of(query: Callable) -> str:
+    """The statement in ``sql/<name>.sql`` beside a query's module.
+
+    ``{{name}}`` in it stands for the common table expressions in the shared ``sql/name.sql``.
+    """
+    return _expanded(Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql")
+
+
+def _expanded(path: Path) -> str:
+    text = path.read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda name: _expanded(_SHARED / f"{name[1]}.sql").strip(), text)
