@@ -99,10 +99,13 @@ def summarize(pieces: Iterable[bytes]) -> np.ndarray:
 
 def count_items(pieces: Iterable[bytes]) -> int:
     """The number of elements of a well-formed array that isn't empty."""
-    cursor = Cursor()
+    cursor, n_commas = Cursor(), 0
     for text in pieces:
-        cursor = _followed_by(cursor, _Marks.of(text, cursor.mode).summary(cursor.mode, len(text)))
-    return cursor.item_no + 1
+        marks = _Marks.of(text, cursor.mode)
+        _, depths, commas = marks.outside_strings(cursor.mode)
+        n_commas += int((commas & (depths + cursor.depth == 1)).sum())
+        cursor = _followed_by(cursor, marks.summary(cursor.mode, len(text)))
+    return n_commas + 1
 
 
 def split_piece(text: bytes, cursor: Cursor) -> tuple[dict, Cursor]:
