@@ -1,5 +1,7 @@
 """Reading JSON strictly and writing it with fixed escapes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,7 +45,35 @@ def kind_of(compact: Column) -> Column:
 
 def exactly(value: Column, sql_type: str) -> Column:
     """A variant's value if it has that very type, such as ``BIGINT`` or ``STRING``, else null."""
-    return F.when(F.schema_of_variant(value) == sql_type, value.cast(sql_type))
+    return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
+
+
+def any_number(value: Column) -> Column:
+    """A variant's value as a double if it is a JSON number, else null."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, value.try_cast("double"))
+
+
+def typed_members(json_object: Column, types: Mapping[str, str]) -> Column:
+    """A struct of an object's members, each null unless ``exactly`` of its type.
+
+    Of repeated keys the last wins.
+    """
+
+    def read_as(kind: str) -> Column:
+        return parse(json_object, ", ".join(f"`{name}` {kind}" for name in types))
+
+    # An inner object with repeated keys fits no variant, which then keeps an earlier value. So
+    # where there are inner objects, each value is checked against the member read as text.
+    texts = F.when(F.locate("{", json_object, 2) > 0, read_as("string")).alias("texts")
+
+    def checked(read: Column, name: str) -> Column:
+        value = exactly(read["variants"][name], types[name])
+        is_last = read["texts"].isNull() | (read["texts"][name].try_cast(types[name]) == value)
+        return F.when(is_last, value).alias(name)
+
+    both = F.array(F.struct(read_as("variant").alias("variants"), texts))
+    return F.transform(both, lambda read: F.struct(*(checked(read, name) for name in types)))[0]
 
 
 def string_literal(text: Column) -> Column:

@@ -14,6 +14,7 @@ from slicewright.functions.text import replaced
 # ASCII symbols that are never converted, because Japanese encodings disagree on their wide forms.
 _UNCONVERTED = "\"'\\~"
 _ASCII_TO_WIDE = 0xFEE0
+_VOICE_MARKS = "ﾞﾟ"
 _LAST_VOICED_KATAKANA = "ヴ"
 
 WIDE_OF = {
@@ -26,7 +27,7 @@ WIDE_OF = {
 
 WIDE_OF_VOICED = {
     pair: wide
-    for pair in (chr(c) + mark for c in range(0xFF66, 0xFF9E) for mark in "ﾞﾟ")
+    for pair in (chr(c) + mark for c in range(0xFF66, 0xFF9E) for mark in _VOICE_MARKS)
     if len(wide := unicodedata.normalize("NFKC", pair)) == 1 and wide <= _LAST_VOICED_KATAKANA
 }
 
@@ -42,10 +43,10 @@ def fullwidth(text: Column) -> Column:
 
 def halfwidth(text: Column) -> Column:
     """Narrow. A voiced kana becomes its base and a mark: ガ gives ｶﾞ."""
-    narrowed = F.translate(text, _WIDE, _NARROW)
-    decomposed = replaced(narrowed, *((wide, pair) for pair, wide in WIDE_OF_VOICED.items()))
-    return (
-        F.when(F.octet_length(text) == F.length(text), text)
-        .when(text.rlike(f"[{''.join(WIDE_OF_VOICED.values())}]"), decomposed)
-        .otherwise(narrowed)
-    )
+    marked = text
+    for mark in _VOICE_MARKS:
+        voiced = "".join(wide for pair, wide in WIDE_OF_VOICED.items() if pair.endswith(mark))
+        marked = F.regexp_replace(marked, f"[{voiced}]", f"$0{mark}")
+    bases = "".join(base for base, _ in WIDE_OF_VOICED)
+    narrowed = F.translate(marked, _WIDE + "".join(WIDE_OF_VOICED.values()), _NARROW + bases)
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(narrowed)

@@ -147,7 +147,7 @@ def _is_no_array() -> Column:
 def _reason() -> Column:
     return (
         F.when(_is_no_array(), "the file doesn't begin with an array")
-        .when(F.col("malformed"), "an element isn't well-formed")
+        .when(F.col("malformed"), "an element is malformed or too large for a row")
         .when(F.col("end").isNull(), "the array is never closed")
     )
 

@@ -127,7 +127,7 @@ def changes_between_versions(uploads: DataFrame) -> DataFrame:
     text = with_lf_line_ends(F.col("latin"))
     items = F.array_append(lines_of(F.col("text")), F.concat(F.lit("\n"), sha256("content")))
     surplus = (
-        sides.join(contents, "side_id")
+        sides.join(contents.hint("merge"), "side_id")
         .withColumn("latin", F.decode("content", "ISO-8859-1"))
         .withColumn("text", text)
         .select(*pair, "sign", F.explode(items).alias("item"))

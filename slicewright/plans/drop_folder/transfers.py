@@ -30,7 +30,7 @@ def download_files(paths: DataFrame, uploads: DataFrame) -> DataFrame:
     )
     found = F.col("content").isNotNull()
     return (
-        paths.join(files, "path", "left")
+        paths.join(files.hint("merge"), "path", "left")
         .join(folders, "path", "left")
         .select(
             "path",

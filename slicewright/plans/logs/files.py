@@ -4,6 +4,8 @@ A ``source`` is a table ``node_id, file_name, line_pos, line, modified_at``, or
 files or folders. Those have no ``node_id``, and naming a missing one raises ``FileNotFoundError``.
 """
 
+from string import digits
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,7 @@ from slicewright.sources.tables import read_table
 
 FILE_KEY = ["node_id", "file_name"]
 
-_LOG_NAME = r"(?s)\A(.*?)(?:-([0-9]{1,9}))?\.log\z"
-_CURRENT_FILE = 10**9
+_MAX_ROLL_DIGITS = 9
 
 
 def log_lines(spark: SparkSession, source: DataFrame | Paths) -> DataFrame:
@@ -84,20 +85,28 @@ def render_responses(
     return files.select(*FILE_KEY, "n_lines", response.alias("response"))
 
 
+def _application_logs(lines: DataFrame) -> DataFrame:
+    """The lines of ``.log`` files with their ``app`` and a ``file_no`` that puts files in order."""
+    name, stem, suffix = F.col("file_name"), F.col("stem"), F.col("suffix")
+    is_number = F.length(suffix).between(1, _MAX_ROLL_DIGITS) & (F.ltrim(suffix, F.lit(digits)) == "")
+    is_rolled = (suffix != stem) & is_number
+    app = F.when(is_rolled, F.left(stem, F.length(stem) - F.length(suffix) - 1)).otherwise(stem)
+    file_no = F.when(is_rolled, suffix.try_cast("long")).otherwise(10**_MAX_ROLL_DIGITS)
+    return (
+        lines.where(name.endswith(".log"))
+        .withColumn("stem", F.left(name, F.length(name) - len(".log")))
+        .withColumn("suffix", F.substring_index(stem, "-", -1))
+        .select(*FILE_KEY, app.alias("app"), file_no.alias("file_no"), "line_pos", "line")
+    )
+
+
 def search_rolled(lines: DataFrame, pattern: str, n_matches: int = 50) -> DataFrame:
     """Each application's last matches, with the line after each, across its files.
 
     An application's log is ``APP-1.log``, ``APP-2.log`` and so on, then ``APP.log``.
     """
     keys, order = ["node_id", "app"], ["file_no", "file_name", "line_pos"]
-    roll = F.regexp_extract("file_name", _LOG_NAME, 2).try_cast("long")
-    logs = lines.where(F.col("file_name").endswith(".log")).select(
-        *FILE_KEY,
-        F.regexp_extract("file_name", _LOG_NAME, 1).alias("app"),
-        F.coalesce(roll, F.lit(_CURRENT_FILE)).alias("file_no"),
-        "line_pos",
-        "line",
-    )
+    logs = _application_logs(lines)
     matches, place = contains_ignoring_case("line", pattern), F.struct(*order)
 
     # Only lines from the earliest reported match on can matter, and only those are put in order.

@@ -67,7 +67,7 @@ def assign_templates(entries: DataFrame, max_variants: int = 5) -> DataFrame:
 
     ``template_id`` depends only on the template's text, so it is the same from run to run.
     """
-    spaced = F.trim(F.regexp_replace(F.coalesce("message", F.lit("")), r"[\s　]+", " "))
+    spaced = F.trim(F.regexp_replace(F.coalesce("message", F.lit("")), r"[\s\u3000]+", " "))
     shaped = entries.withColumn("shape", F.regexp_replace(spaced, "[0-9]+", WILDCARD))
     shaped = shaped.withColumn("shape_id", F.unhex(F.md5("shape")))
     templates = learn_templates(materialize(shaped.select("shape_id", "shape").distinct()), max_variants)

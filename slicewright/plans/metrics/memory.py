@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.functions.clock import HOUR_MS, floor_to
+from slicewright.operators.lookup import lookup
 from slicewright.operators.sequences import Sequences
 from slicewright.plans.metrics.readings import if_known, readings
 from slicewright.sources.tables import read_table
@@ -112,21 +113,23 @@ def fit_heap_trends(snapshots: DataFrame, min_times: int = 10) -> DataFrame:
     heap = readings(
         snapshots, start_ms=F.col("runtime.start_time"), used=if_known(F.col("memory.heap.used"))
     ).dropna()
-    # Hours since the run started are small numbers, which keeps the fit precise.
-    hours = (F.col("epoch_ms").cast("double") - F.col("start_ms")) / HOUR_MS
-    slope = F.regr_slope("used", hours)
-    fitted_last = F.avg("used") + slope * (F.max(hours) - F.avg(hours))
-    return (
+    runs = (
         heap.groupBy(run)
+        .agg(F.count_distinct("epoch_ms").alias("n_times"), F.max("epoch_ms").alias("last_ms"))
+        .where(F.col("n_times") >= min_times)
+    )
+    # Hours counted from the run's last snapshot are small numbers, which keeps the fit precise.
+    hours = (F.col("epoch_ms") - F.col("last_ms")) / HOUR_MS
+    slope, fitted_last = F.regr_slope("used", hours), F.regr_intercept("used", hours)
+    return (
+        lookup(heap, runs, run, spread_by="snapshot_id", how="inner")
+        .groupBy(run)
         .agg(
-            F.count_distinct("epoch_ms").alias("n_times"),
             F.count("*").alias("n_snapshots"),
             slope.alias("bytes_per_hour"),
             fitted_last.alias("fitted_last"),
             (fitted_last + slope * 24).alias("fitted_next_day"),
         )
-        .where(F.col("n_times") >= min_times)
-        .drop("n_times")
     )
 
 

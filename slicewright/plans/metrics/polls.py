@@ -7,20 +7,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicewright.functions.json_text import is_object, parse
+from slicewright.functions.json_text import any_number, exactly, is_object, parse
 from slicewright.operators.batches import Batches, extended, with_columns
 from slicewright.operators.json_boundaries import refuse_constant
 from slicewright.plans.metrics.readings import MAX_BLOCKED, if_known
 from slicewright.scratch import scratch_folder
 from slicewright.sinks.tables import Load, publish_load
-from slicewright.sources.schemas import METRIC_SECTIONS, METRICS_DOCUMENT
+from slicewright.sources.schemas import METRICS_DOCUMENT
 from slicewright.sources.tables import read_table
 
-# Key figures are read on their own, so that a bad value elsewhere in a list or map can't hide them.
-_THREADS = "struct<threadCount bigint, states struct<BLOCKED bigint>>"
-_KEY_FIGURES = f"""timestamp bigint, cpu struct<processCpuLoad double>,
-    memory struct<heap struct<used bigint, max bigint>>, threads {_THREADS},
-    runtime struct<uptime bigint>, memoryPools array<string>, gc array<string>"""
+# Key figures are read on their own, so that a bad value elsewhere in a list or map can't hide
+# them, and as variants, so that their JSON type can be checked.
+_CPU = "struct<processCpuLoad variant, systemCpuLoad variant, systemLoadAverage variant>"
+_THREADS = "struct<threadCount variant, states struct<BLOCKED variant>>"
+_KEY_FIGURES = f"""timestamp variant, cpu {_CPU}, threads {_THREADS},
+    memory struct<heap struct<used variant, max variant>>, runtime struct<uptime variant>,
+    memoryPools array<string>, gc array<string>"""
+
+
+def _integer(value: Column) -> Column:
+    return exactly(value, "BIGINT")
+
+
+def _blocked(threads: Column) -> Column:
+    return F.zeroifnull(_integer(threads["states"]["BLOCKED"]))
 
 
 def ingest_polls(polls: DataFrame, target: str) -> Load:
@@ -29,20 +39,22 @@ def ingest_polls(polls: DataFrame, target: str) -> Load:
     A body that isn't one JSON object is quarantined as ``malformed``, and one without a positive
     timestamp as ``incomplete``. A rerun replaces both tables, so no poll is stored twice.
     """
-    body, found = F.col("body"), F.col("found")
+    body = F.col("body")
     figures = {
-        "epoch_ms": found["timestamp"],
-        "process_cpu_load": found["cpu"]["processCpuLoad"],
-        "heap_used": found["memory"]["heap"]["used"],
-        "heap_max": found["memory"]["heap"]["max"],
-        "thread_count": found["threads"]["threadCount"],
-        "blocked": _blocked(found["threads"]),
-        "uptime_ms": found["runtime"]["uptime"],
-        "n_pools": F.array_size(found["memoryPools"]).cast("long"),
-        "n_collectors": F.array_size(found["gc"]).cast("long"),
+        "epoch_ms": _integer(F.col("found.timestamp")),
+        "process_cpu_load": any_number(F.col("found.cpu.processCpuLoad")),
+        "heap_used": _integer(F.col("found.memory.heap.used")),
+        "heap_max": _integer(F.col("found.memory.heap.max")),
+        "thread_count": _integer(F.col("found.threads.threadCount")),
+        "blocked": _blocked(F.col("found.threads")),
+        "uptime_ms": _integer(F.col("found.runtime.uptime")),
+        "n_pools": F.array_size("found.memoryPools").cast("long"),
+        "n_collectors": F.array_size("found.gc").cast("long"),
     }
     status = (
-        F.when(~is_object(body), "malformed").when(found["timestamp"] > 0, "ok").otherwise("incomplete")
+        F.when(~is_object(body), "malformed")
+        .when(figures["epoch_ms"] > 0, "ok")
+        .otherwise("incomplete")
     )
     judged = (
         polls.where(F.col("endpoint") == "all")
@@ -60,25 +72,21 @@ def ingest_polls(polls: DataFrame, target: str) -> Load:
     )
 
 
-def _blocked(threads: Column) -> Column:
-    return F.zeroifnull(threads["states"]["BLOCKED"])
-
-
 def cpu_health_entries(polls: DataFrame) -> DataFrame:
     """A log entry for every well-formed CPU answer. Row by row, so it also works on a stream."""
     body = F.col("body")
     return (
         polls.where((F.col("endpoint") == "cpu") & is_object(body))
-        .withColumn("cpu", parse(body, METRIC_SECTIONS["cpu"]))
+        .withColumn("cpu", parse(body, _CPU))
         .select(
             "poll_id",
             "node_id",
             F.unix_millis("polled_at").alias("polled_ms"),
             F.lit("INFO").alias("level"),
             F.concat(F.lit("CPU metrics: "), body).alias("message"),
-            if_known(F.col("cpu.processCpuLoad")).alias("process_cpu_load"),
-            if_known(F.col("cpu.systemCpuLoad")).alias("system_cpu_load"),
-            if_known(F.col("cpu.systemLoadAverage")).alias("system_load_average"),
+            if_known(any_number(F.col("cpu.processCpuLoad"))).alias("process_cpu_load"),
+            if_known(any_number(F.col("cpu.systemCpuLoad"))).alias("system_cpu_load"),
+            if_known(any_number(F.col("cpu.systemLoadAverage"))).alias("system_load_average"),
         )
     )
 
@@ -90,7 +98,8 @@ def blocked_warnings(polls: DataFrame, max_blocked: int = MAX_BLOCKED) -> DataFr
         parse(body, f"threads {_THREADS}")["threads"]
     )
     blocked = _blocked(threads)
-    return polls.where(endpoint.isin("threads", "all") & (blocked > max_blocked) & is_object(body)).select(
+    is_warning = endpoint.isin("threads", "all") & (blocked > max_blocked) & is_object(body)
+    return polls.where(is_warning).select(
         "poll_id",
         "node_id",
         F.unix_millis("polled_at").alias("polled_ms"),

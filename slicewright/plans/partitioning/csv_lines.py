@@ -131,15 +131,16 @@ def paged_rows(lines: DataFrame, rows_per_page: int = 10_000) -> DataFrame:
 
 def narrowed_partitions(lines: DataFrame, limits: Limits) -> DataFrame:
     """Convert files to half width, then partition them. A row per partition, with its ``text``."""
-    narrow = lines.withColumn("narrow", halfwidth(F.col("line"))).select(
-        "file_id",
+    files = in_file_order(lines)
+    narrow = files.rows.withColumn("narrow", halfwidth(F.col("line"))).select(
+        *files.segment_keys,
         "line_pos",
         "narrow",
         line_bytes("narrow").alias("size"),
         (F.col("narrow") != F.col("line")).alias("changed"),
     )
     bodies = (
-        pack_lines(in_file_order(narrow), limits)
+        pack_lines(files.then(narrow), limits)
         .groupBy("file_id", "part_id")
         .agg(
             F.count_if("changed").alias("n_changed"),

@@ -36,7 +36,7 @@ def _match_key(column: str) -> Column:
     """A value narrowed, trimmed and with A-Z lowered, tagged with its column. Null if empty."""
     narrow = F.trim(halfwidth(F.col(column)))
     key = F.translate(narrow, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.col(column).rlike("[^ 　]"), F.concat(F.lit(f"{column}:"), key))
+    return F.when(F.col(column).rlike("[^ \u3000]"), F.concat(F.lit(f"{column}:"), key))
 
 
 def cluster_contacts(contacts: DataFrame) -> DataFrame:

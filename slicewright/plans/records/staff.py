@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicewright.functions.json_text import exactly, parse
+from slicewright.functions.json_text import typed_members
 from slicewright.functions.text import csv_fields, without_bom
 from slicewright.operators.lookup import lookup
 from slicewright.plans.partitioning.csv_lines import headers
@@ -95,11 +95,10 @@ def import_json(uploads: DataFrame, table: MergedTable) -> None:
     )
     arrays = as_json_arrays(fresh).stored()
     element = F.col("element")
-    members = parse(element, ", ".join(f"{name} variant" for name in JSON_TYPES))
     elements = materialize(
         arrays.elements()
-        .withColumn("members", F.when(element.startswith("{"), members))
-        .withColumns({n: exactly(F.col("members")[n], kind) for n, kind in JSON_TYPES.items()})
+        .withColumn("members", F.when(element.startswith("{"), typed_members(element, JSON_TYPES)))
+        .select("*", "members.*")
         .withColumn("element", F.when(F.isnull("id"), element))
         .drop("members")
     )

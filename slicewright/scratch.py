@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from slicewright.storage import OwnFolder, literal
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``."""
@@ -21,13 +27,28 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path on shared storage that nothing has used yet."""
-    return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch data in one new folder, which is removed when the block ends.
+
+    Results that the block wrote to a target of its own stay. Others must be used within it.
+    """
+    folder = OwnFolder(spark, scratch_folder(spark, "scope"))
+    token = _scope.set(folder.location)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return the table as written."""
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slicewright.scratch import write_table
 from slicewright.sinks.versions import current_version, new_version, next_number, versions
+from slicewright.storage import literal
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -42,7 +43,7 @@ def publish_load(rows: DataFrame, target: str, accepted: Step, quarantine: Step)
 
 def read_published(spark: SparkSession, target: str, table: str = "rows") -> DataFrame:
     """A table of the current version of ``target``, such as ``rows`` or ``quarantine``."""
-    return spark.read.parquet(f"{current_version(spark, target)}/{table}")
+    return spark.read.parquet(f"{literal(current_version(spark, target))}/{table}")
 
 
 def read_all_versions(
@@ -52,7 +53,7 @@ def read_all_versions(
     folders = [folder for number, folder in versions(spark, target).items() if number >= since]
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*(f"{folder}/{table}" for folder in folders))
+    return spark.read.schema(schema).parquet(*(f"{literal(folder)}/{table}" for folder in folders))
 
 
 @dataclass(frozen=True)

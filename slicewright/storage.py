@@ -23,10 +23,14 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def literal(location: str) -> str:
+    """``location`` as a glob that matches only itself, for readers that expand globs."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", location)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match the glob ``pattern``, in name order."""
-    literal = re.sub(r"([][{}*?\\])", r"\\\1", folder)
-    system, path = _hadoop(spark, f"{literal}/{pattern}")
+    system, path = _hadoop(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 

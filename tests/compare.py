@@ -1,4 +1,4 @@
-"""Comparing results as multisets of rows."""
+"""Comparing results as multisets of rows, and files by their bytes."""
 
 import math
 from collections.abc import Iterable
@@ -45,3 +45,20 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, tables: str) -> N
     expected = run_sql(sql, tables)
     assert result.schema.names == expected.schema.names
     assert_rows(result, rows_of(expected))
+
+
+def local(location: str | Path) -> Path:
+    return Path(str(location).removeprefix("file:"))
+
+
+def files_below(location: str | Path) -> dict[str, bytes]:
+    """The content of every file below a folder by relative path, in name order."""
+    folder = local(location)
+    paths = sorted(path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
+
+
+def put(path: Path, content: str | bytes) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(path)
