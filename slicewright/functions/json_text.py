@@ -77,15 +77,19 @@ def typed_members(json_object: Column, types: Mapping[str, str]) -> Column:
 
 
 def string_literal(text: Column) -> Column:
-    """A text as a JSON string, or ``null``."""
-    escaped = replaced(text, *_SHORT_ESCAPES.items())
-    controls_escaped = F.aggregate(
+    """A text as a JSON string, or ``null``.
+
+    Spark's writer is fast but spells some control characters differently, so the rare text that
+    may have one is escaped by replacements instead.
+    """
+    by_spark = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    may_differ = by_spark.contains(r"\b") | by_spark.contains(r"\f") | by_spark.contains(r"\u00")
+    escaped = F.aggregate(
         F.sequence(F.lit(0), F.lit(0x1F)),
-        escaped,
+        replaced(text, *_SHORT_ESCAPES.items()),
         lambda so_far, code: F.replace(so_far, F.char(code), F.format_string(r"\u%04x", code)),
     )
-    body = F.when(text.rlike(r"[\x00-\x08\x0b\x0c\x0e-\x1f]"), controls_escaped).otherwise(escaped)
-    return F.coalesce(F.concat(F.lit('"'), body, F.lit('"')), F.lit("null"))
+    return F.when(may_differ, F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(by_spark)
 
 
 def number_literal(number: Column) -> Column:

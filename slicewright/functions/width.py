@@ -46,7 +46,8 @@ def halfwidth(text: Column) -> Column:
     marked = text
     for mark in _VOICE_MARKS:
         voiced = "".join(wide for pair, wide in WIDE_OF_VOICED.items() if pair.endswith(mark))
-        marked = F.regexp_replace(marked, f"[{voiced}]", f"$0{mark}")
+        # The range rejects most characters at once; a bare list is tried one by one.
+        marked = F.regexp_replace(marked, f"[{min(voiced)}-{max(voiced)}&&[{voiced}]]", f"$0{mark}")
     bases = "".join(base for base, _ in WIDE_OF_VOICED)
     narrowed = F.translate(marked, _WIDE + "".join(WIDE_OF_VOICED.values()), _NARROW + bases)
     return F.when(F.octet_length(text) == F.length(text), text).otherwise(narrowed)

@@ -6,7 +6,7 @@ well-formed array; what follows the array is ignored.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from typing import Self
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewright.functions.text import lines_of
-from slicewright.operators.batches import Batches, as_batches, extended, flat_map_rows, packed_bytes
+from slicewright.operators.batches import Batches, as_batches, extended, flat_map_rows
 from slicewright.operators.json_boundaries import (
     NOTHING,
     Cursor,
@@ -26,10 +26,12 @@ from slicewright.operators.json_boundaries import (
     summarize,
 )
 from slicewright.operators.lookup import lookup
+from slicewright.operators.pieces import Content, inline_content
 from slicewright.operators.sequences import SEGMENT, Fold, Sequences
 from slicewright.scratch import materialize
 from slicewright.session import segment_bytes
 from slicewright.status import INVALID_PARAMETER, IO_OPERATION_FAILED, OK
+from slicewright.storage import TaskFiles
 
 # An element must fit a row. Stray quotes can make most of a damaged file look like one element.
 MAX_ELEMENT_BYTES = 1 << 30
@@ -46,31 +48,37 @@ class JsonArrays:
     pieces: Sequences
 
     @classmethod
-    def scan(cls, blocks: Sequences, *, with_text: bool = True) -> Self:
-        """Scan files that are given as ordered rows with a text or binary ``block``.
+    def scan(
+        cls, blocks: Sequences, content: Content = inline_content, *, with_text: bool = True
+    ) -> Self:
+        """Scan files that are given as ordered rows, from which ``content`` gets the bytes.
 
         Without ``with_text`` only the elements' sizes are kept, which is enough to count and
         to plan partitions.
         """
-        keys, labels = list(blocks.keys), blocks.segment_keys
+        keys, labels, files = list(blocks.keys), blocks.segment_keys, TaskFiles()
         piece_bytes = segment_bytes(blocks.rows.sparkSession) if blocks.segmented else sys.maxsize
         text_field = ", text string" if with_text else ""
         schema = extended(blocks.rows.select(labels), _FINDINGS + text_field)
 
-        def split_whole_file(row: dict) -> list[dict]:
-            return [{**split_piece(row.pop("block"), Cursor())[0], **row}]
+        def texts(batches: Batches) -> Iterator[bytes]:
+            return _resized(content(batches, files), piece_bytes)
 
         def split_segment(batches: Batches, state: np.ndarray) -> Iterator[dict]:
             first, cursor = next(batches), Cursor(*state[0].tolist())
             label = {name: first[name][0].as_py() for name in labels}
-            for text in _pieces(chain([first], batches), piece_bytes):
+            for text in texts(chain([first], batches)):
                 found, cursor = split_piece(text, cursor)
                 yield {**label, **found}
 
+        def split_whole_files(batches: Batches) -> Batches:
+            rows = (iter([batch[n : n + 1]]) for batch in batches for n in range(len(batch)))
+            return as_batches((found for row in rows for found in split_segment(row, NOTHING)), schema)
+
         if not blocks.order:
-            files = blocks.rows.select(*keys, F.col("block").cast("binary"))
-            return cls(Sequences(flat_map_rows(files, split_whole_file, schema), keys))
-        fold = Fold(("block",), NOTHING, lambda it: summarize(_pieces(it, piece_bytes)), combine)
+            return cls(Sequences(blocks.rows.mapInArrow(split_whole_files, schema), keys))
+        columns = tuple(blocks.rows.drop(*labels, *blocks.order).columns)
+        fold = Fold(columns, NOTHING, lambda batches: summarize(texts(batches)), combine)
         pieces = blocks.scan(fold, lambda *given: as_batches(split_segment(*given), schema), schema)
         if not blocks.segmented:
             return cls(Sequences(pieces, keys))
@@ -84,9 +92,9 @@ class JsonArrays:
     def from_blocks(
         cls, blocks: DataFrame, keys: Sequence[str], position: str, *, with_text: bool = True
     ) -> Self:
-        """Scan files that a table holds as blocks in ``position`` order."""
-        rows = blocks.select(*keys, position, "block")
-        sequences = Sequences.of(rows, keys, [position], n_bytes=F.octet_length("block"))
+        """Scan files that a table holds as a ``block`` per row, in ``position`` order."""
+        rows = blocks.select(*keys, position, F.col("block").alias("content"))
+        sequences = Sequences.of(rows, keys, [position], n_bytes=F.octet_length("content"))
         return cls.scan(sequences, with_text=with_text)
 
     def verdicts(self) -> DataFrame:
@@ -159,15 +167,15 @@ def status_of_findings() -> Column:
     )
 
 
-def _pieces(batches: Batches, piece_bytes: int) -> Iterator[bytes]:
-    """A segment's text in pieces of ``piece_bytes``. There is always at least one."""
-    pending = b""
-    for batch in batches:
-        pending += packed_bytes(batch["block"])[1]
+def _resized(chunks: Iterable[bytes], piece_bytes: int) -> Iterator[bytes]:
+    """The same bytes in pieces of ``piece_bytes``. There is always at least one."""
+    pending = bytearray()
+    for chunk in chunks:
+        pending += chunk
         while len(pending) > piece_bytes:
-            yield pending[:piece_bytes]
-            pending = pending[piece_bytes:]
-    yield pending
+            yield bytes(pending[:piece_bytes])
+            del pending[:piece_bytes]
+    yield bytes(pending)
 
 
 def _join_edges(pieces: DataFrame, keys: list[str], fields: str) -> DataFrame:

@@ -25,7 +25,11 @@ def last_rows(
         rows = _from_cutoff(rows, keys, order, n)
     elif keys:
         rows = rows.repartition(*keys)
-    return last_of_few(rows.distinct() if distinct else rows, keys, order, n)
+    if distinct:
+        rows = rows.distinct()
+    if not keys:
+        rows = rows.orderBy(*map(F.desc, order)).limit(max(n, 0))
+    return last_of_few(rows, keys, order, n)
 
 
 def last_of_few(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:

@@ -69,13 +69,15 @@ class Sequences:
 
     If ``n_segments`` is above 1, ``rows`` has the column ``SEGMENT``: a number below
     ``n_segments`` that never falls along a long sequence, or null all along a short one.
-    Without ``order``, every sequence is a single row.
+    Without ``order``, every sequence is a single row. ``n_tasks`` fixes the parallelism of a scan
+    whose rows stand for more work than their size shows.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str] = ()
     n_segments: int = 1
+    n_tasks: int | None = None
 
     @classmethod
     def of(
@@ -233,7 +235,7 @@ class Sequences:
                     segment = (batch.drop_columns("_state") for batch in segment if len(batch))
                 yield from kernel(segment, state)
 
-        ordered = _sorted_groups(rows, keys, order)
+        ordered = self._by_segment(rows, order)
         return ordered.mapInArrow(lambda batches: coalesced(scan_segments(batches)), schema)
 
     def _entry_states(self, fold: Fold) -> DataFrame:
@@ -276,15 +278,16 @@ class Sequences:
                 yield label.append_column("_summary", pa.array([summary.tobytes()]))
 
         long = self.rows.where(F.col(SEGMENT).isNotNull())
-        ordered = _sorted_groups(long, keys, self.order).select(needed)
+        ordered = self._by_segment(long, self.order).select(needed)
         schema = extended(long.select(keys), "_summary binary")
         return ordered.mapInArrow(lambda batches: coalesced(summarize_segments(batches)), schema)
 
-
-def _sorted_groups(rows: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
-    """Without keys, the rows are the few summaries at the top of the tree."""
-    grouped_rows = rows.repartition(*keys) if keys else rows.repartition(1)
-    return grouped_rows.sortWithinPartitions(*keys, *order)
+    def _by_segment(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        keys = self.segment_keys
+        # Only the few summaries at the top of the tree have no keys at all.
+        n_tasks = self.n_tasks if keys else 1
+        spread = rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
+        return spread.sortWithinPartitions(*keys, *order)
 
 
 def _long_sequences(

@@ -8,6 +8,7 @@ from slicewright.functions.paths import ancestors, parent
 from slicewright.functions.text import lines_of, with_lf_line_ends
 from slicewright.operators.sequences import Sequences
 from slicewright.scratch import measured
+from slicewright.session import task_count
 from slicewright.sources.files import Paths, list_paths, ranges_of, read_ranges
 from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import VERSION_ORDER, current_files, distinct_contents
@@ -33,7 +34,7 @@ def count_lines(spark: SparkSession, source: DataFrame | Paths) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        read_ranges(ranges_of(listing))
+        read_ranges(ranges_of(listing, task_count(spark)))
         .groupBy(F.col("file").alias("path"))
         .agg(
             status.alias("status"),

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from slicewright.functions.paths import ancestors, confined
 from slicewright.operators.lookup import lookup
+from slicewright.operators.pieces import copied_bytes
 from slicewright.scratch import materialize, scratch_folder
-from slicewright.sinks.files import copied_bytes, write_files
+from slicewright.sinks.files import write_files
 from slicewright.sources.files import FileSet
 from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import at_paths, current_files

@@ -71,10 +71,16 @@ def rebuild_files(chunks: DataFrame, key: str) -> DataFrame:
 
 
 def decoded_calls(calls: DataFrame) -> DataFrame:
-    """Transfer calls with ``content`` as bytes, null unless it is a chunk of valid base64."""
+    """Transfer calls with the bytes of a valid chunk as ``content``, or its text as ``invalid``."""
     is_valid = (F.col("step") == "chunk") & is_base64(F.col("content"))
-    content = F.when(is_valid, F.try_to_binary("content", F.lit("base64"))).alias("content")
-    return calls.select("session_id", "call_no", "step", "path", content)
+    return calls.select(
+        "session_id",
+        "call_no",
+        "step",
+        "path",
+        F.when(is_valid, F.try_to_binary("content", F.lit("base64"))).alias("content"),
+        F.when(~is_valid, F.col("content")).alias("invalid"),
+    )
 
 
 def write_sessions(calls: DataFrame, folder: str) -> DataFrame:
@@ -123,6 +129,7 @@ def judged_calls(calls: DataFrame) -> DataFrame:
         F.col("start_path").alias("path"),
         refusal.alias("refusal"),
         F.when(refusal.isNull(), F.col("content")).alias("content"),
+        F.when(refusal.isNotNull(), F.coalesce("invalid", to_base64("content"))).alias("sent"),
     )
 
 
@@ -134,7 +141,8 @@ def reassemble_uploads(calls: DataFrame, target: str) -> Load:
         F.count("refusal").alias("n_refused"),
         F.zeroifnull(F.sum(byte_count("content"))).alias("n_bytes"),
     )
-    refused = judged.where(F.col("refusal").isNotNull()).select("session_id", "call_no", "refusal")
+    refused = judged.where(F.col("refusal").isNotNull())
+    refused = refused.select("session_id", "call_no", "refusal", "sent")
     with new_version(calls.sparkSession, target) as folder:
         files = write_sessions(judged.where(F.col("status") == "complete"), f"{folder.location}/files")
         report = sessions.join(files.drop("n_bytes"), "session_id", "left")

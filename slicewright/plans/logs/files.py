@@ -35,6 +35,14 @@ def log_lines(spark: SparkSession, source: DataFrame | Paths) -> DataFrame:
     return source.select(*FILE_KEY, "line_pos", "line")
 
 
+def named_file(lines: DataFrame, node_id: int, file_name: str) -> DataFrame:
+    """One file of a table as a source. Raises ``FileNotFoundError`` if the node has no such file."""
+    found = lines.where((F.col("node_id") == node_id) & (F.col("file_name") == file_name))
+    if found.isEmpty():
+        raise FileNotFoundError(f"{file_name} on node {node_id}")
+    return found
+
+
 def list_log_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """The files in name order. Of a real folder only regular files, and none if it is missing."""
     if isinstance(source, DataFrame):

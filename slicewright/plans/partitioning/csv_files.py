@@ -9,6 +9,7 @@ from slicewright.functions.text import line_bytes
 from slicewright.operators.limits import Limits
 from slicewright.operators.lookup import lookup
 from slicewright.operators.packing import cut_runs, pack, pack_by_count
+from slicewright.operators.pieces import Content, copied_lines, inline_content
 from slicewright.plans.partitioning.csv_lines import headers, in_file_order, pack_lines
 from slicewright.plans.partitioning.runs import (
     PartitionRun,
@@ -18,7 +19,7 @@ from slicewright.plans.partitioning.runs import (
     start_clock,
 )
 from slicewright.scratch import scratch_folder
-from slicewright.sinks.files import Content, copied_lines, inline_content, write_files
+from slicewright.sinks.files import write_files
 from slicewright.sinks.versions import new_version
 from slicewright.sources.files import FileSet, Paths
 from slicewright.sources.tables import read_table

@@ -13,9 +13,10 @@ from slicewright.operators.json_arrays import JsonArrays
 from slicewright.operators.json_boundaries import count_items
 from slicewright.operators.limits import Limits
 from slicewright.operators.packing import cut_runs, whole_partitions
+from slicewright.operators.pieces import copied_bytes, inline_content
 from slicewright.plans.partitioning.runs import PartitionRun, manifest_in, partition_name, start_clock
 from slicewright.scratch import scratch_folder, write_table
-from slicewright.sinks.files import inline_content, write_files
+from slicewright.sinks.files import write_files
 from slicewright.sinks.tables import Load
 from slicewright.sinks.versions import new_version
 from slicewright.sources.files import FileSet, Paths
@@ -30,7 +31,7 @@ def scan_arrays(
     """Scan JSON files, keyed by ``file``, or a table ``file_id, block_pos, block``."""
     if isinstance(source, DataFrame):
         return JsonArrays.from_blocks(source, ["file_id"], "block_pos", with_text=with_text)
-    return JsonArrays.scan(FileSet.at(spark, source).blocks(), with_text=with_text)
+    return JsonArrays.scan(FileSet.at(spark, source).blocks(), copied_bytes, with_text=with_text)
 
 
 def array_partitions(arrays: JsonArrays, limits: Limits) -> DataFrame:

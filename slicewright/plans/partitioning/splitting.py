@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from slicewright.functions.text import concat_ordered, line_bytes
 from slicewright.operators.limits import Limits, require_positive
 from slicewright.operators.lookup import lookup
+from slicewright.operators.pieces import copied_bytes
 from slicewright.plans.partitioning.csv_files import line_pieces
 from slicewright.plans.partitioning.csv_lines import in_file_order
 from slicewright.plans.partitioning.runs import manifest_in
 from slicewright.scratch import scratch_folder, write_table
-from slicewright.sinks.files import copied_bytes, write_files
+from slicewright.sinks.files import write_files
 from slicewright.sinks.tables import read_published
 from slicewright.sinks.versions import new_version
 from slicewright.sources.files import Paths, read_ranges

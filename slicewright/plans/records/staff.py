@@ -117,10 +117,3 @@ def staff_csv_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load the staff CSV files, and return every data line's status and typed fields."""
     load = load_csv(read_table(spark, tables, "csv_lines"), scratch_folder(spark, "staff"))
     return load.accepted.unionByName(load.quarantine.drop("line"), allowMissingColumns=True)
-
-
-def staff_json_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Import the uploaded JSON batches, and return the latest record for each id."""
-    table = staff_table(spark, scratch_folder(spark, "staff"))
-    import_json(read_table(spark, tables, "uploads"), table)
-    return table.read().select(*JSON_TYPES, "upload_id", "n_records")

@@ -9,49 +9,14 @@ import hashlib
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
-from slicewright.operators.batches import Batches, as_batches, extended, grouped, packed_bytes
+from slicewright.operators.batches import Batches, as_batches, extended, grouped
+from slicewright.operators.pieces import Content, inline_content
 from slicewright.scratch import checkpoint
 from slicewright.session import task_count
-from slicewright.sources.files import as_lf_utf8
-from slicewright.storage import READ_BYTES, OwnFolder, TaskFiles, qualified
-
-Content = Callable[[Batches, TaskFiles], Iterable[bytes]]
-
-
-def inline_content(pieces: Batches, _: TaskFiles) -> Iterator[bytes]:
-    """Pieces hold their bytes or text in the column ``content``."""
-    return (packed_bytes(batch["content"])[1] for batch in pieces)
-
-
-def _opened_ranges(pieces: Batches, files: TaskFiles) -> Iterator[tuple]:
-    ranges = (row for batch in pieces for row in batch.to_pylist())
-    for location, rows in groupby(filter(itemgetter("length"), ranges), itemgetter("location")):
-        with files.open(location) as file:
-            yield from ((file, row["start"], row["start"] + row["length"]) for row in rows)
-
-
-def _read_exactly(file, start: int, end: int) -> bytes:
-    data = file.read_at(end - start, start)
-    if len(data) != end - start:
-        raise OSError("a source file has become shorter since it was listed")
-    return data
-
-
-def copied_bytes(pieces: Batches, files: TaskFiles) -> Iterator[bytes]:
-    """Pieces are ranges ``location, start, length``, so their bytes are never shuffled."""
-    for file, start, end in _opened_ranges(pieces, files):
-        for offset in range(start, end, READ_BYTES):
-            yield _read_exactly(file, offset, min(offset + READ_BYTES, end))
-
-
-def copied_lines(pieces: Batches, files: TaskFiles) -> Iterator[bytes]:
-    """Like ``copied_bytes`` for ranges of whole lines, which are written as UTF-8 with LF."""
-    return (as_lf_utf8(_read_exactly(*opened)) for opened in _opened_ranges(pieces, files))
+from slicewright.storage import OwnFolder, TaskFiles, qualified
 
 
 def count_lf(chunks: Iterable[bytes]) -> int:
@@ -100,7 +65,9 @@ def write_files(
             report["n_records"] = count(_noting_bytes(map(bytes, chunks), report))
             yield report
 
-    ordered = pieces.repartition(task_count(spark), *keys).sortWithinPartitions(*keys, order)
+    # Adaptive execution sizes tasks by their bytes, which says nothing of pieces that are ranges.
+    n_tasks = [] if "content" in pieces.columns else [task_count(spark)]
+    ordered = pieces.repartition(*n_tasks, *keys).sortWithinPartitions(*keys, order)
     try:
         return store(ordered.mapInArrow(lambda it: as_batches(write_each(it), schema), schema))
     finally:

@@ -9,7 +9,7 @@ import math
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from slicewright.functions.text import lines_of
 from slicewright.operators.batches import flat_map_rows
+from slicewright.operators.pieces import as_lf_utf8
 from slicewright.operators.sequences import Sequences
 from slicewright.scratch import measured
 from slicewright.session import segment_bytes, task_count
@@ -93,6 +94,7 @@ class FileSet:
 
     listing: DataFrame
     largest: int
+    n_tasks: int
 
     @classmethod
     def at(cls, spark: SparkSession, paths: Paths) -> "FileSet":
@@ -100,21 +102,17 @@ class FileSet:
         listing, found = measured(
             list_paths(spark, paths),
             largest=F.max("n_bytes"),
+            n_blocks=F.sum(F.floor(F.col("n_bytes") / segment_bytes(spark)) + 1),
             missing=F.min(F.when(F.col("kind") == "missing", F.col("location"))),
         )
         if found["missing"]:
             raise FileNotFoundError(found["missing"])
-        return cls(listing.where(F.col("kind") == "file"), found["largest"] or 0)
+        n_tasks = min(found["n_blocks"] or 1, task_count(spark))
+        return cls(listing.where(F.col("kind") == "file"), found["largest"] or 0, n_tasks)
 
     def blocks(self) -> Sequences:
-        """Each file's raw bytes as rows ``file, block_no, block``."""
-
-        def read(files: TaskFiles, row: dict) -> Iterator[dict]:
-            with files.open(row["location"]) as file:
-                yield {**row, "block": file.read_at(row["length"], row["start"])}
-
-        rows = _with_files(ranges_of(self.listing), read, "file string, block_no bigint, block binary")
-        return self._in_block_order(rows, per_segment=1)
+        """Each ``file`` as ordered ranges ``location, start, length``. Nothing is read yet."""
+        return replace(self._in_block_order(self._ranges(), per_segment=1), n_tasks=self.n_tasks)
 
     def lines(self) -> DataFrame:
         """Rows ``file, line_pos, line, modified_ms``. ``line_pos`` rises along a file, with gaps.
@@ -128,7 +126,7 @@ class FileSet:
             yield {**row, "start": start, "text": as_lf_utf8(raw)}
 
         schema = "file string, modified_ms bigint, start bigint, text string"
-        blocks = _with_files(ranges_of(self.listing), read, schema)
+        blocks = _with_files(self._ranges(), read, schema)
         lines = blocks.select("*", F.posexplode(lines_of(F.col("text"))).alias("n", "line"))
         line_pos = (F.col("start") + F.col("n")).alias("line_pos")
         return lines.select("file", line_pos, "line", "modified_ms")
@@ -160,11 +158,14 @@ class FileSet:
 
         schema = """file string, location string, block_no bigint, start bigint,
             header_size bigint, header_span bigint, sizes array<int>, spans array<int>"""
-        rows = _with_files(ranges_of(self.listing), measure, schema)
+        rows = _with_files(self._ranges(), measure, schema)
         wanted = 8 * partition_bytes // segment_bytes(rows.sparkSession)
         runs = self._in_block_order(rows, min(max(wanted, 1), _MAX_BLOCKS_PER_SEGMENT))
         return runs.then(runs.rows)
 
+    def _ranges(self) -> DataFrame:
+        return ranges_of(self.listing, self.n_tasks)
+
     def _in_block_order(self, rows: DataFrame, per_segment: int) -> Sequences:
         n_blocks = math.ceil(self.largest / segment_bytes(rows.sparkSession))
         if n_blocks <= 1:
@@ -172,8 +173,8 @@ class FileSet:
         return Sequences.of_numbered(rows, ["file"], "block_no", n_blocks, per_segment)
 
 
-def ranges_of(listing: DataFrame) -> DataFrame:
-    """Cut listed files into blocks, spread over the cluster. An empty file is one empty block."""
+def ranges_of(listing: DataFrame, n_tasks: int) -> DataFrame:
+    """Cut listed files into blocks, spread over tasks. An empty file is one empty block."""
     spark = listing.sparkSession
     size, n_bytes = segment_bytes(spark), F.zeroifnull("n_bytes")
     last_block = F.greatest(F.ceil(n_bytes / size) - 1, F.lit(0))
@@ -182,7 +183,7 @@ def ranges_of(listing: DataFrame) -> DataFrame:
         .withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
         .withColumn("start", F.col("block_no") * size)
         .withColumn("length", F.least(F.lit(size), n_bytes - F.col("start")))
-        .repartition(task_count(spark))
+        .repartition(n_tasks)
     )
 
 
@@ -199,15 +200,6 @@ def read_ranges(ranges: DataFrame) -> DataFrame:
     return _with_files(ranges, read, f"{ranges.schema.toDDL()}, content binary, error string")
 
 
-def as_lf_utf8(raw: bytes) -> bytes:
-    """Whole lines as valid UTF-8, each ending with LF."""
-    if b"\r" in raw:
-        raw = raw.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
-    if not raw.isascii():
-        raw = raw.decode(errors="replace").encode()
-    return raw if raw.endswith(b"\n") or not raw else raw + b"\n"
-
-
 def _line_lengths(raw: bytes) -> np.ndarray:
     data = np.frombuffer(raw, np.uint8)
     ends = data == ord("\n")

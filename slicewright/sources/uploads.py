@@ -60,6 +60,4 @@ def as_csv_runs(texts: DataFrame) -> DataFrame:
 
 def as_json_arrays(files: DataFrame, *, with_text: bool = True) -> JsonArrays:
     """Scan each ``content`` as a JSON array. The other columns are the file's key."""
-    keys = files.drop("content").columns
-    blocks = Sequences(files.withColumnRenamed("content", "block"), keys)
-    return JsonArrays.scan(blocks, with_text=with_text)
+    return JsonArrays.scan(Sequences(files, files.drop("content").columns), with_text=with_text)

@@ -13,7 +13,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def _hadoop(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from slicewright.scratch import scratch_scope
 from slicewright.sinks.versions import versions
 
+BatchJob = Callable[[DataFrame, int], None]
+
 # The ids seen so far outgrow any heap, so they are kept on disk unless the session says otherwise.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,11 +45,20 @@ def read_appended(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/rows")
 
 
+def for_each_batch(
+    rows: DataFrame, target: str, work: BatchJob, interval: str | None = None
+) -> StreamingQuery:
+    """Run ``work(batch, number)`` at least once per batch, leaving no scratch tables behind."""
+
+    def run(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            work(batch, number)
+
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(run), target, interval)
+
+
 def publish_batches(
-    rows: DataFrame,
-    target: str,
-    publish: Callable[[DataFrame, int], None],
-    interval: str | None = None,
+    rows: DataFrame, target: str, publish: BatchJob, interval: str | None = None
 ) -> StreamingQuery:
     """Have ``publish(batch, number)`` turn each batch into that version of ``target``.
 
@@ -60,4 +72,4 @@ def publish_batches(
         else:
             publish(batch, number)
 
-    return _start(rows.sparkSession, rows.writeStream.foreachBatch(publish_once), target, interval)
+    return for_each_batch(rows, target, publish_once, interval)

@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slicewright.operators.lookup import lookup
 from slicewright.plans.drop_folder.transfers import decoded_calls, write_sessions
-from slicewright.scratch import measured, scratch_folder, write_table
+from slicewright.scratch import measured, scratch_folder
 from slicewright.sinks.tables import read_all_versions, read_published
 from slicewright.sinks.versions import new_version, versions
 from slicewright.sources.tables import stream_table
+from slicewright.storage import literal
 from slicewright.streaming.runner import publish_batches
 
+_CALLS = "session_id string, call_no bigint, step string, path string, content binary"
 _SESSIONS = """session_id string, path string, n_chunks bigint, n_refused bigint, n_bytes bigint,
     sha256 string, location string"""
 
@@ -46,31 +48,35 @@ def _whole_sessions(index: DataFrame) -> DataFrame:
     )
 
 
+def _release(spark: SparkSession, target: str, folder: str, number: int) -> None:
+    """Finish the version in ``folder``, whose ``calls`` are written."""
+    arrived = spark.read.schema(_CALLS).parquet(f"{literal(folder)}/calls")
+    index = arrived.withColumns({"has_content": F.isnotnull("content"), "batch_no": F.lit(number)})
+    index = index.drop("content")
+    if versions(spark, target):
+        index = index.unionByName(read_published(spark, target, "waiting"))
+    whole, found = measured(_whole_sessions(index), since=F.least(F.min("since_batch"), F.lit(number)))
+
+    chunks = arrived.unionByName(read_all_versions(spark, target, "calls", _CALLS, found["since"]))
+    files = write_sessions(_up_to_end(chunks.drop("path"), whole), f"{folder}/files")
+    whole.join(files, "session_id").write.parquet(f"{folder}/sessions")
+
+    ended = lookup(index, whole.select("session_id", "end_no"), ["session_id"], spread_by="call_no")
+    ended.where(F.isnull("end_no")).drop("end_no").write.parquet(f"{folder}/waiting")
+
+
 def reassemble(calls: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
     """Write each session's file once, in the batch that makes the session whole."""
+    spark = calls.sparkSession
 
-    def release(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        earlier = versions(spark, target)
+    def add_batch(batch: DataFrame, number: int) -> None:
         with new_version(spark, target, number) as folder:
-            arrived = write_table(batch, f"{folder.location}/calls")
-            index = arrived.withColumns({"has_content": F.isnotnull("content"), "batch_no": F.lit(number)})
-            index = index.drop("content")
-            if earlier:
-                index = index.unionByName(read_published(spark, target, "waiting"))
-            whole, found = measured(_whole_sessions(index), since=F.min("since_batch"))
-
-            since = number if found["since"] is None else found["since"]
-            stored = [f"{f}/calls" for n, f in {**earlier, number: folder.location}.items() if n >= since]
-            chunks = spark.read.schema(arrived.schema).parquet(*stored).drop("path")
-            files = write_sessions(_up_to_end(chunks, whole), f"{folder.location}/files")
-            write_table(whole.join(files, "session_id"), f"{folder.location}/sessions")
-
-            joined = lookup(index, whole.select("session_id", "end_no"), ["session_id"], spread_by="call_no")
-            write_table(joined.where(F.isnull("end_no")).drop("end_no"), f"{folder.location}/waiting")
-
-    numbered = decoded_calls(calls).where(F.col("call_no") >= 0)
-    return publish_batches(numbered.dropDuplicates(["session_id", "call_no"]), target, release, interval)
+            batch.write.parquet(f"{folder.location}/calls")
+            _release(spark, target, folder.location, number)
+
+    numbered = decoded_calls(calls).where(F.col("call_no") >= 0).drop("invalid")
+    once = numbered.dropDuplicates(["session_id", "call_no"])
+    return publish_batches(once, target, add_batch, interval)
 
 
 def released_sessions(spark: SparkSession, target: str) -> DataFrame:

@@ -136,6 +136,10 @@ def test_reassembly_stores_files_and_explains_refusals(spark, tmp_path):
     stored = local(load.accepted.first().location)
     assert stored.match("files/s/in/a.bin") and stored.read_bytes() == b"\xffok!"
     assert_rows(
-        load.quarantine.select("call_no", "refusal"),
-        [(0, "the session wasn't started"), (3, "the content isn't valid base64"), (6, "the session had ended")],
+        load.quarantine,
+        [
+            ("s", 0, "the session wasn't started", valid),
+            ("s", 3, "the content isn't valid base64", "?"),
+            ("s", 6, "the session had ended", valid),
+        ],
     )

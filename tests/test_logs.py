@@ -3,7 +3,7 @@
 import pytest
 
 from slicewright.plans.logs.entries import recent
-from slicewright.plans.logs.files import list_log_files, search, tail
+from slicewright.plans.logs.files import list_log_files, named_file, search, tail
 from slicewright.plans.logs.parsing import ingest_logs
 from slicewright.sinks.tables import read_published
 from slicewright.sources.schemas import TABLES
@@ -46,6 +46,15 @@ def test_tail_and_search_of_real_files(spark, log_folder, either_scale):
         search(spark, [f"{log_folder}/app.log", f"{log_folder}/gone.log"], "x")
 
 
+def test_a_named_file_of_a_table(spark):
+    rows = [(node, "app.log", n, line, None) for node in (1, 2) for n, line in enumerate(LOG)]
+    lines = spark.createDataFrame(rows, TABLES["log_lines"])
+    last = tail(spark, named_file(lines, 2, "app.log"), 1)
+    assert_rows(last.select("node_id", "line"), [(2, LOG[-1])])
+    with pytest.raises(FileNotFoundError):
+        named_file(lines, 2, "APP.log")
+
+
 def test_ingest_folds_quarantines_and_can_be_repeated(spark, log_folder, tmp_path):
     target = str(tmp_path / "entries")
     for _ in range(2):

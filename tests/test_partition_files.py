@@ -7,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from slicewright.operators.pieces import inline_content
 from slicewright.plans.partitioning.csv_files import partition_csv
 from slicewright.plans.partitioning.json_files import load_elements, partition_json
 from slicewright.plans.partitioning.splitting import (
@@ -16,7 +17,7 @@ from slicewright.plans.partitioning.splitting import (
     list_pieces,
     split_files,
 )
-from slicewright.sinks.files import inline_content, write_files
+from slicewright.sinks.files import write_files
 from slicewright.sinks.versions import current_version
 from tests import awkward, plain
 from tests.compare import assert_rows, files_below, local, put, rows_of

@@ -5,12 +5,13 @@ import pytest
 from slicewright.sinks.tables import read_published
 from slicewright.sinks.versions import versions
 from slicewright.sources.tables import stream_table
-from slicewright.streaming import logs, metrics, transfers, uploads
+from slicewright.streaming import logs, metrics, staff, transfers, uploads
 from tests import awkward
 from tests.compare import assert_rows, local, rows_of
 from tests.test_standard_queries import QUERIES, check
 
 STREAMS = {
+    "staff_json_upsert": (staff, "uploads"),
     "stream_blocked_alerts": (metrics, "metric_polls"),
     "stream_chunk_reassembly": (transfers, "transfer_calls"),
     "stream_cpu_health_log": (metrics, "metric_polls"),
