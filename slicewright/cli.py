@@ -38,7 +38,7 @@ def _split(spark: SparkSession, **options) -> DataFrame:
 
 def _count_items(spark: SparkSession, source: list[str]) -> DataFrame:
     """Count the top-level items and bytes of JSON array files."""
-    return scan_arrays(spark, source, with_text=False).verdicts()
+    return scan_arrays(spark, source, with_text=False).outcomes()
 
 
 def _ingest_logs(spark: SparkSession, **options) -> DataFrame:

@@ -97,7 +97,7 @@ class JsonArrays:
         sequences = Sequences.of(rows, keys, [position], n_bytes=F.octet_length("content"))
         return cls.scan(sequences, with_text=with_text)
 
-    def verdicts(self) -> DataFrame:
+    def outcomes(self) -> DataFrame:
         """A row per file: ``status``, ``reason``, and for a valid one ``n_items`` and ``n_bytes``.
 
         ``n_bytes`` counts from the file's very start through the closing bracket.
@@ -118,7 +118,7 @@ class JsonArrays:
 
     def rejected(self) -> DataFrame:
         """The files that are no array or are malformed, with ``status`` and ``reason``."""
-        return self.verdicts().where(F.col("status") != OK).drop("n_items", "n_bytes")
+        return self.outcomes().where(F.col("status") != OK).drop("n_items", "n_bytes")
 
     def runs(self) -> Sequences:
         """The elements of the valid files as runs, with ``first_item`` and ``file_items``.
@@ -128,7 +128,7 @@ class JsonArrays:
         pieces, keys = self.pieces, self.pieces.keys
         rows = pieces.rows.where(F.col("sizes").isNotNull())
         if pieces.order:
-            valid = self.verdicts().where(F.col("status") == OK)
+            valid = self.outcomes().where(F.col("status") == OK)
             valid = valid.select(*keys, F.col("n_items").alias("file_items"))
             rows = lookup(rows, valid, keys, spread_by="first_item", how="inner")
         else:

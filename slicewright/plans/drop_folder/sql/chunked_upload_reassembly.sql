@@ -4,7 +4,7 @@ closed AS (
     SELECT *, min(call_no) FILTER (step = 'end' AND call_no > start_no) OVER (PARTITION BY session_id) AS end_no
     FROM opened
 ),
-judged AS (
+classified AS (
     SELECT *, if(call_no > start_no AND (end_no IS NULL OR call_no < end_no), bytes, NULL) AS accepted FROM closed
 )
 SELECT session_id,
@@ -13,4 +13,4 @@ SELECT session_id,
        count(*) FILTER (step = 'chunk' AND accepted IS NULL) AS n_refused,
        coalesce(sum(length(accepted) // 2), 0)::BIGINT AS n_bytes,
        if(end_no IS NULL, NULL, sha256(unhex(coalesce(string_agg(accepted, '' ORDER BY call_no), '')))) AS sha256
-FROM judged GROUP BY session_id, start_no, end_no
+FROM classified GROUP BY session_id, start_no, end_no

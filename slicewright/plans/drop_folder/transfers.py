@@ -11,6 +11,7 @@ from slicewright.scratch import materialize, scratch_folder, write_table
 from slicewright.sinks.files import write_files
 from slicewright.sinks.tables import Load, publish_table
 from slicewright.sinks.versions import new_version
+from slicewright.sources.files import FileSet, Paths, ranges_of, read_ranges
 from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import at_paths, current_files, distinct_contents
 from slicewright.status import IS_DIRECTORY, NOT_FOUND, OK
@@ -51,6 +52,23 @@ def chunk_files(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
         "file_size",
         F.posexplode(chunks_of(F.col("content"), chunk_bytes)).alias("chunk_no", "chunk"),
     )
+    return _encoded(chunks, keys, chunk_bytes)
+
+
+def chunk_real_files(spark: SparkSession, paths: Paths, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """``chunk_files`` for files of any size, keyed by ``file``. Each chunk is read on its own."""
+    require_positive(chunk_bytes, "the chunk size")
+    files = FileSet.at(spark, paths)
+    chunks = read_ranges(ranges_of(files.listing, files.n_tasks, chunk_bytes)).select(
+        "file",
+        F.col("n_bytes").alias("file_size"),
+        F.col("block_no").alias("chunk_no"),
+        F.coalesce("content", F.raise_error(F.col("error"))).alias("chunk"),
+    )
+    return _encoded(chunks, ["file"], chunk_bytes)
+
+
+def _encoded(chunks: DataFrame, keys: list[str], chunk_bytes: int) -> DataFrame:
     chunk_no, n_read = F.col("chunk_no").cast("long"), byte_count("chunk")
     next_offset = chunk_no * chunk_bytes + n_read
     return chunks.select(
@@ -98,7 +116,7 @@ def write_sessions(calls: DataFrame, folder: str) -> DataFrame:
     return written.select("session_id", "n_bytes", "sha256", "location")
 
 
-def judged_calls(calls: DataFrame) -> DataFrame:
+def classified_calls(calls: DataFrame) -> DataFrame:
     """Decoded calls with the session's ``status`` and ``path``, and a chunk's ``refusal`` if any.
 
     A session opens at its first ``start`` and closes at the first ``end`` after that.
@@ -135,16 +153,16 @@ def judged_calls(calls: DataFrame) -> DataFrame:
 
 def reassemble_uploads(calls: DataFrame, target: str) -> Load:
     """Publish the files of complete sessions, a row per session, and the refused chunk calls."""
-    judged = materialize(judged_calls(calls))
-    sessions = judged.groupBy("session_id", "status", "path").agg(
+    classified = materialize(classified_calls(calls))
+    sessions = classified.groupBy("session_id", "status", "path").agg(
         F.count("content").alias("n_chunks"),
         F.count("refusal").alias("n_refused"),
         F.zeroifnull(F.sum(byte_count("content"))).alias("n_bytes"),
     )
-    refused = judged.where(F.col("refusal").isNotNull())
+    refused = classified.where(F.col("refusal").isNotNull())
     refused = refused.select("session_id", "call_no", "refusal", "sent")
     with new_version(calls.sparkSession, target) as folder:
-        files = write_sessions(judged.where(F.col("status") == "complete"), f"{folder.location}/files")
+        files = write_sessions(classified.where(F.col("status") == "complete"), f"{folder.location}/files")
         report = sessions.join(files.drop("n_bytes"), "session_id", "left")
         return Load(
             write_table(report, f"{folder.location}/rows"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slicewright.functions.clock import MINUTE_MS, floor_to
 from slicewright.functions.log_text import is_error
 from slicewright.operators.lookup import lookup
+from slicewright.operators.sequences import Sequences
 from slicewright.scratch import checkpoint
 from slicewright.sources.tables import read_table
 
@@ -42,30 +43,32 @@ def find_error_bursts(entries: DataFrame, max_gap_ms: int = MINUTE_MS, at_least:
     """The stretches in which a node logged errors no more than ``max_gap_ms`` apart.
 
     A stretch can't break within a time slot of that length. So errors are first reduced to slots,
-    and only those are put in order: their number follows the calendar and not the node's volume.
+    and only those are put in order.
     """
-    errors = (
-        entries.where(is_error(F.col("level")))
-        .select("node_id", "epoch_ms", "entry_id", "logger", "message")
-        .distinct()
-        .withColumn("slot", floor_to("epoch_ms", max_gap_ms))
-    )
-    by_logger = errors.groupBy("node_id", "slot", "logger").agg(
-        F.count("*").alias("n_errors"),
-        F.min(F.struct("epoch_ms", "entry_id", "message")).alias("first"),
-        F.max("epoch_ms").alias("end_ms"),
+    slot = ["node_id", "slot"]
+    errors = entries.where(is_error(F.col("level"))).withColumn("slot", floor_to("epoch_ms", max_gap_ms))
+    spans = errors.groupBy(slot).agg(F.min("epoch_ms").alias("earliest"), F.max("epoch_ms").alias("latest"))
+
+    nodes = Sequences.of(spans, ["node_id"], ["slot"], within=errors)
+    nodes = nodes.then(nodes.before(previous_ms=(F.max, F.col("latest"))))
+    continues = F.col("earliest") - F.col("previous_ms") <= max_gap_ms
+    own_start = F.when(continues, None).otherwise(F.col("earliest"))
+    slots = nodes.before(earlier_start=(F.max, own_start)).select(
+        *slot, F.coalesce(own_start, "earlier_start").alias("start_ms")
     )
 
-    in_time = Window.partitionBy("node_id").orderBy("slot")
-    continues = F.col("earliest") - F.lag("latest").over(in_time) <= max_gap_ms
-    slots = (
-        errors.groupBy("node_id", "slot")
-        .agg(F.min("epoch_ms").alias("earliest"), F.max("epoch_ms").alias("latest"))
-        .withColumn("start_ms", F.when(continues, None).otherwise(F.col("earliest")))
-        .select("node_id", "slot", F.max("start_ms").over(in_time).alias("start_ms"))
+    by_logger = (
+        errors.select(*slot, "epoch_ms", "entry_id", "logger", "message")
+        .distinct()
+        .groupBy(*slot, "logger")
+        .agg(
+            F.count("*").alias("n_errors"),
+            F.min(F.struct("epoch_ms", "entry_id", "message")).alias("first"),
+            F.max("epoch_ms").alias("end_ms"),
+        )
     )
     return (
-        lookup(by_logger, slots, ["node_id", "slot"], spread_by="logger")
+        lookup(by_logger, slots, slot, spread_by="logger")
         .groupBy("node_id", "start_ms")
         .agg(
             F.max("end_ms").alias("end_ms"),

@@ -10,13 +10,13 @@ asked AS (
     ], recursive := true), level_rank
     FROM entries WHERE age <= 5000
 ),
-judged AS (
+classified AS (
     SELECT *, level_rank >= min_rank AND list_bool_or([contains(field, pattern) FOR field IN searched]) AS passes
     FROM asked
 ),
 answered AS (
     SELECT *, passes AND (lines <= 0 OR row_number() OVER newest_first <= lines) AS returned
-    FROM judged WINDOW newest_first AS (PARTITION BY request_no, node_id, passes ORDER BY age)
+    FROM classified WINDOW newest_first AS (PARTITION BY request_no, node_id, passes ORDER BY age)
 )
 SELECT request_no, node_id, count(*) AS buffer_size, count(*) FILTER (passes) AS n_matched,
        count(*) FILTER (returned) AS n_returned,

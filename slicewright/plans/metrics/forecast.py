@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slicewright.functions.clock import MINUTE_MS, floor_to
+from slicewright.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from slicewright.functions.log_text import is_error, reaches_level
 from slicewright.plans.metrics.readings import MAX_BLOCKED, blocked_threads, cpu_load, heap_share, if_known
 from slicewright.scratch import materialize, measured
@@ -25,13 +25,14 @@ FEATURES = (
 )
 
 _LOOK_BACK_MS = 5 * MINUTE_MS
+_DAY_MS = 24 * HOUR_MS
 
 
 def minute_features(snapshots: DataFrame, entries: DataFrame, horizon_ms: int) -> DataFrame:
     """``FEATURES`` as known at ``as_of_ms``, the end of each minute in which a node reported.
 
     ``alert_follows`` is whether it warned in the horizon after that, or null if it never reported
-    then. Windows run over minutes, whose number follows the calendar and not the node's volume.
+    then. A window covers one node's day of minutes, with a margin copied from the days beside it.
     """
     minute = ["node_id", (floor_to("epoch_ms", MINUTE_MS) + MINUTE_MS).alias("as_of_ms")]
     reported = snapshots.groupBy(minute).agg(
@@ -48,7 +49,9 @@ def minute_features(snapshots: DataFrame, entries: DataFrame, horizon_ms: int) -
         .groupBy("node_id", "as_of_ms")
         .agg(F.count_if("is_error").alias("n_errors"), F.count("*").alias("n_warnings"))
     )
-    in_time = Window.partitionBy("node_id").orderBy("as_of_ms")
+    as_of = F.col("as_of_ms")
+    days_served = F.sequence(*(F.floor((as_of + shift) / _DAY_MS) for shift in (-horizon_ms, _LOOK_BACK_MS)))
+    in_time = Window.partitionBy("node_id", "day").orderBy(as_of)
     past, future = in_time.rangeBetween(-_LOOK_BACK_MS, -1), in_time.rangeBetween(1, horizon_ms)
     derived = {
         **{f"{name}_rise": F.col(name) - F.avg(name).over(past) for name in ("blocked", "cpu", "threads")},
@@ -60,8 +63,9 @@ def minute_features(snapshots: DataFrame, entries: DataFrame, horizon_ms: int) -
     features = (F.zeroifnull(F.col(name).cast("double")).alias(name) for name in FEATURES)
     return (
         reported.join(logged, ["node_id", "as_of_ms"], "full")
+        .withColumn("day", F.explode(days_served))
         .withColumns(derived)
-        .where(F.col("is_alert").isNotNull())
+        .where(F.col("is_alert").isNotNull() & (F.col("day") == F.floor(as_of / _DAY_MS)))
         .select("node_id", "as_of_ms", "alert_follows", *features)
     )
 

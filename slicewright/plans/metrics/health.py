@@ -28,36 +28,29 @@ def reconstruct_runs(snapshots: DataFrame, max_gap_ms: int = 90_000) -> DataFram
     No gap fits within a time slot of ``max_gap_ms``, so snapshots are reduced to slots first.
     """
     run = ["node_id", "start_ms"]
-    pause = F.col("first_ms") - F.lag("last_ms").over(Window.partitionBy(run).orderBy("first_ms"))
-    runs = (
+    slots = (
         readings(snapshots, start_ms=F.col("runtime.start_time"))
         .dropna()
-        .groupBy(*run, floor_to("epoch_ms", max_gap_ms))
+        .groupBy(*run, floor_to("epoch_ms", max_gap_ms).alias("slot"))
         .agg(
             F.count("*").alias("n_snapshots"),
             F.min("epoch_ms").alias("first_ms"),
             F.max("epoch_ms").alias("last_ms"),
         )
-        .withColumn("after_gap", pause > max_gap_ms)
+    )
+    nodes = Sequences.of(slots, ["node_id"], ["start_ms", "slot"], within=snapshots)
+    nodes = nodes.then(nodes.with_previous("previous", "last_ms"))
+    restarted, previous_ms = F.col("start_ms") != F.col("previous.start_ms"), F.col("previous.last_ms")
+    return (
+        nodes.sums_before(earlier_restarts=restarted.cast("int"))
         .groupBy(run)
         .agg(
+            (F.min("earlier_restarts") + F.count_if(restarted)).alias("run_no"),
             F.sum("n_snapshots").alias("n_snapshots"),
             F.min("first_ms").alias("first_ms"),
             F.max("last_ms").alias("last_ms"),
-            F.count_if("after_gap").alias("n_gaps"),
-        )
-    )
-    return (
-        Sequences.of(runs, ["node_id"], ["start_ms"], within=snapshots)
-        .before(run_no=(F.sum, F.lit(1)), previous=(F.max, F.struct("start_ms", "last_ms")))
-        .select(
-            *run,
-            F.zeroifnull("run_no").alias("run_no"),
-            "n_snapshots",
-            "first_ms",
-            "last_ms",
-            "n_gaps",
-            (F.col("start_ms") - F.col("previous.last_ms")).alias("silent_ms"),
+            F.count_if(~restarted & (F.col("first_ms") - previous_ms > max_gap_ms)).alias("n_gaps"),
+            F.max(F.when(restarted, F.col("start_ms") - previous_ms)).alias("silent_ms"),
         )
     )
 
@@ -128,7 +121,7 @@ def find_blocked_episodes(
     )
     phase, is_calm = F.col("phase"), F.col("blocked") <= max_blocked
 
-    def while_blocked(name: str):
+    def while_blocked(name: str) -> Column:
         return F.when(~is_calm, F.col(name))
 
     # A group is the warnings since the last calm snapshot, and the calm one that clears them.
@@ -171,8 +164,9 @@ def health_per_hour(snapshots: DataFrame, entries: DataFrame) -> DataFrame:
         F.lit(None).cast("long"),
         lambda total, used: F.coalesce(total + used, used),
     )
-    measured = (
-        readings(snapshots, cpu=cpu_load(), heap=heap_share(), buffers=buffer_bytes, blocked=blocked_threads())
+    figures = {"cpu": cpu_load(), "heap": heap_share(), "buffers": buffer_bytes}
+    reported = (
+        readings(snapshots, **figures, blocked=blocked_threads())
         .groupBy(hour)
         .agg(
             F.count("*").alias("n_snapshots"),
@@ -188,7 +182,7 @@ def health_per_hour(snapshots: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy("node_id", "hour_ms")
         .agg(F.count("*").alias("n_entries"), F.count_if("is_error").alias("n_errors"))
     )
-    both = measured.join(logged, ["node_id", "hour_ms"], "full")
+    both = reported.join(logged, ["node_id", "hour_ms"], "full")
     return both.fillna(0, ["n_snapshots", "n_alerts", "n_entries", "n_errors"])
 
 

@@ -56,7 +56,7 @@ def ingest_polls(polls: DataFrame, target: str) -> Load:
         .when(figures["epoch_ms"] > 0, "ok")
         .otherwise("incomplete")
     )
-    judged = (
+    classified = (
         polls.where(F.col("endpoint") == "all")
         .distinct()
         .withColumn("found", parse(body, _KEY_FIGURES))
@@ -65,7 +65,7 @@ def ingest_polls(polls: DataFrame, target: str) -> Load:
     poll = ["poll_id", "node_id", "polled_at", "status"]
     typed = {**figures, "document": parse(body, METRICS_DOCUMENT)}
     return publish_load(
-        judged,
+        classified,
         target,
         lambda rows: rows.where("status = 'ok'").withColumns(typed).select(*poll, *typed),
         lambda rows: rows.where("status != 'ok'").select(*poll, "body"),
@@ -141,6 +141,22 @@ def flatten_polls(polls: DataFrame) -> DataFrame:
     return flat.select(*poll, F.explode("readings").alias("metric", "value"))
 
 
+def render_answers(snapshots: DataFrame) -> DataFrame:
+    """The JSON ``body`` that each ``endpoint`` gives for a stored snapshot. Nulls are left out."""
+    once = snapshots.dropDuplicates(["snapshot_id"])
+    stored = F.struct(*once.drop("snapshot_id", "node_id").columns)
+    documents = once.select("snapshot_id", "node_id", stored.cast(f"struct<{METRICS_DOCUMENT}>").alias("all"))
+    bodies = {name: F.col("all")[name] for name in ("cpu", "gc", "threads")}
+    bodies |= {"memory": F.struct("all.memory", "all.memoryPools"), "all": F.col("all")}
+    rendered = documents.withColumns({endpoint: F.to_json(body) for endpoint, body in bodies.items()})
+    return rendered.unpivot(["snapshot_id", "node_id"], list(bodies), "endpoint", "body")
+
+
+def metrics_responses(spark: SparkSession, tables: str) -> DataFrame:
+    """Every snapshot as the JSON responses of the five metrics endpoints."""
+    return render_answers(read_table(spark, tables, "metric_snapshots"))
+
+
 def metrics_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Store the full metrics answers, and return each poll's status and key figures."""
     load = ingest_polls(read_table(spark, tables, "metric_polls"), scratch_folder(spark, "metrics"))

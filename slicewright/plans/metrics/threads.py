@@ -21,6 +21,14 @@ def count_states(samples: DataFrame) -> DataFrame:
     )
 
 
+def summarize_dumps(samples: DataFrame) -> DataFrame:
+    """A row per dump with ``thread_count`` and the map ``states``, as a snapshot has them."""
+    entry = F.when(F.isnotnull("thread_state"), F.struct("thread_state", "count"))
+    states = F.map_from_entries(F.sort_array(F.collect_list(entry)))
+    counts = samples.groupBy(*DUMP_KEY, "thread_state").count()
+    return counts.groupBy(DUMP_KEY).agg(F.sum("count").alias("thread_count"), states.alias("states"))
+
+
 def trace_lock_waits(samples: DataFrame) -> DataFrame:
     """For each waiting thread, the thread that finally holds it up, or the deadlock that does."""
     links = samples.where(F.col("lock_owner_id").isNotNull()).withColumnsRenamed(

@@ -101,7 +101,7 @@ def partition_json(
             count=count_items,
             store=manifest_in(folder.location, n_records="n_items"),
         )
-    valid = arrays.verdicts().where(F.col("status") == OK).select(*runs.keys)
+    valid = arrays.outcomes().where(F.col("status") == OK).select(*runs.keys)
     return PartitionRun(folder.location, valid, manifest, elapsed_ms(), rejected)
 
 
@@ -111,7 +111,7 @@ def _table_arrays(spark: SparkSession, tables: str, with_text: bool = False) ->
 
 def count_json_items(spark: SparkSession, tables: str) -> DataFrame:
     """The top-level items and bytes of every JSON file, or why it is no valid array."""
-    return _table_arrays(spark, tables).verdicts().drop("reason")
+    return _table_arrays(spark, tables).outcomes().drop("reason")
 
 
 def scan_json_elements(spark: SparkSession, tables: str) -> DataFrame:

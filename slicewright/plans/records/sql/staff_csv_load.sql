@@ -5,7 +5,7 @@ split AS (
             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields
     FROM data_lines WHERE regexp_full_match(header, '\x{FEFF}?id,name,email,(department|dept),salary')
 ),
-judged AS (
+classified AS (
     SELECT file_id, line_pos,
            CASE WHEN line = '' THEN 'empty' WHEN NOT has_shape THEN 'shape'
                 WHEN NOT regexp_full_match(fields[1], '[0-9]{1,18}') THEN 'id'
@@ -15,4 +15,4 @@ judged AS (
 )
 SELECT file_id, line_pos, status, kept[1]::BIGINT AS id, kept[2] AS name, kept[3] AS email,
        kept[4] AS department, kept[5]::INT AS salary
-FROM judged
+FROM classified

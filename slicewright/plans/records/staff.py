@@ -51,7 +51,7 @@ def load_csv(lines: DataFrame, target: str) -> Load:
         name: F.when(is_ok & (field[name] != ""), field[name].try_cast(kind))
         for name, kind in CSV_TYPES.items()
     }
-    judged = (
+    classified = (
         lookup(lines, staff_files.drop("header"), ["file_id"], spread_by="line_pos", how="inner")
         .where(F.col("line_pos") > F.col("header_pos"))
         .withColumn("fields", csv_fields(line, len(CSV_TYPES)))
@@ -60,7 +60,7 @@ def load_csv(lines: DataFrame, target: str) -> Load:
         .drop("header_pos", "fields")
     )
     return publish_load(
-        judged,
+        classified,
         target,
         lambda rows: rows.where(is_ok).drop("line"),
         lambda rows: rows.where(~is_ok).drop(*typed),
@@ -108,7 +108,7 @@ def import_json(uploads: DataFrame, table: MergedTable) -> None:
     bad_files = arrays.rejected().select("upload_id", "reason")
     table.add(
         elements.where(F.isnotnull("id")).drop("element").withColumn("n_records", F.lit(1)),
-        imported=arrays.verdicts().select("upload_id"),
+        imported=arrays.outcomes().select("upload_id"),
         quarantine=no_records.unionByName(bad_files, allowMissingColumns=True),
     )
 

@@ -173,10 +173,9 @@ class FileSet:
         return Sequences.of_numbered(rows, ["file"], "block_no", n_blocks, per_segment)
 
 
-def ranges_of(listing: DataFrame, n_tasks: int) -> DataFrame:
+def ranges_of(listing: DataFrame, n_tasks: int, block_bytes: int | None = None) -> DataFrame:
     """Cut listed files into blocks, spread over tasks. An empty file is one empty block."""
-    spark = listing.sparkSession
-    size, n_bytes = segment_bytes(spark), F.zeroifnull("n_bytes")
+    size, n_bytes = block_bytes or segment_bytes(listing.sparkSession), F.zeroifnull("n_bytes")
     last_block = F.greatest(F.ceil(n_bytes / size) - 1, F.lit(0))
     return (
         listing.withColumnRenamed("name", "file")

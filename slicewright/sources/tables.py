@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slicewright.sources.schemas import TABLES
 
+# By default a file stream ignores files that are a week older than its newest one.
+ANY_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table, with its declared schema if it has one."""
@@ -15,6 +18,6 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow a table as files are added to it."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     # The file source takes a single file only if its name is written as a pattern.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")

@@ -4,16 +4,43 @@ An upload may be delivered more than once. Paths are compared exactly, and a pat
 upload with the greatest ``(uploaded_at, upload_id)``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slicewright.functions.paths import base_name
 from slicewright.functions.text import line_bytes, line_sizes, utf8_text, with_lf_line_ends
 from slicewright.operators.json_arrays import JsonArrays
 from slicewright.operators.lookup import lookup
 from slicewright.operators.sequences import Sequences
+from slicewright.sources.tables import ANY_FILE_AGE
+from slicewright.storage import literal, qualified
 
 VERSION_ORDER = ["uploaded_at", "upload_id"]
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def read_folder(spark: SparkSession, folder: str, *, watch: bool = False) -> DataFrame:
+    """A real folder as uploads, so that every job on uploads runs on it. ``watch`` gives a stream.
+
+    Files must be renamed into place once they are complete. Spark's file source skips those that
+    are empty or start with ``_`` or ``.``, and a stream takes each path once. The id is a hash of
+    path and time, and the user isn't known.
+    """
+    root = qualified(spark, folder)
+    reader = (spark.readStream if watch else spark.read).format("binaryFile").schema(_BINARY_FILE)
+    path = F.substr("path", F.lit(len(root) + 2))
+    return reader.load(literal(root), recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).select(
+        F.xxhash64(path, "modificationTime").alias("upload_id"),
+        F.col("modificationTime").alias("uploaded_at"),
+        path.alias("path"),
+        base_name(path).alias("filename"),
+        F.col("length").alias("size"),
+        F.lit(None).cast("string").alias("username"),
+        F.lit("upload").alias("event"),
+        "content",
+    )
+
 
 def with_extension(uploads: DataFrame, *extensions: str) -> DataFrame:
     """The uploads whose path ends in one of the extensions, in any case."""

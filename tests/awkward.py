@@ -139,7 +139,8 @@ def _uploads(random: Random):
     contents += [(f"tiny/{n}.csv", c) for n, c in enumerate([b"", b"\n", b"\n\n", b"h", BOM.encode()])]
     contents += [(f"bad/{n}.json", text.encode()) for n, text in enumerate(JSON_FILES)]
     contents += [(random.choice(PATHS[3:5]), json_file(random).encode()) for _ in range(16)]
-    contents += [("in/受注 1.json", b'["\xff", "\xe3\x81"]'), ("all.json", f"[{','.join(JSON_ELEMENTS)}]".encode())]
+    contents += [("in/受注 1.json", b'["\xff", "\xe3\x81"]')]
+    contents += [("all.json", f"[{','.join(JSON_ELEMENTS)}]".encode())]
     contents += [("same.txt", c) for c in (b"a\nb", b"a\nb", b"b\r\na\r\n", b"\xff", b"\xfe", b"") * 3]
     rows = [
         (n, _time(random), path, path.split("/")[-1], 7, random.choice(TEXTS), "upload", content)
@@ -167,7 +168,8 @@ def _concat_requests(random: Random):
 
 
 def _transfer_calls(random: Random):
-    damaged = [None, "", "Q", "QQ", "QR", "QQ=", "QQ==", "QUI", "QUI=", "=", "====", "QQ==QQ==", "QUJD\n", "-_-_"]
+    damaged = [None, "", "Q", "QQ", "QR", "QQ=", "QQ==", "QUI", "QUI="]
+    damaged += ["=", "====", "QQ==QQ==", "QUJD\n", "-_-_"]
     rows = []
     for session in ["", "..", "a/b", *map(str, range(40))]:
         steps = ["start", *["chunk"] * random.choice([0, 2, 5, 30]), "end", "chunk", "end"]
@@ -256,7 +258,7 @@ def _contacts(random: Random):
     spans = (0x20, 0x80), (0x3000, 0x3100), (0xFF00, 0xFFF0)
     alphabet = "".join(chr(code) for span in spans for code in range(*span))
     for n in range(120):
-        phone = random.choice([None, "", " \u3000", "x", *(f.format(n // 2) for f in ("{}", "\u3000{} ") * 4)])
+        phone = random.choice([None, "", " \u3000", "x", *[f"{n // 2}", f"\u3000{n // 2} "] * 4])
         email = random.choice([None, "x", "É", "é", *(f"{c}{(n + 1) // 2}" for c in "aAａＡ" * 2)])
         company = random.choice([None, "", " ", "\u3000", "ｶﾞｽ", "ガス", "ガｽ", "がす", "カ゛ス", "ab", "Ａb"])
         note = {0: alphabet, 1: "ﾞ".join(alphabet), 2: "ﾟ".join(alphabet), 3: "ﾊﾟﾞﾊﾞﾟ$0ガ\\"}.get(n)

@@ -1,5 +1,4 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
@@ -9,40 +8,36 @@ from tests import awkward
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Bounds so low that a few rows take the paths meant for terabytes.
+AS_IF_LARGE = {SEGMENT_ROWS: 12, SEGMENT_BYTES: 200, BROADCAST_BYTES: 0}
+
 
 @pytest.fixture(scope="session")
 def spark():
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.unix.domain.socket.enabled": "true",
         # Not UTC, and with daylight saving time: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
     # Every task gets a second attempt, as on a cluster.
-    session = build_session("local[4,2]", conf)
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     with scratch_scope(session):
         yield session
     session.stop()
 
 
-@contextmanager
-def settings(spark, values: dict):
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 @pytest.fixture
 def as_if_large(spark):
-    """Bounds so low that a few rows take the paths meant for terabytes."""
-    with settings(spark, {SEGMENT_ROWS: 12, SEGMENT_BYTES: 200, BROADCAST_BYTES: 0}):
-        yield
+    for key, value in AS_IF_LARGE.items():
+        spark.conf.set(key, value)
+    yield
+    for key in AS_IF_LARGE:
+        spark.conf.unset(key)
 
 
 @pytest.fixture(params=["small", "large"])

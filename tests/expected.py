@@ -315,8 +315,9 @@ def width_key_groups(tables):
 def contact_match_clusters(tables):
     edges = []
     for row in table(tables, "contacts"):
-        keys = [(name, plain.narrow(row[name] or "").strip(" ").encode().lower()) for name in ("phone", "email")]
-        edges += [(row["contact_id"], key if key[1] else row["contact_id"]) for key in keys]
+        for name in "phone", "email":
+            key = plain.narrow(row[name] or "").strip(" ").encode().lower()
+            edges.append((row["contact_id"], (name, key) if key else row["contact_id"]))
     for component in plain.components(edges):
         members = sorted(node for node in component if isinstance(node, int))
         yield from ((member, members[0], len(members)) for member in members)

@@ -8,7 +8,12 @@ import pytest
 from slicewright.plans.drop_folder import catalog
 from slicewright.plans.drop_folder.catalog import browse, count_lines, list_folder, list_folders
 from slicewright.plans.drop_folder.concat import concat_files, run_concat_requests
-from slicewright.plans.drop_folder.transfers import chunk_files, reassemble_uploads, rebuild_files
+from slicewright.plans.drop_folder.transfers import (
+    chunk_files,
+    chunk_real_files,
+    reassemble_uploads,
+    rebuild_files,
+)
 from slicewright.plans.partitioning.requests import RUN_KEY, run_csv_requests
 from slicewright.sources.files import list_paths
 from slicewright.sources.schemas import TABLES
@@ -26,6 +31,7 @@ def uploads_of(spark, files: dict[str, bytes]):
 
 
 def test_counts_of_real_files(spark, tmp_path, either_scale):
+    # Odd and deliberately invalid text, made up for the test.
     files = {
         "ends": b"x\ny\n",
         "_open": b"x\ny",
@@ -46,7 +52,8 @@ def test_an_unreadable_file_stops_no_other(spark, tmp_path, monkeypatch):
     listing = list_paths(spark, str(tmp_path)).checkpoint()
     monkeypatch.setattr(catalog, "list_paths", lambda *_: listing)
     (tmp_path / "b").unlink()
-    assert_rows(count_lines(spark, str(tmp_path)), [("a", "OK", 2, 1), ("b", "IO_OPERATION_FAILED", None, None)])
+    counted = count_lines(spark, str(tmp_path))
+    assert_rows(counted, [("a", "OK", 2, 1), ("b", "IO_OPERATION_FAILED", None, None)])
 
 
 def test_listing_one_folder(spark, awkward_tables):
@@ -127,6 +134,14 @@ def test_chunks_at_the_edges_of_their_size(spark):
     assert_rows(rebuild_files(chunks, "id"), files)
 
 
+def test_real_files_give_the_same_chunks_as_uploads(spark, tmp_path):
+    files = {"empty": b"", "in/exact": bytes(200), "longer": bytes(range(256))}
+    for name, content in files.items():
+        put(tmp_path / name, content)
+    from_table = chunk_files(uploads_of(spark, files).select("path", "content"), 100)
+    assert_rows(chunk_real_files(spark, str(tmp_path), 100), rows_of(from_table))
+
+
 def test_reassembly_stores_files_and_explains_refusals(spark, tmp_path):
     valid = base64.b64encode(b"\xffok").decode()
     steps = [("chunk", valid), ("start", None), ("chunk", valid), ("chunk", "?"), ("chunk", "IQ")]

@@ -28,7 +28,8 @@ def test_staff_lines_are_loaded_once_and_quarantined_with_their_text(spark, awkw
     first, second = (load_csv(lines, str(tmp_path)) for _ in range(2))
     assert_rows(read_published(spark, str(tmp_path)), rows_of(first.accepted))
     refused = dict(rows_of(second.quarantine.select("line", "status")))
-    assert [refused[line] for line in ("", "5,a,b,c", "７,a,b,c,1", "8,a,b,c,-1")] == ["empty", "shape", "id", "salary"]
+    examples = {"": "empty", "5,a,b,c": "shape", "７,a,b,c,1": "id", "8,a,b,c,-1": "salary"}
+    assert examples.items() <= refused.items()
 
 
 def test_staff_batches_merge_in_any_order_and_only_once(spark, awkward_tables, tmp_path, monkeypatch):

@@ -40,7 +40,8 @@ def test_listing_has_regular_files_only(spark, log_folder):
 
 def test_tail_and_search_of_real_files(spark, log_folder, either_scale):
     assert_rows(tail(spark, log_folder, 6).select("pos", "line"), enumerate(LOG[1:]))
-    assert_rows(search(spark, f"{log_folder}/app.log", "Error").select("pos", "line"), [(0, LOG[2]), (1, LOG[5])])
+    found = search(spark, f"{log_folder}/app.log", "Error")
+    assert_rows(found.select("pos", "line"), [(0, LOG[2]), (1, LOG[5])])
     assert tail(spark, log_folder, 0).isEmpty()
     with pytest.raises(FileNotFoundError):
         search(spark, [f"{log_folder}/app.log", f"{log_folder}/gone.log"], "x")

@@ -60,10 +60,10 @@ def test_the_split_manifest_describes_the_written_pieces(spark, tables):
 
 
 def test_distinct_events_are_estimated_closely(spark):
-    line = "format_string('%s 2025-01-01 0%d:59:59,999 [t] [processor: p; event: %s] a: b', level, hour, event)"
-    many = spark.range(90_000).selectExpr("if(id % 3 = 0, 'FATAL', 'error') level", "0 hour", "string(id % 30000) event")
+    many = spark.range(90_000).selectExpr("if(id % 3 = 0, 'FATAL', 'error')", "0", "string(id % 30000)")
     few = spark.createDataFrame([("INFO", 1, "a"), ("INFO", 1, "A"), ("ERROR", 1, ""), ("INFO", 99, "b")])
-    first, second = sorted(rows_of(count_events_hourly(many.union(few).selectExpr(f"{line} AS line"))))
+    line = F.format_string("%s 2025-01-01 0%d:59:59,999 [t] [processor: p; event: %s] a: b", *few.columns)
+    first, second = sorted(rows_of(count_events_hourly(few.union(many).select(line.alias("line")))))
     assert first == (1735689600000, 90_000, pytest.approx(30_000, rel=0.03), pytest.approx(10_000, rel=0.03))
     assert second == (1735693200000, 2, 2, 0)
 
@@ -126,13 +126,14 @@ def test_the_forecast_ranks_held_out_minutes_well(spark):
 
 
 def test_forecast_outcomes_are_the_warnings_that_followed(spark, tables):
-    reports = [
-        (row["node_id"], row["epoch_ms"], dict((row["threads"] or {}).get("states") or []).get("BLOCKED") or 0)
-        for row in expected.table(tables, "metric_snapshots")
-    ]
+    reports = []
+    for row in expected.table(tables, "metric_snapshots"):
+        states = dict((row["threads"] or {}).get("states") or [])
+        reports.append((row["node_id"], row["epoch_ms"], states.get("BLOCKED") or 0))
     rows = blocked_alert_forecast(spark, tables).collect()
     assert len(rows) == len({(node, time // 60_000) for node, time, _ in reports})
     for row in rows:
-        ahead = [n > 5 for node, time, n in reports if node == row.node_id and 0 <= time - row.as_of_ms < 300_000]
+        horizon = range(row.as_of_ms, row.as_of_ms + 300_000)
+        ahead = [blocked > 5 for node, time, blocked in reports if node == row.node_id and time in horizon]
         assert row.alert_follows == max(ahead, default=None)
         assert 0 <= row.probability <= 1

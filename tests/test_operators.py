@@ -126,5 +126,6 @@ def test_an_element_too_large_for_a_row_fails_only_its_file(spark, as_if_large,
     texts = {1: f'[1,"{"x" * 2000}",2]', 2: f'[1,"{"x" * 900}",2]'}
     blocks = [(key, n, text[n * 50 : n * 50 + 50]) for key, text in texts.items() for n in range(45)]
     table = spark.createDataFrame(blocks, "file int, n int, block string")
-    verdicts = json_arrays.JsonArrays.from_blocks(table, ["file"], "n").verdicts()
-    assert_rows(verdicts.select("file", "status", "n_items"), [(1, "IO_OPERATION_FAILED", None), (2, "OK", 3)])
+    outcomes = json_arrays.JsonArrays.from_blocks(table, ["file"], "n").outcomes()
+    expected = [(1, "IO_OPERATION_FAILED", None), (2, "OK", 3)]
+    assert_rows(outcomes.select("file", "status", "n_items"), expected)

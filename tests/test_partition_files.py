@@ -143,7 +143,7 @@ def test_a_rerun_shows_no_stale_or_partial_files(spark, tmp_path):
     lines, target = line_table(spark, staff_lines(30)), str(tmp_path)
     first = partition_csv(spark, lines, target, max_items=5)
 
-    failing = lines.withColumn("line", F.when(F.col("line_pos") < 60, F.col("line")).otherwise(F.raise_error("stop")))
+    failing = lines.withColumn("line", F.expr("if(line_pos < 60, line, raise_error('stop'))"))
     with pytest.raises(Exception, match="stop"):
         partition_csv(spark, failing, target, max_items=5, header=False)
     assert [path.name for path in tmp_path.iterdir()] == [local(first.folder).name]

@@ -5,10 +5,11 @@ import pytest
 from slicewright.sinks.tables import read_published
 from slicewright.sinks.versions import versions
 from slicewright.sources.tables import stream_table
+from slicewright.sources.uploads import read_folder
 from slicewright.streaming import logs, metrics, staff, transfers, uploads
 from tests import awkward
-from tests.compare import assert_rows, local, rows_of
-from tests.test_standard_queries import QUERIES, check
+from tests.compare import assert_rows, local, put, rows_of
+from tests.test_standard_queries import QUERIES, assert_right
 
 STREAMS = {
     "staff_json_upsert": (staff, "uploads"),
@@ -54,7 +55,7 @@ def test_stops_and_replays_change_nothing(spark, tmp_path, monkeypatch, name):
         QUERIES[name](spark, str(feed.tables))
     feed.forget_last_batch()
     feed.deliver(rows[2::3] + rows[::5])
-    check(spark, name, str(feed.tables))
+    assert_right(name, QUERIES[name](spark, str(feed.tables)), str(feed.tables))
 
 
 def test_buffers_stay_bounded_and_readable(spark, tmp_path):
@@ -102,3 +103,16 @@ def test_an_upload_is_handed_over_again_if_the_next_step_fails(spark, tmp_path):
     uploads.listen(feed.stream, feed.target, next_step).awaitTermination()
     assert handed == [[("in/a", b"abc")]] * 2
     assert_rows(uploads.upload_events(spark, feed.target).select("size", "n_bytes"), [(9, 3)])
+
+
+def test_a_real_folder_can_be_read_and_watched(spark, tmp_path):
+    folder, target = tmp_path / "drop [1] é", str(tmp_path / "events")
+    files = {"a.csv": b"h\n1\n", "in/受注 100%.bin": b"\xff"}
+    for name, content in files.items():
+        put(folder / name, content)
+        uploads.listen(read_folder(spark, str(folder), watch=True), target).awaitTermination()
+    for found in uploads.upload_events(spark, target), read_folder(spark, str(folder)):
+        assert_rows(
+            found.select("path", "filename", "size", "event", "content"),
+            [(name, name.split("/")[-1], len(data), "upload", data) for name, data in files.items()],
+        )
