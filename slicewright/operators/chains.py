@@ -25,12 +25,13 @@ def follow_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     and ``depth`` the number of steps to the cycle.
     """
     links = links.select(*keys, "node", "target")
-    large = links.groupBy(*keys).count().where(F.col("count") > segment_rows(links.sparkSession))
-    large, found = measured(large, n_groups=F.count("*"))
+    large_keys = links.groupBy(*keys).count().where(F.col("count") > segment_rows(links.sparkSession))
+    large_keys, found = measured(large_keys, n_groups=F.count("*"))
     if not found["n_groups"]:
         return _follow_in_memory(links, keys)
-    tagged = lookup(links, large, keys, spread_by="node")
-    small, large = (tagged.where(f"count IS {n}").drop("count") for n in ("NULL", "NOT NULL"))
+    tagged = lookup(links, large_keys, keys)
+    small = tagged.where(F.isnull("count")).drop("count")
+    large = tagged.where(F.isnotnull("count")).drop("count")
     return _follow_in_memory(small, keys).unionByName(_follow_with_joins(large, keys))
 
 
@@ -79,9 +80,7 @@ def _follow_with_joins(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     cycles = materialize(cycles.withColumnRenamed("least", "cycle"))
 
     leading = _walk(links.join(cycles, [*keys, "node"], "left_anti"), keys)
-    leading = lookup(
-        leading, cycles.withColumnRenamed("node", "target"), [*keys, "target"], spread_by="node"
-    )
+    leading = lookup(leading, cycles.withColumnRenamed("node", "target"), [*keys, "target"])
     return leading.unionByName(cycles, allowMissingColumns=True).select(
         *keys,
         "node",
@@ -103,7 +102,7 @@ def _walk(links: DataFrame, keys: Sequence[str]) -> DataFrame:
         ahead = walks.select(
             *keys, F.col("node").alias("target"), *(F.col(c).alias(f"{c}2") for c in ["target", *start])
         )
-        moved = lookup(walks.where(~F.col("ended")), ahead, [*keys, "target"], spread_by="node")
+        moved = lookup(walks.where(~F.col("ended")), ahead, [*keys, "target"])
         ended = F.coalesce("ended2", F.lit(True))
         moved = moved.select(
             *keys,

@@ -28,10 +28,10 @@ def component_labels(edges: DataFrame, seed: int = 0) -> DataFrame:
     priority = F.struct(F.xxhash64("to", F.lit(seed)), "to")
     merges = materialize(neighbours.groupBy("node").agg(F.min(priority)["to"].alias("to")))
 
-    for end, other in (("a", "b"), ("b", "a")):
-        edges = lookup(edges, merges.toDF(end, f"to_{end}"), [end], spread_by=other)
+    for end in "a", "b":
+        edges = lookup(edges, merges.toDF(end, f"to_{end}"), [end])
     labels = component_labels(edges.select("to_a", "to_b").toDF("a", "b"), seed + 1)
-    labelled = lookup(merges, labels.toDF("to", "label"), ["to"], spread_by="node")
+    labelled = lookup(merges, labels.toDF("to", "label"), ["to"])
     return labelled.select("node", F.coalesce("label", "to").alias("label"))
 
 

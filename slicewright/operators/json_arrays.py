@@ -130,7 +130,7 @@ class JsonArrays:
         if pieces.order:
             valid = self.outcomes().where(F.col("status") == OK)
             valid = valid.select(*keys, F.col("n_items").alias("file_items"))
-            rows = lookup(rows, valid, keys, spread_by="first_item", how="inner")
+            rows = lookup(rows, valid, keys, how="inner")
         else:
             rows = rows.where(status_of_findings() == OK).withColumn("file_items", F.size("sizes"))
         return pieces.with_rows(rows.drop("malformed", "opens", "stray", "end", "edges"))
@@ -185,7 +185,7 @@ def _join_edges(pieces: DataFrame, keys: list[str], fields: str) -> DataFrame:
     sizes = edges.groupBy(*keys, "item_no").agg(F.sum(F.length("raw")).alias("n_bytes"))
     oversize = sizes.where(F.col("n_bytes") > MAX_ELEMENT_BYTES).select(keys).distinct()
     elements = (
-        lookup(edges, closed.subtract(oversize), keys, spread_by="offset", how="inner")
+        lookup(edges, closed.subtract(oversize), keys, how="inner")
         .groupBy(*keys, "item_no")
         .agg(
             F.max(SEGMENT).alias(SEGMENT),

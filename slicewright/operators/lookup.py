@@ -23,23 +23,21 @@ def _row_bytes(table: DataFrame) -> Column:
     return size
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: str, how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add to each of ``rows`` the columns of the ``table`` row with its key. Null keys match.
 
     The table is measured first. A small one is broadcast, so ``rows`` don't move. Otherwise the
-    rows of large keys are salted by the column ``spread_by``, which should differ between them.
+    rows of large keys are salted by the task that they come from, which also spreads equal rows.
     """
     table, size = measured(table, n_bytes=F.sum(_row_bytes(table)))
     rows = rows.withColumn("_key", F.struct(*on))
     table = table.withColumn("_key", F.struct(*on)).drop(*on)
     if (size["n_bytes"] or 0) <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(table), "_key", how).drop("_key")
-    return _salted_join(rows, table, spread_by, how).drop("_key")
+    return _salted_join(rows, table, how).drop("_key")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, spread_by: str, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     spark = rows.sparkSession
     n_salts = F.least(F.ceil(F.col("count") / segment_rows(spark)), F.lit(task_count(spark)))
     largest = rows.groupBy("_key").count().orderBy(F.desc("count")).limit(_SALTED_KEYS)
@@ -52,6 +50,6 @@ def _salted_join(rows: DataFrame, table: DataFrame, spread_by: str, how: str) ->
         return tagged.withColumn("_salt", salt).drop("_hash", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    spread = with_salt(rows, F.pmod(F.xxhash64(spread_by), salts))
+    spread = with_salt(rows, F.pmod(F.spark_partition_id(), salts))
     copies = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, ["_key", "_salt"], how).drop("_salt")

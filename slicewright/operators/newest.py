@@ -64,7 +64,7 @@ def _from_cutoff(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n:
     cutoffs = _with_age(places, keys, order).where(F.col("_age") == n)
     cutoffs = cutoffs.select(*keys, place.alias("_cutoff"))
     if keys:
-        rows = lookup(rows, cutoffs, keys, spread_by=order[-1])
+        rows = lookup(rows, cutoffs, keys)
     else:
         rows = rows.withColumn("_cutoff", cutoffs.scalar())
     return rows.where(F.col("_cutoff").isNull() | (place >= F.col("_cutoff"))).drop("_cutoff")

@@ -111,7 +111,7 @@ class Sequences:
         if not found["most"]:
             return cls(rows, keys, order)
         if keys:
-            tagged = lookup(rows, long, keys, spread_by=order[-1])
+            tagged = lookup(rows, long, keys)
         else:
             layout = {"_n_segments": "most", "_first": "first", "_width": "width"}
             tagged = rows.withColumns({c: F.lit(found[name]) for c, name in layout.items()})
@@ -163,7 +163,7 @@ class Sequences:
                 self.rows.withColumns({name: c.over(whole) for name, c in aggregates.items()})
             )
         table = self.rows.groupBy(*self.keys).agg(*(c.alias(n) for n, c in aggregates.items()))
-        return self.with_rows(lookup(self.rows, table, self.keys, spread_by=self.order[-1]))
+        return self.with_rows(lookup(self.rows, table, self.keys))
 
     def before(self, **running: Running) -> DataFrame:
         """Add aggregates over the earlier rows, null for a first row: ``name=(F.max, column)``.

@@ -11,6 +11,7 @@ from slicewright.functions.paths import ancestors, confined
 from slicewright.operators.lookup import lookup
 from slicewright.operators.pieces import copied_bytes
 from slicewright.scratch import materialize, scratch_folder
+from slicewright.session import task_count
 from slicewright.sinks.files import write_files
 from slicewright.sources.files import FileSet
 from slicewright.sources.tables import read_table
@@ -50,7 +51,8 @@ def run_concat_requests(requests: DataFrame, uploads: DataFrame, output: str) ->
     )
     wanted = valid.select(F.explode("source_paths").alias("path"))
     sources = current_files(at_paths(uploads, wanted), "content")
-    pieces = lookup(entries, sources, ["path"], spread_by="request_id")
+    # Each of these small rows stands for a copy of a file, so they are spread over all tasks.
+    pieces = lookup(entries.repartition(task_count(uploads.sparkSession)), sources, ["path"])
     pieces = pieces.withColumn("content", F.coalesce("content", F.lit(b""))).drop("path")
     written = write_files(pieces, output, ["request_id", "file_name"], "pos", lambda _, name: name)
     return requests.join(written, "request_id", "left").select(
@@ -69,7 +71,7 @@ def run_concat_requests(requests: DataFrame, uploads: DataFrame, output: str) ->
 def _checked(requests: DataFrame, uploads: DataFrame) -> DataFrame:
     known = uploads.select("path", F.lit(True).alias("known")).distinct()
     entries = requests.select("request_id", F.explode("source_paths").alias("path"))
-    unknown = lookup(entries, known, ["path"], spread_by="request_id").where(F.isnull("known"))
+    unknown = lookup(entries, known, ["path"]).where(F.isnull("known"))
     refused = unknown.select("request_id", F.lit(INVALID_PARAMETER).alias("status")).distinct()
     checked = requests.join(refused, "request_id", "left")
     return materialize(checked.fillna({"status": OK, "target_path": DEFAULT_TARGET}))

@@ -36,7 +36,7 @@ def rank_root_causes(entries: DataFrame) -> DataFrame:
     at_least_as_many = F.sum("count").over(Window.orderBy(F.desc("n_entries")))
     counts = classes.groupBy("n_entries").count()
     places = counts.select("n_entries", (at_least_as_many - F.col("count") + 1).alias("place"))
-    return lookup(classes, places, ["n_entries"], spread_by="root_class")
+    return lookup(classes, places, ["n_entries"])
 
 
 def find_error_bursts(entries: DataFrame, max_gap_ms: int = MINUTE_MS, at_least: int = 5) -> DataFrame:
@@ -68,7 +68,7 @@ def find_error_bursts(entries: DataFrame, max_gap_ms: int = MINUTE_MS, at_least:
         )
     )
     return (
-        lookup(by_logger, slots, slot, spread_by="logger")
+        lookup(by_logger, slots, slot)
         .groupBy("node_id", "start_ms")
         .agg(
             F.max("end_ms").alias("end_ms"),

@@ -120,7 +120,7 @@ def search_rolled(lines: DataFrame, pattern: str, n_matches: int = 50) -> DataFr
     # Only lines from the earliest reported match on can matter, and only those are put in order.
     reported = last_rows(logs.where(matches).drop("line"), keys, order, n_matches)
     starts = reported.groupBy(keys).agg(F.min(place).alias("start"))
-    ends = lookup(logs, starts, keys, spread_by="line_pos", how="inner").where(place >= F.col("start"))
+    ends = lookup(logs, starts, keys, how="inner").where(place >= F.col("start"))
     followed = Sequences.of(ends.drop("start"), keys, order, within=lines).with_next("next", "line")
     return last_of_few(followed.where(matches), keys, order, n_matches).select(
         *keys, "pos", "file_name", "line_pos", "line", F.col("next.line").alias("next_line")

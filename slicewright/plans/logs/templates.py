@@ -35,7 +35,7 @@ def learn_templates(shapes: DataFrame, max_variants: int = 5) -> DataFrame:
     of_shape = Window.partitionBy("shape_id")
     common_first = of_shape.orderBy(F.desc("support"), "pos")
     ranked = materialize(
-        lookup(words, support, ["word_id"], spread_by="shape_id").withColumns(
+        lookup(words, support, ["word_id"]).withColumns(
             {
                 "rank": F.row_number().over(common_first) - 1,
                 "node": F.bit_xor("word_id").over(common_first).bitwiseXOR(F.col("word_id")),
@@ -55,7 +55,7 @@ def learn_templates(shapes: DataFrame, max_variants: int = 5) -> DataFrame:
         concat_ordered("word", "pos", " "), r"(?<![^ ])<\*>(?: <\*>(?![^ ]))++", WILDCARD
     )
     return (
-        lookup(ranked, forks, ["node"], spread_by="shape_id")
+        lookup(ranked, forks, ["node"])
         .withColumn("word", word)
         .groupBy("shape_id")
         .agg(template.alias("template"))
@@ -72,7 +72,7 @@ def assign_templates(entries: DataFrame, max_variants: int = 5) -> DataFrame:
     shaped = shaped.withColumn("shape_id", F.unhex(F.md5("shape")))
     templates = learn_templates(materialize(shaped.select("shape_id", "shape").distinct()), max_variants)
     once = shaped.select("entry_id", "node_id", "shape_id").distinct()
-    return lookup(once, templates, ["shape_id"], spread_by="entry_id").select(
+    return lookup(once, templates, ["shape_id"]).select(
         "entry_id", "node_id", F.xxhash64("template").alias("template_id"), "template"
     )
 

@@ -95,7 +95,7 @@ def attach_last_snapshot(
             "latest.blocked",
         )
     )
-    return lookup(errors, matched, instant, spread_by="entry_id")
+    return lookup(errors, matched, instant)
 
 
 def find_blocked_episodes(
@@ -201,7 +201,7 @@ def score_anomalies(snapshots: DataFrame, threshold: float = 3) -> DataFrame:
     score = F.greatest(
         *(F.try_divide(F.abs(F.col(n) - F.col(f"{n}_mean")), f"{n}_spread") for n in features)
     )
-    return lookup(observed, normal, ["node_id"], spread_by="snapshot_id").select(
+    return lookup(observed, normal, ["node_id"]).select(
         "snapshot_id",
         "node_id",
         score.alias("score"),

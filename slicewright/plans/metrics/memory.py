@@ -122,7 +122,7 @@ def fit_heap_trends(snapshots: DataFrame, min_times: int = 10) -> DataFrame:
     hours = (F.col("epoch_ms") - F.col("last_ms")) / HOUR_MS
     slope, fitted_last = F.regr_slope("used", hours), F.regr_intercept("used", hours)
     return (
-        lookup(heap, runs, run, spread_by="snapshot_id", how="inner")
+        lookup(heap, runs, run, how="inner")
         .groupBy(run)
         .agg(
             F.count("*").alias("n_snapshots"),

@@ -108,15 +108,16 @@ def blocked_warnings(polls: DataFrame, max_blocked: int = MAX_BLOCKED) -> DataFr
     )
 
 
-def _numbers_in(container: dict | list, prefix: str = "") -> Iterator[tuple[str, float]]:
+def _numbers_in(container: dict | list, prefix: str = "") -> Iterator[tuple[bytes, float]]:
+    """Paths are encoded here, because a key may hold half a surrogate pair, which UTF-8 can't."""
     for key, value in container.items() if isinstance(container, dict) else enumerate(container):
         if isinstance(value, float):
-            yield f"{prefix}{key}", value
+            yield f"{prefix}{key}".encode(errors="replace"), value
         elif isinstance(value, dict | list):
             yield from _numbers_in(value, f"{prefix}{key}.")
 
 
-def _readings_of(body: str) -> list[tuple[str, float]]:
+def _readings_of(body: str) -> list[tuple[bytes, float]]:
     try:
         return list(_numbers_in(json.loads(body, parse_int=float, parse_constant=refuse_constant)))
     except (ValueError, RecursionError):

@@ -49,7 +49,7 @@ def _table_pieces(lines: DataFrame, limits: Limits, header: bool) -> DataFrame:
     files = in_file_order(lines.select("file_id", "line_pos", "line", line_bytes("line").alias("size")))
     content = F.concat("line", F.lit("\n"))
     if header:
-        packed = lookup(pack_lines(files, limits), headers(lines), ["file_id"], spread_by="line_pos")
+        packed = lookup(pack_lines(files, limits), headers(lines), ["file_id"])
         content = after_header(F.col("header"), content)
     elif limits.max_bytes > 0:
         packed = pack(files, F.col("size"), limits.budget())

@@ -150,7 +150,7 @@ def narrowed_partitions(lines: DataFrame, limits: Limits) -> DataFrame:
     )
     first_lines = headers(lines).select("file_id", halfwidth(F.col("header")).alias("header"))
     text = F.concat("header", F.lit("\n"), "body", F.lit("\n")).alias("text")
-    return lookup(bodies, first_lines, ["file_id"], spread_by="part_id").select(
+    return lookup(bodies, first_lines, ["file_id"]).select(
         "file_id", "part_id", "n_changed", "n_lines", text
     )
 

@@ -49,7 +49,7 @@ def audit_shapes(lines: DataFrame, limit_bytes: int) -> DataFrame:
         "n_oversize": F.col("header_size") + line_bytes(line) > limit_bytes,
     }
     return (
-        lookup(lines, expected, ["file_id"], spread_by="line_pos")
+        lookup(lines, expected, ["file_id"])
         .groupBy("file_id", "has_bom")
         .agg(
             F.count_if(is_data).alias("n_data_lines"),

@@ -12,6 +12,7 @@ from slicewright.operators.lookup import lookup
 from slicewright.operators.packing import cut_runs
 from slicewright.operators.sequences import Sequences
 from slicewright.scratch import scratch_folder
+from slicewright.session import task_count
 from slicewright.sinks.tables import publish_table
 from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import as_json_arrays, as_text, at_paths, current_files
@@ -101,8 +102,8 @@ def _requested_files(requests: DataFrame, uploads: DataFrame) -> DataFrame:
 def _runs(requests: DataFrame, files: DataFrame) -> DataFrame:
     """The distinct valid requests whose file exists. Each file is parsed once for all of them."""
     wanted = requests.where(F.col("status") == OK).select(RUN_KEY).distinct()
-    wanted = wanted.withColumn("run_hash", F.xxhash64(*RUN_KEY))
-    return lookup(wanted, files, ["path"], spread_by="run_hash", how="inner").drop("run_hash")
+    # Each of these small rows stands for a pass over a file, so they are spread over all tasks.
+    return lookup(wanted.repartition(task_count(files.sparkSession)), files, ["path"], how="inner")
 
 
 def _partitions(runs: DataFrame, reserved: Column | int = 0) -> DataFrame:
@@ -126,7 +127,7 @@ def _answers(requests: DataFrame, runs: DataFrame, log: DataFrame, records: str)
         )
     )
     status = F.coalesce(F.nullif("status", F.lit(OK)), "outcome", F.lit(NOT_FOUND))
-    answered = lookup(requests, outcomes, RUN_KEY, spread_by="request_id")
+    answered = lookup(requests, outcomes, RUN_KEY)
     return Answers(answered.select("request_id", status.alias("status"), *figures, *RUN_KEY), log)
 
 

@@ -119,7 +119,7 @@ def compare_with_lines(targets: DataFrame, lines: DataFrame) -> DataFrame:
             concat_ordered(F.concat("line", F.lit("\n")), "offset").cast("binary").alias("expected"),
         )
     )
-    ranges = lookup(expected, targets.select("file_id", "location"), ["file_id"], spread_by="start")
+    ranges = lookup(expected, targets.select("file_id", "location"), ["file_id"])
     compared = read_ranges(ranges).groupBy("file_id").agg(
         F.bool_and(F.col("content").eqNullSafe(F.col("expected"))).alias("same_bytes"),
         F.sum("length").alias("expected_bytes"),

@@ -50,13 +50,13 @@ def cluster_contacts(contacts: DataFrame) -> DataFrame:
     )
     alone = F.col("contact_id").cast("string")
     anchored = keyed.select("contact_id", F.coalesce("a", "b", alone).alias("node"))
-    members = lookup(anchored, component_labels(keyed), ["node"], spread_by="contact_id").select(
+    members = lookup(anchored, component_labels(keyed), ["node"]).select(
         "contact_id", F.coalesce("label", "node").alias("label")
     )
     clusters = members.groupBy("label").agg(
         F.min("contact_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return lookup(members, clusters, ["label"], spread_by="contact_id").drop("label")
+    return lookup(members, clusters, ["label"]).drop("label")
 
 
 def to_fullwidth(spark: SparkSession, tables: str) -> DataFrame:

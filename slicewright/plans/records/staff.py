@@ -52,7 +52,7 @@ def load_csv(lines: DataFrame, target: str) -> Load:
         for name, kind in CSV_TYPES.items()
     }
     classified = (
-        lookup(lines, staff_files.drop("header"), ["file_id"], spread_by="line_pos", how="inner")
+        lookup(lines, staff_files.drop("header"), ["file_id"], how="inner")
         .where(F.col("line_pos") > F.col("header_pos"))
         .withColumn("fields", csv_fields(line, len(CSV_TYPES)))
         .withColumn("status", status)

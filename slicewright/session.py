@@ -45,5 +45,5 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks share work whose cost adaptive execution can't see, such as file access."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

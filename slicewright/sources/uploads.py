@@ -55,7 +55,7 @@ def distinct_contents(uploads: DataFrame) -> DataFrame:
 def at_paths(uploads: DataFrame, paths: DataFrame) -> DataFrame:
     """The uploads to any ``path`` of ``paths``."""
     wanted = paths.select("path").distinct()
-    return lookup(uploads, wanted, ["path"], spread_by="upload_id", how="inner")
+    return lookup(uploads, wanted, ["path"], how="inner")
 
 
 def current_files(uploads: DataFrame, *columns: Column | str) -> DataFrame:

@@ -25,7 +25,7 @@ _SESSIONS = """session_id string, path string, n_chunks bigint, n_refused bigint
 
 def _up_to_end(calls: DataFrame, sessions: DataFrame) -> DataFrame:
     """The calls of ``sessions`` from 0 to their ``end_no``."""
-    joined = lookup(calls, sessions, ["session_id"], spread_by="call_no", how="inner")
+    joined = lookup(calls, sessions, ["session_id"], how="inner")
     return joined.where(F.col("call_no") <= F.col("end_no"))
 
 
@@ -61,7 +61,7 @@ def _release(spark: SparkSession, target: str, folder: str, number: int) -> None
     files = write_sessions(_up_to_end(chunks.drop("path"), whole), f"{folder}/files")
     whole.join(files, "session_id").write.parquet(f"{folder}/sessions")
 
-    ended = lookup(index, whole.select("session_id", "end_no"), ["session_id"], spread_by="call_no")
+    ended = lookup(index, whole.select("session_id", "end_no"), ["session_id"])
     ended.where(F.isnull("end_no")).drop("end_no").write.parquet(f"{folder}/waiting")
 
 

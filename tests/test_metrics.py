@@ -1,4 +1,4 @@
-"""Metrics rendered as the endpoints send them."""
+"""Metrics to and from the form in which the endpoints send them."""
 
 import json
 import re
@@ -7,8 +7,9 @@ from operator import itemgetter
 
 import pyarrow.parquet as pq
 
-from slicewright.plans.metrics.polls import metrics_responses
+from slicewright.plans.metrics.polls import flatten_polls, metrics_responses
 from slicewright.plans.metrics.threads import summarize_dumps
+from slicewright.sources.schemas import TABLES
 from slicewright.sources.tables import read_table
 from tests import expected, plain
 from tests.compare import assert_rows
@@ -41,6 +42,12 @@ def test_responses_hold_exactly_their_sections(spark, awkward_tables):
     assert {(row.snapshot_id, row.endpoint): row.body and json.loads(row.body) for row in rows} == wanted
 
 
+def test_keys_that_are_no_valid_text_stop_nothing(spark):
+    # A deliberately damaged key, made up for the test.
+    polls = spark.createDataFrame([(1, 1, None, "gc", r'{"é\ud800":[2]}')], TABLES["metric_polls"])
+    assert_rows(flatten_polls(polls).select("metric", "value"), [("é?.0", 2.0)])
+
+
 def test_dumps_as_maps_of_states(spark, awkward_tables):
     dumps = plain.groups(expected.table(awkward_tables, "thread_samples"), itemgetter("node_id", "epoch_ms"))
     states = {dump: [row["thread_state"] for row in rows] for dump, rows in dumps.items()}

@@ -18,6 +18,7 @@ from slicewright.operators.packing import pack
 from slicewright.operators.sequences import SEGMENT, Sequences
 from tests import plain
 from tests.compare import assert_rows, rows_of
+from tests.conftest import AS_IF_LARGE
 
 
 def skewed_rows(gap: int) -> list[tuple]:
@@ -85,10 +86,21 @@ def test_limits_are_checked(options):
 def test_lookup_matches_null_keys_and_keeps_unknown_ones(spark, either_scale):
     names = {"hot": "H", None: "N", "unused": "U"}
     table = spark.createDataFrame(list(names.items()), "key string, name string")
-    joined = lookup(skewed(spark), table, ["key"], spread_by="at")
+    joined = lookup(skewed(spark), table, ["key"])
     assert_rows(joined, [(*row, names.get(row[0])) for row in skewed_rows(2)])
 
 
+def test_lookup_spreads_a_hot_key_even_if_its_rows_are_equal(spark):
+    session = spark.newSession()
+    for key, value in {**AS_IF_LARGE, "spark.sql.adaptive.enabled": False}.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    copies = session.range(3200, numPartitions=32).select(F.least("id", F.lit(0)).alias("id"))
+    per_task = lookup(copies, session.range(3), ["id"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 3200
+    assert max(row["count"] for row in per_task) <= 3200 / 6
+
+
 @pytest.mark.parametrize("n", [-1, 0, 5, 1100])
 def test_last_rows(spark, either_scale, n):
     rows = spark.range(1500, numPartitions=5).select((F.col("id") < 3).alias("key"), "id")
