@@ -55,13 +55,12 @@ def coalesced(batches: Iterable[pa.RecordBatch]) -> Batches:
         yield pa.concat_batches(pending)
 
 
-def packed_bytes(values: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
-    """The bytes of a string or binary array end to end, and where each value starts in them."""
+def packed_bytes(values: pa.Array) -> pa.Buffer:
+    """The bytes of a string or binary array end to end, without a copy."""
     large = pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type)
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64 if large else np.int32)
-    offsets = offsets[values.offset : values.offset + len(values) + 1]
-    return offsets - offsets[0], data[int(offsets[0]) : int(offsets[-1])]
+    return data[int(offsets[values.offset]) : int(offsets[values.offset + len(values)])]
 
 
 def as_batches(rows: Iterable[dict], schema: StructType) -> Batches:

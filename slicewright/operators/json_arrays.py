@@ -162,9 +162,8 @@ def _reason() -> Column:
 
 def status_of_findings() -> Column:
     """The status of a file from the findings for all of it."""
-    return F.when(_is_no_array(), INVALID_PARAMETER).when(_reason().isNull(), OK).otherwise(
-        IO_OPERATION_FAILED
-    )
+    is_valid = _reason().isNull()
+    return F.when(is_valid, OK).when(_is_no_array(), INVALID_PARAMETER).otherwise(IO_OPERATION_FAILED)
 
 
 def _resized(chunks: Iterable[bytes], piece_bytes: int) -> Iterator[bytes]:

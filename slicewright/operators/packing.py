@@ -5,6 +5,8 @@ rows that each hold consecutive records, as an array ``sizes`` and optionally as
 which every record ends with LF. Runs keep text in large pieces, which is far cheaper to move.
 """
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +21,7 @@ from slicewright.operators.sequences import SEGMENT, Fold, Sequences
 
 _BUDGET = ["_max_items", "_max_bytes"]
 _RUN_CONTENT = ["sizes", "spans", "text"]
+_FRAGMENT_BATCH_BYTES = 4 << 20
 
 
 def pack_by_count(records: Sequences, n_items: int, *, skip: int = 0) -> DataFrame:
@@ -88,7 +91,8 @@ def cut_runs(runs: Sequences, budget: Budget) -> DataFrame:
 
     def cut(batches: Batches, state: np.ndarray | None = None) -> Batches:
         fill = None if state is None else Fill.at(state)
-        return (_fragments(batch, fill) for batch in batches)
+        for batch in filter(len, batches):
+            yield from _fragments(batch, fill)
 
     if not runs.order:
         return rows.mapInArrow(cut, schema)
@@ -122,34 +126,45 @@ def _limits_of(batch: pa.RecordBatch) -> list[int]:
     return [batch[name][0].as_py() for name in _BUDGET]
 
 
-def _fragments(batch: pa.RecordBatch, fill: Fill | None) -> pa.RecordBatch:
+def _widest_row(batch: pa.RecordBatch) -> int:
+    texts = (column for column in batch.columns if column.type in (pa.string(), pa.large_string()))
+    return 64 + sum(pc.max(pc.binary_length(text)).as_py() or 0 for text in texts)
+
+
+def _fragments(batch: pa.RecordBatch, fill: Fill | None) -> Batches:
     """Cut a batch of runs that continue ``fill``, or that are each a whole input without it."""
+    names = batch.column_names
     offsets = offsets_of(batch["sizes"].flatten().to_numpy())
     bounds = offsets_of(pc.list_value_length(batch["sizes"]).to_numpy())
-    runs = zip(bounds.tolist(), bounds[1:].tolist(), *(batch[c].to_pylist() for c in _BUDGET))
-    stretches = [
+    spans = offsets_of(batch["spans"].flatten().to_numpy()) if "spans" in names else None
+    text = packed_bytes(batch["text"]) if "text" in names else None
+    if text is not None and len(text) != offsets[-1]:
+        raise ValueError("the sizes of a run must add up to the bytes of its text")
+
+    runs = zip(bounds.tolist(), bounds[1:].tolist(), *(batch[name].to_pylist() for name in _BUDGET))
+    stretches = (
         (row, *stretch)
         for row, run in enumerate(runs)
         for stretch in (fill or Fill(*NO_FILL)).add(memoryview(offsets), *run)
-    ]
-    row, start, end, part_id, pos, _ = np.array(stretches, np.int64).reshape(-1, 6).T
-    columns = {
-        "part_id": part_id,
-        "pos": pos,
-        "first": start - bounds[row],
-        "n_items": end - start,
-        "n_bytes": offsets[end] - offsets[start],
-    }
-    if "spans" in batch.column_names:
-        spans = offsets_of(batch["spans"].flatten().to_numpy())
-        columns["span_start"] = spans[start] - spans[bounds[row]]
-        columns["span_bytes"] = spans[end] - spans[start]
-    if "text" in batch.column_names:
-        # Fragments cover the runs' text end to end, so they only need new offsets into it.
-        _, text = packed_bytes(batch["text"])
-        if len(text) != offsets[-1]:
-            raise ValueError("the sizes of a run must add up to the bytes of its text")
-        edges = np.append(0, offsets[end]).astype(np.int32)
-        columns["text"] = pa.StringArray.from_buffers(len(row), pa.py_buffer(edges), text)
-    others = [name for name in batch.column_names if name not in _RUN_CONTENT + _BUDGET]
-    return with_columns(batch.select(others).take(row), columns)
+    )
+    # Every fragment repeats its run's other columns, so only so many are built at a time.
+    others = batch.select([name for name in names if name not in _RUN_CONTENT + _BUDGET])
+    per_batch = _FRAGMENT_BATCH_BYTES // _widest_row(others) + 1
+    while some := list(islice(stretches, per_batch)):
+        row, start, end, part_id, pos, _ = np.array(some, np.int64).T
+        columns = {
+            "part_id": part_id,
+            "pos": pos,
+            "first": start - bounds[row],
+            "n_items": end - start,
+            "n_bytes": offsets[end] - offsets[start],
+        }
+        if spans is not None:
+            columns["span_start"] = spans[start] - spans[bounds[row]]
+            columns["span_bytes"] = spans[end] - spans[start]
+        if text is not None:
+            # Fragments cover the runs' text end to end, so they only need new offsets into it.
+            edges = pa.py_buffer(offsets_of(columns["n_bytes"]).astype(np.int32))
+            covered = text[int(offsets[start[0]]) : int(offsets[end[-1]])]
+            columns["text"] = pa.StringArray.from_buffers(len(row), edges, covered)
+        yield with_columns(others.take(row), columns)

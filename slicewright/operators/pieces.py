@@ -18,7 +18,7 @@ Content = Callable[[Batches, TaskFiles], Iterable[bytes]]
 
 def inline_content(pieces: Batches, _: TaskFiles) -> Iterator[bytes]:
     """For pieces with their bytes or text in the column ``content``."""
-    return (packed_bytes(batch["content"])[1] for batch in pieces)
+    return (packed_bytes(batch["content"]) for batch in pieces)
 
 
 def copied_bytes(pieces: Batches, files: TaskFiles) -> Iterator[bytes]:

@@ -27,11 +27,14 @@ FILE_KEY = ["node_id", "file_name"]
 _MAX_ROLL_DIGITS = 9
 
 
+def _without_node(lines: DataFrame) -> DataFrame:
+    return lines.withColumnRenamed("file", "file_name").withColumn("node_id", F.lit(None).cast("long"))
+
+
 def log_lines(spark: SparkSession, source: DataFrame | Paths) -> DataFrame:
     """``node_id, file_name, line_pos, line`` from either kind of source."""
     if not isinstance(source, DataFrame):
-        source = FileSet.at(spark, source).lines().withColumnRenamed("file", "file_name")
-        source = source.withColumn("node_id", F.lit(None).cast("long"))
+        source = _without_node(FileSet.at(spark, source).lines())
     return source.select(*FILE_KEY, "line_pos", "line")
 
 
@@ -52,14 +55,15 @@ def list_log_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
         )
     else:
         files = list_paths(spark, source, recursive=False).where(F.col("kind") == "file")
-        files = files.withColumnsRenamed({"name": "file_name", "modified_ms": "last_modified_ms"})
-        files = files.withColumn("node_id", F.lit(None).cast("long"))
+        files = _without_node(files.withColumnsRenamed({"name": "file", "modified_ms": "last_modified_ms"}))
     numbered = Sequences.of(files, ["node_id"], ["file_name"]).numbered("pos")
     return numbered.select(*FILE_KEY, "pos", "n_bytes", "last_modified_ms")
 
 
 def tail(spark: SparkSession, source: DataFrame | Paths, lines: int = 100) -> DataFrame:
     """The last ``lines`` lines of every file, with ``pos`` and ``n_kept``. None unless positive."""
+    if not isinstance(source, DataFrame):
+        source = _without_node(FileSet.at(spark, source).last_lines(lines))
     return last_rows(log_lines(spark, source), FILE_KEY, ["line_pos"], lines)
 
 

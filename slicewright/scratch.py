@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from slicewright.storage import OwnFolder, literal
 
+# Rows may hold many megabytes. Parquet would buffer hundreds of them between checks of its size.
+PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "32"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,7 +50,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return the table as written."""
-    rows.write.parquet(folder)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 

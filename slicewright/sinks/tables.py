@@ -80,7 +80,7 @@ class MergedTable:
             rows = rows.unionByName(self._stored())
         with new_version(self.spark, self.target, number) as folder:
             for name, table in {"rows": self.merge(rows), **side_tables}.items():
-                table.write.parquet(f"{folder.location}/{name}")
+                write_table(table, f"{folder.location}/{name}")
 
     def side_table(self, name: str, schema: str) -> DataFrame:
         """What all batches so far have published under ``name``."""

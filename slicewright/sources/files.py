@@ -10,6 +10,7 @@ import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ _LOOK_AHEAD_BYTES = 1 << 14
 _MAX_BLOCKS_PER_SEGMENT = 16
 _KINDS = {fs.FileType.File: "file", fs.FileType.Directory: "folder", fs.FileType.NotFound: "missing"}
 _ENTRY = "name string, location string, kind string, n_bytes bigint, modified_ms bigint"
+_TEXT = "file string, start bigint, text string"
 
 
 def _with_files(
@@ -97,7 +99,7 @@ class FileSet:
     n_tasks: int
 
     @classmethod
-    def at(cls, spark: SparkSession, paths: Paths) -> "FileSet":
+    def at(cls, spark: SparkSession, paths: Paths) -> Self:
         """The files at or below ``paths``. Raises ``FileNotFoundError`` if a path is missing."""
         listing, found = measured(
             list_paths(spark, paths),
@@ -115,21 +117,32 @@ class FileSet:
         return replace(self._in_block_order(self._ranges(), per_segment=1), n_tasks=self.n_tasks)
 
     def lines(self) -> DataFrame:
-        """Rows ``file, line_pos, line, modified_ms``. ``line_pos`` rises along a file, with gaps.
+        """Rows ``file, line_pos, line``. ``line_pos`` rises along a file, with gaps.
 
         LF, CR or CRLF ends a line, invalid UTF-8 becomes U+FFFD, and a BOM stays.
         """
 
         def read(files: TaskFiles, row: dict) -> Iterator[dict]:
             with files.open(row["location"]) as file:
-                start, raw = _whole_lines(file, row["start"], row["start"] + row["length"], row)
-            yield {**row, "start": start, "text": as_lf_utf8(raw)}
+                start, raw = _whole_lines(file, row["start"], row["start"] + row["length"], row["n_bytes"])
+            yield {"file": row["file"], "start": start, "text": as_lf_utf8(raw)}
 
-        schema = "file string, modified_ms bigint, start bigint, text string"
-        blocks = _with_files(self._ranges(), read, schema)
-        lines = blocks.select("*", F.posexplode(lines_of(F.col("text"))).alias("n", "line"))
-        line_pos = (F.col("start") + F.col("n")).alias("line_pos")
-        return lines.select("file", line_pos, "line", "modified_ms")
+        return _as_lines(_with_files(self._ranges(), read, _TEXT))
+
+    def last_lines(self, at_least: int) -> DataFrame:
+        """Like ``lines``, but reads only as far back from each file's end as it must."""
+
+        def read(files: TaskFiles, row: dict) -> Iterator[dict]:
+            size = begin = start = row["n_bytes"]
+            text = b""
+            with files.open(row["location"]) as file:
+                while begin > 0 and text.count(b"\n") < at_least:
+                    begin = max(size - 2 * (size - begin) - _LOOK_AHEAD_BYTES, 0)
+                    start, raw = _whole_lines(file, begin, size, size)
+                    text = as_lf_utf8(raw)
+            yield {"file": row["name"], "start": start, "text": text}
+
+        return _as_lines(_with_files(self.listing.repartition(self.n_tasks), read, _TEXT))
 
     def line_runs(self, *, header: bool, partition_bytes: int = 0) -> Sequences:
         """The lengths of each file's lines without their text, as a run per block.
@@ -142,9 +155,9 @@ class FileSet:
 
         def measure(files: TaskFiles, row: dict) -> Iterator[dict]:
             with files.open(row["location"]) as file:
-                first_line = _whole_lines(file, 0, 1, row)[1] if header else b""
+                first_line = _whole_lines(file, 0, 1, row["n_bytes"])[1] if header else b""
                 begin = max(row["start"], len(first_line))
-                start, raw = _whole_lines(file, begin, row["start"] + row["length"], row)
+                start, raw = _whole_lines(file, begin, row["start"] + row["length"], row["n_bytes"])
             if raw:
                 text, spans = as_lf_utf8(raw), _line_lengths(raw)
                 yield {
@@ -199,6 +212,11 @@ def read_ranges(ranges: DataFrame) -> DataFrame:
     return _with_files(ranges, read, f"{ranges.schema.toDDL()}, content binary, error string")
 
 
+def _as_lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select("file", "start", F.posexplode(lines_of(F.col("text"))).alias("n", "line"))
+    return lines.select("file", (F.col("start") + F.col("n")).alias("line_pos"), "line")
+
+
 def _line_lengths(raw: bytes) -> np.ndarray:
     data = np.frombuffer(raw, np.uint8)
     ends = data == ord("\n")
@@ -208,9 +226,11 @@ def _line_lengths(raw: bytes) -> np.ndarray:
     return np.diff(np.flatnonzero(ends), prepend=-1).astype(np.int32)
 
 
-def _whole_lines(file, begin: int, end: int, listed: dict) -> tuple[int, bytes]:
-    """The lines that start from ``begin`` up to ``end``, and where the first of them starts."""
-    size = listed["n_bytes"]
+def _whole_lines(file: pa.NativeFile, begin: int, end: int, size: int) -> tuple[int, bytes]:
+    """The lines that start from ``begin`` up to ``end``, and where the first of them starts.
+
+    ``size`` is the file's size as listed. What was appended since is left out.
+    """
 
     def line_start(offset: int, give_up: int) -> int:
         while 0 < offset < give_up:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from slicewright.scratch import scratch_scope
+from slicewright.scratch import PARQUET_OPTIONS, scratch_scope
 from slicewright.sinks.versions import versions
 
 BatchJob = Callable[[DataFrame, int], None]
@@ -36,7 +36,7 @@ def _start(
 
 def append_to_table(rows: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table through Spark's exactly-once file sink."""
-    writer = rows.writeStream.format("parquet").option("path", f"{target}/rows")
+    writer = rows.writeStream.format("parquet").options(path=f"{target}/rows", **PARQUET_OPTIONS)
     return _start(rows.sparkSession, writer, target, interval)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slicewright.operators.lookup import lookup
 from slicewright.plans.drop_folder.transfers import decoded_calls, write_sessions
-from slicewright.scratch import measured, scratch_folder
+from slicewright.scratch import measured, scratch_folder, write_table
 from slicewright.sinks.tables import read_all_versions, read_published
 from slicewright.sinks.versions import new_version, versions
 from slicewright.sources.tables import stream_table
@@ -59,19 +59,20 @@ def _release(spark: SparkSession, target: str, folder: str, number: int) -> None
 
     chunks = arrived.unionByName(read_all_versions(spark, target, "calls", _CALLS, found["since"]))
     files = write_sessions(_up_to_end(chunks.drop("path"), whole), f"{folder}/files")
-    whole.join(files, "session_id").write.parquet(f"{folder}/sessions")
+    write_table(whole.join(files, "session_id"), f"{folder}/sessions")
 
     ended = lookup(index, whole.select("session_id", "end_no"), ["session_id"])
-    ended.where(F.isnull("end_no")).drop("end_no").write.parquet(f"{folder}/waiting")
+    write_table(ended.where(F.isnull("end_no")).drop("end_no"), f"{folder}/waiting")
 
 
 def reassemble(calls: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
     """Write each session's file once, in the batch that makes the session whole."""
+    # A batch's own session has adaptive execution turned off, so the joins run in this one.
     spark = calls.sparkSession
 
     def add_batch(batch: DataFrame, number: int) -> None:
         with new_version(spark, target, number) as folder:
-            batch.write.parquet(f"{folder.location}/calls")
+            write_table(batch, f"{folder.location}/calls")
             _release(spark, target, folder.location, number)
 
     numbered = decoded_calls(calls).where(F.col("call_no") >= 0).drop("invalid")

@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 
 import pytest
 
+from slicewright.functions.binary import sha256
+from slicewright.operators.limits import Limits
 from slicewright.plans.drop_folder import catalog
 from slicewright.plans.drop_folder.catalog import browse, count_lines, list_folder, list_folders
 from slicewright.plans.drop_folder.concat import concat_files, run_concat_requests
@@ -15,9 +17,11 @@ from slicewright.plans.drop_folder.transfers import (
     rebuild_files,
 )
 from slicewright.plans.partitioning.requests import RUN_KEY, run_csv_requests
+from slicewright.plans.partitioning.uploads import csv_body_partitions
 from slicewright.sources.files import list_paths
 from slicewright.sources.schemas import TABLES
 from slicewright.sources.tables import read_table
+from tests import plain
 from tests.compare import assert_rows, files_below, local, put, rows_of
 
 
@@ -123,6 +127,13 @@ def test_the_run_log_has_every_partition_of_a_request(spark, tmp_path):
     )
 
 
+def test_a_long_header_is_repeated_over_many_batches(spark):
+    lines = ["h" * 100_000, *map(str, range(200))]
+    files = uploads_of(spark, {"a.csv": plain.lf_text(lines).encode()}).select("content")
+    partitions = csv_body_partitions(files, Limits(1024)).select("part_id", sha256("text"))
+    assert_rows(partitions, enumerate(map(plain.digest, plain.csv_partitions(lines, 1024))))
+
+
 def test_chunks_at_the_edges_of_their_size(spark):
     files = [(n, bytes(range(250, 256))[:n]) for n in (0, 1, 3, 4, 6)]
     chunks = chunk_files(spark.createDataFrame(files, "id int, content binary"), 3)

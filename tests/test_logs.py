@@ -47,6 +47,13 @@ def test_tail_and_search_of_real_files(spark, log_folder, either_scale):
         search(spark, [f"{log_folder}/app.log", f"{log_folder}/gone.log"], "x")
 
 
+@pytest.mark.parametrize("n", [1, 3000, 10**6])
+def test_tail_reads_back_as_far_as_it_must(spark, tmp_path, n):
+    lines = ["", *(f"行 {i}" for i in range(9000)), "x" * 50_000]
+    found = tail(spark, put(tmp_path / "app.log", "\r\n".join(lines)), n)
+    assert_rows(found.select("pos", "line"), enumerate(lines[-n:]))
+
+
 def test_a_named_file_of_a_table(spark):
     rows = [(node, "app.log", n, line, None) for node in (1, 2) for n, line in enumerate(LOG)]
     lines = spark.createDataFrame(rows, TABLES["log_lines"])

@@ -50,6 +50,7 @@ def test_stops_and_replays_change_nothing(spark, tmp_path, monkeypatch, name):
     module, table = STREAMS[name]
     feed, rows = Feed(spark, tmp_path, table), awkward.rows_by_table(seed=2)[table]
     monkeypatch.setattr(module, "scratch_folder", lambda *_: feed.target)
+    monkeypatch.setattr("slicewright.sinks.tables.COMPACT_EVERY", 2)
     for delivery in rows[::3], rows[1::3] + rows[::6]:
         feed.deliver(delivery)
         QUERIES[name](spark, str(feed.tables))
