@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from slicewright.functions.paths import ancestors, confined
 from slicewright.operators.lookup import lookup
-from slicewright.operators.pieces import copied_bytes
 from slicewright.scratch import materialize, scratch_folder
 from slicewright.session import task_count
-from slicewright.sinks.files import write_files
+from slicewright.sinks.files import append_files, write_unbounded_files
 from slicewright.sources.files import FileSet
 from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import at_paths, current_files
@@ -33,8 +32,7 @@ def concat_files(spark: SparkSession, sources: Sequence[str], target: str) -> Da
     if folder := pieces.where((F.col("pos") >= 0) & F.col("n_bytes").isNull()).first():
         raise IsADirectoryError(folder.location)
     parent, name = posixpath.split(qualified(spark, target))
-    ranges = {"name": F.lit(name), "start": F.lit(0), "length": F.zeroifnull("n_bytes")}
-    written = write_files(pieces.withColumns(ranges), parent, ["name"], "pos", str, content=copied_bytes)
+    written = append_files(pieces.withColumn("name", F.lit(name)), parent, ["name"], "pos", str)
     return written.select("location", "n_bytes", "sha256")
 
 
@@ -44,17 +42,14 @@ def run_concat_requests(requests: DataFrame, uploads: DataFrame, output: str) ->
     A request with an entry that names no file is refused and writes nothing. Of the valid
     requests with one target the latest is written; the others are measured all the same.
     """
-    requests = _checked(requests, uploads)
+    requests = materialize(_with_file_names(_checked(requests, uploads)))
     valid = requests.where(F.col("status") == OK)
-    entries = _with_file_names(valid).select(
-        "request_id", "file_name", F.posexplode_outer("source_paths").alias("pos", "path")
-    )
-    wanted = valid.select(F.explode("source_paths").alias("path"))
-    sources = current_files(at_paths(uploads, wanted), "content")
+    entries = valid.select("request_id", "file_name", F.posexplode_outer("source_paths").alias("pos", "path"))
+    sources = current_files(at_paths(uploads, entries), "content")
     # Each of these small rows stands for a copy of a file, so they are spread over all tasks.
     pieces = lookup(entries.repartition(task_count(uploads.sparkSession)), sources, ["path"])
     pieces = pieces.withColumn("content", F.coalesce("content", F.lit(b""))).drop("path")
-    written = write_files(pieces, output, ["request_id", "file_name"], "pos", lambda _, name: name)
+    written = write_unbounded_files(pieces, output, ["request_id", "file_name"], "pos", lambda _, name: name)
     return requests.join(written, "request_id", "left").select(
         "request_id",
         "target_path",
@@ -74,11 +69,12 @@ def _checked(requests: DataFrame, uploads: DataFrame) -> DataFrame:
     unknown = lookup(entries, known, ["path"]).where(F.isnull("known"))
     refused = unknown.select("request_id", F.lit(INVALID_PARAMETER).alias("status")).distinct()
     checked = requests.join(refused, "request_id", "left")
-    return materialize(checked.fillna({"status": OK, "target_path": DEFAULT_TARGET}))
+    return checked.fillna({"status": OK, "target_path": DEFAULT_TARGET})
 
 
-def _with_file_names(valid: DataFrame) -> DataFrame:
-    """Add ``file_name`` to the latest request for each target."""
+def _with_file_names(requests: DataFrame) -> DataFrame:
+    """Add ``file_name`` to the latest valid request for each target."""
+    valid = requests.where(F.col("status") == OK)
     latest = valid.groupBy(confined(F.col("target_path")).alias("name")).agg(
         F.max(F.struct("requested_at", "request_id"))["request_id"].alias("request_id")
     )
@@ -86,7 +82,7 @@ def _with_file_names(valid: DataFrame) -> DataFrame:
     folders = latest.select(F.explode(ancestors(F.col("name"))).alias("name")).distinct()
     named = latest.join(folders.withColumn("suffix", F.lit("%file")), "name", "left")
     names = named.select("request_id", F.concat_ws("", "name", "suffix").alias("file_name"))
-    return valid.join(names, "request_id", "left")
+    return requests.join(names, "request_id", "left")
 
 
 def concat_files_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from slicewright.functions.paths import ancestors, base_name, confined, safe_seg
 from slicewright.operators.limits import require_positive
 from slicewright.operators.sequences import Sequences
 from slicewright.scratch import materialize, scratch_folder, write_table
-from slicewright.sinks.files import write_files
+from slicewright.sinks.files import write_unbounded_files
 from slicewright.sinks.tables import Load, publish_table
 from slicewright.sinks.versions import new_version
 from slicewright.sources.files import FileSet, Paths, ranges_of, read_ranges
@@ -107,12 +107,10 @@ def write_sessions(calls: DataFrame, folder: str) -> DataFrame:
     ``calls`` are decoded and all carry their session's ``path``. Calls without content add
     nothing, but one is needed for an empty file to be written.
     """
-    name = F.concat_ws(
-        "/", safe_segment(F.col("session_id")), confined(F.coalesce("path", F.lit("")))
-    )
+    name = F.concat_ws("/", safe_segment(F.col("session_id")), confined(F.coalesce("path", F.lit(""))))
     content = F.coalesce("content", F.lit(b"")).alias("content")
     pieces = calls.select("session_id", name.alias("name"), "call_no", content)
-    written = write_files(pieces, folder, ["session_id", "name"], "call_no", lambda _, name: name)
+    written = write_unbounded_files(pieces, folder, ["session_id", "name"], "call_no", lambda _, name: name)
     return written.select("session_id", "n_bytes", "sha256", "location")
 
 

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from slicewright.functions.text import concat_ordered, line_bytes
 from slicewright.operators.limits import Limits, require_positive
 from slicewright.operators.lookup import lookup
-from slicewright.operators.pieces import copied_bytes
 from slicewright.plans.partitioning.csv_files import line_pieces
 from slicewright.plans.partitioning.csv_lines import in_file_order
 from slicewright.plans.partitioning.runs import manifest_in
 from slicewright.scratch import scratch_folder, write_table
-from slicewright.sinks.files import write_files
+from slicewright.sinks.files import append_files, write_files
 from slicewright.sinks.tables import read_published
 from slicewright.sinks.versions import new_version
 from slicewright.sources.files import Paths, read_ranges
@@ -95,10 +94,7 @@ def concat_pieces(split: Split, target_dir: str, *, remove_pieces: bool = False)
     Only the manifest is shuffled; the bytes stream from the pieces into the target. The result
     describes the targets as written. Pieces are removed only after all targets are complete.
     """
-    pieces = split.manifest.select(
-        split.key, "piece_no", "location", F.lit(0).alias("start"), F.col("n_bytes").alias("length")
-    )
-    targets = write_files(pieces, target_dir, [split.key], "piece_no", str, content=copied_bytes)
+    targets = append_files(split.manifest, target_dir, [split.key], "piece_no", str)
     if remove_pieces:
         split.clear()
     return targets.withColumnRenamed("n_records", "n_lines").drop("first", "last")

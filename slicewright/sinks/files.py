@@ -11,9 +11,11 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slicewright.operators.batches import Batches, as_batches, extended, grouped
-from slicewright.operators.pieces import Content, inline_content
+from slicewright.operators.pieces import Content, copied_bytes, inline_content
+from slicewright.operators.sequences import SEGMENT, Sequences
 from slicewright.scratch import checkpoint
 from slicewright.session import task_count
 from slicewright.storage import OwnFolder, TaskFiles, qualified
@@ -74,6 +76,43 @@ def write_files(
         attempts.remove()
 
 
+def write_unbounded_files(
+    pieces: DataFrame, folder: str, keys: Sequence[str], order: str, name: Callable[..., str | None]
+) -> DataFrame:
+    """``write_files`` for pieces with ``content`` when no limit bounds the size of a file.
+
+    A large file is never shuffled to one task. Its segments are written in parallel as temporary
+    parts, which are then appended. Returns the keys, ``location``, ``n_bytes`` and ``sha256``.
+    """
+    described = [*keys, "location", "n_bytes", "sha256"]
+    files = Sequences.of(pieces, keys, [order], n_bytes=F.octet_length("content"))
+    if not files.segmented:
+        return write_files(pieces, folder, keys, order, name).select(described)
+    parts_name = f"_parts-{uuid.uuid4().hex}"
+
+    def file_or_part(*key) -> str | None:
+        if key[-1] is None:
+            return name(*key[:-1])
+        return f"{parts_name}/{hashlib.sha256(repr(key).encode()).hexdigest()}"
+
+    parts_folder = OwnFolder(pieces.sparkSession, f"{folder}/{parts_name}")
+    try:
+        written = write_files(files.rows, folder, files.segment_keys, order, file_or_part)
+        joined = append_files(written.where(F.isnotnull(SEGMENT)), folder, keys, SEGMENT, name)
+    finally:
+        parts_folder.remove()
+    return written.where(F.isnull(SEGMENT)).select(described).union(joined.select(described))
+
+
+def append_files(
+    parts: DataFrame, folder: str, keys: Sequence[str], order: str, name: Callable[..., str | None]
+) -> DataFrame:
+    """``write_files`` from whole files ``location, n_bytes``, whose bytes aren't shuffled."""
+    whole = F.lit(0).alias("start"), F.col("n_bytes").alias("length")
+    ranges = parts.select(*keys, order, "location", *whole)
+    return write_files(ranges, folder, keys, order, name, content=copied_bytes)
+
+
 def _inside(folder: str, relative: str) -> str:
     if ".." in relative.split("/"):
         raise ValueError(f"the file name {relative!r} leads out of the output folder")

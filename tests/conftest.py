@@ -9,7 +9,12 @@ from tests import awkward
 pytest.register_assert_rewrite("tests.compare")
 
 # Bounds so low that a few rows take the paths meant for terabytes.
-AS_IF_LARGE = {SEGMENT_ROWS: 12, SEGMENT_BYTES: 200, BROADCAST_BYTES: 0}
+AS_IF_LARGE = {
+    SEGMENT_ROWS: 12,
+    SEGMENT_BYTES: 200,
+    BROADCAST_BYTES: 0,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+}
 
 
 @pytest.fixture(scope="session")

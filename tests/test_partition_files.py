@@ -17,7 +17,7 @@ from slicewright.plans.partitioning.splitting import (
     list_pieces,
     split_files,
 )
-from slicewright.sinks.files import write_files
+from slicewright.sinks.files import write_files, write_unbounded_files
 from slicewright.sinks.versions import current_version
 from tests import awkward, plain
 from tests.compare import assert_rows, files_below, local, put, rows_of
@@ -166,6 +166,14 @@ def test_a_task_that_dies_while_writing_is_retried_cleanly(spark, tmp_path):
     assert files_below(tmp_path) == expected
 
 
+def test_large_files_are_built_from_parts_that_leave_no_trace(spark, tmp_path, as_if_large):
+    pieces = spark.range(203).selectExpr("id div 100 AS file", "id", "concat(id, ',') AS content")
+    written = write_unbounded_files(pieces, str(tmp_path), ["file"], "id", {0: "large", 2: "small"}.get)
+    texts = ["".join(f"{i}," for i in range(n, min(n + 100, 203))).encode() for n in (0, 100, 200)]
+    assert files_below(tmp_path) == {"large": texts[0], "small": texts[2]}
+    assert_rows(written.select("file", "sha256"), enumerate(map(plain.digest, texts)))
+
+
 @pytest.mark.parametrize("per_piece, n_pieces", [(500, 20), (22, 455), (50_000, 1)])
 def test_split_then_concat_gives_the_file_back(spark, tmp_path, per_piece, n_pieces):
     text = "\ufeff" + plain.lf_text([*staff_lines(9998), ""])
