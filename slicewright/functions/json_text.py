@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slicewright.functions.text import replaced
+from slicewright.functions.text import replaced, without_ends
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -82,7 +82,7 @@ def string_literal(text: Column) -> Column:
     Spark's writer is fast but spells some control characters differently, so the rare text that
     may have one is escaped by replacements instead.
     """
-    by_spark = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    by_spark = without_ends(F.to_json(F.array(text)), 1, 1)
     may_differ = by_spark.contains(r"\b") | by_spark.contains(r"\f") | by_spark.contains(r"\u00")
     escaped = F.aggregate(
         F.sequence(F.lit(0), F.lit(0x1F)),
@@ -109,4 +109,4 @@ def array_literal(items: Column) -> Column:
 
 def comma_separated(json_lines: Column) -> Column:
     """Compact JSON values that each end with LF, as the inside of an array."""
-    return replaced(F.rtrim(json_lines, F.lit("\n")), ("\n", ","))
+    return replaced(without_ends(json_lines, 0, 1), ("\n", ","))

@@ -26,6 +26,12 @@ def count_of(text: Column, ascii_char: str) -> Column:
     return (F.octet_length(text) - F.octet_length(replaced(text, (ascii_char, "")))).cast("long")
 
 
+def without_ends(text: Column, n_first: int, n_last: int) -> Column:
+    """Drop ASCII characters from both ends. Cutting bytes saves a walk over a long text."""
+    inner = F.substring(text.cast("binary"), n_first + 1, F.octet_length(text) - (n_first + n_last))
+    return inner.cast("string")
+
+
 def without_bom(text: Column) -> Column:
     return F.when(text.startswith(BOM), F.substr(text, F.lit(2))).otherwise(text)
 
@@ -65,7 +71,7 @@ def contains_ignoring_case(text: Column | str, pattern: str) -> Column:
 
 def split_at_commas(line: Column) -> Column:
     """Cut at every comma, quoted or not, and drop trailing empty fields. '' gives one field."""
-    kept = F.rtrim(line, F.lit(","))
+    kept = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
     only_commas = (kept == "") & (line != "")
     return F.when(only_commas, F.array().cast("array<string>")).otherwise(F.split(kept, ","))
 

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from slicewright.scratch import checkpoint, measured
 from slicewright.session import broadcast_bytes, segment_rows, task_count
 
-# A key outside the largest this many holds under a ten-thousandth of the rows.
+# Bounds the broadcast list of salted keys. Any other key holds under 0.01% of the rows and joins unsalted.
 _SALTED_KEYS = 10_000
 
 
@@ -18,6 +18,8 @@ def _row_bytes(table: DataFrame) -> Column:
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            size += F.zeroifnull(F.array_size(field.name)).cast("long") * 8
         elif not isinstance(field.dataType, AtomicType):
             size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
     return size
@@ -40,7 +42,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 def _salted_join(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     spark = rows.sparkSession
     n_salts = F.least(F.ceil(F.col("count") / segment_rows(spark)), F.lit(task_count(spark)))
-    largest = rows.groupBy("_key").count().orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    large = rows.groupBy("_key").count().where(F.col("count") > segment_rows(spark))
+    largest = large.orderBy(F.desc("count")).limit(_SALTED_KEYS)
     hot = checkpoint(
         largest.groupBy(F.xxhash64("_key").alias("_hash")).agg(F.max(n_salts).alias("_salts"))
     )

@@ -15,7 +15,7 @@ from slicewright.sinks.files import append_files, write_unbounded_files
 from slicewright.sources.files import FileSet
 from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import at_paths, current_files
-from slicewright.status import INVALID_PARAMETER, OK
+from slicewright.status import INVALID_PARAMETER, IO_OPERATION_FAILED, OK
 from slicewright.storage import qualified
 
 # The target of a request that names none. Like any target, it is taken below the output folder.
@@ -25,6 +25,8 @@ DEFAULT_TARGET = "/tmp/result.csv"
 def concat_files(spark: SparkSession, sources: Sequence[str], target: str) -> DataFrame:
     """Join real files into ``target``, which is replaced once it is complete. Sources stay."""
     locations = [qualified(spark, source) for source in sources]
+    if qualified(spark, target) in locations:
+        raise ValueError("the target can't be one of its own sources")
     sizes = FileSet.at(spark, locations).listing.select("location", "n_bytes")
     # A leading piece of no length makes an empty list give an empty file.
     listed = pa.table({"pos": range(-1, len(locations)), "location": ["", *locations]})
@@ -40,7 +42,8 @@ def run_concat_requests(requests: DataFrame, uploads: DataFrame, output: str) ->
     """Join each request's ``source_paths`` of the drop folder into its target below ``output``.
 
     A request with an entry that names no file is refused and writes nothing. Of the valid
-    requests with one target the latest is written; the others are measured all the same.
+    requests with one target the latest is written; the others are measured all the same. A target
+    that clashes with a folder or file already in ``output`` fails only its own request.
     """
     requests = materialize(_with_file_names(_checked(requests, uploads)))
     valid = requests.where(F.col("status") == OK)
@@ -49,17 +52,16 @@ def run_concat_requests(requests: DataFrame, uploads: DataFrame, output: str) ->
     # Each of these small rows stands for a copy of a file, so they are spread over all tasks.
     pieces = lookup(entries.repartition(task_count(uploads.sparkSession)), sources, ["path"])
     pieces = pieces.withColumn("content", F.coalesce("content", F.lit(b""))).drop("path")
-    written = write_unbounded_files(pieces, output, ["request_id", "file_name"], "pos", lambda _, name: name)
-    return requests.join(written, "request_id", "left").select(
-        "request_id",
-        "target_path",
-        "status",
-        F.when(F.col("status") == OK, F.zeroifnull(F.array_size("source_paths")))
-        .cast("long")
-        .alias("n_files"),
-        "n_bytes",
-        "sha256",
-        "location",
+    keys = ["request_id", "file_name"]
+    written = write_unbounded_files(pieces, output, keys, "pos", lambda _, name: name, skip_blocked=True)
+
+    is_done = F.isnotnull("sha256")
+    status = F.when(~is_done & (F.col("status") == OK), IO_OPERATION_FAILED).otherwise(F.col("status"))
+    n_files = F.when(is_done, F.zeroifnull(F.array_size("source_paths")).cast("long"))
+    return (
+        requests.join(written, "request_id", "left")
+        .withColumns({"status": status, "n_files": n_files})
+        .select("request_id", "target_path", "status", "n_files", "n_bytes", "sha256", "location")
     )
 
 

@@ -11,8 +11,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from slicewright.storage import OwnFolder, literal
 
-# Rows may hold many megabytes. Parquet would buffer hundreds of them between checks of its size.
-PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "32"}
+# Rows may hold many megabytes. By default Parquet's writer buffers hundreds of them between checks
+# of its size, and makes row groups whose uncompressed rows are too much for one batch of a reader.
+PARQUET_OPTIONS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 32,
+    "parquet.block.size": 8 << 20,
+}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 

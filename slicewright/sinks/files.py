@@ -20,6 +20,8 @@ from slicewright.scratch import checkpoint
 from slicewright.session import task_count
 from slicewright.storage import OwnFolder, TaskFiles, qualified
 
+Naming = Callable[..., str | None]
+
 
 def count_lf(chunks: Iterable[bytes]) -> int:
     return sum(chunk.count(b"\n") for chunk in chunks)
@@ -30,11 +32,12 @@ def write_files(
     folder: str,
     keys: Sequence[str],
     order: str,
-    name: Callable[..., str | None],
+    name: Naming,
     *,
     content: Content = inline_content,
     count: Callable[[Iterable[bytes]], int] = count_lf,
     store: Callable[[DataFrame], DataFrame] = checkpoint,
+    skip_blocked: bool = False,
 ) -> DataFrame:
     """Write one file per key, from its pieces in ``order``, and return a row for each file.
 
@@ -43,6 +46,9 @@ def write_files(
     ``n_pieces``, the ``first`` and ``last`` value of ``order``, and ``n_bytes``, ``sha256`` and
     ``n_records`` (by ``count``), which come from reading the written file back. The files are
     written while ``store`` saves that result, so using it later doesn't write them again.
+
+    With ``skip_blocked``, a file whose path is taken by a folder, or leads through a file, doesn't
+    fail the job. Its row has no ``sha256``.
     """
     spark = pieces.sparkSession
     folder = qualified(spark, folder)
@@ -54,6 +60,7 @@ def write_files(
     )
     attempts = OwnFolder(spark, f"{folder}/_attempts-{uuid.uuid4().hex}")
     attempts_location = attempts.location
+    skipped_errors = (IsADirectoryError, NotADirectoryError, FileExistsError) if skip_blocked else ()
 
     def write_each(batches: Batches) -> Iterator[dict]:
         files = TaskFiles()
@@ -62,7 +69,11 @@ def write_files(
             chunks = content(_noting_order(file_pieces, order, report), files)
             if (relative := name(*key)) is not None:
                 report["location"] = _inside(folder, relative)
-                _put(files, chunks, report["location"], f"{attempts_location}/{uuid.uuid4().hex}")
+                try:
+                    _put(files, chunks, report["location"], f"{attempts_location}/{uuid.uuid4().hex}")
+                except skipped_errors:
+                    yield report
+                    continue
                 chunks = files.chunks(report["location"])
             report["n_records"] = count(_noting_bytes(map(bytes, chunks), report))
             yield report
@@ -77,7 +88,7 @@ def write_files(
 
 
 def write_unbounded_files(
-    pieces: DataFrame, folder: str, keys: Sequence[str], order: str, name: Callable[..., str | None]
+    pieces: DataFrame, folder: str, keys: Sequence[str], order: str, name: Naming, **options
 ) -> DataFrame:
     """``write_files`` for pieces with ``content`` when no limit bounds the size of a file.
 
@@ -87,7 +98,7 @@ def write_unbounded_files(
     described = [*keys, "location", "n_bytes", "sha256"]
     files = Sequences.of(pieces, keys, [order], n_bytes=F.octet_length("content"))
     if not files.segmented:
-        return write_files(pieces, folder, keys, order, name).select(described)
+        return write_files(pieces, folder, keys, order, name, **options).select(described)
     parts_name = f"_parts-{uuid.uuid4().hex}"
 
     def file_or_part(*key) -> str | None:
@@ -97,20 +108,20 @@ def write_unbounded_files(
 
     parts_folder = OwnFolder(pieces.sparkSession, f"{folder}/{parts_name}")
     try:
-        written = write_files(files.rows, folder, files.segment_keys, order, file_or_part)
-        joined = append_files(written.where(F.isnotnull(SEGMENT)), folder, keys, SEGMENT, name)
+        written = write_files(files.rows, folder, files.segment_keys, order, file_or_part, **options)
+        joined = append_files(written.where(F.isnotnull(SEGMENT)), folder, keys, SEGMENT, name, **options)
     finally:
         parts_folder.remove()
     return written.where(F.isnull(SEGMENT)).select(described).union(joined.select(described))
 
 
 def append_files(
-    parts: DataFrame, folder: str, keys: Sequence[str], order: str, name: Callable[..., str | None]
+    parts: DataFrame, folder: str, keys: Sequence[str], order: str, name: Naming, **options
 ) -> DataFrame:
     """``write_files`` from whole files ``location, n_bytes``, whose bytes aren't shuffled."""
     whole = F.lit(0).alias("start"), F.col("n_bytes").alias("length")
     ranges = parts.select(*keys, order, "location", *whole)
-    return write_files(ranges, folder, keys, order, name, content=copied_bytes)
+    return write_files(ranges, folder, keys, order, name, content=copied_bytes, **options)
 
 
 def _inside(folder: str, relative: str) -> str:

@@ -1,10 +1,14 @@
 """The command line, in the tests' own session."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from slicewright import cli
 from slicewright.sinks.tables import read_published
 from slicewright.sinks.versions import current_version
+from slicewright.standard import standard_queries
 from tests.compare import files_below, put
 
 
@@ -55,3 +59,9 @@ def test_a_bad_call_ends_with_a_message(run, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("partition-csv", tmp_path, tmp_path)
     assert "positive size limit" in capsys.readouterr().err
+
+
+def test_the_catalogue_describes_every_standard_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    described = dict(re.findall(r"^\| \[`(\w+)`\]\S+ \| (.*) \|$", catalogue, re.MULTILINE))
+    assert described == {name: query.__doc__ for name, query in standard_queries().items()}

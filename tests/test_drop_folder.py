@@ -93,6 +93,8 @@ def test_concat_of_real_files(spark, tmp_path):
         concat_files(spark, [b, str(tmp_path / "gone")], str(target))
     with pytest.raises(IsADirectoryError):
         concat_files(spark, [str(tmp_path / "in")], str(target))
+    with pytest.raises(ValueError):
+        concat_files(spark, [a, str(target)], str(target))
     assert target.read_bytes() == b"1\r"
 
 
@@ -116,6 +118,19 @@ def test_concat_requests_write_the_latest_and_stay_in_their_folder(spark, tmp_pa
     }
 
 
+def test_a_blocked_target_fails_only_its_request(spark, tmp_path, either_scale):
+    existing = {"folder/inner": b"kept", "file": b"kept"}
+    for name, content in existing.items():
+        put(tmp_path / name, content)
+    targets = ["folder", "file/a", "file/b/c", "new"]
+    requests = [(n, day(1), ["a"] * 20, target) for n, target in enumerate(targets)]
+    requests = spark.createDataFrame(requests, TABLES["concat_requests"])
+    answers = run_concat_requests(requests, uploads_of(spark, {"a": b"A"}), str(tmp_path))
+    failed = [(n, "IO_OPERATION_FAILED", None) for n in range(3)]
+    assert_rows(answers.select("request_id", "status", "n_files"), [*failed, (3, "OK", 20)])
+    assert files_below(tmp_path) == {**existing, "new": b"A" * 20}
+
+
 def test_the_run_log_has_every_partition_of_a_request(spark, tmp_path):
     requests = [(n, day(1), "csv", "a", "0", None, "2", None) for n in (1, 2)]
     requests = spark.createDataFrame(requests, TABLES["partition_requests"])
