@@ -12,6 +12,7 @@ from slicewright.scratch import scratch_folder, write_table
 from slicewright.sinks.tables import MergedTable, read_published
 from slicewright.sinks.versions import new_version, versions
 from slicewright.sources.tables import stream_table
+from slicewright.streaming.deliveries import first_deliveries
 from slicewright.streaming.runner import publish_batches
 
 _COUNT_KEY = ["node_id", "period_ms", "level"]
@@ -66,7 +67,7 @@ def count_levels(
         F.col("exception").isNotNull().cast("int").alias("n_exceptions"),
     )
     table = level_counts_table(entries.sparkSession, target)
-    once = increments.dropDuplicates(["entry_id"]).drop("entry_id")
+    once = first_deliveries(increments, "entry_id").drop("entry_id")
     return publish_batches(once, target, table.add, interval)
 
 

@@ -6,17 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 from slicewright.plans.metrics.polls import blocked_warnings, cpu_health_entries
 from slicewright.scratch import scratch_folder
 from slicewright.sources.tables import stream_table
+from slicewright.streaming.deliveries import first_deliveries
 from slicewright.streaming.runner import append_to_table, read_appended
 
 
 def log_cpu_health(polls: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
     """Append one health log entry per CPU poll."""
-    return append_to_table(cpu_health_entries(polls).dropDuplicates(["poll_id"]), target, interval)
+    return append_to_table(first_deliveries(cpu_health_entries(polls), "poll_id"), target, interval)
 
 
 def warn_of_blocked(polls: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
     """Append one warning per poll that shows too many blocked threads."""
-    return append_to_table(blocked_warnings(polls).dropDuplicates(["poll_id"]), target, interval)
+    return append_to_table(first_deliveries(blocked_warnings(polls), "poll_id"), target, interval)
 
 
 def stream_cpu_health_log(spark: SparkSession, tables: str) -> DataFrame:

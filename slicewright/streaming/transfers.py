@@ -16,6 +16,7 @@ from slicewright.sinks.tables import read_all_versions, read_published
 from slicewright.sinks.versions import new_version, versions
 from slicewright.sources.tables import stream_table
 from slicewright.storage import literal
+from slicewright.streaming.deliveries import first_deliveries
 from slicewright.streaming.runner import publish_batches
 
 _CALLS = "session_id string, call_no bigint, step string, path string, content binary"
@@ -76,7 +77,7 @@ def reassemble(calls: DataFrame, target: str, interval: str | None = None) -> St
             _release(spark, target, folder.location, number)
 
     numbered = decoded_calls(calls).where(F.col("call_no") >= 0).drop("invalid")
-    once = numbered.dropDuplicates(["session_id", "call_no"])
+    once = first_deliveries(numbered, "session_id", "call_no")
     return publish_batches(once, target, add_batch, interval)
 
 

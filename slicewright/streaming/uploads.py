@@ -14,7 +14,8 @@ from slicewright.sinks.tables import MergedTable, read_all_versions
 from slicewright.sinks.versions import new_version
 from slicewright.sources.schemas import TABLES
 from slicewright.sources.tables import stream_table
-from slicewright.sources.uploads import VERSION_ORDER, distinct_contents, with_extension
+from slicewright.sources.uploads import VERSION_ORDER, with_extension
+from slicewright.streaming.deliveries import first_deliveries
 from slicewright.streaming.runner import append_to_table, publish_batches, read_appended
 
 _CATALOG = """path string, uploaded_at timestamp, upload_id bigint, username string,
@@ -40,7 +41,7 @@ def listen(
             if next_step:
                 next_step(events)
 
-    return publish_batches(arrivals.dropDuplicates(["upload_id"]), target, record, interval)
+    return publish_batches(first_deliveries(arrivals, "upload_id"), target, record, interval)
 
 
 def upload_events(spark: SparkSession, target: str) -> DataFrame:
@@ -53,7 +54,8 @@ def partition_arrivals(
     arrivals: DataFrame, target: str, limits: Limits, interval: str | None = None
 ) -> StreamingQuery:
     """Append the partitions of every CSV upload as ``upload_id, part_id, n_lines, content``."""
-    partitions = csv_body_partitions(distinct_contents(with_extension(arrivals, "csv")), limits)
+    files = with_extension(arrivals, "csv").select("upload_id", "content")
+    partitions = csv_body_partitions(first_deliveries(files, "upload_id"), limits)
     stored = partitions.withColumn("content", F.col("text").cast("binary")).drop("text")
     return append_to_table(stored, target, interval)
 
@@ -80,7 +82,7 @@ def maintain_catalog(arrivals: DataFrame, target: str, interval: str | None = No
         F.lit(1).alias("n_versions"),
     )
     table = catalog_table(arrivals.sparkSession, target)
-    return publish_batches(versions.dropDuplicates(["upload_id"]), target, table.add, interval)
+    return publish_batches(first_deliveries(versions, "upload_id"), target, table.add, interval)
 
 
 def stream_upload_listener(spark: SparkSession, tables: str) -> DataFrame:
