@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slicewright.scratch import PARQUET_OPTIONS, scratch_scope
+from slicewright.session import task_count
 from slicewright.sinks.versions import versions
 
 BatchJob = Callable[[DataFrame, int], None]
@@ -24,9 +25,15 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, target: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_STORE)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition is a store of its own, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(task_count(spark))
+
+    # A stream copies the settings when it starts, so the session gets its own back at once.
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_STORE[key])
+        spark.conf.set(key, defaults[key])
     try:
         return writer.trigger(**trigger).option("checkpointLocation", f"{target}/_progress").start()
     finally:
