@@ -1,19 +1,30 @@
 """Many-to-one joins that are safe for any table size and for hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from slicewright.scratch import checkpoint, measured
-from slicewright.session import broadcast_bytes, segment_rows, task_count
+from slicewright.session import broadcast_bytes, segment_bytes, segment_rows, task_count
 
-# Bounds the broadcast list of salted keys. Any other key holds under 0.01% of the rows and joins unsalted.
+# Bounds the broadcast list of salted keys. Any other key holds under 0.01% of the work and joins unsalted.
 _SALTED_KEYS = 10_000
+# A key's share of an evenly loaded task. Several salts per task keep chance collisions harmless.
+_SALTS_PER_TASK = 8
 
 
-def _row_bytes(table: DataFrame) -> Column:
+class Sized(NamedTuple):
+    """A table that is cheap to read again, and an upper bound on its size."""
+
+    rows: DataFrame
+    n_bytes: int
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory each row of ``table`` takes."""
     size = F.lit(8 * (len(table.columns) + 2)).cast("long")
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
@@ -25,34 +36,55 @@ def _row_bytes(table: DataFrame) -> Column:
     return size
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def sized(table: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Sized:
+    """Store and measure ``table`` once, for any number of lookups."""
+    table, size = measured(table, store, n_bytes=F.sum(row_bytes(table)))
+    return Sized(table, size["n_bytes"] or 0)
+
+
+def lookup(rows: DataFrame, table: DataFrame | Sized, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add to each of ``rows`` the columns of the ``table`` row with its key. Null keys match.
 
-    The table is measured first. A small one is broadcast, so ``rows`` don't move. Otherwise the
-    rows of large keys are salted by the task that they come from, which also spreads equal rows.
+    A table that isn't ``Sized`` is stored and measured first. A small one is broadcast, so ``rows``
+    don't move. Otherwise keys with many rows, or with many rows times a large table row, are salted.
     """
-    table, size = measured(table, n_bytes=F.sum(_row_bytes(table)))
+    table, n_bytes = table if isinstance(table, Sized) else sized(table)
     rows = rows.withColumn("_key", F.struct(*on))
     table = table.withColumn("_key", F.struct(*on)).drop(*on)
-    if (size["n_bytes"] or 0) <= broadcast_bytes(rows.sparkSession):
+    if n_bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(table), "_key", how).drop("_key")
     return _salted_join(rows, table, how).drop("_key")
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     spark = rows.sparkSession
-    n_salts = F.least(F.ceil(F.col("count") / segment_rows(spark)), F.lit(task_count(spark)))
-    large = rows.groupBy("_key").count().where(F.col("count") > segment_rows(spark))
-    largest = large.orderBy(F.desc("count")).limit(_SALTED_KEYS)
-    hot = checkpoint(
-        largest.groupBy(F.xxhash64("_key").alias("_hash")).agg(F.max(n_salts).alias("_salts"))
+    key_hash = F.xxhash64("_key").alias("_hash")
+    demand = rows.select(key_hash, F.lit(1).alias("n_rows"), F.lit(0).alias("n_bytes"))
+    supply = table.select(key_hash, F.lit(0), row_bytes(table.drop("_key")))
+    n_rows = F.sum("n_rows")
+    # A key's load is the number of segments that its joined rows fill.
+    load = F.greatest(n_rows / segment_rows(spark), n_rows / segment_bytes(spark) * F.max("n_bytes"))
+    loads, found = measured(
+        demand.union(supply).groupBy("_hash").agg(load.alias("load"), n_rows.alias("n_rows")),
+        total=F.sum("load"),
+    )
+    n_tasks = task_count(spark, (found["total"] or 0) * segment_bytes(spark))
+    share = (found["total"] or 1) / (n_tasks * _SALTS_PER_TASK)
+    n_salts = F.least(F.ceil(F.col("load") / share), "n_rows").alias("_salts")
+    hot, found = measured(
+        loads.where(n_salts > 1).orderBy(F.desc("load")).limit(_SALTED_KEYS).select("_hash", n_salts),
+        n_keys=F.count("*"),
     )
+    if not found["n_keys"]:
+        return rows.join(table.hint("merge"), "_key", how)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        tagged = side.withColumn("_hash", F.xxhash64("_key")).join(F.broadcast(hot), "_hash", "left")
-        return tagged.withColumn("_salt", salt).drop("_hash", "_salts")
+        tagged = side.select("*", key_hash).join(F.broadcast(hot), "_hash", "left")
+        return tagged.withColumn("_salt", salt).drop("_hash", "_salts").repartition(n_tasks, "_key", "_salt")
 
+    # The task that a row comes from also spreads equal rows, and is the same when a task is retried.
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     salts = F.coalesce("_salts", F.lit(1))
-    spread = with_salt(rows, F.pmod(F.spark_partition_id(), salts))
+    spread = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts))
     copies = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, ["_key", "_salt"], how).drop("_salt")
+    return spread.join(copies.hint("merge"), ["_key", "_salt"], how).drop("_salt")

@@ -1,5 +1,6 @@
 """The Spark session and the settings that the library reads from it."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,10 @@ SEGMENT_ROWS = "spark.slicewright.segmentRows"
 SEGMENT_BYTES = "spark.slicewright.segmentBytes"
 BROADCAST_BYTES = "spark.slicewright.broadcastBytes"
 
+_SEGMENTS_PER_TASK = 8
+# Smaller segments would make tasks that cost more to start than to run.
+_LEAST_SEGMENT_BYTES = 1 << 17
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -43,7 +48,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks share work whose cost adaptive execution can't see, such as file access."""
+def task_count(spark: SparkSession, n_bytes: float = 0) -> int:
+    """How many tasks share work on ``n_bytes`` that adaptive execution can't see, such as file access."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    by_size = math.ceil(n_bytes / (_SEGMENTS_PER_TASK * max(segment_bytes(spark), _LEAST_SEGMENT_BYTES)))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism, by_size)
