@@ -37,9 +37,16 @@ class Island:
         return len(loads), -int(loads @ loads)
 
     def founders(self, count: int) -> list[np.ndarray]:
-        """Best-fit decreasing, so that no result is worse, and packings of exactly filled bins."""
-        plain = self._best_fit(np.full(len(self.sizes), _UNPLACED))
-        return [plain, *(self._best_fit(self._exact_fills(30 ** (n % 4))) for n in range(count - 1))]
+        """Packings that best fit completes from different beginnings.
+
+        The first begins with nothing, so no result is worse than best-fit decreasing. The second
+        spreads the most common size over the bins, and the others begin with exactly filled bins.
+        """
+        common = self.sizes == np.bincount(self.sizes).argmax()
+        turn = np.cumsum(common) - 1
+        spread = np.where(common & (turn < lower_bound(self.sizes, self.capacity)), turn, _UNPLACED)
+        filled = [self._exact_fills(10_000 // 100 ** (n % 3)) for n in range(count - 2)]
+        return [self._best_fit(begun) for begun in [np.full_like(turn, _UNPLACED), spread, *filled][:count]]
 
     def evolve(self, packings: list[np.ndarray], n_children: int) -> list[np.ndarray]:
         """Breed children, of which each replaces the worst packing if it is better and new.
