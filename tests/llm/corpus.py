@@ -66,3 +66,14 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def stored_rows(tables: str) -> list[tuple]:
     table = pq.read_table(f"{tables}/documents.parquet", columns=["doc_id", "text"])
     return list(zip(*table.to_pydict().values()))
+
+
+def least_reachable(ids: list[int | None], links: list[tuple[int, int]]) -> list[int | None]:
+    """For each row, the least id that ``links`` between row numbers lead to."""
+    groups = [{row} for row in range(len(ids))]
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            groups[a] |= groups[b]
+            for row in groups[b]:
+                groups[row] = groups[a]
+    return [min({ids[row] for row in group} - {None}, default=None) for group in groups]
