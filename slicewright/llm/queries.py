@@ -4,10 +4,21 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicewright.llm import bpe, packing, quality, token_counts, token_files
+from slicewright.llm import (
+    bpe,
+    embeddings,
+    jaccard,
+    licenses,
+    packing,
+    quality,
+    repeats,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from slicewright.llm.arrays import flat_values
 from slicewright.llm.tasks import map_column
 from slicewright.llm.tokenizing import tokenizer_path
@@ -26,6 +37,40 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept", "host", "host_rate")
 
 
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document for toxicity, with a quarter of the labels held out to measure the model."""
+    scores = toxicity.score(read_table(spark, tables, "documents"), toxicity_model(spark, tables))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted, "terms", "evidence")
+
+
+def license_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Name the licences that every document states."""
+    return licenses.scan(read_table(spark, tables, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles are at least 90% alike."""
+    join = jaccard.ShingleJoin(read_table(spark, tables, "documents"), jaccard.Similarity(width=3, percent=90))
+    return join.groups().select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the embeddings whose cosine is at least 0.9, and count each one's links."""
+    return embeddings.near_duplicates(read_table(spark, tables, "embeddings"), threshold=0.9)
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove every 400-byte passage that occurs twice, and say what is left of each document."""
+    return repeats.cut_repeats(read_table(spark, tables, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count every document's tokens, and flag those that exceed the context."""
     counts = token_counts.count_tokens(read_table(spark, tables, "documents"), tokenizer_path(TOKENIZER))
@@ -62,6 +107,16 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 
 
+def toxicity_model(spark: SparkSession, tables: str) -> toxicity.Model:
+    """The model that the labels outside the held-out quarter give."""
+    labels = read_table(spark, tables, "labels").where(~_held_out())
+    return toxicity.fit(read_table(spark, tables, "documents"), labels)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _checksums(ids: pa.Array) -> dict:
     values, offsets = flat_values(ids)
     return {"ids_crc32": [zlib.crc32(row) for row in np.split(values.astype("<u4"), offsets[1:-1])]}
