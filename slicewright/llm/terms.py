@@ -14,6 +14,8 @@ from slicewright.llm.words import Words
 STEM_LENGTHS = (3, 5, 7)
 # The first term of every vocabulary. It counts the words that have no other term.
 OTHER = "<other>"
+# The logarithm flattens counts so much that a book with a few stray terms would look like a rant.
+PIVOT_COUNT = 2000
 
 _FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
@@ -53,6 +55,8 @@ def term_counts(texts: pa.Array, vocabulary: list[str]) -> Sparse:
 
 
 def tf_idf(counts: Sparse, idf: np.ndarray) -> Sparse:
-    """Unit vectors of (1 + log count) times ``idf``."""
-    weights, rows = (1 + np.log(counts.weights)) * idf[counts.terms], owners(counts.offsets)
+    """Unit vectors of log(1 + count) times ``idf``. A long text's counts are per ``PIVOT_COUNT`` terms."""
+    rows = owners(counts.offsets)
+    scale = PIVOT_COUNT / np.maximum(np.bincount(rows, counts.weights), PIVOT_COUNT)
+    weights = np.log1p(counts.weights * scale[rows]) * idf[counts.terms]
     return counts._replace(weights=weights / np.sqrt(np.bincount(rows, weights**2))[rows])

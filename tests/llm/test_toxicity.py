@@ -47,7 +47,7 @@ def test_the_index_gives_the_exact_neighbours_and_skips_blocks():
 def test_vectors_count_words_and_their_beginnings():
     counts = terms.term_counts(pa.array(["Öxen, öxen-like Öxes and", "", "..."]), [terms.OTHER, "öxen", "öxe-"])
     assert [column.tolist() for column in counts] == [[0, 1, 2], [2, 2, 3], [0, 3, 3, 3]]
-    weights = (1 + np.log([2, 2, 3])) * [1, 2, 3]
+    weights = np.log1p([2, 2, 3]) * [1, 2, 3]
     assert terms.tf_idf(counts, np.array([1, 2, 3])).weights == pytest.approx(weights / np.linalg.norm(weights))
 
 
