@@ -26,13 +26,28 @@ def with_columns(batch: pa.RecordBatch, columns: dict) -> pa.RecordBatch:
     return pa.record_batch([*batch.columns, *columns.values()], [*batch.column_names, *columns])
 
 
+def bounded(batches: Batches, column: str, limit: int = _BATCH_BYTES) -> Batches:
+    """Slices in which ``column`` holds at most ``limit`` bytes or elements, plus one row."""
+    for batch in filter(len, batches):
+        measure = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
+        sizes = measure(batch[column]).fill_null(0).to_numpy()
+        slice_of_row = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(slice_of_row)) + 1, len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def run_starts(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """Whether each row is the first, or differs from the one before in ``columns``. Nulls are equal."""
+    starts = np.arange(len(batch)) == 0
+    for column in columns:
+        starts[pc.run_end_encode(batch[column]).run_ends.to_numpy()[:-1]] = True
+    return starts
+
+
 def _key_slices(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in filter(len, batches):
         columns = [batch[key] for key in keys]
-        edges = {0, len(batch)}
-        for column in columns:
-            edges.update(pc.run_end_encode(column).run_ends.to_pylist())
-        for start, end in pairwise(sorted(edges)):
+        for start, end in pairwise([*np.flatnonzero(run_starts(batch, keys)).tolist(), len(batch)]):
             yield tuple(column[start].as_py() for column in columns), batch[start:end]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicewright.operators.batches import Batches, extended, with_columns
-from slicewright.operators.lookup import lookup
+from slicewright.operators.lookup import lookup, sized
 from slicewright.scratch import materialize, measured
 from slicewright.session import segment_rows
 
@@ -26,8 +26,8 @@ def follow_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     links = links.select(*keys, "node", "target")
     large_keys = links.groupBy(*keys).count().where(F.col("count") > segment_rows(links.sparkSession))
-    large_keys, found = measured(large_keys, n_groups=F.count("*"))
-    if not found["n_groups"]:
+    large_keys = sized(large_keys)
+    if not large_keys.n_bytes:
         return _follow_in_memory(links, keys)
     tagged = lookup(links, large_keys, keys)
     small = tagged.where(F.isnull("count")).drop("count")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicewright.operators.batches import Batches
-from slicewright.operators.lookup import lookup
+from slicewright.operators.lookup import lookup, sized
 from slicewright.scratch import materialize, measured
 from slicewright.session import segment_rows
 
@@ -26,12 +26,12 @@ def component_labels(edges: DataFrame, seed: int = 0) -> DataFrame:
     ends = F.array("a", "b")
     neighbours = edges.select("*", F.explode(ends).alias("node")).withColumn("to", F.explode(ends))
     priority = F.struct(F.xxhash64("to", F.lit(seed)), "to")
-    merges = materialize(neighbours.groupBy("node").agg(F.min(priority)["to"].alias("to")))
+    merges = sized(neighbours.groupBy("node").agg(F.min(priority)["to"].alias("to")), materialize)
 
     for end in "a", "b":
-        edges = lookup(edges, merges.toDF(end, f"to_{end}"), [end])
+        edges = lookup(edges, merges.named(end, f"to_{end}"), [end])
     labels = component_labels(edges.select("to_a", "to_b").toDF("a", "b"), seed + 1)
-    labelled = lookup(merges, labels.toDF("to", "label"), ["to"])
+    labelled = lookup(merges.rows, labels.toDF("to", "label"), ["to"])
     return labelled.select("node", F.coalesce("label", "to").alias("label"))
 
 

@@ -1,7 +1,7 @@
 """Many-to-one joins that are safe for any table size and for hot keys."""
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,13 @@ class Sized(NamedTuple):
     rows: DataFrame
     n_bytes: int
 
+    def named(self, *columns: str) -> Self:
+        return self._replace(rows=self.rows.toDF(*columns))
+
+    def select(self, *columns: Column | str) -> Self:
+        """A projection that doesn't make rows larger."""
+        return self._replace(rows=self.rows.select(*columns))
+
 
 def row_bytes(table: DataFrame) -> Column:
     """About how much memory each row of ``table`` takes."""

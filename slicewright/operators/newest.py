@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slicewright.operators.batches import Batches, run_starts
 from slicewright.operators.lookup import lookup
 from slicewright.operators.sequences import all_short
 
@@ -20,7 +23,7 @@ def last_rows(
     """
     pruned_by_spark = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if n <= pruned_by_spark and not distinct:
-        rows = _last_per_lane(rows, keys, order, n, _TASKS_PER_LANE)
+        rows = _last_per_lane(rows, keys, order, n)
     elif not all_short(rows, keys):
         rows = _from_cutoff(rows, keys, order, n)
     elif keys:
@@ -39,30 +42,47 @@ def last_of_few(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: i
     return kept.withColumns({"pos": n_kept - F.col("_age"), "n_kept": n_kept}).drop("_age")
 
 
-def _with_age(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _with_age(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rank=F.row_number) -> DataFrame:
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    return rows.withColumn("_age", F.row_number().over(newest_first))
+    return rows.withColumn("_age", rank().over(newest_first))
 
 
 def _last_per_lane(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, tasks_per_lane: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, rank=F.row_number
 ) -> DataFrame:
     """Keep each key's last rows within every lane of input tasks, which salts hot keys.
 
     Lanes follow the tasks, so that Spark can drop all but ``n`` rows before the shuffle.
     """
-    laned = rows.withColumn("_lane", F.floor(F.spark_partition_id() / tasks_per_lane))
-    return _with_age(laned, [*keys, "_lane"], order).where(F.col("_age") <= n).drop("_lane", "_age")
+    laned = rows.withColumn("_lane", F.floor(F.spark_partition_id() / _TASKS_PER_LANE))
+    return _with_age(laned, [*keys, "_lane"], order, rank).where(F.col("_age") <= n).drop("_lane", "_age")
+
+
+def last_places(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
+    """Each key's last ``n`` distinct values of ``order`` within every input task. Nothing is shuffled."""
+
+    def first_of_each(batches: Batches) -> Batches:
+        last, last_age = [], 1
+        for batch in filter(len, batches):
+            # The last row of the batch before comes along, to carry its key's count on.
+            batch = pa.concat_batches([*last, batch])
+            is_new, opens_key = run_starts(batch, [*keys, *order]), run_starts(batch, keys)
+            counted = np.cumsum(is_new) + last_age - 1
+            opens_key[0], is_new[0] = False, not last
+            ages = counted - np.maximum.accumulate((counted - 1) * opens_key)
+            last, last_age = [batch[-1:]], ages[-1]
+            yield batch.filter(is_new & (ages <= n))
+
+    places = rows.select(*keys, *order).sortWithinPartitions(*keys, *map(F.desc, order))
+    return places.mapInArrow(first_of_each, places.schema)
 
 
 def _from_cutoff(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
     """Find each key's ``n``-th last place on the narrow columns, and drop older rows unshuffled."""
-    places = rows.select(*keys, *order).distinct()
-    for tasks_per_lane in (1, _TASKS_PER_LANE):
-        places = _last_per_lane(places, keys, order, n, tasks_per_lane)
+    places = _last_per_lane(last_places(rows, keys, order, n), keys, order, n, F.dense_rank)
     place = F.struct(*order)
-    cutoffs = _with_age(places, keys, order).where(F.col("_age") == n)
-    cutoffs = cutoffs.select(*keys, place.alias("_cutoff"))
+    cutoffs = _with_age(places, keys, order, F.dense_rank).where(F.col("_age") == n)
+    cutoffs = cutoffs.select(*keys, place.alias("_cutoff")).distinct()
     if keys:
         rows = lookup(rows, cutoffs, keys)
     else:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from slicewright.operators.batches import Batches, coalesced, extended, grouped
-from slicewright.operators.lookup import lookup
+from slicewright.operators.lookup import Sized, lookup, row_bytes
 from slicewright.scratch import materialize, measured
 from slicewright.session import segment_bytes, segment_rows
 
@@ -100,8 +100,18 @@ class Sequences:
                 return cls(rows, keys, order)
             rows = materialize(rows)
 
+        cut = cls._by_position(rows, keys, order, n_bytes)
+        return cut._within_byte_bound(n_bytes) if cut.segmented and n_bytes is not None else cut
+
+    @classmethod
+    def _by_position(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_bytes: Column | None
+    ) -> Self:
+        """Cut the long sequences into segments with about equal numbers of rows."""
+        long = _long_sequences(rows, keys, order, n_bytes)
         long, found = measured(
-            _long_sequences(rows, keys, order, n_bytes),
+            long,
+            size=F.sum(row_bytes(long)),
             most=F.max("_n_segments"),
             total=F.sum("_n_segments"),
             dense=F.bool_and(F.col("_width").isNotNull()),
@@ -111,7 +121,7 @@ class Sequences:
         if not found["most"]:
             return cls(rows, keys, order)
         if keys:
-            tagged = lookup(rows, long, keys)
+            tagged = lookup(rows, Sized(long, found["size"]), keys)
         else:
             layout = {"_n_segments": "most", "_first": "first", "_width": "width"}
             tagged = rows.withColumns({c: F.lit(found[name]) for c, name in layout.items()})
@@ -128,6 +138,17 @@ class Sequences:
         short = tagged.where(~is_long).select(rows.columns)
         return cls(ranged.unionByName(short, allowMissingColumns=True), keys, order, n_ranges)
 
+    def _within_byte_bound(self, n_bytes: Column) -> Self:
+        """If heavy rows lie together, also cut wherever the running bytes pass a multiple of the bound."""
+        bound = segment_bytes(self.rows.sparkSession)
+        segments = self.rows.groupBy(self.segment_keys).agg(F.sum(n_bytes).alias("_bytes"))
+        heaviest, total = segments.agg(F.max("_bytes"), F.sum("_bytes")).first()
+        if (heaviest or 0) <= bound:
+            return self
+        summed = self.sums_before(_offset=n_bytes)
+        recut = summed.withColumn(SEGMENT, F.expr(f"{SEGMENT} + _offset div {bound}")).drop("_offset")
+        return replace(self, rows=materialize(recut), n_segments=self.n_segments + total // bound)
+
     @classmethod
     def of_numbered(
         cls, rows: DataFrame, keys: Sequence[str], number: str, below: int, per_segment: int
@@ -214,15 +235,17 @@ class Sequences:
         both = accumulated(both, self.segment_keys, [F.desc("_carry"), *order])
         return both.where(F.col("_carry").isNull()).drop("_carry")
 
-    def scan(self, fold: Fold, kernel: Kernel, schema: StructType) -> DataFrame:
+    def scan(self, fold: Fold, kernel: Kernel, schema: StructType, states: DataFrame | None = None) -> DataFrame:
         """Run ``kernel(batches, state)`` over every segment's rows, in order.
 
-        ``state`` is what ``fold`` makes of the sequence's earlier segments.
+        ``state`` is what ``fold`` makes of the sequence's earlier segments. A caller with a cheaper way
+        to it passes ``states``: the ``segment_keys`` of the long sequences, and ``_state`` as bytes.
         """
         rows, keys, segmented = self.rows, self.segment_keys, self.segmented
         order = list(self.order)
         if segmented:
-            rows = rows.unionByName(self._entry_states(fold), allowMissingColumns=True)
+            states = self._entry_states(fold) if states is None else states
+            rows = rows.unionByName(states, allowMissingColumns=True)
             order.insert(0, F.col("_state").isNull())
 
         def scan_segments(batches: Batches) -> Batches:
@@ -244,7 +267,7 @@ class Sequences:
         The summaries are themselves scanned as sequences. That makes a tree in which no task
         sees more than ``_FAN_IN`` of them, however long the input is.
         """
-        summaries = self._summaries(fold).withColumnRenamed(SEGMENT, "_index")
+        summaries = self.summaries(fold).withColumnRenamed(SEGMENT, "_index")
         if self.n_segments > _FAN_IN:
             summaries = materialize(summaries)
         labels = [*self.keys, "_index"]
@@ -266,7 +289,8 @@ class Sequences:
         schema = extended(summaries.select(labels), "_state binary")
         return upper.scan(upper_fold, state_before_each, schema).withColumnRenamed("_index", SEGMENT)
 
-    def _summaries(self, fold: Fold) -> DataFrame:
+    def summaries(self, fold: Fold) -> DataFrame:
+        """The ``segment_keys`` of the long sequences, each with its ``_summary`` as bytes."""
         keys = self.segment_keys
         needed = list(dict.fromkeys([*keys, *fold.columns]))
 
@@ -300,9 +324,11 @@ def _long_sequences(
     """
     spark = rows.sparkSession
     n_rows = F.count("*")
+    filled = F.lit(0) if n_bytes is None else F.sum(n_bytes) / segment_bytes(spark)
     n_segments = F.greatest(
         F.ceil(n_rows / segment_rows(spark)),
-        F.lit(1) if n_bytes is None else F.ceil(F.sum(n_bytes) / segment_bytes(spark)),
+        # Half-full segments stay within the bound unless the rows' weights are very uneven.
+        F.when(filled > 1, F.ceil(2 * filled)),
         F.lit(1 if keys else _MIN_KEYLESS_SEGMENTS),
     )
     first = width = F.lit(None).cast("long")

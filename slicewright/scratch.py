@@ -65,8 +65,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint, the cheaper way for small, narrow results."""
-    _checkpoint_folder(rows.sparkSession)
+    """Cut lineage with a reliable checkpoint, the cheaper way for small, narrow results.
+
+    Where Spark wouldn't clean it up, a scope stores a table instead, which goes when the scope ends.
+    """
+    spark = rows.sparkSession
+    if _scope.get() and spark.conf.get("spark.cleaner.referenceTracking.cleanCheckpoints", None) != "true":
+        return materialize(rows)
+    _checkpoint_folder(spark)
     return rows.checkpoint()
 
 

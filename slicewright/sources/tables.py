@@ -7,9 +7,21 @@ from slicewright.sources.schemas import TABLES
 # By default a file stream ignores files that are a week older than its newest one.
 ANY_FILE_AGE = "36500d"
 
+# Rows of these tables hold files or chunks of 10 MiB and more. Spark decodes 4,096 rows at a time.
+_WITH_LARGE_ROWS = ("uploads", "transfer_calls")
+_READER_BATCH, _LARGE_ROWS_AT_ONCE = "spark.sql.parquet.columnarReaderBatchSize", 32
+
+
+def allow_large_rows(spark: SparkSession) -> None:
+    """Have Parquet read a few rows at a time, unless the session says how many. No scan can say so alone."""
+    if spark.conf.get(_READER_BATCH, None) is None:
+        spark.conf.set(_READER_BATCH, _LARGE_ROWS_AT_ONCE)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table, with its declared schema if it has one."""
+    if name in _WITH_LARGE_ROWS:
+        allow_large_rows(spark)
     reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
     return reader.parquet(f"{folder}/{name}.parquet")
 
@@ -18,6 +30,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow a table as files are added to it."""
+    if name in _WITH_LARGE_ROWS:
+        allow_large_rows(spark)
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     # The file source takes a single file only if its name is written as a pattern.
     return reader.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")

@@ -1,15 +1,26 @@
 """File system access: through Hadoop while a job is planned, through Arrow inside tasks."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import Self
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 READ_BYTES = 4 << 20
 
-# Hadoop URI schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_LOCATION = re.compile(r"(?s)([^:/]+):(?://([^/]*))?(.*)")
+_S3_SCHEMES, _HDFS_SCHEMES = ("s3", "s3a", "s3n"), ("hdfs", "viewfs")
+_TASK_SCHEMES = ("file", "gs", "abfs", "abfss", *_S3_SCHEMES, *_HDFS_SCHEMES)
+_TASK_SETTINGS = r"^(fs\.s3a\..*(key|token|endpoint|region|ssl\.enabled)$|fs\.viewfs\.mounttable\.|dfs\.)"
+# Arrow's names for the settings of Hadoop's S3 connector.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
 
 
 def _hadoop(spark: SparkSession, location: str):
@@ -23,6 +34,20 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def reachable(spark: SparkSession, location: str) -> str:
+    """The ``qualified`` location of a plain file. Raises ``ValueError`` if tasks couldn't open it."""
+    scheme = (location if "://" in location else qualified(spark, location)).partition(":")[0]
+    if scheme not in _TASK_SCHEMES:
+        raise ValueError(f"plain files need one of the schemes {', '.join(_TASK_SCHEMES)}: {location}")
+    return qualified(spark, location)
+
+
+def status_of(spark: SparkSession, location: str):
+    """Hadoop's status of a file or folder, or None if there is none."""
+    system, path = _hadoop(spark, location)
+    return system.getFileStatus(path) if system.exists(path) else None
+
+
 def literal(location: str) -> str:
     """``location`` as a glob that matches only itself, for readers that expand globs."""
     return re.sub(r"([][{}*?\\])", r"\\\1", location)
@@ -44,30 +69,59 @@ class OwnFolder:
     """A folder that this run created. Nothing else is ever removed by the library."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = qualified(spark, location)
+        self.location, self._jvm = qualified(spark, location), spark._jvm
         self._system, self._path = _hadoop(spark, self.location)
         if self._system.exists(self._path):
             raise FileExistsError(self.location)
         self._system.mkdirs(self._path)
 
+    def rename(self, location: str) -> None:
+        """Give the folder its final name, which must be free. It is then no longer this run's to remove."""
+        final = getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)
+        if self._system.exists(final) or not self._system.rename(self._path, final):
+            raise FileExistsError(location)
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
 
 class TaskFiles:
-    """Opens qualified locations inside a task, with one connection per file system."""
+    """Opens qualified locations inside a task, with one connection per file system.
 
-    def __init__(self):
-        self._systems = {}
+    ``settings`` are Hadoop's. S3 endpoints and keys and HDFS name services are taken from them, so
+    that tasks reach the same files as the session does.
+    """
+
+    def __init__(self, settings: Mapping[str, str]):
+        self._settings, self._systems = dict(settings), {}
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Self:
+        conf = spark._jsparkSession.sessionState().newHadoopConf()
+        names = conf.getValByRegex(_TASK_SETTINGS).keySet().toString()[1:-1]
+        return cls({name: conf.get(name) for name in names.split(", ") if name})
 
     def resolve(self, location: str) -> tuple[fs.FileSystem, str]:
-        scheme, authority, path = re.match(r"(?s)([^:/]+):(?://([^/]*))?(.*)", location).groups()
-        root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
-        if root not in self._systems:
-            self._systems[root] = fs.FileSystem.from_uri(root)
-        system, base = self._systems[root]
+        scheme, authority, path = _LOCATION.match(location).groups("")
+        if (scheme, authority) not in self._systems:
+            self._systems[scheme, authority] = self._connect(scheme, authority)
+        system, base = self._systems[scheme, authority]
         return system, base.rstrip("/") + path
 
+    def _connect(self, scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+        if scheme in _HDFS_SCHEMES:
+            host = f"{scheme}://{authority}" if authority else "default"
+            return fs.HadoopFileSystem(host, port=0, extra_conf=self._settings), ""
+        if scheme not in _S3_SCHEMES:
+            return fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+
+        def setting(name: str) -> str | None:
+            return self._settings.get(f"fs.s3a.bucket.{authority}.{name}", self._settings.get(f"fs.s3a.{name}"))
+
+        options = {option: setting(name) for name, option in _S3_OPTIONS.items() if setting(name)}
+        protocol = "http" if setting("connection.ssl.enabled") == "false" else "https"
+        return fs.S3FileSystem(scheme=protocol, **options), authority
+
     def open(self, location: str):
         system, path = self.resolve(location)
         return system.open_input_file(path)
