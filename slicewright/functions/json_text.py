@@ -2,12 +2,17 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slicewright.functions.text import replaced, without_ends
+from slicewright.functions.text import count_of, replaced, without_ends
+from slicewright.operators.json_tokens import Tokens
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = dict.fromkeys(["maxNumLen", "maxStringLen"], str((1 << 31) - 1))
+# Spark's parsers refuse 1,000 levels of nesting. No schema here comes near this many.
+_READABLE_LEVELS = 500
 
 # The characters that have a short escape. Other control characters are written as \u00xx.
 _SHORT_ESCAPES = {"\\": r"\\", '"': r"\"", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
@@ -15,11 +20,26 @@ _SHORT_ESCAPES = {"\\": r"\\", '"': r"\"", "\n": r"\n", "\r": r"\r", "\t": r"\t"
 
 def parse(text: Column, schema: str) -> Column:
     """``from_json`` without extensions to the syntax. A value of another type becomes null."""
-    return F.from_json(text, schema, _STRICT)
+    return F.from_json(text, schema, _STRICT | _UNLIMITED)
+
+
+def readable(text: Column) -> Column:
+    """A text that the functions here read as they would read ``text`` if parsers had no depth limit.
+
+    The rare text with so many brackets that it may be too deep is checked in full by a vectorised
+    scan. It then loses its deepest levels, or becomes null if it isn't a well-formed container.
+    """
+    may_be_deep = count_of(text, "[") + count_of(text, "{") > _READABLE_LEVELS
+    shallow = F.arrow_udf(_without_deep_levels, "string")(F.when(may_be_deep, F.make_valid_utf8(text)))
+    return F.when(may_be_deep, shallow).otherwise(text)
+
+
+def _without_deep_levels(texts: pa.Array) -> pa.Array:
+    return texts if texts.null_count == len(texts) else Tokens.of(texts).down_to(_READABLE_LEVELS)
 
 
 def is_object(text: Column) -> Column:
-    """Whether the text is exactly one well-formed JSON object. False for null.
+    """Whether a ``readable`` text is exactly one well-formed JSON object. False for null.
 
     Spark's parsers stop after the first value and return what they could read. So the text is
     put in an array before a marker that it can't contain, which must come out as the second item.

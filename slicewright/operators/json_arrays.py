@@ -2,7 +2,8 @@
 
 Elements lose the white space outside their strings and otherwise stay as written, with the same
 key order, numbers and escapes. A file must begin, after any BOM and white space, with a
-well-formed array; what follows the array is ignored.
+well-formed array; what follows the array is ignored. Counting and planning work at any size and
+nesting of an element. A job that needs the text of one that no Spark row can hold fails.
 """
 
 import sys
@@ -16,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewright.functions.text import lines_of
-from slicewright.operators.batches import Batches, as_batches, extended, flat_map_rows
+from slicewright.operators.batches import Batches, as_batches, extended, grouped, packed_bytes
 from slicewright.operators.json_boundaries import (
     NOTHING,
     Cursor,
     combine,
     joined_element,
     split_piece,
+    streamed_element,
     summarize,
 )
 from slicewright.operators.lookup import lookup
@@ -33,10 +35,7 @@ from slicewright.session import segment_bytes
 from slicewright.status import INVALID_PARAMETER, IO_OPERATION_FAILED, OK
 from slicewright.storage import TaskFiles
 
-# An element must fit a row. Stray quotes can make most of a damaged file look like one element.
-MAX_ELEMENT_BYTES = 1 << 30
-
-_RUN = "first_item bigint, sizes array<int>, malformed boolean"
+_RUN = "first_item bigint, sizes array<bigint>, malformed boolean"
 _FINDINGS = f"""{_RUN}, opens boolean, stray boolean, end bigint,
     edges array<struct<item_no bigint, offset bigint, raw binary>>"""
 
@@ -56,7 +55,7 @@ class JsonArrays:
         Without ``with_text`` only the elements' sizes are kept, which is enough to count and
         to plan partitions.
         """
-        keys, labels, files = list(blocks.keys), blocks.segment_keys, TaskFiles()
+        keys, labels, files = list(blocks.keys), blocks.segment_keys, TaskFiles.of(blocks.rows.sparkSession)
         piece_bytes = segment_bytes(blocks.rows.sparkSession) if blocks.segmented else sys.maxsize
         text_field = ", text string" if with_text else ""
         schema = extended(blocks.rows.select(labels), _FINDINGS + text_field)
@@ -155,7 +154,7 @@ def _is_no_array() -> Column:
 def _reason() -> Column:
     return (
         F.when(_is_no_array(), "the file doesn't begin with an array")
-        .when(F.col("malformed"), "an element is malformed or too large for a row")
+        .when(F.col("malformed"), "an element is malformed")
         .when(F.col("end").isNull(), "the array is never closed")
     )
 
@@ -179,21 +178,28 @@ def _resized(chunks: Iterable[bytes], piece_bytes: int) -> Iterator[bytes]:
 
 def _join_edges(pieces: DataFrame, keys: list[str], fields: str) -> DataFrame:
     """Put together the few elements that span pieces, in files whose array is closed."""
+    piece_bytes, element = segment_bytes(pieces.sparkSession), [*keys, "item_no"]
+    schema = extended(pieces.select(*keys, SEGMENT), fields)
+
+    def join_each(batches: Batches) -> Iterator[dict]:
+        for (*file, item_no), edges in grouped(batches, element):
+            label = dict(zip(keys, file))
+            stretches = _resized(_noting_segment(edges, label), piece_bytes)
+            first, second = next(stretches), next(stretches, None)
+            if second is None:
+                found = joined_element(first, item_no)
+            else:
+                found = streamed_element(chain([first, second], stretches), item_no, "text" in schema.names)
+            yield {**found, **label}
+
     closed = pieces.where(F.col("end").isNotNull()).select(keys)
-    edges = pieces.select(*keys, SEGMENT, F.inline("edges"))
-    sizes = edges.groupBy(*keys, "item_no").agg(F.sum(F.length("raw")).alias("n_bytes"))
-    oversize = sizes.where(F.col("n_bytes") > MAX_ELEMENT_BYTES).select(keys).distinct()
-    elements = (
-        lookup(edges, closed.subtract(oversize), keys, how="inner")
-        .groupBy(*keys, "item_no")
-        .agg(
-            F.max(SEGMENT).alias(SEGMENT),
-            F.expr("listagg(raw) WITHIN GROUP (ORDER BY offset)").alias("raw"),
-        )
-    )
-    joined = flat_map_rows(
-        elements,
-        lambda row: [{**joined_element(row.pop("raw"), row["item_no"]), **row}],
-        extended(pieces.select(*keys, SEGMENT), fields),
-    )
-    return joined.unionByName(oversize.withColumn("malformed", F.lit(True)), allowMissingColumns=True)
+    edges = lookup(pieces.select(*keys, SEGMENT, F.inline("edges")), closed, keys, how="inner")
+    ordered = edges.repartition(*element).sortWithinPartitions(*element, "offset")
+    return ordered.mapInArrow(lambda batches: as_batches(join_each(batches), schema), schema)
+
+
+def _noting_segment(edges: Batches, label: dict) -> Iterator[bytes]:
+    """The bytes of an element, which belongs to the segment that it ends in."""
+    for batch in edges:
+        label[SEGMENT] = batch[SEGMENT][-1].as_py()
+        yield packed_bytes(batch["raw"])

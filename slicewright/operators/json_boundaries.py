@@ -12,10 +12,13 @@ a lowest depth of 1 means that the array is open, and then the commas count its
 import json
 from collections.abc import Iterable
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 
+from slicewright.operators.json_syntax import compacted
+
 _IN_STRING, _ESCAPED = 1, 2
 _NO_MARKS = 1 << 60
 _BOM, _WHITE_SPACE = "\ufeff".encode(), b" \t\r\n"
@@ -158,7 +161,31 @@ def joined_element(raw: bytes, item_no: int) -> dict:
     return _whole_elements(raw, 0, np.array([len(raw)]), _Marks.of(raw, 0).quotes, 0, item_no)
 
 
-def refuse_constant(constant: str):
+def streamed_element(edges: Iterable[bytes], item_no: int, with_text: bool) -> dict:
+    """``joined_element`` for an element of any size. Without text, it takes constant memory."""
+
+    def closed(edges: Iterable[bytes]) -> Iterable[bytes]:
+        last = b""
+        for edge in filter(len, edges):
+            yield last
+            last = edge
+        yield last[:-1] + b"]" if last.endswith(b",") else last
+        nonlocal may_be_empty
+        may_be_empty = not item_no and last.endswith(b"]")
+
+    may_be_empty, n_bytes, kept = False, 0, []
+    try:
+        for piece in compacted(chain([b"["], closed(edges))):
+            n_bytes += len(piece)
+            kept += [piece] * with_text
+    except ValueError:
+        return {"malformed": True}
+    if n_bytes == len(b"[]"):
+        return {} if may_be_empty else {"malformed": True}
+    return {"first_item": item_no, "sizes": [n_bytes - 1], "text": b"".join(kept)[1:-1] + b"\n"}
+
+
+def _refuse_constant(constant: str):
     """For ``parse_constant``: Python would accept NaN and Infinity, which JSON lacks."""
     raise ValueError(f"{constant} is no JSON value")
 
@@ -166,7 +193,10 @@ def refuse_constant(constant: str):
 def _checked_count(elements: bytes) -> int:
     """Count comma-separated values, and raise if any is invalid. Objects aren't kept."""
     array = f"[{elements.decode(errors='replace')}]"
-    return len(json.loads(array, parse_constant=refuse_constant, parse_int=len, object_hook=len))
+    try:
+        return len(json.loads(array, parse_constant=_refuse_constant, parse_int=len, object_hook=len))
+    except RecursionError:
+        return count_items(filter(len, compacted([b"[", elements, b"]"])))
 
 
 def _whole_elements(
@@ -176,7 +206,7 @@ def _whole_elements(
     closes = not body.endswith(b",")
     try:
         n_items = _checked_count(body[:-1])
-    except (ValueError, RecursionError):
+    except ValueError:
         return {"malformed": True}
     if body.endswith(b"}") or (n_items == 0 and (item_no or not closes)):
         return {"malformed": True}
@@ -191,5 +221,4 @@ def _whole_elements(
     if not lines.isascii():
         lines = lines.decode(errors="replace").encode()
     line_ends = np.flatnonzero(np.frombuffer(lines, np.uint8) == ord("\n"))
-    sizes = np.diff(line_ends, prepend=-1).astype(np.int32)
-    return {"first_item": item_no, "sizes": sizes, "text": lines}
+    return {"first_item": item_no, "sizes": np.diff(line_ends, prepend=-1), "text": lines}

@@ -1,15 +1,11 @@
 """The raw JSON answers of the metrics endpoints."""
 
-import json
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicewright.functions.json_text import any_number, exactly, is_object, parse
-from slicewright.operators.batches import Batches, extended, with_columns
-from slicewright.operators.json_boundaries import refuse_constant
+from slicewright.functions.json_text import any_number, exactly, is_object, parse, readable
+from slicewright.operators.batches import Batches, bounded, coalesced, extended, with_columns
+from slicewright.operators.json_tokens import Tokens
 from slicewright.plans.metrics.readings import MAX_BLOCKED, if_known
 from slicewright.scratch import scratch_folder
 from slicewright.sinks.tables import Load, publish_load
@@ -39,7 +35,7 @@ def ingest_polls(polls: DataFrame, target: str) -> Load:
     A body that isn't one JSON object is quarantined as ``malformed``, and one without a positive
     timestamp as ``incomplete``. A rerun replaces both tables, so no poll is stored twice.
     """
-    body = F.col("body")
+    body = F.col("json")
     figures = {
         "epoch_ms": _integer(F.col("found.timestamp")),
         "process_cpu_load": any_number(F.col("found.cpu.processCpuLoad")),
@@ -59,6 +55,7 @@ def ingest_polls(polls: DataFrame, target: str) -> Load:
     classified = (
         polls.where(F.col("endpoint") == "all")
         .distinct()
+        .withColumn("json", readable(F.col("body")))
         .withColumn("found", parse(body, _KEY_FIGURES))
         .withColumn("status", status)
     )
@@ -76,8 +73,10 @@ def cpu_health_entries(polls: DataFrame) -> DataFrame:
     """A log entry for every well-formed CPU answer. Row by row, so it also works on a stream."""
     body = F.col("body")
     return (
-        polls.where((F.col("endpoint") == "cpu") & is_object(body))
-        .withColumn("cpu", parse(body, _CPU))
+        polls.where(F.col("endpoint") == "cpu")
+        .withColumn("json", readable(body))
+        .where(is_object(F.col("json")))
+        .withColumn("cpu", parse(F.col("json"), _CPU))
         .select(
             "poll_id",
             "node_id",
@@ -93,13 +92,13 @@ def cpu_health_entries(polls: DataFrame) -> DataFrame:
 
 def blocked_warnings(polls: DataFrame, max_blocked: int = MAX_BLOCKED) -> DataFrame:
     """A warning for every well-formed answer with too many blocked threads. Also for streams."""
-    body, endpoint = F.col("body"), F.col("endpoint")
+    body, endpoint = F.col("json"), F.col("endpoint")
+    polls = polls.where(endpoint.isin("threads", "all")).withColumn("json", readable(F.col("body")))
     threads = F.when(endpoint == "threads", parse(body, _THREADS)).otherwise(
         parse(body, f"threads {_THREADS}")["threads"]
     )
     blocked = _blocked(threads)
-    is_warning = endpoint.isin("threads", "all") & (blocked > max_blocked) & is_object(body)
-    return polls.where(is_warning).select(
+    return polls.where((blocked > max_blocked) & is_object(body)).select(
         "poll_id",
         "node_id",
         F.unix_millis("polled_at").alias("polled_ms"),
@@ -108,38 +107,22 @@ def blocked_warnings(polls: DataFrame, max_blocked: int = MAX_BLOCKED) -> DataFr
     )
 
 
-def _numbers_in(container: dict | list, prefix: str = "") -> Iterator[tuple[bytes, float]]:
-    """Paths are encoded here, because a key may hold half a surrogate pair, which UTF-8 can't."""
-    for key, value in container.items() if isinstance(container, dict) else enumerate(container):
-        if isinstance(value, float):
-            yield f"{prefix}{key}".encode(errors="replace"), value
-        elif isinstance(value, dict | list):
-            yield from _numbers_in(value, f"{prefix}{key}.")
-
-
-def _readings_of(body: str) -> list[tuple[bytes, float]]:
-    try:
-        return list(_numbers_in(json.loads(body, parse_int=float, parse_constant=refuse_constant)))
-    except (ValueError, RecursionError):
-        return []
-
-
 def flatten_polls(polls: DataFrame) -> DataFrame:
     """A row for every number in a well-formed body, named by its path: ``gc.0.collectionTime``.
 
-    Keys and depth aren't known beforehand, which no built-in function handles in one pass.
+    Keys and depth aren't known beforehand, which no built-in function handles. So whole batches are
+    tokenised at once, and their paths built a level at a time.
     """
 
     def flatten(batches: Batches) -> Batches:
-        for batch in batches:
-            found = [_readings_of(body) for body in batch["body"].to_pylist()]
-            as_maps = pa.array(found, pa.map_(pa.string(), pa.float64()))
-            yield with_columns(batch.drop_columns("body"), {"readings": as_maps})
-
-    poll = ["poll_id", "node_id", "endpoint"]
-    bodies = polls.where(F.col("body").rlike(r"\A\s*[\[{]")).select(*poll, "body").distinct()
-    flat = bodies.mapInArrow(flatten, extended(bodies.drop("body"), "readings map<string, double>"))
-    return flat.select(*poll, F.explode("readings").alias("metric", "value"))
+        for batch in bounded(batches, "body"):
+            for rows, paths, values in Tokens.of(batch["body"]).numbers():
+                yield with_columns(batch.drop_columns("body").take(rows), {"metric": paths, "value": values})
+
+    bodies = polls.select("poll_id", "node_id", "endpoint", "body").distinct()
+    bodies = bodies.withColumn("body", F.make_valid_utf8("body"))
+    schema = extended(bodies.drop("body"), "metric string, value double")
+    return bodies.mapInArrow(lambda batches: coalesced(flatten(batches)), schema)
 
 
 def render_answers(snapshots: DataFrame) -> DataFrame:

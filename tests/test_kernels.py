@@ -6,11 +6,13 @@ from itertools import accumulate, pairwise
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slicewright.operators import greedy, json_boundaries
-from slicewright.operators.json_boundaries import Cursor, joined_element, split_piece
+from slicewright.operators.json_boundaries import Cursor, joined_element, split_piece, streamed_element
+from slicewright.operators.json_tokens import Tokens
 from tests import awkward, plain
 
 thorough = settings(max_examples=1000, deadline=None, database=None)
@@ -73,7 +75,7 @@ json_texts = st.builds(
 def damaged_json_texts(draw):
     text = draw(json_texts)
     at = draw(st.integers(0, len(text)))
-    return text[:at] + draw(st.text('"\\[]{}, 1', max_size=2)) + text[at + draw(st.integers(0, 2)) :]
+    return text[:at] + draw(st.text('"\\[]{},: 1e', max_size=2)) + text[at + draw(st.integers(0, 2)) :]
 
 
 @thorough
@@ -91,7 +93,9 @@ def test_pieces_of_json_give_the_elements_of_the_whole(text, data):
 
     if found("end"):
         for item_no, edges in plain.groups(sum(found("edges"), []), itemgetter("item_no")).items():
-            findings.append(joined_element(b"".join(edge["raw"] for edge in edges), item_no))
+            raw = [edge["raw"] for edge in edges]
+            streamed = data.draw(st.booleans())
+            findings.append(streamed_element(raw, item_no, True) if streamed else joined_element(b"".join(raw), item_no))
 
     status, elements, n_bytes = plain.json_array(text)
     assert (status == "INVALID_PARAMETER") == bool(found("stray") or not found("opens"))
@@ -110,3 +114,24 @@ def test_pieces_of_json_give_the_elements_of_the_whole(text, data):
 def test_items_are_counted_across_pieces(text, data):
     pieces = filter(len, cut(data, text.encode()))
     assert json_boundaries.count_items(pieces) == len(json.loads(text))
+
+
+def numbers_in(value, path: tuple[str, ...] = ()):
+    if isinstance(value, dict | list):
+        for name, inner in value.items() if isinstance(value, dict) else enumerate(value):
+            yield from numbers_in(inner, (*path, str(name)))
+    elif path and type(value) in (int, float):
+        yield ".".join(path), float(value)
+
+
+token_soups = st.lists(st.sampled_from([*"[]{},:1 ", '"k"', '"k":', "-2e999", "true"]), max_size=9).map("".join)
+
+
+@thorough
+@given(st.lists(json_texts | damaged_json_texts() | token_soups | st.sampled_from(awkward.POLL_BODIES), min_size=1))
+def test_tokens_judge_and_flatten_a_batch_like_a_parser(texts):
+    tokens, parsed = Tokens.of(pa.array(texts, pa.string())), list(map(plain.strict_json, texts))
+    containers = [value if isinstance(value, dict | list) else None for value in parsed]
+    assert list(map(plain.strict_json, tokens.down_to(99).to_pylist())) == containers
+    found = [row for level in tokens.numbers() for row in zip(*(column.tolist() for column in level))]
+    assert sorted(found) == sorted((n, *number) for n, value in enumerate(parsed) for number in numbers_in(value))

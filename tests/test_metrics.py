@@ -7,7 +7,13 @@ from operator import itemgetter
 
 import pyarrow.parquet as pq
 
-from slicewright.plans.metrics.polls import flatten_polls, metrics_responses
+from slicewright.plans.metrics.polls import (
+    blocked_warnings,
+    cpu_health_entries,
+    flatten_polls,
+    ingest_polls,
+    metrics_responses,
+)
 from slicewright.plans.metrics.threads import summarize_dumps
 from slicewright.sources.schemas import TABLES
 from slicewright.sources.tables import read_table
@@ -55,3 +61,19 @@ def test_dumps_as_maps_of_states(spark, awkward_tables):
         summarize_dumps(read_table(spark, awkward_tables, "thread_samples")),
         [(*dump, len(seen), sorted(Counter(filter(None, seen)).items())) for dump, seen in states.items()],
     )
+
+
+def test_bodies_may_be_nested_to_any_depth(spark, tmp_path):
+    deep = '{"k":' * 1100 + "7" + "}" * 1100
+    body = f'{{"unknown":{deep},"gc":[{deep}],"timestamp":5,"threads":{{"states":{{"BLOCKED":9}}}}}}'
+    rows = [(1, 1, None, "all", body), (2, 1, None, "all", body.replace("7", "7,")), (3, 1, None, "cpu", deep)]
+    polls = spark.createDataFrame(rows, TABLES["metric_polls"])
+    path = ".".join("k" * 1100)
+    readings = {f"unknown.{path}": 7.0, f"gc.0.{path}": 7.0, "timestamp": 5.0, "threads.states.BLOCKED": 9.0}
+    flat = flatten_polls(polls).select("poll_id", "metric", "value")
+    assert_rows(flat, [*((1, *reading) for reading in readings.items()), (3, path, 7.0)])
+    load = ingest_polls(polls, str(tmp_path))
+    assert_rows(load.accepted.select("poll_id", "blocked", "n_collectors"), [(1, 9, 1)])
+    assert_rows(load.quarantine.select("poll_id", "status"), [(2, "malformed")])
+    assert_rows(blocked_warnings(polls).select("poll_id"), [(1,)])
+    assert_rows(cpu_health_entries(polls).select("message"), [(f"CPU metrics: {deep}",)])

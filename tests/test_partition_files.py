@@ -133,7 +133,7 @@ def test_invalid_json_files_are_listed_and_stop_nothing(spark, tmp_path, either_
         "object": "array",
         "empty": "array",
         "cut": "closed",
-        "bad": "row",
+        "bad": "malformed",
     }
     load = load_elements(spark, str(tmp_path / "source"), str(tmp_path / "elements"))
     assert_rows(load.quarantine, rows_of(run.rejected))
