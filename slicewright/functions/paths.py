@@ -4,10 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from slicewright.functions.binary import sha256
-from slicewright.functions.text import count_of, replaced
+from slicewright.functions.text import count_of
 
-_MAX_SEGMENT_BYTES = 200
-_MAX_PATH_BYTES = 600
+# What common file systems accept for one name and for a whole path.
+_MAX_SEGMENT_BYTES = 255
+_MAX_PATH_BYTES = 4095
 
 
 def base_name(path: Column) -> Column:
@@ -25,21 +26,34 @@ def ancestors(path: Column) -> Column:
 
 
 def safe_segment(name: Column) -> Column:
-    """Any text as one file name. Ordinary names stay, and different texts stay different."""
-    escaped = replaced(name, ("%", "%25"), ("/", "%2F"), ("\0", "%00"))
+    """Any text as one file name. Names that a file system accepts stay.
+
+    The others get a stand-in that begins with ``%``, as do those that look like a stand-in, so
+    different texts stay different.
+    """
+    is_refused = name.rlike(r"[/\x00]|\A%[sp][0-9a-f]{64}\z") | (F.octet_length(name) > _MAX_SEGMENT_BYTES)
     return (
-        F.when(name.isin("", ".", ".."), F.concat(F.lit("%"), name))
-        .when(F.octet_length(escaped) > _MAX_SEGMENT_BYTES, F.concat(F.lit("%s"), sha256(name)))
-        .otherwise(escaped)
+        F.when(is_refused, F.concat(F.lit("%s"), sha256(name)))
+        .when(name.isin("", ".", ".."), F.concat(F.lit("%"), name))
+        .when(name.isin("%", "%.", "%.."), F.concat(F.lit("%s"), sha256(name)))
+        .otherwise(name)
     )
 
 
-def confined(path: Column) -> Column:
-    """An untrusted path as a relative one that can't leave the folder that it is put in.
+def confined(path: Column, folder: str) -> Column:
+    """An untrusted path as a relative one that can't leave ``folder``, and that fits below it.
 
     That folder stands for the root, so ``/a/b`` and ``a/b`` name the same file.
     """
-    relative = F.ltrim(path, F.lit("/"))
-    safe = F.array_join(F.transform(F.split(relative, "/"), safe_segment), "/")
-    too_long = F.octet_length(relative) > _MAX_PATH_BYTES
-    return F.when(too_long, F.concat(F.lit("%p"), sha256(relative))).otherwise(safe)
+    return fitted(safe_segments(path), folder)
+
+
+def safe_segments(path: Column) -> Column:
+    """``path`` without leading slashes, and with every segment made safe."""
+    return F.array_join(F.transform(F.split(F.ltrim(path, F.lit("/")), "/"), safe_segment), "/")
+
+
+def fitted(relative: Column, folder: str) -> Column:
+    """``relative``, or a stand-in if it would be too long a path below ``folder``."""
+    room = _MAX_PATH_BYTES - len(f"{folder.removeprefix('file:')}/".encode())
+    return F.when(F.octet_length(relative) > room, F.concat(F.lit("%p"), sha256(relative))).otherwise(relative)

@@ -3,20 +3,28 @@
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.operators.greedy import UNLIMITED
+from slicewright.session import segment_bytes, segment_rows
 
 # Bytes per size unit.
 UNIT_BYTES = {"KB": 1024, "MB": 1024**2, "GB": 1024**3}
 
+_WIDE_SEGMENTS_BY_BYTES = 2
+_WIDE_SEGMENTS_BY_ROWS = 16
+
 
 class Budget(NamedTuple):
-    """The records and bytes of records that a partition may hold. Constant within an input."""
+    """The records and bytes of records that a partition may hold. Constant within an input.
+
+    ``limits`` are those that it comes from, if they are the same for all inputs.
+    """
 
     max_items: Column
     max_bytes: Column
+    limits: "Limits | None" = None
 
     @classmethod
     def of(cls, max_bytes: Column, max_items: Column, reserved: Column | int = 0) -> Self:
@@ -46,7 +54,12 @@ class Limits:
 
     def budget(self, reserved: Column | int = 0) -> Budget:
         max_bytes, max_items = (F.lit(min(n, UNLIMITED)) for n in (self.max_bytes, self.max_items))
-        return Budget.of(max_bytes, max_items, reserved)
+        return Budget.of(max_bytes, max_items, reserved)._replace(limits=self)
+
+    def are_wide(self, spark: SparkSession) -> bool:
+        """Whether a partition may hold more records than a summary should list."""
+        wide_in_bytes = not 0 < self.max_bytes <= _WIDE_SEGMENTS_BY_BYTES * segment_bytes(spark)
+        return wide_in_bytes and not 0 < self.max_items <= _WIDE_SEGMENTS_BY_ROWS * segment_rows(spark)
 
     def closed_by(self, n_items: Column, is_last: Column) -> Column:
         """Why a partition was closed: ``items``, ``end`` of the input, or ``size``."""

@@ -5,6 +5,7 @@ rows that each hold consecutive records, as an array ``sizes`` and optionally as
 which every record ends with LF. Runs keep text in large pieces, which is far cheaper to move.
 """
 
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -12,12 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slicewright.functions.text import concat_ordered
 from slicewright.operators.batches import Batches, extended, packed_bytes, with_columns
 from slicewright.operators.greedy import NO_FILL, START, Fill, combine, offsets_of, summarize
 from slicewright.operators.limits import Budget, require_positive
-from slicewright.operators.sequences import SEGMENT, Fold, Sequences
+from slicewright.operators.sequences import SEGMENT, Fold, Kernel, Sequences
+from slicewright.operators.wide_fills import entry_states
 
 _BUDGET = ["_max_items", "_max_bytes"]
 _RUN_CONTENT = ["sizes", "spans", "text"]
@@ -68,7 +71,7 @@ def pack(records: Sequences, size: Column, budget: Budget) -> DataFrame:
             yield with_columns(batch.drop_columns(["_size", *_BUDGET]), labels)
 
     schema = extended(records.rows, "part_id bigint, pos bigint, byte_offset bigint")
-    return records.with_rows(sized).scan(_greedy_fold("_size"), label, schema).drop(SEGMENT)
+    return _greedy_scan(records.with_rows(sized), "_size", budget, label, schema)
 
 
 def cut_runs(runs: Sequences, budget: Budget) -> DataFrame:
@@ -96,7 +99,7 @@ def cut_runs(runs: Sequences, budget: Budget) -> DataFrame:
 
     if not runs.order:
         return rows.mapInArrow(cut, schema)
-    return runs.with_rows(rows).scan(_greedy_fold("sizes"), cut, schema).drop(SEGMENT)
+    return _greedy_scan(runs.with_rows(rows), "sizes", budget, cut, schema)
 
 
 def whole_partitions(runs: Sequences, budget: Budget) -> DataFrame:
@@ -111,15 +114,45 @@ def whole_partitions(runs: Sequences, budget: Budget) -> DataFrame:
     return fragments.groupBy(keys).agg(*(merged.get(c, F.min_by(c, "pos")).alias(c) for c in columns))
 
 
-def _greedy_fold(size_column: str) -> Fold:
-    def summarize_segment(batches: Batches) -> np.ndarray:
+def cut_many_ways(runs: DataFrame) -> DataFrame:
+    """Cut inputs that are one run of ``sizes`` once for each struct of their array ``ways``.
+
+    A way has ``max_items`` and ``max_bytes`` as in a budget, and leaves out the first ``skip`` records.
+    Returns a row per partition: the run's other columns, ``way``, ``part_id``, ``n_items``, ``n_bytes``.
+    """
+
+    def partitions(batch: pa.RecordBatch, ways: pa.Array) -> Iterator[tuple[int, ...]]:
+        offsets = memoryview(offsets_of(batch["sizes"].flatten().to_numpy()))
+        bounds = offsets_of(pc.list_value_length(batch["sizes"]).to_numpy()).tolist()
+        fields = (ways.field(name).to_pylist() for name in ("skip", "max_items", "max_bytes"))
+        for n, (row, skip, *limits) in enumerate(zip(pc.list_parent_indices(batch["ways"]).to_pylist(), *fields)):
+            for start, end, part_id, _, _ in Fill(*NO_FILL).add(offsets, bounds[row] + skip, bounds[row + 1], *limits):
+                yield row, n, part_id, end - start, offsets[end] - offsets[start]
+
+    def cut(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            others, ways = batch.drop_columns(["sizes", "ways"]), batch["ways"].flatten()
+            found = partitions(batch, ways)
+            while some := list(islice(found, _FRAGMENT_BATCH_BYTES // _widest_row(others) + 1)):
+                row, way, part_id, n_items, n_bytes = np.array(some, np.int64).T
+                columns = {"way": ways.take(way), "part_id": part_id, "n_items": n_items, "n_bytes": n_bytes}
+                yield with_columns(others.take(row), columns)
+
+    labels = runs.withColumn("way", F.col("ways")[0]).drop("sizes", "ways")
+    return runs.mapInArrow(cut, extended(labels, "part_id bigint, n_items bigint, n_bytes bigint"))
+
+
+def _greedy_scan(inputs: Sequences, size_column: str, budget: Budget, kernel: Kernel, schema: StructType) -> DataFrame:
+    def gather(batches: Batches) -> tuple[np.ndarray, int, int]:
         sizes = []
         for batch in batches:
             column = batch[size_column]
             sizes.append((column.flatten() if pa.types.is_list(column.type) else column).to_numpy())
-        return summarize(np.concatenate(sizes), *_limits_of(batch))
+        return np.concatenate(sizes), *_limits_of(batch)
 
-    return Fold((size_column, *_BUDGET), START, summarize_segment, combine)
+    fold = Fold((size_column, *_BUDGET), START, lambda batches: summarize(*gather(batches)), combine)
+    is_wide = inputs.segmented and budget.limits and budget.limits.are_wide(inputs.rows.sparkSession)
+    return inputs.scan(fold, kernel, schema, entry_states(inputs, fold, gather) if is_wide else None).drop(SEGMENT)
 
 
 def _limits_of(batch: pa.RecordBatch) -> list[int]:

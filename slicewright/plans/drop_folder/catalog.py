@@ -8,8 +8,7 @@ from slicewright.functions.paths import ancestors, parent
 from slicewright.functions.text import lines_of, with_lf_line_ends
 from slicewright.operators.sequences import Sequences
 from slicewright.scratch import measured
-from slicewright.session import task_count
-from slicewright.sources.files import Paths, list_paths, ranges_of, read_ranges
+from slicewright.sources.files import Listing, Paths, list_paths, ranges_of, read_ranges
 from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import VERSION_ORDER, current_files, distinct_contents
 from slicewright.status import IO_OPERATION_FAILED, NOT_FOUND, OK
@@ -27,14 +26,15 @@ def count_lines(spark: SparkSession, source: DataFrame | Paths) -> DataFrame:
         figures = n_bytes.alias("n_bytes"), n_lines.alias("n_lines")
         return current_files(source, F.lit(OK).alias("status"), *figures)
 
-    listing = list_paths(spark, source).where(F.col("kind").isin("file", "missing"))
+    found = Listing.of(spark, source)
+    listing = found.entries.where(F.col("kind").isin("file", "missing"))
     status = (
         F.when(F.bool_or(F.col("kind") == "missing"), NOT_FOUND)
         .when(F.count("error") > 0, IO_OPERATION_FAILED)
         .otherwise(OK)
     )
     return (
-        read_ranges(ranges_of(listing, task_count(spark)))
+        read_ranges(ranges_of(listing, found.task_count()))
         .groupBy(F.col("file").alias("path"))
         .agg(
             status.alias("status"),

@@ -7,14 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicewright.functions.paths import ancestors, confined
-from slicewright.operators.lookup import lookup
+from slicewright.functions.binary import byte_count
+from slicewright.functions.paths import ancestors, base_name, confined, fitted, parent, safe_segment
+from slicewright.operators.lookup import lookup, sized
+from slicewright.operators.sequences import Sequences
 from slicewright.scratch import materialize, scratch_folder
 from slicewright.session import task_count
-from slicewright.sinks.files import append_files, write_unbounded_files
+from slicewright.sinks.files import append_files, write_segments
 from slicewright.sources.files import FileSet
 from slicewright.sources.tables import read_table
-from slicewright.sources.uploads import at_paths, current_files
+from slicewright.sources.uploads import at_paths, current_contents
 from slicewright.status import INVALID_PARAMETER, IO_OPERATION_FAILED, OK
 from slicewright.storage import qualified
 
@@ -31,10 +33,10 @@ def concat_files(spark: SparkSession, sources: Sequence[str], target: str) -> Da
     # A leading piece of no length makes an empty list give an empty file.
     listed = pa.table({"pos": range(-1, len(locations)), "location": ["", *locations]})
     pieces = spark.createDataFrame(listed).join(sizes, "location", "left")
-    if folder := pieces.where((F.col("pos") >= 0) & F.col("n_bytes").isNull()).first():
-        raise IsADirectoryError(folder.location)
-    parent, name = posixpath.split(qualified(spark, target))
-    written = append_files(pieces.withColumn("name", F.lit(name)), parent, ["name"], "pos", str)
+    if no_file := pieces.where((F.col("pos") >= 0) & F.col("n_bytes").isNull()).first():
+        raise IsADirectoryError(no_file.location)
+    folder, name = posixpath.split(qualified(spark, target))
+    written = append_files(pieces.withColumn("name", F.lit(name)), folder, ["name"], "pos", str)
     return written.select("location", "n_bytes", "sha256")
 
 
@@ -43,17 +45,22 @@ def run_concat_requests(requests: DataFrame, uploads: DataFrame, output: str) ->
 
     A request with an entry that names no file is refused and writes nothing. Of the valid
     requests with one target the latest is written; the others are measured all the same. A target
-    that clashes with a folder or file already in ``output`` fails only its own request.
+    that clashes with a folder or file already in ``output`` fails only its own request. A name that no
+    file system accepts gets a stand-in, which ``location`` shows.
     """
-    requests = materialize(_with_file_names(_checked(requests, uploads)))
+    requests = materialize(_with_file_names(_checked(requests, uploads), qualified(uploads.sparkSession, output)))
     valid = requests.where(F.col("status") == OK)
     entries = valid.select("request_id", "file_name", F.posexplode_outer("source_paths").alias("pos", "path"))
-    sources = current_files(at_paths(uploads, entries), "content")
-    # Each of these small rows stands for a copy of a file, so they are spread over all tasks.
-    pieces = lookup(entries.repartition(task_count(uploads.sparkSession)), sources, ["path"])
-    pieces = pieces.withColumn("content", F.coalesce("content", F.lit(b""))).drop("path")
-    keys = ["request_id", "file_name"]
-    written = write_unbounded_files(pieces, output, keys, "pos", lambda _, name: name, skip_blocked=True)
+    sources = current_contents(at_paths(uploads, entries)).withColumn("n_bytes", byte_count("content"))
+    sources = sized(sources, materialize)
+
+    # Segments are planned from the files' sizes, so their bytes are joined only once.
+    weighed = lookup(entries, sources.select("path", "n_bytes"), ["path"])
+    targets = Sequences.of(weighed, ["request_id", "file_name"], ["pos"], n_bytes=F.zeroifnull("n_bytes"))
+    spread = targets.rows.repartition(task_count(uploads.sparkSession, sources.n_bytes), *targets.segment_keys)
+    pieces = lookup(spread, sources.select("path", "content"), ["path"]).drop("path", "n_bytes")
+    pieces = pieces.withColumn("content", F.coalesce("content", F.lit(b"")))
+    written = write_segments(targets.with_rows(pieces), output, lambda _, name: name, skip_blocked=True)
 
     is_done = F.isnotnull("sha256")
     status = F.when(~is_done & (F.col("status") == OK), IO_OPERATION_FAILED).otherwise(F.col("status"))
@@ -74,16 +81,18 @@ def _checked(requests: DataFrame, uploads: DataFrame) -> DataFrame:
     return checked.fillna({"status": OK, "target_path": DEFAULT_TARGET})
 
 
-def _with_file_names(requests: DataFrame) -> DataFrame:
+def _with_file_names(requests: DataFrame, output: str) -> DataFrame:
     """Add ``file_name`` to the latest valid request for each target."""
     valid = requests.where(F.col("status") == OK)
-    latest = valid.groupBy(confined(F.col("target_path")).alias("name")).agg(
+    latest = valid.groupBy(confined(F.col("target_path"), output).alias("name")).agg(
         F.max(F.struct("requested_at", "request_id"))["request_id"].alias("request_id")
     )
     # A file can't have the name of a folder that another target needs, so it gets a suffix.
     folders = latest.select(F.explode(ancestors(F.col("name"))).alias("name")).distinct()
-    named = latest.join(folders.withColumn("suffix", F.lit("%file")), "name", "left")
-    names = named.select("request_id", F.concat_ws("", "name", "suffix").alias("file_name"))
+    named, name = latest.join(folders.withColumn("taken", F.lit(True)), "name", "left"), F.col("name")
+    suffixed = safe_segment(F.concat(base_name(name), F.lit("%file")))
+    suffixed = fitted(F.concat_ws("/", F.nullif(parent(name), F.lit("")), suffixed), output)
+    names = named.select("request_id", F.when(F.col("taken"), suffixed).otherwise(name).alias("file_name"))
     return requests.join(names, "request_id", "left")
 
 

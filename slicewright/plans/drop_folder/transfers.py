@@ -1,20 +1,23 @@
 """Moving files as base64 text, whole or in chunks, in both directions."""
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.functions.binary import byte_count, chunks_of, is_base64, sha256, to_base64
-from slicewright.functions.paths import ancestors, base_name, confined, safe_segment
+from slicewright.functions.paths import ancestors, base_name, confined, fitted, safe_segment, safe_segments
 from slicewright.operators.limits import require_positive
 from slicewright.operators.sequences import Sequences
 from slicewright.scratch import materialize, scratch_folder, write_table
+from slicewright.session import task_count
 from slicewright.sinks.files import write_unbounded_files
 from slicewright.sinks.tables import Load, publish_table
 from slicewright.sinks.versions import new_version
-from slicewright.sources.files import FileSet, Paths, ranges_of, read_ranges
+from slicewright.sources.files import FileSet, Paths, ranges_of, read_ranges, with_files
 from slicewright.sources.tables import read_table
-from slicewright.sources.uploads import at_paths, current_files, distinct_contents
+from slicewright.sources.uploads import at_paths, current_contents, distinct_contents
 from slicewright.status import IS_DIRECTORY, NOT_FOUND, OK
+from slicewright.storage import TaskFiles, qualified, reachable
 
 CHUNK_BYTES = 10 << 20
 
@@ -22,7 +25,7 @@ CHUNK_BYTES = 10 << 20
 def download_files(paths: DataFrame, uploads: DataFrame) -> DataFrame:
     """Each distinct ``path`` as ``name``, ``n_bytes`` and base64 ``content``, or with an error."""
     paths = paths.select("path").where(F.col("path").isNotNull()).distinct()
-    files = current_files(at_paths(uploads, paths), "content")
+    files = current_contents(at_paths(uploads, paths))
     folders = (
         uploads.select(F.explode(ancestors(F.col("path"))).alias("path"))
         .where(F.col("path") != "")
@@ -43,6 +46,29 @@ def download_files(paths: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
+def download_real_files(paths: DataFrame, root: str) -> DataFrame:
+    """``download_files`` from the real folder ``root``, which no ``path`` can lead out of."""
+    root = reachable(paths.sparkSession, root)
+
+    def fetch(files: TaskFiles, row: dict) -> list[dict]:
+        location = f"{root}/{row['relative']}"
+        system, path = files.resolve(location)
+        kind = system.get_file_info(path).type
+        if kind != fs.FileType.File:
+            return [{**row, "status": IS_DIRECTORY if kind == fs.FileType.Directory else NOT_FOUND}]
+        return [{**row, "status": OK, "content": b"".join(files.chunks(location))}]
+
+    wanted = paths.select("path").where(F.col("path").isNotNull()).distinct()
+    wanted = wanted.withColumn("relative", confined(F.col("path"), root)).repartition(task_count(paths.sparkSession))
+    return with_files(wanted, fetch, "path string, status string, content binary").select(
+        "path",
+        "status",
+        F.when(F.col("status") == OK, base_name(F.col("path"))).alias("name"),
+        byte_count("content").alias("n_bytes"),
+        to_base64("content").alias("content"),
+    )
+
+
 def chunk_files(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Replace ``content`` with a row per chunk, ``encoded`` on its own. ``done`` marks the last."""
     require_positive(chunk_bytes, "the chunk size")
@@ -107,7 +133,8 @@ def write_sessions(calls: DataFrame, folder: str) -> DataFrame:
     ``calls`` are decoded and all carry their session's ``path``. Calls without content add
     nothing, but one is needed for an empty file to be written.
     """
-    name = F.concat_ws("/", safe_segment(F.col("session_id")), confined(F.coalesce("path", F.lit(""))))
+    name = F.concat_ws("/", safe_segment(F.col("session_id")), safe_segments(F.coalesce("path", F.lit(""))))
+    name = fitted(name, qualified(calls.sparkSession, folder))
     content = F.coalesce("content", F.lit(b"")).alias("content")
     pieces = calls.select("session_id", name.alias("name"), "call_no", content)
     written = write_unbounded_files(pieces, folder, ["session_id", "name"], "call_no", lambda _, name: name)
@@ -176,7 +203,7 @@ def whole_file_download(spark: SparkSession, tables: str) -> DataFrame:
 
 def chunked_download(spark: SparkSession, tables: str) -> DataFrame:
     """Store every file of the drop folder as base64 chunks of 10 MiB, and describe the chunks."""
-    chunks = chunk_files(current_files(read_table(spark, tables, "uploads"), "content"))
+    chunks = chunk_files(current_contents(read_table(spark, tables, "uploads")))
     stored = publish_table(chunks, scratch_folder(spark, "downloads"))
     return stored.withColumn("encoded_sha256", sha256("encoded")).drop("encoded")
 

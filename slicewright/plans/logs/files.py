@@ -16,7 +16,7 @@ from slicewright.functions.json_text import (
     string_literal,
 )
 from slicewright.functions.text import concat_ordered, contains_ignoring_case, line_bytes
-from slicewright.operators.lookup import lookup
+from slicewright.operators.lookup import lookup, sized
 from slicewright.operators.newest import last_of_few, last_rows
 from slicewright.operators.sequences import Sequences
 from slicewright.sources.files import FileSet, Paths, list_paths
@@ -78,11 +78,22 @@ def render_responses(
     spark: SparkSession, source: DataFrame | Paths, lines: int, pattern: str | None = None
 ) -> DataFrame:
     """Every file's tail, or its search for ``pattern``, as the JSON document that callers receive."""
-    source = log_lines(spark, source)
+    return _rendered(_known_files(spark, source), source, lines, pattern)
+
+
+def _known_files(spark: SparkSession, source: DataFrame | Paths) -> DataFrame:
+    """The keys of all files, which on disk may be empty."""
+    if not isinstance(source, DataFrame):
+        source = _without_node(FileSet.at(spark, source).listing.withColumnRenamed("name", "file"))
+    return source.select(FILE_KEY).distinct()
+
+
+def _rendered(known: DataFrame, source: DataFrame | Paths, lines: int, pattern: str | None) -> DataFrame:
+    spark = known.sparkSession
     found = tail(spark, source, lines) if pattern is None else search(spark, source, pattern, lines)
     files = (
         found.select(*FILE_KEY, "pos", string_literal(F.col("line")).alias("line"))
-        .unionByName(source.select(FILE_KEY).distinct(), allowMissingColumns=True)
+        .unionByName(known, allowMissingColumns=True)
         .groupBy(FILE_KEY)
         .agg(F.count("line").alias("n_lines"), concat_ordered("line", "pos", ",").alias("content"))
     )
@@ -97,6 +108,35 @@ def render_responses(
     return files.select(*FILE_KEY, "n_lines", response.alias("response"))
 
 
+def answer_requests(
+    requests: DataFrame, source: DataFrame | Paths, lines: int, pattern: str | None = None
+) -> DataFrame:
+    """``render_responses`` for the distinct ``node_id, file_name`` of ``requests``.
+
+    A file that isn't there gets an error document, and no ``n_lines``.
+    """
+    spark, wanted = requests.sparkSession, sized(requests.select(FILE_KEY).distinct())
+    known = lookup(_known_files(spark, source), wanted, FILE_KEY, "inner")
+    found = _rendered(known, lookup(log_lines(spark, source), wanted, FILE_KEY, "inner"), lines, pattern)
+    error = object_literal(error=string_literal(F.concat_ws("", F.lit("Log file not found: "), "file_name")))
+    return lookup(wanted.rows, found, FILE_KEY).withColumn("response", F.coalesce("response", error))
+
+
+def render_listings(spark: SparkSession, source: DataFrame | str, log_dir: str = "logs") -> DataFrame:
+    """Every node's files as the JSON document that callers receive. A real folder always gets one."""
+    file = object_literal(
+        name=string_literal(F.col("file_name")),
+        size=number_literal(F.col("n_bytes")),
+        lastModified=F.col("last_modified_ms").cast("string"),
+    )
+    files = list_log_files(spark, source).select("node_id", "pos", file.alias("file"))
+    if not isinstance(source, DataFrame):
+        files, log_dir = files.unionByName(spark.range(1).select(), allowMissingColumns=True), source
+    listed = array_literal(concat_ordered("file", "pos", ","))
+    response = object_literal(logDir=string_literal(F.lit(log_dir)), files=listed)
+    return files.groupBy("node_id").agg(F.count("file").alias("n_files"), response.alias("response"))
+
+
 def _application_logs(lines: DataFrame) -> DataFrame:
     """The lines of ``.log`` files with their ``app`` and a ``file_no`` that puts files in order."""
     name, stem, suffix = F.col("file_name"), F.col("stem"), F.col("suffix")
@@ -158,6 +198,18 @@ def log_search_response(spark: SparkSession, tables: str) -> DataFrame:
     return render_responses(spark, read_table(spark, tables, "log_lines"), 50, "ERROR")
 
 
+def log_listing_response(spark: SparkSession, tables: str) -> DataFrame:
+    """Every node's list of log files as a JSON response."""
+    return render_listings(spark, read_table(spark, tables, "log_lines"))
+
+
+def rolled_log_response(spark: SparkSession, tables: str) -> DataFrame:
+    """The tail of every application's oldest rolled log as a JSON response, or an error if it has none."""
+    lines = read_table(spark, tables, "log_lines")
+    oldest = _application_logs(lines).withColumn("file_name", F.concat("app", F.lit("-1.log")))
+    return answer_requests(oldest, lines, 100)
+
+
 def rolled_log_search(spark: SparkSession, tables: str) -> DataFrame:
     """Every application's last 50 lines that mention an error, and the line after each."""
     return search_rolled(read_table(spark, tables, "log_lines"), "error")

@@ -26,11 +26,15 @@ from slicewright.sources.tables import read_table
 
 
 class LinePieces(NamedTuple):
-    """Pieces of partitions, by the key of ``inputs``, ``part_id`` and ``pos``, ready to write."""
+    """Pieces of partitions, by the key of ``inputs``, ``part_id`` and ``pos``, ready to write.
+
+    ``n_bytes`` is how much they stand for if they are ranges of files.
+    """
 
     inputs: DataFrame
     pieces: DataFrame
     content: Content
+    n_bytes: int = 0
 
 
 def line_pieces(
@@ -42,7 +46,7 @@ def line_pieces(
         return LinePieces(inputs, _table_pieces(source, limits, header), inline_content)
     files = FileSet.at(spark, source)
     inputs = files.listing.select(F.col("name").alias("file"))
-    return LinePieces(inputs, _file_pieces(files, limits, header), copied_lines)
+    return LinePieces(inputs, _file_pieces(files, limits, header), copied_lines, files.n_bytes)
 
 
 def _table_pieces(lines: DataFrame, limits: Limits, header: bool) -> DataFrame:
@@ -60,7 +64,8 @@ def _table_pieces(lines: DataFrame, limits: Limits, header: bool) -> DataFrame:
 
 def _file_pieces(files: FileSet, limits: Limits, header: bool) -> DataFrame:
     """Boundaries come from line lengths alone, and each piece is a byte range of its source."""
-    runs = files.line_runs(header=header, partition_bytes=limits.max_bytes)
+    is_wide = limits.are_wide(files.listing.sparkSession)
+    runs = files.line_runs(header=header, partition_bytes=0 if is_wide else limits.max_bytes)
     fragments = cut_runs(runs, limits.budget(reserved=F.col("header_size")))
     ranges = F.expr(
         """stack(2, pos, start + span_start, span_bytes, if(pos = 0, -1L, NULL), 0L, header_span)
@@ -96,6 +101,7 @@ def partition_csv(
             "pos",
             lambda file, part_id: f"{file}/{partition_name(part_id, 'csv')}",
             content=cut.content,
+            n_bytes=cut.n_bytes,
             store=manifest_in(folder.location, n_records="n_lines"),
         )
     return PartitionRun(folder.location, cut.inputs, manifest, elapsed_ms())

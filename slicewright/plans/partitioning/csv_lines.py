@@ -12,10 +12,11 @@ from slicewright.functions.binary import byte_count, sha256
 from slicewright.functions.text import concat_ordered, count_of, line_bytes, split_at_commas
 from slicewright.functions.width import halfwidth
 from slicewright.operators.limits import Limits
-from slicewright.operators.lookup import lookup
+from slicewright.operators.lookup import lookup, sized
 from slicewright.operators.packing import pack, pack_by_count, pack_evenly
 from slicewright.operators.sequences import SEGMENT, Sequences
 from slicewright.scratch import scratch_folder
+from slicewright.session import broadcast_bytes
 from slicewright.sinks.tables import publish_table
 from slicewright.sources.tables import read_table
 
@@ -30,7 +31,14 @@ def line_costs(lines: DataFrame) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line as ``header`` and ``header_pos``."""
+    """Each file's first line as ``header`` and ``header_pos``.
+
+    Spark sorts the input of an aggregate over text. So the first lines are picked out by their
+    positions beforehand, unless there are so many files that this would shuffle the text.
+    """
+    firsts = sized(lines.groupBy("file_id").agg(F.min("line_pos").alias("line_pos")))
+    if firsts.n_bytes <= broadcast_bytes(lines.sparkSession):
+        lines = lookup(lines, firsts, ["file_id", "line_pos"], how="inner")
     return lines.groupBy("file_id").agg(
         F.min_by("line", "line_pos").alias("header"), F.min("line_pos").alias("header_pos")
     )

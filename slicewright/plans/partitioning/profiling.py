@@ -16,12 +16,8 @@ from slicewright.sources.tables import read_table
 
 def catalog_headers(lines: DataFrame) -> DataFrame:
     """A row per distinct header, compared exactly, with the files and data that it covers."""
-    files = lines.groupBy("file_id").agg(
-        F.min_by("line", "line_pos").alias("header"),
-        F.count("*").alias("n_lines"),
-        F.sum(line_bytes("line")).alias("n_bytes"),
-    )
-    return files.groupBy("header").agg(
+    sizes = lines.groupBy("file_id").agg(F.count("*").alias("n_lines"), F.sum(line_bytes("line")).alias("n_bytes"))
+    return headers(lines).join(sizes, "file_id").groupBy("header").agg(
         (count_of(F.col("header"), ",") + 1).alias("n_fields"),
         F.count("*").alias("n_files"),
         F.sum(F.col("n_lines") - 1).alias("n_data_lines"),

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from slicewright.functions.text import line_sizes
 from slicewright.operators.json_arrays import status_of_findings
 from slicewright.operators.limits import UNIT_BYTES, Budget
-from slicewright.operators.lookup import lookup
-from slicewright.operators.packing import cut_runs
-from slicewright.operators.sequences import Sequences
-from slicewright.scratch import scratch_folder
+from slicewright.operators.lookup import Sized, lookup, sized
+from slicewright.operators.packing import cut_many_ways
+from slicewright.scratch import checkpoint, scratch_folder
 from slicewright.session import task_count
 from slicewright.sinks.tables import publish_table
 from slicewright.sources.tables import read_table
-from slicewright.sources.uploads import as_json_arrays, as_text, at_paths, current_files
+from slicewright.sources.uploads import as_json_arrays, as_text, at_paths, current_contents
 from slicewright.status import INVALID_PARAMETER, NOT_FOUND, OK
 
 # What a request means by leaving a parameter out.
@@ -24,6 +23,9 @@ DEFAULTS = {"partition_size": "50", "size_unit": "MB", "max_items": "0", "includ
 # Requests that agree in these columns have one answer, which is computed and logged once.
 RUN_KEY = ["path", "limit_bytes", "limit_items", "include_header"]
 
+# A file's record sizes travel once for so many runs on it.
+_RUNS_PER_ROW = 32
+
 
 class Answers(NamedTuple):
     """A row per request, and the stored log with a row per partition. They join on ``RUN_KEY``."""
@@ -67,68 +69,69 @@ def run_csv_requests(requests: DataFrame, uploads: DataFrame, log_target: str) -
     files = as_text(_requested_files(requests, uploads)).select(
         "path", F.lit(OK).alias("outcome"), line_sizes(F.col("text")).alias("sizes")
     )
-    header_lines = F.col("include_header").cast("int")
-    runs = _runs(requests, files).withColumns(
-        {
-            "header_size": F.zeroifnull(F.get("sizes", 0)) * header_lines,
-            "sizes": F.slice("sizes", header_lines + 1, F.size("sizes")),
-        }
-    )
-    log = _partitions(runs, reserved=F.col("header_size")).select(
+    files = sized(files)
+    log = _partitions(runs_by_file(requests, files)).select(
         *RUN_KEY,
         "part_id",
         (F.col("n_bytes") + F.col("header_size")).alias("n_bytes"),
-        (F.col("n_items") + header_lines).alias("n_lines"),
+        (F.col("n_items") + F.col("skip")).alias("n_lines"),
     )
-    return _answers(requests, runs, publish_table(log, log_target), "lines")
+    return _answers(requests, files, publish_table(log, log_target), "lines")
 
 
 def run_json_requests(requests: DataFrame, uploads: DataFrame, log_target: str) -> Answers:
     """Answer JSON requests with ``total_bytes``, brackets included, and ``total_items``."""
     requests = validate_requests(requests).withColumn("include_header", F.lit(False))
     arrays = as_json_arrays(_requested_files(requests, uploads), with_text=False)
-    files = arrays.pieces.rows.select("path", status_of_findings().alias("outcome"), "sizes")
-    runs = _runs(requests, files)
-    log = _partitions(runs.where((F.col("outcome") == OK) & F.col("sizes").isNotNull())).select(
+    files = sized(arrays.pieces.rows.select("path", status_of_findings().alias("outcome"), "sizes"))
+    log = _partitions(runs_by_file(requests, files)).select(
         *RUN_KEY, "part_id", (F.col("n_bytes") + 1).alias("n_bytes"), "n_items"
     )
-    return _answers(requests, runs, publish_table(log, log_target), "items")
+    return _answers(requests, files, publish_table(log, log_target), "items")
 
 
 def _requested_files(requests: DataFrame, uploads: DataFrame) -> DataFrame:
-    return current_files(at_paths(uploads, requests.where(F.col("status") == OK)), "content")
+    wanted = requests.where(F.col("status") == OK)
+    return at_paths(current_contents(uploads), wanted)
+
 
+def runs_by_file(requests: DataFrame, files: Sized) -> DataFrame:
+    """Rows of a file with a bounded array ``ways`` of the distinct valid requests for it.
 
-def _runs(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """The distinct valid requests whose file exists. Each file is parsed once for all of them."""
-    wanted = requests.where(F.col("status") == OK).select(RUN_KEY).distinct()
-    # Each of these small rows stands for a pass over a file, so they are spread over all tasks.
-    return lookup(wanted.repartition(task_count(files.sparkSession)), files, ["path"], how="inner")
+    Each row stands for several passes over a file, so a busy file's rows are spread over all tasks.
+    """
+    wanted = requests.where(F.col("status") == OK).select(RUN_KEY).distinct().sortWithinPartitions("path")
+    numbered = checkpoint(wanted.withColumn("group", F.expr(f"monotonically_increasing_id() div {_RUNS_PER_ROW}")))
+    spread = numbered.repartition(task_count(requests.sparkSession, files.n_bytes), "path", "group")
+    groups = spread.groupBy("path", "group").agg(F.collect_list(F.struct(*RUN_KEY[1:])).alias("ways"))
+    return lookup(groups, files, ["path"], how="inner")
 
 
-def _partitions(runs: DataFrame, reserved: Column | int = 0) -> DataFrame:
-    budget = Budget.of(F.col("limit_bytes"), F.col("limit_items"), reserved)
-    return cut_runs(Sequences(runs, RUN_KEY), budget)
+def _partitions(runs: DataFrame) -> DataFrame:
+    def with_budget(way: Column) -> Column:
+        skip = way["include_header"].cast("int")
+        header_size = F.zeroifnull(F.get("sizes", 0)) * skip
+        budget = Budget.of(way["limit_bytes"], way["limit_items"], header_size)
+        fields = {name: way[name] for name in RUN_KEY[1:]} | {"skip": skip, "header_size": header_size}
+        fields |= {"max_items": budget.max_items, "max_bytes": budget.max_bytes}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+    readable = runs.where((F.col("outcome") == OK) & F.col("sizes").isNotNull())
+    cut = cut_many_ways(readable.select("path", "sizes", F.transform("ways", with_budget).alias("ways")))
+    return cut.select("*", "way.*")
 
-def _answers(requests: DataFrame, runs: DataFrame, log: DataFrame, records: str) -> Answers:
+
+def _answers(requests: DataFrame, files: Sized, log: DataFrame, records: str) -> Answers:
     figures = {
         "n_partitions": F.count("part_id"),
         "total_bytes": F.sum("n_bytes"),
         f"total_{records}": F.sum(f"n_{records}"),
     }
-    outcome = F.max("outcome")
-    outcomes = (
-        log.unionByName(runs.select(*RUN_KEY, "outcome"), allowMissingColumns=True)
-        .groupBy(RUN_KEY)
-        .agg(
-            outcome.alias("outcome"),
-            *(F.when(outcome == OK, F.zeroifnull(c)).alias(name) for name, c in figures.items()),
-        )
-    )
+    totals = log.groupBy(RUN_KEY).agg(*(total.alias(name) for name, total in figures.items()))
+    answered = lookup(lookup(requests, files.select("path", "outcome"), ["path"]), totals, RUN_KEY)
     status = F.coalesce(F.nullif("status", F.lit(OK)), "outcome", F.lit(NOT_FOUND))
-    answered = lookup(requests, outcomes, RUN_KEY)
-    return Answers(answered.select("request_id", status.alias("status"), *figures, *RUN_KEY), log)
+    shown = (F.when(status == OK, F.zeroifnull(name)).alias(name) for name in figures)
+    return Answers(answered.select("request_id", status.alias("status"), *shown, *RUN_KEY), log)
 
 
 def _standard_totals(spark: SparkSession, tables: str, file_format: str, run) -> DataFrame:

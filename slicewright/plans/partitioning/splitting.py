@@ -71,6 +71,7 @@ def split_files(
             "pos",
             lambda file, piece_no: f"{file}/s_{piece_no:05d}",
             content=cut.content,
+            n_bytes=cut.n_bytes,
             store=manifest_in(folder.location, part_id="piece_no", n_records="n_lines"),
         )
     return Split(manifest, key, work_dir, correlation_id, folder)

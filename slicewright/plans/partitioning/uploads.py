@@ -20,7 +20,7 @@ from slicewright.sources.uploads import (
     as_csv_runs,
     as_json_arrays,
     as_text,
-    current_files,
+    current_contents,
     distinct_contents,
     with_extension,
 )
@@ -111,6 +111,6 @@ def json_partition_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def compact_small_csv_files(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the drop folder's CSV files into files of 50 KB per header, and describe them."""
-    files = current_files(_uploaded(spark, tables, "csv"), "content")
+    files = current_contents(_uploaded(spark, tables, "csv"))
     manifest = compact_csv_files(files, scratch_folder(spark, "compacted"), Limits.of(50, "KB"))
     return manifest.select("header", "part_id", "n_files", "n_lines", "n_bytes", "sha256")

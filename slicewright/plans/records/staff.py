@@ -8,7 +8,8 @@ from slicewright.functions.text import csv_fields, without_bom
 from slicewright.operators.lookup import lookup
 from slicewright.plans.partitioning.csv_lines import headers
 from slicewright.scratch import materialize, scratch_folder
-from slicewright.sinks.tables import Load, MergedTable, publish_load
+from slicewright.sinks.batches import MergedTable
+from slicewright.sinks.tables import Load, publish_load
 from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import VERSION_ORDER, as_json_arrays, with_extension
 
@@ -81,18 +82,23 @@ def staff_table(spark: SparkSession, target: str) -> MergedTable:
     return MergedTable(spark, target, _STORED, _latest_per_id)
 
 
+def json_uploads(uploads: DataFrame) -> DataFrame:
+    """What ``merge_json`` needs of the uploads that are JSON files."""
+    return with_extension(uploads, "json").select(*VERSION_ORDER, "content")
+
+
 def import_json(uploads: DataFrame, table: MergedTable) -> None:
-    """Merge a batch of uploads into ``staff_table``. The order of batches doesn't matter.
+    """``merge_json`` for loads outside a stream: uploads that ``table`` has had before are skipped."""
+    once = json_uploads(uploads).dropDuplicates(["upload_id"])
+    merge_json(once.join(table.side_table("imported", "upload_id bigint"), "upload_id", "left_anti"), table)
+
 
-    A record is an object with an integer ``id`` and replaces earlier ones whole. Uploads that
-    were imported before are skipped. Invalid files and other elements are quarantined.
+def merge_json(fresh: DataFrame, table: MergedTable, number: int | None = None) -> None:
+    """Merge a batch of new ``json_uploads`` into ``staff_table``. The order of batches doesn't matter.
+
+    A record is an object with an integer ``id`` and replaces earlier ones whole. Invalid files and
+    other elements are quarantined.
     """
-    fresh = (
-        with_extension(uploads, "json")
-        .select(*VERSION_ORDER, "content")
-        .dropDuplicates(["upload_id"])
-        .join(table.side_table("imported", "upload_id bigint"), "upload_id", "left_anti")
-    )
     arrays = as_json_arrays(fresh).stored()
     element = F.col("element")
     elements = materialize(
@@ -108,6 +114,7 @@ def import_json(uploads: DataFrame, table: MergedTable) -> None:
     bad_files = arrays.rejected().select("upload_id", "reason")
     table.add(
         elements.where(F.isnotnull("id")).drop("element").withColumn("n_records", F.lit(1)),
+        number,
         imported=arrays.outcomes().select("upload_id"),
         quarantine=no_records.unionByName(bad_files, allowMissingColumns=True),
     )

@@ -8,6 +8,7 @@ temporary name and renames, so a retried or speculative task puts the same bytes
 import hashlib
 import posixpath
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from slicewright.operators.pieces import Content, copied_bytes, inline_content
 from slicewright.operators.sequences import SEGMENT, Sequences
 from slicewright.scratch import checkpoint
 from slicewright.session import task_count
-from slicewright.storage import OwnFolder, TaskFiles, qualified
+from slicewright.storage import OwnFolder, TaskFiles, reachable
 
 Naming = Callable[..., str | None]
 
@@ -38,20 +39,24 @@ def write_files(
     count: Callable[[Iterable[bytes]], int] = count_lf,
     store: Callable[[DataFrame], DataFrame] = checkpoint,
     skip_blocked: bool = False,
+    read_back: bool = True,
+    n_bytes: int = 0,
 ) -> DataFrame:
     """Write one file per key, from its pieces in ``order``, and return a row for each file.
 
     ``name(*key)`` is the file's path below ``folder``; a file of that name is replaced. If it is
     None, the content is measured without being stored. The result has the keys, ``location``,
     ``n_pieces``, the ``first`` and ``last`` value of ``order``, and ``n_bytes``, ``sha256`` and
-    ``n_records`` (by ``count``), which come from reading the written file back. The files are
-    written while ``store`` saves that result, so using it later doesn't write them again.
+    ``n_records`` (by ``count``), which come from reading the written file back or, without
+    ``read_back``, from the bytes on their way out. The files are written while ``store`` saves that
+    result, so using it later doesn't write them again. Pieces that are ranges need their total
+    ``n_bytes``, from which the number of tasks follows.
 
     With ``skip_blocked``, a file whose path is taken by a folder, or leads through a file, doesn't
     fail the job. Its row has no ``sha256``.
     """
     spark = pieces.sparkSession
-    folder = qualified(spark, folder)
+    folder, files = reachable(spark, folder), TaskFiles.of(spark)
     order_type = pieces.schema[order].dataType.simpleString()
     schema = extended(
         pieces.select(*keys),
@@ -63,23 +68,23 @@ def write_files(
     skipped_errors = (IsADirectoryError, NotADirectoryError, FileExistsError) if skip_blocked else ()
 
     def write_each(batches: Batches) -> Iterator[dict]:
-        files = TaskFiles()
         for key, file_pieces in grouped(batches, keys):
             report = dict(zip(keys, key))
             chunks = content(_noting_order(file_pieces, order, report), files)
-            if (relative := name(*key)) is not None:
-                report["location"] = _inside(folder, relative)
-                try:
-                    _put(files, chunks, report["location"], f"{attempts_location}/{uuid.uuid4().hex}")
-                except skipped_errors:
-                    yield report
-                    continue
-                chunks = files.chunks(report["location"])
-            report["n_records"] = count(_noting_bytes(map(bytes, chunks), report))
+            try:
+                if (relative := name(*key)) is not None:
+                    report["location"] = _inside(folder, relative)
+                    chunks = _written(files, chunks, report["location"], f"{attempts_location}/{uuid.uuid4().hex}")
+                    if read_back:
+                        deque(chunks, maxlen=0)
+                        chunks = files.chunks(report["location"])
+                report["n_records"] = count(_noting_bytes(map(bytes, chunks), report))
+            except skipped_errors:
+                pass
             yield report
 
     # Adaptive execution sizes tasks by their bytes, which says nothing of pieces that are ranges.
-    n_tasks = [] if "content" in pieces.columns else [task_count(spark)]
+    n_tasks = [] if "content" in pieces.columns else [task_count(spark, n_bytes)]
     ordered = pieces.repartition(*n_tasks, *keys).sortWithinPartitions(*keys, order)
     try:
         return store(ordered.mapInArrow(lambda it: as_batches(write_each(it), schema), schema))
@@ -95,10 +100,16 @@ def write_unbounded_files(
     A large file is never shuffled to one task. Its segments are written in parallel as temporary
     parts, which are then appended. Returns the keys, ``location``, ``n_bytes`` and ``sha256``.
     """
-    described = [*keys, "location", "n_bytes", "sha256"]
     files = Sequences.of(pieces, keys, [order], n_bytes=F.octet_length("content"))
+    return write_segments(files, folder, name, **options)
+
+
+def write_segments(files: Sequences, folder: str, name: Naming, **options) -> DataFrame:
+    """``write_unbounded_files`` for pieces whose segments are planned already."""
+    keys, (order,), options = files.keys, files.order, {"read_back": False, **options}
+    described = [*keys, "location", "n_bytes", "sha256"]
     if not files.segmented:
-        return write_files(pieces, folder, keys, order, name, **options).select(described)
+        return write_files(files.rows, folder, keys, order, name, **options).select(described)
     parts_name = f"_parts-{uuid.uuid4().hex}"
 
     def file_or_part(*key) -> str | None:
@@ -106,7 +117,7 @@ def write_unbounded_files(
             return name(*key[:-1])
         return f"{parts_name}/{hashlib.sha256(repr(key).encode()).hexdigest()}"
 
-    parts_folder = OwnFolder(pieces.sparkSession, f"{folder}/{parts_name}")
+    parts_folder = OwnFolder(files.rows.sparkSession, f"{folder}/{parts_name}")
     try:
         written = write_files(files.rows, folder, files.segment_keys, order, file_or_part, **options)
         joined = append_files(written.where(F.isnotnull(SEGMENT)), folder, keys, SEGMENT, name, **options)
@@ -118,9 +129,10 @@ def write_unbounded_files(
 def append_files(
     parts: DataFrame, folder: str, keys: Sequence[str], order: str, name: Naming, **options
 ) -> DataFrame:
-    """``write_files`` from whole files ``location, n_bytes``, whose bytes aren't shuffled."""
+    """``write_files`` from whole files ``location, n_bytes``, whose bytes pass once and aren't shuffled."""
     whole = F.lit(0).alias("start"), F.col("n_bytes").alias("length")
     ranges = parts.select(*keys, order, "location", *whole)
+    options = {"read_back": False, "n_bytes": parts.agg(F.sum("n_bytes")).first()[0] or 0, **options}
     return write_files(ranges, folder, keys, order, name, content=copied_bytes, **options)
 
 
@@ -130,12 +142,14 @@ def _inside(folder: str, relative: str) -> str:
     return f"{folder}/{relative}"
 
 
-def _put(files: TaskFiles, chunks: Iterable[bytes], location: str, attempt: str) -> None:
+def _written(files: TaskFiles, chunks: Iterable[bytes], location: str, attempt: str) -> Iterator[bytes]:
+    """``chunks``, each once it is written. After the last, the file is put in place."""
     system, path = files.resolve(location)
     _, attempt_path = files.resolve(attempt)
     with system.open_output_stream(attempt_path, compression=None) as out:
         for chunk in chunks:
             out.write(chunk)
+            yield chunk
     system.create_dir(posixpath.dirname(path))
     system.move(attempt_path, path)
 

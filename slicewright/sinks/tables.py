@@ -1,19 +1,16 @@
-"""Parquet tables that are replaced as a whole or merged batch by batch."""
+"""Parquet tables that are replaced as a whole."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slicewright.scratch import write_table
-from slicewright.sinks.versions import current_version, new_version, next_number, versions
+from slicewright.sinks.versions import current_version, new_version
 from slicewright.storage import literal
 
 Step = Callable[[DataFrame], DataFrame]
 
-COMPACT_EVERY = 8
-
 
 class Load(NamedTuple):
     """The stored result of a job that sorts its input into good and bad rows."""
@@ -44,49 +41,3 @@ def publish_load(rows: DataFrame, target: str, accepted: Step, quarantine: Step)
 def read_published(spark: SparkSession, target: str, table: str = "rows") -> DataFrame:
     """A table of the current version of ``target``, such as ``rows`` or ``quarantine``."""
     return spark.read.parquet(f"{literal(current_version(spark, target))}/{table}")
-
-
-def read_all_versions(
-    spark: SparkSession, target: str, table: str, schema: str, since: int = 0
-) -> DataFrame:
-    """The union of a table over the versions of ``target``. Empty if there are none."""
-    folders = [folder for number, folder in versions(spark, target).items() if number >= since]
-    if not folders:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*(f"{literal(folder)}/{table}" for folder in folders))
-
-
-@dataclass(frozen=True)
-class MergedTable:
-    """A keyed table into which batches are merged at a cost that follows the batch.
-
-    ``merge`` reduces rows of ``schema`` to one per key and must give the same result however
-    they are grouped into batches. Each batch is stored as a version of its own and merged on
-    reading. Every ``COMPACT_EVERY``-th version holds the whole table, which bounds that work.
-    """
-
-    spark: SparkSession
-    target: str
-    schema: str
-    merge: Step
-
-    def read(self) -> DataFrame:
-        return self.merge(self._stored())
-
-    def add(self, rows: DataFrame, number: int | None = None, **side_tables: DataFrame) -> None:
-        """Merge a batch, and publish ``side_tables`` such as a quarantine in the same step."""
-        number = next_number(self.spark, self.target) if number is None else number
-        if number and number % COMPACT_EVERY == 0:
-            rows = rows.unionByName(self._stored())
-        with new_version(self.spark, self.target, number) as folder:
-            for name, table in {"rows": self.merge(rows), **side_tables}.items():
-                write_table(table, f"{folder.location}/{name}")
-
-    def side_table(self, name: str, schema: str) -> DataFrame:
-        """What all batches so far have published under ``name``."""
-        return read_all_versions(self.spark, self.target, name, schema)
-
-    def _stored(self) -> DataFrame:
-        compacted = (n for n in versions(self.spark, self.target) if n % COMPACT_EVERY == 0)
-        since = max(compacted, default=0)
-        return read_all_versions(self.spark, self.target, "rows", self.schema, since)

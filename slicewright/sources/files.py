@@ -10,13 +10,16 @@ import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from functools import partial, reduce
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from slicewright.functions.text import lines_of
 from slicewright.operators.batches import flat_map_rows
@@ -24,70 +27,129 @@ from slicewright.operators.pieces import as_lf_utf8
 from slicewright.operators.sequences import Sequences
 from slicewright.scratch import measured
 from slicewright.session import segment_bytes, task_count
-from slicewright.storage import TaskFiles, qualified
+from slicewright.storage import READ_BYTES, TaskFiles, reachable, status_of
 
 Paths = str | Sequence[str]
 
 _LINE_END = re.compile(rb"\r\n?|\n")
 _LOOK_AHEAD_BYTES = 1 << 14
 _MAX_BLOCKS_PER_SEGMENT = 16
+_STREAM_LEVELS = 3
+# Opening a file or listing a folder takes about as long as reading this much.
+_OPEN_COST_BYTES = 1 << 16
 _KINDS = {fs.FileType.File: "file", fs.FileType.Directory: "folder", fs.FileType.NotFound: "missing"}
 _ENTRY = "name string, location string, kind string, n_bytes bigint, modified_ms bigint"
 _TEXT = "file string, start bigint, text string"
 
 
-def _with_files(
+def with_files(
     rows: DataFrame, work: Callable[[TaskFiles, dict], Iterable[dict]], schema: str
 ) -> DataFrame:
-    files = TaskFiles()
+    """``flat_map_rows`` for work that opens files."""
+    files = TaskFiles.of(rows.sparkSession)
     return flat_map_rows(rows, lambda row: work(files, row), schema)
 
 
-def _entry(name: str, location: str, info: fs.FileInfo) -> dict:
-    return {
-        "name": name,
-        "location": location,
-        "kind": _KINDS.get(info.type, "other"),
-        "n_bytes": info.size,
-        "modified_ms": info.mtime_ns and info.mtime_ns // 1_000_000,
-    }
+def _below(files: TaskFiles, folder: dict, recursive: bool = False) -> Iterator[dict]:
+    system, path = files.resolve(folder["location"])
+    for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive)):
+        relative = posixpath.relpath(info.path, path)
+        yield {
+            "name": posixpath.join(folder["name"], relative),
+            "location": posixpath.join(folder["location"], relative),
+            "kind": _KINDS.get(info.type, "other"),
+            "n_bytes": info.size,
+            "modified_ms": info.mtime_ns and info.mtime_ns // 1_000_000,
+        }
 
 
-def _below(files: TaskFiles, name: str, location: str, recursive: bool) -> Iterator[dict]:
-    system, path = files.resolve(location)
-    for info in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
-        relative = posixpath.relpath(info.path, path)
-        yield _entry(posixpath.join(name, relative), posixpath.join(location, relative), info)
+def _given_entry(spark: SparkSession, name: str, location: str) -> dict:
+    entry, status = {"name": name, "location": location, "n_bytes": None}, status_of(spark, location)
+    if status is None or status.isDirectory():
+        return {**entry, "kind": "missing" if status is None else "folder"}
+    return {**entry, "kind": "file", "n_bytes": status.getLen(), "modified_ms": status.getModificationTime()}
 
 
-def list_paths(spark: SparkSession, paths: Paths, *, recursive: bool = True) -> DataFrame:
-    """List files and the contents of folders, with the subfolders walked in parallel.
+def _as_entries(spark: SparkSession, entries: list[dict]) -> DataFrame:
+    schema = StructType.fromDDL(_ENTRY)
+    return spark.createDataFrame(pa.Table.from_pylist(entries, to_arrow_schema(schema)), schema)
+
+
+class Listing(NamedTuple):
+    """Rows ``name, location, kind, n_bytes, modified_ms``, and figures about them.
 
     ``kind`` is ``file``, ``folder``, ``other``, or ``missing`` for a path that doesn't exist.
     ``name`` is the path below a listed folder. With several paths, or one that is no folder, it
     is the path below their common parent.
     """
-    locations = {qualified(spark, p) for p in ([paths] if isinstance(paths, str) else paths)}
-    shared = len(posixpath.commonprefix(list(locations)).rpartition("/")[0])
 
-    def top_level(files: TaskFiles, row: dict) -> Iterable[dict]:
-        location, name = row["location"], row["location"][shared:].lstrip("/")
-        system, path = files.resolve(location)
-        info = system.get_file_info(path)
-        if info.type != fs.FileType.Directory:
-            return [_entry(name, location, info)]
-        return _below(files, name if len(locations) > 1 else "", location, recursive=False)
+    entries: DataFrame
+    n_entries: int
+    n_bytes: int
+    largest: int
+    missing: str | None
+
+    @classmethod
+    def of(cls, spark: SparkSession, paths: Paths, *, recursive: bool = True) -> Self:
+        """Look up ``paths`` at once, and have tasks list the folders among them, level by level."""
+        locations = sorted({reachable(spark, p) for p in ([paths] if isinstance(paths, str) else paths)})
+        shared = len(posixpath.commonprefix(locations).rpartition("/")[0])
+        given = [_given_entry(spark, location[shared:].lstrip("/"), location) for location in locations]
+        roots = [{**entry, "name": entry["name"] * (len(given) > 1)} for entry in given if entry["kind"] == "folder"]
+        others = [entry for entry in given if entry["kind"] != "folder"]
+        sizes = [entry["n_bytes"] or 0 for entry in others]
+        missing = next((entry["location"] for entry in others if entry["kind"] == "missing"), None)
+        levels = [cls(_as_entries(spark, others), len(others), sum(sizes), max(sizes, default=0), missing)]
+
+        folders, n_folders = roots and _as_entries(spark, roots), len(roots)
+        while n_folders:
+            if n_folders > 1:
+                folders = folders.repartition(min(n_folders, task_count(spark, n_folders * _OPEN_COST_BYTES)))
+            entries, found = measured(
+                with_files(folders, _below, _ENTRY),
+                n_entries=F.count("*"),
+                n_bytes=F.zeroifnull(F.sum("n_bytes")),
+                largest=F.zeroifnull(F.max("n_bytes")),
+                missing=F.min(F.when(F.col("kind") == "missing", F.col("location"))),
+                n_folders=F.count_if((F.col("kind") == "folder") & F.lit(recursive)),
+            )
+            folders, n_folders = entries.where(F.col("kind") == "folder"), found.pop("n_folders")
+            levels.append(cls(entries, **found))
+
+        entries, counts, totals, largest, missing = zip(*levels)
+        entries = reduce(DataFrame.union, entries)
+        # One given path may lie below another.
+        entries = entries.dropDuplicates(["location"]) if roots and len(given) > 1 else entries
+        return cls(entries, sum(counts), sum(totals), max(largest), next(filter(None, missing), None))
+
+    def task_count(self) -> int:
+        """How many tasks it takes to read all of the files."""
+        spark = self.entries.sparkSession
+        n_blocks = max(self.n_entries + self.n_bytes // segment_bytes(spark), 1)
+        return min(n_blocks, task_count(spark, self.n_bytes + self.n_entries * _OPEN_COST_BYTES))
+
+
+def list_paths(spark: SparkSession, paths: Paths, *, recursive: bool = True) -> DataFrame:
+    """The entries of a ``Listing``."""
+    return Listing.of(spark, paths, recursive=recursive).entries
+
+
+def relist(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream in which every batch is a fresh listing of all that is below ``folder``.
+
+    A stream's plan is fixed, so it lists the first levels one by one and what is deeper at once.
+    """
 
-    def with_contents(files: TaskFiles, row: dict) -> Iterator[dict]:
-        yield row
-        if row["kind"] == "folder":
-            yield from _below(files, row["name"], row["location"], recursive=True)
+    def descend(recursive: bool, files: TaskFiles, row: dict) -> Iterable[dict]:
+        return _below(files, row, recursive) if row["kind"] == "folder" else [row]
 
-    given = spark.createDataFrame(pa.table({"location": pa.array(locations, pa.string())}))
-    entries = _with_files(given, top_level, _ENTRY)
-    if recursive:
-        entries = _with_files(entries.repartition(task_count(spark), "name"), with_contents, _ENTRY)
-    return entries.distinct() if len(locations) > 1 else entries
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    root = {"name": F.lit(""), "location": F.lit(reachable(spark, folder)), "kind": F.lit("folder")}
+    entries = ticks.withColumns(root).select(*root)
+    for level in range(1, _STREAM_LEVELS + 1):
+        entries = with_files(entries, partial(descend, level == _STREAM_LEVELS), _ENTRY)
+        entries = entries.repartition(task_count(spark), "name")
+    return entries
 
 
 @dataclass(frozen=True)
@@ -95,22 +157,17 @@ class FileSet:
     """Regular files, listed once so that every pass over them sees the same set."""
 
     listing: DataFrame
+    n_bytes: int
     largest: int
     n_tasks: int
 
     @classmethod
     def at(cls, spark: SparkSession, paths: Paths) -> Self:
         """The files at or below ``paths``. Raises ``FileNotFoundError`` if a path is missing."""
-        listing, found = measured(
-            list_paths(spark, paths),
-            largest=F.max("n_bytes"),
-            n_blocks=F.sum(F.floor(F.col("n_bytes") / segment_bytes(spark)) + 1),
-            missing=F.min(F.when(F.col("kind") == "missing", F.col("location"))),
-        )
-        if found["missing"]:
-            raise FileNotFoundError(found["missing"])
-        n_tasks = min(found["n_blocks"] or 1, task_count(spark))
-        return cls(listing.where(F.col("kind") == "file"), found["largest"] or 0, n_tasks)
+        found = Listing.of(spark, paths)
+        if found.missing:
+            raise FileNotFoundError(found.missing)
+        return cls(found.entries.where(F.col("kind") == "file"), found.n_bytes, found.largest, found.task_count())
 
     def blocks(self) -> Sequences:
         """Each ``file`` as ordered ranges ``location, start, length``. Nothing is read yet."""
@@ -127,22 +184,21 @@ class FileSet:
                 start, raw = _whole_lines(file, row["start"], row["start"] + row["length"], row["n_bytes"])
             yield {"file": row["file"], "start": start, "text": as_lf_utf8(raw)}
 
-        return _as_lines(_with_files(self._ranges(), read, _TEXT))
+        return _as_lines(with_files(self._ranges(), read, _TEXT))
 
     def last_lines(self, at_least: int) -> DataFrame:
         """Like ``lines``, but reads only as far back from each file's end as it must."""
 
         def read(files: TaskFiles, row: dict) -> Iterator[dict]:
-            size = begin = start = row["n_bytes"]
-            text = b""
+            end, step, n_found = row["n_bytes"], _LOOK_AHEAD_BYTES, 0
             with files.open(row["location"]) as file:
-                while begin > 0 and text.count(b"\n") < at_least:
-                    begin = max(size - 2 * (size - begin) - _LOOK_AHEAD_BYTES, 0)
-                    start, raw = _whole_lines(file, begin, size, size)
+                while end > 0 and n_found < at_least:
+                    start, raw = _whole_lines(file, max(end - step, 0), end, row["n_bytes"])
                     text = as_lf_utf8(raw)
-            yield {"file": row["name"], "start": start, "text": text}
+                    yield {"file": row["name"], "start": start, "text": text}
+                    end, step, n_found = end - step, min(2 * step, READ_BYTES), n_found + text.count(b"\n")
 
-        return _as_lines(_with_files(self.listing.repartition(self.n_tasks), read, _TEXT))
+        return _as_lines(with_files(self.listing.repartition(self.n_tasks), read, _TEXT))
 
     def line_runs(self, *, header: bool, partition_bytes: int = 0) -> Sequences:
         """The lengths of each file's lines without their text, as a run per block.
@@ -171,7 +227,7 @@ class FileSet:
 
         schema = """file string, location string, block_no bigint, start bigint,
             header_size bigint, header_span bigint, sizes array<int>, spans array<int>"""
-        rows = _with_files(self._ranges(), measure, schema)
+        rows = with_files(self._ranges(), measure, schema)
         wanted = 8 * partition_bytes // segment_bytes(rows.sparkSession)
         runs = self._in_block_order(rows, min(max(wanted, 1), _MAX_BLOCKS_PER_SEGMENT))
         return runs.then(runs.rows)
@@ -190,13 +246,13 @@ def ranges_of(listing: DataFrame, n_tasks: int, block_bytes: int | None = None)
     """Cut listed files into blocks, spread over tasks. An empty file is one empty block."""
     size, n_bytes = block_bytes or segment_bytes(listing.sparkSession), F.zeroifnull("n_bytes")
     last_block = F.greatest(F.ceil(n_bytes / size) - 1, F.lit(0))
-    return (
+    ranges = (
         listing.withColumnRenamed("name", "file")
         .withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
         .withColumn("start", F.col("block_no") * size)
         .withColumn("length", F.least(F.lit(size), n_bytes - F.col("start")))
-        .repartition(n_tasks)
     )
+    return ranges.repartition(n_tasks) if n_tasks > 1 else ranges
 
 
 def read_ranges(ranges: DataFrame) -> DataFrame:
@@ -209,7 +265,7 @@ def read_ranges(ranges: DataFrame) -> DataFrame:
         except OSError as error:
             return [{**row, "error": str(error)}]
 
-    return _with_files(ranges, read, f"{ranges.schema.toDDL()}, content binary, error string")
+    return with_files(ranges, read, f"{ranges.schema.toDDL()}, content binary, error string")
 
 
 def _as_lines(texts: DataFrame) -> DataFrame:

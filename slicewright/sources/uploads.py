@@ -4,6 +4,8 @@ An upload may be delivered more than once. Paths are compared exactly, and a pat
 upload with the greatest ``(uploaded_at, upload_id)``.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,30 +14,43 @@ from slicewright.functions.text import line_bytes, line_sizes, utf8_text, with_l
 from slicewright.operators.json_arrays import JsonArrays
 from slicewright.operators.lookup import lookup
 from slicewright.operators.sequences import Sequences
-from slicewright.sources.tables import ANY_FILE_AGE
-from slicewright.storage import literal, qualified
+from slicewright.sources.files import FileSet, relist, with_files
+from slicewright.storage import TaskFiles
 
 VERSION_ORDER = ["uploaded_at", "upload_id"]
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def read_folder(spark: SparkSession, folder: str, *, watch: bool = False) -> DataFrame:
     """A real folder as uploads, so that every job on uploads runs on it. ``watch`` gives a stream.
 
-    Files must be renamed into place once they are complete. Spark's file source skips those that
-    are empty or start with ``_`` or ``.``, and a stream takes each path once. The id is a hash of
-    path and time, and the user isn't known.
+    Every file counts, whatever its name and size, so it must be renamed into the folder once it is
+    complete. An upload is a path, time and size, and its id their hash. A stream lists the folder for
+    each batch and reads the uploads that are new, overwritten paths included. It can't see a version
+    that is replaced before its batch has read it. The user isn't known.
     """
-    root = qualified(spark, folder)
-    reader = (spark.readStream if watch else spark.read).format("binaryFile").schema(_BINARY_FILE)
-    path = F.substr("path", F.lit(len(root) + 2))
-    return reader.load(literal(root), recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).select(
-        F.xxhash64(path, "modificationTime").alias("upload_id"),
-        F.col("modificationTime").alias("uploaded_at"),
-        path.alias("path"),
-        base_name(path).alias("filename"),
-        F.col("length").alias("size"),
+    upload_id = F.xxhash64("name", "modified_ms", "n_bytes")
+    if watch:
+        files = relist(spark, folder).where(F.col("kind") == "file")
+        files = files.withColumn("upload_id", upload_id).dropDuplicates(["upload_id"])
+    else:
+        found = FileSet.at(spark, folder)
+        files = found.listing.withColumn("upload_id", upload_id).repartition(found.n_tasks)
+
+    def read(storage: TaskFiles, row: dict) -> Iterator[dict]:
+        system, path = storage.resolve(row["location"])
+        now = system.get_file_info(path)
+        if now.is_file and (now.size, now.mtime_ns // 1_000_000) == (row["n_bytes"], row["modified_ms"]):
+            yield {**row, "content": b"".join(storage.chunks(row["location"]))}
+        elif not watch:
+            raise OSError(f"{row['location']} has changed since it was listed")
+
+    fields = "upload_id bigint, name string, n_bytes bigint, modified_ms bigint, content binary"
+    return with_files(files, read, fields).select(
+        "upload_id",
+        F.timestamp_millis("modified_ms").alias("uploaded_at"),
+        F.col("name").alias("path"),
+        base_name(F.col("name")).alias("filename"),
+        F.col("n_bytes").alias("size"),
         F.lit(None).cast("string").alias("username"),
         F.lit("upload").alias("event"),
         "content",
@@ -48,8 +63,18 @@ def with_extension(uploads: DataFrame, *extensions: str) -> DataFrame:
 
 
 def distinct_contents(uploads: DataFrame) -> DataFrame:
-    """``upload_id`` and ``content`` of each upload, once."""
-    return uploads.select("upload_id", "content").dropDuplicates(["upload_id"])
+    """``upload_id`` and ``content`` of each upload, once.
+
+    Repeated deliveries are found from the ids alone, and only their content is shuffled.
+    """
+    repeated = uploads.groupBy("upload_id").count().where(F.col("count") > 1)
+    return _once(lookup(uploads.select("upload_id", "content"), repeated, ["upload_id"]), "upload_id")
+
+
+def _once(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, given the ``count`` of those that have several."""
+    is_repeated = F.zeroifnull("count") > 1
+    return rows.where(~is_repeated).unionByName(rows.where(is_repeated).dropDuplicates([key])).drop("count")
 
 
 def at_paths(uploads: DataFrame, paths: DataFrame) -> DataFrame:
@@ -58,8 +83,22 @@ def at_paths(uploads: DataFrame, paths: DataFrame) -> DataFrame:
     return lookup(uploads, wanted, ["path"], how="inner")
 
 
+def current_contents(uploads: DataFrame) -> DataFrame:
+    """A row per ``path`` with the ``content`` of its latest upload, which is chosen without any content."""
+    version = F.struct(*VERSION_ORDER)
+    deliveries = uploads.groupBy("path", *VERSION_ORDER).count()
+    contested = (
+        deliveries.groupBy("path")
+        .agg(F.max(version).alias("latest"), F.max_by("count", version).alias("count"), F.sum("count").alias("n"))
+        .where(F.col("n") > 1)
+    )
+    tagged = lookup(uploads.select("path", *VERSION_ORDER, "content"), contested, ["path"])
+    latest = tagged.where(F.col("latest").isNull() | (version == F.col("latest")))
+    return _once(latest.select("path", "content", "count"), "path")
+
+
 def current_files(uploads: DataFrame, *columns: Column | str) -> DataFrame:
-    """A row per path with ``columns`` of its latest upload.
+    """A row per path with small ``columns`` of its latest upload.
 
     The columns are computed first and each task keeps one version per path, so neither unneeded
     content nor the many versions of a busy path are shuffled.

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from slicewright.functions.clock import MINUTE_MS, floor_to
 from slicewright.plans.logs.entries import CAPACITY, retain
 from slicewright.scratch import scratch_folder, write_table
-from slicewright.sinks.tables import MergedTable, read_published
+from slicewright.sinks.batches import MergedTable
+from slicewright.sinks.tables import read_published
 from slicewright.sinks.versions import new_version, versions
 from slicewright.sources.tables import stream_table
 from slicewright.streaming.deliveries import first_deliveries
-from slicewright.streaming.runner import publish_batches
+from slicewright.streaming.runner import for_each_batch, publish_batches
 
 _COUNT_KEY = ["node_id", "period_ms", "level"]
 _COUNTS = "node_id bigint, period_ms bigint, level string, n_entries bigint, n_exceptions bigint"
@@ -34,7 +35,10 @@ def maintain_buffers(
 
     def update(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        if versions(spark, target):
+        published = versions(spark, target)
+        if number in published:
+            return
+        if published:
             batch = batch.unionByName(read_published(spark, target).drop("pos"))
         with new_version(spark, target, number) as folder:
             write_table(retain(batch, capacity).drop("n_kept"), f"{folder.location}/rows")
@@ -42,7 +46,7 @@ def maintain_buffers(
         if len(written) > _VERSIONS_KEPT:
             written.popleft().remove()
 
-    return publish_batches(entries, target, update, interval)
+    return for_each_batch(entries, target, update, interval)
 
 
 def _added_up(counts: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Starting streams so that each row takes effect exactly once."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slicewright.scratch import PARQUET_OPTIONS, scratch_scope
 from slicewright.session import task_count
-from slicewright.sinks.versions import versions
+from slicewright.sinks.batches import has_batch
+from slicewright.sources.tables import ANY_FILE_AGE
 
 BatchJob = Callable[[DataFrame, int], None]
 
@@ -21,6 +23,26 @@ _STATE_STORE = {
 }
 
 
+class Streams(NamedTuple):
+    """Two streams of which the second follows the first one's output."""
+
+    first: StreamingQuery
+    second: StreamingQuery
+
+    def awaitTermination(self) -> None:
+        """Wait until the second has ended. If either fails, both stop and its error is raised."""
+        try:
+            while not self.second.awaitTermination(1):
+                if error := self.first.exception():
+                    raise error
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        self.first.stop()
+        self.second.stop()
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, target: str, interval: str | None
 ) -> StreamingQuery:
@@ -52,8 +74,13 @@ def read_appended(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/rows")
 
 
+def follow_appended(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """``read_appended`` as a stream."""
+    return spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE).parquet(f"{target}/rows")
+
+
 def for_each_batch(
-    rows: DataFrame, target: str, work: BatchJob, interval: str | None = None
+    rows: DataFrame, target: str, work: BatchJob, interval: str | None = None, mode: str = "append"
 ) -> StreamingQuery:
     """Run ``work(batch, number)`` at least once per batch, leaving no scratch tables behind."""
 
@@ -61,22 +88,22 @@ def for_each_batch(
         with scratch_scope(batch.sparkSession):
             work(batch, number)
 
-    return _start(rows.sparkSession, rows.writeStream.foreachBatch(run), target, interval)
+    return _start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(run), target, interval)
 
 
 def publish_batches(
-    rows: DataFrame, target: str, publish: BatchJob, interval: str | None = None
+    rows: DataFrame, target: str, publish: BatchJob, interval: str | None = None, mode: str = "append"
 ) -> StreamingQuery:
-    """Have ``publish(batch, number)`` turn each batch into that version of ``target``.
+    """Have ``publish(batch, number)`` turn each batch into that ``batch_folder`` of ``target``.
 
-    A batch that is replayed after its version was published changes nothing.
+    A batch that is replayed after its folder has appeared changes nothing.
     """
 
     def publish_once(batch: DataFrame, number: int) -> None:
-        if number in versions(batch.sparkSession, target):
+        if has_batch(batch.sparkSession, target, number):
             # The batch must still run, or the stream's own state would miss it.
             batch.write.format("noop").mode("append").save()
         else:
             publish(batch, number)
 
-    return for_each_batch(rows, target, publish_once, interval)
+    return for_each_batch(rows, target, publish_once, interval, mode)

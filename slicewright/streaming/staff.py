@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from slicewright.plans.records.staff import JSON_TYPES, import_json, staff_table
+from slicewright.plans.records.staff import JSON_TYPES, json_uploads, merge_json, staff_table
 from slicewright.scratch import scratch_folder
 from slicewright.sources.tables import stream_table
-from slicewright.streaming.runner import for_each_batch
+from slicewright.streaming.deliveries import first_deliveries
+from slicewright.streaming.runner import publish_batches
 
 
 def import_arrivals(arrivals: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
     """Merge uploads into ``staff_table`` batch after batch. A replayed batch changes nothing."""
 
-    def merge(batch: DataFrame, _: int) -> None:
-        import_json(batch, staff_table(batch.sparkSession, target))
+    def merge(batch: DataFrame, number: int) -> None:
+        merge_json(batch, staff_table(batch.sparkSession, target), number)
 
-    return for_each_batch(arrivals, target, merge, interval)
+    return publish_batches(first_deliveries(json_uploads(arrivals), "upload_id"), target, merge, interval)
 
 
 def staff_json_upsert(spark: SparkSession, tables: str) -> DataFrame:

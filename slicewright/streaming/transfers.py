@@ -1,89 +1,107 @@
 """Rebuilding chunked uploads from a stream of calls that arrive in any order.
 
-Chunks are never held as stream state, where one large upload would overwhelm one task. Each
-batch publishes three tables: its ``calls`` with their bytes, written once; ``waiting``, a narrow
-index of the calls of unfinished sessions; and the ``sessions`` whose files it released.
+Chunks are never held as stream state, where one large upload would overwhelm one task. One stream
+appends the calls to a table. A second follows that table's narrow columns and keeps a small tally
+per session, with the table's files that hold its calls. Only those files are read again, and only
+once the tally says that the session may be whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from slicewright.operators.lookup import lookup
+from slicewright.operators.lookup import lookup, sized
 from slicewright.plans.drop_folder.transfers import decoded_calls, write_sessions
-from slicewright.scratch import measured, scratch_folder, write_table
-from slicewright.sinks.tables import read_all_versions, read_published
-from slicewright.sinks.versions import new_version, versions
+from slicewright.scratch import materialize, scratch_folder, write_table
+from slicewright.sinks.batches import appearing_whole, batch_folder, read_batches
 from slicewright.sources.tables import stream_table
 from slicewright.storage import literal
 from slicewright.streaming.deliveries import first_deliveries
-from slicewright.streaming.runner import publish_batches
+from slicewright.streaming.runner import Streams, append_to_table, follow_appended, publish_batches
 
-_CALLS = "session_id string, call_no bigint, step string, path string, content binary"
+_CALLS = """session_id string, call_no bigint, step string, path string, content binary,
+    has_content boolean, stored_at timestamp"""
 _SESSIONS = """session_id string, path string, n_chunks bigint, n_refused bigint, n_bytes bigint,
     sha256 string, location string"""
 
 
-def _up_to_end(calls: DataFrame, sessions: DataFrame) -> DataFrame:
+def _tallies(stored: DataFrame) -> DataFrame:
+    step, call_no = F.col("step"), F.col("call_no")
+    # Spark reports a file's path with percent escapes, and takes it without.
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return stored.groupBy("session_id").agg(
+        F.count("*").alias("n_calls"),
+        F.bool_or((step == "start") & (call_no == 0)).alias("started"),
+        F.min(F.when((step == "end") & (call_no > 0), call_no)).alias("end_no"),
+        F.max("stored_at").alias("stored_at"),
+        F.collect_set(file).alias("files"),
+    )
+
+
+def _up_to_end(calls: DataFrame, sessions) -> DataFrame:
     """The calls of ``sessions`` from 0 to their ``end_no``."""
     joined = lookup(calls, sessions, ["session_id"], how="inner")
     return joined.where(F.col("call_no") <= F.col("end_no"))
 
 
-def _whole_sessions(index: DataFrame) -> DataFrame:
-    """The sessions that have a start as call 0 and every call up to their first end."""
-    step, call_no = F.col("step"), F.col("call_no")
-    ends = index.where((step == "end") & (call_no > 0)).groupBy("session_id")
+def _whole_sessions(calls: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``candidates`` that have every call up to their first end, and when the last was stored."""
     return (
-        _up_to_end(index, ends.agg(F.min(call_no).alias("end_no")))
-        .where((call_no > 0) | (step == "start"))
+        _up_to_end(calls, candidates.select("session_id", "end_no"))
         .groupBy("session_id", "end_no")
         .agg(
             F.count("*").alias("n_calls"),
-            F.min("batch_no").alias("since_batch"),
-            F.min_by("path", call_no).alias("path"),
+            F.max("stored_at").alias("whole_at"),
+            F.min_by("path", "call_no").alias("path"),
             F.count_if("has_content").alias("n_chunks"),
-            F.count_if((step == "chunk") & ~F.col("has_content")).alias("n_refused"),
+            F.count_if((F.col("step") == "chunk") & ~F.col("has_content")).alias("n_refused"),
         )
         .where(F.col("n_calls") - 1 == F.col("end_no"))
     )
 
 
 def _release(spark: SparkSession, target: str, folder: str, number: int) -> None:
-    """Finish the version in ``folder``, whose ``calls`` are written."""
-    arrived = spark.read.schema(_CALLS).parquet(f"{literal(folder)}/calls")
-    index = arrived.withColumns({"has_content": F.isnotnull("content"), "batch_no": F.lit(number)})
-    index = index.drop("content")
-    if versions(spark, target):
-        index = index.unionByName(read_published(spark, target, "waiting"))
-    whole, found = measured(_whole_sessions(index), since=F.least(F.min("since_batch"), F.lit(number)))
-
-    chunks = arrived.unionByName(read_all_versions(spark, target, "calls", _CALLS, found["since"]))
-    files = write_sessions(_up_to_end(chunks.drop("path"), whole), f"{folder}/files")
-    write_table(whole.join(files, "session_id"), f"{folder}/sessions")
-
-    ended = lookup(index, whole.select("session_id", "end_no"), ["session_id"])
-    write_table(ended.where(F.isnull("end_no")).drop("end_no"), f"{folder}/waiting")
-
-
-def reassemble(calls: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
-    """Write each session's file once, in the batch that makes the session whole."""
+    """Write the files of the sessions that the batch in ``folder`` has made whole."""
+    tallies = spark.read.parquet(f"{literal(folder)}/tallies")
+    candidates = tallies.where(F.col("started") & (F.col("n_calls") > F.col("end_no")))
+    files = [literal(row.file) for row in candidates.select(F.explode("files").alias("file")).distinct().collect()]
+    calls = spark.read.schema(_CALLS).parquet(*files)
+
+    whole = _whole_sessions(calls, candidates)
+    if number:
+        # A call after the end changes the tally of a session that an earlier batch has released.
+        earlier = spark.read.parquet(f"{literal(batch_folder(target, number - 1))}/seen")
+        whole = whole.where(F.coalesce(F.col("whole_at") > earlier.scalar(), F.lit(True)))
+        tallies = tallies.select("stored_at").union(earlier)
+    write_table(tallies.agg(F.max("stored_at").alias("stored_at")), f"{folder}/seen")
+
+    whole = sized(whole, materialize)
+    written = write_sessions(_up_to_end(calls.drop("path"), whole), f"{target}/files")
+    write_table(whole.rows.join(written, "session_id"), f"{folder}/sessions")
+
+
+def reassemble(calls: DataFrame, target: str, interval: str | None = None) -> Streams:
+    """Write each session's file below ``target/files`` once, as soon as the session is whole."""
     # A batch's own session has adaptive execution turned off, so the joins run in this one.
     spark = calls.sparkSession
 
-    def add_batch(batch: DataFrame, number: int) -> None:
-        with new_version(spark, target, number) as folder:
-            write_table(batch, f"{folder.location}/calls")
-            _release(spark, target, folder.location, number)
+    def add_batch(tallies: DataFrame, number: int) -> None:
+        with appearing_whole(spark, batch_folder(target, number)) as folder:
+            write_table(tallies, f"{folder}/tallies")
+            _release(spark, target, folder, number)
 
     numbered = decoded_calls(calls).where(F.col("call_no") >= 0).drop("invalid")
-    once = first_deliveries(numbered, "session_id", "call_no")
-    return publish_batches(once, target, add_batch, interval)
+    marks = {"has_content": F.isnotnull("content"), "stored_at": F.current_timestamp()}
+    once = first_deliveries(numbered, "session_id", "call_no").withColumns(marks)
+    storing = append_to_table(once, f"{target}/calls", interval)
+    if not interval:
+        storing.awaitTermination()
+    tallies = _tallies(follow_appended(spark, f"{target}/calls", _CALLS))
+    return Streams(storing, publish_batches(tallies, target, add_batch, interval, "update"))
 
 
 def released_sessions(spark: SparkSession, target: str) -> DataFrame:
     """A row for every file that ``reassemble`` has written, with its ``location``."""
-    return read_all_versions(spark, target, "sessions", _SESSIONS)
+    return read_batches(spark, target, "sessions", _SESSIONS)
 
 
 def stream_chunk_reassembly(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,45 +9,48 @@ from pyspark.sql.streaming import StreamingQuery
 from slicewright.functions.binary import byte_count, lf_count, sha256
 from slicewright.operators.limits import Limits
 from slicewright.plans.partitioning.uploads import csv_body_partitions
-from slicewright.scratch import scratch_folder, write_table
-from slicewright.sinks.tables import MergedTable, read_all_versions
-from slicewright.sinks.versions import new_version
+from slicewright.scratch import scratch_folder
+from slicewright.sinks.batches import MergedTable
 from slicewright.sources.schemas import TABLES
 from slicewright.sources.tables import stream_table
 from slicewright.sources.uploads import VERSION_ORDER, with_extension
 from slicewright.streaming.deliveries import first_deliveries
-from slicewright.streaming.runner import append_to_table, publish_batches, read_appended
+from slicewright.streaming.runner import (
+    append_to_table,
+    follow_appended,
+    for_each_batch,
+    publish_batches,
+    read_appended,
+)
 
 _CATALOG = """path string, uploaded_at timestamp, upload_id bigint, username string,
     n_bytes bigint, n_lines bigint, n_versions bigint"""
 
 
-def listen(
-    arrivals: DataFrame,
-    target: str,
-    next_step: Callable[[DataFrame], None] | None = None,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Store one event per upload, with its attributes and content, for later steps to read.
-
-    ``next_step`` is handed each batch of new events. If it fails, the batch isn't recorded and is
-    handed over again at the next start.
-    """
+def listen(arrivals: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+    """Append one event per upload, with its attributes and content, for later steps to read."""
     measures = {"n_bytes": byte_count("content"), "sha256": sha256("content")}
-
-    def record(batch: DataFrame, number: int) -> None:
-        with new_version(batch.sparkSession, target, number) as folder:
-            events = write_table(batch.withColumns(measures), f"{folder.location}/events")
-            if next_step:
-                next_step(events)
-
-    return publish_batches(first_deliveries(arrivals, "upload_id"), target, record, interval)
+    return append_to_table(first_deliveries(arrivals, "upload_id").withColumns(measures), target, interval)
 
 
 def upload_events(spark: SparkSession, target: str) -> DataFrame:
     """The events that ``listen`` has recorded."""
-    schema = f"{TABLES['uploads']}, n_bytes bigint, sha256 string"
-    return read_all_versions(spark, target, "events", schema)
+    return read_appended(spark, target)
+
+
+def hand_over(
+    spark: SparkSession,
+    target: str,
+    next_step: Callable[[DataFrame], None],
+    name: str = "next-step",
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Hand ``next_step`` each batch of the events that ``listen`` records in ``target``.
+
+    If it fails, that batch is handed over again at the next start. Each ``name`` has its own progress.
+    """
+    events = follow_appended(spark, target, f"{TABLES['uploads']}, n_bytes bigint, sha256 string")
+    return for_each_batch(events, f"{target}/steps/{name}", lambda batch, _: next_step(batch), interval)
 
 
 def partition_arrivals(

@@ -286,6 +286,23 @@ def log_search_response(tables):
         yield node, name, len(last), plain.to_json(body)
 
 
+def log_listing_response(tables):
+    for node, lines in groups(table(tables, "log_lines"), itemgetter("node_id")).items():
+        files = []
+        for name, rows in sorted(groups(lines, itemgetter("file_name")).items()):
+            times = [row["modified_at"] for row in rows if row["modified_at"] is not None]
+            modified = {"lastModified": round(max(times).timestamp() * 1e6) // 1000} if times else {}
+            files.append({"name": name, "size": sum(plain.n_bytes(row["line"]) + 1 for row in rows), **modified})
+        yield node, len(files), plain.to_json({"logDir": "logs", "files": files})
+
+
+def rolled_log_response(tables):
+    tails = {(node, name): answer for node, name, *answer in log_tail_response(tables)}
+    stems = ((node, name.removesuffix(".log")) for node, name in tails if name.endswith(".log"))
+    for node, name in {(node, re.sub(r"-[0-9]{1,9}\Z", "", stem) + "-1.log") for node, stem in stems}:
+        yield node, name, *tails.get((node, name), (None, plain.to_json({"error": f"Log file not found: {name}"})))
+
+
 def lock_wait_chains(tables):
     waiting = [row for row in table(tables, "thread_samples") if row["lock_owner_id"] is not None]
     for dump, rows in groups(waiting, itemgetter("node_id", "epoch_ms")).items():

@@ -7,18 +7,18 @@ import pytest
 
 from slicewright.functions.binary import sha256
 from slicewright.operators.limits import Limits
-from slicewright.plans.drop_folder import catalog
 from slicewright.plans.drop_folder.catalog import browse, count_lines, list_folder, list_folders
 from slicewright.plans.drop_folder.concat import concat_files, run_concat_requests
 from slicewright.plans.drop_folder.transfers import (
     chunk_files,
     chunk_real_files,
+    download_real_files,
     reassemble_uploads,
     rebuild_files,
 )
-from slicewright.plans.partitioning.requests import RUN_KEY, run_csv_requests
+from slicewright.plans.partitioning.requests import RUN_KEY, run_csv_requests, run_json_requests
 from slicewright.plans.partitioning.uploads import csv_body_partitions
-from slicewright.sources.files import list_paths
+from slicewright.sources.files import Listing
 from slicewright.sources.schemas import TABLES
 from slicewright.sources.tables import read_table
 from tests import plain
@@ -53,8 +53,8 @@ def test_counts_of_real_files(spark, tmp_path, either_scale):
 
 def test_an_unreadable_file_stops_no_other(spark, tmp_path, monkeypatch):
     put(tmp_path / "a", "x\n"), put(tmp_path / "b", "y\n")
-    listing = list_paths(spark, str(tmp_path)).checkpoint()
-    monkeypatch.setattr(catalog, "list_paths", lambda *_: listing)
+    listing = Listing.of(spark, str(tmp_path))
+    monkeypatch.setattr(Listing, "of", lambda *_: listing)
     (tmp_path / "b").unlink()
     counted = count_lines(spark, str(tmp_path))
     assert_rows(counted, [("a", "OK", 2, 1), ("b", "IO_OPERATION_FAILED", None, None)])
@@ -118,6 +118,31 @@ def test_concat_requests_write_the_latest_and_stay_in_their_folder(spark, tmp_pa
     }
 
 
+def test_every_legal_target_name_is_kept(spark, tmp_path):
+    legal = ["x" * 230, "あ" * 85, "100%.csv", "/".join(["folder" * 30] * 15)]
+    requests = [(n, day(1), ["a"], target) for n, target in enumerate([*legal, "y" * 256, "z/" * 3000 + "z"])]
+    requests = spark.createDataFrame(requests, TABLES["concat_requests"])
+    run_concat_requests(requests, uploads_of(spark, {"a": b"A"}), str(tmp_path))
+    written = files_below(tmp_path)
+    assert set(legal) <= written.keys() and list(written.values()) == [b"A"] * 6
+
+
+def test_downloads_from_a_real_folder(spark, tmp_path):
+    put(tmp_path / "root/in/_a", b"\xff"), put(tmp_path / "root/empty", b""), put(tmp_path / "outside", b"x")
+    paths = [("in/_a",), ("in/_a",), ("empty",), ("in",), ("gone",), ("empty/x",), ("../outside",), (None,)]
+    assert_rows(
+        download_real_files(spark.createDataFrame(paths, "path string"), str(tmp_path / "root")),
+        [("in/_a", "OK", "_a", 1, "/w=="), ("empty", "OK", "empty", 0, ""), ("in", "IS_DIRECTORY", None, None, None)]
+        + [(path, "NOT_FOUND", None, None, None) for path in ("gone", "empty/x", "../outside")],
+    )
+
+
+def test_the_json_run_log_has_every_partition_of_a_request(spark, tmp_path):
+    requests = spark.createDataFrame([(1, day(1), "json", "a", "0", None, "2", None)], TABLES["partition_requests"])
+    answers = run_json_requests(requests, uploads_of(spark, {"a": b"[1, 22, 333]"}), str(tmp_path))
+    assert_rows(answers.run_log.select("part_id", "n_bytes", "n_items"), [(0, 6, 2), (1, 5, 1)])
+
+
 def test_a_blocked_target_fails_only_its_request(spark, tmp_path, either_scale):
     existing = {"folder/inner": b"kept", "file": b"kept"}
     for name, content in existing.items():

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from slicewright.plans.metrics.polls import ingest_polls
 from slicewright.plans.records.staff import JSON_TYPES, QUARANTINE, import_json, load_csv, staff_table
-from slicewright.sinks import tables
 from slicewright.sinks.tables import read_published
 from slicewright.sources.tables import read_table
 from tests import expected, plain
@@ -32,11 +31,12 @@ def test_staff_lines_are_loaded_once_and_quarantined_with_their_text(spark, awkw
     assert examples.items() <= refused.items()
 
 
-def test_staff_batches_merge_in_any_order_and_only_once(spark, awkward_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+def test_staff_batches_merge_in_any_order_and_only_once(spark, awkward_tables, tmp_path):
     uploads, table = read_table(spark, awkward_tables, "uploads"), staff_table(spark, str(tmp_path))
     for earliest in 1000, 0, -5000, -5000:
         import_json(uploads.where(F.unix_micros("uploaded_at") >= earliest), table)
+        if earliest == 0:
+            table.compact()
     merged = table.read().select(*JSON_TYPES, "upload_id", "n_records")
     assert_rows(merged, expected.staff_json_upsert(awkward_tables))
 

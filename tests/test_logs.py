@@ -3,7 +3,7 @@
 import pytest
 
 from slicewright.plans.logs.entries import recent
-from slicewright.plans.logs.files import list_log_files, named_file, search, tail
+from slicewright.plans.logs.files import answer_requests, list_log_files, named_file, render_listings, search, tail
 from slicewright.plans.logs.parsing import ingest_logs
 from slicewright.sinks.tables import read_published
 from slicewright.sources.schemas import TABLES
@@ -38,6 +38,14 @@ def test_listing_has_regular_files_only(spark, log_folder):
     assert list_log_files(spark, f"{log_folder}/gone").isEmpty()
 
 
+def test_responses_for_empty_and_missing_real_files(spark, log_folder):
+    requests = spark.createDataFrame([(None, "Empty.log"), (None, "gone")], "node_id long, file_name string")
+    responses = ['{"file":"Empty.log","lines":0,"content":[]}', '{"error":"Log file not found: gone"}']
+    assert_rows(answer_requests(requests, log_folder, 5).select("response"), zip(responses))
+    missing = f"{log_folder}/gone"
+    assert_rows(render_listings(spark, missing), [(None, 0, plain.to_json({"logDir": missing, "files": []}))])
+
+
 def test_tail_and_search_of_real_files(spark, log_folder, either_scale):
     assert_rows(tail(spark, log_folder, 6).select("pos", "line"), enumerate(LOG[1:]))
     found = search(spark, f"{log_folder}/app.log", "Error")

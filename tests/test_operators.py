@@ -12,10 +12,12 @@ from slicewright.operators import json_arrays
 from slicewright.operators.chains import follow_chains
 from slicewright.operators.components import component_labels
 from slicewright.operators.limits import Limits
-from slicewright.operators.lookup import lookup
-from slicewright.operators.newest import last_rows
+from slicewright.operators.lookup import lookup, sized
+from slicewright.operators.newest import last_places, last_rows
 from slicewright.operators.packing import pack
 from slicewright.operators.sequences import SEGMENT, Sequences
+from slicewright.plans.partitioning.requests import runs_by_file
+from slicewright.session import BROADCAST_BYTES
 from tests import plain
 from tests.compare import assert_rows, rows_of
 from tests.conftest import AS_IF_LARGE
@@ -133,11 +135,49 @@ def test_chains_into_cycles_and_to_their_ends(spark, either_scale):
     assert_rows(follow_chains(rows, ["key"]), expected)
 
 
-def test_an_element_too_large_for_a_row_fails_only_its_file(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(json_arrays, "MAX_ELEMENT_BYTES", 1000)
-    texts = {1: f'[1,"{"x" * 2000}",2]', 2: f'[1,"{"x" * 900}",2]'}
-    blocks = [(key, n, text[n * 50 : n * 50 + 50]) for key, text in texts.items() for n in range(45)]
+def test_elements_of_any_length_and_depth_are_kept(spark, either_scale):
+    deep = '[{"a":' * 6000 + "1" + "}]" * 6000
+    texts = {1: f'[1, "{"é" * 9000}" ,2]', 2: f"[1,{deep},2]", 3: f"[1,{deep.replace('1', '1,')},2]"}
+    blocks = [(key, n, text[n : n + 3000]) for key, text in texts.items() for n in range(0, len(text), 3000)]
     table = spark.createDataFrame(blocks, "file int, n int, block string")
-    outcomes = json_arrays.JsonArrays.from_blocks(table, ["file"], "n").outcomes()
-    expected = [(1, "IO_OPERATION_FAILED", None), (2, "OK", 3)]
+    outcomes = json_arrays.JsonArrays.from_blocks(table, ["file"], "n", with_text=False).outcomes()
+    expected = [(1, "OK", 3), (2, "OK", 3), (3, "IO_OPERATION_FAILED", None)]
     assert_rows(outcomes.select("file", "status", "n_items"), expected)
+    elements = json_arrays.JsonArrays.from_blocks(table, ["file"], "n").elements()
+    assert_rows(elements.where("item_no = 1").drop("item_no"), [(1, f'"{"é" * 9000}"'), (2, deep)])
+
+
+def test_heavy_rows_that_lie_together_stay_within_the_byte_bound(spark):
+    rows = spark.range(5000).selectExpr("1 AS key", "id", "if(id BETWEEN 100 AND 199, 10L << 20, 1) AS size")
+    sequences = Sequences.of(rows, ["key"], ["id"], n_bytes=F.col("size"))
+    segments = plain.groups(rows_of(sequences.rows.orderBy("id").select(SEGMENT, "size")), itemgetter(0))
+    assert list(segments) == sorted(segments) and max(segments) < sequences.n_segments
+    assert all(sum(size for _, size in segment[:-1]) <= 16 << 20 for segment in segments.values())
+
+
+def test_the_runs_on_one_path_are_spread_without_a_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, 0)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    requests = session.range(3000, numPartitions=1).selectExpr(
+        "'OK' AS status", "'a' AS path", "id AS limit_bytes", "1L AS limit_items", "true AS include_header"
+    )
+    runs = runs_by_file(requests, sized(session.sql("SELECT 'a' AS path, sequence(1, 1000) AS sizes")))
+    per_task = [n for _, n in runs.groupBy(F.spark_partition_id()).agg(F.sum(F.size("ways"))).collect()]
+    assert sum(per_task) == 3000 and max(per_task) <= 3000 / 4 and runs.count() < 100
+
+
+def test_summaries_stay_small_at_a_limit_of_gigabytes(spark, monkeypatch):
+    summaries, summarize = [], Sequences.summaries
+    monkeypatch.setattr(Sequences, "summaries", lambda *given: summaries.append(summarize(*given)) or summaries[-1])
+    records = Sequences.of(spark.range(600_000), [], ["id"])
+    packed = pack(records, F.lit(4096), Limits.of(1, "GB").budget()).groupBy("part_id").count()
+    assert_rows(packed, [(0, 1 << 18), (1, 1 << 18), (2, 600_000 - (1 << 19))])
+    assert [table.agg(F.max(F.length("_summary"))).first()[0] for table in summaries] == [40]
+
+
+def test_old_places_are_dropped_before_any_shuffle(spark, as_if_large):
+    rows = spark.range(600, numPartitions=2).selectExpr("nullif(id % 3, 0) AS key", "id div 12 AS at")
+    places = last_places(rows, ["key"], ["at"], 4)
+    assert_rows(places, [(key, at) for key in (None, 1, 2) for at in [*range(21, 25), *range(46, 50)]])
+    assert "Exchange" not in places._jdf.queryExecution().executedPlan().toString()

@@ -1,14 +1,18 @@
 """What the plans read and move, and where intermediate data is kept."""
 
+import re
 from contextvars import Context
 from types import SimpleNamespace
 
 import pytest
 
 from slicewright.scratch import materialize, scratch_folder, scratch_scope
+from slicewright.sources.files import FileSet, Listing
+from slicewright.sources.schemas import TABLES
+from slicewright.sources.uploads import current_contents, distinct_contents
 from slicewright.standard import standard_queries
-from slicewright.storage import OwnFolder
-from tests.compare import local
+from slicewright.storage import OwnFolder, TaskFiles
+from tests.compare import local, put
 
 
 @pytest.mark.parametrize(
@@ -48,3 +52,40 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_folder_that_was_there_before_is_never_owned(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("choose", [distinct_contents, current_contents])
+def test_only_repeated_uploads_have_their_content_shuffled(spark, choose):
+    rows = [(n, None, f"{n}", f"{n}", 1, None, "upload", b"x") for n in [0, *range(500), 0]]
+    chosen = choose(spark.createDataFrame(rows, TABLES["uploads"]))
+    assert len(chosen.collect()) == 500
+    plan = spark._jvm.PythonSQLUtils.explainString(chosen._jdf.queryExecution(), "formatted")
+    assert re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", plan) in (["1"], ["2"])
+
+
+def test_the_tasks_for_files_follow_their_bytes(spark, tmp_path):
+    with (tmp_path / "sparse").open("wb") as file:
+        file.truncate(1 << 40)
+    assert FileSet.at(spark, str(tmp_path)).n_tasks >= 8192
+
+
+def test_folders_are_listed_level_by_level(spark, tmp_path):
+    names = [f"only/{n}/file" for n in range(40)]
+    for name in names:
+        put(tmp_path / name, "x")
+    files = Listing.of(spark, str(tmp_path)).entries.where("kind = 'file'")
+    found = dict(files.selectExpr("name", "spark_partition_id()").collect())
+    assert sorted(found) == sorted(names) and len(set(found.values())) > 1
+
+
+def test_tasks_take_the_storage_settings_of_the_session(spark, monkeypatch):
+    session = spark.newSession()
+    # The endpoints and the key are made up for the test.
+    settings = {"endpoint": "a.invalid", "bucket.drop.endpoint": "b.invalid", "access.key": "made-up"}
+    for name, value in settings.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    monkeypatch.setattr("pyarrow.fs.S3FileSystem", dict, raising=False)
+    expected = {"scheme": "https", "endpoint_override": "b.invalid", "access_key": "made-up"}
+    assert TaskFiles.of(session).resolve("s3a://drop/in/a.csv") == (expected, "drop/in/a.csv")
+    with pytest.raises(ValueError, match="schemes"):
+        FileSet.at(session, "ftp://files.invalid/a.csv")

@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut, repeated, stopped and replayed."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from slicewright.sinks.tables import read_published
@@ -50,7 +51,6 @@ def test_stops_and_replays_change_nothing(spark, tmp_path, monkeypatch, name):
     module, table = STREAMS[name]
     feed, rows = Feed(spark, tmp_path, table), awkward.rows_by_table(seed=2)[table]
     monkeypatch.setattr(module, "scratch_folder", lambda *_: feed.target)
-    monkeypatch.setattr("slicewright.sinks.tables.COMPACT_EVERY", 2)
     for delivery in rows[::3], rows[1::3] + rows[::6]:
         feed.deliver(delivery)
         QUERIES[name](spark, str(feed.tables))
@@ -80,13 +80,12 @@ def test_a_file_is_released_once_as_soon_as_it_is_whole(spark, tmp_path):
     feed = Feed(spark, tmp_path, "transfer_calls")
     calls = [("s", n, None, step, "a", "QQ") for n, step in enumerate(["start", "chunk", "chunk", "end"])]
     released = []
-    for delivery in [calls[3], calls[0], calls[2]], [calls[1]], calls:
+    for delivery in [calls[3], calls[0], calls[2]], [calls[1]], [*calls, ("s", 4, None, "end", None, None)]:
         feed.deliver(delivery)
         transfers.reassemble(feed.stream, feed.target).awaitTermination()
         locations = rows_of(transfers.released_sessions(spark, feed.target).select("location"))
         released.append([local(location).read_bytes() for (location,) in locations])
     assert released == [[], [b"AA"], [b"AA"]]
-    assert read_published(spark, feed.target, "waiting").isEmpty()
 
 
 def test_an_upload_is_handed_over_again_if_the_next_step_fails(spark, tmp_path):
@@ -98,22 +97,54 @@ def test_an_upload_is_handed_over_again_if_the_next_step_fails(spark, tmp_path):
         if len(handed) == 1:
             raise OSError("the next step is down")
 
+    uploads.listen(feed.stream, feed.target).awaitTermination()
     with pytest.raises(Exception, match="the next step is down"):
-        uploads.listen(feed.stream, feed.target, next_step).awaitTermination()
-    assert uploads.upload_events(spark, feed.target).isEmpty()
-    uploads.listen(feed.stream, feed.target, next_step).awaitTermination()
+        uploads.hand_over(spark, feed.target, next_step).awaitTermination()
+    for _ in range(2):
+        uploads.hand_over(spark, feed.target, next_step).awaitTermination()
     assert handed == [[("in/a", b"abc")]] * 2
     assert_rows(uploads.upload_events(spark, feed.target).select("size", "n_bytes"), [(9, 3)])
 
 
 def test_a_real_folder_can_be_read_and_watched(spark, tmp_path):
     folder, target = tmp_path / "drop [1] é", str(tmp_path / "events")
-    files = {"a.csv": b"h\n1\n", "in/受注 100%.bin": b"\xff"}
-    for name, content in files.items():
-        put(folder / name, content)
+    first = {"a.csv": b"h\n1\n", "empty": b"", "_x": b"1", "a/b/c/d/.受注 100%": b"\xff"}
+    for files in first, {"a.csv": b"h\n2\n"}, {}:
+        for name, content in files.items():
+            put(folder / name, content)
         uploads.listen(read_folder(spark, str(folder), watch=True), target).awaitTermination()
-    for found in uploads.upload_events(spark, target), read_folder(spark, str(folder)):
-        assert_rows(
-            found.select("path", "filename", "size", "event", "content"),
-            [(name, name.split("/")[-1], len(data), "upload", data) for name, data in files.items()],
-        )
+
+    def assert_uploads(found, files) -> None:
+        expected = [(name, name.split("/")[-1], len(data), "upload", data) for name, data in files]
+        assert_rows(found.select("path", "filename", "size", "event", "content"), expected)
+
+    assert_uploads(uploads.upload_events(spark, target), [*first.items(), ("a.csv", b"h\n2\n")])
+    assert_uploads(read_folder(spark, str(folder)), {**first, "a.csv": b"h\n2\n"}.items())
+
+
+def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, "uploads")
+    for n in range(30):
+        feed.deliver([(2 * n + i, None, path, path, 1, None, "upload", b"x") for i, path in enumerate(["same", f"{n}"])])
+    with monkeypatch.context() as patched:
+        patched.delattr("slicewright.sinks.batches.matching")
+        uploads.maintain_catalog(feed.stream, feed.target).awaitTermination()
+    assert [len(pq.read_table(f"{feed.target}/batch={n}/rows")) for n in range(30)] == [2] * 30
+    counts = uploads.catalog_table(spark, feed.target).read().groupBy("n_versions").count()
+    assert_rows(counts, [(1, 30), (30, 1)])
+
+
+def test_a_release_reads_only_the_files_with_its_own_calls(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "transfer_calls")
+    feed.target = str(tmp_path / "a b+é")
+
+    def deliver(*calls: tuple) -> set:
+        feed.deliver([(session, n, None, step, "a", "QQ") for session, n, step in calls])
+        transfers.reassemble(feed.stream, feed.target).awaitTermination()
+        return set(local(feed.target).glob("calls/rows/*.parquet"))
+
+    own = deliver(("slow", 0, "start"), ("slow", 1, "chunk"))
+    for unrelated in deliver(("abandoned", 0, "start")) - own:
+        unrelated.write_bytes(b"")
+    deliver(("slow", 2, "end"))
+    assert_rows(transfers.released_sessions(spark, feed.target).select("session_id", "n_bytes"), [("slow", 1)])
