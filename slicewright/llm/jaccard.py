@@ -24,9 +24,9 @@ from slicewright.llm.arrays import as_binary, as_lists, changes, mixed, offsets_
 from slicewright.llm.frequencies import Features, map_with_counts
 from slicewright.llm.groups import with_keeper
 from slicewright.llm.rows import KEY, beside, keyed
-from slicewright.llm.tasks import bounded, share_count
+from slicewright.llm.tasks import share_count
 from slicewright.llm.words import Words
-from slicewright.operators.batches import Batches
+from slicewright.operators.batches import Batches, bounded
 from slicewright.operators.components import component_labels
 from slicewright.operators.lookup import lookup, sized
 from slicewright.scratch import materialize, measured
@@ -86,9 +86,9 @@ class ShingleJoin:
         self._postings = materialize(self._shared_postings())
         joined = self._nodes.drop("prefix").join(self._postings.select("x.node").distinct(), "node", "semi")
         joined = sized(joined.select("node", "size", "suffix", "first.doc_id", "first.text_key"))
-        self._suffixes = joined._replace(rows=joined.rows.select("node", F.struct("size", "suffix")))
-        texts = lookup(keyed(docs), joined._replace(rows=joined.rows.select(*KEY, "node")), KEY, "inner")
-        self._texts = sized(texts.select("node", "text"), materialize)
+        self._suffixes = joined.select("node", F.struct("size", "suffix"))
+        texts = lookup(keyed(docs), joined.select(*KEY, "node"), KEY, "inner")
+        self._texts = sized(texts.select("node", "text").dropDuplicates(["node"]), materialize)
 
     def groups(self) -> DataFrame:
         """Per document: ``KEY``, ``n_shingles``, ``component_id``, ``set_id`` and ``kept``.
@@ -128,7 +128,7 @@ class ShingleJoin:
         links = self._verified(self._pairs_across(self._postings.withColumn("label", F.col("x.node"))))
         ids = sized(self._nodes.select("node", "first.doc_id"))
         for end in "ab":
-            links = lookup(links, ids._replace(rows=ids.rows.toDF(end, f"id_{end}")), [end])
+            links = lookup(links, ids.named(end, f"id_{end}"), [end])
         return links.select(
             F.least("id_a", "id_b").alias("set_id"),
             F.greatest("id_a", "id_b").alias("other_set_id"),
@@ -189,7 +189,7 @@ class ShingleJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` that link. Texts move only for those that pass the suffix filter."""
         for end, name in zip("ab", "xy"):
-            pairs = lookup(pairs, self._suffixes._replace(rows=self._suffixes.rows.toDF(end, name)), [end])
+            pairs = lookup(pairs, self._suffixes.named(end, name), [end])
         size, other_size = F.col("x.size"), F.col("y.size")
         in_both = F.zip_with("x.suffix", "y.suffix", lambda m, n: F.least(m, n))
         most_in_common = F.aggregate(in_both, F.lit(0).cast("long"), lambda total, n: total + n)
@@ -200,7 +200,7 @@ class ShingleJoin:
 
         pairs = pairs.repartition(share_count(pairs.sparkSession, found["n_shingles"], _SHINGLES_PER_TASK), "a", "b")
         for end in "ab":
-            pairs = lookup(pairs, self._texts._replace(rows=self._texts.rows.toDF(end, f"text_{end}")), [end])
+            pairs = lookup(pairs, self._texts.named(end, f"text_{end}"), [end])
         overlaps = pairs.mapInArrow(partial(_overlaps, self._similarity.width), _OVERLAP)
         return overlaps.where(100 * F.col("n_common") >= self._similarity.percent * F.col("n_either"))
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from slicewright.llm.arrays import as_binary, offsets_of, owners
 from slicewright.llm.genetic import Island
 from slicewright.llm.rows import keyed
-from slicewright.llm.tasks import arrow_schema, bounded, share_count
+from slicewright.llm.tasks import arrow_schema, share_count
 from slicewright.llm.tokenizing import BATCH_BYTES, shared_tokenizer, with_end
-from slicewright.operators.batches import Batches, extended
+from slicewright.operators.batches import Batches, bounded, extended
 from slicewright.operators.sequences import Sequences
 from slicewright.scratch import materialize, measured
 

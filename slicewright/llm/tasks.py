@@ -2,18 +2,15 @@
 
 import math
 from collections.abc import Callable
-from itertools import pairwise
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slicewright.operators.batches import Batches, extended, with_columns
+from slicewright.operators.batches import Batches, bounded, extended, with_columns
 
 # What a row costs besides its text, so that many empty rows also count as work.
 _ROW_BYTES = 32
@@ -23,16 +20,6 @@ def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
-def bounded(batches: Batches, column: str, limit: int) -> Batches:
-    """Slices in which ``column`` holds at most ``limit`` bytes or elements, plus one row."""
-    for batch in filter(len, batches):
-        measure = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
-        sizes = measure(batch[column]).fill_null(0).to_numpy()
-        slice_of_row = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
-        for start, end in pairwise([0, *np.flatnonzero(np.diff(slice_of_row)) + 1, len(batch)]):
-            yield batch.slice(start, end - start)
-
-
 def map_column(
     rows: DataFrame, column: str, kernel: Callable[[pa.Array], dict], fields: str, limit: int = 2 << 20
 ) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from slicewright.llm.arrays import as_lists
 from slicewright.llm.rows import KEY, keyed
-from slicewright.llm.tasks import arrow_schema, bounded, share_count, total_bytes
+from slicewright.llm.tasks import arrow_schema, share_count, total_bytes
 from slicewright.llm.tokenizing import BATCH_BYTES, shared_tokenizer, with_end
-from slicewright.operators.batches import Batches
+from slicewright.operators.batches import Batches, bounded
 from slicewright.operators.lookup import lookup
 from slicewright.operators.sequences import Sequences
 from slicewright.session import segment_rows

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from slicewright.llm.arrays import as_lists, flat_values, offsets_of, owners
 from slicewright.llm.block_max import BlockMaxIndex, Sparse
 from slicewright.llm.rows import keyed, without
-from slicewright.llm.tasks import bounded, map_column, per_worker
+from slicewright.llm.tasks import map_column, per_worker
 from slicewright.llm.terms import OTHER, counted, folded_words, spellings, term_counts, tf_idf
-from slicewright.operators.batches import Batches
+from slicewright.operators.batches import Batches, bounded
 from slicewright.scratch import materialize, measured
 
 THRESHOLD = 0.3
