@@ -52,6 +52,20 @@ def csv_body_partitions(files: DataFrame, limits: Limits) -> DataFrame:
     )
 
 
+def csv_body_sizes(files: DataFrame, limits: Limits) -> DataFrame:
+    """``csv_body_partitions`` with ``n_bytes`` and ``n_filled_lines`` for text, from line sizes alone."""
+    keys, header_size = files.drop("content").columns, F.col("header_size")
+    runs = as_csv_runs(as_text(files)).select(*keys, "header_size", "sizes")
+    # Spans are summed per partition, so a span of 1 for each line that isn't empty counts those.
+    runs = runs.withColumn("spans", F.transform("sizes", lambda size: (size > 1).cast("int")))
+    return cut_runs(Sequences(runs, keys), limits.budget(reserved=header_size)).select(
+        *keys,
+        "part_id",
+        (F.col("n_bytes") + header_size).alias("n_bytes"),
+        (F.col("span_bytes") + (header_size > 1).cast("long")).alias("n_filled_lines"),
+    )
+
+
 def compact_csv_files(files: DataFrame, target: str, limits: Limits) -> DataFrame:
     """Merge files ``path, content`` that share a header, in path order, into bounded files.
 
@@ -96,11 +110,7 @@ def scan_lines(spark: SparkSession, tables: str) -> DataFrame:
 def csv_partition_report(spark: SparkSession, tables: str) -> DataFrame:
     """The size and non-empty lines of each 1 KB partition of every uploaded CSV file."""
     files = distinct_contents(_uploaded(spark, tables, "csv"))
-    return _as_report(
-        csv_body_partitions(files, Limits.of(1, "KB")),
-        byte_count("text").alias("n_bytes"),
-        F.regexp_count("text", F.lit("[^\n]+")).cast("long").alias("n_filled_lines"),
-    )
+    return _as_report(csv_body_sizes(files, Limits.of(1, "KB")), "n_bytes", "n_filled_lines")
 
 
 def json_partition_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -94,8 +94,8 @@ def test_pieces_of_json_give_the_elements_of_the_whole(text, data):
     if found("end"):
         for item_no, edges in plain.groups(sum(found("edges"), []), itemgetter("item_no")).items():
             raw = [edge["raw"] for edge in edges]
-            streamed = data.draw(st.booleans())
-            findings.append(streamed_element(raw, item_no, True) if streamed else joined_element(b"".join(raw), item_no))
+            either = streamed_element(raw, item_no, True), joined_element(b"".join(raw), item_no)
+            findings.append(either[data.draw(st.booleans())])
 
     status, elements, n_bytes = plain.json_array(text)
     assert (status == "INVALID_PARAMETER") == bool(found("stray") or not found("opens"))

@@ -125,7 +125,8 @@ def test_a_real_folder_can_be_read_and_watched(spark, tmp_path):
 def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path, "uploads")
     for n in range(30):
-        feed.deliver([(2 * n + i, None, path, path, 1, None, "upload", b"x") for i, path in enumerate(["same", f"{n}"])])
+        paths = enumerate(["same", f"{n}"], 2 * n)
+        feed.deliver([(upload_id, None, path, path, 1, None, "upload", b"x") for upload_id, path in paths])
     with monkeypatch.context() as patched:
         patched.delattr("slicewright.sinks.batches.matching")
         uploads.maintain_catalog(feed.stream, feed.target).awaitTermination()
