@@ -67,10 +67,13 @@ def map_with_counts(
         return pa.table(columns)
 
     def finish(block: pa.Table, totals: pa.Table) -> pa.Table:
-        counts, _ = _unpacked(totals.sort_by("bucket")["counts"])
-        return pa.table(work(block, find(block["text"]), counts), schema=schema)
+        features, (counts, _) = find(block["text"]), _unpacked(totals.sort_by("bucket")["counts"])
+        if len(counts) != len(features.hashes):
+            raise RuntimeError("the input gave other rows when it was read again")
+        return pa.table(work(block, features, counts), schema=schema)
 
-    number = F.pmod(F.xxhash64(*rows.drop("text").columns), F.lit(n_blocks))
+    # The task that a row comes from spreads even the copies of one whole row.
+    number = F.pmod(F.xxhash64(*rows.drop("text").columns, F.spark_partition_id()), F.lit(n_blocks))
     blocks = rows.withColumn("block", number).repartition(n_tasks, "block").groupBy("block")
     totals = (
         blocks.applyInArrow(tally, "block long, bucket long, counts binary, keys binary")

@@ -55,7 +55,9 @@ def write_tokens(
 
     texts = keyed(docs)
     n_shards = share_count(spark, total_bytes(texts, "text"), shard_bytes)
-    ordered = texts.repartitionByRange(n_shards, *KEY).sortWithinPartitions(*KEY)
+    # The copies of one whole row may be cut between shards, by the task that they come from.
+    ranged = texts.withColumn("task", F.spark_partition_id()).repartitionByRange(n_shards, *KEY, "task")
+    ordered = ranged.sortWithinPartitions(*KEY).select("doc_id", "text")
     options = {
         "compression": "zstd",
         "orc.stripe.size": stripe_bytes,
