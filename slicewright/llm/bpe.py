@@ -18,6 +18,16 @@ from slicewright.llm.transducer import Transducer, Utf8Stream
 # The pieces that are encoded separately: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that are newer than Unicode 16. Encoders of rank files split by that version, to
+# which these code points are unassigned, and so other marks.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 _IDS_PER_STEP = 4096
 
 
@@ -30,7 +40,7 @@ class Codec:
         spelling = {rank: token for token, rank in ranks.items()}
         self._spelling = pa.array([spelling.get(rank) for rank in range(max(spelling) + 1)], pa.large_binary())
         self._transducer = Transducer(ranks)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = _splitter().findall
         self._cache = WordCache(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -85,7 +95,12 @@ def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
         return {"ids": as_binary(values.astype("<u4"), offsets), "decoded": codec().decode(ids)}
 
     texts = keyed(docs).drop("text_key")
-    return map_column(texts, "text", both_ways, "ids binary, decoded string", BATCH_BYTES)
+    return map_column(texts, "text", both_ways, "ids binary, decoded string")
+
+
+def _splitter() -> regex.Pattern:
+    newer = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16)
+    return regex.compile(regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{newer}]]", SPLIT_PATTERN), regex.V1)
 
 
 def _shared_codec(rows: DataFrame, rank_file: str) -> Callable[[], Codec]:

@@ -61,6 +61,13 @@ def test_batches_encode_as_the_library_does(path, texts):
     assert encoder(path).encode(pa.array(texts)).to_pylist() == list(map(library(path), texts))
 
 
+@pytest.mark.parametrize("path", [TOKENIZER, RANKS])
+def test_characters_of_every_script_split_as_in_the_library(path):
+    codes = [*range(0x3100), *range(0x3100, 0xD800, 37), *range(0xE000, 0x41000, 37)]
+    texts = [f"a{chr(code)}'s {chr(code)}\n\nb" for code in codes]
+    assert encoder(path).encode(pa.array(texts)).to_pylist() == list(map(library(path), texts))
+
+
 def test_a_full_word_cache_evicts_and_stays_right():
     small = WordCache(library(), max_bytes=2000)
     for seed in range(5):
