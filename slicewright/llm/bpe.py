@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from slicewright.llm.arrays import as_binary, flat_bytes, flat_values
 from slicewright.llm.rows import keyed
 from slicewright.llm.tasks import map_column, per_worker
-from slicewright.llm.tokenizing import BATCH_BYTES, WordCache
+from slicewright.llm.tokenizing import decoded, id_lists
 from slicewright.llm.transducer import Transducer, Utf8Stream
+from slicewright.llm.word_cache import WordCache
 
 # The pieces that are encoded separately: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,7 +42,7 @@ class Codec:
         self._spelling = pa.array([spelling.get(rank) for rank in range(max(spelling) + 1)], pa.large_binary())
         self._transducer = Transducer(ranks)
         self._split = _splitter().findall
-        self._cache = WordCache(self._encode_word)
+        self._cache = WordCache(lambda words: id_lists(map(self._encode_word, decoded(words))))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return self._cache.encode(texts)
@@ -71,7 +72,7 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     """One row per document: ``doc_id`` and ``ids``. A null or empty text has no ids."""
     codec = _shared_codec(docs, rank_file)
     texts = keyed(docs).drop("text_key")
-    return map_column(texts, "text", lambda column: {"ids": codec().encode(column)}, "ids array<int>", BATCH_BYTES)
+    return map_column(texts, "text", lambda column: {"ids": codec().encode(column)}, "ids array<int>")
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:

@@ -17,7 +17,7 @@ from slicewright.llm.arrays import as_binary, offsets_of, owners
 from slicewright.llm.genetic import Island
 from slicewright.llm.rows import keyed
 from slicewright.llm.tasks import arrow_schema, share_count
-from slicewright.llm.tokenizing import BATCH_BYTES, shared_tokenizer, with_end
+from slicewright.llm.tokenizing import shared_tokenizer, with_end
 from slicewright.operators.batches import Batches, bounded, extended
 from slicewright.operators.sequences import Sequences
 from slicewright.scratch import materialize, measured
@@ -48,7 +48,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     tokenizer, schema = shared_tokenizer(docs.sparkSession, tokenizer_file), arrow_schema(_PIECES)
 
     def cut(batches: Batches) -> Batches:
-        for batch in bounded(batches, "text", BATCH_BYTES):
+        for batch in bounded(batches, "text"):
             ids, offsets = with_end(tokenizer().encode(batch["text"]), end_id)
             n_ids = np.diff(offsets)
             firsts = offsets_of(-(-n_ids // capacity))

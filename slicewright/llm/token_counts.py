@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slicewright.llm.rows import KEY, keyed
 from slicewright.llm.tasks import map_column, share_count
-from slicewright.llm.tokenizing import BATCH_BYTES, shared_tokenizer
+from slicewright.llm.tokenizing import shared_tokenizer
 from slicewright.operators.batches import flat_map_rows
 from slicewright.operators.lookup import lookup
 from slicewright.scratch import materialize, measured
@@ -44,7 +44,7 @@ def count_tokens(
     def count_whole(column: pa.Array) -> dict:
         return {"n_tokens": tokenizer().encode(column).value_lengths()}
 
-    short = map_column(texts.where(~is_long).drop("text_key"), "text", count_whole, "n_tokens long", BATCH_BYTES)
+    short = map_column(texts.where(~is_long).drop("text_key"), "text", count_whole, "n_tokens long")
     short = short.withColumn("n_chunks", F.lit(1).cast("long"))
     pending = long = texts.where(is_long)
     long_rows, left = measured(long.drop("text"), materialize, n_bytes=F.sum("n_bytes"))

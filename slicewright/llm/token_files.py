@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from slicewright.llm.arrays import as_lists
 from slicewright.llm.rows import KEY, keyed
 from slicewright.llm.tasks import arrow_schema, share_count, total_bytes
-from slicewright.llm.tokenizing import BATCH_BYTES, shared_tokenizer, with_end
+from slicewright.llm.tokenizing import shared_tokenizer, with_end
 from slicewright.operators.batches import Batches, bounded
 from slicewright.operators.lookup import lookup
 from slicewright.operators.sequences import Sequences
@@ -47,7 +47,7 @@ def write_tokens(
 
     def encode_shard(batches: Batches) -> Batches:
         written = 0
-        for batch in bounded(batches, "text", BATCH_BYTES):
+        for batch in bounded(batches, "text"):
             ids, offsets = with_end(tokenizer().encode(batch["text"]), end_id)
             found = [written + offsets[:-1], np.diff(offsets), as_lists(ids, offsets)]
             yield pa.record_batch([batch["doc_id"], batch["shard"], *found], schema=schema)

@@ -4,8 +4,9 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,23 +17,18 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from slicewright.llm.arrays import as_binary, as_lists, flat_bytes, flat_values, offsets_of
+from slicewright.llm.arrays import as_lists, flat_bytes, flat_values, offsets_of
 from slicewright.llm.tasks import per_worker
-from slicewright.llm.words import is_space
+from slicewright.llm.word_cache import WordCache
 
-# Bytes of text that are encoded at once. Larger batches repeat more of their words.
-BATCH_BYTES = 6 << 20
-
-_CACHE_BYTES = 48 << 20
-_SCAN_BYTES = 1 << 17
-_CUT_MARKS = ".,;:"
 # More characters than a split pattern reads beyond the end of its match.
 _PATTERN_LOOKAHEAD = 4
 # A word of Latin or Cyrillic letters, which the byte-level split pattern leaves whole.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+\z"
 # Byte-level vocabularies spell the bytes that are no visible Latin-1 characters from U+0100 on.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = [0x100 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b for b in range(256)]
+_BYTE_SPELLING = np.arange(256, dtype="<u2")
+_BYTE_SPELLING[_INVISIBLE_BYTES] = 0x100 + np.arange(len(_INVISIBLE_BYTES))
 
 
 def tokenizer_path(name: str) -> str:
@@ -59,54 +55,6 @@ def with_end(ids: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(values, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-class WordCache:
-    """Encodes texts as the sum of their words, for the split pattern of byte-level BPE.
-
-    No match of that pattern runs from another character into white space or from a letter into
-    punctuation, and none looks back. So a text can be cut there, and the parts encoded alone.
-    """
-
-    def __init__(self, encode_word: Callable[[str], list[int]], max_bytes: int = _CACHE_BYTES):
-        self._encode_word, self._max_bytes = encode_word, max_bytes
-        self._words, self._ids, self._hits = pa.array([], pa.large_binary()), id_lists([]), np.zeros(0, np.int32)
-        # By their last two bytes: the white space outside ASCII, after which no cut is made.
-        self._ends_space = np.zeros(1 << 16, bool)
-        for space in filter(str.isspace, map(chr, range(0x80, 0x3001))):
-            self._ends_space[int.from_bytes(space.encode()[-2:])] = True
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(texts)
-        edges = np.sort(np.concatenate([*self._cuts(data), offsets]), kind="stable")
-        words = as_binary(data, edges).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(edges, offsets)])
-
-    def _cuts(self, data: np.ndarray) -> Iterator[np.ndarray]:
-        for start in range(0, len(data), _SCAN_BYTES):
-            part = data[start : start + _SCAN_BYTES + 2]
-            space, letter = is_space(part), (part | 0x20) - np.uint8(ord("a")) < 26
-            mark = reduce(np.logical_or, (part == ord(mark) for mark in _CUT_MARKS))
-            cuts = np.flatnonzero(space[2:] & ~space[1:-1] | mark[2:] & letter[1:-1])
-            before = part[cuts].astype(np.uint16) << 8 | part[1:][cuts]
-            yield cuts[~self._ends_space[before]] + (start + 2)
-
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        slots = np.full(len(words), -1)
-        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
-
-        self._ids = pa.concat_arrays([self._ids, id_lists(map(self._encode_word, decoded(new)))])
-        self._words = pa.concat_arrays([self._words, new])
-        self._hits = np.append(self._hits + (places >= 0), np.zeros(len(new), np.int32))
-        ids = self._ids.take(slots)
-        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            kept = np.sort(np.argsort(-self._hits)[: len(self._words) // 2])
-            self._words, self._ids, self._hits = self._words.take(kept), self._ids.take(kept), self._hits[kept]
-        return ids
-
-
 class Boundaries(NamedTuple):
     """Where a tokenizer starts afresh in a text, in characters, and the tokens before each place."""
 
@@ -131,7 +79,7 @@ class JsonTokenizer:
         specials = [len(token["content"]) for token in config["added_tokens"]]
         self.margin = max(specials, default=0) + _PATTERN_LOOKAHEAD
         self._model = self._library.model
-        self._cache = WordCache(self._encode_word) if _splits_into_words(config) else None
+        self._cache = WordCache(self._encode_words) if _splits_into_words(config) else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return self._cache.encode(texts) if self._cache else id_lists(map(self._encode_text, decoded(texts)))
@@ -143,11 +91,16 @@ class JsonTokenizer:
         places = [encoding.token_to_chars(first)[0] for first in firsts.tolist()]
         return Boundaries(np.array(places, np.int64), firsts, len(encoding))
 
-    def _encode_word(self, word: str) -> list[int]:
-        if not _PLAIN_WORD.fullmatch(word):
-            return self._encode_text(word)
-        spelled = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
-        return [token.id for token in self._model.tokenize(spelled)]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words need no splitting, so they go straight to the library's model."""
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD).to_numpy(False)
+        data, offsets = flat_bytes(words.filter(is_plain))
+        spelled = _BYTE_SPELLING[data].tobytes().decode("utf-16-le")
+        tokens = [self._model.tokenize(spelled[start:end]) for start, end in pairwise(offsets.tolist())]
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int32)
+        others = id_lists(map(self._encode_text, decoded(words.filter(~is_plain))))
+        both = pa.concat_arrays([others, as_lists(ids, offsets_of(np.fromiter(map(len, tokens), int)))])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     def _encode_text(self, text: str) -> list[int]:
         return self._library.encode(text, add_special_tokens=False).ids
@@ -189,7 +142,7 @@ def _splits_into_words(config: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not config["model"].get("dropout")
         and not any(token["rstrip"] or token["single_word"] for token in config["added_tokens"])
-        and all(re.fullmatch(rf"<[^\s{_CUT_MARKS}]*>", token["content"]) for token in config["added_tokens"])
+        and all(re.fullmatch("<[A-Za-z_|]*>", token["content"]) for token in config["added_tokens"])
     )
 
 

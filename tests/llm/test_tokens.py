@@ -22,8 +22,9 @@ from tokenizers import Tokenizer
 from slicewright.llm import bpe, queries
 from slicewright.llm.token_counts import count_tokens
 from slicewright.llm.token_files import read_tokens, write_tokens
-from slicewright.llm.tokenizing import JsonTokenizer, WordCache, tokenizer_path
+from slicewright.llm.tokenizing import JsonTokenizer, decoded, id_lists, tokenizer_path
 from slicewright.llm.transducer import Transducer, Utf8Stream, merged
+from slicewright.llm.word_cache import WordCache
 from tests.compare import assert_rows
 from tests.llm.corpus import AWKWARD_TEXTS, awkward_rows, documents, prose, stored_rows
 
@@ -69,7 +70,7 @@ def test_characters_of_every_script_split_as_in_the_library(path):
 
 
 def test_a_full_word_cache_evicts_and_stays_right():
-    small = WordCache(library(), max_bytes=2000)
+    small = WordCache(lambda words: id_lists(map(library(), decoded(words))), slot_bits=8)
     for seed in range(5):
         assert small.encode(pa.array([prose(seed, 300)])).to_pylist() == [library()(prose(seed, 300))]
 
