@@ -42,10 +42,10 @@ class Codec:
         self._spelling = pa.array([spelling.get(rank) for rank in range(max(spelling) + 1)], pa.large_binary())
         self._transducer = Transducer(ranks)
         self._split = _splitter().findall
-        self._cache = WordCache(lambda words: id_lists(map(self._encode_word, decoded(words))))
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self._cache.encode(texts)
+        return self._cache.encode(texts, lambda words: id_lists(map(self._encode_word, decoded(words))))
 
     def decode(self, ids: pa.Array) -> list[str]:
         values, offsets = flat_values(ids)

@@ -24,7 +24,7 @@ from slicewright.llm.arrays import as_binary, as_lists, changes, mixed, offsets_
 from slicewright.llm.frequencies import Features, map_with_counts
 from slicewright.llm.groups import with_keeper
 from slicewright.llm.rows import KEY, beside, keyed
-from slicewright.llm.tasks import share_count
+from slicewright.llm.tasks import map_batches, share_count
 from slicewright.llm.words import Words
 from slicewright.operators.batches import Batches, bounded
 from slicewright.operators.components import component_labels
@@ -201,7 +201,7 @@ class ShingleJoin:
         pairs = pairs.repartition(share_count(pairs.sparkSession, found["n_shingles"], _SHINGLES_PER_TASK), "a", "b")
         for end in "ab":
             pairs = lookup(pairs, self._texts.named(end, f"text_{end}"), [end])
-        overlaps = pairs.mapInArrow(partial(_overlaps, self._similarity.width), _OVERLAP)
+        overlaps = map_batches(pairs, partial(_overlaps, self._similarity.width), _OVERLAP)
         return overlaps.where(100 * F.col("n_common") >= self._similarity.percent * F.col("n_either"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from slicewright.llm.arrays import as_binary, offsets_of, owners
 from slicewright.llm.genetic import Island
 from slicewright.llm.rows import keyed
-from slicewright.llm.tasks import arrow_schema, share_count
+from slicewright.llm.tasks import arrow_schema, map_batches, share_count
 from slicewright.llm.tokenizing import shared_tokenizer, with_end
 from slicewright.operators.batches import Batches, bounded, extended
 from slicewright.operators.sequences import Sequences
@@ -59,7 +59,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
             cells = as_binary(ids.astype("<u4"), offsets_of(end - start))
             yield pa.record_batch([batch["doc_id"].take(doc), piece, start, end - start, cells], schema=schema)
 
-    return keyed(docs).drop("text_key").mapInArrow(cut, _PIECES)
+    return map_batches(keyed(docs).drop("text_key"), cut, _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:

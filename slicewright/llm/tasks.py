@@ -14,12 +14,30 @@ from slicewright.operators.batches import Batches, bounded, extended, with_colum
 
 # What a row costs besides its text, so that many empty rows also count as work.
 _ROW_BYTES = 32
+_TRANSFER, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
+def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with little memory outside the heap.
+
+    Spark sends up to 64 MB at once, and holds several copies of that on both sides. So the session
+    gets a smaller batch size, unless it has one. Workers outlive tasks, so they return what they freed.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_TRANSFER, None) is None:
+        conf.set(_TRANSFER, _TRANSFER_BYTES)
+
+    def run(batches: Batches) -> Batches:
+        yield from kernel(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_column(
     rows: DataFrame, column: str, kernel: Callable[[pa.Array], dict], fields: str, limit: int = 2 << 20
 ) -> DataFrame:
@@ -31,7 +49,7 @@ def map_column(
             found = pa.record_batch(kernel(batch[column]), schema=added)
             yield with_columns(batch.drop_columns(column), dict(zip(added.names, found.columns)))
 
-    return rows.mapInArrow(run, extended(rows.drop(column), fields))
+    return map_batches(rows, run, extended(rows.drop(column), fields))
 
 
 def per_worker(spark: SparkSession, source: Any, build: Callable[[Any], Any]) -> Callable[[], Any]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slicewright.llm.arrays import as_lists
 from slicewright.llm.rows import KEY, keyed
-from slicewright.llm.tasks import arrow_schema, share_count, total_bytes
+from slicewright.llm.tasks import arrow_schema, map_batches, share_count, total_bytes
 from slicewright.llm.tokenizing import shared_tokenizer, with_end
 from slicewright.operators.batches import Batches, bounded
 from slicewright.operators.lookup import lookup
@@ -65,7 +65,7 @@ def write_tokens(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    encoded = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode_shard, _TOKENS)
+    encoded = map_batches(ordered.withColumn("shard", F.spark_partition_id()), encode_shard, _TOKENS)
     encoded.write.options(**options).orc(f"{folder}/tokens")
 
     totals = _table(spark, folder, "tokens", _TOKENS).groupBy("shard").agg(

@@ -79,10 +79,12 @@ class JsonTokenizer:
         specials = [len(token["content"]) for token in config["added_tokens"]]
         self.margin = max(specials, default=0) + _PATTERN_LOOKAHEAD
         self._model = self._library.model
-        self._cache = WordCache(self._encode_words) if _splits_into_words(config) else None
+        self._cache = WordCache() if _splits_into_words(config) else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self._cache.encode(texts) if self._cache else id_lists(map(self._encode_text, decoded(texts)))
+        if self._cache:
+            return self._cache.encode(texts, self._encode_words)
+        return id_lists(map(self._encode_text, decoded(texts)))
 
     def boundaries(self, text: str) -> Boundaries:
         """The starts of the pre-tokenizer's pieces, which no merge crosses."""

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from slicewright.llm.arrays import as_lists, flat_values, offsets_of, owners
 from slicewright.llm.block_max import BlockMaxIndex, Sparse
 from slicewright.llm.rows import keyed, without
-from slicewright.llm.tasks import map_column, per_worker
+from slicewright.llm.tasks import map_batches, map_column, per_worker
 from slicewright.llm.terms import OTHER, counted, folded_words, spellings, term_counts, tf_idf
 from slicewright.operators.batches import Batches, bounded
 from slicewright.scratch import materialize, measured
 
 THRESHOLD = 0.3
 
-_BATCH_BYTES = 4 << 20
 # A term is chosen if its likelihood-ratio statistic and its ratio of rates are at least so high.
 _MIN_SIGNIFICANCE = 15.0
 _MIN_LIFT = 10.0
@@ -83,7 +82,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     A text without words, or without any example near it, scores 0.
     """
     scorer = per_worker(docs.sparkSession, tuple(model), lambda fields: _Scorer(Model(*fields)))
-    return map_column(_texts(docs), "text", lambda texts: scorer().score(texts), _SCORES, _BATCH_BYTES)
+    return map_column(_texts(docs), "text", lambda texts: scorer().score(texts), _SCORES)
 
 
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
@@ -139,7 +138,7 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, bounds: Boun
         return []
 
     def tally(batches: Batches) -> Batches:
-        for batch in bounded(batches, "text", _BATCH_BYTES):
+        for batch in bounded(batches, "text"):
             words, is_toxic = folded_words(batch["text"]), batch["toxic"].to_numpy(False)
             for terms in map(pa.Array.dictionary_encode, spellings(words)):
                 found = counted(owners(words.offsets), terms.indices.to_numpy()[words.ids], len(batch))
@@ -153,7 +152,7 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, bounds: Boun
     cells += [(clean, n_clean * rate), (n_clean - clean, n_clean * (1 - rate))]
     g = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
     chosen = (
-        examples.mapInArrow(tally, "term string, toxic long, clean long")
+        map_batches(examples, tally, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic * n_clean >= _MIN_LIFT * clean * n_toxic) & (g >= _MIN_SIGNIFICANCE))
@@ -168,13 +167,13 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: list[str]) -> np.ndarray:
 
     def tally(batches: Batches) -> Batches:
         frequencies = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in bounded(batches, "text", _BATCH_BYTES):
+        for batch in bounded(batches, "text"):
             np.add.at(frequencies, term_counts(batch["text"], vocabulary).terms, 1)
             frequencies[-1] += len(batch)
         yield pa.record_batch({"term": np.flatnonzero(frequencies), "n": frequencies[frequencies > 0]})
 
     frequencies = np.zeros(len(vocabulary) + 1)
-    tallies = _texts(docs).select("text").mapInArrow(tally, "term long, n long")
+    tallies = map_batches(_texts(docs).select("text"), tally, "term long, n long")
     for term, n in tallies.groupBy("term").sum("n").collect():
         frequencies[term] = n
     return np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
@@ -187,7 +186,7 @@ def _counted_examples(examples: DataFrame, vocabulary: list[str], max_postings:
         terms, counts, offsets = term_counts(texts, vocabulary)
         return {"terms": as_lists(terms, offsets), "counts": as_lists(counts, offsets)}
 
-    rows = map_column(examples, "text", count, "terms array<long>, counts array<long>", _BATCH_BYTES)
+    rows = map_column(examples, "text", count, "terms array<long>, counts array<long>")
     rows = materialize(rows.where(F.size("terms") > 0)).withColumn("turn", F.xxhash64("doc_id"))
     sizes = rows.select("turn", F.size("terms").alias("size")).toArrow().sort_by("turn")
     n_fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_postings, side="right")

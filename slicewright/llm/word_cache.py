@@ -15,6 +15,8 @@ _IDS_PER_SLOT = 8
 # Work is done in steps that fit the processor's caches.
 _STEP_BYTES, _STEP_WORDS = 1 << 17, 1 << 15
 
+Encoder = Callable[[pa.Array], pa.Array]
+
 
 class WordCache:
     """A table of fixed size from words to their ids, for the split pattern of byte-level BPE.
@@ -24,8 +26,8 @@ class WordCache:
     places, and ``encode_words`` given just the parts that the table lacks.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], slot_bits: int = 21):
-        self._encode_words, self._shift = encode_words, 64 - slot_bits
+    def __init__(self, slot_bits: int = 21):
+        self._shift = 64 - slot_bits
         # Per slot a word, and in one integer: where its ids start, how many they are, and its length.
         self._slots = np.zeros((1 << slot_bits, 4), np.int64)
         self._ids, self._n_ids = np.zeros(_IDS_PER_SLOT << slot_bits, np.int32), 0
@@ -34,12 +36,12 @@ class WordCache:
         for space in filter(str.isspace, map(chr, range(0x80, 0x3001))):
             self._ends_space[int.from_bytes(space.encode()[-2:])] = True
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, encode_words: Encoder) -> pa.Array:
         data, offsets = flat_bytes(texts)
         padded = np.append(data, np.zeros(_KEY_BYTES, np.uint8))
         edges = np.sort(np.concatenate([*self._cuts(padded), offsets]), kind="stable")
         steps = (edges[first : first + _STEP_WORDS + 1] for first in range(0, len(edges), _STEP_WORDS))
-        ids, counts = map(np.concatenate, zip(*(self._ids_of(padded, step) for step in steps)))
+        ids, counts = map(np.concatenate, zip(*(self._ids_of(padded, step, encode_words) for step in steps)))
         return as_lists(ids, offsets_of(counts)[np.searchsorted(edges, offsets)])
 
     def _cuts(self, data: np.ndarray) -> Iterator[np.ndarray]:
@@ -52,7 +54,7 @@ class WordCache:
             line_starts = cuts[part[cuts] == ord("\n")] + 1
             yield np.append(cuts, line_starts[letter[line_starts]]) + start
 
-    def _ids_of(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _ids_of(self, data: np.ndarray, edges: np.ndarray, encode_words: Encoder) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words between ``edges``, and how many each has."""
         lengths = np.diff(edges)
         heads = np.ndarray(len(data) - _KEY_BYTES + 1, f"V{_KEY_BYTES}", data, strides=(1,))
@@ -65,7 +67,7 @@ class WordCache:
         starts, counts = packed >> 16, packed >> 8 & 0xFF
 
         words = as_binary(data, edges).take(missing).dictionary_encode()
-        (new_ids, offsets), word = flat_values(self._encode_words(words.dictionary)), words.indices.to_numpy()
+        (new_ids, offsets), word = flat_values(encode_words(words.dictionary)), words.indices.to_numpy()
         starts[missing], counts[missing] = self._n_ids + offsets[word], np.diff(offsets)[word]
         if self._n_ids + len(new_ids) > len(self._ids):
             ids = np.append(self._ids[: self._n_ids], new_ids)

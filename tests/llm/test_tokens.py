@@ -70,9 +70,10 @@ def test_characters_of_every_script_split_as_in_the_library(path):
 
 
 def test_a_full_word_cache_evicts_and_stays_right():
-    small = WordCache(lambda words: id_lists(map(library(), decoded(words))), slot_bits=8)
-    for seed in range(5):
-        assert small.encode(pa.array([prose(seed, 300)])).to_pylist() == [library()(prose(seed, 300))]
+    small = WordCache(slot_bits=7)
+    for text in (prose(seed, 300) for seed in range(5)):
+        ids = small.encode(pa.array([text]), lambda words: id_lists(map(library(), decoded(words))))
+        assert ids.to_pylist() == [library()(text)]
 
 
 @settings(deadline=None, max_examples=300)
