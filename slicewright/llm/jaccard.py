@@ -68,7 +68,7 @@ class Similarity:
 class ShingleJoin:
     """The self-join of ``docs``. Making it runs the jobs that order the sets and index their prefixes.
 
-    Set sizes and the equality of whole sets are judged on 64-bit hashes of the shingles.
+    Set sizes and the equality of whole sets rest on 64-bit hashes of the shingles.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = _TILE_ROWS):

@@ -35,12 +35,12 @@ class Rules:
     max_host_failure_rate: float = 0.5
 
 
-def judge(docs: DataFrame, rules: Rules = Rules(), origin: str = "source") -> DataFrame:
+def assess(docs: DataFrame, rules: Rules = Rules(), origin: str = "source") -> DataFrame:
     """One row per document: ``KEY``, ``MEASURES``, ``base_failed``, ``kept`` and its host's figures.
 
     ``origin`` names a column of URLs or host names. A document is kept unless it fails the base
     rules or its host's shrunk failure rate is too high. A null text has no words and fails. A
-    document with a null or blank origin has no host and is judged alone. Repeated rows each count.
+    document with a null or blank origin has no host and is assessed alone. Repeated rows each count.
     """
     fields = ", ".join(f"{name} long" for name in MEASURES)
     counted = map_column(keyed(docs, host_of(origin).alias("host")), "text", measure, fields)
@@ -48,14 +48,14 @@ def judge(docs: DataFrame, rules: Rules = Rules(), origin: str = "source") -> Da
     failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_percent * n_words)
     counted = materialize(counted.withColumn("base_failed", failed))
 
-    judged = lookup(counted, host_rates(counted), ["host"])
+    assessed = lookup(counted, host_rates(counted), ["host"])
     host_failed = F.coalesce(F.col("host_rate") > rules.max_host_failure_rate, F.lit(False))
-    return judged.withColumns({"host_failed": host_failed, "kept": ~F.col("base_failed") & ~host_failed})
+    return assessed.withColumns({"host_failed": host_failed, "kept": ~F.col("base_failed") & ~host_failed})
 
 
 def drop_low_quality(docs: DataFrame, rules: Rules = Rules(), origin: str = "source") -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps."""
-    return without(docs, judge(docs, rules, origin).where(~F.col("kept")), host=host_of(origin))
+    """The rows of ``docs`` that ``assess`` keeps."""
+    return without(docs, assess(docs, rules, origin).where(~F.col("kept")), host=host_of(origin))
 
 
 def host_of(origin: str) -> Column:

@@ -33,8 +33,8 @@ END_ID = 2
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Measure every document, and keep those that pass the base rules and come from a sound host."""
-    judged = quality.judge(read_table(spark, tables, "documents"))
-    return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept", "host", "host_rate")
+    assessed = quality.assess(read_table(spark, tables, "documents"))
+    return assessed.select("doc_id", *quality.MEASURES, "base_failed", "kept", "host", "host_rate")
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

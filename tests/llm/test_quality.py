@@ -24,7 +24,7 @@ def test_awkward_rows_match_sql(spark, tmp_path):
     rows = awkward_rows(prose(1, 49), prose(1, 50), half_repeated, "a a a", "a a a a", prose(3, 3000))
     docs = documents(spark, rows)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    assert_matches_sql(quality.judge(docs).select(BASE_COLUMNS), MEASURES_SQL, str(tmp_path))
+    assert_matches_sql(quality.assess(docs).select(BASE_COLUMNS), MEASURES_SQL, str(tmp_path))
 
 
 def test_a_large_bad_host_is_rejected_and_a_small_unlucky_one_is_not(spark, either_scale):
