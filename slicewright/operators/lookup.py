@@ -12,7 +12,7 @@ from slicewright.session import broadcast_bytes, segment_bytes, segment_rows, ta
 
 # Bounds the broadcast list of salted keys. Any other key holds under 0.01% of the work and joins unsalted.
 _SALTED_KEYS = 10_000
-# A key's share of an evenly loaded task. Several salts per task keep chance collisions harmless.
+# Each salt takes this fraction of an even task's load, so that chance collisions are harmless.
 _SALTS_PER_TASK = 8
 
 
@@ -73,6 +73,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     load = F.greatest(n_rows / segment_rows(spark), n_rows / segment_bytes(spark) * F.max("n_bytes"))
     loads, found = measured(
         demand.union(supply).groupBy("_hash").agg(load.alias("load"), n_rows.alias("n_rows")),
+        lambda keys: checkpoint(keys.where(F.col("n_rows") > 1)),
         total=F.sum("load"),
     )
     n_tasks = task_count(spark, (found["total"] or 0) * segment_bytes(spark))

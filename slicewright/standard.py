@@ -32,13 +32,13 @@ def standard_queries() -> dict[str, Query]:
 
 
 def sql_of(query: Query) -> str | None:
-    """The statement in ``sql/<name>.sql`` beside a query's module, if there is one.
-
-    ``{{name}}`` in it stands for the common table expressions in ``plans/sql/name.sql``.
-    """
+    """The statement in ``sql/<name>.sql`` beside a query's module, if there is one."""
     path = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
+    return read_sql(path) if path.exists() else None
+
+
+def read_sql(path: Path) -> str:
+    """A statement in which ``{{name}}`` stands for the common table expressions in ``plans/sql/name.sql``."""
 
     def shared(name: re.Match) -> str:
         return (_SHARED_SQL / f"{name[1]}.sql").read_text(encoding="utf-8").strip()

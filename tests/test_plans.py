@@ -6,9 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from slicewright.operators.lookup import lookup, sized
+from slicewright.plans.partitioning.csv_lines import headers
 from slicewright.scratch import materialize, scratch_folder, scratch_scope
 from slicewright.sources.files import FileSet, Listing
 from slicewright.sources.schemas import TABLES
+from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import current_contents, distinct_contents
 from slicewright.standard import standard_queries
 from slicewright.storage import OwnFolder, TaskFiles
@@ -63,6 +66,26 @@ def test_only_repeated_uploads_have_their_content_shuffled(spark, choose):
     assert re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", plan) in (["1"], ["2"])
 
 
+def test_first_lines_are_picked_before_any_text_is_sorted(spark, sample_tables):
+    plan = headers(read_table(spark, sample_tables, "csv_lines"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Sort") < plan.index("BroadcastHashJoin")
+
+
+def test_a_measured_table_is_not_stored_again(spark, monkeypatch):
+    table = sized(spark.range(3))
+    monkeypatch.delattr("slicewright.operators.lookup.measured")
+    assert lookup(spark.range(5), table, ["id"], how="inner").count() == 3
+
+
+def test_whole_files_are_read_a_few_at_a_time_unless_the_session_says_otherwise(spark, sample_tables):
+    session, setting = spark.newSession(), "spark.sql.parquet.columnarReaderBatchSize"
+    read_table(session, sample_tables, "uploads")
+    assert session.conf.get(setting) == "32"
+    session.conf.set(setting, 100)
+    read_table(session, sample_tables, "uploads")
+    assert session.conf.get(setting) == "100"
+
+
 def test_the_tasks_for_files_follow_their_bytes(spark, tmp_path):
     with (tmp_path / "sparse").open("wb") as file:
         file.truncate(1 << 40)
