@@ -41,7 +41,7 @@ class Codec:
         spelling = {rank: token for token, rank in ranks.items()}
         self._spelling = pa.array([spelling.get(rank) for rank in range(max(spelling) + 1)], pa.large_binary())
         self._transducer = Transducer(ranks)
-        self._split = _splitter().findall
+        self._split = regex.compile(_pattern_for_unicode_16(), regex.V1).findall
         self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -99,9 +99,9 @@ def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
     return map_column(texts, "text", both_ways, "ids binary, decoded string")
 
 
-def _splitter() -> regex.Pattern:
+def _pattern_for_unicode_16() -> str:
     newer = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16)
-    return regex.compile(regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{newer}]]", SPLIT_PATTERN), regex.V1)
+    return regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{newer}]]", SPLIT_PATTERN)
 
 
 def _shared_codec(rows: DataFrame, rank_file: str) -> Callable[[], Codec]:
