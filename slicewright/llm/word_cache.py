@@ -5,15 +5,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from slicewright.llm.arrays import as_binary, as_lists, flat_bytes, flat_values, mixed, offsets_of, ranges
+from slicewright.llm.arrays import as_binary, as_lists, flat_bytes, flat_values, offsets_of, ranges
 from slicewright.llm.words import is_space
 
 # The longest word that is remembered, as three 64-bit integers.
 _KEY_BYTES = 24
 _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * np.uint8(0xFF)).view(np.int64)
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _IDS_PER_SLOT = 8
 # Work is done in steps that fit the processor's caches.
-_STEP_BYTES, _STEP_WORDS = 1 << 17, 1 << 15
+_STEP_BYTES, _STEP_WORDS = 1 << 17, 1 << 14
 
 Encoder = Callable[[pa.Array], pa.Array]
 
@@ -49,7 +50,9 @@ class WordCache:
             part = data[start : start + _STEP_BYTES + 3]
             space, letter = is_space(part), (part | 0x20) - np.uint8(ord("a")) < 26
             mark = (part >= ord("!")) & (part <= ord(";"))
-            cuts = np.flatnonzero(space[2:-1] & ~space[1:-2] | mark[2:-1] & letter[1:-2]) + 2
+            # The characters from U+00C0 to U+00FF are letters too, but for the signs × and ÷.
+            after_letter = letter[1:-2] | (part[:-3] == 0xC3) & (part[1:-2] | 0x20 != 0xB7)
+            cuts = np.flatnonzero(space[2:-1] & ~space[1:-2] | mark[2:-1] & after_letter) + 2
             cuts = cuts[~self._ends_space[part[cuts - 2].astype(np.uint16) << 8 | part[cuts - 1]]]
             line_starts = cuts[part[cuts] == ord("\n")] + 1
             yield np.append(cuts, line_starts[letter[line_starts]]) + start
@@ -60,10 +63,13 @@ class WordCache:
         heads = np.ndarray(len(data) - _KEY_BYTES + 1, f"V{_KEY_BYTES}", data, strides=(1,))
         keys = heads[edges[:-1]].view(np.int64).reshape(-1, 3) & _KEY_MASKS.take(lengths, axis=0, mode="clip")
         a, b, c = keys.view(np.uint64).T
-        slots = (mixed(a + b * np.uint64(1_000_003) + c * np.uint64(998_244_353)) >> self._shift).view(np.int64)
-        *stored, packed = self._slots.take(slots, axis=0).T
-        differences = stored[0] ^ keys[:, 0] | stored[1] ^ keys[:, 1] | stored[2] ^ keys[:, 2]
-        missing = np.flatnonzero(differences | packed & 0xFF ^ lengths)
+        slots = (a * _FACTORS[0] + b * _FACTORS[1] + c * _FACTORS[2] >> self._shift).view(np.int64)
+        packed, found = self._probe(slots, keys, lengths)
+        # A word whose slot is taken goes to the one beside it, so early and frequent words mostly stay.
+        moved = np.flatnonzero(~found & (packed != 0))
+        slots[moved] ^= 1
+        packed[moved], found[moved] = self._probe(slots[moved], keys[moved], lengths[moved])
+        missing = np.flatnonzero(~found)
         starts, counts = packed >> 16, packed >> 8 & 0xFF
 
         words = as_binary(data, edges).take(missing).dictionary_encode()
@@ -79,3 +85,8 @@ class WordCache:
         new = missing[lengths[missing] <= _KEY_BYTES]
         self._slots[slots[new]] = np.column_stack([keys[new], starts[new] << 16 | counts[new] << 8 | lengths[new]])
         return self._ids[ranges(starts, counts)], counts
+
+    def _probe(self, slots: np.ndarray, keys: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last integer of each slot, and whether the slot holds the word."""
+        a, b, c, packed = self._slots.take(slots, axis=0).T
+        return packed.copy(), (a ^ keys[:, 0] | b ^ keys[:, 1] | c ^ keys[:, 2] | packed & 0xFF ^ lengths) == 0
