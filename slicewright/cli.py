@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slicewright.operators.limits import UNIT_BYTES
 from slicewright.plans.drop_folder.catalog import browse, count_lines
 from slicewright.plans.drop_folder.concat import concat_files
+from slicewright.plans.drop_folder.transfers import serve_downloads
 from slicewright.plans.logs.files import list_log_files, search, tail
 from slicewright.plans.logs.parsing import ingest_logs
 from slicewright.plans.partitioning.csv_files import partition_csv
@@ -18,6 +19,7 @@ from slicewright.scratch import scratch_scope
 from slicewright.session import build_session
 from slicewright.sinks.tables import publish_table
 from slicewright.standard import standard_queries
+from slicewright.streaming.uploads import upload_events, watch_folder
 
 
 def _partition_csv(spark: SparkSession, **options) -> DataFrame:
@@ -46,6 +48,17 @@ def _ingest_logs(spark: SparkSession, **options) -> DataFrame:
     return ingest_logs(spark, **options).accepted
 
 
+def _download(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    """Answer requests for files of a folder with JSON responses."""
+    return serve_downloads(spark.createDataFrame(zip(paths), "path string"), folder)
+
+
+def _watch(spark: SparkSession, folder: str, target: str, **options) -> DataFrame:
+    """Record an event for every file that arrives in a folder or is overwritten."""
+    watch_folder(spark, folder, target, **options).awaitTermination()
+    return upload_events(spark, target).select("look_no", "path", "event", "size", "sha256", "error")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slicewright")
     parser.add_argument("--out", help="publish the whole result as a Parquet table in this folder")
@@ -74,6 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     command("count-lines", count_lines, "source+", summary="Count the bytes and lines of files.")
     command("count-items", _count_items, "source+")
     command("browse", browse, "folder", summary="List a folder, subfolders first.")
+    command("download", _download, "folder", "paths+")
+    options = command("watch", _watch, "folder", "target")
+    options.add_argument("--interval", help="such as '1 minute' (default: look once)")
 
     command("list-logs", list_log_files, "source", summary="List a folder's log files by name.")
     command("ingest-logs", _ingest_logs, "source+", "target")

@@ -55,5 +55,17 @@ def safe_segments(path: Column) -> Column:
 
 def fitted(relative: Column, folder: str) -> Column:
     """``relative``, or a stand-in if it would be too long a path below ``folder``."""
-    room = _MAX_PATH_BYTES - len(f"{folder.removeprefix('file:')}/".encode())
-    return F.when(F.octet_length(relative) > room, F.concat(F.lit("%p"), sha256(relative))).otherwise(relative)
+    return F.when(_is_too_long(relative, folder), F.concat(F.lit("%p"), sha256(relative))).otherwise(relative)
+
+
+def is_plain(path: Column, folder: str) -> Column:
+    """Whether ``path``, taken literally, can name something below ``folder`` and nothing outside it."""
+
+    def is_name(segment: Column) -> Column:
+        return ~segment.isin("", ".", "..") & (F.octet_length(segment) <= _MAX_SEGMENT_BYTES)
+
+    return F.forall(F.split(path, "/"), is_name) & ~path.contains("\0") & ~_is_too_long(path, folder)
+
+
+def _is_too_long(relative: Column, folder: str) -> Column:
+    return F.octet_length(relative) > _MAX_PATH_BYTES - len(f"{folder.removeprefix('file:')}/".encode())

@@ -5,22 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.functions.binary import byte_count, chunks_of, is_base64, sha256, to_base64
-from slicewright.functions.paths import ancestors, base_name, confined, fitted, safe_segment, safe_segments
+from slicewright.functions.json_text import number_literal, object_literal, string_literal
+from slicewright.functions.paths import ancestors, base_name, fitted, is_plain, safe_segment, safe_segments
 from slicewright.operators.limits import require_positive
 from slicewright.operators.sequences import Sequences
-from slicewright.scratch import materialize, scratch_folder, write_table
+from slicewright.scratch import materialize, measured, scratch_folder, write_table
 from slicewright.session import task_count
 from slicewright.sinks.files import write_unbounded_files
 from slicewright.sinks.tables import Load, publish_table
 from slicewright.sinks.versions import new_version
-from slicewright.sources.files import FileSet, Paths, ranges_of, read_ranges, with_files
+from slicewright.sources.files import OPEN_COST_BYTES, FileSet, Paths, ranges_of, read_ranges, with_files
 from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import at_paths, current_contents, distinct_contents
-from slicewright.status import IS_DIRECTORY, NOT_FOUND, OK
+from slicewright.status import IO_OPERATION_FAILED, IS_DIRECTORY, NOT_FOUND, OK
 from slicewright.storage import TaskFiles, qualified, reachable
 
 CHUNK_BYTES = 10 << 20
 
+# A row holds under 2 GiB, and base64 takes a third more than the file.
+_MAX_WHOLE_BYTES = 1 << 30
+
 
 def download_files(paths: DataFrame, uploads: DataFrame) -> DataFrame:
     """Each distinct ``path`` as ``name``, ``n_bytes`` and base64 ``content``, or with an error."""
@@ -47,26 +51,69 @@ def download_files(paths: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def download_real_files(paths: DataFrame, root: str) -> DataFrame:
-    """``download_files`` from the real folder ``root``, which no ``path`` can lead out of."""
-    root = reachable(paths.sparkSession, root)
+    """``download_files`` from the real folder ``root``.
+
+    A ``path`` is taken literally below it, so one with an empty, ``.`` or ``..`` segment isn't found.
+    A file that can't be read, or that no row could hold, is ``IO_OPERATION_FAILED`` with an ``error``;
+    ``chunk_real_files`` takes any size. The paths are looked up first, so that the number of tasks
+    that read them follows their bytes.
+    """
+    spark = paths.sparkSession
+    root = reachable(spark, root)
+
+    def look_up(files: TaskFiles, row: dict) -> list[dict]:
+        if not row["is_plain"]:
+            return [{**row, "status": NOT_FOUND}]
+        try:
+            info = files.info(f"{root}/{row['path']}")
+        except OSError as error:
+            return [{**row, "status": IO_OPERATION_FAILED, "error": str(error)}]
+        status = {fs.FileType.File: OK, fs.FileType.Directory: IS_DIRECTORY}.get(info.type, NOT_FOUND)
+        return [{**row, "status": status, "n_bytes": info.size}]
 
     def fetch(files: TaskFiles, row: dict) -> list[dict]:
-        location = f"{root}/{row['relative']}"
-        system, path = files.resolve(location)
-        kind = system.get_file_info(path).type
-        if kind != fs.FileType.File:
-            return [{**row, "status": IS_DIRECTORY if kind == fs.FileType.Directory else NOT_FOUND}]
-        return [{**row, "status": OK, "content": b"".join(files.chunks(location))}]
+        if row["status"] != OK:
+            return [row]
+        try:
+            if row["n_bytes"] > _MAX_WHOLE_BYTES:
+                raise OSError(f"File too large for one response, download it in chunks: {row['path']}")
+            return [{**row, "content": b"".join(files.chunks(f"{root}/{row['path']}"))}]
+        except OSError as error:
+            return [{**row, "status": IO_OPERATION_FAILED, "error": str(error)}]
 
     wanted = paths.select("path").where(F.col("path").isNotNull()).distinct()
-    wanted = wanted.withColumn("relative", confined(F.col("path"), root)).repartition(task_count(paths.sparkSession))
-    return with_files(wanted, fetch, "path string, status string, content binary").select(
+    wanted = wanted.withColumn("is_plain", is_plain(F.col("path"), root)).repartition(task_count(spark))
+    outcome = "path string, status string, error string"
+    found, size = measured(
+        with_files(wanted, look_up, f"{outcome}, n_bytes bigint"), n_bytes=F.sum(F.col("n_bytes") + OPEN_COST_BYTES)
+    )
+    spread = found.repartition(task_count(spark, size["n_bytes"] or 0))
+    return with_files(spread, fetch, f"{outcome}, content binary").select(
         "path",
         "status",
         F.when(F.col("status") == OK, base_name(F.col("path"))).alias("name"),
         byte_count("content").alias("n_bytes"),
         to_base64("content").alias("content"),
+        "error",
+    )
+
+
+def serve_downloads(paths: DataFrame, root: str) -> DataFrame:
+    """Each distinct ``path`` with its ``status`` below ``root`` and the JSON ``response`` that callers receive."""
+    status = F.col("status")
+    file = object_literal(
+        name=string_literal(F.col("name")),
+        size=number_literal(F.col("n_bytes")),
+        content=F.concat(F.lit('"'), "content", F.lit('"')),
+    )
+    reason = (
+        F.when(status == IS_DIRECTORY, F.concat(F.lit("Path is a directory: "), "path"))
+        .when(status == NOT_FOUND, F.concat(F.lit("File not found: "), "path"))
+        .otherwise(F.col("error"))
     )
+    response = F.when(status == OK, file).otherwise(object_literal(error=string_literal(F.col("reason"))))
+    answers = download_real_files(paths, root).withColumn("reason", reason)
+    return answers.select("path", "status", response.alias("response"))
 
 
 def chunk_files(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

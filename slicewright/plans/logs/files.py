@@ -123,13 +123,22 @@ def answer_requests(
 
 
 def render_listings(spark: SparkSession, source: DataFrame | str, log_dir: str = "logs") -> DataFrame:
-    """Every node's files as the JSON document that callers receive. A real folder always gets one."""
+    """Every node's files as the JSON document that callers receive.
+
+    A real folder always gets one: without files if it is missing, and only an error if it can't be listed.
+    """
+    try:
+        listing = list_log_files(spark, source)
+    except OSError as error:
+        unknown = (F.lit(None).cast("long").alias(name) for name in ("node_id", "n_files"))
+        response = object_literal(error=string_literal(F.lit(str(error))))
+        return spark.range(1).select(*unknown, response.alias("response"))
     file = object_literal(
         name=string_literal(F.col("file_name")),
         size=number_literal(F.col("n_bytes")),
         lastModified=F.col("last_modified_ms").cast("string"),
     )
-    files = list_log_files(spark, source).select("node_id", "pos", file.alias("file"))
+    files = listing.select("node_id", "pos", file.alias("file"))
     if not isinstance(source, DataFrame):
         files, log_dir = files.unionByName(spark.range(1).select(), allowMissingColumns=True), source
     listed = array_literal(concat_ordered("file", "pos", ","))

@@ -31,14 +31,15 @@ from slicewright.storage import READ_BYTES, TaskFiles, reachable, status_of
 
 Paths = str | Sequence[str]
 
+# Opening a file or listing a folder takes about as long as reading this much.
+OPEN_COST_BYTES = 1 << 16
+
 _LINE_END = re.compile(rb"\r\n?|\n")
 _LOOK_AHEAD_BYTES = 1 << 14
 _MAX_BLOCKS_PER_SEGMENT = 16
-_STREAM_LEVELS = 3
-# Opening a file or listing a folder takes about as long as reading this much.
-_OPEN_COST_BYTES = 1 << 16
+_STREAM_LEVELS = 6
 _KINDS = {fs.FileType.File: "file", fs.FileType.Directory: "folder", fs.FileType.NotFound: "missing"}
-_ENTRY = "name string, location string, kind string, n_bytes bigint, modified_ms bigint"
+_ENTRY = "name string, location string, kind string, n_bytes bigint, modified_ms bigint, error string"
 _TEXT = "file string, start bigint, text string"
 
 
@@ -51,10 +52,19 @@ def with_files(
 
 
 def _below(files: TaskFiles, folder: dict, recursive: bool = False) -> Iterator[dict]:
-    system, path = files.resolve(folder["location"])
-    for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive)):
-        relative = posixpath.relpath(info.path, path)
+    try:
+        found = files.below(folder["location"], recursive)
+    except OSError as error:
+        if not recursive:
+            yield {**folder, "kind": "unreadable", "error": str(error)}
+            return
+        # One subfolder may be the cause, so the others are listed without it.
+        for entry in _below(files, folder):
+            yield from _below(files, entry, recursive) if entry["kind"] == "folder" else [entry]
+        return
+    for relative, info in found:
         yield {
+            **folder,
             "name": posixpath.join(folder["name"], relative),
             "location": posixpath.join(folder["location"], relative),
             "kind": _KINDS.get(info.type, "other"),
@@ -91,7 +101,10 @@ class Listing(NamedTuple):
 
     @classmethod
     def of(cls, spark: SparkSession, paths: Paths, *, recursive: bool = True) -> Self:
-        """Look up ``paths`` at once, and have tasks list the folders among them, level by level."""
+        """Look up ``paths`` at once, and have tasks list the folders among them, level by level.
+
+        Raises ``OSError`` if a folder can't be listed.
+        """
         locations = sorted({reachable(spark, p) for p in ([paths] if isinstance(paths, str) else paths)})
         shared = len(posixpath.commonprefix(locations).rpartition("/")[0])
         given = [_given_entry(spark, location[shared:].lstrip("/"), location) for location in locations]
@@ -104,7 +117,7 @@ class Listing(NamedTuple):
         folders, n_folders = roots and _as_entries(spark, roots), len(roots)
         while n_folders:
             if n_folders > 1:
-                folders = folders.repartition(min(n_folders, task_count(spark, n_folders * _OPEN_COST_BYTES)))
+                folders = folders.repartition(min(n_folders, task_count(spark, n_folders * OPEN_COST_BYTES)))
             entries, found = measured(
                 with_files(folders, _below, _ENTRY),
                 n_entries=F.count("*"),
@@ -112,12 +125,15 @@ class Listing(NamedTuple):
                 largest=F.zeroifnull(F.max("n_bytes")),
                 missing=F.min(F.when(F.col("kind") == "missing", F.col("location"))),
                 n_folders=F.count_if((F.col("kind") == "folder") & F.lit(recursive)),
+                error=F.min("error"),
             )
+            if (error := found.pop("error")) is not None:
+                raise OSError(error)
             folders, n_folders = entries.where(F.col("kind") == "folder"), found.pop("n_folders")
             levels.append(cls(entries, **found))
 
         entries, counts, totals, largest, missing = zip(*levels)
-        entries = reduce(DataFrame.union, entries)
+        entries = reduce(DataFrame.union, entries).drop("error")
         # One given path may lie below another.
         entries = entries.dropDuplicates(["location"]) if roots and len(given) > 1 else entries
         return cls(entries, sum(counts), sum(totals), max(largest), next(filter(None, missing), None))
@@ -126,7 +142,7 @@ class Listing(NamedTuple):
         """How many tasks it takes to read all of the files."""
         spark = self.entries.sparkSession
         n_blocks = max(self.n_entries + self.n_bytes // segment_bytes(spark), 1)
-        return min(n_blocks, task_count(spark, self.n_bytes + self.n_entries * _OPEN_COST_BYTES))
+        return min(n_blocks, task_count(spark, self.n_bytes + self.n_entries * OPEN_COST_BYTES))
 
 
 def list_paths(spark: SparkSession, paths: Paths, *, recursive: bool = True) -> DataFrame:
@@ -137,7 +153,9 @@ def list_paths(spark: SparkSession, paths: Paths, *, recursive: bool = True) ->
 def relist(spark: SparkSession, folder: str) -> DataFrame:
     """A stream in which every batch is a fresh listing of all that is below ``folder``.
 
-    A stream's plan is fixed, so it lists the first levels one by one and what is deeper at once.
+    ``look_no`` numbers the batches. A folder that can't be listed is of the kind ``unreadable``, with
+    its ``error``. A stream's plan is fixed, so it lists the first levels one by one and what is deeper
+    at once.
     """
 
     def descend(recursive: bool, files: TaskFiles, row: dict) -> Iterable[dict]:
@@ -145,10 +163,10 @@ def relist(spark: SparkSession, folder: str) -> DataFrame:
 
     ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
     root = {"name": F.lit(""), "location": F.lit(reachable(spark, folder)), "kind": F.lit("folder")}
-    entries = ticks.withColumns(root).select(*root)
+    entries = ticks.withColumns(root).select(*root, F.col("value").alias("look_no"))
     for level in range(1, _STREAM_LEVELS + 1):
-        entries = with_files(entries, partial(descend, level == _STREAM_LEVELS), _ENTRY)
-        entries = entries.repartition(task_count(spark), "name")
+        spread = entries if level == 1 else entries.repartition(task_count(spark), "name")
+        entries = with_files(spread, partial(descend, level == _STREAM_LEVELS), f"{_ENTRY}, look_no bigint")
     return entries
 
 

@@ -4,6 +4,7 @@ An upload may be delivered more than once. Paths are compared exactly, and a pat
 upload with the greatest ``(uploaded_at, upload_id)``.
 """
 
+import hashlib
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,35 +19,75 @@ from slicewright.sources.files import FileSet, relist, with_files
 from slicewright.storage import TaskFiles
 
 VERSION_ORDER = ["uploaded_at", "upload_id"]
+UNREADABLE = "unreadable"
+MAX_CONTENT_BYTES = 256 << 20
+
+_FILE_VERSION = ["name", "modified_ms", "n_bytes"]
+_FETCHED = "name string, modified_ms bigint, n_bytes bigint, content binary"
 
 
 def read_folder(spark: SparkSession, folder: str, *, watch: bool = False) -> DataFrame:
     """A real folder as uploads, so that every job on uploads runs on it. ``watch`` gives a stream.
 
-    Every file counts, whatever its name and size, so it must be renamed into the folder once it is
-    complete. An upload is a path, time and size, and its id their hash. A stream lists the folder for
-    each batch and reads the uploads that are new, overwritten paths included. It can't see a version
-    that is replaced before its batch has read it. The user isn't known.
+    An upload is a path, time and size, and its id their hash. The user isn't known. Jobs on uploads
+    need every content, so they fail if one can't be read; ``folder_arrivals`` goes on instead.
     """
-    upload_id = F.xxhash64("name", "modified_ms", "n_bytes")
     if watch:
-        files = relist(spark, folder).where(F.col("kind") == "file")
-        files = files.withColumn("upload_id", upload_id).dropDuplicates(["upload_id"])
-    else:
-        found = FileSet.at(spark, folder)
-        files = found.listing.withColumn("upload_id", upload_id).repartition(found.n_tasks)
+        reason = F.coalesce("error", F.concat("location", F.lit(" is too large for a row")))
+        arrivals = folder_arrivals(spark, folder).withColumn("content", F.coalesce("content", F.raise_error(reason)))
+        return arrivals.drop("look_no", "location", "sha256", "error")
 
     def read(storage: TaskFiles, row: dict) -> Iterator[dict]:
-        system, path = storage.resolve(row["location"])
-        now = system.get_file_info(path)
-        if now.is_file and (now.size, now.mtime_ns // 1_000_000) == (row["n_bytes"], row["modified_ms"]):
-            yield {**row, "content": b"".join(storage.chunks(row["location"]))}
-        elif not watch:
+        content = b"".join(storage.chunks(row["location"]))
+        if not _is_as_listed(storage, row):
             raise OSError(f"{row['location']} has changed since it was listed")
+        yield {**row, "content": content}
+
+    found = FileSet.at(spark, folder)
+    return _as_uploads(with_files(found.listing.repartition(found.n_tasks), read, _FETCHED))
+
+
+def folder_arrivals(spark: SparkSession, folder: str, max_content_bytes: int = MAX_CONTENT_BYTES) -> DataFrame:
+    """A stream of the files that are new or overwritten, as uploads with ``look_no, location, sha256``.
 
-    fields = "upload_id bigint, name string, n_bytes bigint, modified_ms bigint, content binary"
-    return with_files(files, read, fields).select(
-        "upload_id",
+    Every file counts, whatever its name and size, so it must be renamed into the folder once it is
+    complete. Each batch lists the folder and reads the files whose path, time and size it hasn't seen.
+    It can't see a version that is replaced before its batch has read it.
+
+    A file over ``max_content_bytes`` is hashed in constant memory and has no ``content``: later steps
+    read it from its ``location``. A file or folder that can't be read has the event ``unreadable`` and
+    an ``error``. Such a file is tried again once its time changes, and a folder at every look.
+    """
+
+    def read(storage: TaskFiles, row: dict) -> Iterator[dict]:
+        if row["error"] is not None:
+            yield row
+            return
+        digest, chunks, fits = hashlib.sha256(), [], row["n_bytes"] <= max_content_bytes
+        try:
+            for chunk in storage.chunks(row["location"]):
+                digest.update(chunk)
+                if fits:
+                    chunks.append(chunk)
+            if _is_as_listed(storage, row):
+                yield {**row, "sha256": digest.hexdigest(), "content": b"".join(chunks) if fits else None}
+        except OSError as error:
+            yield {**row, "error": str(error)}
+
+    new = relist(spark, folder).where(F.col("kind").isin("file", UNREADABLE)).dropDuplicates(_FILE_VERSION)
+    files = with_files(new, read, f"{_FETCHED}, look_no bigint, location string, sha256 string, error string")
+    event = F.when(F.col("error").isNull(), F.col("event")).otherwise(UNREADABLE)
+    return _as_uploads(files, "look_no", "location", "sha256", "error").withColumn("event", event)
+
+
+def _is_as_listed(storage: TaskFiles, row: dict) -> bool:
+    now = storage.info(row["location"])
+    return now.is_file and (now.size, now.mtime_ns // 1_000_000) == (row["n_bytes"], row["modified_ms"])
+
+
+def _as_uploads(files: DataFrame, *more: str) -> DataFrame:
+    return files.select(
+        F.xxhash64(*_FILE_VERSION).alias("upload_id"),
         F.timestamp_millis("modified_ms").alias("uploaded_at"),
         F.col("name").alias("path"),
         base_name(F.col("name")).alias("filename"),
@@ -54,6 +95,7 @@ def read_folder(spark: SparkSession, folder: str, *, watch: bool = False) -> Dat
         F.lit(None).cast("string").alias("username"),
         F.lit("upload").alias("event"),
         "content",
+        *more,
     )
 
 

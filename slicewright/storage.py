@@ -1,5 +1,6 @@
 """File system access: through Hadoop while a job is planned, through Arrow inside tasks."""
 
+import posixpath
 import re
 from collections.abc import Iterator, Mapping
 from typing import Self
@@ -122,6 +123,16 @@ class TaskFiles:
         protocol = "http" if setting("connection.ssl.enabled") == "false" else "https"
         return fs.S3FileSystem(scheme=protocol, **options), authority
 
+    def info(self, location: str) -> fs.FileInfo:
+        system, path = self.resolve(location)
+        return system.get_file_info(path)
+
+    def below(self, location: str, recursive: bool) -> list[tuple[str, fs.FileInfo]]:
+        """The entries of a folder with their paths below it. A missing folder has none."""
+        system, path = self.resolve(location)
+        found = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+        return [(posixpath.relpath(info.path, path), info) for info in found]
+
     def open(self, location: str):
         system, path = self.resolve(location)
         return system.open_input_file(path)

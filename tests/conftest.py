@@ -1,9 +1,11 @@
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from slicewright.scratch import scratch_scope
 from slicewright.session import BROADCAST_BYTES, SEGMENT_BYTES, SEGMENT_ROWS, build_session
+from slicewright.storage import TaskFiles
 from tests import awkward
 
 pytest.register_assert_rewrite("tests.compare")
@@ -51,6 +53,27 @@ def either_scale(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def locked_paths(monkeypatch):
+    """Tasks may neither open nor list what is named ``locked``. Permissions wouldn't stop a superuser."""
+
+    class Guarded(TaskFiles):
+        def open(self, location):
+            if location.endswith("/locked"):
+                raise PermissionError("no access")
+            return super().open(location)
+
+        def below(self, location, recursive):
+            found = super().below(location, recursive)
+            entered = [location, *(info.path for _, info in found if recursive and not info.is_file)]
+            if any(path.endswith("/locked") for path in entered):
+                raise PermissionError("no access")
+            return found
+
+    guarded = SimpleNamespace(of=lambda _: Guarded({}))
+    monkeypatch.setattr("slicewright.sources.files.TaskFiles", guarded)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

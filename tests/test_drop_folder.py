@@ -15,6 +15,7 @@ from slicewright.plans.drop_folder.transfers import (
     download_real_files,
     reassemble_uploads,
     rebuild_files,
+    serve_downloads,
 )
 from slicewright.plans.partitioning.requests import RUN_KEY, run_csv_requests, run_json_requests
 from slicewright.plans.partitioning.uploads import csv_body_partitions
@@ -131,12 +132,30 @@ def test_downloads_from_a_real_folder(spark, tmp_path):
     put(tmp_path / "root/in/_a", b"\xff"), put(tmp_path / "root/empty", b""), put(tmp_path / "outside", b"x")
     paths = [("in/_a",), ("in/_a",), ("empty",), ("in",), ("gone",), ("empty/x",), ("../outside",), (None,)]
     assert_rows(
-        download_real_files(spark.createDataFrame(paths, "path string"), str(tmp_path / "root")),
+        download_real_files(spark.createDataFrame(paths, "path string"), str(tmp_path / "root")).drop("error"),
         [("in/_a", "OK", "_a", 1, "/w=="), ("empty", "OK", "empty", 0, ""), ("in", "IS_DIRECTORY", None, None, None)]
         + [(path, "NOT_FOUND", None, None, None) for path in ("gone", "empty/x", "../outside")],
     )
 
 
+def test_download_responses_take_paths_literally_and_survive_an_unreadable_file(spark, tmp_path, locked_paths):
+    files = {"in/a": b"\xff" * 100, "%": b"", 'in/受注 "1"\t\x1f.csv': b"x", "n" * 255: b"long"}
+    for name, content in {**files, "in/locked": b"x"}.items():
+        put(tmp_path / name, content)
+    missing = ["", "/in/a", "in/", "in//a", "./in/a", "in/../in/a", "IN/A", "in/a/b", "in/a\0", "n" * 256, "d/" * 3000]
+    expected = [
+        (path, "OK", {"name": path.split("/")[-1], "size": len(data), "content": base64.b64encode(data).decode()})
+        for path, data in files.items()
+    ]
+    expected += [(path, "NOT_FOUND", {"error": f"File not found: {path}"}) for path in missing]
+    expected += [("in", "IS_DIRECTORY", {"error": "Path is a directory: in"})]
+    expected += [("in/locked", "IO_OPERATION_FAILED", {"error": "no access"})]
+    requests = spark.createDataFrame([(None,), *[row[:1] for row in expected] * 2], "path string")
+    answers = serve_downloads(requests, str(tmp_path))
+    assert_rows(answers, [(path, status, plain.to_json(response)) for path, status, response in expected])
+    assert serve_downloads(requests.where("path IS NULL"), str(tmp_path)).isEmpty()
+
+
 def test_the_json_run_log_has_every_partition_of_a_request(spark, tmp_path):
     requests = spark.createDataFrame([(1, day(1), "json", "a", "0", None, "2", None)], TABLES["partition_requests"])
     answers = run_json_requests(requests, uploads_of(spark, {"a": b"[1, 22, 333]"}), str(tmp_path))

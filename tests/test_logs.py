@@ -46,6 +46,13 @@ def test_responses_for_empty_and_missing_real_files(spark, log_folder):
     assert_rows(render_listings(spark, missing), [(None, 0, plain.to_json({"logDir": missing, "files": []}))])
 
 
+def test_a_folder_that_cannot_be_listed_gets_an_error_response(spark, tmp_path, locked_paths):
+    put(tmp_path / "locked" / "app.log", "x")
+    assert_rows(render_listings(spark, str(tmp_path / "locked")), [(None, None, '{"error":"no access"}')])
+    with pytest.raises(OSError, match="no access"):
+        tail(spark, str(tmp_path))
+
+
 def test_tail_and_search_of_real_files(spark, log_folder, either_scale):
     assert_rows(tail(spark, log_folder, 6).select("pos", "line"), enumerate(LOG[1:]))
     found = search(spark, f"{log_folder}/app.log", "Error")
