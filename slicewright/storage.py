@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterator, Mapping
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -44,9 +45,12 @@ def reachable(spark: SparkSession, location: str) -> str:
 
 
 def status_of(spark: SparkSession, location: str):
-    """Hadoop's status of a file or folder, or None if there is none."""
+    """Hadoop's status of a file or folder, or None if there is none. Raises ``OSError`` if it is refused."""
     system, path = _hadoop(spark, location)
-    return system.getFileStatus(path) if system.exists(path) else None
+    try:
+        return system.getFileStatus(path) if system.exists(path) else None
+    except Py4JJavaError as error:
+        raise OSError(error.java_exception.getMessage()) from error
 
 
 def literal(location: str) -> str:

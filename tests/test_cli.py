@@ -39,6 +39,8 @@ def test_partitioning_reports_totals_and_keeps_its_files(spark, run, tmp_path):
         ("count-lines {source}", "|a.txt|OK|7|2|"),
         ("count-items {source}", "|a.txt|OK|NULL|2|6|"),
         ("browse {source}", "|a.txt|false|7|0|"),
+        ("download {source} a.txt gone", '|a.txt|OK|{"name":"a.txt","size":7,"content":"WzEsCjJdCg=="}|'),
+        ("watch {source} {target}", "|0|a.txt|upload|7|"),
         ("list-logs {source}", "|a.txt|0|7|"),
         ("tail {source} --lines 1", "|2]|"),
         ("search [ {source}", "|[1,|"),
