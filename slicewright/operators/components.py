@@ -35,15 +35,19 @@ def component_labels(edges: DataFrame, seed: int = 0) -> DataFrame:
     return labelled.select("node", F.coalesce("label", "to").alias("label"))
 
 
+def joined_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each index's least connected index, from the ``roots`` so far and more edges. ``roots`` is used up."""
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _label_in_memory(batches: Batches) -> Batches:
     batches = list(filter(len, batches))
     if not batches:
         return
     ends = pa.concat_arrays(pa.concat_batches(batches).columns).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(root)})
+    roots = joined_roots(np.arange(len(ends.dictionary)), *ends.indices.to_numpy().reshape(2, -1))
+    yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(roots)})
