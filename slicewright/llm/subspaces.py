@@ -12,6 +12,8 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from slicewright.operators.components import joined_roots
+
 # Every sum in a squared distance on this grid stays below 2 ** 24.
 _GRID_SCALE = 1500
 _STRIP_ROWS = 64
@@ -140,9 +142,4 @@ def _links(space: Subspaces, number: int, hosts: Points, guests: Points) -> Iter
 
 
 def _connected(roots: np.ndarray, links: list) -> np.ndarray:
-    a, b = np.hstack([np.zeros((2, 0), int), *links])
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
+    return joined_roots(roots, *np.hstack([np.zeros((2, 0), int), *links]))
