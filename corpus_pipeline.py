@@ -28,8 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and drop documents with nothing left."""
-    return repeats.remove_repeats(docs)
+    """Cut out every passage of over 50 words or of 400 bytes that occurs twice, and drop emptied documents."""
+    return repeats.remove_repeats(docs, n_words=51)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -79,13 +79,25 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES, n_words: int | None = None
+) -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``, and ``n_chars`` updated if it is there.
 
     A character that is partly in a span goes whole, so texts stay valid UTF-8. A document that has
     nothing but white space left goes. Documents without repeats, null texts too, stay as they are.
+
+    With ``n_words``, passages of that many words go too, however few bytes they have. The window is
+    then the least that they can fill, and a maximal span goes if it has ``length`` bytes or ``n_words``
+    runs of bytes between ASCII white space. Repeats that touch or overlap are one span.
     """
     data = F.col("bytes")
+    window = length if n_words is None else min(length, 2 * n_words - 1)
+
+    def is_long(span: Column) -> Column:
+        n_bytes = (span["end"] - span["begin"]).cast("int")
+        passage = F.substring(data, (span["begin"] + 1).cast("int"), n_bytes).cast("string")
+        return (n_bytes >= length) | (F.regexp_count(passage, F.lit(r"\S+")) >= n_words)
 
     def widened(place: Column, step: int) -> Column:
         def continues(n: int) -> Column:
@@ -96,8 +108,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHA
     def on_characters(span: Column) -> Column:
         return F.struct(widened(span["begin"], -1).alias("begin"), widened(span["end"], 1).alias("end"))
 
-    marked = beside(docs, repeated_spans(docs, length, shard_bytes))
+    marked = beside(docs, repeated_spans(docs, window, shard_bytes))
     marked = marked.withColumn("bytes", F.col("row.text").cast("binary"))
+    if window < length:
+        marked = marked.withColumn("spans", F.filter("spans", is_long))
+        marked = marked.withColumn("spans", F.when(F.size("spans") > 0, F.col("spans")))
     marked = marked.withColumn("left", _outside(data, F.transform("spans", on_characters)).cast("string"))
     left = F.col("left")
     row = F.col("row").withField("text", F.coalesce(left, "row.text"))

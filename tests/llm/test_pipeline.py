@@ -1,5 +1,8 @@
 """The stages one after another, on a corpus with one planted case for each."""
 
+import random
+from string import ascii_lowercase
+
 import corpus_pipeline
 from slicewright.scratch import materialize
 from tests.compare import assert_rows, rows_of
@@ -37,5 +40,18 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     count_gapless_sequences(pieces, 1024)
 
 
+def test_repeats_of_over_fifty_words_go_however_short_the_words(spark):
+    def letters(seed: int, n_words: int, width: int) -> str:
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices(ascii_lowercase, k=width)) for _ in range(n_words))
+
+    going = [letters(1, 51, 1), letters(2, 51, 4).replace(" ", "\n"), letters(3, 1, 400)]
+    staying = [letters(4, 50, 1), letters(5, 50, 4), letters(6, 1, 399)]
+    quotes = list(enumerate((marks, passage) for passage in going + staying for marks in ("<{}>", "({})")))
+    docs = documents(spark, [(n, marks.format(passage)) for n, (marks, passage) in quotes])
+    expected = [(n, marks.format("" if passage in going else passage)) for n, (marks, passage) in quotes]
+    assert_rows(corpus_pipeline.remove_repeated_passages(spark, docs, "").select("doc_id", "text"), expected)
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))) == []
