@@ -16,6 +16,8 @@ STEM_LENGTHS = (3, 5, 7)
 OTHER = "<other>"
 # The logarithm flattens counts so much that a book with a few stray terms would look like a rant.
 PIVOT_COUNT = 2000
+# The pivot also fades a rant inside a book, so longer texts are read in windows of so many words too.
+WINDOW_WORDS = 1000
 
 _FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
@@ -44,14 +46,37 @@ def counted(texts: np.ndarray, terms: np.ndarray, n_texts: int) -> Sparse:
 
 def term_counts(texts: pa.Array, vocabulary: list[str]) -> Sparse:
     """How often each text has each term of ``vocabulary``, which begins with ``OTHER``."""
-    words, wanted = folded_words(texts), pa.array(vocabulary)
+    words = folded_words(texts)
+    places, terms = _occurrences(words, vocabulary)
+    return counted(owners(words.offsets)[places], terms, len(texts))
+
+
+def passage_counts(texts: pa.Array, vocabulary: list[str]) -> tuple[Sparse, np.ndarray]:
+    """The term counts of passages, and the offsets that say which passages belong to which text.
+
+    A text's first passage is all of it. Over ``WINDOW_WORDS``, windows follow that cover it and overlap by half.
+    """
+    words, stride = folded_words(texts), WINDOW_WORDS // 2
+    places, terms = _occurrences(words, vocabulary)
+    n_words, text = np.diff(words.offsets), owners(words.offsets)[places]
+    n_windows = np.where(n_words > WINDOW_WORDS, (n_words - 1) // stride, 0)
+    edges, latest = offsets_of(n_windows + 1), (places - words.offsets[text]) // stride
+    pairs = [(edges[text], terms)]
+    for window in (latest - 1, latest):
+        exists = (window >= 0) & (window < n_windows[text])
+        pairs.append((edges[text[exists]] + 1 + window[exists], terms[exists]))
+    return counted(*map(np.concatenate, zip(*pairs)), edges[-1]), edges
+
+
+def _occurrences(words: Words, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For every occurrence of a term, the number of its word and that of the term."""
+    wanted = pa.array(vocabulary)
     table = np.column_stack([pc.index_in(terms, wanted).fill_null(0).to_numpy() for terms in spellings(words)])
-    text_of_word, known = owners(words.offsets), table.any(axis=1)[words.ids]
+    known = table.any(axis=1)[words.ids]
     terms = table[words.ids[known]]
     word, kind = np.nonzero(terms)
-    others = text_of_word[~known]
-    pairs = np.append(others, text_of_word[known][word]), np.append(np.zeros_like(others), terms[word, kind])
-    return counted(*pairs, len(texts))
+    others = np.flatnonzero(~known)
+    return np.append(others, np.flatnonzero(known)[word]), np.append(np.zeros_like(others), terms[word, kind])
 
 
 def tf_idf(counts: Sparse, idf: np.ndarray) -> Sparse:

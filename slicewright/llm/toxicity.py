@@ -2,8 +2,8 @@
 
 Texts are TF-IDF vectors over the terms that the examples show to go with toxicity. Without that
 choice, neighbours would share a topic or a language instead. A block-max index gives each text its
-nearest examples by exact cosine. They vote by inverse distance, and a logistic curve that is fitted
-to leave-one-out votes makes the vote a probability.
+nearest examples by exact cosine. They vote by inverse distance, on the whole text and on every window
+of a long one. A logistic curve that is fitted to leave-one-out votes makes the highest vote a probability.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from slicewright.llm.arrays import as_lists, flat_values, offsets_of, owners
 from slicewright.llm.block_max import BlockMaxIndex, Sparse
 from slicewright.llm.rows import keyed, without
 from slicewright.llm.tasks import map_batches, map_column, per_worker
-from slicewright.llm.terms import OTHER, counted, folded_words, spellings, term_counts, tf_idf
+from slicewright.llm.terms import OTHER, counted, folded_words, passage_counts, spellings, term_counts, tf_idf
 from slicewright.operators.batches import Batches, bounded
 from slicewright.scratch import materialize, measured
 
@@ -67,11 +67,14 @@ def fit(docs: DataFrame, labels: DataFrame, bounds: Bounds = Bounds()) -> Model:
     idf = _inverse_frequencies(docs, vocabulary)
 
     table = _counted_examples(examples, vocabulary, bounds.max_postings)
-    (terms, offsets), (counts, _) = (flat_values(table[name].combine_chunks()) for name in ("terms", "counts"))
-    vectors, rows = _in_blocks(*tf_idf(Sparse(terms, counts, offsets), idf).distinct())
-    n_toxic, n_all = np.bincount(rows, table["toxic"].to_numpy()), np.bincount(rows)
+    (terms, _), (counts, _), (sizes, edges) = (
+        flat_values(table[name].combine_chunks()) for name in ("terms", "counts", "sizes")
+    )
+    passages, toxic = tf_idf(Sparse(terms, counts, offsets_of(sizes)), idf), table["toxic"].to_numpy()
+    vectors, rows = _in_blocks(*passages.take(edges[:-1]).distinct())
+    n_toxic, n_all = np.bincount(rows, toxic), np.bincount(rows)
     example_ids = table["doc_id"].to_numpy()[np.unique(rows, return_index=True)[1]]
-    curve = _calibrated(BlockMaxIndex(vectors, len(vocabulary)), vectors, n_toxic, n_all, bounds.neighbours)
+    curve = _calibrated(BlockMaxIndex(vectors, len(vocabulary)), passages, edges, rows, toxic, bounds.neighbours)
     return Model(vocabulary, idf, tuple(vectors), example_ids, n_toxic / n_all, bounds.neighbours, curve)
 
 
@@ -79,7 +82,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """Per document: ``KEY``, a ``score`` from 0 to 1, its toxic ``terms``, and the examples as ``evidence``.
 
     The score depends on the text alone. Among equally near examples the choice is fixed by the model.
-    A text without words, or without any example near it, scores 0.
+    A text without words, or without any example near it, scores 0. A long text has the score and the
+    evidence of its most toxic window, unless it is more toxic as a whole.
     """
     scorer = per_worker(docs.sparkSession, tuple(model), lambda fields: _Scorer(Model(*fields)))
     return map_column(_texts(docs), "text", lambda texts: scorer().score(texts), _SCORES)
@@ -96,18 +100,21 @@ class _Scorer:
 
     def score(self, texts: pa.Array) -> dict:
         model = self._model
-        queries, query_of_text = tf_idf(term_counts(texts, model.vocabulary), model.idf).distinct()
+        counts, edges = passage_counts(texts, model.vocabulary)
+        queries, query_of_passage = tf_idf(counts, model.idf).distinct()
         rows, cosines = self._index.nearest(queries, model.neighbours)
         found, shares = rows >= 0, np.append(model.toxic_shares, 0)[rows]
-        scores = _logistic(_votes(cosines, shares) @ model.curve) * found[:, 0]
+        votes, highest = _votes(cosines, shares), _highest(cosines[query_of_passage], shares[query_of_passage], edges)
+        whole, worst = query_of_passage[edges[:-1]], query_of_passage[highest]
+        scores = _logistic(votes @ model.curve) * found[:, 0]
         columns = [model.example_ids[rows[found]], cosines[found], shares[found]]
         evidence = pa.StructArray.from_arrays(columns, ["example", "cosine", "toxic"])
         telling = queries.terms > 0
         terms = pa.array(model.vocabulary).take(queries.terms[telling])
         return {
-            "score": scores[query_of_text],
-            "terms": as_lists(terms, offsets_of(telling)[queries.offsets]).take(query_of_text),
-            "evidence": as_lists(evidence, offsets_of(found.sum(axis=1))).take(query_of_text),
+            "score": scores[worst],
+            "terms": as_lists(terms, offsets_of(telling)[queries.offsets]).take(whole),
+            "evidence": as_lists(evidence, offsets_of(found.sum(axis=1))).take(worst),
         }
 
 
@@ -180,13 +187,17 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: list[str]) -> np.ndarray:
 
 
 def _counted_examples(examples: DataFrame, vocabulary: list[str], max_postings: int) -> pa.Table:
-    """The examples with words as ``terms`` and ``counts``, by id, as many as ``max_postings`` allows."""
+    """The examples with words, by id, as many as ``max_postings`` allows.
+
+    Each has the ``terms`` and ``counts`` of its passages end to end, and their ``sizes``.
+    """
 
     def count(texts: pa.Array) -> dict:
-        terms, counts, offsets = term_counts(texts, vocabulary)
-        return {"terms": as_lists(terms, offsets), "counts": as_lists(counts, offsets)}
+        (terms, counts, offsets), edges = passage_counts(texts, vocabulary)
+        sizes = as_lists(np.diff(offsets), edges)
+        return {"terms": as_lists(terms, offsets[edges]), "counts": as_lists(counts, offsets[edges]), "sizes": sizes}
 
-    rows = map_column(examples, "text", count, "terms array<long>, counts array<long>")
+    rows = map_column(examples, "text", count, "terms array<long>, counts array<long>, sizes array<long>")
     rows = materialize(rows.where(F.size("terms") > 0)).withColumn("turn", F.xxhash64("doc_id"))
     sizes = rows.select("turn", F.size("terms").alias("size")).toArrow().sort_by("turn")
     n_fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_postings, side="right")
@@ -209,24 +220,38 @@ def _votes(cosines: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(vote)), vote])
 
 
+def _highest(cosines: np.ndarray, shares: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each text, the first of its passages that has the highest vote.
+
+    Some of a book's many windows hold a stray term, so a window counts only if its nearest example is toxic.
+    """
+    counts = shares[np.arange(len(shares)), cosines.argmax(axis=1)] >= 0.5
+    counts[edges[:-1]] = True
+    return np.lexsort([-_votes(cosines, shares)[:, 1] * counts, owners(edges)])[edges[:-1]]
+
+
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(x / 2)
 
 
-def _calibrated(index: BlockMaxIndex, vectors: Sparse, n_toxic: np.ndarray, n_all: np.ndarray, k: int) -> np.ndarray:
-    """Platt scaling of the votes that the examples get from the others, by Newton's method."""
-    rows, cosines = index.nearest(vectors, k + 1)
-    own = rows == np.arange(vectors.n_rows)[:, None]
+def _calibrated(
+    index: BlockMaxIndex, passages: Sparse, edges: np.ndarray, own_rows: np.ndarray, labels: np.ndarray, k: int
+) -> np.ndarray:
+    """Platt scaling of the highest vote that each example gets from the others, by Newton's method."""
+    n_toxic, n_all, example = np.bincount(own_rows, labels), np.bincount(own_rows), owners(edges)
+    queries, query_of_passage = passages.distinct()
+    rows, cosines = (found[query_of_passage] for found in index.nearest(queries, k + 1))
+    own = rows == own_rows[example, None]
     n_others = n_all[rows] - own
     cosines = cosines * (n_others > 0) * (np.cumsum(n_others > 0, axis=1) <= k)
-    votes = np.vstack([_votes(cosines, (n_toxic[rows] - own * label) / np.maximum(n_others, 1)) for label in (0, 1)])
-    labels, times = np.repeat([0, 1], vectors.n_rows), np.append(n_all - n_toxic, n_toxic)
+    shares = (n_toxic[rows] - own * labels[example, None]) / np.maximum(n_others, 1)
+    votes = _votes(cosines, shares)[_highest(cosines, shares, edges)]
 
     # The prior curve decides where there are few examples: a vote of one half is even odds.
     prior, pull = np.array([-3.0, 6.0]), 0.1
     curve = np.zeros(2)
     for _ in range(50):
         p = _logistic(votes @ curve)
-        slope = votes.T @ (times * (p - labels)) + pull * (curve - prior)
-        curve -= 0.5 * np.linalg.solve((votes.T * times * p * (1 - p)) @ votes + pull * np.eye(2), slope)
+        slope = votes.T @ (p - labels) + pull * (curve - prior)
+        curve -= 0.5 * np.linalg.solve((votes.T * p * (1 - p)) @ votes + pull * np.eye(2), slope)
     return curve

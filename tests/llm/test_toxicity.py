@@ -65,6 +65,22 @@ def test_rude_documents_go_and_awkward_ones_stay(spark):
     assert found.score > 0.8 and all(example.example % 5 == 0 for example in found.evidence)
 
 
+def test_windows_cover_a_long_text():
+    lengths = [0, 1000, 1001, 2000]
+    counts, edges = terms.passage_counts(pa.array(["word " * n for n in lengths]), [terms.OTHER])
+    assert edges.tolist() == [0, 1, 2, 5, 9]
+    assert counts.weights.tolist() == [1000, 1001, 1000, 501, 2000, 1000, 1000, 1000]
+
+
+def test_a_rude_passage_is_found_anywhere_in_a_long_text(spark):
+    examples = [(n, rude(n) if n % 5 == 0 else prose(n, 80)) for n in range(400)]
+    model = toxicity.fit(documents(spark, examples), labels(spark, [(n, int(n % 5 == 0)) for n, _ in examples]))
+    book = prose(1, 60_000).split()
+    rows = [(at, " ".join([*book[:at], rude(501), *book[at:]])) for at in (0, 29_919, 60_000)]
+    docs = documents(spark, [*rows, (-1, " ".join(book))])
+    assert_rows(toxicity.drop_toxic(docs, model).select("doc_id"), [(-1,)])
+
+
 def test_the_sample_respects_its_bounds(spark):
     docs = documents(spark, [(n, rude(n) if n % 2 else prose(n, 80)) for n in range(400)])
     marks = labels(spark, [(n, n % 2) for n in range(400)])
