@@ -33,8 +33,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of the context's length."""
-    return queries.packing_plan(docs)
+    """Tokenize the documents and place their pieces, token ids included, in sequences of the context's length."""
+    return queries.packed_pieces(docs)
 
 
 STAGES = [

@@ -22,7 +22,7 @@ from slicewright.llm import (
 from slicewright.llm.arrays import flat_values
 from slicewright.llm.tasks import map_column
 from slicewright.llm.tokenizing import tokenizer_path
-from slicewright.scratch import scratch_folder
+from slicewright.scratch import materialize, scratch_folder
 from slicewright.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -107,6 +107,15 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The columns of ``packing_plan`` and every piece's ``ids``, which ``packing.assemble`` joins by sequence."""
+    pieces = packing.cut_pieces(docs, tokenizer_path(TOKENIZER), CONTEXT_TOKENS, END_ID)
+    # Packing stores and shuffles its rows twice, so the ids wait in a table and rejoin by their digest.
+    pieces = materialize(pieces.withColumns({"ids_crc32": F.crc32("ids"), "digest": F.unhex(F.sha2("ids", 256))}))
+    ids = pieces.select("digest", "ids").repartition("digest").dropDuplicates(["digest"])
+    return packing.pack(pieces.drop("ids"), CONTEXT_TOKENS).join(ids.hint("merge"), "digest").drop("digest")
+
+
 def toxicity_model(spark: SparkSession, tables: str) -> toxicity.Model:
     """The model that the labels outside the held-out quarter give."""
     labels = read_table(spark, tables, "labels").where(~_held_out())

@@ -1,12 +1,14 @@
 """The stages one after another, on a corpus with one planted case for each."""
 
 import random
+import zlib
 from string import ascii_lowercase
 
 import corpus_pipeline
+from slicewright.llm.packing import assemble
 from slicewright.scratch import materialize
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import awkward_rows, documents, prose
 from tests.llm.test_packing import count_gapless_sequences, expected_pieces
 from tests.llm.test_toxicity import labels, rude
 
@@ -53,5 +55,17 @@ def test_repeats_of_over_fifty_words_go_however_short_the_words(spark):
     assert_rows(corpus_pipeline.remove_repeated_passages(spark, docs, "").select("doc_id", "text"), expected)
 
 
+def test_the_last_stage_gives_the_ids_of_every_sequence(spark):
+    rows = awkward_rows(prose(1, 2000))
+    placed = materialize(corpus_pipeline.pack_sequences(spark, documents(spark, rows), ""))
+    expected = [(*piece, zlib.crc32(piece[-1])) for piece in expected_pieces(rows, 1024)]
+    assert_rows(placed.select("doc_id", "piece", "start", "length", "ids", "ids_crc32"), expected)
+
+    sequences = {row.sequence_id: row.ids for row in assemble(placed).collect()}
+    assert len(sequences) == count_gapless_sequences(placed.toArrow(), 1024)
+    for piece in placed.collect():
+        assert sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids)
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))) == []
