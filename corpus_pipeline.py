@@ -19,7 +19,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the labelled examples in ``sf_dir`` vote toxic."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir, evidence=False))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

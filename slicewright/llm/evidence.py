@@ -1,0 +1,117 @@
+"""The examples that are nearest to a text when all its words count.
+
+Most texts have none of a classifier's chosen terms, and by those terms alone they are all alike. So
+a vector of all words is put beside that of the chosen terms, with a lower weight.
+"""
+
+from itertools import pairwise
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
+
+from slicewright.llm.arrays import as_binary, offsets_of, owners
+from slicewright.llm.block_max import Sparse
+from slicewright.llm.tasks import map_batches
+from slicewright.llm.terms import counted, folded_words, spellings
+from slicewright.operators.batches import Batches, bounded
+
+# The part of a cosine that comes from all words. The rest comes from the chosen terms.
+WORD_SHARE = 0.25
+
+_QUERIES_AT_ONCE = 256
+# More than the rounding error of a cosine in single precision, so that rounding never loses a neighbour.
+_SLACK = 1e-4
+
+
+class Lexicon(NamedTuple):
+    """The hashes of the examples' words in order, as terms from ``first_term`` on.
+
+    ``idf`` is that among the examples, and its last entry is for the words that none of them has.
+    """
+
+    hashes: np.ndarray
+    idf: np.ndarray
+    first_term: int
+
+    @classmethod
+    def of(cls, examples: DataFrame, n_examples: int, first_term: int) -> Self:
+        def tally(batches: Batches) -> Batches:
+            for batch in bounded(batches, "text"):
+                counts, hashes = _word_counts(batch["text"])
+                yield pa.record_batch({"hash": hashes, "n": np.bincount(counts.terms)})
+
+        tallies = map_batches(examples.select("text"), tally, "hash long, n long").groupBy("hash").sum("n")
+        hashes, frequencies = (column.to_numpy() for column in tallies.toArrow().sort_by("hash").columns)
+        return cls(hashes, np.log((1 + n_examples) / (1 + np.append(frequencies, 0))) + 1, first_term)
+
+    def vectors(self, texts: pa.Array, chosen: Sparse) -> Sparse:
+        """Each text's unit vector of ``chosen`` terms, then its words. Unknown words only add to its length."""
+        counts, hashes = _word_counts(texts)
+        places, beyond = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        words, rows = np.where(places < beyond, places, -1)[counts.terms], owners(counts.offsets)
+        weights, known = np.log1p(counts.weights) * self.idf[words], words >= 0
+        weights *= np.sqrt(WORD_SHARE / np.bincount(rows, weights**2)[rows])
+
+        rows = np.append(owners(chosen.offsets), rows[known])
+        terms = np.append(chosen.terms, self.first_term + words[known])
+        weights = np.append(chosen.weights * np.sqrt(1 - WORD_SHARE), weights[known])
+        order = np.argsort(rows, kind="stable")
+        return Sparse(terms[order], weights[order], offsets_of(np.bincount(rows, minlength=len(texts))))
+
+
+class ScanIndex(NamedTuple):
+    """Unit vectors with their commonest terms as ``columns`` of a matrix, and the others as posting lists.
+
+    Common words are in every block of rows, so bounds would skip little. Every row is scored instead.
+    """
+
+    columns: np.ndarray
+    matrix: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: Sparse, n_terms: int, n_common: int = 384) -> Self:
+        terms, weights, offsets = vectors
+        sizes, rows = np.bincount(terms, minlength=n_terms), owners(offsets).astype(np.int32)
+        common, columns = np.argsort(-sizes, kind="stable")[:n_common], np.full(n_terms, -1, np.int16)
+        columns[common], sizes[common] = np.arange(len(common)), 0
+        matrix, is_common = np.zeros((vectors.n_rows, len(common)), np.float32), columns[terms] >= 0
+        matrix[rows[is_common], columns[terms[is_common]]] = weights[is_common]
+        order = np.argsort(terms[~is_common], kind="stable")
+        return cls(columns, matrix, offsets_of(sizes), rows[~is_common][order], weights[~is_common][order])
+
+    def nearest(self, queries: Sparse, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``BlockMaxIndex.nearest``. Single precision finds the candidates, and double precision ranks them."""
+        rows, scores = np.full((queries.n_rows, k), -1), np.zeros((queries.n_rows, k))
+        lists = [(as_binary(values, self.starts), values.dtype) for values in (self.rows, self.weights)]
+        n_rows, n_common = self.matrix.shape
+        for first in range(0, queries.n_rows, _QUERIES_AT_ONCE):
+            some = queries.take(np.arange(first, min(first + _QUERIES_AT_ONCE, queries.n_rows)))
+            dense = np.zeros((some.n_rows, n_common + 1))
+            dense[owners(some.offsets), self.columns[some.terms]] = some.weights
+            products = dense[:, :-1].astype(np.float32) @ self.matrix.T
+            sizes = self.starts[some.terms + 1] - self.starts[some.terms]
+            for n, (begin, end) in enumerate(pairwise(some.offsets)):
+                asked, terms = np.repeat(some.weights[begin:end], sizes[begin:end]), pa.array(some.terms[begin:end])
+                members, weights = (np.frombuffer(x.take(terms).buffers()[2], kind, len(asked)) for x, kind in lists)
+                listed = np.bincount(members, np.multiply(asked, weights, out=asked), n_rows)
+                rough = products[n] + listed.astype(np.float32)
+                least = np.partition(rough, -k)[-k] if k < n_rows else 0
+                close = np.flatnonzero(rough > max(least - _SLACK, 0))
+                exact = listed[close] + (self.matrix[close] * dense[n, :-1]).sum(axis=1)
+                best = np.argsort(-exact, kind="stable")[:k]
+                rows[first + n, : len(best)], scores[first + n, : len(best)] = close[best], exact[best]
+        return rows, scores
+
+
+def _word_counts(texts: pa.Array) -> tuple[Sparse, np.ndarray]:
+    """How often each text has each word, and the hashes of these words in order."""
+    words = folded_words(texts)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, next(spellings(words)).cast(pa.binary()).to_numpy(False)), "u8")
+    hashes, ids = np.unique(hashes.view(np.int64), return_inverse=True)
+    return counted(owners(words.offsets), ids[words.ids], len(texts)), hashes

@@ -116,10 +116,10 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.drop("ids"), CONTEXT_TOKENS).join(ids.hint("merge"), "digest").drop("digest")
 
 
-def toxicity_model(spark: SparkSession, tables: str) -> toxicity.Model:
+def toxicity_model(spark: SparkSession, tables: str, evidence: bool = True) -> toxicity.Model:
     """The model that the labels outside the held-out quarter give."""
     labels = read_table(spark, tables, "labels").where(~_held_out())
-    return toxicity.fit(read_table(spark, tables, "documents"), labels)
+    return toxicity.fit(read_table(spark, tables, "documents"), labels, evidence=evidence)
 
 
 def _held_out() -> Column:

@@ -4,6 +4,7 @@ Texts are TF-IDF vectors over the terms that the examples show to go with toxici
 choice, neighbours would share a topic or a language instead. A block-max index gives each text its
 nearest examples by exact cosine. They vote by inverse distance, on the whole text and on every window
 of a long one. A logistic curve that is fitted to leave-one-out votes makes the highest vote a probability.
+The evidence beside a score names the nearest examples when all other words count too, with a lower weight.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from slicewright.llm.arrays import as_lists, flat_values, offsets_of, owners
 from slicewright.llm.block_max import BlockMaxIndex, Sparse
+from slicewright.llm.evidence import Lexicon, ScanIndex
 from slicewright.llm.rows import keyed, without
 from slicewright.llm.tasks import map_batches, map_column, per_worker
 from slicewright.llm.terms import OTHER, counted, folded_words, passage_counts, spellings, term_counts, tf_idf
@@ -34,7 +36,10 @@ _SCORES = "score double, terms array<string>, evidence array<struct<example: lon
 
 @dataclass(frozen=True)
 class Bounds:
-    """The model's greatest size. Examples are sampled by a hash until either of their bounds is met."""
+    """The model's greatest size. Examples are sampled by a hash until either of their bounds is met.
+
+    ``max_postings`` counts chosen terms. The index for the evidence has all words of the sampled examples.
+    """
 
     max_examples: int = 30_000
     max_postings: int = 2_000_000
@@ -43,22 +48,26 @@ class Bounds:
 
 
 class Model(NamedTuple):
-    """The distinct vectors of the examples. Each has its least id and its share of toxic labels."""
+    """The distinct vectors of the examples, each with its share of toxic labels.
+
+    ``examples`` is what evidence needs, if it is wanted: their ids, their labels, a lexicon and an index.
+    """
 
     vocabulary: list[str]
     idf: np.ndarray
     vectors: tuple[np.ndarray, ...]
-    example_ids: np.ndarray
+    examples: tuple | None
     toxic_shares: np.ndarray
     neighbours: int
     curve: np.ndarray
 
 
-def fit(docs: DataFrame, labels: DataFrame, bounds: Bounds = Bounds()) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, bounds: Bounds = Bounds(), evidence: bool = True) -> Model:
     """Learn from the ``docs`` that ``labels`` marks as ``toxic`` 0 or 1. All ``docs`` give the IDF.
 
     Labels that are null or have no document are ignored, and an id that is ever marked 1 is toxic.
     Of copies and near copies mostly one is used, so that a large group doesn't make its words toxic.
+    Without ``evidence`` the model is far smaller, and gives the same scores.
     """
     examples, found = measured(
         _examples(docs, labels, bounds.max_examples), materialize, n=F.count("*"), n_toxic=F.count_if("toxic")
@@ -73,17 +82,18 @@ def fit(docs: DataFrame, labels: DataFrame, bounds: Bounds = Bounds()) -> Model:
     passages, toxic = tf_idf(Sparse(terms, counts, offsets_of(sizes)), idf), table["toxic"].to_numpy()
     vectors, rows = _in_blocks(*passages.take(edges[:-1]).distinct())
     n_toxic, n_all = np.bincount(rows, toxic), np.bincount(rows)
-    example_ids = table["doc_id"].to_numpy()[np.unique(rows, return_index=True)[1]]
+    indexed = _indexed_examples(examples, table.select(["doc_id"]), vocabulary, idf) if evidence else None
     curve = _calibrated(BlockMaxIndex(vectors, len(vocabulary)), passages, edges, rows, toxic, bounds.neighbours)
-    return Model(vocabulary, idf, tuple(vectors), example_ids, n_toxic / n_all, bounds.neighbours, curve)
+    return Model(vocabulary, idf, tuple(vectors), indexed, n_toxic / n_all, bounds.neighbours, curve)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """Per document: ``KEY``, a ``score`` from 0 to 1, its toxic ``terms``, and the examples as ``evidence``.
 
     The score depends on the text alone. Among equally near examples the choice is fixed by the model.
-    A text without words, or without any example near it, scores 0. A long text has the score and the
-    evidence of its most toxic window, unless it is more toxic as a whole.
+    A text without words, or without any example near it, scores 0. A long text has the score of its most
+    toxic window, unless it is more toxic as a whole. The evidence is nearest to the chosen terms of that
+    passage and to the words of the whole text. It is null if the model was fitted without evidence.
     """
     scorer = per_worker(docs.sparkSession, tuple(model), lambda fields: _Scorer(Model(*fields)))
     return map_column(_texts(docs), "text", lambda texts: scorer().score(texts), _SCORES)
@@ -91,7 +101,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``."""
-    return without(docs, score(docs, model).where(F.col("score") >= threshold))
+    return without(docs, score(docs, model._replace(examples=None)).where(F.col("score") >= threshold))
 
 
 class _Scorer:
@@ -107,16 +117,22 @@ class _Scorer:
         votes, highest = _votes(cosines, shares), _highest(cosines[query_of_passage], shares[query_of_passage], edges)
         whole, worst = query_of_passage[edges[:-1]], query_of_passage[highest]
         scores = _logistic(votes @ model.curve) * found[:, 0]
-        columns = [model.example_ids[rows[found]], cosines[found], shares[found]]
-        evidence = pa.StructArray.from_arrays(columns, ["example", "cosine", "toxic"])
         telling = queries.terms > 0
         terms = pa.array(model.vocabulary).take(queries.terms[telling])
         return {
             "score": scores[worst],
             "terms": as_lists(terms, offsets_of(telling)[queries.offsets]).take(whole),
-            "evidence": as_lists(evidence, offsets_of(found.sum(axis=1))).take(worst),
+            "evidence": self._evidence(texts, queries.take(worst)) if model.examples else [None] * len(texts),
         }
 
+    def _evidence(self, texts: pa.Array, chosen: Sparse) -> pa.Array:
+        ids, toxic, lexicon, index = self._model.examples
+        rows, cosines = ScanIndex(*index).nearest(Lexicon(*lexicon).vectors(texts, chosen), self._model.neighbours)
+        found = rows >= 0
+        columns = [ids[rows[found]], cosines[found], toxic[rows[found]]]
+        evidence = pa.StructArray.from_arrays(columns, ["example", "cosine", "toxic"])
+        return as_lists(evidence, offsets_of(found.sum(axis=1)))
+
 
 def _texts(docs: DataFrame) -> DataFrame:
     return keyed(docs).withColumn("text", F.make_valid_utf8("text"))
@@ -206,6 +222,27 @@ def _counted_examples(examples: DataFrame, vocabulary: list[str], max_postings:
     return rows.toArrow().sort_by("doc_id")
 
 
+def _indexed_examples(examples: DataFrame, sample: pa.Table, vocabulary: list[str], idf: np.ndarray) -> tuple:
+    """``Model.examples`` for the ids in ``sample``, as plain data."""
+    spark = examples.sparkSession
+    examples = examples.join(F.broadcast(spark.createDataFrame(sample)), "doc_id")
+    lexicon = Lexicon.of(examples, len(sample), len(vocabulary))
+    shared = per_worker(spark, tuple(lexicon), lambda fields: Lexicon(*fields))
+
+    def weigh(texts: pa.Array) -> dict:
+        terms, weights, offsets = shared().vectors(texts, tf_idf(term_counts(texts, vocabulary), idf))
+        return {"terms": as_lists(terms, offsets), "weights": as_lists(weights, offsets)}
+
+    rows = examples.withColumn("tie", F.xxhash64("text"))
+    table = map_column(rows, "text", weigh, "terms array<int>, weights array<float>").toArrow()
+    table = table.sort_by([("doc_id", "ascending"), ("tie", "ascending")])
+    (terms, offsets), (weights, _) = (flat_values(table[name].combine_chunks()) for name in ("terms", "weights"))
+    table = table.select(["doc_id", "toxic"])
+    pa.default_memory_pool().release_unused()
+    index = ScanIndex.of(Sparse(terms, weights, offsets), len(vocabulary) + len(lexicon.hashes))
+    return table["doc_id"].to_numpy(), table["toxic"].to_numpy().astype(float), tuple(lexicon), tuple(index)
+
+
 def _in_blocks(vectors: Sparse, rows: np.ndarray) -> tuple[Sparse, np.ndarray]:
     """Order the vectors by their heaviest term and its weight, which keeps the blocks' bounds tight."""
     heaviest = np.lexsort([vectors.weights, owners(vectors.offsets)])[vectors.offsets[1:] - 1]

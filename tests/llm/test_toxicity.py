@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from slicewright.llm import queries, terms, toxicity
 from slicewright.llm.arrays import offsets_of
 from slicewright.llm.block_max import BlockMaxIndex, Sparse
+from slicewright.llm.evidence import ScanIndex
 from slicewright.sources.tables import read_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import awkward_rows, documents, prose
@@ -44,6 +45,17 @@ def test_the_index_gives_the_exact_neighbours_and_skips_blocks():
     assert index.blocks_scored < 0.5 * (np.add.reduceat(products, np.arange(0, 3000, 16), axis=1) > 0).sum()
 
 
+@pytest.mark.parametrize("n_common", [0, 20, 200])
+def test_the_scan_gives_the_exact_neighbours(n_common):
+    draw = np.random.default_rng(0)
+    rows, asked = (draw.integers(1, 6, (n, 200)) * (draw.random((n, 200)) < 0.01) / 16 for n in (3000, 300))
+    found, scores = ScanIndex.of(sparse(rows), 200, n_common).nearest(sparse(asked), 5)
+    products = asked @ rows.T
+    best = np.argsort(-products, kind="stable")[:, :5]
+    assert (scores == np.take_along_axis(products, best, 1)).all()
+    assert (found == np.where(scores > 0, best, -1)).all()
+
+
 def test_vectors_count_words_and_their_beginnings():
     counts = terms.term_counts(pa.array(["Öxen, öxen-like Öxes and", "", "..."]), [terms.OTHER, "öxen", "öxe-"])
     assert [column.tolist() for column in counts] == [[0, 1, 2], [2, 2, 3], [0, 3, 3, 3]]
@@ -81,6 +93,15 @@ def test_a_rude_passage_is_found_anywhere_in_a_long_text(spark):
     assert_rows(toxicity.drop_toxic(docs, model).select("doc_id"), [(-1,)])
 
 
+def test_texts_without_toxic_terms_have_their_own_neighbours_as_evidence(spark):
+    examples = [(n, rude(n) if n % 5 == 0 else prose(n, 80)) for n in range(400)]
+    model = toxicity.fit(documents(spark, examples), labels(spark, [(n, int(n % 5 == 0)) for n, _ in examples]))
+    docs = documents(spark, [(7, prose(7, 80)), (123, prose(123, 50)), (399, f"{prose(399, 80)} zebra")])
+    for found in toxicity.score(docs, model).collect():
+        assert not found.terms and found.evidence[0].example == found.doc_id
+        assert (found.evidence[0].cosine == pytest.approx(1)) == (found.doc_id == 7)
+
+
 def test_the_sample_respects_its_bounds(spark):
     docs = documents(spark, [(n, rude(n) if n % 2 else prose(n, 80)) for n in range(400)])
     marks = labels(spark, [(n, n % 2) for n in range(400)])
