@@ -1,6 +1,8 @@
 """The corpus operators with their production settings, on a folder of Parquet tables."""
 
+import hashlib
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,19 +11,24 @@ from pyspark.sql import functions as F
 
 from slicewright.llm import (
     bpe,
+    decontamination,
     embeddings,
     jaccard,
     licenses,
     packing,
+    prefix_trie,
     quality,
     repeats,
+    resampling,
     token_counts,
     token_files,
     toxicity,
 )
 from slicewright.llm.arrays import flat_values
-from slicewright.llm.tasks import map_column
+from slicewright.llm.tasks import map_batches, map_column
 from slicewright.llm.tokenizing import tokenizer_path
+from slicewright.operators.batches import Batches, as_batches, extended, grouped
+from slicewright.operators.lookup import lookup
 from slicewright.scratch import materialize, scratch_folder
 from slicewright.sources.tables import read_table
 
@@ -101,6 +108,33 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     return packing_plan(read_table(spark, tables, "documents"))
 
 
+def importance_ranks(spark: SparkSession, tables: str) -> DataFrame:
+    """Weigh every document by how much its words are the benchmark's, and rank the tenth that is drawn."""
+    ranked = resampling.rank_documents(*(read_table(spark, tables, name) for name in ("documents", "benchmark")))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Count every document's words that lie in ten consecutive words of a benchmark item, and those items."""
+    docs, benchmark = (read_table(spark, tables, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def trie_report(paths: DataFrame) -> DataFrame:
+    """The nodes of the trie of ``paths``, each with a digest of the ids of the conversations that end there."""
+    trie = prefix_trie.build_trie(paths)
+    digest = F.coalesce("of_runs", F.sha2(F.concat_ws(",", F.col("ends").cast("array<string>")), 256))
+    nodes = lookup(trie.nodes, _run_digests(trie.end_runs), prefix_trie.NODE)
+    return nodes.select(*prefix_trie.NODE, "parent_conv_id", *prefix_trie.TOTALS, digest.alias("ends_sha256"))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, with a checksum in place of their ids."""
     pieces = packing.cut_pieces(docs, tokenizer_path(TOKENIZER), CONTEXT_TOKENS, END_ID)
@@ -126,6 +160,23 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def _run_digests(runs: DataFrame) -> DataFrame:
+    """Per node, the SHA-256 of its comma-joined ids. That can't be divided, so it is fed a run at a time."""
+    node = prefix_trie.NODE
+    schema = extended(runs.select(node), "of_runs string")
+
+    def digests(batches: Batches) -> Iterator[dict]:
+        for key, rows in grouped(batches, node):
+            digest = hashlib.sha256()
+            for number, ids in enumerate(cell for batch in rows for cell in batch["ids"]):
+                digest.update(b"," * (number > 0) + ids.as_buffer())
+            yield {**dict(zip(node, key)), "of_runs": digest.hexdigest()}
+
+    ids = F.array_join(F.col("ends").cast("array<string>"), ",").alias("ids")
+    ordered = runs.repartition(*node).sortWithinPartitions(*node, F.col("ends")[0]).select(*node, ids)
+    return map_batches(ordered, lambda batches: as_batches(digests(batches), schema), schema)
+
+
 def _checksums(ids: pa.Array) -> dict:
     values, offsets = flat_values(ids)
     return {"ids_crc32": [zlib.crc32(row) for row in np.split(values.astype("<u4"), offsets[1:-1])]}

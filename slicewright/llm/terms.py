@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from slicewright.llm.arrays import as_binary, changes, flat_bytes, offsets_of, owners
+from slicewright.llm.arrays import changes, offsets_of, owners
 from slicewright.llm.block_max import Sparse
-from slicewright.llm.words import Words
+from slicewright.llm.words import Words, folded_words
 
 # The beginnings of a word are terms too, written "idio-", so that its inflections count alike.
 STEM_LENGTHS = (3, 5, 7)
@@ -19,14 +19,6 @@ PIVOT_COUNT = 2000
 # The pivot also fades a rant inside a book, so longer texts are read in windows of so many words too.
 WINDOW_WORDS = 1000
 
-_FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
-
-
-def folded_words(texts: pa.Array) -> Words:
-    """The words between ASCII white space and punctuation."""
-    data, offsets = flat_bytes(texts)
-    return Words.of(as_binary(np.frombuffer(data.tobytes().translate(_FOLDING), np.uint8), offsets))
-
 
 def spellings(words: Words) -> Iterator[pa.Array]:
     """For each kind of term, that of every distinct word, in lower case."""

@@ -20,7 +20,8 @@ from slicewright.llm.block_max import BlockMaxIndex, Sparse
 from slicewright.llm.evidence import Lexicon, ScanIndex
 from slicewright.llm.rows import keyed, without
 from slicewright.llm.tasks import map_batches, map_column, per_worker
-from slicewright.llm.terms import OTHER, counted, folded_words, passage_counts, spellings, term_counts, tf_idf
+from slicewright.llm.terms import OTHER, counted, passage_counts, spellings, term_counts, tf_idf
+from slicewright.llm.words import folded_words
 from slicewright.operators.batches import Batches, bounded
 from slicewright.scratch import materialize, measured
 

@@ -8,6 +8,8 @@ import xxhash
 
 from slicewright.llm.arrays import as_binary, flat_bytes, mixed, offsets_of, owners, ranges
 
+_FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
+
 
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space: 0x20, or 0x09 to 0x0D."""
@@ -65,3 +67,9 @@ class Words(NamedTuple):
         padded[ranges(firsts[:-1], n_words)] = values
         starts = ranges(firsts[:-1], n_shingles)
         return owners(offsets_of(n_shingles)), (padded[step:][starts] for step in range(width))
+
+
+def folded_words(texts: pa.Array) -> Words:
+    """The runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case."""
+    data, offsets = flat_bytes(texts)
+    return Words.of(as_binary(np.frombuffer(data.tobytes().translate(_FOLDING), np.uint8), offsets))
