@@ -36,6 +36,7 @@ TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 1024
 END_ID = 2
+PASSAGE_WORDS = 51
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,13 +69,17 @@ def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
-    """Remove every 400-byte passage that occurs twice, and say what is left of each document."""
-    return repeats.cut_repeats(read_table(spark, tables, "documents")).select(
+    """Remove every 400-byte passage that occurs twice, and say what is left of each document.
+
+    ``text`` is the document as it goes into training: also without repeats of over 50 words but fewer bytes.
+    """
+    return repeats.cut_repeats(read_table(spark, tables, "documents"), n_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "text",
     )
 
 

@@ -28,9 +28,10 @@ from slicewright.llm.anchors import MIN_LENGTH, Anchors, fingerprints
 from slicewright.llm.arrays import as_binary, changes, flat_bytes, flat_values, mixed, offsets_of, owners, ranges
 from slicewright.llm.frequencies import Features, map_with_counts
 from slicewright.llm.rows import KEY, beside, keyed
+from slicewright.llm.spans import outside, with_text
 from slicewright.llm.suffix_arrays import common_prefixes, octets, shared_windows, suffix_array
 from slicewright.llm.tasks import arrow_schema, share_count
-from slicewright.operators.lookup import lookup
+from slicewright.operators.lookup import Sized, lookup, sized
 from slicewright.scratch import materialize, measured
 
 LENGTH = 400
@@ -44,15 +45,18 @@ _SPAN = "digest binary, begin long, end long"
 _RUN = "meeting long, bytes binary, order binary, digests array<binary>, origins array<long>, starts array<long>"
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES, within: Sized | None = None
+) -> DataFrame:
     """``KEY`` and ``spans`` for the documents with repeats: maximal byte ranges ``begin, end``, in order.
 
     Null, empty and other texts shorter than ``length`` have none. A repeated row repeats its whole
-    text. The result doesn't depend on ``shard_bytes``.
+    text. The result doesn't depend on ``shard_bytes``. ``within`` may give the spans of a shorter
+    length. They hold every occurrence of a longer repeat, so only they are searched.
     """
     if length < MIN_LENGTH:
         raise ValueError(f"a passage has at least {MIN_LENGTH} bytes")
-    chunks = _chunks(docs, length, max(shard_bytes // _CHUNKS_PER_SHARD, length))
+    chunks = _chunks(docs, length, max(shard_bytes // _CHUNKS_PER_SHARD, length), within)
     regions = map_with_counts(chunks, partial(_anchors, length), partial(_regions, length), _REGION, 4 / length)
     regions, found = measured(
         regions.withColumn("digest", F.unhex(F.sha2("bytes", 256))),
@@ -67,16 +71,29 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHA
     return _merged(placed.withColumns({edge: F.col("start") + F.col(edge) for edge in ("begin", "end")}))
 
 
-def cut_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_bytes``, its repeated ``spans``, and the ``kept`` bytes."""
-    marked = beside(docs.select("doc_id", "text"), repeated_spans(docs, length, shard_bytes))
-    marked = marked.withColumn("bytes", F.coalesce("row.text", F.lit("")).cast("binary"))
-    return marked.select(
+def cut_repeats(
+    docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES, n_words: int | None = None
+) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_bytes``, its repeated ``spans``, and the ``kept`` bytes.
+
+    With ``n_words``, ``text`` follows: what ``remove_repeats`` leaves of it, which may be nothing.
+    """
+    window = _window(length, n_words)
+    shortest = sized(repeated_spans(docs, window, shard_bytes))
+    spans = shortest if window == length else repeated_spans(docs, length, shard_bytes, within=shortest)
+    marked = lookup(keyed(docs).withColumn("bytes", F.col("text").cast("binary")), spans, KEY)
+    columns = [
         "doc_id",
         F.octet_length("bytes").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.coalesce(_outside(F.col("bytes"), F.col("spans")), "bytes").alias("kept"),
-    )
+        F.coalesce(outside(F.col("bytes"), F.col("spans")), "bytes").alias("kept"),
+    ]
+    if n_words is None:
+        return marked.select(columns)
+    marked = lookup(marked, shortest.named(*KEY, "shortest"), KEY)
+    marked = marked.withColumn("passages", _passages(F.col("bytes"), F.col("shortest"), length, n_words))
+    left = outside(F.col("bytes"), F.col("passages")).cast("string")
+    return marked.select(*columns, F.coalesce(left, "text").alias("text"))
 
 
 def remove_repeats(
@@ -91,8 +108,19 @@ def remove_repeats(
     then the least that they can fill, and a maximal span goes if it has ``length`` bytes or ``n_words``
     runs of bytes between ASCII white space. Repeats that touch or overlap are one span.
     """
-    data = F.col("bytes")
-    window = length if n_words is None else min(length, 2 * n_words - 1)
+    marked = beside(docs, repeated_spans(docs, _window(length, n_words), shard_bytes))
+    marked = marked.withColumn("bytes", F.col("row.text").cast("binary"))
+    marked = marked.withColumn("spans", _passages(F.col("bytes"), F.col("spans"), length, n_words))
+    marked = marked.withColumn("spans", F.when(F.size("spans") > 0, F.col("spans")))
+    return with_text(marked, outside(F.col("bytes"), F.col("spans")).cast("string"))
+
+
+def _window(length: int, n_words: int | None) -> int:
+    return length if n_words is None else min(length, 2 * n_words - 1)
+
+
+def _passages(data: Column, spans: Column, length: int, n_words: int | None) -> Column:
+    """The ``spans`` of ``data`` that have ``length`` bytes or ``n_words`` words, widened to whole characters."""
 
     def is_long(span: Column) -> Column:
         n_bytes = (span["end"] - span["begin"]).cast("int")
@@ -108,38 +136,20 @@ def remove_repeats(
     def on_characters(span: Column) -> Column:
         return F.struct(widened(span["begin"], -1).alias("begin"), widened(span["end"], 1).alias("end"))
 
-    marked = beside(docs, repeated_spans(docs, window, shard_bytes))
-    marked = marked.withColumn("bytes", F.col("row.text").cast("binary"))
-    if window < length:
-        marked = marked.withColumn("spans", F.filter("spans", is_long))
-        marked = marked.withColumn("spans", F.when(F.size("spans") > 0, F.col("spans")))
-    marked = marked.withColumn("left", _outside(data, F.transform("spans", on_characters)).cast("string"))
-    left = F.col("left")
-    row = F.col("row").withField("text", F.coalesce(left, "row.text"))
-    if "n_chars" in docs.columns:
-        n_chars = F.length(left).cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.coalesce(n_chars, "row.n_chars"))
-    return marked.where(F.col("spans").isNull() | left.rlike(r"\S")).select(row.alias("row")).select("row.*")
-
-
-def _outside(data: Column, spans: Column) -> Column:
-    """The bytes of ``data`` between the ``spans``, or null if those are null."""
-    begins = F.concat(F.array(F.lit(0)), spans["end"])
-    ends = F.concat(spans["begin"], F.array(F.octet_length(data)))
-
-    def between(begin: Column, end: Column) -> Column:
-        return F.substring(data, (begin + 1).cast("int"), (end - begin).cast("int")).cast("string")
-
-    return F.array_join(F.zip_with(begins, ends, between), "").cast("binary")
+    return F.transform(spans if n_words is None else F.filter(spans, is_long), on_characters)
 
 
-def _chunks(docs: DataFrame, length: int, stride: int) -> DataFrame:
-    """The texts in overlapping chunks, so that each window is in exactly one."""
+def _chunks(docs: DataFrame, length: int, stride: int, within: Sized | None) -> DataFrame:
+    """The texts, or their spans ``within``, in overlapping chunks, so that each window is in exactly one."""
     texts = keyed(docs).withColumn("text", F.col("text").cast("binary"))
-    last_window = F.octet_length("text") - length
-    starts = F.explode(F.when(last_window >= 0, F.sequence(F.lit(0), last_window, F.lit(stride))))
-    chunk = F.substring("text", F.col("start") + 1, stride + length - 1)
-    return texts.withColumn("start", starts).withColumn("text", chunk)
+    if within is None:
+        parts = texts.withColumns({"begin": F.lit(0), "end": F.octet_length("text")})
+    else:
+        parts = lookup(texts, within, KEY, "inner").select(*texts.columns, F.inline("spans"))
+    begin, end, start = F.col("begin").cast("int"), F.col("end").cast("int"), F.col("start")
+    starts = F.explode(F.when(end - length >= begin, F.sequence(begin, end - length, F.lit(stride))))
+    chunk = F.substring("text", start + 1, F.least(F.lit(stride + length - 1), end - start))
+    return parts.withColumn("start", starts).select(*KEY, chunk.alias("text"), "start")
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -87,9 +87,23 @@ def test_texts_stay_valid_and_emptied_documents_go(spark):
     assert_rows(left.select(["doc_id", "text", "n_chars"]), expected)
 
 
+def test_a_passage_of_many_short_words_leaves_the_text_but_not_the_bytes(spark):
+    short, long = " ".join(f"w{n}" for n in range(51)), prose(1, 100)
+    passages = [short, long, f"{short} {long}", short.rpartition(" ")[0]]
+    rows = list(enumerate(marks.format(passage) for passage in passages for marks in ("<{}>", "({})")))
+    rows = [(n, text.translate(dict.fromkeys(b"<>()", str(n)))) for n, text in rows] + [(8, None), (None, "")]
+    texts = [f"{n}{n}" for n in range(6)] + [text or "" for _, text in rows[6:]]
+    expected = [(*row, text) for row, text in zip(brute_force(rows, 400), texts)]
+    assert_rows(cut_repeats(documents(spark, rows), n_words=51), expected)
+
+
+def test_an_empty_table(spark):
+    assert cut_repeats(documents(spark, []), n_words=51).isEmpty()
+
+
 def test_the_query(spark, sample_tables):
     expected = [
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, n_bytes, spans, kept in brute_force(stored_rows(sample_tables), 400)
     ]
-    assert_rows(queries.repeated_passages(spark, sample_tables), expected)
+    assert_rows(queries.repeated_passages(spark, sample_tables).drop("text"), expected)
