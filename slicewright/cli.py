@@ -6,20 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slicewright.operators.limits import UNIT_BYTES
+from slicewright.operators.limits import UNIT_BYTES, Limits
 from slicewright.plans.drop_folder.catalog import browse, count_lines
 from slicewright.plans.drop_folder.concat import concat_files
+from slicewright.plans.drop_folder.parts import concat_parts
 from slicewright.plans.drop_folder.transfers import serve_downloads
 from slicewright.plans.logs.files import list_log_files, search, tail
 from slicewright.plans.logs.parsing import ingest_logs
 from slicewright.plans.partitioning.csv_files import partition_csv
 from slicewright.plans.partitioning.json_files import partition_json, scan_arrays
+from slicewright.plans.partitioning.json_lines import partition_json_lines
 from slicewright.plans.partitioning.splitting import split_files
 from slicewright.scratch import scratch_scope
 from slicewright.session import build_session
 from slicewright.sinks.tables import publish_table
 from slicewright.standard import standard_queries
-from slicewright.streaming.uploads import upload_events, watch_folder
+from slicewright.streaming import folders
+from slicewright.streaming.log_files import LogFollower
+from slicewright.streaming.metric_folders import MetricsStore
 
 
 def _partition_csv(spark: SparkSession, **options) -> DataFrame:
@@ -33,6 +37,18 @@ def _partition_json(spark: SparkSession, **options) -> DataFrame:
     return run.totals().unionByName(run.rejected, allowMissingColumns=True)
 
 
+def _partition_json_lines(spark: SparkSession, **options) -> DataFrame:
+    """Turn line-delimited JSON into bounded files that are each a valid array."""
+    run = partition_json_lines(spark, **options).partitions
+    malformed = run.rejected.groupBy("file").count().withColumnRenamed("count", "n_malformed")
+    return run.totals().join(malformed, "file", "left").fillna(0)
+
+
+def _concat_parts(spark: SparkSession, **options) -> DataFrame:
+    """Join files byte for byte into ordered parts, with an index of where their bytes lie."""
+    return concat_parts(spark, **options).index.orderBy("target_offset")
+
+
 def _split(spark: SparkSession, **options) -> DataFrame:
     """Split files into pieces of a fixed number of lines."""
     return split_files(spark, **options).manifest.orderBy("file", "piece_no")
@@ -55,8 +71,31 @@ def _download(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
 
 def _watch(spark: SparkSession, folder: str, target: str, **options) -> DataFrame:
     """Record an event for every file that arrives in a folder or is overwritten."""
-    watch_folder(spark, folder, target, **options).awaitTermination()
-    return upload_events(spark, target).select("look_no", "path", "event", "size", "sha256", "error")
+    folders.watch_folder(spark, folder, target, **options).awaitTermination()
+    events = folders.watched_events(spark, target).select("look_no", "path", "event", "size", "sha256")
+    return events.unionByName(folders.unreadable_paths(spark, target), allowMissingColumns=True)
+
+
+def _partition_arrivals(
+    spark: SparkSession, folder: str, target: str, interval: str | None = None, **limits
+) -> DataFrame:
+    """Cut every CSV or JSON file that arrives in a folder or is overwritten into bounded files."""
+    folders.partition_folder(spark, folder, target, Limits.of(**limits), interval).awaitTermination()
+    return folders.arrived_partitions(spark, target)
+
+
+def _follow_logs(spark: SparkSession, folder: str, target: str, **options) -> DataFrame:
+    """Add what is new in growing and rolling log files to a table of entries."""
+    follower = LogFollower(spark, target)
+    follower.follow(folder, **options).awaitTermination()
+    return follower.entries()
+
+
+def _follow_metrics(spark: SparkSession, folder: str, target: str, **options) -> DataFrame:
+    """Store the metrics documents that arrive in a folder, and show every node's status."""
+    store = MetricsStore(spark, target)
+    store.follow(folder, **options).awaitTermination()
+    return store.status()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -75,7 +114,10 @@ def _parser() -> argparse.ArgumentParser:
 
     csv = command("partition-csv", _partition_csv, "source+", "target")
     csv.add_argument("--no-header", dest="header", action="store_false")
-    for options in (csv, command("partition-json", _partition_json, "source+", "target")):
+    arrays = command("partition-json", _partition_json, "source+", "target")
+    json_lines = command("partition-json-lines", _partition_json_lines, "source+", "target")
+    arrivals = command("partition-arrivals", _partition_arrivals, "folder", "target")
+    for options in csv, arrays, json_lines, arrivals:
         options.add_argument("--size", type=int)
         options.add_argument("--unit", choices=UNIT_BYTES, help="default: MB")
         options.add_argument("--max-items", type=int)
@@ -84,12 +126,15 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--lines-per-piece", type=int, help="default: 10000")
     options.add_argument("--correlation-id")
     command("concat", concat_files, "sources+", "target", summary="Join files byte for byte.")
+    options = command("concat-parts", _concat_parts, "source+", "target")
+    options.add_argument("--part-bytes", type=int, help="default: 134217728")
     command("count-lines", count_lines, "source+", summary="Count the bytes and lines of files.")
     command("count-items", _count_items, "source+")
     command("browse", browse, "folder", summary="List a folder, subfolders first.")
     command("download", _download, "folder", "paths+")
-    options = command("watch", _watch, "folder", "target")
-    options.add_argument("--interval", help="such as '1 minute' (default: look once)")
+    watchers = {"watch": _watch, "follow-logs": _follow_logs, "follow-metrics": _follow_metrics}
+    for options in arrivals, *(command(name, job, "folder", "target") for name, job in watchers.items()):
+        options.add_argument("--interval", help="such as '1 minute' (default: look once)")
 
     command("list-logs", list_log_files, "source", summary="List a folder's log files by name.")
     command("ingest-logs", _ingest_logs, "source+", "target")

@@ -1,18 +1,31 @@
 """Reading JSON strictly and writing it with fixed escapes."""
 
 from collections.abc import Mapping
+from itertools import chain
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from slicewright.functions.text import count_of, replaced, without_ends
-from slicewright.operators.json_tokens import Tokens
+from slicewright.operators.json_syntax import SCALAR, STRING_PART
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UNLIMITED = dict.fromkeys(["maxNumLen", "maxStringLen"], str((1 << 31) - 1))
 # Spark's parsers refuse 1,000 levels of nesting. No schema here comes near this many.
 _READABLE_LEVELS = 500
+# No shorter text reaches any of those parsers' limits.
+_SHORTEST_REFUSED = 1000
+
+_STRING = f'"(?:{STRING_PART})*+"'
+_TOKENS_ONLY = rf"\A(?:[ \t\r\n\[\]{{}},:]|{_STRING}|(?:{SCALAR})(?![^ \t\r\n,\]}}]))*+\z"
+# JSON's grammar as a table: what is owed, and the token that comes, give what is owed then. Owed are a
+# value (V), a key (K), a colon, or the rest of an array or object, from its start (A, O) or after a
+# member (a, o). A quote stands for any string and 0 for any other scalar.
+_OWED_AFTER = {
+    **{'V"': "", "V0": "", "V[": "A", "V{": "O"},
+    **{'A"': "a", "A0": "a", "A[": "Aa", "A{": "Oa", "A]": "", "a,": "Va", "a]": ""},
+    **{'O"': ":Vo", "O}": "", "o,": "K", "o}": "", 'K"': ":Vo", "::": ""},
+}
 
 # The characters that have a short escape. Other control characters are written as \u00xx.
 _SHORT_ESCAPES = {"\\": r"\\", '"': r"\"", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
@@ -23,31 +36,64 @@ def parse(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT | _UNLIMITED)
 
 
+def is_value(text: Column) -> Column:
+    """Whether a text is exactly one well-formed JSON value, of any kind, size and depth. False for null."""
+    return F.when(_parses(text), True).otherwise((F.octet_length(text) >= _SHORTEST_REFUSED) & _follows_grammar(text))
+
+
+def compact(value: Column) -> Column:
+    """A well-formed value without the white space outside its strings."""
+    squeezed = F.regexp_replace(value, rf"({_STRING})|[ \t\r\n]++", "$1")
+    return F.when(value.rlike(r"[ \t\r\n]"), squeezed).otherwise(value)
+
+
 def readable(text: Column) -> Column:
     """A text that the functions here read as they would read ``text`` if parsers had no depth limit.
 
-    The rare text with so many brackets that it may be too deep is checked in full by a vectorised
-    scan. It then loses its deepest levels, or becomes null if it isn't a well-formed container.
+    The rare text that has very many brackets and that Spark's parser refuses is checked against the grammar.
+    It then loses its deepest levels, or becomes null if it isn't well-formed.
     """
     may_be_deep = count_of(text, "[") + count_of(text, "{") > _READABLE_LEVELS
-    shallow = F.arrow_udf(_without_deep_levels, "string")(F.when(may_be_deep, F.make_valid_utf8(text)))
-    return F.when(may_be_deep, shallow).otherwise(text)
+    shallow = F.when(_follows_grammar(text), _without_deep_levels(text))
+    return F.when(may_be_deep & ~_parses(text), shallow).otherwise(text)
 
 
-def _without_deep_levels(texts: pa.Array) -> pa.Array:
-    return texts if texts.null_count == len(texts) else Tokens.of(texts).down_to(_READABLE_LEVELS)
+def is_object(text: Column) -> Column:
+    """Whether a ``readable`` text is exactly one well-formed JSON object. False for null."""
+    return text.rlike(r"\A[ \t\r\n]*\{") & _parses(text)
 
 
-def is_object(text: Column) -> Column:
-    """Whether a ``readable`` text is exactly one well-formed JSON object. False for null.
+def _parses(text: Column) -> Column:
+    """Whether Spark's parser reads all of a text as one value.
 
-    Spark's parsers stop after the first value and return what they could read. So the text is
-    put in an array before a marker that it can't contain, which must come out as the second item.
+    It stops after the first value and returns what it could read. So the text is put in an array
+    before a marker that it can't contain, which must come out as the second item.
     """
     marker = F.xxhash64(text).cast("string")
     items = parse(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")), "array<string>")
-    complete = F.slice(items, 2, 2) == F.array(marker)
-    return F.coalesce(text.rlike(r"\A[ \t\r\n]*\{") & complete, F.lit(False))
+    return F.slice(items, 2, 2).eqNullSafe(F.array(marker))
+
+
+def _follows_grammar(text: Column) -> Column:
+    """``is_value`` without any parser: slower, but without limits."""
+    table = F.create_map(*map(F.lit, chain.from_iterable(_OWED_AFTER.items())))
+
+    def after(owed: Column, token: Column) -> Column:
+        return F.concat(table[F.concat(F.left(owed, F.lit(1)), token)], without_ends(owed, 1, 0))
+
+    shape = F.regexp_replace(F.regexp_replace(text, _STRING, '"'), r"[-+.\w]++", "0")
+    owed = F.aggregate(F.split(F.translate(shape, " \t\r\n", ""), ""), F.lit("V"), after)
+    return F.when(text.rlike(_TOKENS_ONLY), owed).eqNullSafe("")
+
+
+def _without_deep_levels(value: Column) -> Column:
+    def after(so_far: Column, piece: Column) -> Column:
+        level = so_far["level"] + F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+        kept = F.when(F.least(level, so_far["level"]) <= _READABLE_LEVELS, F.concat(so_far["kept"], piece))
+        return F.struct(level.alias("level"), kept.otherwise(so_far["kept"]).alias("kept"))
+
+    pieces = F.regexp_extract_all(value, F.lit(rf'[\[\]{{}}]|(?:{_STRING}|[^\[\]{{}}"]++)++'), 0)
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("level"), F.lit("").alias("kept")), after)["kept"]
 
 
 def kind_of(compact: Column) -> Column:

@@ -69,3 +69,13 @@ def is_plain(path: Column, folder: str) -> Column:
 
 def _is_too_long(relative: Column, folder: str) -> Column:
     return F.octet_length(relative) > _MAX_PATH_BYTES - len(f"{folder.removeprefix('file:')}/".encode())
+
+
+def without_scheme(location: Column | str) -> Column:
+    """A qualified location without its scheme and authority."""
+    return F.regexp_replace(location, r"\A[^:/]+:(?://[^/]*)?", "")
+
+
+def scanned_path(uri: Column | str = "_metadata.file_path") -> Column:
+    """The absolute path of the file that a row was read from, which Spark reports with percent escapes."""
+    return F.url_decode(F.replace(without_scheme(uri), F.lit("+"), F.lit("%2B")))

@@ -7,7 +7,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,6 +78,17 @@ def packed_bytes(values: pa.Array) -> pa.Buffer:
     return data[int(offsets[values.offset]) : int(offsets[values.offset + len(values)])]
 
 
+def resized(chunks: Iterable[bytes], piece_bytes: int) -> Iterator[bytes]:
+    """The same bytes in pieces of ``piece_bytes``. There is always at least one."""
+    pending = bytearray()
+    for chunk in chunks:
+        pending += chunk
+        while len(pending) > piece_bytes:
+            yield bytes(pending[:piece_bytes])
+            del pending[:piece_bytes]
+    yield bytes(pending)
+
+
 def as_batches(rows: Iterable[dict], schema: StructType) -> Batches:
     """Rows as batches of a few megabytes. Missing keys are null and unknown keys are ignored."""
     arrow_schema = to_arrow_schema(schema)
@@ -92,6 +103,12 @@ def as_batches(rows: Iterable[dict], schema: StructType) -> Batches:
         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
 
+def local_rows(spark: SparkSession, rows: Iterable[dict], schema: StructType | str) -> DataFrame:
+    """A few rows as a DataFrame that needs no Python worker. Keys are treated as in ``as_batches``."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
 def flat_map_rows(
     rows: DataFrame, work: Callable[[dict], Iterable[dict]], schema: StructType | str
 ) -> DataFrame:

@@ -7,7 +7,7 @@ nesting of an element. A job that needs the text of one that no Spark row can ho
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from typing import Self
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewright.functions.text import lines_of
-from slicewright.operators.batches import Batches, as_batches, extended, grouped, packed_bytes
+from slicewright.operators.batches import Batches, as_batches, extended, grouped, packed_bytes, resized
 from slicewright.operators.json_boundaries import (
     NOTHING,
     Cursor,
@@ -61,7 +61,7 @@ class JsonArrays:
         schema = extended(blocks.rows.select(labels), _FINDINGS + text_field)
 
         def texts(batches: Batches) -> Iterator[bytes]:
-            return _resized(content(batches, files), piece_bytes)
+            return resized(content(batches, files), piece_bytes)
 
         def split_segment(batches: Batches, state: np.ndarray) -> Iterator[dict]:
             first, cursor = next(batches), Cursor(*state[0].tolist())
@@ -165,17 +165,6 @@ def status_of_findings() -> Column:
     return F.when(is_valid, OK).when(_is_no_array(), INVALID_PARAMETER).otherwise(IO_OPERATION_FAILED)
 
 
-def _resized(chunks: Iterable[bytes], piece_bytes: int) -> Iterator[bytes]:
-    """The same bytes in pieces of ``piece_bytes``. There is always at least one."""
-    pending = bytearray()
-    for chunk in chunks:
-        pending += chunk
-        while len(pending) > piece_bytes:
-            yield bytes(pending[:piece_bytes])
-            del pending[:piece_bytes]
-    yield bytes(pending)
-
-
 def _join_edges(pieces: DataFrame, keys: list[str], fields: str) -> DataFrame:
     """Put together the few elements that span pieces, in files whose array is closed."""
     piece_bytes, element = segment_bytes(pieces.sparkSession), [*keys, "item_no"]
@@ -184,7 +173,7 @@ def _join_edges(pieces: DataFrame, keys: list[str], fields: str) -> DataFrame:
     def join_each(batches: Batches) -> Iterator[dict]:
         for (*file, item_no), edges in grouped(batches, element):
             label = dict(zip(keys, file))
-            stretches = _resized(_noting_segment(edges, label), piece_bytes)
+            stretches = resized(_noting_segment(edges, label), piece_bytes)
             first, second = next(stretches), next(stretches, None)
             if second is None:
                 found = joined_element(first, item_no)

@@ -73,14 +73,6 @@ class Tokens(NamedTuple):
         well_formed = lexed.to_numpy(False) & (np.bincount(rows[faults], minlength=len(texts)) == 0)
         return cls(data, starts, ends, rows, levels, containers, is_value, well_formed)
 
-    def down_to(self, level: int) -> pa.Array:
-        """The well-formed documents with the containers at ``level`` emptied, and null for the others."""
-        closes = _among(self.data[self.starts], b"]}")
-        kept = np.flatnonzero(self.levels - closes <= level)
-        offsets = np.searchsorted(self.rows[kept], np.arange(len(self.well_formed) + 1))
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._texts(kept)), "")
-        return pc.if_else(self.well_formed, joined, None)
-
     def numbers(self) -> Iterator[tuple[np.ndarray, pa.Array, pa.Array]]:
         """Level by level, the rows, dotted paths and values of all numbers. Of equal keys the last wins."""
         values = np.flatnonzero(self.is_value & self.well_formed[self.rows])

@@ -9,13 +9,20 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from slicewright.operators.batches import Batches, packed_bytes
+from slicewright.operators.batches import Batches, flat_map_rows, packed_bytes
 from slicewright.storage import READ_BYTES, TaskFiles
 
 Content = Callable[[Batches, TaskFiles], Iterable[bytes]]
 
 
+def with_files(rows: DataFrame, work: Callable[[TaskFiles, dict], Iterable[dict]], schema: str) -> DataFrame:
+    """``flat_map_rows`` for work that opens files."""
+    files = TaskFiles.of(rows.sparkSession)
+    return flat_map_rows(rows, lambda row: work(files, row), schema)
+
+
 def inline_content(pieces: Batches, _: TaskFiles) -> Iterator[bytes]:
     """For pieces with their bytes or text in the column ``content``."""
     return (packed_bytes(batch["content"]) for batch in pieces)

@@ -27,7 +27,7 @@ def count_lines(spark: SparkSession, source: DataFrame | Paths) -> DataFrame:
         return current_files(source, F.lit(OK).alias("status"), *figures)
 
     found = Listing.of(spark, source)
-    listing = found.entries.where(F.col("kind").isin("file", "missing"))
+    listing = found.openable(found.entries.where(F.col("kind").isin("file", "missing")))
     status = (
         F.when(F.bool_or(F.col("kind") == "missing"), NOT_FOUND)
         .when(F.count("error") > 0, IO_OPERATION_FAILED)

@@ -2,13 +2,14 @@
 
 import posixpath
 from collections.abc import Sequence
+from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.functions.binary import byte_count
 from slicewright.functions.paths import ancestors, base_name, confined, fitted, parent, safe_segment
+from slicewright.operators.batches import local_rows
 from slicewright.operators.lookup import lookup, sized
 from slicewright.operators.sequences import Sequences
 from slicewright.scratch import materialize, scratch_folder
@@ -26,20 +27,26 @@ DEFAULT_TARGET = "/tmp/result.csv"
 
 def concat_files(spark: SparkSession, sources: Sequence[str], target: str) -> DataFrame:
     """Join real files into ``target``, which is replaced once it is complete. Sources stay."""
-    locations = [qualified(spark, source) for source in sources]
-    if qualified(spark, target) in locations:
+    if qualified(spark, target) in [qualified(spark, source) for source in sources]:
         raise ValueError("the target can't be one of its own sources")
-    sizes = FileSet.at(spark, locations).listing.select("location", "n_bytes")
     # A leading piece of no length makes an empty list give an empty file.
-    listed = pa.table({"pos": range(-1, len(locations)), "location": ["", *locations]})
-    pieces = spark.createDataFrame(listed).join(sizes, "location", "left")
-    if no_file := pieces.where((F.col("pos") >= 0) & F.col("n_bytes").isNull()).first():
-        raise IsADirectoryError(no_file.location)
+    pieces = listed_in_order(spark, sources).listing.unionByName(spark.range(-1, 0).toDF("pos"), True)
     folder, name = posixpath.split(qualified(spark, target))
     written = append_files(pieces.withColumn("name", F.lit(name)), folder, ["name"], "pos", str)
     return written.select("location", "n_bytes", "sha256")
 
 
+def listed_in_order(spark: SparkSession, sources: Sequence[str]) -> FileSet:
+    """The files of a list as ``pos, source, location, n_bytes``. Raises ``OSError`` unless each entry is a file."""
+    locations = [qualified(spark, source) for source in sources]
+    files = FileSet.at(spark, locations)
+    listed = local_rows(spark, ({"pos": n, "source": at} for n, at in enumerate(locations)), "pos long, source string")
+    found = listed.join(files.listing.select("source", "location", "n_bytes"), "source", "left")
+    if no_file := found.where(F.col("n_bytes").isNull()).first():
+        raise IsADirectoryError(no_file.source)
+    return replace(files, listing=found, fingerprint=repr((locations, files.fingerprint)))
+
+
 def run_concat_requests(requests: DataFrame, uploads: DataFrame, output: str) -> DataFrame:
     """Join each request's ``source_paths`` of the drop folder into its target below ``output``.
 

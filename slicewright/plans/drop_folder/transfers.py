@@ -1,6 +1,5 @@
 """Moving files as base64 text, whole or in chunks, in both directions."""
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,17 +7,19 @@ from slicewright.functions.binary import byte_count, chunks_of, is_base64, sha25
 from slicewright.functions.json_text import number_literal, object_literal, string_literal
 from slicewright.functions.paths import ancestors, base_name, fitted, is_plain, safe_segment, safe_segments
 from slicewright.operators.limits import require_positive
+from slicewright.operators.pieces import with_files
 from slicewright.operators.sequences import Sequences
 from slicewright.scratch import materialize, measured, scratch_folder, write_table
 from slicewright.session import task_count
 from slicewright.sinks.files import write_unbounded_files
 from slicewright.sinks.tables import Load, publish_table
 from slicewright.sinks.versions import new_version
-from slicewright.sources.files import OPEN_COST_BYTES, FileSet, Paths, ranges_of, read_ranges, with_files
+from slicewright.sources.files import OPEN_COST_BYTES, FileSet, Paths, look_up, ranges_of, read_ranges
+from slicewright.sources.remote import fetch
 from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import at_paths, current_contents, distinct_contents
 from slicewright.status import IO_OPERATION_FAILED, IS_DIRECTORY, NOT_FOUND, OK
-from slicewright.storage import TaskFiles, qualified, reachable
+from slicewright.storage import TaskFiles, opens_in_tasks, qualified
 
 CHUNK_BYTES = 10 << 20
 
@@ -59,36 +60,26 @@ def download_real_files(paths: DataFrame, root: str) -> DataFrame:
     that read them follows their bytes.
     """
     spark = paths.sparkSession
-    root = reachable(spark, root)
+    root = qualified(spark, root)
 
-    def look_up(files: TaskFiles, row: dict) -> list[dict]:
-        if not row["is_plain"]:
-            return [{**row, "status": NOT_FOUND}]
+    def read(files: TaskFiles, row: dict) -> list[dict]:
+        if row["kind"] != "file" and not row["error"]:
+            return [{**row, "status": IS_DIRECTORY if row["kind"] == "folder" else NOT_FOUND}]
         try:
-            info = files.info(f"{root}/{row['path']}")
-        except OSError as error:
-            return [{**row, "status": IO_OPERATION_FAILED, "error": str(error)}]
-        status = {fs.FileType.File: OK, fs.FileType.Directory: IS_DIRECTORY}.get(info.type, NOT_FOUND)
-        return [{**row, "status": status, "n_bytes": info.size}]
-
-    def fetch(files: TaskFiles, row: dict) -> list[dict]:
-        if row["status"] != OK:
-            return [row]
-        try:
-            if row["n_bytes"] > _MAX_WHOLE_BYTES:
-                raise OSError(f"File too large for one response, download it in chunks: {row['path']}")
-            return [{**row, "content": b"".join(files.chunks(f"{root}/{row['path']}"))}]
+            if row["error"] or row["n_bytes"] > _MAX_WHOLE_BYTES:
+                raise OSError(row["error"] or f"File too large for one response, download it in chunks: {row['path']}")
+            return [{**row, "status": OK, "content": files.read(row["location"])}]
         except OSError as error:
             return [{**row, "status": IO_OPERATION_FAILED, "error": str(error)}]
 
     wanted = paths.select("path").where(F.col("path").isNotNull()).distinct()
-    wanted = wanted.withColumn("is_plain", is_plain(F.col("path"), root)).repartition(task_count(spark))
-    outcome = "path string, status string, error string"
+    location = F.when(is_plain(F.col("path"), root), F.concat(F.lit(f"{root.rstrip('/')}/"), "path"))
+    is_direct = opens_in_tasks(spark, root)
     found, size = measured(
-        with_files(wanted, look_up, f"{outcome}, n_bytes bigint"), n_bytes=F.sum(F.col("n_bytes") + OPEN_COST_BYTES)
+        look_up(wanted.withColumn("location", location), is_direct), n_bytes=F.sum(F.col("n_bytes") + OPEN_COST_BYTES)
     )
-    spread = found.repartition(task_count(spark, size["n_bytes"] or 0))
-    return with_files(spread, fetch, f"{outcome}, content binary").select(
+    spread = (found if is_direct else fetch(found)).repartition(task_count(spark, size["n_bytes"] or 0))
+    return with_files(spread, read, "path string, status string, error string, content binary").select(
         "path",
         "status",
         F.when(F.col("status") == OK, base_name(F.col("path"))).alias("name"),

@@ -4,6 +4,7 @@ A ``source`` is a table ``node_id, file_name, line_pos, line, modified_at``, or
 files or folders. Those have no ``node_id``, and naming a missing one raises ``FileNotFoundError``.
 """
 
+from dataclasses import replace
 from string import digits
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,11 +114,19 @@ def answer_requests(
 ) -> DataFrame:
     """``render_responses`` for the distinct ``node_id, file_name`` of ``requests``.
 
-    A file that isn't there gets an error document, and no ``n_lines``.
+    A file that isn't there gets an error document, and no ``n_lines``. Of real files only the requested
+    ones are opened, and a tail reads them from their ends.
     """
     spark, wanted = requests.sparkSession, sized(requests.select(FILE_KEY).distinct())
-    known = lookup(_known_files(spark, source), wanted, FILE_KEY, "inner")
-    found = _rendered(known, lookup(log_lines(spark, source), wanted, FILE_KEY, "inner"), lines, pattern)
+    if isinstance(source, DataFrame):
+        requested = lookup(log_lines(spark, source), wanted, FILE_KEY, "inner")
+        known = requested.select(FILE_KEY).distinct()
+    else:
+        files, names = FileSet.at(spark, source), wanted.named("node_id", "name")
+        files = replace(files, listing=lookup(_without_node(files.listing), names, ["node_id", "name"], "inner"))
+        requested = _without_node(files.last_lines(lines) if pattern is None else files.lines())
+        known = files.listing.select("node_id", F.col("name").alias("file_name"))
+    found = _rendered(known, requested, lines, pattern)
     error = object_literal(error=string_literal(F.concat_ws("", F.lit("Log file not found: "), "file_name")))
     return lookup(wanted.rows, found, FILE_KEY).withColumn("response", F.coalesce("response", error))
 

@@ -1,6 +1,6 @@
 """Structured entries from raw log lines, and the correlation ids that run through them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.functions.clock import HOUR_MS, floor_to, parse_utc
@@ -14,6 +14,7 @@ from slicewright.sources.files import Paths
 from slicewright.sources.tables import read_table
 
 _TEXT_FIELDS = [name for name in HEAD_FIELDS if name != "time"]
+HEAD = f"epoch_ms bigint, {', '.join(f'{name} string' for name in _TEXT_FIELDS)}"
 
 
 def with_head_fields(lines: DataFrame) -> DataFrame:
@@ -25,6 +26,34 @@ def with_head_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("groups", groups).withColumns(fields).drop("groups")
 
 
+def with_heads(lines: DataFrame) -> DataFrame:
+    """Replace an entry's first ``line`` by the struct ``head`` of its fields, which other lines have as null."""
+    is_head = F.col("epoch_ms").isNotNull()
+    split = {"head": F.when(is_head, F.struct("epoch_ms", *_TEXT_FIELDS)), "line": F.when(~is_head, F.col("line"))}
+    return with_head_fields(lines).withColumns(split).select(*lines.columns, "head")
+
+
+def fold_entries(lines: Sequences) -> DataFrame:
+    """A row per ``head``, at its position, with the lines up to the next one as ``line``, or null without any.
+
+    Each line before a file's first head stays a row of its own.
+    """
+    (position,) = lines.order
+    head_pos = F.when(F.isnotnull("head"), F.col(position))
+    following = F.when(F.count("line") > 0, concat_ordered("line", position, "\n"))
+    return (
+        lines.before(earlier_head=(F.max, head_pos))
+        .groupBy(*lines.keys, F.coalesce(head_pos, "earlier_head", position).alias("entry_pos"))
+        .agg(F.any_value("head", True).alias("head"), following.alias("line"))
+        .withColumnRenamed("entry_pos", position)
+    )
+
+
+def entry_fields() -> list[Column]:
+    """The fields of a folded entry."""
+    return [F.col("head.*"), F.nullif("line", F.lit("")).alias("exception")]
+
+
 def ingest_logs(spark: SparkSession, source: DataFrame | Paths, target: str) -> Load:
     """Publish a row per log entry, with the lines that follow its first as ``exception``.
 
@@ -32,25 +61,10 @@ def ingest_logs(spark: SparkSession, source: DataFrame | Paths, target: str) ->
     entry go to the quarantine. A rerun replaces the table, so no entry is stored twice.
     """
     files = Sequences.of(log_lines(spark, source), FILE_KEY, ["line_pos"])
-    is_head = F.col("epoch_ms").isNotNull()
-    head_pos = F.when(is_head, F.col("line_pos"))
-    parsed = with_head_fields(files.rows).withColumn("line", F.when(~is_head, F.col("line")))
-    folded = (
-        files.with_rows(parsed)
-        .before(earlier_head=(F.max, head_pos))
-        .withColumn("entry_pos", F.coalesce(head_pos, "earlier_head", "line_pos"))
-        .groupBy(*FILE_KEY, "entry_pos")
-        .agg(
-            F.any_value(F.when(is_head, F.struct("epoch_ms", *_TEXT_FIELDS)), True).alias("head"),
-            concat_ordered("line", "line_pos", "\n").alias("line"),
-        )
-        .withColumnRenamed("entry_pos", "line_pos")
-    )
-    exception = F.nullif("line", F.lit("")).alias("exception")
     return publish_load(
-        folded,
+        fold_entries(files.with_rows(with_heads(files.rows))),
         target,
-        lambda rows: rows.where(F.isnotnull("head")).select(*FILE_KEY, "line_pos", "head.*", exception),
+        lambda rows: rows.where(F.isnotnull("head")).select(*FILE_KEY, "line_pos", *entry_fields()),
         lambda rows: rows.where(F.isnull("head")).drop("head"),
     )
 

@@ -20,6 +20,10 @@ _KEY_FIGURES = f"""timestamp variant, cpu {_CPU}, threads {_THREADS},
     memory struct<heap struct<used variant, max variant>>, runtime struct<uptime variant>,
     memoryPools array<string>, gc array<string>"""
 
+# The key figures of a full answer, and the whole of it with every section.
+TYPED = """epoch_ms process_cpu_load heap_used heap_max thread_count blocked uptime_ms n_pools n_collectors
+    document""".split()
+
 
 def _integer(value: Column) -> Column:
     return exactly(value, "BIGINT")
@@ -29,11 +33,12 @@ def _blocked(threads: Column) -> Column:
     return F.zeroifnull(_integer(threads["states"]["BLOCKED"]))
 
 
-def ingest_polls(polls: DataFrame, target: str) -> Load:
-    """Publish the full metrics answers as a typed table of key figures and the whole ``document``.
+def classify_bodies(rows: DataFrame) -> DataFrame:
+    """Add to full metrics answers their ``status`` and the ``TYPED`` columns. Also for streams.
 
-    A body that isn't one JSON object is quarantined as ``malformed``, and one without a positive
-    timestamp as ``incomplete``. A rerun replaces both tables, so no poll is stored twice.
+    A ``body`` that isn't one JSON object is ``malformed``, one without a positive timestamp is
+    ``incomplete``, and any other is ``ok``. A figure that is missing or of another type is null, or 0 for
+    ``blocked``. Only built-in functions are used.
     """
     body = F.col("json")
     figures = {
@@ -52,19 +57,21 @@ def ingest_polls(polls: DataFrame, target: str) -> Load:
         .when(figures["epoch_ms"] > 0, "ok")
         .otherwise("incomplete")
     )
-    classified = (
-        polls.where(F.col("endpoint") == "all")
-        .distinct()
-        .withColumn("json", readable(F.col("body")))
-        .withColumn("found", parse(body, _KEY_FIGURES))
-        .withColumn("status", status)
-    )
+    read = rows.withColumn("json", readable(F.col("body"))).withColumn("found", parse(body, _KEY_FIGURES))
+    typed = {"status": status, **figures, "document": parse(body, METRICS_DOCUMENT)}
+    return read.withColumns(typed).drop("json", "found")
+
+
+def ingest_polls(polls: DataFrame, target: str) -> Load:
+    """Publish the full metrics answers as a typed table, and quarantine those that aren't ``ok``.
+
+    A rerun replaces both tables, so no poll is stored twice.
+    """
     poll = ["poll_id", "node_id", "polled_at", "status"]
-    typed = {**figures, "document": parse(body, METRICS_DOCUMENT)}
     return publish_load(
-        classified,
+        classify_bodies(polls.where(F.col("endpoint") == "all").distinct()),
         target,
-        lambda rows: rows.where("status = 'ok'").withColumns(typed).select(*poll, *typed),
+        lambda rows: rows.where("status = 'ok'").select(*poll, *TYPED),
         lambda rows: rows.where("status != 'ok'").select(*poll, "body"),
     )
 

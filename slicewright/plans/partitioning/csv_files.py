@@ -11,42 +11,37 @@ from slicewright.operators.lookup import lookup
 from slicewright.operators.packing import cut_runs, pack, pack_by_count
 from slicewright.operators.pieces import Content, copied_lines, inline_content
 from slicewright.plans.partitioning.csv_lines import headers, in_file_order, pack_lines
-from slicewright.plans.partitioning.runs import (
-    PartitionRun,
-    after_header,
-    manifest_in,
-    partition_name,
-    start_clock,
-)
+from slicewright.plans.partitioning.runs import PartitionRun, after_header, partition_name, start_clock
 from slicewright.scratch import scratch_folder
-from slicewright.sinks.files import write_files
-from slicewright.sinks.versions import new_version
+from slicewright.sinks.resumable import fingerprint, resumable_output
 from slicewright.sources.files import FileSet, Paths
 from slicewright.sources.tables import read_table
 
 
 class LinePieces(NamedTuple):
-    """Pieces of partitions, by the key of ``inputs``, ``part_id`` and ``pos``, ready to write.
+    """Pieces of partitions, by their input's key, ``part_id`` and ``pos``, ready to write.
 
     ``n_bytes`` is how much they stand for if they are ranges of files.
     """
 
-    inputs: DataFrame
     pieces: DataFrame
     content: Content
     n_bytes: int = 0
 
 
-def line_pieces(
-    spark: SparkSession, source: DataFrame | Paths, limits: Limits, header: bool
-) -> LinePieces:
-    """Cut text files, keyed by ``file``, or a table of lines, keyed by ``file_id``."""
+def line_inputs(spark: SparkSession, source: DataFrame | Paths) -> tuple[DataFrame | FileSet, DataFrame]:
+    """A source with its files listed, and the keys of its inputs: ``file``, or ``file_id`` for a table of lines."""
     if isinstance(source, DataFrame):
-        inputs = source.select("file_id").distinct()
-        return LinePieces(inputs, _table_pieces(source, limits, header), inline_content)
+        return source.select("file_id", "line_pos", "line"), source.select("file_id").distinct()
     files = FileSet.at(spark, source)
-    inputs = files.listing.select(F.col("name").alias("file"))
-    return LinePieces(inputs, _file_pieces(files, limits, header), copied_lines, files.n_bytes)
+    return files, files.listing.select(F.col("name").alias("file"))
+
+
+def line_pieces(source: DataFrame | FileSet, limits: Limits, header: bool) -> LinePieces:
+    """Cut text files or a table of lines."""
+    if isinstance(source, DataFrame):
+        return LinePieces(_table_pieces(source, limits, header), inline_content)
+    return LinePieces(_file_pieces(source, limits, header), copied_lines, source.n_bytes)
 
 
 def _table_pieces(lines: DataFrame, limits: Limits, header: bool) -> DataFrame:
@@ -88,23 +83,25 @@ def partition_csv(
 
     ``source`` is files or folders, or a table ``file_id, line_pos, line``. One limit must be
     positive. Every written line ends with LF, and a line that is too large stands alone. The
-    files are published as a new version of ``target``, all of them or none.
+    files are published as a version of ``target``, all of them or none. A run that was stopped is
+    continued by the next one with the same input and limits.
     """
     limits = Limits.of(size, unit, max_items)
     elapsed_ms = start_clock("CSV partition")
-    cut = line_pieces(spark, source, limits, header)
-    with new_version(spark, target) as folder:
-        manifest = write_files(
-            cut.pieces,
-            f"{folder.location}/files",
-            [*cut.inputs.columns, "part_id"],
-            "pos",
-            lambda file, part_id: f"{file}/{partition_name(part_id, 'csv')}",
-            content=cut.content,
-            n_bytes=cut.n_bytes,
-            store=manifest_in(folder.location, n_records="n_lines"),
-        )
-    return PartitionRun(folder.location, cut.inputs, manifest, elapsed_ms())
+    source, inputs = line_inputs(spark, source)
+    with resumable_output(spark, target, "csv", fingerprint(source), limits, header) as output:
+        if (manifest := output.whole_manifest()) is None:
+            cut = line_pieces(source, limits, header)
+            manifest = output.write_files(
+                cut.pieces,
+                [*inputs.columns, "part_id"],
+                "pos",
+                lambda file, part_id: f"{file}/{partition_name(part_id, 'csv')}",
+                {"n_records": "n_lines"},
+                content=cut.content,
+                n_bytes=cut.n_bytes,
+            )
+    return PartitionRun(output.location, inputs, manifest, elapsed_ms())
 
 
 def csv_partition_totals(spark: SparkSession, tables: str) -> DataFrame:

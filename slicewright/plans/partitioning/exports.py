@@ -17,31 +17,27 @@ from slicewright.functions.text import concat_ordered, csv_record, line_bytes
 from slicewright.operators.limits import Limits
 from slicewright.operators.packing import pack
 from slicewright.operators.sequences import Sequences
-from slicewright.plans.partitioning.runs import after_header, manifest_in, partition_name
+from slicewright.plans.partitioning.runs import after_header, partition_name
 from slicewright.scratch import scratch_folder
-from slicewright.sinks.files import write_files
+from slicewright.sinks.resumable import fingerprint, resumable_output
 from slicewright.sinks.tables import publish_table
-from slicewright.sinks.versions import new_version
 from slicewright.sources.tables import read_table
 
 
 def export_csv(table: DataFrame, key: str, target: str, limits: Limits) -> DataFrame:
-    """Publish a table as files ``p_NNNNN.csv`` that each have a header. Returns the manifest."""
+    """Publish a table as files ``p_NNNNN.csv`` that each have a header, and return the manifest.
+
+    An export that was stopped is continued by the next one of the same rows.
+    """
     header = csv_record(*map(F.lit, table.columns))
     record = csv_record(*(table[name].cast("string") for name in table.columns))
-    records = Sequences.of(table.select(F.col(key).alias("key"), record.alias("record")), [], ["key"])
-    packed = pack(records, line_bytes("record"), limits.budget(reserved=line_bytes(header)))
+    records = table.select(F.col(key).alias("key"), record.alias("record"))
+    packed = pack(Sequences.of(records, [], ["key"]), line_bytes("record"), limits.budget(reserved=line_bytes(header)))
     content = after_header(header, F.concat("record", F.lit("\n"))).alias("content")
     names = {"first": "first_key", "last": "last_key", "n_pieces": "n_items", "n_records": "n_lines"}
-    with new_version(table.sparkSession, target) as folder:
-        return write_files(
-            packed.select("part_id", "key", content),
-            f"{folder.location}/files",
-            ["part_id"],
-            "key",
-            lambda part_id: partition_name(part_id, "csv"),
-            store=manifest_in(folder.location, **names),
-        )
+    pieces = packed.select("part_id", "key", content)
+    with resumable_output(table.sparkSession, target, "export", table.columns, fingerprint(records), limits) as output:
+        return output.write_files(pieces, ["part_id"], "key", lambda part_id: partition_name(part_id, "csv"), names)
 
 
 def _json_value(table: DataFrame, name: str) -> Column:

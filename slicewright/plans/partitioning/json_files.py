@@ -4,7 +4,9 @@ A partition is ``[``, its compact elements separated by commas, and ``]``. The c
 doesn't count toward the byte limit, and an element that is too large stands alone.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.functions.json_text import array_literal, comma_separated, kind_of
@@ -14,24 +16,24 @@ from slicewright.operators.json_boundaries import count_items
 from slicewright.operators.limits import Limits
 from slicewright.operators.packing import cut_runs, whole_partitions
 from slicewright.operators.pieces import copied_bytes, inline_content
-from slicewright.plans.partitioning.runs import PartitionRun, manifest_in, partition_name, start_clock
+from slicewright.plans.partitioning.runs import PartitionRun, partition_name, start_clock
 from slicewright.scratch import scratch_folder, write_table
-from slicewright.sinks.files import write_files
+from slicewright.sinks.resumable import ResumableOutput, fingerprint, resumable_output
 from slicewright.sinks.tables import Load
 from slicewright.sinks.versions import new_version
 from slicewright.sources.files import FileSet, Paths
 from slicewright.sources.tables import read_table
-from slicewright.status import OK
 from slicewright.storage import TaskFiles
 
 
 def scan_arrays(
-    spark: SparkSession, source: DataFrame | Paths, *, with_text: bool = True
+    spark: SparkSession, source: DataFrame | FileSet | Paths, *, with_text: bool = True
 ) -> JsonArrays:
     """Scan JSON files, keyed by ``file``, or a table ``file_id, block_pos, block``."""
     if isinstance(source, DataFrame):
         return JsonArrays.from_blocks(source, ["file_id"], "block_pos", with_text=with_text)
-    return JsonArrays.scan(FileSet.at(spark, source).blocks(), copied_bytes, with_text=with_text)
+    files = source if isinstance(source, FileSet) else FileSet.at(spark, source)
+    return JsonArrays.scan(files.blocks(), copied_bytes, with_text=with_text)
 
 
 def array_partitions(arrays: JsonArrays, limits: Limits) -> DataFrame:
@@ -63,7 +65,19 @@ def load_elements(spark: SparkSession, source: DataFrame | Paths, target: str) -
         )
 
 
-def _closed_array(pieces: Batches, files: TaskFiles):
+def array_pieces(arrays: JsonArrays, limits: Limits) -> DataFrame:
+    """The partitions of the valid files as pieces ``part_id, pos, content`` for ``closed_array``."""
+    runs = arrays.runs()
+    content = array_piece(comma_separated(F.col("text")))
+    return cut_runs(runs, limits.budget()).select(*runs.keys, "part_id", "pos", content)
+
+
+def array_piece(elements: Column) -> Column:
+    """The ``content`` for elements at ``pos`` in their partition, with the bracket or comma before them."""
+    return F.concat(F.when(F.col("pos") == 0, "[").otherwise(","), elements).alias("content")
+
+
+def closed_array(pieces: Batches, files: TaskFiles) -> Iterator[bytes]:
     yield from inline_content(pieces, files)
     yield b"]"
 
@@ -80,29 +94,37 @@ def partition_json(
     """Cut each array into files ``p_NNNNN.json`` of at most ``size`` units and ``max_items``.
 
     One limit must be positive. Files that are no array or are malformed don't stop the run and
-    are listed in ``rejected``. The files are published as a new version of ``target``.
+    are listed in ``rejected``. The files are published as a version of ``target``. A run that was
+    stopped is continued by the next one with the same input and limits.
     """
     limits = Limits.of(size, unit, max_items)
     elapsed_ms = start_clock("JSON partition")
-    arrays = scan_arrays(spark, source).stored()
-    runs = arrays.runs()
-    opening = F.when(F.col("pos") == 0, "[").otherwise(",")
-    content = F.concat(opening, comma_separated(F.col("text"))).alias("content")
-    pieces = cut_runs(runs, limits.budget()).select(*runs.keys, "part_id", "pos", content)
-    with new_version(spark, target) as folder:
-        rejected = write_table(arrays.rejected(), f"{folder.location}/quarantine")
-        manifest = write_files(
-            pieces,
-            f"{folder.location}/files",
-            [*runs.keys, "part_id"],
-            "pos",
-            lambda file, part_id: f"{file}/{partition_name(part_id, 'json')}",
-            content=_closed_array,
-            count=count_items,
-            store=manifest_in(folder.location, n_records="n_items"),
-        )
-    valid = arrays.outcomes().where(F.col("status") == OK).select(*runs.keys)
-    return PartitionRun(folder.location, valid, manifest, elapsed_ms(), rejected)
+    if isinstance(source, DataFrame):
+        source, keys = source.select("file_id", "block_pos", "block"), source.select("file_id").distinct()
+    else:
+        source = FileSet.at(spark, source)
+        keys = source.listing.select(F.col("name").alias("file"))
+    with resumable_output(spark, target, "json", fingerprint(source), limits) as output:
+        if (manifest := output.whole_manifest()) is None:
+            arrays = scan_arrays(spark, source).stored()
+            rejected = output.write_table(arrays.rejected(), "quarantine")
+            manifest = write_arrays(output, array_pieces(arrays, limits), *keys.columns)
+        else:
+            rejected = output.read_table("quarantine")
+    return PartitionRun(output.location, keys.join(rejected, keys.columns, "anti"), manifest, elapsed_ms(), rejected)
+
+
+def write_arrays(output: ResumableOutput, pieces: DataFrame, key: str) -> DataFrame:
+    """Write the pieces of arrays in a folder per input, and return the manifest."""
+    return output.write_files(
+        pieces,
+        [key, "part_id"],
+        "pos",
+        lambda file, part_id: f"{file}/{partition_name(part_id, 'json')}",
+        {"n_records": "n_items"},
+        content=closed_array,
+        count=count_items,
+    )
 
 
 def _table_arrays(spark: SparkSession, tables: str, with_text: bool = False) -> JsonArrays:

@@ -1,4 +1,4 @@
-"""What the jobs that write partition files have in common: names, manifest and report."""
+"""What the jobs that write partition files have in common: names and the report."""
 
 import logging
 import time
@@ -8,9 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicewright.functions.paths import base_name
-from slicewright.scratch import write_table
-
 log = logging.getLogger(__name__)
 
 
@@ -58,13 +55,3 @@ def partition_name(part_id: int, extension: str) -> str:
 def after_header(header: Column, text: Column) -> Column:
     """A piece of a partition's text, preceded by the header line if it is the first."""
     return F.when(F.col("pos") == 0, F.concat(header, F.lit("\n"), text)).otherwise(text)
-
-
-def manifest_in(folder: str, **names: str) -> Callable[[DataFrame], DataFrame]:
-    """Stores the report of ``write_files`` as ``folder``'s manifest, with columns renamed."""
-
-    def store(written: DataFrame) -> DataFrame:
-        named = written.withColumnsRenamed(names).withColumn("name", base_name(F.col("location")))
-        return write_table(named.drop("n_pieces", "first", "last"), f"{folder}/manifest")
-
-    return store

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from slicewright.functions.text import concat_ordered, line_bytes
 from slicewright.operators.limits import Limits, require_positive
 from slicewright.operators.lookup import lookup
-from slicewright.plans.partitioning.csv_files import line_pieces
+from slicewright.plans.partitioning.csv_files import line_inputs, line_pieces
 from slicewright.plans.partitioning.csv_lines import in_file_order
-from slicewright.plans.partitioning.runs import manifest_in
 from slicewright.scratch import scratch_folder, write_table
-from slicewright.sinks.files import append_files, write_files
+from slicewright.sinks.files import append_files, as_manifest, write_files
 from slicewright.sinks.tables import read_published
 from slicewright.sinks.versions import new_version
 from slicewright.sources.files import Paths, read_ranges
@@ -61,8 +60,9 @@ def split_files(
     require_positive(lines_per_piece, "the number of lines per piece")
     correlation_id = correlation_id or uuid.uuid4().hex
     work_folder = _work_folder(work_dir, correlation_id)
-    cut = line_pieces(spark, source, Limits(max_items=lines_per_piece), header=False)
-    (key,) = cut.inputs.columns
+    source, inputs = line_inputs(spark, source)
+    cut, (key,) = line_pieces(source, Limits(max_items=lines_per_piece), header=False), inputs.columns
+    names = {"part_id": "piece_no", "n_records": "n_lines"}
     with new_version(spark, work_folder) as folder:
         manifest = write_files(
             cut.pieces,
@@ -72,7 +72,7 @@ def split_files(
             lambda file, piece_no: f"{file}/s_{piece_no:05d}",
             content=cut.content,
             n_bytes=cut.n_bytes,
-            store=manifest_in(folder.location, part_id="piece_no", n_records="n_lines"),
+            store=lambda written: write_table(as_manifest(written, names), f"{folder.location}/manifest"),
         )
     return Split(manifest, key, work_dir, correlation_id, folder)
 

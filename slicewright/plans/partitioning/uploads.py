@@ -11,10 +11,9 @@ from slicewright.operators.limits import Limits
 from slicewright.operators.packing import cut_runs
 from slicewright.operators.sequences import Sequences
 from slicewright.plans.partitioning.json_files import array_partitions
-from slicewright.plans.partitioning.runs import after_header, manifest_in, partition_name
+from slicewright.plans.partitioning.runs import after_header, partition_name
 from slicewright.scratch import materialize, scratch_folder
-from slicewright.sinks.files import write_files
-from slicewright.sinks.versions import new_version
+from slicewright.sinks.resumable import fingerprint, resumable_output
 from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import (
     as_csv_runs,
@@ -69,8 +68,9 @@ def csv_body_sizes(files: DataFrame, limits: Limits) -> DataFrame:
 def compact_csv_files(files: DataFrame, target: str, limits: Limits) -> DataFrame:
     """Merge files ``path, content`` that share a header, in path order, into bounded files.
 
-    A leading BOM is dropped. Each header gets a folder named by its digest, in a new version of
-    ``target``. Returns the manifest, in which ``n_files`` counts the files that gave lines.
+    A leading BOM is dropped. Each header gets a folder named by its digest, in a version of
+    ``target``. Returns the manifest, in which ``n_files`` counts the files that gave lines. A run
+    that was stopped is continued by the next one with the same files and limits.
     """
     texts = as_text(files).withColumn("text", without_bom(F.col("text")))
     runs = materialize(as_csv_runs(texts))
@@ -81,15 +81,10 @@ def compact_csv_files(files: DataFrame, target: str, limits: Limits) -> DataFram
     def name(header: str, part_id: int) -> str:
         return f"{hashlib.sha256(header.encode()).hexdigest()}/{partition_name(part_id, 'csv')}"
 
-    with new_version(files.sparkSession, target) as folder:
-        return write_files(
-            fragments.select("header", "part_id", "pos", content),
-            f"{folder.location}/files",
-            ["header", "part_id"],
-            "pos",
-            name,
-            store=manifest_in(folder.location, n_pieces="n_files", n_records="n_lines"),
-        )
+    pieces = fragments.select("header", "part_id", "pos", content)
+    names = {"n_pieces": "n_files", "n_records": "n_lines"}
+    with resumable_output(files.sparkSession, target, "compact", fingerprint(runs.drop("sizes")), limits) as output:
+        return output.write_files(pieces, ["header", "part_id"], "pos", name, names)
 
 
 def _as_report(partitions: DataFrame, *figures) -> DataFrame:

@@ -6,14 +6,18 @@ one, or asking whether a replayed one is there already, lists nothing and rewrit
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slicewright.scratch import write_table
-from slicewright.storage import OwnFolder, literal, matching, status_of
+from slicewright.storage import OwnFolder, literal, status_of
+
+_FAN_IN = 8
 
 
 def batch_folder(target: str, number: int) -> str:
@@ -24,6 +28,14 @@ def has_batch(spark: SparkSession, target: str, number: int) -> bool:
     return status_of(spark, batch_folder(target, number)) is not None
 
 
+def batch_count(spark: SparkSession, target: str) -> int:
+    """How many batches there are, from a number of lookups that grows with its logarithm."""
+    beyond = 1
+    while has_batch(spark, target, beyond - 1):
+        beyond *= 2
+    return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda n: not has_batch(spark, target, n))
+
+
 @contextmanager
 def appearing_whole(spark: SparkSession, location: str) -> Iterator[str]:
     """A hidden folder that becomes the new folder ``location`` if the block succeeds."""
@@ -39,7 +51,7 @@ def appearing_whole(spark: SparkSession, location: str) -> Iterator[str]:
 def read_batches(spark: SparkSession, target: str, table: str, schema: str) -> DataFrame:
     """The rows of ``table`` in all batches, which are numbered from 0."""
     if not has_batch(spark, target, 0):
-        return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(schema).parquet()
     return spark.read.schema(schema).parquet(f"{literal(target)}/batch=*/{table}")
 
 
@@ -48,7 +60,9 @@ class MergedTable:
     """A keyed table to which each batch adds its own rows, and which is merged when it is read.
 
     ``merge`` reduces rows of ``schema`` to one per key and must give the same result however they are
-    grouped into batches. One job adds batches at a time. ``compact`` may run beside it.
+    grouped into batches. Every eight batches are also stored merged, and so is every eight of those. So a
+    reader opens a number of folders that grows only with the logarithm of the history. One job adds
+    batches at a time.
     """
 
     spark: SparkSession
@@ -58,30 +72,64 @@ class MergedTable:
 
     def add(self, rows: DataFrame, number: int | None = None, **side_tables: DataFrame) -> None:
         """Add the next batch, and ``side_tables`` such as a quarantine in the same step."""
-        number = self._latest("batch") + 1 if number is None else number
+        number = batch_count(self.spark, self.target) if number is None else number
         with appearing_whole(self.spark, batch_folder(self.target, number)) as folder:
             for name, table in {"rows": self.merge(rows), **side_tables}.items():
                 write_table(table, f"{folder}/{name}")
+        if (number + 1) % _FAN_IN == 0:
+            self.compact()
 
     def read(self) -> DataFrame:
-        return self._up_to(self._latest("merged"), self._latest("batch"))
+        return self._merged(_stretches(batch_count(self.spark, self.target)))
 
     def compact(self) -> None:
-        """Store the table as it is now, so that readers need only that and later batches."""
-        merged, latest = self._latest("merged"), self._latest("batch")
-        if merged < latest:
-            with appearing_whole(self.spark, f"{self.target}/merged={latest}") as folder:
-                write_table(self._up_to(merged, latest), f"{folder}/rows")
+        """Store the merges that are due. ``add`` does so too, so this only makes up for one that was stopped."""
+        for batches in _stretches(batch_count(self.spark, self.target)):
+            if not self._is_stored(batches):
+                with appearing_whole(self.spark, self._folder(batches)) as folder:
+                    write_table(self._merged([batches]), f"{folder}/rows")
 
     def side_table(self, name: str, schema: str) -> DataFrame:
         """What all batches so far have stored under ``name``."""
         return read_batches(self.spark, self.target, name, schema)
 
-    def _latest(self, kind: str) -> int:
-        folders = matching(self.spark, self.target, f"{kind}=*")
-        return max((int(folder.rpartition("=")[2]) for folder in folders), default=-1)
+    def _folder(self, batches: range) -> str:
+        if len(batches) == 1:
+            return batch_folder(self.target, batches[0])
+        return f"{self.target}/merged={batches[0]}-{batches[-1]}"
+
+    def _is_stored(self, batches: range) -> bool:
+        return len(batches) == 1 or status_of(self.spark, self._folder(batches)) is not None
+
+    def _covering(self, stretches: Iterable[range]) -> Iterator[str]:
+        for batches in stretches:
+            if self._is_stored(batches):
+                yield self._folder(batches)
+            else:
+                step = len(batches) // _FAN_IN
+                yield from self._covering(range(first, first + step) for first in batches[::step])
+
+    def _merged(self, stretches: Iterable[range]) -> DataFrame:
+        folders = (f"{literal(folder)}/rows" for folder in self._covering(stretches))
+        return self.merge(self.spark.read.schema(self.schema).parquet(*folders))
+
+
+def latest_by(order: str, keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """The ``merge`` that keeps each key's row with the greatest ``order``."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*rows.drop(*keys).columns), order).alias("latest")
+        return rows.groupBy(keys).agg(latest).select(*keys, "latest.*")
+
+    return merge
+
 
-    def _up_to(self, merged: int, latest: int) -> DataFrame:
-        folders = [f"{self.target}/merged={merged}"] if merged >= 0 else []
-        folders += [batch_folder(self.target, number) for number in range(merged + 1, latest + 1)]
-        return self.merge(self.spark.read.schema(self.schema).parquet(*(f"{literal(f)}/rows" for f in folders)))
+def _stretches(n_batches: int) -> Iterator[range]:
+    """The batches as few aligned stretches whose lengths are powers of the fan-in, latest first."""
+    length = 1
+    while n_batches:
+        if n_batches % (length * _FAN_IN):
+            n_batches -= length
+            yield range(n_batches, n_batches + length)
+        else:
+            length *= _FAN_IN

@@ -9,11 +9,12 @@ import hashlib
 import posixpath
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slicewright.functions.paths import base_name
 from slicewright.operators.batches import Batches, as_batches, extended, grouped
 from slicewright.operators.pieces import Content, copied_bytes, inline_content
 from slicewright.operators.sequences import SEGMENT, Sequences
@@ -41,6 +42,8 @@ def write_files(
     skip_blocked: bool = False,
     read_back: bool = True,
     n_bytes: int = 0,
+    staging: str | None = None,
+    keep_existing: bool = False,
 ) -> DataFrame:
     """Write one file per key, from its pieces in ``order``, and return a row for each file.
 
@@ -53,7 +56,8 @@ def write_files(
     ``n_bytes``, from which the number of tasks follows.
 
     With ``skip_blocked``, a file whose path is taken by a folder, or leads through a file, doesn't
-    fail the job. Its row has no ``sha256``.
+    fail the job. Its row has no ``sha256``. With ``keep_existing``, a file that is there already is only
+    measured. Unfinished files lie below ``staging``, by default hidden in ``folder``.
     """
     spark = pieces.sparkSession
     folder, files = reachable(spark, folder), TaskFiles.of(spark)
@@ -63,24 +67,31 @@ def write_files(
         f"""location string, n_pieces bigint, first {order_type}, last {order_type},
         n_bytes bigint, sha256 string, n_records bigint""",
     )
-    attempts = OwnFolder(spark, f"{folder}/_attempts-{uuid.uuid4().hex}")
+    attempts = OwnFolder(spark, f"{staging or folder}/_attempts-{uuid.uuid4().hex}")
     attempts_location = attempts.location
     skipped_errors = (IsADirectoryError, NotADirectoryError, FileExistsError) if skip_blocked else ()
 
+    def stored(chunks: Iterable[bytes], location: str) -> Iterable[bytes]:
+        if not (keep_existing and files.entry(location).kind == "file"):
+            chunks = _written(files, chunks, location, f"{attempts_location}/{uuid.uuid4().hex}")
+            if not read_back:
+                return chunks
+            deque(chunks, maxlen=0)
+        return files.chunks(location)
+
     def write_each(batches: Batches) -> Iterator[dict]:
         for key, file_pieces in grouped(batches, keys):
             report = dict(zip(keys, key))
-            chunks = content(_noting_order(file_pieces, order, report), files)
+            file_pieces = _noting_order(file_pieces, order, report)
+            chunks = content(file_pieces, files)
             try:
                 if (relative := name(*key)) is not None:
                     report["location"] = _inside(folder, relative)
-                    chunks = _written(files, chunks, report["location"], f"{attempts_location}/{uuid.uuid4().hex}")
-                    if read_back:
-                        deque(chunks, maxlen=0)
-                        chunks = files.chunks(report["location"])
+                    chunks = stored(chunks, report["location"])
                 report["n_records"] = count(_noting_bytes(map(bytes, chunks), report))
             except skipped_errors:
                 pass
+            deque(file_pieces, maxlen=0)
             yield report
 
     # Adaptive execution sizes tasks by their bytes, which says nothing of pieces that are ranges.
@@ -92,6 +103,12 @@ def write_files(
         attempts.remove()
 
 
+def as_manifest(written: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """The result of ``write_files`` with each file's ``name``. Of the figures on pieces, only renamed ones stay."""
+    named = written.withColumnsRenamed(dict(names)).withColumn("name", base_name(F.col("location")))
+    return named.drop("n_pieces", "first", "last")
+
+
 def write_unbounded_files(
     pieces: DataFrame, folder: str, keys: Sequence[str], order: str, name: Naming, **options
 ) -> DataFrame:

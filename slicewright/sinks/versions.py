@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from slicewright.storage import OwnFolder, matching, touch
+from slicewright.storage import OwnFolder, matching, qualified, touch
 
 _MARK = "_PUBLISHED"
 
@@ -32,14 +32,10 @@ def current_version(spark: SparkSession, target: str) -> str:
     return published[max(published)]
 
 
-def next_number(spark: SparkSession, target: str) -> int:
-    return max(versions(spark, target), default=-1) + 1
-
-
 @contextmanager
-def new_version(spark: SparkSession, target: str, number: int | None = None) -> Iterator[OwnFolder]:
+def new_version(spark: SparkSession, target: str) -> Iterator[OwnFolder]:
     """A fresh folder that is published if the block succeeds and removed if it fails."""
-    number = next_number(spark, target) if number is None else number
+    number = max(versions(spark, target), default=-1) + 1
     folder = OwnFolder(spark, f"{target}/v{number:010d}-{uuid.uuid4().hex[:8]}")
     try:
         yield folder
@@ -47,3 +43,19 @@ def new_version(spark: SparkSession, target: str, number: int | None = None) ->
         folder.remove()
         raise
     touch(spark, f"{folder.location}/{_MARK}")
+
+
+@contextmanager
+def named_version(spark: SparkSession, target: str, name: str) -> Iterator[str]:
+    """The folder for the output that ``name`` stands for, which is published if the block succeeds.
+
+    That is the current version if it has this name, and else the next. An unfinished run may have begun it.
+    """
+    target = qualified(spark, target)
+    published = versions(spark, target)
+    number = max(published, default=-1)
+    folder = published.get(number, "")
+    if not folder.endswith(f"-{name}"):
+        folder = f"{target}/v{number + 1:010d}-{name}"
+    yield folder
+    touch(spark, f"{folder}/{_MARK}")

@@ -15,82 +15,60 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from slicewright.functions.text import lines_of
-from slicewright.operators.batches import flat_map_rows
-from slicewright.operators.pieces import as_lf_utf8
+from slicewright.operators.batches import local_rows
+from slicewright.operators.pieces import as_lf_utf8, with_files
 from slicewright.operators.sequences import Sequences
 from slicewright.scratch import measured
 from slicewright.session import segment_bytes, task_count
-from slicewright.storage import READ_BYTES, TaskFiles, reachable, status_of
+from slicewright.sources.remote import fetch, in_pages
+from slicewright.storage import READ_BYTES, Entry, TaskFiles, entries_below, entry_at, opens_in_tasks, qualified
 
 Paths = str | Sequence[str]
 
 # Opening a file or listing a folder takes about as long as reading this much.
 OPEN_COST_BYTES = 1 << 16
+UNREADABLE = "unreadable"
 
 _LINE_END = re.compile(rb"\r\n?|\n")
 _LOOK_AHEAD_BYTES = 1 << 14
 _MAX_BLOCKS_PER_SEGMENT = 16
-_STREAM_LEVELS = 6
-_KINDS = {fs.FileType.File: "file", fs.FileType.Directory: "folder", fs.FileType.NotFound: "missing"}
-_ENTRY = "name string, location string, kind string, n_bytes bigint, modified_ms bigint, error string"
+_FINDINGS = "kind string, n_bytes bigint, modified_ms bigint, inode string, stamp string, token bigint, error string"
+_ENTRY = f"name string, location string, {_FINDINGS}"
 _TEXT = "file string, start bigint, text string"
 
 
-def with_files(
-    rows: DataFrame, work: Callable[[TaskFiles, dict], Iterable[dict]], schema: str
-) -> DataFrame:
-    """``flat_map_rows`` for work that opens files."""
-    files = TaskFiles.of(rows.sparkSession)
-    return flat_map_rows(rows, lambda row: work(files, row), schema)
-
-
-def _below(files: TaskFiles, folder: dict, recursive: bool = False) -> Iterator[dict]:
+def _children(below: Callable[[str], Iterable[tuple[str, Entry]]], folder: dict) -> Iterator[dict]:
     try:
-        found = files.below(folder["location"], recursive)
+        for name, entry in below(folder["location"]):
+            yield {key: posixpath.join(folder[key], name) for key in ("name", "location")} | entry._asdict()
     except OSError as error:
-        if not recursive:
-            yield {**folder, "kind": "unreadable", "error": str(error)}
-            return
-        # One subfolder may be the cause, so the others are listed without it.
-        for entry in _below(files, folder):
-            yield from _below(files, entry, recursive) if entry["kind"] == "folder" else [entry]
-        return
-    for relative, info in found:
-        yield {
-            **folder,
-            "name": posixpath.join(folder["name"], relative),
-            "location": posixpath.join(folder["location"], relative),
-            "kind": _KINDS.get(info.type, "other"),
-            "n_bytes": info.size,
-            "modified_ms": info.mtime_ns and info.mtime_ns // 1_000_000,
-        }
-
-
-def _given_entry(spark: SparkSession, name: str, location: str) -> dict:
-    entry, status = {"name": name, "location": location, "n_bytes": None}, status_of(spark, location)
-    if status is None or status.isDirectory():
-        return {**entry, "kind": "missing" if status is None else "folder"}
-    return {**entry, "kind": "file", "n_bytes": status.getLen(), "modified_ms": status.getModificationTime()}
-
-
-def _as_entries(spark: SparkSession, entries: list[dict]) -> DataFrame:
-    schema = StructType.fromDDL(_ENTRY)
-    return spark.createDataFrame(pa.Table.from_pylist(entries, to_arrow_schema(schema)), schema)
+        yield {**folder, "kind": UNREADABLE, "error": str(error)}
+
+
+def _listed_by_tasks(folders: DataFrame, n_folders: int) -> DataFrame:
+    if n_folders > 1:
+        folders = folders.repartition(min(n_folders, task_count(folders.sparkSession, n_folders * OPEN_COST_BYTES)))
+    return with_files(folders, lambda files, folder: _children(files.below, folder), _ENTRY)
+
+
+def _listed_by_session(folders: DataFrame) -> DataFrame:
+    """For stores that only Hadoop reaches."""
+    spark = folders.sparkSession
+    below = partial(entries_below, spark)
+    entries = (entry for folder in folders.toLocalIterator() for entry in _children(below, folder.asDict()))
+    return in_pages(spark, entries, _ENTRY)
 
 
 class Listing(NamedTuple):
-    """Rows ``name, location, kind, n_bytes, modified_ms``, and figures about them.
+    """Rows of ``name``, ``location`` and the fields of an ``Entry``, and figures about them.
 
-    ``kind`` is ``file``, ``folder``, ``other``, or ``missing`` for a path that doesn't exist.
-    ``name`` is the path below a listed folder. With several paths, or one that is no folder, it
-    is the path below their common parent.
+    ``name`` is the path below a listed folder. With several paths, or one that is no folder, it is the
+    path below their common parent. The ``fingerprint`` changes whenever a file does. ``is_direct`` says
+    whether tasks can open the locations themselves.
     """
 
     entries: DataFrame
@@ -98,94 +76,117 @@ class Listing(NamedTuple):
     n_bytes: int
     largest: int
     missing: str | None
+    error: str | None
+    fingerprint: str
+    is_direct: bool
 
     @classmethod
-    def of(cls, spark: SparkSession, paths: Paths, *, recursive: bool = True) -> Self:
-        """Look up ``paths`` at once, and have tasks list the folders among them, level by level.
+    def of(cls, spark: SparkSession, paths: Paths, *, recursive: bool = True, strict: bool = True) -> Self:
+        """Look up ``paths`` at once, and list the folders among them level by level.
 
-        Raises ``OSError`` if a folder can't be listed.
+        Only folders are passed on to the next level, so no file's row is shuffled. A folder that can't be
+        listed raises ``OSError`` if ``strict``, and else is also an entry of the kind ``unreadable``.
         """
-        locations = sorted({reachable(spark, p) for p in ([paths] if isinstance(paths, str) else paths)})
+        locations = sorted({qualified(spark, p) for p in ([paths] if isinstance(paths, str) else paths)})
+        is_direct = all(opens_in_tasks(spark, location) for location in locations)
         shared = len(posixpath.commonprefix(locations).rpartition("/")[0])
-        given = [_given_entry(spark, location[shared:].lstrip("/"), location) for location in locations]
+        given = [{"name": at[shared:].lstrip("/"), "location": at} | entry_at(spark, at)._asdict() for at in locations]
         roots = [{**entry, "name": entry["name"] * (len(given) > 1)} for entry in given if entry["kind"] == "folder"]
         others = [entry for entry in given if entry["kind"] != "folder"]
         sizes = [entry["n_bytes"] or 0 for entry in others]
         missing = next((entry["location"] for entry in others if entry["kind"] == "missing"), None)
-        levels = [cls(_as_entries(spark, others), len(others), sum(sizes), max(sizes, default=0), missing)]
+        figures = len(others), sum(sizes), max(sizes, default=0), None, repr(others)
+        levels = [(local_rows(spark, others, _ENTRY), *figures)]
 
-        folders, n_folders = roots and _as_entries(spark, roots), len(roots)
+        folders, n_folders = roots and local_rows(spark, roots, _ENTRY), len(roots)
         while n_folders:
-            if n_folders > 1:
-                folders = folders.repartition(min(n_folders, task_count(spark, n_folders * OPEN_COST_BYTES)))
             entries, found = measured(
-                with_files(folders, _below, _ENTRY),
+                _listed_by_tasks(folders, n_folders) if is_direct else _listed_by_session(folders),
                 n_entries=F.count("*"),
                 n_bytes=F.zeroifnull(F.sum("n_bytes")),
                 largest=F.zeroifnull(F.max("n_bytes")),
-                missing=F.min(F.when(F.col("kind") == "missing", F.col("location"))),
-                n_folders=F.count_if((F.col("kind") == "folder") & F.lit(recursive)),
                 error=F.min("error"),
+                mark=F.bit_xor(F.xxhash64("name", "location", "stamp", "token")),
+                n_folders=F.count_if((F.col("kind") == "folder") & F.lit(recursive)),
             )
-            if (error := found.pop("error")) is not None:
-                raise OSError(error)
-            folders, n_folders = entries.where(F.col("kind") == "folder"), found.pop("n_folders")
-            levels.append(cls(entries, **found))
+            if strict and found["error"] is not None:
+                raise OSError(found["error"])
+            folders, n_folders = entries.where(F.col("kind") == "folder"), found["n_folders"]
+            levels.append((entries, *(found[name] for name in ("n_entries", "n_bytes", "largest", "error", "mark"))))
 
-        entries, counts, totals, largest, missing = zip(*levels)
-        entries = reduce(DataFrame.union, entries).drop("error")
+        entries, counts, totals, largest, errors, marks = zip(*levels)
+        entries, error = reduce(DataFrame.union, entries), next(filter(None, errors), None)
         # One given path may lie below another.
-        entries = entries.dropDuplicates(["location"]) if roots and len(given) > 1 else entries
-        return cls(entries, sum(counts), sum(totals), max(largest), next(filter(None, missing), None))
+        entries = entries.dropDuplicates(["location", "kind"]) if roots and len(given) > 1 else entries
+        return cls(entries, sum(counts), sum(totals), max(largest), missing, error, repr(marks), is_direct)
+
+    def openable(self, entries: DataFrame) -> DataFrame:
+        """Some of the entries, with a ``location`` that tasks can open. See ``fetch`` if that isn't their own."""
+        return entries.withColumn("source", F.col("location")) if self.is_direct else fetch(entries)
 
     def task_count(self) -> int:
-        """How many tasks it takes to read all of the files."""
-        spark = self.entries.sparkSession
-        n_blocks = max(self.n_entries + self.n_bytes // segment_bytes(spark), 1)
-        return min(n_blocks, task_count(spark, self.n_bytes + self.n_entries * OPEN_COST_BYTES))
+        return reading_tasks(self.entries.sparkSession, self.n_entries, self.n_bytes)
 
 
-def list_paths(spark: SparkSession, paths: Paths, *, recursive: bool = True) -> DataFrame:
-    """The entries of a ``Listing``."""
-    return Listing.of(spark, paths, recursive=recursive).entries
+def reading_tasks(spark: SparkSession, n_files: int, n_bytes: int) -> int:
+    """How many tasks it takes to read files of so many bytes in all."""
+    n_blocks = max(n_files + n_bytes // segment_bytes(spark), 1)
+    return min(n_blocks, task_count(spark, n_bytes + n_files * OPEN_COST_BYTES))
 
 
-def relist(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream in which every batch is a fresh listing of all that is below ``folder``.
+def list_paths(spark: SparkSession, paths: Paths, *, recursive: bool = True) -> DataFrame:
+    """``name, location, kind, n_bytes, modified_ms`` of the entries of a ``Listing``."""
+    entries = Listing.of(spark, paths, recursive=recursive).entries
+    return entries.select("name", "location", "kind", "n_bytes", "modified_ms")
 
-    ``look_no`` numbers the batches. A folder that can't be listed is of the kind ``unreadable``, with
-    its ``error``. A stream's plan is fixed, so it lists the first levels one by one and what is deeper
-    at once.
-    """
 
-    def descend(recursive: bool, files: TaskFiles, row: dict) -> Iterable[dict]:
-        return _below(files, row, recursive) if row["kind"] == "folder" else [row]
+def look_up(rows: DataFrame, is_direct: bool) -> DataFrame:
+    """Add to each row the ``Entry`` at its ``location``, or the ``error`` in asking. A null location is missing."""
 
-    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    root = {"name": F.lit(""), "location": F.lit(reachable(spark, folder)), "kind": F.lit("folder")}
-    entries = ticks.withColumns(root).select(*root, F.col("value").alias("look_no"))
-    for level in range(1, _STREAM_LEVELS + 1):
-        spread = entries if level == 1 else entries.repartition(task_count(spark), "name")
-        entries = with_files(spread, partial(descend, level == _STREAM_LEVELS), f"{_ENTRY}, look_no bigint")
-    return entries
+    def described(entry_of: Callable[[str], Entry], row: dict) -> dict:
+        try:
+            return row | (entry_of(row["location"]) if row["location"] else Entry("missing"))._asdict()
+        except OSError as error:
+            return {**row, "kind": UNREADABLE, "error": str(error)}
+
+    spark, schema = rows.sparkSession, f"{rows.schema.toDDL()}, {_FINDINGS}"
+    if is_direct:
+        return with_files(rows.repartition(task_count(spark)), lambda files, row: [described(files.entry, row)], schema)
+    found = (described(partial(entry_at, spark), row.asDict()) for row in rows.toLocalIterator())
+    return in_pages(spark, found, schema)
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """Regular files, listed once so that every pass over them sees the same set."""
+    """Regular files ``name, location, n_bytes``, listed once so that every pass over them sees the same set."""
 
     listing: DataFrame
     n_bytes: int
     largest: int
     n_tasks: int
+    fingerprint: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, paths: Paths) -> Self:
-        """The files at or below ``paths``. Raises ``FileNotFoundError`` if a path is missing."""
+        """The files at or below ``paths``, on any of the session's file systems.
+
+        Raises ``FileNotFoundError`` if a path is missing. Each file's own location is its ``source``.
+        """
         found = Listing.of(spark, paths)
         if found.missing:
             raise FileNotFoundError(found.missing)
-        return cls(found.entries.where(F.col("kind") == "file"), found.n_bytes, found.largest, found.task_count())
+        files = found.openable(found.entries.where(F.col("kind") == "file"))
+        if not found.is_direct and (failed := files.where(F.col("error").isNotNull()).first()):
+            raise OSError(failed.error)
+        return cls(files, found.n_bytes, found.largest, found.task_count(), found.fingerprint)
+
+    @classmethod
+    def of(cls, files: DataFrame) -> Self:
+        """The files that rows name. They have no fingerprint."""
+        sizes = {"n_bytes": F.zeroifnull(F.sum("n_bytes")), "largest": F.zeroifnull(F.max("n_bytes"))}
+        files, found = measured(files, n_files=F.count("*"), **sizes)
+        n_tasks = reading_tasks(files.sparkSession, found["n_files"], found["n_bytes"])
+        return cls(files, found["n_bytes"], found["largest"], n_tasks)
 
     def blocks(self) -> Sequences:
         """Each ``file`` as ordered ranges ``location, start, length``. Nothing is read yet."""
@@ -199,7 +200,7 @@ class FileSet:
 
         def read(files: TaskFiles, row: dict) -> Iterator[dict]:
             with files.open(row["location"]) as file:
-                start, raw = _whole_lines(file, row["start"], row["start"] + row["length"], row["n_bytes"])
+                start, raw = whole_lines(file, row["start"], row["start"] + row["length"], row["n_bytes"])
             yield {"file": row["file"], "start": start, "text": as_lf_utf8(raw)}
 
         return _as_lines(with_files(self._ranges(), read, _TEXT))
@@ -211,7 +212,7 @@ class FileSet:
             end, step, n_found = row["n_bytes"], _LOOK_AHEAD_BYTES, 0
             with files.open(row["location"]) as file:
                 while end > 0 and n_found < at_least:
-                    start, raw = _whole_lines(file, max(end - step, 0), end, row["n_bytes"])
+                    start, raw = whole_lines(file, max(end - step, 0), end, row["n_bytes"])
                     text = as_lf_utf8(raw)
                     yield {"file": row["name"], "start": start, "text": text}
                     end, step, n_found = end - step, min(2 * step, READ_BYTES), n_found + text.count(b"\n")
@@ -229,17 +230,17 @@ class FileSet:
 
         def measure(files: TaskFiles, row: dict) -> Iterator[dict]:
             with files.open(row["location"]) as file:
-                first_line = _whole_lines(file, 0, 1, row["n_bytes"])[1] if header else b""
+                first_line = whole_lines(file, 0, 1, row["n_bytes"])[1] if header else b""
                 begin = max(row["start"], len(first_line))
-                start, raw = _whole_lines(file, begin, row["start"] + row["length"], row["n_bytes"])
+                start, raw = whole_lines(file, begin, row["start"] + row["length"], row["n_bytes"])
             if raw:
-                text, spans = as_lf_utf8(raw), _line_lengths(raw)
+                text, spans = as_lf_utf8(raw), line_lengths(raw)
                 yield {
                     **row,
                     "start": start,
                     "header_size": len(as_lf_utf8(first_line)),
                     "header_span": len(first_line),
-                    "sizes": spans if text == raw else _line_lengths(text),
+                    "sizes": spans if text == raw else line_lengths(text),
                     "spans": spans,
                 }
 
@@ -260,6 +261,14 @@ class FileSet:
         return Sequences.of_numbered(rows, ["file"], "block_no", n_blocks, per_segment)
 
 
+def is_as_listed(files: TaskFiles, row: dict) -> bool:
+    """Whether a file that ``Listing.openable`` gave is still unchanged. A fetched copy always is."""
+    if row["location"] != row["source"]:
+        return True
+    now = files.entry(row["location"])
+    return now.stamp == row["stamp"] and row["token"] in (None, now.token)
+
+
 def ranges_of(listing: DataFrame, n_tasks: int, block_bytes: int | None = None) -> DataFrame:
     """Cut listed files into blocks, spread over tasks. An empty file is one empty block."""
     size, n_bytes = block_bytes or segment_bytes(listing.sparkSession), F.zeroifnull("n_bytes")
@@ -274,16 +283,18 @@ def ranges_of(listing: DataFrame, n_tasks: int, block_bytes: int | None = None)
 
 
 def read_ranges(ranges: DataFrame) -> DataFrame:
-    """Add to rows ``location, start, length`` their ``content``, or the ``error`` in reading it."""
+    """Add to rows ``location, start, length`` their ``content``, or an ``error`` unless they have one already."""
 
     def read(files: TaskFiles, row: dict) -> list[dict]:
+        if row.get("error"):
+            return [row]
         try:
             with files.open(row["location"]) as file:
                 return [{**row, "content": file.read_at(row["length"], row["start"])}]
         except OSError as error:
             return [{**row, "error": str(error)}]
 
-    return with_files(ranges, read, f"{ranges.schema.toDDL()}, content binary, error string")
+    return with_files(ranges, read, f"{ranges.drop('error').schema.toDDL()}, content binary, error string")
 
 
 def _as_lines(texts: DataFrame) -> DataFrame:
@@ -291,7 +302,8 @@ def _as_lines(texts: DataFrame) -> DataFrame:
     return lines.select("file", (F.col("start") + F.col("n")).alias("line_pos"), "line")
 
 
-def _line_lengths(raw: bytes) -> np.ndarray:
+def line_lengths(raw: bytes) -> np.ndarray:
+    """The bytes of each of some whole lines, with its line end."""
     data = np.frombuffer(raw, np.uint8)
     ends = data == ord("\n")
     if b"\r" in raw:
@@ -300,14 +312,14 @@ def _line_lengths(raw: bytes) -> np.ndarray:
     return np.diff(np.flatnonzero(ends), prepend=-1).astype(np.int32)
 
 
-def _whole_lines(file: pa.NativeFile, begin: int, end: int, size: int) -> tuple[int, bytes]:
+def whole_lines(file: pa.NativeFile, begin: int, end: int, size: int, origin: int = 0) -> tuple[int, bytes]:
     """The lines that start from ``begin`` up to ``end``, and where the first of them starts.
 
-    ``size`` is the file's size as listed. What was appended since is left out.
+    ``size`` is the file's size as listed. What was appended since is left out. A line starts at ``origin``.
     """
 
     def line_start(offset: int, give_up: int) -> int:
-        while 0 < offset < give_up:
+        while origin < offset < give_up:
             window = file.read_at(_LOOK_AHEAD_BYTES + 1, offset - 1)
             found = _LINE_END.search(window)
             if found and found.start() < _LOOK_AHEAD_BYTES:

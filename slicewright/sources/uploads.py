@@ -4,99 +4,56 @@ An upload may be delivered more than once. Paths are compared exactly, and a pat
 upload with the greatest ``(uploaded_at, upload_id)``.
 """
 
-import hashlib
 from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.functions.paths import base_name
 from slicewright.functions.text import line_bytes, line_sizes, utf8_text, with_lf_line_ends
 from slicewright.operators.json_arrays import JsonArrays
-from slicewright.operators.lookup import lookup
+from slicewright.operators.lookup import Sized, lookup, row_bytes
+from slicewright.operators.pieces import with_files
 from slicewright.operators.sequences import Sequences
-from slicewright.sources.files import FileSet, relist, with_files
+from slicewright.scratch import measured
+from slicewright.sources.files import FileSet, is_as_listed
 from slicewright.storage import TaskFiles
 
 VERSION_ORDER = ["uploaded_at", "upload_id"]
-UNREADABLE = "unreadable"
-MAX_CONTENT_BYTES = 256 << 20
 
-_FILE_VERSION = ["name", "modified_ms", "n_bytes"]
-_FETCHED = "name string, modified_ms bigint, n_bytes bigint, content binary"
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a real folder as uploads, so that every job on uploads runs on it.
 
-def read_folder(spark: SparkSession, folder: str, *, watch: bool = False) -> DataFrame:
-    """A real folder as uploads, so that every job on uploads runs on it. ``watch`` gives a stream.
-
-    An upload is a path, time and size, and its id their hash. The user isn't known. Jobs on uploads
-    need every content, so they fail if one can't be read; ``folder_arrivals`` goes on instead.
+    Those jobs need every content in a row, so they fail if one can't be read or is too large for that.
     """
-    if watch:
-        reason = F.coalesce("error", F.concat("location", F.lit(" is too large for a row")))
-        arrivals = folder_arrivals(spark, folder).withColumn("content", F.coalesce("content", F.raise_error(reason)))
-        return arrivals.drop("look_no", "location", "sha256", "error")
 
     def read(storage: TaskFiles, row: dict) -> Iterator[dict]:
-        content = b"".join(storage.chunks(row["location"]))
-        if not _is_as_listed(storage, row):
+        content = storage.read(row["location"])
+        if not is_as_listed(storage, row):
             raise OSError(f"{row['location']} has changed since it was listed")
-        yield {**row, "content": content}
-
-    found = FileSet.at(spark, folder)
-    return _as_uploads(with_files(found.listing.repartition(found.n_tasks), read, _FETCHED))
+        yield {**row, "path": row["name"], "content": content}
 
+    found, schema = FileSet.at(spark, folder), "path string, modified_ms bigint, n_bytes bigint, content binary"
+    files = with_files(found.listing.repartition(found.n_tasks), read, schema)
+    return files.select(*upload_attributes("modified_ms", "n_bytes"), "content")
 
-def folder_arrivals(spark: SparkSession, folder: str, max_content_bytes: int = MAX_CONTENT_BYTES) -> DataFrame:
-    """A stream of the files that are new or overwritten, as uploads with ``look_no, location, sha256``.
 
-    Every file counts, whatever its name and size, so it must be renamed into the folder once it is
-    complete. Each batch lists the folder and reads the files whose path, time and size it hasn't seen.
-    It can't see a version that is replaced before its batch has read it.
+def upload_attributes(*version: str) -> list[Column]:
+    """An upload's columns but its content, for a file ``path, modified_ms, n_bytes``. The user isn't known.
 
-    A file over ``max_content_bytes`` is hashed in constant memory and has no ``content``: later steps
-    read it from its ``location``. A file or folder that can't be read has the event ``unreadable`` and
-    an ``error``. Such a file is tried again once its time changes, and a folder at every look.
+    Its id is a hash of the path and the columns ``version``.
     """
-
-    def read(storage: TaskFiles, row: dict) -> Iterator[dict]:
-        if row["error"] is not None:
-            yield row
-            return
-        digest, chunks, fits = hashlib.sha256(), [], row["n_bytes"] <= max_content_bytes
-        try:
-            for chunk in storage.chunks(row["location"]):
-                digest.update(chunk)
-                if fits:
-                    chunks.append(chunk)
-            if _is_as_listed(storage, row):
-                yield {**row, "sha256": digest.hexdigest(), "content": b"".join(chunks) if fits else None}
-        except OSError as error:
-            yield {**row, "error": str(error)}
-
-    new = relist(spark, folder).where(F.col("kind").isin("file", UNREADABLE)).dropDuplicates(_FILE_VERSION)
-    files = with_files(new, read, f"{_FETCHED}, look_no bigint, location string, sha256 string, error string")
-    event = F.when(F.col("error").isNull(), F.col("event")).otherwise(UNREADABLE)
-    return _as_uploads(files, "look_no", "location", "sha256", "error").withColumn("event", event)
-
-
-def _is_as_listed(storage: TaskFiles, row: dict) -> bool:
-    now = storage.info(row["location"])
-    return now.is_file and (now.size, now.mtime_ns // 1_000_000) == (row["n_bytes"], row["modified_ms"])
-
-
-def _as_uploads(files: DataFrame, *more: str) -> DataFrame:
-    return files.select(
-        F.xxhash64(*_FILE_VERSION).alias("upload_id"),
+    return [
+        F.xxhash64("path", *version).alias("upload_id"),
         F.timestamp_millis("modified_ms").alias("uploaded_at"),
-        F.col("name").alias("path"),
-        base_name(F.col("name")).alias("filename"),
+        F.col("path"),
+        base_name(F.col("path")).alias("filename"),
         F.col("n_bytes").alias("size"),
         F.lit(None).cast("string").alias("username"),
         F.lit("upload").alias("event"),
-        "content",
-        *more,
-    )
+    ]
 
 
 def with_extension(uploads: DataFrame, *extensions: str) -> DataFrame:
@@ -105,38 +62,47 @@ def with_extension(uploads: DataFrame, *extensions: str) -> DataFrame:
 
 
 def distinct_contents(uploads: DataFrame) -> DataFrame:
-    """``upload_id`` and ``content`` of each upload, once.
+    """``upload_id`` and ``content`` of each upload, once."""
+    return _latest_contents(uploads, "upload_id", [])
 
-    Repeated deliveries are found from the ids alone, and only their content is shuffled.
-    """
-    repeated = uploads.groupBy("upload_id").count().where(F.col("count") > 1)
-    return _once(lookup(uploads.select("upload_id", "content"), repeated, ["upload_id"]), "upload_id")
 
+def current_contents(uploads: DataFrame) -> DataFrame:
+    """A row per ``path`` with the ``content`` of its latest upload."""
+    return _latest_contents(uploads, "path", VERSION_ORDER)
 
-def _once(rows: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``, given the ``count`` of those that have several."""
-    is_repeated = F.zeroifnull("count") > 1
-    return rows.where(~is_repeated).unionByName(rows.where(is_repeated).dropDuplicates([key])).drop("count")
 
+def _latest_contents(uploads: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """The winning row of each key is chosen from narrow columns, so content is read once and isn't shuffled.
 
-def at_paths(uploads: DataFrame, paths: DataFrame) -> DataFrame:
-    """The uploads to any ``path`` of ``paths``."""
-    wanted = paths.select("path").distinct()
-    return lookup(uploads, wanted, ["path"], how="inner")
-
-
-def current_contents(uploads: DataFrame) -> DataFrame:
-    """A row per ``path`` with the ``content`` of its latest upload, which is chosen without any content."""
-    version = F.struct(*VERSION_ORDER)
-    deliveries = uploads.groupBy("path", *VERSION_ORDER).count()
+    Repeated deliveries are told apart by their place in the table's files. Without such a place, the
+    content is read twice and theirs alone is shuffled.
+    """
+    try:
+        stored = uploads.metadataColumn("_metadata")
+        uploads = uploads.withColumn("place", F.xxhash64(stored["file_path"], stored["row_index"]))
+    except AnalysisException:
+        uploads = uploads.withColumn("place", F.lit(0))
+    version = F.struct(*order, "place")
     contested = (
-        deliveries.groupBy("path")
+        uploads.groupBy(key, *order, "place")
+        .count()
+        .groupBy(key)
         .agg(F.max(version).alias("latest"), F.max_by("count", version).alias("count"), F.sum("count").alias("n"))
         .where(F.col("n") > 1)
     )
-    tagged = lookup(uploads.select("path", *VERSION_ORDER, "content"), contested, ["path"])
-    latest = tagged.where(F.col("latest").isNull() | (version == F.col("latest")))
-    return _once(latest.select("path", "content", "count"), "path")
+    contested, found = measured(contested, n_bytes=F.sum(row_bytes(contested)), n_tied=F.count_if(F.col("count") > 1))
+    tagged = lookup(uploads.select(key, *order, "place", "content"), Sized(contested, found["n_bytes"] or 0), [key])
+    latest, is_tied = tagged.where(F.col("latest").isNull() | (version == F.col("latest"))), F.zeroifnull("count") > 1
+    if not found["n_tied"]:
+        return latest.select(key, "content")
+    single, tied = (latest.where(side).select(key, "content") for side in (~is_tied, is_tied))
+    return single.union(tied.dropDuplicates([key]))
+
+
+def at_paths(uploads: DataFrame, paths: DataFrame) -> DataFrame:
+    """The uploads to any ``path`` of ``paths``."""
+    wanted = paths.select("path").distinct()
+    return lookup(uploads, wanted, ["path"], how="inner")
 
 
 def current_files(uploads: DataFrame, *columns: Column | str) -> DataFrame:

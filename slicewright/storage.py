@@ -1,20 +1,39 @@
 """File system access: through Hadoop while a job is planned, through Arrow inside tasks."""
 
-import posixpath
+import json
+import os
 import re
+import stat
+import time
+import uuid
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
-from typing import Self
+from contextlib import AbstractContextManager, contextmanager
+from itertools import accumulate
+from typing import NamedTuple, Self
 
 from py4j.protocol import Py4JJavaError
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 READ_BYTES = 4 << 20
 
+# Before a location, this says that the file there lists the blocks of a ``JoinedFile``.
+JOINED = "joined:"
+
 _LOCATION = re.compile(r"(?s)([^:/]+):(?://([^/]*))?(.*)")
-_S3_SCHEMES, _HDFS_SCHEMES = ("s3", "s3a", "s3n"), ("hdfs", "viewfs")
-_TASK_SCHEMES = ("file", "gs", "abfs", "abfss", *_S3_SCHEMES, *_HDFS_SCHEMES)
-_TASK_SETTINGS = r"^(fs\.s3a\..*(key|token|endpoint|region|ssl\.enabled)$|fs\.viewfs\.mounttable\.|dfs\.)"
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+_OBJECT_SCHEMES = ("gs", "abfs", "abfss", *_S3_SCHEMES)
+_TASK_SCHEMES = ("file", "hdfs", *_OBJECT_SCHEMES)
+_TASK_SETTINGS = r"^(fs\.s3a\..*(key|token|endpoint|region|ssl\.enabled)$|dfs\.)"
+# Hadoop's settings for credentials that Arrow can't be given, by scheme.
+_HADOOP_CREDENTIALS = {
+    "gs": r"^(fs\.gs|google\.cloud)\.auth\.",
+    "abfs": r"^fs\.azure\.account\.",
+    "abfss": r"^fs\.azure\.account\.",
+}
+_KINDS = {fs.FileType.File: "file", fs.FileType.Directory: "folder", fs.FileType.NotFound: "missing"}
+_SECOND_NS = 10**9
 # Arrow's names for the settings of Hadoop's S3 connector.
 _S3_OPTIONS = {
     "access.key": "access_key",
@@ -25,32 +44,156 @@ _S3_OPTIONS = {
 }
 
 
+class Entry(NamedTuple):
+    """What a store says about a path. ``kind`` is ``file``, ``folder``, ``other`` or ``missing``.
+
+    A file's ``stamp`` is its size, exact time and inode, which a rename keeps. A writer can put an old
+    time back, but not the ``token``, so a file whose stamp and token are as before is unchanged. The token
+    is None where the store has no such thing, or while a clock of whole seconds may not have moved on yet.
+    """
+
+    kind: str
+    n_bytes: int | None = None
+    modified_ms: int | None = None
+    inode: str | None = None
+    stamp: str | None = None
+    token: int | None = None
+
+    @classmethod
+    def of_file(cls, n_bytes: int, modified_ns: int, changed_ns: int | None, inode: int = 0) -> Self:
+        if changed_ns and not changed_ns % _SECOND_NS and time.time_ns() < changed_ns + 2 * _SECOND_NS:
+            changed_ns = None
+        stamp = f"{n_bytes}:{modified_ns}:{inode}"
+        return cls("file", n_bytes, modified_ns // 10**6, str(inode) if inode else None, stamp, changed_ns)
+
+    @classmethod
+    def of_remote_file(cls, location: str, n_bytes: int, modified_ns: int) -> Self:
+        """An object store sets every time itself, so there the time is a token."""
+        return cls.of_file(n_bytes, modified_ns, modified_ns if scheme_of(location) in _OBJECT_SCHEMES else None)
+
+    @classmethod
+    def of_local(cls, path: bytes) -> Self:
+        try:
+            found = os.stat(path)
+        except (FileNotFoundError, NotADirectoryError):
+            return cls("missing")
+        if not stat.S_ISREG(found.st_mode):
+            return cls("folder" if stat.S_ISDIR(found.st_mode) else "other")
+        return cls.of_file(found.st_size, found.st_mtime_ns, found.st_ctime_ns, found.st_ino)
+
+    @classmethod
+    def of_status(cls, location: str, status) -> Self:
+        """From Hadoop's status, which is None for a path that isn't there."""
+        if status is None or status.isDirectory():
+            return cls("missing" if status is None else "folder")
+        return cls.of_remote_file(location, status.getLen(), status.getModificationTime() * 10**6)
+
+
+def scheme_of(location: str) -> str:
+    return _LOCATION.match(location)[1]
+
+
+def path_of(location: str) -> str:
+    """A qualified location without its scheme and authority."""
+    return _LOCATION.match(location)[3]
+
+
 def _hadoop(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    return path.getFileSystem(_hadoop_settings(spark)), path
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+@contextmanager
+def _as_os_errors() -> Iterator[None]:
+    try:
+        yield
+    except Py4JJavaError as error:
+        raise OSError(error.java_exception.getMessage()) from error
 
 
 def qualified(spark: SparkSession, location: str) -> str:
-    """``location`` with its scheme, so that it means the same on every machine."""
-    system, path = _hadoop(spark, location)
-    return system.makeQualified(path).toString()
+    """``location`` with its scheme, so that it means the same on every machine.
+
+    A ``viewfs`` mount is followed to the file system behind it.
+    """
+    with _as_os_errors():
+        system, path = _hadoop(spark, location)
+        path = system.makeQualified(path)
+        location = path.toString()
+        if scheme_of(location) != "viewfs":
+            return location
+        while not system.exists(path):
+            path = path.getParent()
+        rest = location.removeprefix(path.toString()).lstrip("/")
+        behind = system.resolvePath(path).toString()
+        return f"{behind.rstrip('/')}/{rest}" if rest else behind
+
+
+def opens_in_tasks(spark: SparkSession, location: str) -> bool:
+    """Whether ``TaskFiles`` reaches a qualified location just as the session does."""
+    scheme = scheme_of(location)
+    if scheme in _HADOOP_CREDENTIALS:
+        return _hadoop_settings(spark).getValByRegex(_HADOOP_CREDENTIALS[scheme]).isEmpty()
+    return scheme in _TASK_SCHEMES
 
 
 def reachable(spark: SparkSession, location: str) -> str:
-    """The ``qualified`` location of a plain file. Raises ``ValueError`` if tasks couldn't open it."""
-    scheme = (location if "://" in location else qualified(spark, location)).partition(":")[0]
-    if scheme not in _TASK_SCHEMES:
-        raise ValueError(f"plain files need one of the schemes {', '.join(_TASK_SCHEMES)}: {location}")
-    return qualified(spark, location)
+    """The ``qualified`` place for plain files. Raises ``ValueError`` if tasks couldn't write there."""
+    if "://" not in location or scheme_of(location) in ("viewfs", *_TASK_SCHEMES):
+        location = qualified(spark, location)
+    if scheme_of(location) not in _TASK_SCHEMES:
+        raise ValueError(f"plain files are written under the schemes {', '.join(_TASK_SCHEMES)}: {location}")
+    return location
 
 
 def status_of(spark: SparkSession, location: str):
     """Hadoop's status of a file or folder, or None if there is none. Raises ``OSError`` if it is refused."""
+    with _as_os_errors():
+        system, path = _hadoop(spark, location)
+        return system.getFileStatus(path) if system.exists(path) else None
+
+
+def entry_at(spark: SparkSession, location: str) -> Entry:
+    """What is at a qualified location, as the session sees it."""
+    if scheme_of(location) == "file":
+        return Entry.of_local(path_of(location).encode())
+    return Entry.of_status(location, status_of(spark, location))
+
+
+def entries_below(spark: SparkSession, location: str) -> Iterator[tuple[str, Entry]]:
+    """``TaskFiles.below`` through the session's own file system, which fetches a page at a time."""
+    with _as_os_errors():
+        system, path = _hadoop(spark, location)
+        children = system.listStatusIterator(path)
+        while children.hasNext():
+            status = children.next()
+            yield status.getPath().getName(), Entry.of_status(location, status)
+
+
+def read_blocks(spark: SparkSession, location: str, block_bytes: int = READ_BYTES) -> Iterator[bytes]:
+    """The bytes of a file through the session's own file system, a block at a time."""
+    with _as_os_errors():
+        system, path = _hadoop(spark, location)
+        stream = system.open(path)
+        try:
+            while block := stream.readNBytes(block_bytes):
+                yield bytes(block)
+        finally:
+            stream.close()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file."""
     system, path = _hadoop(spark, location)
+    stream = system.create(path, False)
     try:
-        return system.getFileStatus(path) if system.exists(path) else None
-    except Py4JJavaError as error:
-        raise OSError(error.java_exception.getMessage()) from error
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
 def literal(location: str) -> str:
@@ -60,7 +203,7 @@ def literal(location: str) -> str:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match the glob ``pattern``, in name order."""
-    system, path = _hadoop(spark, f"{literal(folder)}/{pattern}")
+    system, path = _hadoop(spark, f"{literal(qualified(spark, folder))}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
@@ -74,20 +217,63 @@ class OwnFolder:
     """A folder that this run created. Nothing else is ever removed by the library."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location, self._jvm = qualified(spark, location), spark._jvm
+        self.location, self._spark = qualified(spark, location), spark
         self._system, self._path = _hadoop(spark, self.location)
         if self._system.exists(self._path):
             raise FileExistsError(self.location)
         self._system.mkdirs(self._path)
 
-    def rename(self, location: str) -> None:
-        """Give the folder its final name, which must be free. It is then no longer this run's to remove."""
-        final = getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)
-        if self._system.exists(final) or not self._system.rename(self._path, final):
+    def rename(self, location: str, child: str = "") -> None:
+        """Give the folder, or its ``child``, a final name that is free. It is then no longer this run's to remove."""
+        final = self._hadoop_path(qualified(self._spark, location))
+        self._system.mkdirs(final.getParent())
+        if self._system.exists(final) or not self._system.rename(self._hadoop_path(f"{self.location}/{child}"), final):
             raise FileExistsError(location)
 
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+    def try_to_move(self, location: str) -> None:
+        """Go on at a new qualified ``location`` if a true rename leads there, and else stay."""
+        if _LOCATION.match(location).group(1, 2) != _LOCATION.match(self.location).group(1, 2):
+            return
+        try:
+            if scheme_of(location) == "file":
+                # Hadoop would copy between devices.
+                os.rename(path_of(self.location).encode(), path_of(location).encode())
+            else:
+                self.rename(location)
+        except (OSError, Py4JJavaError):
+            return
+        self.location, self._path = location, self._hadoop_path(location)
+
+    def remove(self, child: str = "") -> None:
+        """Remove the folder, or only its ``child``."""
+        self._system.delete(self._hadoop_path(f"{self.location}/{child}"), True)
+
+    def _hadoop_path(self, location: str):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(location)
+
+
+class JoinedFile(AbstractContextManager):
+    """Stored blocks that read as one file. Each is a location and the number of its bytes that count."""
+
+    def __init__(self, files: "TaskFiles", blocks: list[tuple[str, int]]):
+        self._files, self._locations = files, [location for location, _ in blocks]
+        self._starts = list(accumulate((n_bytes for _, n_bytes in blocks), initial=0))
+
+    def size(self) -> int:
+        return self._starts[-1]
+
+    def read_at(self, n_bytes: int, offset: int) -> bytes:
+        pieces, end = [], min(offset + n_bytes, self.size())
+        while offset < end:
+            number = bisect_right(self._starts, offset) - 1
+            until = min(end, self._starts[number + 1])
+            with self._files.open(self._locations[number]) as block:
+                pieces.append(block.read_at(until - offset, offset - self._starts[number]))
+            offset = until
+        return b"".join(pieces)
+
+    def __exit__(self, *_) -> None:
+        """Blocks are open only while they are read."""
 
 
 class TaskFiles:
@@ -98,11 +284,11 @@ class TaskFiles:
     """
 
     def __init__(self, settings: Mapping[str, str]):
-        self._settings, self._systems = dict(settings), {}
+        self._settings, self._systems, self._joined = dict(settings), {}, {}
 
     @classmethod
     def of(cls, spark: SparkSession) -> Self:
-        conf = spark._jsparkSession.sessionState().newHadoopConf()
+        conf = _hadoop_settings(spark)
         names = conf.getValByRegex(_TASK_SETTINGS).keySet().toString()[1:-1]
         return cls({name: conf.get(name) for name in names.split(", ") if name})
 
@@ -114,7 +300,7 @@ class TaskFiles:
         return system, base.rstrip("/") + path
 
     def _connect(self, scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
-        if scheme in _HDFS_SCHEMES:
+        if scheme == "hdfs":
             host = f"{scheme}://{authority}" if authority else "default"
             return fs.HadoopFileSystem(host, port=0, extra_conf=self._settings), ""
         if scheme not in _S3_SCHEMES:
@@ -127,19 +313,52 @@ class TaskFiles:
         protocol = "http" if setting("connection.ssl.enabled") == "false" else "https"
         return fs.S3FileSystem(scheme=protocol, **options), authority
 
-    def info(self, location: str) -> fs.FileInfo:
+    def entry(self, location: str) -> Entry:
+        if scheme_of(location) == "file":
+            return Entry.of_local(path_of(location).encode())
         system, path = self.resolve(location)
-        return system.get_file_info(path)
-
-    def below(self, location: str, recursive: bool) -> list[tuple[str, fs.FileInfo]]:
-        """The entries of a folder with their paths below it. A missing folder has none."""
+        return self._described(location, system.get_file_info(path))
+
+    def below(self, location: str) -> Iterator[tuple[str, Entry]]:
+        """The names and entries of a folder's children. A missing folder has none.
+
+        A mounted folder is read a page at a time. Arrow gives all the children of any other at once.
+        """
+        if scheme_of(location) != "file":
+            system, path = self.resolve(location)
+            for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+                yield info.base_name, self._described(location, info)
+        elif self.entry(location).kind != "missing":
+            with os.scandir(path_of(location).encode()) as children:
+                for child in children:
+                    if (entry := Entry.of_local(child.path)).kind != "missing":
+                        yield child.name.decode(errors="replace"), entry
+
+    @staticmethod
+    def _described(location: str, info: fs.FileInfo) -> Entry:
+        if info.is_file:
+            return Entry.of_remote_file(location, info.size, info.mtime_ns or 0)
+        return Entry(_KINDS.get(info.type, "other"))
+
+    def open(self, location: str) -> NativeFile | JoinedFile:
+        if location.startswith(JOINED):
+            if location not in self._joined:
+                self._joined = {location: JoinedFile(self, json.loads(self.read(location.removeprefix(JOINED))))}
+            return self._joined[location]
         system, path = self.resolve(location)
-        found = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
-        return [(posixpath.relpath(info.path, path), info) for info in found]
+        return system.open_input_file(path)
+
+    def read(self, location: str) -> bytes:
+        return b"".join(self.chunks(location))
 
-    def open(self, location: str):
+    def put(self, location: str, content: bytes) -> None:
+        """Write a file that appears whole or not at all."""
         system, path = self.resolve(location)
-        return system.open_input_file(path)
+        folder = path.rpartition("/")[0]
+        system.create_dir(folder)
+        with system.open_output_stream(attempt := f"{folder}/_{uuid.uuid4().hex}", compression=None) as out:
+            out.write(content)
+        system.move(attempt, path)
 
     def chunks(self, location: str) -> Iterator[bytes]:
         """The bytes of a file, a few megabytes at a time."""

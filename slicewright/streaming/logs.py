@@ -1,17 +1,14 @@
 """Streams of log entries."""
 
-from collections import deque
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slicewright.functions.clock import MINUTE_MS, floor_to
 from slicewright.plans.logs.entries import CAPACITY, retain
-from slicewright.scratch import scratch_folder, write_table
+from slicewright.scratch import scratch_folder
 from slicewright.sinks.batches import MergedTable
-from slicewright.sinks.tables import read_published
-from slicewright.sinks.versions import new_version, versions
+from slicewright.sinks.buckets import BucketedTable
 from slicewright.sources.tables import stream_table
 from slicewright.streaming.deliveries import first_deliveries
 from slicewright.streaming.runner import for_each_batch, publish_batches
@@ -19,36 +16,32 @@ from slicewright.streaming.runner import for_each_batch, publish_batches
 _COUNT_KEY = ["node_id", "period_ms", "level"]
 _COUNTS = "node_id bigint, period_ms bigint, level string, n_entries bigint, n_exceptions bigint"
 
-# A reader may still be on the version before the current one.
-_VERSIONS_KEPT = 2
-
 
 def maintain_buffers(
-    entries: DataFrame, target: str, capacity: int = CAPACITY, interval: str | None = None
+    entries: DataFrame, target: str, capacity: int = CAPACITY, interval: str | None = None, n_buckets: int = 1024
 ) -> StreamingQuery:
-    """After every batch, publish each node's newest ``capacity`` entries; see ``read_published``.
+    """Keep each node's newest ``capacity`` entries, which ``read_buffers`` gives after every batch.
 
-    That table is all the state there is. A repeated entry is either still in it or too old to
-    get back in, so no ids need to be remembered.
+    That table is all the state there is. A repeated entry is either still in it or too old to get back in,
+    so no ids need to be remembered. Nodes are dealt into ``n_buckets`` at the first start, and a batch reads
+    and rewrites only the buckets of its own nodes.
     """
-    written = deque()
+    table = BucketedTable(entries.sparkSession, target)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return retain(rows, capacity).drop("n_kept")
 
     def update(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        published = versions(spark, target)
-        if number in published:
-            return
-        if published:
-            batch = batch.unionByName(read_published(spark, target).drop("pos"))
-        with new_version(spark, target, number) as folder:
-            write_table(retain(batch, capacity).drop("n_kept"), f"{folder.location}/rows")
-        written.append(folder)
-        if len(written) > _VERSIONS_KEPT:
-            written.popleft().remove()
+        table.update(batch, number, ["node_id"], newest, n_buckets)
 
     return for_each_batch(entries, target, update, interval)
 
 
+def read_buffers(spark: SparkSession, target: str) -> DataFrame:
+    """Every node's retained entries, with ``pos`` from 0 for the oldest."""
+    return BucketedTable(spark, target).read()
+
+
 def _added_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy(_COUNT_KEY).agg(*(F.sum(c).alias(c) for c in ("n_entries", "n_exceptions")))
 
@@ -80,7 +73,7 @@ def stream_retain_last(spark: SparkSession, tables: str) -> DataFrame:
     fields, target = ["entry_id", "epoch_ms", "level", "message"], scratch_folder(spark, "buffers")
     entries = stream_table(spark, tables, "log_entries").select("node_id", *fields)
     maintain_buffers(entries, target).awaitTermination()
-    return read_published(spark, target).select("node_id", "pos", *fields)
+    return read_buffers(spark, target).select("node_id", "pos", *fields)
 
 
 def stream_log_level_counts(spark: SparkSession, tables: str) -> DataFrame:

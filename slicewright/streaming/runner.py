@@ -91,6 +91,12 @@ def for_each_batch(
     return _start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(run), target, interval)
 
 
+def repeatedly(spark: SparkSession, target: str, work: Callable[[], object], interval: str | None) -> StreamingQuery:
+    """Run ``work`` every ``interval``, or once. For jobs that record their own progress."""
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(ticks, target, lambda *_: work(), interval)
+
+
 def publish_batches(
     rows: DataFrame, target: str, publish: BatchJob, interval: str | None = None, mode: str = "append"
 ) -> StreamingQuery:

@@ -3,37 +3,43 @@
 Chunks are never held as stream state, where one large upload would overwhelm one task. One stream
 appends the calls to a table. A second follows that table's narrow columns and keeps a small tally
 per session, with the table's files that hold its calls. Only those files are read again, and only
-once the tally says that the session may be whole.
+once the tally says that the session may be whole. The batch that first finds a session whole leaves its
+number in a mark, so that calls after the end don't release the session again.
 """
 
+from collections.abc import Iterator
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slicewright.operators.batches import Batches
 from slicewright.operators.lookup import lookup, sized
+from slicewright.operators.pieces import with_files
 from slicewright.plans.drop_folder.transfers import decoded_calls, write_sessions
-from slicewright.scratch import materialize, scratch_folder, write_table
+from slicewright.scratch import checkpoint, materialize, scratch_folder, write_table
+from slicewright.session import task_count
 from slicewright.sinks.batches import appearing_whole, batch_folder, read_batches
 from slicewright.sources.tables import stream_table
-from slicewright.storage import literal
+from slicewright.storage import TaskFiles, literal, reachable
 from slicewright.streaming.deliveries import first_deliveries
 from slicewright.streaming.runner import Streams, append_to_table, follow_appended, publish_batches
 
-_CALLS = """session_id string, call_no bigint, step string, path string, content binary,
-    has_content boolean, stored_at timestamp"""
+_ROWS_AT_ONCE = 16
+_CALL = "session_id string, call_no bigint"
+_OUTLINES = f"{_CALL}, step string, path string, has_content boolean"
 _SESSIONS = """session_id string, path string, n_chunks bigint, n_refused bigint, n_bytes bigint,
     sha256 string, location string"""
 
 
 def _tallies(stored: DataFrame) -> DataFrame:
     step, call_no = F.col("step"), F.col("call_no")
-    # Spark reports a file's path with percent escapes, and takes it without.
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return stored.groupBy("session_id").agg(
         F.count("*").alias("n_calls"),
         F.bool_or((step == "start") & (call_no == 0)).alias("started"),
         F.min(F.when((step == "end") & (call_no > 0), call_no)).alias("end_no"),
-        F.max("stored_at").alias("stored_at"),
-        F.collect_set(file).alias("files"),
+        F.collect_set("_metadata.file_name").alias("files"),
     )
 
 
@@ -44,13 +50,12 @@ def _up_to_end(calls: DataFrame, sessions) -> DataFrame:
 
 
 def _whole_sessions(calls: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``candidates`` that have every call up to their first end, and when the last was stored."""
+    """The ``candidates`` that have every call up to their first end."""
     return (
         _up_to_end(calls, candidates.select("session_id", "end_no"))
         .groupBy("session_id", "end_no")
         .agg(
             F.count("*").alias("n_calls"),
-            F.max("stored_at").alias("whole_at"),
             F.min_by("path", "call_no").alias("path"),
             F.count_if("has_content").alias("n_chunks"),
             F.count_if((F.col("step") == "chunk") & ~F.col("has_content")).alias("n_refused"),
@@ -59,43 +64,64 @@ def _whole_sessions(calls: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _release(spark: SparkSession, target: str, folder: str, number: int) -> None:
-    """Write the files of the sessions that the batch in ``folder`` has made whole."""
-    tallies = spark.read.parquet(f"{literal(folder)}/tallies")
-    candidates = tallies.where(F.col("started") & (F.col("n_calls") > F.col("end_no")))
-    files = [literal(row.file) for row in candidates.select(F.explode("files").alias("file")).distinct().collect()]
-    calls = spark.read.schema(_CALLS).parquet(*files)
+def _stored_calls(wanted: DataFrame, folder: str, schema: str) -> DataFrame:
+    """Have tasks read from each ``file`` of the table of calls the rows of its wanted ``sessions``."""
+    files, columns = TaskFiles.of(wanted.sparkSession), [field.split()[0] for field in schema.split(",")]
+
+    def read(batches: Batches) -> Batches:
+        for name, sessions in (row for batch in batches for row in zip(*batch.columns)):
+            with files.open(f"{folder}/{name}") as file:
+                for calls in pq.ParquetFile(file).iter_batches(_ROWS_AT_ONCE, columns=columns):
+                    yield calls.filter(pc.is_in(calls["session_id"], sessions.values))
+
+    return wanted.mapInArrow(read, schema)
+
 
-    whole = _whole_sessions(calls, candidates)
-    if number:
-        # A call after the end changes the tally of a session that an earlier batch has released.
-        earlier = spark.read.parquet(f"{literal(batch_folder(target, number - 1))}/seen")
-        whole = whole.where(F.coalesce(F.col("whole_at") > earlier.scalar(), F.lit(True)))
-        tallies = tallies.select("stored_at").union(earlier)
-    write_table(tallies.agg(F.max("stored_at").alias("stored_at")), f"{folder}/seen")
+def _newly_whole(whole: DataFrame, marks: str, number: int) -> DataFrame:
+    """The ``whole`` sessions that no earlier batch has marked. They are marked with this batch's ``number``."""
+
+    def mark(files: TaskFiles, row: dict) -> Iterator[dict]:
+        location = f"{marks}/{row['mark'][:2]}/{row['mark']}"
+        if files.entry(location).kind != "file":
+            files.put(location, b"%d" % number)
+        elif int(files.read(location)) < number:
+            return
+        yield row
+
+    return with_files(whole.withColumn("mark", F.sha2("session_id", 256)), mark, whole.schema.toDDL())
+
+
+def _release(tallies: DataFrame, target: str, number: int) -> DataFrame:
+    """Write the files of the sessions that a batch has made whole, and describe them."""
+    candidates = tallies.where(F.col("started") & (F.col("n_calls") > F.col("end_no")))
+    wanted = candidates.select("session_id", F.explode("files").alias("file"))
+    wanted = wanted.repartition(task_count(tallies.sparkSession), "file").groupBy("file")
+    wanted, table = checkpoint(wanted.agg(F.collect_list("session_id"))), f"{target}/calls/rows"
 
-    whole = sized(whole, materialize)
-    written = write_sessions(_up_to_end(calls.drop("path"), whole), f"{target}/files")
-    write_table(whole.rows.join(written, "session_id"), f"{folder}/sessions")
+    whole = _whole_sessions(_stored_calls(wanted, table, _OUTLINES), candidates)
+    whole = sized(_newly_whole(whole, f"{target}/marks", number), materialize)
+    chunks = _up_to_end(_stored_calls(wanted, table, f"{_CALL}, content binary"), whole)
+    return whole.rows.join(write_sessions(chunks, f"{target}/files"), "session_id")
 
 
 def reassemble(calls: DataFrame, target: str, interval: str | None = None) -> Streams:
     """Write each session's file below ``target/files`` once, as soon as the session is whole."""
     # A batch's own session has adaptive execution turned off, so the joins run in this one.
     spark = calls.sparkSession
+    target = reachable(spark, target)
 
     def add_batch(tallies: DataFrame, number: int) -> None:
         with appearing_whole(spark, batch_folder(target, number)) as folder:
             write_table(tallies, f"{folder}/tallies")
-            _release(spark, target, folder, number)
+            released = _release(spark.read.parquet(f"{literal(folder)}/tallies"), target, number)
+            write_table(released, f"{folder}/sessions")
 
     numbered = decoded_calls(calls).where(F.col("call_no") >= 0).drop("invalid")
-    marks = {"has_content": F.isnotnull("content"), "stored_at": F.current_timestamp()}
-    once = first_deliveries(numbered, "session_id", "call_no").withColumns(marks)
+    once = first_deliveries(numbered, "session_id", "call_no").withColumn("has_content", F.isnotnull("content"))
     storing = append_to_table(once, f"{target}/calls", interval)
     if not interval:
         storing.awaitTermination()
-    tallies = _tallies(follow_appended(spark, f"{target}/calls", _CALLS))
+    tallies = _tallies(follow_appended(spark, f"{target}/calls", _OUTLINES))
     return Streams(storing, publish_batches(tallies, target, add_batch, interval, "update"))
 
 

@@ -1,8 +1,8 @@
-"""Streams of completed uploads to the drop folder."""
+"""Streams of completed uploads that arrive as rows of a table. For a real folder, see ``folders``."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from slicewright.scratch import scratch_folder
 from slicewright.sinks.batches import MergedTable
 from slicewright.sources.schemas import TABLES
 from slicewright.sources.tables import allow_large_rows, stream_table
-from slicewright.sources.uploads import MAX_CONTENT_BYTES, UNREADABLE, VERSION_ORDER, folder_arrivals, with_extension
+from slicewright.sources.uploads import VERSION_ORDER, with_extension
 from slicewright.streaming.deliveries import first_deliveries
 from slicewright.streaming.runner import (
     append_to_table,
@@ -23,7 +23,7 @@ from slicewright.streaming.runner import (
     read_appended,
 )
 
-_EVENT = f"{TABLES['uploads']}, n_bytes bigint, sha256 string, location string, error string"
+_EVENT = f"{TABLES['uploads']}, n_bytes bigint, sha256 string"
 _CATALOG = """path string, uploaded_at timestamp, upload_id bigint, username string,
     n_bytes bigint, n_lines bigint, n_versions bigint"""
 
@@ -39,35 +39,6 @@ def upload_events(spark: SparkSession, target: str) -> DataFrame:
     return read_appended(spark, target)
 
 
-def watch_folder(
-    spark: SparkSession,
-    folder: str,
-    target: str,
-    interval: str | None = None,
-    max_content_bytes: int = MAX_CONTENT_BYTES,
-) -> StreamingQuery:
-    """Append one event for every file that arrives in a real folder or is overwritten there.
-
-    The folder is looked at every ``interval``, or once without one. A later call with the same
-    ``target`` goes on where the last one stopped. Only listings are shuffled, never content.
-    """
-    arrivals = folder_arrivals(spark, folder, max_content_bytes)
-    return append_to_table(arrivals.withColumn("n_bytes", F.col("size")), target, interval)
-
-
-def watched_events(spark: SparkSession, target: str) -> DataFrame:
-    """The uploads that ``watch_folder`` has recorded. ``version_no`` counts those of a path from 0."""
-    allow_large_rows(spark)
-    # A path has at most one event per look, however busy it is.
-    version_no = F.row_number().over(Window.partitionBy("path").orderBy("look_no")).cast("long") - 1
-    return read_appended(spark, target).where(F.col("error").isNull()).withColumn("version_no", version_no)
-
-
-def unreadable_paths(spark: SparkSession, target: str) -> DataFrame:
-    """The files and folders that ``watch_folder`` couldn't read, as ``path, look_no, error``."""
-    return read_appended(spark, target).where(F.col("event") == UNREADABLE).select("path", "look_no", "error")
-
-
 def hand_over(
     spark: SparkSession,
     target: str,
@@ -75,12 +46,12 @@ def hand_over(
     name: str = "next-step",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand ``next_step`` each batch of the uploads that ``listen`` or ``watch_folder`` records in ``target``.
+    """Hand ``next_step`` each batch of the uploads that ``listen`` records in ``target``.
 
     If it fails, that batch is handed over again at the next start. Each ``name`` has its own progress.
     """
     allow_large_rows(spark)
-    events = follow_appended(spark, target, _EVENT).where(F.col("error").isNull()).drop("error")
+    events = follow_appended(spark, target, _EVENT)
     return for_each_batch(events, f"{target}/steps/{name}", lambda batch, _: next_step(batch), interval)
 
 

@@ -58,6 +58,12 @@ def files_below(location: str | Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
 
 
+def identities(location: str | Path) -> dict[str, tuple[int, int]]:
+    """The inode and time of every file below a folder, which change if it is written again."""
+    found = {name: (local(location) / name).stat() for name in files_below(location)}
+    return {name: (status.st_ino, status.st_mtime_ns) for name, status in found.items()}
+
+
 def put(path: Path, content: str | bytes) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content.encode() if isinstance(content, str) else content)

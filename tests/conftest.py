@@ -1,7 +1,11 @@
+import json
 import os
+import uuid
+from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from slicewright.scratch import scratch_scope
 from slicewright.session import BROADCAST_BYTES, SEGMENT_BYTES, SEGMENT_ROWS, build_session
@@ -54,24 +58,59 @@ def either_scale(request):
 
 
 @pytest.fixture
-def locked_paths(monkeypatch):
+def task_files(monkeypatch):
+    """Has tasks reach files through the given subclass of ``TaskFiles``."""
+    return lambda subclass: monkeypatch.setattr(TaskFiles, "of", classmethod(lambda *_: subclass({})))
+
+
+@pytest.fixture
+def locked_paths(task_files):
     """Tasks may neither open nor list what is named ``locked``. Permissions wouldn't stop a superuser."""
 
     class Guarded(TaskFiles):
         def open(self, location):
-            if location.endswith("/locked"):
-                raise PermissionError("no access")
-            return super().open(location)
+            return super().open(self.checked(location))
 
-        def below(self, location, recursive):
-            found = super().below(location, recursive)
-            entered = [location, *(info.path for _, info in found if recursive and not info.is_file)]
-            if any(path.endswith("/locked") for path in entered):
+        def below(self, location):
+            return super().below(self.checked(location))
+
+        def checked(self, location):
+            if location.rpartition("/")[2].partition(".")[0] == "locked":
                 raise PermissionError("no access")
-            return found
+            return location
+
+    task_files(Guarded)
 
-    guarded = SimpleNamespace(of=lambda _: Guarded({}))
-    monkeypatch.setattr("slicewright.sources.files.TaskFiles", guarded)
+
+@pytest.fixture
+def reads(task_files, tmp_path_factory):
+    """A function that gives what tasks have read since it was last called, as ``(location, bytes, task)``."""
+    journal = tmp_path_factory.mktemp("reads") / "journal"
+    journal.touch()
+
+    class Noting(TaskFiles):
+        @contextmanager
+        def open(self, location):
+            def read_at(n_bytes: int, offset: int) -> bytes:
+                with journal.open("a") as out:
+                    out.write(json.dumps([location, n_bytes, TaskContext.get().taskAttemptId()]) + "\n")
+                return file.read_at(n_bytes, offset)
+
+            with super().open(location) as file:
+                yield SimpleNamespace(read_at=read_at, size=file.size)
+
+    task_files(Noting)
+    with journal.open() as noted:
+        yield lambda: list(map(json.loads, noted))
+
+
+@pytest.fixture
+def mounts(spark, tmp_path):
+    """A session whose own settings show ``tmp_path`` under ``viewfs``, and under a scheme that only Hadoop knows."""
+    session, table = spark.newSession(), f"t{uuid.uuid4().hex}"
+    session.conf.set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
+    session.conf.set("fs.elsewhere.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    return SimpleNamespace(spark=session, viewfs=f"viewfs://{table}/data", elsewhere=f"elsewhere://{table}/data")
 
 
 @pytest.fixture(scope="session")

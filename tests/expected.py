@@ -227,6 +227,18 @@ def metrics_ingest(tables):
         )
 
 
+def metrics_figures(bodies: list[str]) -> tuple:
+    """The status of a node that has sent these documents."""
+    valid = [
+        (body["timestamp"], _at(body, "threads.states.BLOCKED", int) or 0, _at(body, "memory.heap.used", int))
+        for body in map(plain.strict_json, bodies)
+        if (_at(body, "timestamp", int) or 0) > 0
+    ]
+    warnings = [time for time, blocked, _ in valid if blocked > 5]
+    latest = max(valid, key=lambda figures: (*figures[:2], figures[2] is not None, figures[2]), default=[None] * 3)
+    return len(valid), len(bodies) - len(valid), len(warnings), max(warnings, default=None), *latest
+
+
 def metrics_flatten(tables):
     for poll, key, _, body in _polls(tables):
         pending = [([], body)]

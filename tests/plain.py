@@ -102,6 +102,19 @@ def json_array(text: str) -> tuple[str, list[str], int | None]:
     return "OK", elements, n_bytes(text[: at + 1])
 
 
+def json_lines(content: bytes, max_bytes=0, max_items=0) -> list[tuple]:
+    """``line_no, status, element, part_id`` of the lines that aren't blank."""
+    elements = {}
+    for line_no, line in enumerate(text_lines(content.removeprefix("\ufeff".encode()))):
+        if line.strip(" \t"):
+            _, found, end = json_array(f"[{line}]")
+            elements[line_no] = found[0] if len(found) == 1 and end == n_bytes(line) + 2 else None
+    valid = [line_no for line_no, element in elements.items() if element]
+    partitions = fill(valid, max_bytes, max_items, size=lambda line_no: n_bytes(elements[line_no]) + 1)
+    part_ids = {line_no: part_id for part_id, members in enumerate(partitions) for line_no in members}
+    return [(n, "ok" if element else "malformed", element, part_ids.get(n)) for n, element in elements.items()]
+
+
 def to_json(value) -> str:
     """Compact JSON in which backspace and form feed have no short escape."""
     text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))

@@ -36,6 +36,11 @@ def test_partitioning_reports_totals_and_keeps_its_files(spark, run, tmp_path):
         ("partition-json {source} {target} --size 1 --unit KB", "|a.txt|1|5|2|"),
         ("split {source} {target} --lines-per-piece 1 --correlation-id x", "s_00001"),
         ("concat {source}/a.txt {source}/a.txt {target}", "|14|"),
+        ("concat-parts {source}/a.txt {source}/a.txt {target} --part-bytes 9", "|2|0|9|5|"),
+        ("partition-json-lines {source} {target} --max-items 1", "|a.txt|0|0|0|"),
+        ("partition-arrivals {source} {target} --max-items 1", "|version_no|"),
+        ("follow-logs {source} {target}", "|byte_offset|"),
+        ("follow-metrics {source} {target}", "||0|2|0|"),
         ("count-lines {source}", "|a.txt|OK|7|2|"),
         ("count-items {source}", "|a.txt|OK|NULL|2|6|"),
         ("browse {source}", "|a.txt|false|7|0|"),

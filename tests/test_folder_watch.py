@@ -1,12 +1,17 @@
 """Watching a real folder: one event per written file, across stops, failures and unreadable paths."""
 
+import json
 import os
 from hashlib import sha256
 
 import pytest
 
-from slicewright.streaming.uploads import hand_over, unreadable_paths, watch_folder, watched_events
-from tests.compare import assert_rows, local, put, rows_of
+from slicewright.operators.limits import Limits
+from slicewright.sources.arrivals import Ledger, Watching
+from slicewright.storage import TaskFiles
+from slicewright.streaming import folders
+from tests import plain
+from tests.compare import assert_rows, files_below, identities, local, put, rows_of
 
 
 class Watch:
@@ -16,15 +21,14 @@ class Watch:
     def look(self, files: dict[str, bytes], **options) -> None:
         for name, content in files.items():
             put(self.folder / name, content)
-        watch_folder(self.spark, str(self.folder), self.target, **options).awaitTermination()
+        folders.watch_folder(self.spark, str(self.folder), self.target, None, Watching(**options)).awaitTermination()
 
-    def forget(self, log: str, number: int) -> None:
-        """As if the job had died before it recorded a batch in one of its logs."""
-        for name in str(number), f".{number}.crc":
-            (local(self.target) / log / name).unlink(missing_ok=True)
+    def partition(self, limits: Limits):
+        folders.partition_folder(self.spark, str(self.folder), self.target, limits).awaitTermination()
+        return folders.arrived_partitions(self.spark, self.target)
 
     def events(self, *columns: str):
-        return watched_events(self.spark, self.target).select("path", *columns)
+        return folders.with_content(folders.watched_events(self.spark, self.target)).select("path", *columns)
 
 
 @pytest.fixture
@@ -32,6 +36,12 @@ def watch(spark, tmp_path) -> Watch:
     return Watch(spark, tmp_path)
 
 
+def overwrite_unnoticeably(path, content: bytes) -> None:
+    before = os.stat(path)
+    os.utime(put(path, content), ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert (os.stat(path).st_size, os.stat(path).st_ino) == (before.st_size, before.st_ino)
+
+
 def test_every_write_is_an_event_in_the_order_of_the_looks(watch):
     first = {"a": b"1", "empty": b"", "_x": b"2", ".x": b"3", "_d/.e/f/g/h/i/j/k/受注 100%": b"\xff"}
     watch.look(first)
@@ -43,31 +53,125 @@ def test_every_write_is_an_event_in_the_order_of_the_looks(watch):
     assert_rows(watch.events("version_no", "content"), expected)
 
 
-@pytest.mark.parametrize("logs", [["_progress/commits"], ["_progress/commits", "rows/_spark_metadata"]])
-def test_a_stop_within_a_look_loses_and_repeats_nothing(watch, logs):
+def test_new_content_of_equal_size_and_time_is_one_event_and_new_rights_are_none(watch, reads):
+    watch.look({"a": b"first", "b": b"stays", "c": b"returns"})
+    overwrite_unnoticeably(watch.folder / "a", b"other")
+    (watch.folder / "b").chmod(0o400)
+    away = (watch.folder / "c").rename(watch.folder.parent / "c")
+    watch.look({})
+    away.rename(watch.folder / "c")
+    reads()
+    watch.look({})
+    assert [location[-2:] for location, _, _ in reads()] == ["/c"]
+    expected = [("a", 0, b"first"), ("a", 1, b"other"), ("b", 0, b"stays"), ("c", 0, b"returns"), ("c", 1, b"returns")]
+    assert_rows(watch.events("version_no", "content"), expected)
+
+
+def test_a_stop_within_a_look_or_after_it_loses_and_repeats_nothing(watch, monkeypatch):
     watch.look({"a": b"1"})
-    watch.look({"a": b"22", "b": b"3"})
-    for log in logs:
-        watch.forget(log, 1)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="rename"):
+        patched.delattr("slicewright.storage.OwnFolder.rename")
+        watch.look({"a": b"22", "b": b"3"})
     watch.look({"c": b"4"})
+    last = max((local(watch.target) / "_progress" / "commits").glob("[0-9]"))
+    for commit in last.parent.glob(f"*{last.name}*"):
+        commit.unlink()
     watch.look({})
     assert_rows(watch.events("version_no", "size"), [("a", 0, 1), ("a", 1, 2), ("b", 0, 1), ("c", 0, 1)])
 
 
-def test_unreadable_paths_are_reported_and_not_handed_over(spark, watch, locked_paths):
-    deep, handed = "a/b/c/d/e/f/g", []
-    watch.look(dict.fromkeys(["good", "locked", "in/locked/hidden", f"{deep}/locked/hidden", f"{deep}/good"], b"x"))
+def test_unreadable_paths_are_reported_once_and_tried_again(spark, watch, locked_paths, task_files):
+    deep, handed = "a/b/c", []
+
+    def hand_over() -> list[tuple]:
+        step = folders.hand_over(spark, watch.target, lambda new: handed.extend(rows_of(new.select("path", "content"))))
+        step.awaitTermination()
+        return sorted(handed)
+
+    paths = ["good", "locked", "in/locked/hidden", f"{deep}/locked/hidden", f"{deep}/good"]
+    watch.look(dict.fromkeys(paths, b"x"))
+    watch.look({})
+    assert hand_over() == [(f"{deep}/good", b"x"), ("good", b"x")]
+
+    task_files(TaskFiles)
     watch.look({})
+    assert hand_over() == [(path, b"x") for path in sorted(paths)]
     reported = [(path, 0, "no access") for path in ("locked", "in/locked", f"{deep}/locked")]
-    assert_rows(unreadable_paths(spark, watch.target), reported)
-    hand_over(spark, watch.target, lambda new: handed.extend(rows_of(new.select("path", "content")))).awaitTermination()
-    assert sorted(handed) == [(f"{deep}/good", b"x"), ("good", b"x")]
+    assert_rows(folders.unreadable_paths(spark, watch.target), reported)
     assert_rows(watch.events("content"), handed)
 
 
-def test_a_file_too_large_for_a_row_is_hashed_and_named_by_its_location(watch):
-    content = b"0123456789" * 500_000
-    watch.look({"large": content}, max_content_bytes=1000)
-    (event,) = watch.events("size", "sha256", "content", "location").collect()
-    assert event[:4] == ("large", len(content), sha256(content).hexdigest(), None)
-    assert local(event.location).read_bytes() == content
+def test_a_file_that_changes_while_it_is_copied_waits_for_the_next_look(watch, task_files):
+    path = watch.folder / "busy"
+
+    class Overwriting(TaskFiles):
+        def open(self, location):
+            path.write_bytes(b"second")
+            return super().open(location)
+
+    task_files(Overwriting)
+    watch.look({"busy": b"first"}, block_bytes=2)
+    task_files(TaskFiles)
+    watch.look({}, block_bytes=2)
+    assert_rows(watch.events("version_no", "content"), [("busy", 0, b"second")])
+
+
+def test_a_file_too_large_for_a_row_is_hashed_and_kept_as_it_was_seen(spark, watch):
+    content = b"".join(b"%09d\n" % n for n in range(500_000))
+    watch.look({"large": content}, block_bytes=1 << 20)
+    put(watch.folder / "large", b"overwritten")
+    events = folders.watched_events(spark, watch.target)
+    shown = folders.with_content(events, max_content_bytes=1000).select("path", "size", "sha256", "content")
+    assert_rows(shown, [("large", len(content), sha256(content).hexdigest(), None)])
+    lines = folders.stored_copies(events).lines().toArrow().sort_by("line_pos")
+    assert plain.lf_text(lines["line"].to_pylist()).encode() == content
+
+
+def test_every_version_is_partitioned_once_and_a_stop_rewrites_nothing(spark, watch, task_files):
+    limits, versions = Limits(max_items=2), [["h", "1", "2", "3", "4", "5"], ["h", "5", "4", "3", "2", "1"]]
+    others = {"in/b.JSON": b" [1, null,\n{ }] ", "cut.json": b"[1,", "c.txt": b"h\n1\n", "empty.csv": b""}
+    for name, content in {"a.csv": plain.lf_text(versions[0]), **others}.items():
+        put(watch.folder / name, content)
+
+    class Failing(TaskFiles):
+        def open(self, location):
+            if location.endswith("p_00001.json"):
+                raise OSError("the store is down")
+            return super().open(location)
+
+    task_files(Failing)
+    with pytest.raises(Exception, match="the store is down"):
+        watch.partition(limits)
+    finished = identities(f"{watch.target}/files")
+    assert len(finished) >= 4 and folders.arrived_partitions(spark, watch.target).isEmpty()
+
+    task_files(TaskFiles)
+    overwrite_unnoticeably(watch.folder / "a.csv", plain.lf_text(versions[1]).encode())
+    watch.partition(limits)
+    written = watch.partition(limits).collect()
+    expected = {("in/b.JSON", 0, 0): (2, b"[1,null]"), ("in/b.JSON", 0, 1): (1, b"[{}]")}
+    for version_no, lines in enumerate(versions):
+        for part_id, text in enumerate(plain.csv_partitions(lines, max_items=2)):
+            expected["a.csv", version_no, part_id] = text.count("\n") - 1, text.encode()
+    assert {row[:3]: (row.n_items, local(row.location).read_bytes()) for row in written} == expected
+    assert len(written) == len(files_below(f"{watch.target}/files")) == len(expected)
+    assert finished.items() <= identities(f"{watch.target}/files").items()
+    rejected = folders.rejected_arrivals(spark, watch.target).drop("status")
+    assert_rows(rejected, [("cut.json", 0, "the array is never closed")])
+
+
+def test_large_arrivals_are_cut_by_many_tasks_as_they_were_seen(spark, watch, reads):
+    n_lines, limit = 300 << 10, 50 << 20
+    lines, elements = [f"{n:01023}" for n in range(n_lines)], [f'{{"id":"{n:01000}"}}' for n in range(60_000)]
+    put(watch.folder / "a.csv", plain.lf_text(lines))
+    put(watch.folder / "b.json", json.dumps(list(map(json.loads, elements)), indent=1))
+    Ledger(spark, watch.target).look(str(watch.folder), Watching(whole_digests=False))
+    assert len({task for location, _, task in reads() if location.endswith("a.csv")}) >= 4
+    put(watch.folder / "a.csv", "")
+    put(watch.folder / "b.json", "[]")
+
+    arrays = [text for _, text in plain.json_partitions(elements, limit)]
+    texts = {"a.csv": plain.csv_partitions(lines, limit), "b.json": arrays}
+    expected = [(path, 0, n, plain.digest(text)) for path in texts for n, text in enumerate(texts[path])]
+    assert_rows(watch.partition(Limits(limit)).select("path", "version_no", "part_id", "sha256"), expected)
+    assert max(n_bytes for _, n_bytes, _ in reads()) < 20 << 20

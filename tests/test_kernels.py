@@ -132,6 +132,6 @@ token_soups = st.lists(st.sampled_from([*"[]{},:1 ", '"k"', '"k":', "-2e999", "t
 def test_tokens_judge_and_flatten_a_batch_like_a_parser(texts):
     tokens, parsed = Tokens.of(pa.array(texts, pa.string())), list(map(plain.strict_json, texts))
     containers = [value if isinstance(value, dict | list) else None for value in parsed]
-    assert list(map(plain.strict_json, tokens.down_to(99).to_pylist())) == containers
+    assert tokens.well_formed.tolist() == [container is not None for container in containers]
     found = [row for level in tokens.numbers() for row in zip(*(column.tolist() for column in level))]
     assert sorted(found) == sorted((n, *number) for n, value in enumerate(parsed) for number in numbers_in(value))

@@ -107,3 +107,14 @@ def test_requests_filter_the_buffer_and_not_the_history(spark, either_scale, opt
     rows = [(n, 1, n // 2, "INFO" if n % 5 else "FATAL", None, f"try {n}", None, None) for n in range(30)]
     entries = spark.createDataFrame(rows * 2, TABLES["log_entries"])
     assert_rows(recent(entries, capacity=10, **options).select("pos", "entry_id"), enumerate(ids))
+
+
+def test_requests_open_only_their_own_files_and_from_the_end(spark, tmp_path, reads):
+    for name in "wanted.log", "other.log":
+        put(tmp_path / name, "".join(f"line {n}\n" for n in range(100_000)))
+    requests = spark.createDataFrame([(None, "wanted.log"), (None, "gone.log")], "node_id long, file_name string")
+    answers = answer_requests(requests, str(tmp_path), 1).select("response")
+    expected = '{"file":"wanted.log","lines":1,"content":["line 99999"]}', '{"error":"Log file not found: gone.log"}'
+    assert_rows(answers, zip(expected))
+    locations, sizes, _ = zip(*reads())
+    assert set(locations) == {f"file:{tmp_path}/wanted.log"} and sum(sizes) < 100_000

@@ -1,6 +1,8 @@
 """What the plans read and move, and where intermediate data is kept."""
 
+import os
 import re
+import tracemalloc
 from contextvars import Context
 from types import SimpleNamespace
 
@@ -14,7 +16,7 @@ from slicewright.sources.schemas import TABLES
 from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import current_contents, distinct_contents
 from slicewright.standard import standard_queries
-from slicewright.storage import OwnFolder, TaskFiles
+from slicewright.storage import OwnFolder, TaskFiles, reachable
 from tests.compare import local, put
 
 
@@ -66,6 +68,12 @@ def test_only_repeated_uploads_have_their_content_shuffled(spark, choose):
     assert re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", plan) in (["1"], ["2"])
 
 
+@pytest.mark.parametrize("choose", [distinct_contents, current_contents])
+def test_the_content_of_a_stored_table_is_scanned_once_and_not_shuffled(spark, awkward_tables, choose):
+    plan = choose(read_table(spark, awkward_tables, "uploads"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("uploads.parquet") <= 1 and "Union" not in plan and "hashpartitioning" not in plan
+
+
 def test_first_lines_are_picked_before_any_text_is_sorted(spark, sample_tables):
     plan = headers(read_table(spark, sample_tables, "csv_lines"))._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Sort") < plan.index("BroadcastHashJoin")
@@ -101,6 +109,22 @@ def test_folders_are_listed_level_by_level(spark, tmp_path):
     assert sorted(found) == sorted(names) and len(set(found.values())) > 1
 
 
+def test_a_flat_folder_is_listed_in_bounded_memory_and_without_a_shuffle(spark, tmp_path):
+    for n in range(200_000):
+        # Links are far quicker to make than files.
+        os.link(put(tmp_path / f"{n}", "") if n % 50_000 == 0 else tmp_path / f"{n - n % 50_000}", f"{tmp_path}/x{n}")
+    tracemalloc.start()
+    n_entries = sum(1 for _ in TaskFiles({}).below(f"file:{tmp_path}"))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_entries == 200_004 and peak_bytes < 1 << 20
+
+    spark.sparkContext.setJobGroup(tmp_path.name, "")
+    assert Listing.of(spark, str(tmp_path)).n_entries == n_entries
+    tracker = spark.sparkContext.statusTracker()
+    assert {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(tmp_path.name)} == {1}
+
+
 def test_tasks_take_the_storage_settings_of_the_session(spark, monkeypatch):
     session = spark.newSession()
     # The endpoints and the key are made up for the test.
@@ -111,4 +135,4 @@ def test_tasks_take_the_storage_settings_of_the_session(spark, monkeypatch):
     expected = {"scheme": "https", "endpoint_override": "b.invalid", "access_key": "made-up"}
     assert TaskFiles.of(session).resolve("s3a://drop/in/a.csv") == (expected, "drop/in/a.csv")
     with pytest.raises(ValueError, match="schemes"):
-        FileSet.at(session, "ftp://files.invalid/a.csv")
+        reachable(session, "ftp://files.invalid/a.csv")

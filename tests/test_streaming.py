@@ -3,11 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
-from slicewright.sinks.tables import read_published
-from slicewright.sinks.versions import versions
 from slicewright.sources.tables import stream_table
 from slicewright.sources.uploads import read_folder
-from slicewright.streaming import logs, metrics, staff, transfers, uploads
+from slicewright.streaming import folders, logs, metrics, staff, transfers, uploads
 from tests import awkward
 from tests.compare import assert_rows, local, put, rows_of
 from tests.test_standard_queries import QUERIES, assert_right
@@ -67,13 +65,28 @@ def test_buffers_stay_bounded_and_readable(spark, tmp_path):
 
     def catch_up() -> list[tuple]:
         logs.maintain_buffers(feed.stream, feed.target, capacity=3).awaitTermination()
-        return [row.entry_id for row in read_published(spark, feed.target).orderBy("pos").collect()]
+        return [row.entry_id for row in logs.read_buffers(spark, feed.target).orderBy("pos").collect()]
 
     deliver(5, 1, 9, 7)
     assert catch_up() == [5, 7, 9]
     deliver(1, 9), deliver(8), deliver(5, 2)
     assert catch_up() == [7, 8, 9]
-    assert list(versions(spark, feed.target)) == [0, 2, 3]
+    assert sorted(path.name[0] for path in local(feed.target).glob("shares/*")) == ["0", "2", "3"]
+
+
+def test_a_batch_rewrites_only_the_buffers_in_its_own_buckets(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "log_entries")
+
+    def deliver(nodes: range, time: int, n_buckets: int) -> None:
+        feed.deliver([(1000 * time + node, node, time, "INFO", None, None, None, None) for node in nodes])
+        logs.maintain_buffers(feed.stream, feed.target, capacity=1, n_buckets=n_buckets).awaitTermination()
+
+    deliver(range(1000), 1, n_buckets=128)
+    deliver(range(7, 8), 2, n_buckets=1)
+    (rewritten,) = local(feed.target).glob("shares/1-*/bucket=*")
+    assert len(pq.read_table(rewritten)) < 20
+    expected = [(node, 2 if node == 7 else 1) for node in range(1000)]
+    assert_rows(logs.read_buffers(spark, feed.target).select("node_id", "epoch_ms"), expected)
 
 
 def test_a_file_is_released_once_as_soon_as_it_is_whole(spark, tmp_path):
@@ -112,13 +125,14 @@ def test_a_real_folder_can_be_read_and_watched(spark, tmp_path):
     for files in first, {"a.csv": b"h\n2\n"}, {}:
         for name, content in files.items():
             put(folder / name, content)
-        uploads.listen(read_folder(spark, str(folder), watch=True), target).awaitTermination()
+        folders.watch_folder(spark, str(folder), target).awaitTermination()
 
     def assert_uploads(found, files) -> None:
         expected = [(name, name.split("/")[-1], len(data), "upload", data) for name, data in files]
         assert_rows(found.select("path", "filename", "size", "event", "content"), expected)
 
-    assert_uploads(uploads.upload_events(spark, target), [*first.items(), ("a.csv", b"h\n2\n")])
+    watched = folders.with_content(folders.watched_events(spark, target))
+    assert_uploads(watched, [*first.items(), ("a.csv", b"h\n2\n")])
     assert_uploads(read_folder(spark, str(folder)), {**first, "a.csv": b"h\n2\n"}.items())
 
 
@@ -128,11 +142,13 @@ def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, mon
         paths = enumerate(["same", f"{n}"], 2 * n)
         feed.deliver([(upload_id, None, path, path, 1, None, "upload", b"x") for upload_id, path in paths])
     with monkeypatch.context() as patched:
-        patched.delattr("slicewright.sinks.batches.matching")
+        patched.delattr("slicewright.sinks.batches.read_batches")
         uploads.maintain_catalog(feed.stream, feed.target).awaitTermination()
     assert [len(pq.read_table(f"{feed.target}/batch={n}/rows")) for n in range(30)] == [2] * 30
-    counts = uploads.catalog_table(spark, feed.target).read().groupBy("n_versions").count()
-    assert_rows(counts, [(1, 30), (30, 1)])
+    catalog = uploads.catalog_table(spark, feed.target).read()
+    assert_rows(catalog.groupBy("n_versions").count(), [(1, 30), (30, 1)])
+    opened = {local(file).parts[-3] for file in catalog.inputFiles()}
+    assert opened == {"merged=0-7", "merged=8-15", "merged=16-23", *(f"batch={n}" for n in range(24, 30))}
 
 
 def test_a_release_reads_only_the_files_with_its_own_calls(spark, tmp_path):
