@@ -4,8 +4,13 @@ A row per feature would shuffle many times the corpus. Instead the texts are dea
 bounded size, and the hashes into buckets. Each block sends each bucket one packed row with its
 distinct hashes, and gets one row of totals back in the same order. A feature that is in every text
 thus reaches its bucket once per block.
+
+Both numbers grow with the corpus, so those rows would grow with its square. Beyond a fan-out, they pass
+through *relays*: a team of blocks sends a range of buckets to one relay, which adds up what it gets and asks on
+like a block. No block or relay then sends more rows than the fan-out.
 """
 
+import math
 from collections.abc import Callable
 from typing import Any, NamedTuple, Self
 
@@ -21,6 +26,10 @@ _BLOCK_BYTES = 2 << 20
 _BLOCKS_PER_TASK = 8
 _BUCKET_HASHES = 1 << 20
 _BUCKETS_PER_TASK = 4
+_FAN_OUT = 1024
+# Who asks is a block, or the relay of a team for one part of the buckets. The target is the part asked about.
+_ANSWER = "asker long, part long, target long, counts binary"
+_REQUEST = f"{_ANSWER}, keys binary"
 
 
 class Features(NamedTuple):
@@ -53,21 +62,14 @@ def map_with_counts(
     n_blocks = share_count(spark, n_bytes, _BLOCK_BYTES)
     n_buckets = share_count(spark, n_bytes * features_per_byte, _BUCKET_HASHES)
     n_tasks = share_count(spark, n_blocks, _BLOCKS_PER_TASK)
+    routes = _Routes.to(n_buckets)
 
     def tally(block: pa.Table) -> pa.Table:
         hashes, occurrences, _ = find(block["text"])
-        buckets = ((hashes >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
-        edges = np.append(np.flatnonzero(changes(buckets)), len(hashes))
-        columns = {
-            "block": pa.repeat(block["block"][0], len(edges) - 1),
-            "bucket": buckets[edges[:-1]],
-            "counts": _packed(np.bincount(occurrences), edges),
-            "keys": _packed(hashes, edges),
-        }
-        return pa.table(columns)
+        return routes.requests(block["block"][0].as_py(), 0, hashes, np.bincount(occurrences))
 
     def finish(block: pa.Table, totals: pa.Table) -> pa.Table:
-        features, (counts, _) = find(block["text"]), _unpacked(totals.sort_by("bucket")["counts"])
+        features, (counts, _) = find(block["text"]), _unpacked(totals.sort_by("target")["counts"])
         if len(counts) != len(features.hashes):
             raise RuntimeError("the input gave other rows when it was read again")
         return pa.table(work(block, features, counts), schema=schema)
@@ -75,25 +77,71 @@ def map_with_counts(
     # The task that a row comes from spreads even the copies of one whole row.
     number = F.pmod(F.xxhash64(*rows.drop("text").columns, F.spark_partition_id()), F.lit(n_blocks))
     blocks = rows.withColumn("block", number).repartition(n_tasks, "block").groupBy("block")
-    totals = (
-        blocks.applyInArrow(tally, "block long, bucket long, counts binary, keys binary")
-        .repartition(share_count(spark, n_buckets, _BUCKETS_PER_TASK), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_add_up, "block long, bucket long, counts binary")
-        .repartition(n_tasks, "block")
-    )
-    return blocks.cogroup(totals.groupBy("block")).applyInArrow(finish, fields)
+    totals = _answers(blocks.applyInArrow(tally, _REQUEST), routes).repartition(n_tasks, "asker")
+    return blocks.cogroup(totals.groupBy("asker")).applyInArrow(finish, fields)
+
+
+class _Routes(NamedTuple):
+    """At one level, a target is ``span`` consecutive buckets and a team is ``radix`` consecutive askers."""
+
+    n_buckets: int
+    radix: int
+    span: int
+
+    @classmethod
+    def to(cls, n_buckets: int) -> Self:
+        n_levels = max(math.ceil(math.log(n_buckets, _FAN_OUT)), 1)
+        radix = math.ceil(n_buckets ** (1 / n_levels))
+        return cls(n_buckets, radix, radix ** (n_levels - 1))
+
+    def requests(self, asker: int, part: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Rows of ``_REQUEST`` for sorted hashes. A relay needs all of a hash, and a bucket only its lower half."""
+        targets = ((hashes >> 32) * np.uint64(self.n_buckets) >> 32).astype(np.int64) // self.span
+        edges = np.append(np.flatnonzero(changes(targets)), len(hashes))
+        keys = _packed(hashes, edges, np.uint32 if self.span == 1 else np.uint64)
+        labels = {"asker": np.full(len(keys), asker), "part": np.full(len(keys), part), "target": targets[edges[:-1]]}
+        return pa.table(labels | {"counts": _packed(counts, edges), "keys": keys})
+
+
+def _answers(requests: DataFrame, routes: _Routes) -> DataFrame:
+    """A row of ``_ANSWER`` for each request, with the totals of its hashes."""
+    n_tasks = share_count(requests.sparkSession, routes.n_buckets, _BUCKETS_PER_TASK)
+    if routes.span == 1:
+        return requests.repartition(n_tasks, "target").groupBy("target").applyInArrow(_add_up, _ANSWER)
+    onward = routes._replace(span=routes.span // routes.radix)
+
+    def merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(flat_bytes(asked["keys"])[0].view(np.uint64), return_inverse=True)
+
+    def ask_on(asked: pa.Table) -> pa.Table:
+        (hashes, ids), team, part = merged(asked), asked["team"][0].as_py(), asked["target"][0].as_py()
+        return onward.requests(team, part, hashes, _sums(ids, asked))
+
+    def pass_back(asked: pa.Table, totals: pa.Table) -> pa.Table:
+        return _answered(asked, _unpacked(totals.sort_by("target")["counts"])[0][merged(asked)[1]])
+
+    teams = requests.withColumn("team", F.expr(f"asker div {routes.radix}"))
+    relays = teams.repartition(n_tasks, "team", "target").groupBy("team", "target")
+    totals = _answers(relays.applyInArrow(ask_on, _REQUEST), onward).repartition(n_tasks, "asker", "part")
+    return relays.cogroup(totals.groupBy("asker", "part")).applyInArrow(pass_back, _ANSWER)
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    ids = pa.array(_unpacked(asked["keys"])[0]).dictionary_encode().indices.to_numpy()
+    return _answered(asked, _sums(ids, asked)[ids])
+
+
+def _sums(ids: np.ndarray, asked: pa.Table) -> np.ndarray:
+    return np.minimum(np.bincount(ids, _unpacked(asked["counts"])[0]), np.iinfo(np.uint32).max)
 
 
-def _add_up(bucket: pa.Table) -> pa.Table:
-    (keys, edges), (counts, _) = _unpacked(bucket["keys"]), _unpacked(bucket["counts"])
-    ids = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.minimum(np.bincount(ids, counts), np.iinfo(np.uint32).max)
-    return bucket.select(["block", "bucket"]).append_column("counts", _packed(totals[ids], edges))
+def _answered(asked: pa.Table, totals: np.ndarray) -> pa.Table:
+    counts = _packed(totals, _unpacked(asked["counts"])[1])
+    return asked.select(["asker", "part", "target"]).append_column("counts", counts)
 
 
-def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    return as_binary(values.astype(np.uint32), edges).cast(pa.binary())
+def _packed(values: np.ndarray, edges: np.ndarray, kind: type = np.uint32) -> pa.Array:
+    return as_binary(values.astype(kind), edges).cast(pa.binary())
 
 
 def _unpacked(cells: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
