@@ -99,8 +99,9 @@ def build_trie(paths: DataFrame, shard_turns: int = SHARD_TURNS) -> PrefixTrie:
             yield with_columns(batch, {"shard": np.fromiter(map(skeleton().shard_of, places), np.int32)})
 
     def walk(batches: Batches) -> Batches:
-        for (shard,), rows in grouped(batches, ["shard"]):
-            yield from as_batches(_walk((row for batch in rows for row in batch.to_pylist()), shard, skeleton()), schema)
+        for (shard,), own in grouped(batches, ["shard"]):
+            rows = (row for batch in own for row in batch.to_pylist())
+            yield from as_batches(_walk(rows, shard, skeleton()), schema)
 
     routed = map_batches(paths, route, extended(paths, "shard int"))
     shards = routed.repartitionById(len(splitters) + 1, "shard").sortWithinPartitions("shard", "path", "conv_id")

@@ -40,10 +40,11 @@ def assess(docs: DataFrame, rules: Rules = Rules(), origin: str = "source") -> D
 
     ``origin`` names a column of URLs or host names. A document is kept unless it fails the base
     rules or its host's shrunk failure rate is too high. A null text has no words and fails. A
-    document with a null or blank origin has no host and is assessed alone. Repeated rows each count.
+    document with a null or blank origin, or in a table without that column, has no host and is assessed
+    alone. Repeated rows each count.
     """
     fields = ", ".join(f"{name} long" for name in MEASURES)
-    counted = map_column(keyed(docs, host_of(origin).alias("host")), "text", measure, fields)
+    counted = map_column(keyed(docs, host_of(docs, origin).alias("host")), "text", measure, fields)
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_percent * n_words)
     counted = materialize(counted.withColumn("base_failed", failed))
@@ -55,12 +56,12 @@ def assess(docs: DataFrame, rules: Rules = Rules(), origin: str = "source") -> D
 
 def drop_low_quality(docs: DataFrame, rules: Rules = Rules(), origin: str = "source") -> DataFrame:
     """The rows of ``docs`` that ``assess`` keeps."""
-    return without(docs, assess(docs, rules, origin).where(~F.col("kept")), host=host_of(origin))
+    return without(docs, assess(docs, rules, origin).where(~F.col("kept")), host=host_of(docs, origin))
 
 
-def host_of(origin: str) -> Column:
+def host_of(docs: DataFrame, origin: str) -> Column:
     """The lower-case host of a URL without ``www.``. Any other value is a host name already."""
-    value = F.trim(F.col(origin).cast("string"))
+    value = F.trim((F.col(origin) if origin in docs.columns else F.lit(None)).cast("string"))
     in_url = F.regexp_extract(value, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)", 1)
     host = F.lower(F.when(in_url != "", in_url).otherwise(value))
     return F.nullif(F.regexp_replace(host, r"^www\.|\.$", ""), F.lit(""))

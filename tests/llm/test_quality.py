@@ -47,3 +47,8 @@ def test_the_prior_recovers_the_distribution_that_made_the_hosts():
 @pytest.mark.parametrize("texts, kept", [([], 0), (["short"] * 3, 0), ([prose(1, 60)] * 3, 3)])
 def test_no_host_or_one_host_without_variance(spark, texts, kept):
     assert quality.drop_low_quality(documents(spark, [(1, text, "only") for text in texts])).count() == kept
+
+
+def test_a_table_without_origins_and_a_very_long_text(spark):
+    rows = [(1, prose(1, 400_000)), (2, "too short")]
+    assert_rows(quality.drop_low_quality(documents(spark, rows).select("doc_id", "text")), rows[:1])

@@ -28,7 +28,8 @@ def brute_force(rows: list[tuple], target: list, features=HashedFeatures(), draw
 
     source, wanted = (Counter(b for text in texts for b in buckets(text)) for texts in ([t for _, t in rows], target))
     n_source, n_wanted = (counts.total() + features.n_buckets for counts in (source, wanted))
-    gains = {b: math.floor(1000 * math.log((wanted[b] + 1) * n_source / ((n + 1) * n_wanted))) for b, n in source.items()}
+    ratios = {b: (wanted[b] + 1) * n_source / ((n + 1) * n_wanted) for b, n in source.items()}
+    gains = {b: math.floor(1000 * math.log(ratio)) for b, ratio in ratios.items()}
     scored = []
     for doc_id, text in rows:
         h = int(hashlib.sha256(f"{draw.seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
