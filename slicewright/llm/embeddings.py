@@ -27,8 +27,11 @@ from slicewright.scratch import materialize, measured
 # The trees are cut on a sample with so many components in all. It only affects how even the cells are.
 _SAMPLE_VALUES = 4 << 20
 _MAX_DEPTH = 12
+# Bounds the rotation, which every task is sent.
+_MAX_DIMS = 2048
 _HOST_VALUES = 1 << 19
 _GUESTS_PER_HOST = 4
+_CELL = ["size", "block", "cell"]
 _VISIT = "struct<block: long, cell: long, at_home: boolean>"
 
 
@@ -41,10 +44,14 @@ def near_duplicates(
     ``component_id`` is the least id that links reach, and the rows with that id are kept. Vectors that
     are null, empty or zero, or hold a null or non-finite number, link with nothing. Vectors of
     different lengths don't link. Repeated rows link with each other, and null ids count as greatest.
+
+    The blocks are laid out for the median length. A vector of another length is cut or padded to that for the
+    range join, which brings no two vectors further apart, and meets only those of its own length.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    n_dims = vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1
+    median = F.percentile(F.nullif(F.array_size("embedding"), F.lit(0)), 0.5)
+    n_dims = min(int(vectors.agg(median).first()[0] or 1), _MAX_DIMS)
     space = Subspaces(n_dims, threshold, block_dims, seed)
     rows = vectors.selectExpr("CAST(vec_id AS long) AS vec_id", "embedding", "embedding AS placed")
     rows = materialize(map_column(rows, "placed", partial(_on_grid, space), "digest binary, grid binary", 1 << 19))
@@ -84,43 +91,41 @@ def _joined(points: DataFrame, n_points: int, space: Subspaces, tile_hosts: int)
     routed = points.select("node", "copies", "embedding", "grid", F.col("grid").alias("placed"))
     route, batch_bytes = partial(_visits, space, trees), max(space.n_dims << 19 >> depth, 1)
     routed = materialize(map_column(routed, "placed", route, f"visits array<{_VISIT}>", batch_bytes))
-    visits = routed.select("node", "copies", "embedding", "grid", F.inline("visits"))
+    visits = routed.select("node", "copies", "embedding", "grid", F.size("embedding").alias("size"), F.inline("visits"))
 
-    cells = visits.groupBy("block", "cell").agg(
-        F.ceil(F.count_if("at_home") / tile_hosts).alias("n_columns"),
-        F.ceil(F.count("*") / (tile_hosts * _GUESTS_PER_HOST)).alias("n_rows"),
+    n_hosts = F.ceil(tile_hosts * space.n_dims / F.greatest("size", F.lit(space.n_dims)))
+    cells = visits.groupBy(_CELL).agg(
+        F.ceil(F.count_if("at_home") / n_hosts).alias("n_columns"),
+        F.ceil(F.count("*") / (n_hosts * _GUESTS_PER_HOST)).alias("n_rows"),
     )
     cells, found = measured(
         cells.where(F.col("n_columns") > 0),
         n_tiles=F.sum(F.col("n_rows") * F.col("n_columns")),
         n_bytes=F.sum(row_bytes(cells)),
     )
-    visits = lookup(visits, Sized(cells, found["n_bytes"] or 0), ["block", "cell"], "inner")
+    visits = lookup(visits, Sized(cells, found["n_bytes"] or 0), _CELL, "inner")
 
     def tiled(side: DataFrame, own: str, every: str) -> DataFrame:
         side = side.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"n_{own}s")))
         return side.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
 
     def join(tile: pa.Table) -> pa.Table:
-        number, is_host = tile["block"][0].as_py(), tile["host"]
-        hosts, guests = (_points(tile.filter(side), space, number) for side in (is_host, pc.invert(is_host)))
+        number, size, is_host = tile["block"][0].as_py(), tile["size"][0].as_py(), tile["host"]
+        hosts, guests = (_points(tile.filter(side), space, number, size) for side in (is_host, pc.invert(is_host)))
         n_links, roots = join_tile(space, number, hosts, guests)
         nodes = np.append(hosts.nodes, guests.nodes)
         return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
     hosts = tiled(visits.where("at_home"), "column", "row").withColumn("host", F.lit(True))
     guests = tiled(visits, "row", "column").withColumn("host", F.lit(False))
-    tile, n_tasks = ["block", "cell", "row", "column"], share_count(points.sparkSession, found["n_tiles"] or 0, 2)
+    tile, n_tasks = [*_CELL, "row", "column"], share_count(points.sparkSession, found["n_tiles"] or 0, 2)
     tiles = hosts.unionByName(guests).drop("n_rows", "n_columns").repartition(n_tasks, *tile)
     return tiles.groupBy(tile).applyInArrow(join, "node long, root long, n_links long")
 
 
-def _matrix(embeddings: pa.Array, n_dims: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors in double precision, padded with zeros and with NaN for null, and their lengths."""
-    sizes = embeddings.value_lengths().fill_null(0).to_numpy()
-    matrix = np.zeros((len(sizes), n_dims))
-    matrix[np.arange(n_dims) < sizes[:, None]] = embeddings.flatten().cast(pa.float64()).to_numpy(False)
-    return matrix, sizes
+def _matrix(embeddings: pa.Array, size: int) -> np.ndarray:
+    """Vectors of one size in double precision, with NaN for null."""
+    return embeddings.flatten().cast(pa.float64()).to_numpy(False).reshape(-1, size)
 
 
 def _grid_rows(cells: pa.Array | pa.ChunkedArray, space: Subspaces) -> np.ndarray:
@@ -128,12 +133,16 @@ def _grid_rows(cells: pa.Array | pa.ChunkedArray, space: Subspaces) -> np.ndarra
 
 
 def _on_grid(space: Subspaces, embeddings: pa.Array) -> dict:
-    matrix, sizes = _matrix(embeddings, space.n_dims)
-    units = unit_rows(matrix)
-    usable = units.any(axis=1)
-    digests = [xxhash.xxh3_128_digest(row[:n]) if ok else None for row, n, ok in zip(matrix, sizes, usable)]
-    grid = as_binary(space.grid(units).ravel(), np.arange(len(units) + 1) * space.n_dims)
-    return {"digest": digests, "grid": grid}
+    sizes = embeddings.value_lengths().fill_null(0).to_numpy()
+    fitted, digests = np.zeros((len(sizes), space.n_dims)), np.full(len(sizes), None)
+    for size in np.unique(sizes[sizes > 0]):
+        rows = np.flatnonzero(sizes == size)
+        matrix = _matrix(embeddings.take(rows), size)
+        units = unit_rows(matrix)
+        fitted[rows, :size] = units[:, : space.n_dims]
+        for n in np.flatnonzero(units.any(axis=1)):
+            digests[rows[n]] = xxhash.xxh3_128_digest(matrix[n])
+    return {"digest": digests, "grid": as_binary(space.grid(fitted).ravel(), np.arange(len(sizes) + 1) * space.n_dims)}
 
 
 def _visits(space: Subspaces, trees: list[Cells], cells: pa.Array) -> dict:
@@ -145,9 +154,9 @@ def _visits(space: Subspaces, trees: list[Cells], cells: pa.Array) -> dict:
     return {"visits": as_lists(visits.take(np.argsort(points, kind="stable")), offsets_of(np.bincount(points)))}
 
 
-def _points(rows: pa.Table, space: Subspaces, number: int) -> Points:
+def _points(rows: pa.Table, space: Subspaces, number: int, size: int) -> Points:
     """One side of a tile, in order of the first axis of block ``number``."""
     rows = rows.take(np.argsort(_grid_rows(rows["grid"], space)[:, space.blocks[number].start], kind="stable"))
-    matrix, sizes = _matrix(rows["embedding"].combine_chunks(), space.n_dims)
+    matrix = _matrix(rows["embedding"].combine_chunks(), size)
     nodes, copies, at_home = (rows[name].to_numpy() for name in ("node", "copies", "at_home"))
-    return Points(nodes, copies, sizes, at_home, _grid_rows(rows["grid"], space), unit_rows(matrix))
+    return Points(nodes, copies, at_home, _grid_rows(rows["grid"], space), unit_rows(matrix))

@@ -18,6 +18,8 @@ from slicewright.operators.components import joined_roots
 _GRID_SCALE = 1500
 _STRIP_ROWS = 64
 _PENDING_LINKS = 1 << 17
+# Where one pair in so many is a candidate, as in a dense cluster, one matrix product is cheaper than picking them.
+_DENSE_SHARE = 8
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -86,11 +88,10 @@ class Cells(NamedTuple):
 
 
 class Points(NamedTuple):
-    """Distinct vectors: how many rows each stands for, and how many components it has."""
+    """Distinct vectors of one length, and how many rows each stands for."""
 
     nodes: np.ndarray
     copies: np.ndarray
-    sizes: np.ndarray
     at_home: np.ndarray
     grid: np.ndarray
     units: np.ndarray
@@ -129,17 +130,26 @@ def _links(space: Subspaces, number: int, hosts: Points, guests: Points) -> Iter
         low, high = np.searchsorted(along, guests.grid[rows[[0, -1]], axis] + [-radius - 1, radius + 1])
         close = probes[rows] @ targets[:, low:high] >= 0
         columns = np.flatnonzero(close.any(axis=0))
-        linked = guests.units[rows] @ hosts.units[low + columns].T >= space.threshold
+        linked = _cosines(guests.units[rows], hosts.units, low + columns, close[:, columns]) >= space.threshold
         some = linked.any(axis=0)
         if not some.any():
             continue
-        linked, columns = linked[:, some] & close[:, columns[some]], low + columns[some]
-        linked &= guests.sizes[rows, None] == hosts.sizes[columns]
+        linked, columns = linked[:, some], low + columns[some]
         linked &= ~guests.at_home[rows, None] | (guests.nodes[rows, None] < hosts.nodes[columns])
         for earlier in range(number if linked.any() else 0):
             linked &= space.probes(guests.grid[rows], earlier) @ space.targets(hosts.grid[columns], earlier) < 0
         yield rows, columns, linked
 
 
+def _cosines(guests: np.ndarray, hosts: np.ndarray, columns: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """The cosines of the ``candidates`` among the pairs of a guest and a host in ``columns``, and 0 for the others."""
+    if np.count_nonzero(candidates) * _DENSE_SHARE >= candidates.size:
+        return np.matmul(guests, hosts[columns].T) * candidates
+    cosines, places = np.zeros(candidates.shape), np.flatnonzero(candidates)
+    row, column = np.divmod(places, len(columns))
+    cosines.put(places, np.vecdot(guests[row], hosts[columns[column]]))
+    return cosines
+
+
 def _connected(roots: np.ndarray, links: list) -> np.ndarray:
     return joined_roots(roots, *np.hstack([np.zeros((2, 0), int), *links]))

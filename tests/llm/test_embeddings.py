@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from slicewright.llm import queries
+from slicewright.llm import queries, subspaces
 from slicewright.llm.embeddings import near_duplicates
 from tests.compare import assert_rows
 from tests.llm.corpus import least_reachable
@@ -46,6 +46,35 @@ def test_unusable_extreme_and_repeated_vectors(spark):
     assert_rows(result, [*alone, *((i, 3, 20, i == 20) for i, _ in usable)])
 
 
+def test_overlong_vectors_link_exactly_and_size_nothing_for_the_others(spark):
+    random = np.random.default_rng(0)
+    usual, overlong = random.normal(size=(200, 8)), random.normal(size=(2, 50_000)).repeat(2, axis=0)
+    overlong[1] += random.normal(size=50_000) * 0.1
+    overlong[3, 8:] = random.normal(size=49_992)
+    expected = [(200, 1, 200, True), (201, 1, 200, False), (202, 0, 202, True), (203, 0, 203, True)]
+    assert_rows(near_duplicates(table(spark, list(enumerate([*usual, *overlong])))), brute_force(usual, 0.9) + expected)
+
+
+def test_cosines_are_computed_for_candidates_only(monkeypatch):
+    space, n_cosines = subspaces.Subspaces(64, 0.9, 8, 0), []
+    units = subspaces.unit_rows(np.random.default_rng(0).normal(size=(2048, 64)))
+    units = units[np.argsort(space.grid(units)[:, 0])]
+    grid, ones = space.grid(units), np.ones(2048, int)
+    points = subspaces.Points(np.arange(2048), ones, ones > 0, grid, units)
+
+    def counting(product):
+        def counted(*operands):
+            n_cosines.append((found := product(*operands)).size)
+            return found
+
+        return counted
+
+    for name in "matmul", "vecdot":
+        monkeypatch.setattr(np, name, counting(getattr(np, name)))
+    subspaces.join_tile(space, 0, points, points)
+    assert sum(n_cosines) == (space.probes(grid, 0) @ space.targets(grid, 0) >= 0).sum() < 0.01 * 2048**2
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(table(spark, [])).isEmpty()
 
