@@ -1,4 +1,4 @@
-"""Fitting the licence classifier: multinomial logistic regression on word 1-grams and 2-grams."""
+"""Fitting the licence classifier: logistic regressions on word 1-grams and 2-grams."""
 
 import random
 import re
@@ -9,22 +9,30 @@ from typing import NamedTuple
 
 import numpy as np
 
-from slicewright.llm.license_texts import FAMILIES, UNKNOWN, Family, training_paragraphs
+from slicewright.llm.license_examples import FILLER, Example, standard_examples
+from slicewright.llm.license_texts import FAMILIES, Family
 
 # A word of a lower-cased text. Python and Java read this pattern alike.
 WORD = "[a-z0-9À-῿]+"
 # Function words. An n-gram of these alone is no feature, so ordinary prose has hardly any.
 STOP_WORDS = frozenset("a an and are as at be by for from in is it of on or that the this to was with".split())
+# Paragraphs fall into classes of length by the binary digits of their number of words, up to so many.
+LENGTH_CLASSES = 5
 
-_STEPS = 150
-_PENALTY = 2e-5
+_STEPS = 100
+_PENALTY = 1e-5
+_ONE_HELD_OUT_IN = 4
 
 
 class LicenseModel(NamedTuple):
-    """Per feature, a row of weights for the ``families``. Per family, its templates as 2-gram features.
+    """Per feature, a row of weights. Per family, its templates as features.
 
-    A paragraph's logits are ``bias`` plus the sum of its distinct features' rows over the root of
-    their number. The first family is ``UNKNOWN``.
+    The first weight is for whether a paragraph states terms at all, which all families teach together. The others
+    are for whether it speaks of each of the ``families``, and it may of several. A family's probability is the
+    product of the two, and that of ``unknown`` is the chance that the paragraph states none.
+
+    A paragraph's logits are the sum of its distinct features' rows over the root of their number, plus the row of
+    ``bias`` for its length, which tells a title from a sentence that only names a licence.
     """
 
     families: list[str]
@@ -34,87 +42,100 @@ class LicenseModel(NamedTuple):
     templates: dict[str, list[list[int]]]
 
 
+def words_of(paragraph: str) -> list[str]:
+    return re.findall(WORD, paragraph.lower())
+
+
 def ngrams(paragraph: str) -> set[str]:
-    words = re.findall(WORD, paragraph.lower())
-    return {" ".join(gram) for gram in [*zip(words), *pairwise(words)] if not STOP_WORDS.issuperset(gram)}
+    words = words_of(paragraph)
+    grams = [*zip(words), *pairwise(words)]
+    return {" ".join(gram) for gram in grams if not STOP_WORDS.issuperset(gram) and FILLER not in gram}
 
 
 @cache
 def standard_model() -> LicenseModel:
     """The model for the built-in families."""
-    return fit(training_paragraphs())
+    return fit(standard_examples())
 
 
 def fit(
-    paragraphs: Sequence[tuple[str, str]], families: Mapping[str, Family] = FAMILIES, max_examples: int = 20_000
+    examples: Sequence[Example], families: Mapping[str, Family] = FAMILIES, max_examples: int = 20_000
 ) -> LicenseModel:
-    """Fit on a sample of at most ``max_examples`` pairs of paragraph and family.
+    """Fit on a sample of at most ``max_examples``.
 
-    A fifth of them is held out to calibrate a temperature and the odds of ``UNKNOWN``.
+    The probabilities are calibrated on a quarter of the groups, with a model that has seen none of them. Among
+    the standard examples those are whole wordings, and whole families of licences that must come out unknown.
     """
-    sample = random.Random(0).sample(paragraphs, min(len(paragraphs), max_examples))
-    names = [UNKNOWN, *families]
-    examples = [(grams, names.index(family)) for text, family in sample if (grams := ngrams(text))]
-    templates = {name: [ngrams(text) for text in (*f.names, *f.passages)] for name, f in families.items()}
-    features = sorted(set().union(*(grams for grams, _ in examples), *sum(templates.values(), [])))
+    sample = random.Random(0).sample(examples, min(len(examples), max_examples))
+    sample = [(example, grams) for example in sample if (grams := ngrams(example.text))]
+    templates = {name: [_template(text) for texts in family for text in texts] for name, family in families.items()}
+    features = sorted(set().union(*(grams for _, grams in sample), *sum(templates.values(), [])))
     numbers = {gram: number for number, gram in enumerate(features)}
+    held_out = _held_out_groups([example for example, _ in sample])
 
-    n_held = len(examples) // 5
-    weights, bias = _descend(_Design(examples[n_held:], numbers), len(features), len(names))
-    if n_held:
-        held = _Design(examples[:n_held], numbers)
-        sharpness, shift = _calibration(held.logits(weights) + bias, held.labels)
-        weights, bias = weights * sharpness, bias * sharpness + shift
-    pairs = {
-        name: list(filter(None, (sorted(numbers[gram] for gram in grams if " " in gram) for grams in texts)))
-        for name, texts in templates.items()
-    }
-    return LicenseModel(names, features, weights, bias, pairs)
+    def design(*sides: bool) -> _Design:
+        return _Design([pair for pair in sample if (pair[0].group in held_out) in sides], numbers, list(families))
 
+    sharpness, shift = 1.0, 0.0
+    if held_out:
+        held = design(True)
+        logits = held.logits(_descend(design(False)))
+        of_terms, of_families = (_calibration(logits[:, part], held.labels[:, part]) for part in (0, slice(1, None)))
+        sharpness, shift = np.transpose([of_terms, *[of_families] * len(families)])
+    weights, bias = np.split(_descend(design(True, False)).astype(float) * sharpness, [len(features)])
+    templates = {name: [sorted(map(numbers.get, grams)) for grams in own if grams] for name, own in templates.items()}
+    return LicenseModel(list(families), features, weights.round(3), bias + shift, templates)
 
-class _Design:
-    """The sparse matrix of examples by features."""
 
-    def __init__(self, examples: list[tuple[set[str], int]], numbers: dict[str, int]):
-        sizes = np.array([len(grams) for grams, _ in examples])
-        self.labels = np.array([label for _, label in examples])
-        self._columns = np.array([numbers[gram] for grams, _ in examples for gram in sorted(grams)])
-        self._starts, self._scale = np.cumsum(sizes) - sizes, sizes[:, None] ** -0.5
-        by_column = np.argsort(self._columns, kind="stable")
-        self._rows = np.repeat(np.arange(len(sizes)), sizes)[by_column]
-        self.used, self._column_starts = np.unique(self._columns[by_column], return_index=True)
+def _template(text: str) -> set[str]:
+    """A text's pairs of words, or its only word."""
+    return {gram for gram in ngrams(text) if " " in gram} or ngrams(text)
 
-    def logits(self, weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(weights[self._columns], self._starts) * self._scale
 
-    def gradient(self, errors: np.ndarray) -> np.ndarray:
-        """For the ``used`` features."""
-        return np.add.reduceat((errors * self._scale)[self._rows], self._column_starts)
+def _held_out_groups(examples: list[Example]) -> set[str]:
+    """An even share of the groups of each kind."""
+    groups = sorted({(one.states, bool(one.families), one.group) for one in examples if one.group})
+    return {group for *_, group in groups[_ONE_HELD_OUT_IN - 1 :: _ONE_HELD_OUT_IN]}
 
 
-def softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
-    return odds / odds.sum(axis=-1, keepdims=True)
+class _Design:
+    """The sparse matrix of examples by features. The classes of length are its last columns."""
+
+    def __init__(self, examples: list[tuple[Example, set[str]]], numbers: dict[str, int], families: list[str]):
+        self.n_columns = len(numbers) + LENGTH_CLASSES
+        self.labels = np.array([[one.states, *(name in one.families for name in families)] for one, _ in examples])
+        columns, values, sizes = [], [], np.array([len(grams) + 1 for _, grams in examples])
+        for example, grams in examples:
+            length = min(len(words_of(example.text)).bit_length(), LENGTH_CLASSES) - 1
+            columns += [*sorted(map(numbers.get, grams)), len(numbers) + length]
+            values += [len(grams) ** -0.5] * len(grams) + [1]
+        self._columns, self._values = np.array(columns), np.array(values, np.float32)
+        self._rows, self._starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+
+    def logits(self, weights: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.add.reduceat(own[self._columns] * self._values, self._starts) for own in weights.T])
+
+    def gradient(self, errors: np.ndarray) -> np.ndarray:
+        sums = [np.bincount(self._columns, own[self._rows] * self._values, self.n_columns) for own in errors.T]
+        return np.column_stack(sums) / len(errors)
 
 
-def _descend(design: _Design, n_features: int, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Minimise the penalised log loss with AdaGrad. The last row is the bias."""
-    weights, squares = np.zeros((n_features + 1, n_classes)), np.full((n_features + 1, n_classes), 1e-8)
-    for _ in range(_STEPS):
-        errors = softmax(design.logits(weights) + weights[-1]) - np.eye(n_classes)[design.labels]
-        gradient = _PENALTY * weights
-        gradient[design.used] += design.gradient(errors) / len(errors)
-        gradient[-1] = errors.mean(axis=0)
-        squares += gradient**2
-        weights -= gradient / np.sqrt(squares)
-    return weights[:-1], weights[-1]
+def _descend(design: _Design) -> np.ndarray:
+    """Minimise the penalised log loss with Adam."""
+    weights, mean, square = np.zeros((3, design.n_columns, design.labels.shape[1]), np.float32)
+    for step in range(1, _STEPS + 1):
+        errors = 0.5 + 0.5 * np.tanh(design.logits(weights) / 2) - design.labels
+        gradient = design.gradient(errors) + _PENALTY * weights
+        mean += 0.1 * (gradient - mean)
+        square += (gradient**2 - square) / min(step, 20)
+        weights -= (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-9)
+    return weights
 
 
-def _calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The factor on all logits and the shift of the first that give the least log loss."""
-    first = np.eye(logits.shape[1])[0]
+def _calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The factor and the shift of all logits that give the least log loss."""
 
-    def loss(choice: tuple[float, np.ndarray]) -> float:
-        return -np.log(softmax(logits * choice[0] + choice[1])[np.arange(len(labels)), labels] + 1e-12).sum()
+    def loss(choice: tuple[float, float]) -> float:
+        return np.logaddexp(0, np.where(labels, -1, 1) * (logits * choice[0] + choice[1])).sum()
 
-    return min(product(np.geomspace(0.5, 3, 12), np.linspace(-3, 3, 13)[:, None] * first), key=loss)
+    return min(product(np.geomspace(0.4, 2.5, 13), np.linspace(-3, 3, 13)), key=loss)

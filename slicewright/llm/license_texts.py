@@ -1,56 +1,64 @@
-"""What licences are called and what their standard notices say, and training paragraphs made of that."""
+"""What public licences are called, and short passages of their texts and standard notices."""
 
-import random
-from itertools import product
 from typing import NamedTuple
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
 
 
 class Family(NamedTuple):
-    """The templates of a family of licences: its usual names, and passages of its public texts."""
+    """The templates of a family of licences: its names, its short tags, and passages that state it."""
 
     names: tuple[str, ...]
+    tags: tuple[str, ...]
     passages: tuple[str, ...]
 
 
-def _gnu(title: str, short: str, versions: tuple[str, ...]) -> Family:
-    return Family(
-        (title, f"GNU {short}", f"{short} license", *(f"{short}-{version}" for version in versions)),
-        (
-            "This program is free software: you can redistribute it and/or modify it under the terms of "
-            f"the {title} as published by the Free Software Foundation.",
-            f"You should have received a copy of the {title} along with this program.",
-        ),
+def _gnu(titles: tuple[str, ...], short: str, versions: tuple[str, ...], *preambles: str) -> Family:
+    notices = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {} as "
+        "published by the Free Software Foundation.",
+        "You should have received a copy of the {} along with this program.",
     )
+    forms = "{0}-{1}", "{0}v{2}", "{0} v{2}"
+    tags = (form.format(short, number, number.removesuffix(".0")) for number in versions for form in forms)
+    passages = (notice.format(title) for title in titles for notice in notices)
+    return Family((*titles, f"GNU {short}", f"{short} license"), (short, *tags), (*passages, *preambles))
 
 
 def _commons(*kinds: tuple[str, str]) -> Family:
     forms = ("CC {1}", "Creative Commons {0}", "creativecommons.org/licenses/{1}")
-    return Family(tuple(form.format(*kind) for kind in kinds for form in forms), ())
+    return Family(tuple(form.format(*kind) for kind in kinds for form in forms), (), ())
 
 
 FAMILIES = {
     "MIT": Family(
-        ("MIT License", "MIT licence", "MIT licensed", "Expat License", "License: MIT", "License-Identifier: MIT"),
+        ("MIT License", "MIT licence", "Expat License"),
+        ("MIT",),
         (
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
             "and associated documentation files, to deal in the Software without restriction.",
+            "Including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+            "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so.",
             "The above copyright notice and this permission notice shall be included in all copies or "
             "substantial portions of the Software.",
         ),
     ),
     "Apache": Family(
-        ("Apache License", "Apache Software License", "Apache-2.0"),
+        ("Apache License", "Apache Software License"),
+        ("Apache-2.0", "Apache 2"),
         (
             "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance "
             "with the License.",
             "Unless required by applicable law or agreed to in writing, software distributed under the "
             "License is distributed on an AS IS BASIS, without warranties or conditions of any kind.",
+            "Each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, "
+            "royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of.",
         ),
     ),
     "BSD": Family(
-        ("BSD License", "BSD licence", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause"),
+        ("BSD License", "BSD licence", "BSD-style license"),
+        ("BSD-2-Clause", "BSD-3-Clause", "3-clause BSD"),
         (
             "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met.",
@@ -59,31 +67,82 @@ FAMILIES = {
         ),
     ),
     "ISC": Family(
-        ("ISC License", "License: ISC", "License-Identifier: ISC"),
+        ("ISC License",),
+        ("ISC",),
         (
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
             "without fee is hereby granted.",
+            "With or without fee is hereby granted, provided that the above copyright notice and this permission "
+            "notice appear in all copies.",
+        ),
+    ),
+    "Zlib": Family(
+        ("zlib License", "zlib/libpng License"),
+        (),
+        (
+            "Permission is granted to anyone to use this software for any purpose, including commercial "
+            "applications, and to alter it and redistribute it freely, subject to the following restrictions.",
+        ),
+    ),
+    "GPL": _gnu(
+        ("GNU General Public License",),
+        "GPL",
+        ("2.0", "3.0"),
+        "By contrast, the GNU General Public License is intended to guarantee your freedom to share and change.",
+    ),
+    "LGPL": _gnu(
+        ("GNU Lesser General Public License", "GNU Library General Public License"),
+        "LGPL",
+        ("2.1", "3.0"),
+        "This license, the Lesser General Public License, applies to some specially designated software packages.",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 "
+        "of the GNU General Public License, supplemented by the additional permissions listed below.",
+    ),
+    "AGPL": _gnu(
+        ("GNU Affero General Public License",),
+        "AGPL",
+        ("3.0",),
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+        "specifically designed to ensure cooperation with the community in the case of network server software.",
+    ),
+    "GFDL": Family(
+        ("GNU Free Documentation License", "GNU FDL"),
+        ("GFDL", "GFDL-1.3"),
+        (
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+            "Documentation License, Version 1.3 or any later version published by the Free Software Foundation.",
+            "The purpose of this License is to make a manual, textbook, or other functional and useful document "
+            "free in the sense of freedom.",
         ),
     ),
-    "GPL": _gnu("GNU General Public License", "GPL", ("2.0", "3.0", "v2", "v3")),
-    "LGPL": _gnu("GNU Lesser General Public License", "LGPL", ("2.1", "3.0", "v3")),
-    "AGPL": _gnu("GNU Affero General Public License", "AGPL", ("3.0", "v3")),
     "MPL": Family(
-        ("Mozilla Public License", "MPL-2.0", "MPL-1.1"),
+        ("Mozilla Public License",),
+        ("MPL-2.0", "MPL-1.1"),
         (
             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy "
             "of the MPL was not distributed with this file, You can obtain one.",
+            "The contents of this file are subject to the Mozilla Public License Version 1.1; you may not use "
+            "this file except in compliance with the License.",
         ),
     ),
     "EPL": Family(
-        ("Eclipse Public License", "EPL-2.0", "EPL-1.0"),
+        ("Eclipse Public License",),
+        ("EPL-2.0", "EPL-1.0"),
         (
             "This program and the accompanying materials are made available under the terms of the Eclipse "
             "Public License which accompanies this distribution.",
         ),
     ),
+    "Artistic": Family(
+        ("Artistic License",),
+        ("Artistic-2.0",),
+        (
+            "The intent of this document is to state the conditions under which a Package may be copied, such "
+            "that the Copyright Holder maintains some semblance of artistic control.",
+        ),
+    ),
     "CC-BY": _commons(("Attribution", "BY")),
-    "CC-BY-SA": _commons(("Attribution-ShareAlike", "BY-SA")),
+    "CC-BY-SA": _commons(("Attribution-ShareAlike", "BY-SA"), ("Attribution-Share Alike", "BY-SA")),
     "CC-BY-ND": _commons(("Attribution-NoDerivatives", "BY-ND")),
     "CC-BY-NC": _commons(
         ("Attribution-NonCommercial", "BY-NC"),
@@ -91,14 +150,20 @@ FAMILIES = {
         ("Attribution-NonCommercial-NoDerivatives", "BY-NC-ND"),
     ),
     "public-domain": Family(
-        ("CC0 1.0", "Creative Commons Zero", "the Unlicense", "Public Domain Dedication"),
+        ("CC0 1.0 Universal", "Creative Commons Zero", "Public Domain Dedication"),
+        ("CC0", "CC0-1.0", "Unlicense"),
         (
             "This is free and unencumbered software released into the public domain.",
             "This work is in the public domain.",
+            "This file is in the public domain.",
             "This work has been dedicated to the public domain by its author.",
+            "To the extent possible under law, the author has waived all copyright and related or neighboring rights.",
+            "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and "
+            "surrenders all of Affirmer's Copyright and Related Rights.",
         ),
     ),
-    "proprietary": Family(
+    PROPRIETARY: Family(
+        (),
         (),
         (
             "All rights reserved.",
@@ -110,57 +175,46 @@ FAMILIES = {
     ),
 }
 
-# Sentences that name a licence, what may stand before and after them, and licences of no family here.
-_FRAMES = (
-    "{}",
-    "Licensed under {}.",
-    "Licensed under the {}.",
-    "Released under the {}.",
-    "This work is licensed under the {}.",
-    "This project is distributed under the terms of the {}.",
-    "Text is available under a {}; additional terms may apply.",
-    "Use of this source code is governed by the {}.",
-    "SPDX-License-Identifier: {}",
-)
-_VERSIONS = ("", "", " 4.0", " 3.0", ", version 3", ", Version 2.0", " 4.0 International", " or later")
-_BEFORE = ("", "", "", "Copyright (c) 2020 The Authors. ", "Copyright 2011 Example Ltd. ")
-_AFTER = ("", "", "", " See the LICENSE file for details.", " Contact us for more information.")
-_OTHER_LICENCES = (
-    "Artistic License",
+# The names of public licences of no family above.
+OTHER_LICENCES = (
+    "Academic Free License",
     "Boost Software License",
+    "Business Source License",
+    "Common Development and Distribution License",
+    "Common Public License",
+    "Educational Community License",
+    "European Union Public Licence",
+    "GNU All-Permissive License",
+    "LaTeX Project Public License",
+    "Nethack General Public License",
+    "Open Data Commons Attribution License",
     "Open Government Licence",
-    "Microsoft Public License",
-    "GNU Free Documentation License",
-    "end user license agreement",
-    "same license",
-)
-# Made-up sentences that use the words of licences without granting or reserving anything.
-_NEAR_MISSES = (
-    "She renewed her driving license at the public office.",
-    "He studied at MIT and later worked for a software foundation.",
-    "The Apache server writes its log file to this folder.",
-    "All seats were reserved, and the rights of passengers were explained.",
-    "The general public may use the library free of charge.",
-    "Please cc me by Friday, and attach a copy of the form.",
-    "The GNU compiler was released in a new version.",
-    "Register a domain before the site is made public.",
-    "The House of Commons praised the creative work of the authors.",
-    "Mozilla and Eclipse both run on BSD.",
+    "Open Publication License",
+    "Python Software Foundation License",
+    "Server Side Public License",
+    "SIL Open Font License",
 )
 
-
-def training_paragraphs(seed: int = 0) -> list[tuple[str, str]]:
-    """About 2,500 pairs of paragraph and family, among them ``UNKNOWN``."""
-    draw = random.Random(seed)
-    pairs = []
-    for label, (names, passages) in {**FAMILIES, UNKNOWN: Family(_OTHER_LICENCES * 2, _NEAR_MISSES)}.items():
-        texts = [frame.format(name + draw.choice(_VERSIONS)) for name, frame in product(names, _FRAMES)]
-        for words in (passage.split() for passage in passages * 10):
-            slack = len(words) // 6
-            texts.append(" ".join(words[draw.randint(0, slack) : len(words) - draw.randint(0, slack)]))
-        # A reservation of rights often stands before a grant, and doesn't change it.
-        before = _BEFORE if label == UNKNOWN else (*_BEFORE, "Copyright 2020. All rights reserved. ")
-        pairs += [(draw.choice(before) + text + draw.choice(_AFTER), label) for text in texts]
-    words = sorted({word for text, _ in pairs for word in text.lower().split() if word.isalpha()})
-    scattered = [" xx ".join(draw.sample(words, draw.randint(2, 8))) for _ in range(300)]
-    return pairs + [(text, UNKNOWN) for text in [*words, *words, *scattered]]
+# Passages of public licences that many families share.
+COMMON_CLAUSES = (
+    "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is "
+    "not allowed.",
+    "The software is provided as is, without warranty of any kind, express or implied, including but not limited "
+    "to the warranties of merchantability, fitness for a particular purpose and noninfringement.",
+    "In no event shall the authors or copyright holders be liable for any claim, damages or other liability.",
+    "This program is distributed in the hope that it will be useful, but without any warranty.",
+    "Either version 2 of the License, or (at your option) any later version.",
+    "If not, write to the Free Software Foundation.",
+    "You may not copy, modify, sublicense, or distribute the Program except as expressly provided under this License.",
+    "You may obtain a copy of the License at the address below.",
+    "Subject to the terms and conditions of this License.",
+)
+# Passages of public licences that only refer to another, with that one's family.
+CROSS_REFERENCES = {
+    "Most GNU software, including some libraries, is covered by the ordinary GNU General Public License.": "GPL",
+    "You may opt to apply the terms of the ordinary GNU General Public License instead of this License.": "GPL",
+    "It complements the GNU General Public License, which is a copyleft license designed for free software.": "GPL",
+    "If this is what you want to do, use the GNU Lesser General Public License instead of this License.": "LGPL",
+    "You have permission to link or combine any covered work with a work licensed under version 3 of the GNU "
+    "Affero General Public License into a single combined work.": "AGPL",
+}

@@ -1,8 +1,8 @@
 """Licence scans with built-in Spark functions only.
 
 Every paragraph's word n-grams are joined with the features of a logistic regression, whose size is
-bounded by its training sample. A paragraph gets its likeliest family, which may be ``unknown``. A
-family is confirmed if the paragraph also holds most of one of its templates.
+bounded by its training sample. A paragraph gets every family that is likelier than not, or else
+``unknown``. A family is confirmed if the paragraph also holds most of one of its templates.
 """
 
 import json
@@ -10,8 +10,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicewright.llm.license_model import WORD, LicenseModel, standard_model
-from slicewright.llm.license_texts import UNKNOWN
+from slicewright.llm.license_model import LENGTH_CLASSES, WORD, LicenseModel, standard_model
+from slicewright.llm.license_texts import PROPRIETARY, UNKNOWN
 from slicewright.llm.rows import KEY, key_columns, keyed
 
 # A paragraph ends at a blank line, or at a line end after a sentence. Wrapped lines stay together.
@@ -21,22 +21,25 @@ MIN_TEMPLATE_SHARE = 0.8
 
 
 def classify_paragraphs(docs: DataFrame, model: LicenseModel | None = None) -> DataFrame:
-    """``KEY``, ``paragraph`` (from 0), ``family``, ``probability``, ``template_share`` and ``confirmed``.
+    """A row per paragraph and family: ``KEY``, ``paragraph`` (from 0), ``family``, ``probability``, and its check.
 
+    ``template_share`` is the greatest share of a template's word pairs that the paragraph has, ``n_matched``
+    the most pairs that it has of a template that confirms it, and ``confirmed`` whether there is one.
     Paragraphs without any feature are left out, as they are ``unknown``. Repeated rows count once.
-    ``template_share`` is the greatest share of a template's word pairs that the paragraph has.
     """
     model, spark = model or standard_model(), docs.sparkSession
     features = _constants(
         spark,
         "feature int, gram string, weights array<double>",
-        zip(range(len(model.features)), model.features, model.weights.round(3).tolist()),
+        zip(range(len(model.features)), model.features, model.weights.tolist()),
     )
-    paragraph = [*KEY, "paragraph"]
+    paragraph = [*KEY, "paragraph", "length"]
     words = F.split("gram", " ")
     hashed = features.select("feature", F.xxhash64(F.get(words, 0), F.get(words, 1)).alias("hash"))
-    sums = [F.sum(F.col("weights")[n]) for n in range(len(model.families))]
-    logits = F.array(*(total / F.sqrt(F.count("*")) + float(bias) for total, bias in zip(sums, model.bias)))
+    sums = [F.sum(F.col("weights")[n]) for n in range(model.weights.shape[1])]
+    bias = F.lit(model.bias.tolist())[F.col("length")]
+    logits = F.zip_with("sums", bias, lambda total, own: total / F.sqrt(F.size("features")) + own)
+    states, spoken_of = F.col("chances")[0], F.slice("chances", 2, len(model.families))
     scored = (
         _hashed_ngrams(docs)
         .join(F.broadcast(hashed), "hash")
@@ -44,66 +47,79 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel | None = None) -> D
         .agg(F.explode(F.sort_array(F.collect_set("feature"))).alias("feature"))
         .join(F.broadcast(features.drop("gram")), "feature")
         .groupBy(paragraph)
-        .agg(logits.alias("logits"), F.collect_list("feature").alias("features"))
-        .withColumn("top", F.array_max("logits"))
+        .agg(F.array(*sums).alias("sums"), F.collect_list("feature").alias("features"))
+        .withColumn("chances", F.transform(logits, lambda logit: 1 / (1 + F.exp(-logit))))
+        .withColumn("probability", F.transform(spoken_of, lambda chance: states * chance))
+        .withColumn("family", F.lit(model.families))
     )
-    odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top")))
-    family = F.element_at(F.lit(model.families), F.array_position("logits", F.col("top")).cast("int"))
-    predicted = scored.select(*paragraph, "features", family.alias("family"), (1 / odds).alias("probability"))
+    likely = F.filter(F.arrays_zip("family", "probability"), lambda own: own["probability"] >= MIN_PROBABILITY)
+    of_none = 1 - states + F.aggregate(spoken_of, states, lambda chance, own: chance * (1 - own))
+    unknown = F.array(F.struct(F.lit(UNKNOWN).alias("family"), of_none.alias("probability")))
+    verdicts = F.when(F.array_max("probability") >= MIN_PROBABILITY, likely).otherwise(unknown)
 
-    def share(template: Column) -> Column:
-        return F.size(F.array_intersect(template, "features")) / F.size(template)
+    def compared(template: Column) -> Column:
+        n_shared = F.size(F.array_intersect(template, "features"))
+        return F.struct((n_shared / F.size(template)).alias("share"), n_shared.alias("n"))
 
     templates = _constants(spark, "family string, templates array<array<int>>", model.templates.items())
-    best_share = F.coalesce(F.array_max(F.transform("templates", share)), F.lit(0.0))
-    confirmed = (F.col("probability") >= MIN_PROBABILITY) & (F.col("template_share") >= MIN_TEMPLATE_SHARE)
+    n_matched = F.array_max(F.filter("compared", lambda own: own["share"] >= MIN_TEMPLATE_SHARE)["n"])
+    check = {"template_share": F.zeroifnull(F.array_max("compared.share")), "n_matched": F.zeroifnull(n_matched)}
     return (
-        predicted.join(F.broadcast(templates), "family", "left")
-        .select(*paragraph, "family", "probability", best_share.alias("template_share"))
-        .withColumn("confirmed", confirmed)
+        scored.select(*KEY, "paragraph", "features", F.inline(verdicts))
+        .join(F.broadcast(templates), "family", "left")
+        .withColumn("compared", F.transform("templates", compared))
+        .withColumns(check)
+        .select(*KEY, "paragraph", "family", "probability", *check, (F.col("n_matched") > 0).alias("confirmed"))
     )
 
 
 def scan(docs: DataFrame, model: LicenseModel | None = None) -> DataFrame:
-    """One row per document: ``doc_id``, its likeliest confirmed ``license``, and all ``licenses``.
+    """One row per document: ``doc_id``, its main ``license``, and all confirmed ``licenses``.
 
-    ``probability``, ``template_share`` and ``paragraph`` are those of the likeliest finding, the first
-    of equals. A document without a finding, such as a null or empty one, is ``unknown`` with nulls
-    there. ``n_unconfirmed`` counts the paragraphs that only the classifier took for a licence.
+    The main one has the most matched word pairs over all paragraphs, and the earliest of equals. A reservation
+    of rights counts only where nothing is granted. ``probability``, ``template_share`` and ``paragraph`` are
+    those of its likeliest paragraph. A document without a finding, such as a null or empty one, is ``unknown``
+    with nulls there. ``n_unconfirmed`` counts what only the classifier took for a licence.
     """
-    confirmed = F.col("confirmed")
-    finding = F.struct("probability", -F.col("paragraph"), "paragraph", "family", "template_share")
-    findings = (
+    confirmed, stated = F.col("confirmed"), F.col("stated")
+    finding = F.struct("probability", -F.col("paragraph"), "paragraph", "template_share")
+    families = (
         classify_paragraphs(docs, model)
         .where(F.col("family") != UNKNOWN)
-        .groupBy(KEY)
+        .groupBy(*KEY, "family")
         .agg(
+            F.sum("n_matched").alias("n_matched"),
+            F.max(F.when(confirmed, -F.col("paragraph"))).alias("earliness"),
             F.max(F.when(confirmed, finding)).alias("best"),
-            F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("licenses"),
             F.count_if(~confirmed).alias("n_unconfirmed"),
         )
-        .select(F.struct(*KEY).alias("key"), "best", "licenses", "n_unconfirmed")
     )
+    ranked = F.struct(F.col("family") != PROPRIETARY, "n_matched", "earliness", "best", "family")
+    findings = families.groupBy(F.struct(*KEY).alias("key")).agg(
+        F.sort_array(F.collect_list(F.when(F.isnotnull("best"), ranked)), asc=False).alias("stated"),
+        F.sum("n_unconfirmed").alias("n_unconfirmed"),
+    )
+    main = F.get(stated, 0)
+    counting = F.when(F.size(stated) > 1, F.array_remove(stated["family"], PROPRIETARY)).otherwise(stated["family"])
     rows = docs.select(F.struct(*key_columns()).alias("key"))
     return rows.join(findings, "key", "left").select(
         "key.doc_id",
-        F.coalesce("best.family", F.lit(UNKNOWN)).alias("license"),
-        F.coalesce("licenses", F.array()).alias("licenses"),
-        "best.probability",
-        "best.template_share",
-        "best.paragraph",
+        F.coalesce(main["family"], F.lit(UNKNOWN)).alias("license"),
+        F.coalesce(F.sort_array(counting), F.array()).alias("licenses"),
+        *(main["best"][name].alias(name) for name in ("probability", "template_share", "paragraph")),
         F.zeroifnull("n_unconfirmed").alias("n_unconfirmed"),
     )
 
 
 def _hashed_ngrams(docs: DataFrame) -> DataFrame:
-    """Rows of ``KEY``, ``paragraph`` and the ``hash`` of each word and of each pair of words."""
+    """Rows of ``KEY``, ``paragraph``, its class of ``length``, and the ``hash`` of each word and pair of words."""
     paragraphs = keyed(docs).select(*KEY, F.posexplode(F.split("text", PARAGRAPH_END)).alias("paragraph", "text"))
     words = paragraphs.withColumn("word", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
     shifted = words.withColumn("next", F.slice("word", 2, F.size("word")))
-    pairs = shifted.select(*KEY, "paragraph", F.inline(F.arrays_zip("word", "next")))
+    shifted = shifted.withColumn("length", F.least(F.length(F.bin(F.size("word"))), F.lit(LENGTH_CLASSES)) - 1)
+    pairs = shifted.select(*KEY, "paragraph", "length", F.inline(F.arrays_zip("word", "next")))
     hashes = F.explode(F.array(F.xxhash64("word"), F.xxhash64("word", "next")))
-    return pairs.select(*KEY, "paragraph", hashes.alias("hash"))
+    return pairs.select(*KEY, "paragraph", "length", hashes.alias("hash"))
 
 
 def _constants(spark: SparkSession, fields: str, rows) -> DataFrame:

@@ -1,10 +1,13 @@
 """Licence statements in wordings that the model wasn't trained on."""
 
+import re
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from slicewright.llm import license_model, licenses, queries
-from slicewright.llm.license_texts import UNKNOWN, training_paragraphs
+from slicewright.llm.license_texts import FAMILIES, UNKNOWN
 from tests.compare import assert_rows
 from tests.llm.corpus import awkward_rows, documents, prose, stored_rows
 
@@ -25,7 +28,26 @@ STATEMENTS = {
     "You need a fishing license, says the general manager.": UNKNOWN,
     "Apache helicopters were shown to the public.": UNKNOWN,
     "Licensed under the Imaginary Sharing License.": UNKNOWN,
+    "This code is released under GPLv3.": "GPL",
+    "This project is not licensed under the MIT License.": UNKNOWN,
+    "A friend of mine keeps telling me how short the MIT License is.": UNKNOWN,
+}
+# Made-up wordings, of which none is trained on, and whether they grant the licence.
+WORDINGS = {
+    "Everything here comes under the {}.": True,
+    "The firmware is offered under the terms of the {}.": True,
+    "Feel free to reuse these slides, they are licensed under {}.": True,
+    "Source and binaries: {}": True,
+    "The authors have released their dataset under the {} for everyone.": True,
+    "Our logo is not distributed under the {}.": False,
+    "The manual was never licensed under {}.": False,
+    "Lawyers still disagree on how the {} treats plugins.": False,
+    "Chapter four explains why the {} became so common.": False,
+    "Is the {} any good for a game?": False,
 }
+# Public licence texts that many systems carry, by the beginnings of their names.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+SYSTEM_FAMILIES = {name: name for name in "Apache Artistic BSD GFDL GPL LGPL MPL".split()} | {"CC0": "public-domain"}
 IN_SAMPLE_TABLES = {
     "Apache License": "Apache",
     "CC BY-NC": "CC-BY-NC",
@@ -35,12 +57,20 @@ IN_SAMPLE_TABLES = {
 }
 
 
-def predict(paragraph: str) -> tuple[str, float]:
-    model = license_model.standard_model()
-    grams = license_model.ngrams(paragraph)
-    rows = model.weights[[gram in grams for gram in model.features]]
-    chances = license_model.softmax(model.bias + rows.sum(axis=0) / max(len(rows), 1) ** 0.5)
-    return model.families[chances.argmax()], chances.max()
+def predict(paragraph: str) -> list[tuple]:
+    """``family, probability, template_share, n_matched, confirmed`` for each verdict on a paragraph."""
+    model, grams = license_model.standard_model(), license_model.ngrams(paragraph)
+    if not (known := {n for n, gram in enumerate(model.features) if gram in grams}):
+        return []
+    length = min(int(np.log2(len(license_model.words_of(paragraph)))), len(model.bias) - 1)
+    chances = 1 / (1 + np.exp(-model.bias[length] - model.weights[sorted(known)].sum(axis=0) / len(known) ** 0.5))
+    verdicts = []
+    for family, chance in zip(model.families, (chances[0] * chances[1:]).tolist()):
+        if chance >= 0.5:
+            shared = [(n := len(known.intersection(own)), n / len(own)) for own in model.templates[family]]
+            n_matched = max((n for n, share in shared if share >= 0.8), default=0)
+            verdicts.append((family, chance, max(share for _, share in shared), n_matched, n_matched > 0))
+    return verdicts or [(UNKNOWN, float(1 - chances[0] * (1 - np.prod(1 - chances[1:]))), 0.0, 0, False)]
 
 
 def test_statements_inside_documents(spark):
@@ -52,17 +82,36 @@ def test_statements_inside_documents(spark):
     assert set(result["paragraph"].to_pylist()) == {None, 1}
 
 
-def test_spark_computes_the_model(spark):
-    texts = list(STATEMENTS)
-    for row in licenses.classify_paragraphs(documents(spark, list(enumerate(texts)))).collect():
-        assert (row.family, pytest.approx(row.probability, abs=0.01)) == predict(texts[row.doc_id])
+def test_spark_computes_every_column_of_the_model(spark):
+    texts = [*STATEMENTS, "MIT OR Apache-2.0", "zzz", *(text for own in FAMILIES.values() for text in own.passages)]
+    found = licenses.classify_paragraphs(documents(spark, [(1, "\n\n".join(texts))])).drop("text_key")
+    assert_rows(found, [(1, n, *verdict) for n, text in enumerate(texts) for verdict in predict(text)])
+    assert [(verdict[0], verdict[-1]) for verdict in predict("MIT OR Apache-2.0")] == [("MIT", True), ("Apache", True)]
+
+
+def test_other_wordings_and_other_licences_are_told_without_overconfidence():
+    names = [(name, family) for family, own in FAMILIES.items() for name in own.names]
+    names += [(name, UNKNOWN) for name in ("Sleepycat License", "Vim License", "Q Public License", "Fair License")]
+    outcomes = [
+        (chance, found == (family if grants else UNKNOWN))
+        for wording, grants in WORDINGS.items()
+        for name, family in names
+        for found, chance, *_ in predict(wording.format(name))
+    ]
+    assert np.mean(outcomes, axis=0)[1] > 0.9
+    for least in 0.5, 0.7, 0.9:
+        confidence, accuracy = np.mean([outcome for outcome in outcomes if outcome[0] >= least], axis=0)
+        assert confidence <= accuracy + 0.02
 
 
-def test_accuracy_and_calibration_on_other_paragraphs():
-    outcomes = [(*predict(text), family) for text, family in training_paragraphs(seed=1)]
-    accuracy = np.mean([found == family for found, _, family in outcomes])
-    assert accuracy > 0.97
-    assert np.mean([chance for _, chance, _ in outcomes]) == pytest.approx(accuracy, abs=0.02)
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system has no licence texts")
+def test_whole_public_licences(spark):
+    paths = [path for path in SYSTEM_TEXTS.iterdir() if re.match(r"\w+", path.name)[0] in SYSTEM_FAMILIES]
+    found = licenses.scan(documents(spark, [(n, path.read_text()) for n, path in enumerate(paths)])).collect()
+    assert {paths[row.doc_id].name: row.license for row in found} == {
+        path.name: SYSTEM_FAMILIES[re.match(r"\w+", path.name)[0]] for path in paths
+    }
+    assert not any("proprietary" in row.licenses for row in found)
 
 
 def test_the_query_finds_every_statement_without_python(spark, sample_tables):
