@@ -1,19 +1,18 @@
-"""Exact nearest neighbours of sparse vectors, from a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact nearest neighbours of sparse unit vectors, from a block-max inverted index (Ding and Suel, 2011)."""
 
-from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from slicewright.llm.arrays import as_binary, changes, offsets_of, owners, ranges
+from slicewright.llm.arrays import offsets_of, owners, ranges
 
-_BOUNDS_AT_ONCE = 1 << 21
-# More than the rounding error of a bound, so that rounding never skips a block.
-_SLACK = 1e-9
+_QUERIES_AT_ONCE = 1024
+# Cosines are ranked as whole multiples of this, above their row's number, so that rounding decides no tie.
+_STEP, _ROW_BITS = 2.0**-30, 32
 
 
 class Sparse(NamedTuple):
-    """Vectors with positive weights, end to end, each in order of its terms."""
+    """Vectors with positive weights, end to end."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -24,71 +23,80 @@ class Sparse(NamedTuple):
         return len(self.offsets) - 1
 
     def take(self, rows: np.ndarray) -> Self:
-        sizes = np.diff(self.offsets)[rows]
+        sizes = self.offsets[rows + 1] - self.offsets[rows]
         picked = ranges(self.offsets[rows], sizes)
         return Sparse(self.terms[picked], self.weights[picked], offsets_of(sizes))
 
-    def distinct(self) -> tuple[Self, np.ndarray]:
-        """The distinct vectors, and which of them each row is."""
-        cells = as_binary(np.column_stack([self.terms, self.weights]).ravel(), 2 * self.offsets)
-        ids = cells.dictionary_encode().indices.to_numpy()
-        return self.take(np.unique(ids, return_index=True)[1]), ids
+    def where(self, kept: np.ndarray) -> Self:
+        places = np.flatnonzero(kept)
+        return Sparse(self.terms[places], self.weights[places], np.searchsorted(places, self.offsets))
 
 
 class BlockMaxIndex:
     """Posting lists cut into blocks of rows, each block with its greatest weight.
 
-    The greatest weights bound what a query can score in a block. Blocks are scored in order of that
-    bound, until it falls below the k-th best score. It pays to put similar rows next to each other.
+    The greatest weights bound what a query can score in a block. Blocks are scored in order of that bound,
+    until it falls below the k-th best score. It pays to put similar rows next to each other. The ``n_long``
+    longest lists are stored with a place for every row, so that a block of them is one matrix product.
     """
 
-    def __init__(self, rows: Sparse, n_terms: int, block_rows: int = 64):
-        self._block_rows, self._n_blocks = block_rows, max(-(-rows.n_rows // block_rows), 1)
-        blocks, slots = np.divmod(owners(rows.offsets), block_rows)
-        cells = rows.terms * self._n_blocks + blocks
+    def __init__(self, rows: Sparse, n_terms: int, block_rows: int = 256, n_long: int = 768):
+        self._block_rows, n_blocks = block_rows, max(-(-rows.n_rows // block_rows), 1)
+        self._n_long = min(n_long, n_terms)
+        # Terms are numbered anew, from the longest list to the shortest.
+        self._numbers = np.argsort(np.argsort(-np.bincount(rows.terms, minlength=n_terms), kind="stable"))
+        (blocks, slots), terms = np.divmod(owners(rows.offsets), block_rows), self._numbers[rows.terms]
+        self._maxima = np.zeros((n_blocks, n_terms), np.float32)
+        np.maximum.at(self._maxima, (blocks, terms), np.nextafter(rows.weights.astype(np.float32), np.float32(2)))
+
+        is_long = terms < self._n_long
+        self._long = np.zeros((n_blocks, self._n_long, block_rows))
+        self._long[blocks[is_long], terms[is_long], slots[is_long]] = rows.weights[is_long]
+        cells = (blocks * n_terms + terms)[~is_long]
         order = np.argsort(cells, kind="stable")
-        self._slots, self._weights = slots[order], rows.weights[order]
-        self._starts = offsets_of(np.bincount(cells, minlength=n_terms * self._n_blocks))
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima, (rows.terms, blocks), rows.weights)
+        self._slots, self._weights = slots[~is_long][order].astype(np.int32), rows.weights[~is_long][order]
+        self._starts = offsets_of(np.bincount(cells, minlength=n_blocks * n_terms)).astype(np.int32)
         self.blocks_scored = 0
 
     def nearest(self, queries: Sparse, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, the ``k`` rows with the greatest dot products, and these. Ties go to earlier rows.
+        """Per query, the ``k`` rows with the greatest cosines, and these. Ties go to earlier rows.
 
-        Where fewer rows share a term with the query, the rest is row -1 with product 0.
+        Where fewer rows share a term with the query, the rest is row -1 with cosine 0.
         """
-        rows, scores = np.full((queries.n_rows, k), -1), np.zeros((queries.n_rows, k))
-        asked = np.flatnonzero(np.diff(queries.offsets))
-        portions = queries.offsets[asked] * max(self._n_blocks, self._block_rows) // _BOUNDS_AT_ONCE
-        for first, beyond in pairwise([*np.flatnonzero(changes(portions)), len(asked)]):
-            some = asked[first:beyond]
-            rows[some], scores[some] = self._search(queries.take(some), k)
-        return rows, scores
-
-    def _search(self, queries: Sparse, k: int) -> tuple[np.ndarray, np.ndarray]:
-        rows, scores = np.full((queries.n_rows, k), -1), np.zeros((queries.n_rows, k))
-        bounds = np.add.reduceat(self._maxima[queries.terms] * queries.weights[:, None], queries.offsets[:-1])
-        active = np.arange(queries.n_rows)
-        for blocks in np.argsort(-bounds).T:
-            bound = bounds[active, blocks[active]]
-            active = active[(bound > 0) & (bound + _SLACK >= scores[active, -1])]
-            if not len(active):
-                break
-            members = blocks[active, None] * self._block_rows + np.arange(self._block_rows)
-            candidates = np.hstack([rows[active], members])
-            products = np.hstack([scores[active], self._scores(queries.take(active), blocks[active])])
-            best = np.lexsort([candidates, -products])[:, :k]
-            rows[active], scores[active] = (np.take_along_axis(x, best, 1) for x in (candidates, products))
-        return rows, scores
-
-    def _scores(self, queries: Sparse, blocks: np.ndarray) -> np.ndarray:
-        """The dot products of each query with the rows of one block."""
-        self.blocks_scored += queries.n_rows
-        asking = owners(queries.offsets)
-        cells = queries.terms * self._n_blocks + blocks[asking]
-        sizes = self._starts[cells + 1] - self._starts[cells]
-        postings = ranges(self._starts[cells], sizes)
-        places = np.repeat(asking * self._block_rows, sizes) + self._slots[postings]
+        queries = queries._replace(terms=self._numbers[queries.terms])
+        portions = np.array_split(np.arange(queries.n_rows), queries.n_rows // _QUERIES_AT_ONCE + 1)
+        best = np.vstack([self._search(queries.take(some), k) for some in portions])
+        steps, rows = np.divmod(best, 1 << _ROW_BITS)
+        return np.where(steps < 0, rows, -1), -steps * _STEP
+
+    def _search(self, queries: Sparse, k: int) -> np.ndarray:
+        """The ``k`` least keys of each query. A key is the negative cosine in steps, then the row."""
+        is_long, everyone = queries.terms < self._n_long, np.arange(queries.n_rows)
+        long, short = np.zeros((queries.n_rows, self._n_long)), queries.where(~is_long)
+        long[owners(queries.offsets)[is_long], queries.terms[is_long]] = queries.weights[is_long]
+        bounds, asking = self._maxima[:, : self._n_long] @ long.T, owners(short.offsets)
+        for bound, maxima in zip(bounds, self._maxima):
+            bound += np.bincount(asking, short.weights * maxima[short.terms], queries.n_rows)
+
+        best = np.zeros((queries.n_rows, k), np.int64)
+        for blocks in np.argsort(-bounds, axis=0):
+            bound = bounds[blocks, everyone]
+            may_improve = (bound > 0) & (bound / _STEP + 1 >= -(best[:, -1] >> _ROW_BITS))
+            for block in np.unique(blocks[may_improve]):
+                some = np.flatnonzero(may_improve & (blocks == block))
+                cosines = long[some] @ self._long[block] + self._short_products(short.take(some), block)
+                keys = np.rint(cosines / -_STEP).astype(np.int64) << _ROW_BITS
+                keys += block * self._block_rows + np.arange(self._block_rows)
+                best[some] = np.sort(np.hstack([best[some], keys]))[:, :k]
+                self.blocks_scored += len(some)
+        return best
+
+    def _short_products(self, queries: Sparse, block: int) -> np.ndarray:
+        """What the short lists add to each query's product with each row of a block."""
+        starts = self._starts[block * len(self._numbers) :]
+        queries = queries.where(self._maxima[block][queries.terms] > 0)
+        sizes = starts[queries.terms + 1] - starts[queries.terms]
+        postings = ranges(starts[queries.terms], sizes)
+        places = np.repeat(owners(queries.offsets) * self._block_rows, sizes) + self._slots[postings]
         products = np.repeat(queries.weights, sizes) * self._weights[postings]
         return np.bincount(places, products, queries.n_rows * self._block_rows).reshape(queries.n_rows, -1)

@@ -47,9 +47,10 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document for toxicity, with a quarter of the labels held out to measure the model."""
-    scores = toxicity.score(read_table(spark, tables, "documents"), toxicity_model(spark, tables))
+    docs, labels = (read_table(spark, tables, name) for name in ("documents", "labels"))
+    scores = toxicity.score(docs, toxicity.fit(docs, labels.where(~_held_out())))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
-    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted, "terms", "evidence")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted, "evidence")
 
 
 def license_findings(spark: SparkSession, tables: str) -> DataFrame:
@@ -149,16 +150,10 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The columns of ``packing_plan`` and every piece's ``ids``, which ``packing.assemble`` joins by sequence."""
     pieces = packing.cut_pieces(docs, tokenizer_path(TOKENIZER), CONTEXT_TOKENS, END_ID)
-    # Packing stores and shuffles its rows twice, so the ids wait in a table and rejoin by their digest.
-    pieces = materialize(pieces.withColumns({"ids_crc32": F.crc32("ids"), "digest": F.unhex(F.sha2("ids", 256))}))
-    ids = pieces.select("digest", "ids").repartition("digest").dropDuplicates(["digest"])
-    return packing.pack(pieces.drop("ids"), CONTEXT_TOKENS).join(ids.hint("merge"), "digest").drop("digest")
-
-
-def toxicity_model(spark: SparkSession, tables: str, evidence: bool = True) -> toxicity.Model:
-    """The model that the labels outside the held-out quarter give."""
-    labels = read_table(spark, tables, "labels").where(~_held_out())
-    return toxicity.fit(read_table(spark, tables, "documents"), labels, evidence=evidence)
+    # Packing stores and shuffles its rows twice, so the ids wait in a table and rejoin by their row's number.
+    pieces = materialize(pieces.withColumns({"ids_crc32": F.crc32("ids"), "row_no": F.monotonically_increasing_id()}))
+    ids = pieces.select("row_no", "ids").hint("merge")
+    return packing.pack(pieces.drop("ids"), CONTEXT_TOKENS).join(ids, "row_no").drop("row_no")
 
 
 def _held_out() -> Column:

@@ -1,79 +1,81 @@
-"""Texts as TF-IDF vectors over a vocabulary of words and word beginnings."""
+"""Texts as passages, and passages as TF-IDF vectors over all their words and word beginnings."""
 
-from collections.abc import Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from slicewright.llm.arrays import changes, offsets_of, owners
+from slicewright.llm.arrays import changes, flat_bytes, mixed, offsets_of, owners
 from slicewright.llm.block_max import Sparse
-from slicewright.llm.words import Words, folded_words
+from slicewright.llm.words import folded_words
 
-# The beginnings of a word are terms too, written "idio-", so that its inflections count alike.
+# The first so many characters of a word are terms too, so that its inflections count alike.
 STEM_LENGTHS = (3, 5, 7)
-# The first term of every vocabulary. It counts the words that have no other term.
-OTHER = "<other>"
-# The logarithm flattens counts so much that a book with a few stray terms would look like a rant.
-PIVOT_COUNT = 2000
-# The pivot also fades a rant inside a book, so longer texts are read in windows of so many words too.
-WINDOW_WORDS = 1000
+PASSAGE_WORDS = 400
 
 
-def spellings(words: Words) -> Iterator[pa.Array]:
-    """For each kind of term, that of every distinct word, in lower case."""
-    lower = pc.utf8_lower(words.vocabulary.view(pa.large_string())).cast(pa.string())
-    yield lower
-    for length in STEM_LENGTHS:
-        yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(lower, 0, length), "-", "")
+class Passages(NamedTuple):
+    """Every text cut into the fewest equally long passages of at most ``PASSAGE_WORDS``.
 
+    ``counts`` says how often each passage has each term, which is a place among the sorted 64-bit ``hashes``.
+    ``edges`` say which passages belong to which text, and ``first_words`` where in it they begin.
+    """
 
-def counted(texts: np.ndarray, terms: np.ndarray, n_texts: int) -> Sparse:
-    """How often each text has each term, from pairs of them."""
-    pairs = np.sort(texts << 32 | terms)
-    firsts = np.flatnonzero(changes(pairs))
-    offsets = offsets_of(np.bincount(pairs[firsts] >> 32, minlength=n_texts))
-    return Sparse(pairs[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(pairs)), offsets)
-
-
-def term_counts(texts: pa.Array, vocabulary: list[str]) -> Sparse:
-    """How often each text has each term of ``vocabulary``, which begins with ``OTHER``."""
-    words = folded_words(texts)
-    places, terms = _occurrences(words, vocabulary)
-    return counted(owners(words.offsets)[places], terms, len(texts))
-
-
-def passage_counts(texts: pa.Array, vocabulary: list[str]) -> tuple[Sparse, np.ndarray]:
-    """The term counts of passages, and the offsets that say which passages belong to which text.
-
-    A text's first passage is all of it. Over ``WINDOW_WORDS``, windows follow that cover it and overlap by half.
+    hashes: np.ndarray
+    counts: Sparse
+    edges: np.ndarray
+    first_words: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, most_words: int = PASSAGE_WORDS) -> Self:
+        words = folded_words(texts)
+        n_words = np.diff(words.offsets)
+        n_passages = -(-n_words // most_words)
+        edges = offsets_of(n_passages)
+        text = owners(edges)
+        first_words = (np.arange(len(text)) - edges[text]) * n_words[text] // n_passages[text]
+        passage = owners(np.append(words.offsets[text] + first_words, len(words.ids))) << 32
+
+        hashes, exists = term_hashes(words.vocabulary)
+        table = np.full(exists.shape, -1, np.int32)
+        hashes, table[exists] = np.unique(hashes[exists], return_inverse=True)
+        pairs = (passage | terms[words.ids] for terms in table)
+        pairs = np.sort(np.concatenate([some[some >= 0] for some in pairs]))
+        firsts = np.flatnonzero(changes(pairs))
+        offsets = np.searchsorted(pairs[firsts], np.arange(len(text) + 1) << 32)
+        counts = Sparse(pairs[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(pairs)), offsets)
+        return cls(hashes, counts, edges, first_words)
+
+
+def term_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row for the words in lower case and one for each length of stem: their hashes, and which exist."""
+    data, offsets = flat_bytes(pc.utf8_lower(words.view(pa.large_string())))
+    starts, ends = offsets[:-1], offsets[1:]
+    # A hash is a sum over bytes and their places, so that of any beginning is a difference of running sums.
+    places = np.arange(len(data)) - np.repeat(starts, ends - starts)
+    sums = offsets_of(mixed(((places + 1 << 8) + data).view(np.uint64)).view(np.int64))
+    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    firsts = np.searchsorted(characters, offsets)
+    stem_ends = [characters.take(firsts[:-1] + length, mode="clip") for length in STEM_LENGTHS]
+    hashes = [sums[ends] - sums[starts], *(sums[until] - sums[starts] + 1 for until in stem_ends)]
+    return np.array(hashes), np.diff(firsts) >= np.array([0, *STEM_LENGTHS])[:, None]
+
+
+def places_in(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash in the sorted ``vocabulary``, or its length for one that isn't there."""
+    places = np.searchsorted(vocabulary, hashes)
+    return np.where(np.append(vocabulary, 0)[places] == hashes, places, len(vocabulary))
+
+
+def unit_vectors(passages: Passages, vocabulary: np.ndarray, weights: np.ndarray) -> Sparse:
+    """Each term's log(1 + count) times its weight, scaled to length 1.
+
+    The last of the ``weights`` is for terms outside the vocabulary. They count toward the length, and are then left
+    out, as no product with a vector over the vocabulary needs them.
     """
-    words, stride = folded_words(texts), WINDOW_WORDS // 2
-    places, terms = _occurrences(words, vocabulary)
-    n_words, text = np.diff(words.offsets), owners(words.offsets)[places]
-    n_windows = np.where(n_words > WINDOW_WORDS, (n_words - 1) // stride, 0)
-    edges, latest = offsets_of(n_windows + 1), (places - words.offsets[text]) // stride
-    pairs = [(edges[text], terms)]
-    for window in (latest - 1, latest):
-        exists = (window >= 0) & (window < n_windows[text])
-        pairs.append((edges[text[exists]] + 1 + window[exists], terms[exists]))
-    return counted(*map(np.concatenate, zip(*pairs)), edges[-1]), edges
-
-
-def _occurrences(words: Words, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For every occurrence of a term, the number of its word and that of the term."""
-    wanted = pa.array(vocabulary)
-    table = np.column_stack([pc.index_in(terms, wanted).fill_null(0).to_numpy() for terms in spellings(words)])
-    known = table.any(axis=1)[words.ids]
-    terms = table[words.ids[known]]
-    word, kind = np.nonzero(terms)
-    others = np.flatnonzero(~known)
-    return np.append(others, np.flatnonzero(known)[word]), np.append(np.zeros_like(others), terms[word, kind])
-
-
-def tf_idf(counts: Sparse, idf: np.ndarray) -> Sparse:
-    """Unit vectors of log(1 + count) times ``idf``. A long text's counts are per ``PIVOT_COUNT`` terms."""
-    rows = owners(counts.offsets)
-    scale = PIVOT_COUNT / np.maximum(np.bincount(rows, counts.weights), PIVOT_COUNT)
-    weights = np.log1p(counts.weights * scale[rows]) * idf[counts.terms]
-    return counts._replace(weights=weights / np.sqrt(np.bincount(rows, weights**2))[rows])
+    terms, counts, offsets = passages.counts
+    terms, rows = places_in(vocabulary, passages.hashes)[terms], owners(offsets)
+    values = np.log1p(counts) * weights[terms]
+    values /= np.sqrt(np.bincount(rows, values * values))[rows]
+    return Sparse(terms, values, offsets).where(terms < len(vocabulary))

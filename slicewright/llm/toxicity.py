@@ -1,10 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that the examples show to go with toxicity. Without that
-choice, neighbours would share a topic or a language instead. A block-max index gives each text its
-nearest examples by exact cosine. They vote by inverse distance, on the whole text and on every window
-of a long one. A logistic curve that is fitted to leave-one-out votes makes the highest vote a probability.
-The evidence beside a score names the nearest examples when all other words count too, with a lower weight.
+Every text, whatever its length, is cut into passages, and each is a TF-IDF vector over all its terms. Terms
+that the labels show to go with toxicity weigh more, or neighbours would share a topic instead. A block-max
+index gives each passage its nearest examples by exact cosine, and they vote by inverse distance. A text has the
+highest vote of its passages, which a logistic curve makes a probability. Those voters are the evidence.
 """
 
 from dataclasses import dataclass
@@ -17,122 +16,127 @@ from pyspark.sql import functions as F
 
 from slicewright.llm.arrays import as_lists, flat_values, offsets_of, owners
 from slicewright.llm.block_max import BlockMaxIndex, Sparse
-from slicewright.llm.evidence import Lexicon, ScanIndex
 from slicewright.llm.rows import keyed, without
 from slicewright.llm.tasks import map_batches, map_column, per_worker
-from slicewright.llm.terms import OTHER, counted, passage_counts, spellings, term_counts, tf_idf
+from slicewright.llm.terms import Passages, places_in, unit_vectors
 from slicewright.llm.words import folded_words
-from slicewright.operators.batches import Batches, bounded
-from slicewright.scratch import materialize, measured
+from slicewright.operators.batches import Batches, bounded, grouped
+from slicewright.scratch import materialize
 
 THRESHOLD = 0.3
 
-# A term is chosen if its likelihood-ratio statistic and its ratio of rates are at least so high.
-_MIN_SIGNIFICANCE = 15.0
-_MIN_LIFT = 10.0
+# A term's log ratio of rates counts for what is left of it after so many standard errors and this margin,
+# and each unit of that adds so much to the term's weight. Chosen by cross-validation on training labels.
+_STANDARD_ERRORS, _MARGIN, _GAIN = 1.5, 0.5, 1.5
 # Added to every distance, so that an identical example doesn't silence the others.
 _LEAST_DISTANCE = 0.05
-_SCORES = "score double, terms array<string>, evidence array<struct<example: long, cosine: double, toxic: double>>"
+# The weight of a standing vote and its toxic part, so that a few distant neighbours decide nothing.
+_PRIOR_WEIGHT, _PRIOR_TOXIC = 3.0, 0.1
+_BATCH_BYTES = 1 << 20
+_STRIPES = 16
+_SCORES = "score double, first_word long, evidence array<struct<example: long, cosine: double, toxic: boolean>>"
 
 
 @dataclass(frozen=True)
 class Bounds:
-    """The model's greatest size. Examples are sampled by a hash until either of their bounds is met.
+    """The labelled sample, which is drawn by a hash of the ids.
 
-    ``max_postings`` counts chosen terms. The index for the evidence has all words of the sampled examples.
+    Up to ``max_examples`` give the terms' weights and the curve, and stay on the executors. Of these, as many
+    become voters as have ``max_postings`` terms in all their passages. That bounds the whole model.
     """
 
-    max_examples: int = 30_000
-    max_postings: int = 2_000_000
-    max_terms: int = 2048
+    max_examples: int = 20_000
+    max_postings: int = 1_000_000
     neighbours: int = 15
 
 
 class Model(NamedTuple):
-    """The distinct vectors of the examples, each with its share of toxic labels.
+    """The hashes of all the voters' terms, a weight for each and for any other, and a vector per voter."""
 
-    ``examples`` is what evidence needs, if it is wanted: their ids, their labels, a lexicon and an index.
-    """
-
-    vocabulary: list[str]
-    idf: np.ndarray
+    vocabulary: np.ndarray
+    weights: np.ndarray
     vectors: tuple[np.ndarray, ...]
-    examples: tuple | None
-    toxic_shares: np.ndarray
+    ids: np.ndarray
+    toxic: np.ndarray
     neighbours: int
-    curve: np.ndarray
+    curve: np.ndarray | None
 
 
-def fit(docs: DataFrame, labels: DataFrame, bounds: Bounds = Bounds(), evidence: bool = True) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, bounds: Bounds = Bounds()) -> Model:
     """Learn from the ``docs`` that ``labels`` marks as ``toxic`` 0 or 1. All ``docs`` give the IDF.
 
     Labels that are null or have no document are ignored, and an id that is ever marked 1 is toxic.
     Of copies and near copies mostly one is used, so that a large group doesn't make its words toxic.
-    Without ``evidence`` the model is far smaller, and gives the same scores.
+    A voter stands for its most suspect passage, as that is what its label says most about.
     """
-    examples, found = measured(
-        _examples(docs, labels, bounds.max_examples), materialize, n=F.count("*"), n_toxic=F.count_if("toxic")
-    )
-    vocabulary = [OTHER, *_telling_terms(examples, found["n_toxic"], found["n"] - found["n_toxic"], bounds)]
-    idf = _inverse_frequencies(docs, vocabulary)
-
-    table = _counted_examples(examples, vocabulary, bounds.max_postings)
-    (terms, _), (counts, _), (sizes, edges) = (
-        flat_values(table[name].combine_chunks()) for name in ("terms", "counts", "sizes")
-    )
-    passages, toxic = tf_idf(Sparse(terms, counts, offsets_of(sizes)), idf), table["toxic"].to_numpy()
-    vectors, rows = _in_blocks(*passages.take(edges[:-1]).distinct())
-    n_toxic, n_all = np.bincount(rows, toxic), np.bincount(rows)
-    indexed = _indexed_examples(examples, table.select(["doc_id"]), vocabulary, idf) if evidence else None
-    curve = _calibrated(BlockMaxIndex(vectors, len(vocabulary)), passages, edges, rows, toxic, bounds.neighbours)
-    return Model(vocabulary, idf, tuple(vectors), indexed, n_toxic / n_all, bounds.neighbours, curve)
+    examples = materialize(_examples(docs, labels, bounds.max_examples))
+    passages, ids, toxic = _voters(examples, bounds.max_postings)
+    vocabulary = passages.hashes
+    n_texts, frequencies = _frequencies(_texts(docs), vocabulary)
+    lifts = _lifts(*(_frequencies(examples.where(side), vocabulary) for side in ("toxic", "NOT toxic")))
+    weights = (np.log((1 + n_texts) / (1 + frequencies)) + 1) * (1 + _GAIN * lifts)
+
+    vectors, (terms, counts, offsets) = unit_vectors(passages, vocabulary, weights), passages.counts
+    chosen = _greatest(np.add.reduceat(vectors.weights**2 * lifts[terms], offsets[:-1]), passages.edges)
+    # Voters with one label and one commonest term go together, which keeps the blocks' bounds tight.
+    order = np.lexsort([terms[_greatest(counts, offsets)][chosen], toxic])
+    vectors = tuple(vectors.take(chosen[order]))
+    model = Model(vocabulary, weights, vectors, ids[order], toxic[order], bounds.neighbours, None)
+    return model._replace(curve=_calibrated(examples, model))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Per document: ``KEY``, a ``score`` from 0 to 1, its toxic ``terms``, and the examples as ``evidence``.
+    """Per document: ``KEY``, a ``score`` from 0 to 1, the ``first_word`` of its worst passage, and the ``evidence``.
 
-    The score depends on the text alone. Among equally near examples the choice is fixed by the model.
-    A text without words, or without any example near it, scores 0. A long text has the score of its most
-    toxic window, unless it is more toxic as a whole. The evidence is nearest to the chosen terms of that
-    passage and to the words of the whole text. It is null if the model was fitted without evidence.
+    The evidence is that passage's voters, nearest first. The score depends on the text alone. Of equal passages
+    the first counts, and of equally near voters the model's first. A text without words, or without a term that
+    any voter has, scores 0 and has no evidence.
     """
-    scorer = per_worker(docs.sparkSession, tuple(model), lambda fields: _Scorer(Model(*fields)))
-    return map_column(_texts(docs), "text", lambda texts: scorer().score(texts), _SCORES)
+    scorer = _scorer(docs, model)
+    return map_column(_texts(docs), "text", lambda texts: scorer().score(texts), _SCORES, _BATCH_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``."""
-    return without(docs, score(docs, model._replace(examples=None)).where(F.col("score") >= threshold))
+    return without(docs, score(docs, model).where(F.col("score") >= threshold))
 
 
 class _Scorer:
     def __init__(self, model: Model):
         self._model, self._index = model, BlockMaxIndex(Sparse(*model.vectors), len(model.vocabulary))
+        # Row -1 is a missing neighbour.
+        self._ids, self._toxic = np.append(model.ids, 0), np.append(model.toxic, False)
 
     def score(self, texts: pa.Array) -> dict:
-        model = self._model
-        counts, edges = passage_counts(texts, model.vocabulary)
-        queries, query_of_passage = tf_idf(counts, model.idf).distinct()
-        rows, cosines = self._index.nearest(queries, model.neighbours)
-        found, shares = rows >= 0, np.append(model.toxic_shares, 0)[rows]
-        votes, highest = _votes(cosines, shares), _highest(cosines[query_of_passage], shares[query_of_passage], edges)
-        whole, worst = query_of_passage[edges[:-1]], query_of_passage[highest]
-        scores = _logistic(votes @ model.curve) * found[:, 0]
-        telling = queries.terms > 0
-        terms = pa.array(model.vocabulary).take(queries.terms[telling])
-        return {
-            "score": scores[worst],
-            "terms": as_lists(terms, offsets_of(telling)[queries.offsets]).take(whole),
-            "evidence": self._evidence(texts, queries.take(worst)) if model.examples else [None] * len(texts),
-        }
-
-    def _evidence(self, texts: pa.Array, chosen: Sparse) -> pa.Array:
-        ids, toxic, lexicon, index = self._model.examples
-        rows, cosines = ScanIndex(*index).nearest(Lexicon(*lexicon).vectors(texts, chosen), self._model.neighbours)
-        found = rows >= 0
-        columns = [ids[rows[found]], cosines[found], toxic[rows[found]]]
-        evidence = pa.StructArray.from_arrays(columns, ["example", "cosine", "toxic"])
-        return as_lists(evidence, offsets_of(found.sum(axis=1)))
+        passages, rows, cosines = self._neighbours(texts, self._model.neighbours)
+        votes, is_near = _votes(cosines, self._toxic[rows]), rows[:, 0] >= 0
+        worst = _greatest(votes + is_near, passages.edges)
+        rows, cosines, found = rows[worst], cosines[worst], rows[worst] >= 0
+        voters = [self._ids[rows[found]], cosines[found], self._toxic[rows[found]]]
+
+        has_words = np.diff(passages.edges) > 0
+        scores, (first_words, n_voters) = np.zeros(len(texts)), np.zeros((2, len(texts)), np.int64)
+        scores[has_words] = _logistic(np.polyval(self._model.curve, votes[worst])) * is_near[worst]
+        first_words[has_words], n_voters[has_words] = passages.first_words[worst], found.sum(axis=1)
+        evidence = as_lists(pa.StructArray.from_arrays(voters, ["example", "cosine", "toxic"]), offsets_of(n_voters))
+        return {"score": scores, "first_word": first_words, "evidence": evidence}
+
+    def votes_of_others(self, texts: pa.Array, ids: np.ndarray) -> np.ndarray:
+        """Each text's highest vote if the voter with its own id has none."""
+        k = self._model.neighbours
+        passages, rows, cosines = self._neighbours(texts, k + 1)
+        text, highest = owners(passages.edges), np.zeros(len(texts))
+        is_other = self._ids[rows] != ids[text, None]
+        np.maximum.at(highest, text, _votes(cosines * (is_other & (is_other.cumsum(axis=1) <= k)), self._toxic[rows]))
+        return highest
+
+    def _neighbours(self, texts: pa.Array, k: int) -> tuple[Passages, np.ndarray, np.ndarray]:
+        passages = Passages.of(texts)
+        return passages, *self._index.nearest(unit_vectors(passages, self._model.vocabulary, self._model.weights), k)
+
+
+def _scorer(rows: DataFrame, model: Model):
+    return per_worker(rows.sparkSession, tuple(model), lambda fields: _Scorer(Model(*fields)))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -156,140 +160,96 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return sketched.groupBy("sketch", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("x")).select("x.*", "toxic")
 
 
-def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, bounds: Bounds) -> list[str]:
-    """The terms that are most significantly more common in toxic examples, by the G-test."""
-    if not n_toxic or not n_clean:
-        return []
+def _voters(examples: DataFrame, max_postings: int) -> tuple[Passages, np.ndarray, np.ndarray]:
+    """The passages, ids and labels of the examples with words that still fit when their turn comes."""
 
-    def tally(batches: Batches) -> Batches:
-        for batch in bounded(batches, "text"):
-            words, is_toxic = folded_words(batch["text"]), batch["toxic"].to_numpy(False)
-            for terms in map(pa.Array.dictionary_encode, spellings(words)):
-                found = counted(owners(words.offsets), terms.indices.to_numpy()[words.ids], len(batch))
-                toxic = is_toxic[owners(found.offsets)]
-                tallies = [np.bincount(found.terms, side).astype(np.int64) for side in (toxic, ~toxic)]
-                yield pa.record_batch([terms.dictionary, *tallies], ["term", "toxic", "clean"])
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    rate = (toxic + clean) / (n_toxic + n_clean)
-    cells = [(toxic, n_toxic * rate), (n_toxic - toxic, n_toxic * (1 - rate))]
-    cells += [(clean, n_clean * rate), (n_clean - clean, n_clean * (1 - rate))]
-    g = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
-    chosen = (
-        map_batches(examples, tally, "term string, toxic long, clean long")
-        .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic * n_clean >= _MIN_LIFT * clean * n_toxic) & (g >= _MIN_SIGNIFICANCE))
-        .orderBy(g.desc(), "term")
-        .limit(bounds.max_terms)
-    )
-    return [row.term for row in chosen.collect()]
-
-
-def _inverse_frequencies(docs: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """The smoothed IDF of every term. One more term, which every text has, counts the texts."""
+    def measure(texts: pa.Array) -> dict:
+        passages = Passages.of(texts)
+        return {"n_postings": np.diff(passages.counts.offsets[passages.edges])}
+
+    def cut(texts: pa.Array) -> dict:
+        hashes, (terms, counts, offsets), edges, _ = Passages.of(texts)
+        postings = {"hashes": as_lists(hashes[terms], offsets[edges]), "counts": as_lists(counts, offsets[edges])}
+        return postings | {"sizes": as_lists(np.diff(offsets), edges)}
+
+    examples, turns = examples.withColumn("turn", F.xxhash64("doc_id", "text")), []
+    sizes = map_column(examples.select("turn", "text"), "text", measure, "n_postings long", _BATCH_BYTES)
+    for turn, n_postings in sizes.orderBy("turn").limit(max_postings).collect():
+        if 0 < n_postings <= max_postings:
+            turns.append(turn)
+            max_postings -= n_postings
+    taken = examples.sparkSession.createDataFrame(pa.table({"turn": pa.array(turns, pa.int64())}))
+    fields = "hashes array<long>, counts array<short>, sizes array<long>"
+    table = map_column(examples.join(F.broadcast(taken), "turn"), "text", cut, fields).toArrow().sort_by("turn")
+
+    (hashes, _), (counts, _), (sizes, edges) = (flat_values(column.combine_chunks()) for column in table.columns[-3:])
+    vocabulary, terms = np.unique(hashes, return_inverse=True)
+    passages = Passages(vocabulary, Sparse(terms, counts.astype(float), offsets_of(sizes)), edges, None)
+    return passages, table["doc_id"].to_numpy(), table["toxic"].to_numpy()
+
+
+def _frequencies(texts: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
+    """The number of texts, and of those with each term. Terms outside the vocabulary count as in none."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def tally(batches: Batches) -> Batches:
-        frequencies = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in bounded(batches, "text"):
-            np.add.at(frequencies, term_counts(batch["text"], vocabulary).terms, 1)
-            frequencies[-1] += len(batch)
-        yield pa.record_batch({"term": np.flatnonzero(frequencies), "n": frequencies[frequencies > 0]})
+        counts = np.zeros(len(shared.value) + 1, np.int64)
+        for batch in bounded(batches, "text", _BATCH_BYTES):
+            whole = Passages.of(batch["text"], most_words=1 << 31)
+            places, n_texts = places_in(shared.value, whole.hashes), counts[-1] + len(batch)
+            counts[places] += np.bincount(whole.counts.terms)
+            counts[-1] = n_texts
+        if counts[-1]:
+            yield pa.record_batch({"stripe": np.arange(_STRIPES), "counts": np.array_split(counts, _STRIPES)})
 
-    frequencies = np.zeros(len(vocabulary) + 1)
-    tallies = map_batches(_texts(docs).select("text"), tally, "term long, n long")
-    for term, n in tallies.groupBy("term").sum("n").collect():
-        frequencies[term] = n
-    return np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
+    def add_up(batches: Batches) -> Batches:
+        for stripe, rows in grouped(batches, ["stripe"]):
+            total = sum(cell.values.to_numpy() for batch in rows for cell in batch["counts"])
+            yield pa.record_batch({"stripe": stripe, "counts": [total]})
 
+    schema = "stripe long, counts array<long>"
+    stripes = map_batches(texts.select("text"), tally, schema).repartition("stripe").sortWithinPartitions("stripe")
+    counts = flat_values(map_batches(stripes, add_up, schema).toArrow().sort_by("stripe")["counts"].combine_chunks())[0]
+    return (counts[-1], np.append(counts[:-1], 0)) if len(counts) else (0, np.zeros(len(vocabulary) + 1))
 
-def _counted_examples(examples: DataFrame, vocabulary: list[str], max_postings: int) -> pa.Table:
-    """The examples with words, by id, as many as ``max_postings`` allows.
 
-    Each has the ``terms`` and ``counts`` of its passages end to end, and their ``sizes``.
-    """
+def _lifts(toxic: tuple[int, np.ndarray], clean: tuple[int, np.ndarray]) -> np.ndarray:
+    """By how much, at the least, the log of each term's rate is greater among toxic examples."""
+    (n_toxic, in_toxic), (n_clean, in_clean) = toxic, clean
+    log_ratio = np.log((in_toxic + 0.5) / (n_toxic + 1) * (n_clean + 1) / (in_clean + 0.5))
+    error = np.sqrt(1 / (in_toxic + 0.5) + 1 / (in_clean + 0.5))
+    return np.maximum(log_ratio - _STANDARD_ERRORS * error - _MARGIN, 0) * (in_toxic > 0)
 
-    def count(texts: pa.Array) -> dict:
-        (terms, counts, offsets), edges = passage_counts(texts, vocabulary)
-        sizes = as_lists(np.diff(offsets), edges)
-        return {"terms": as_lists(terms, offsets[edges]), "counts": as_lists(counts, offsets[edges]), "sizes": sizes}
-
-    rows = map_column(examples, "text", count, "terms array<long>, counts array<long>, sizes array<long>")
-    rows = materialize(rows.where(F.size("terms") > 0)).withColumn("turn", F.xxhash64("doc_id"))
-    sizes = rows.select("turn", F.size("terms").alias("size")).toArrow().sort_by("turn")
-    n_fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_postings, side="right")
-    if n_fitting < len(sizes):
-        rows = rows.where(F.col("turn") < sizes["turn"][n_fitting].as_py())
-    return rows.toArrow().sort_by("doc_id")
-
-
-def _indexed_examples(examples: DataFrame, sample: pa.Table, vocabulary: list[str], idf: np.ndarray) -> tuple:
-    """``Model.examples`` for the ids in ``sample``, as plain data."""
-    spark = examples.sparkSession
-    examples = examples.join(F.broadcast(spark.createDataFrame(sample)), "doc_id")
-    lexicon = Lexicon.of(examples, len(sample), len(vocabulary))
-    shared = per_worker(spark, tuple(lexicon), lambda fields: Lexicon(*fields))
-
-    def weigh(texts: pa.Array) -> dict:
-        terms, weights, offsets = shared().vectors(texts, tf_idf(term_counts(texts, vocabulary), idf))
-        return {"terms": as_lists(terms, offsets), "weights": as_lists(weights, offsets)}
-
-    rows = examples.withColumn("tie", F.xxhash64("text"))
-    table = map_column(rows, "text", weigh, "terms array<int>, weights array<float>").toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("tie", "ascending")])
-    (terms, offsets), (weights, _) = (flat_values(table[name].combine_chunks()) for name in ("terms", "weights"))
-    table = table.select(["doc_id", "toxic"])
-    pa.default_memory_pool().release_unused()
-    index = ScanIndex.of(Sparse(terms, weights, offsets), len(vocabulary) + len(lexicon.hashes))
-    return table["doc_id"].to_numpy(), table["toxic"].to_numpy().astype(float), tuple(lexicon), tuple(index)
-
-
-def _in_blocks(vectors: Sparse, rows: np.ndarray) -> tuple[Sparse, np.ndarray]:
-    """Order the vectors by their heaviest term and its weight, which keeps the blocks' bounds tight."""
-    heaviest = np.lexsort([vectors.weights, owners(vectors.offsets)])[vectors.offsets[1:] - 1]
-    order = np.lexsort([vectors.weights[heaviest], vectors.terms[heaviest]])
-    return vectors.take(order), np.argsort(order)[rows]
-
-
-def _votes(cosines: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The inputs of the curve: 1, and the toxic share of the neighbours' weights."""
-    weights = cosines / (1 - cosines + _LEAST_DISTANCE)
-    vote = (weights * shares).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-12)
-    return np.column_stack([np.ones(len(vote)), vote])
 
+def _greatest(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The place of the first greatest value of every sequence that isn't empty."""
+    return np.lexsort([-values, owners(offsets)])[offsets[:-1][np.diff(offsets) > 0]]
 
-def _highest(cosines: np.ndarray, shares: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """For each text, the first of its passages that has the highest vote.
 
-    Some of a book's many windows hold a stray term, so a window counts only if its nearest example is toxic.
-    """
-    counts = shares[np.arange(len(shares)), cosines.argmax(axis=1)] >= 0.5
-    counts[edges[:-1]] = True
-    return np.lexsort([-_votes(cosines, shares)[:, 1] * counts, owners(edges)])[edges[:-1]]
+def _votes(cosines: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    weights = cosines / (1 - cosines + _LEAST_DISTANCE)
+    return ((weights * toxic).sum(axis=1) + _PRIOR_TOXIC) / (weights.sum(axis=1) + _PRIOR_WEIGHT)
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(x / 2)
 
 
-def _calibrated(
-    index: BlockMaxIndex, passages: Sparse, edges: np.ndarray, own_rows: np.ndarray, labels: np.ndarray, k: int
-) -> np.ndarray:
-    """Platt scaling of the highest vote that each example gets from the others, by Newton's method."""
-    n_toxic, n_all, example = np.bincount(own_rows, labels), np.bincount(own_rows), owners(edges)
-    queries, query_of_passage = passages.distinct()
-    rows, cosines = (found[query_of_passage] for found in index.nearest(queries, k + 1))
-    own = rows == own_rows[example, None]
-    n_others = n_all[rows] - own
-    cosines = cosines * (n_others > 0) * (np.cumsum(n_others > 0, axis=1) <= k)
-    shares = (n_toxic[rows] - own * labels[example, None]) / np.maximum(n_others, 1)
-    votes = _votes(cosines, shares)[_highest(cosines, shares, edges)]
+def _calibrated(examples: DataFrame, model: Model) -> np.ndarray:
+    """Slope and intercept, by Platt scaling of the vote that each example gets from the others."""
+    scorer = _scorer(examples, model)
+
+    def vote(batches: Batches) -> Batches:
+        for batch in bounded(batches, "text", _BATCH_BYTES):
+            votes = scorer().votes_of_others(batch["text"], batch["doc_id"].to_numpy())
+            yield pa.record_batch({"vote": votes.round(4), "toxic": batch["toxic"]})
 
+    tallies = map_batches(examples, vote, "vote double, toxic boolean").groupBy("vote", "toxic").count().collect()
+    votes, labels, counts = np.array(sorted(tallies), float).reshape(-1, 3).T
     # The prior curve decides where there are few examples: a vote of one half is even odds.
-    prior, pull = np.array([-3.0, 6.0]), 0.1
-    curve = np.zeros(2)
+    inputs, curve, prior, pull = np.vander(votes, 2), np.zeros(2), np.array([6.0, -3.0]), 0.01
     for _ in range(50):
-        p = _logistic(votes @ curve)
-        slope = votes.T @ (p - labels) + pull * (curve - prior)
-        curve -= 0.5 * np.linalg.solve((votes.T * p * (1 - p)) @ votes + pull * np.eye(2), slope)
+        p = _logistic(inputs @ curve)
+        slope = inputs.T @ (counts * (p - labels)) + pull * (curve - prior)
+        curve -= 0.5 * np.linalg.solve((inputs.T * counts * p * (1 - p)) @ inputs + pull * np.eye(2), slope)
     return curve

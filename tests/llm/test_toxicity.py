@@ -1,17 +1,20 @@
-"""The index against dense products, and scores on labels that the model hasn't seen."""
+"""Scores against a brute force from the texts, and on labels that the model hasn't seen."""
 
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from slicewright.llm import queries, terms, toxicity
+from slicewright.llm import queries, toxicity
 from slicewright.llm.arrays import offsets_of
 from slicewright.llm.block_max import BlockMaxIndex, Sparse
-from slicewright.llm.evidence import ScanIndex
+from slicewright.llm.terms import Passages
 from slicewright.sources.tables import read_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import awkward_rows, documents, prose
@@ -32,44 +35,88 @@ def labels(spark, rows: list[tuple]):
     return spark.createDataFrame(rows, "doc_id long, toxic int")
 
 
-def test_the_index_gives_the_exact_neighbours_and_skips_blocks():
-    draw = np.random.default_rng(0)
-    # Whole weights make many exact ties.
-    rows, asked = (draw.integers(1, 6, (n, 200)) * (draw.random((n, 200)) < 0.01) * 1.0 for n in (3000, 300))
-    index = BlockMaxIndex(sparse(rows), 200, block_rows=16)
-    found, scores = index.nearest(sparse(asked), 5)
-    products = asked @ rows.T
-    best = np.argsort(-products, kind="stable")[:, :5]
-    assert (scores == np.take_along_axis(products, best, 1)).all()
-    assert (found == np.where(scores > 0, best, -1)).all()
-    assert index.blocks_scored < 0.5 * (np.add.reduceat(products, np.arange(0, 3000, 16), axis=1) > 0).sum()
+EXAMPLES = [(n, rude(n) if n % 5 == 0 else prose(n, 80 if n % 50 != 1 else 900)) for n in range(400)]
+
+
+@pytest.fixture(scope="module")
+def model(spark) -> toxicity.Model:
+    return toxicity.fit(documents(spark, EXAMPLES), labels(spark, [(n, int(n % 5 == 0)) for n, _ in EXAMPLES]))
+
+
+def passage_terms(text: str | None) -> dict[int, Counter]:
+    """The term counts of a text's passages, by their first word."""
+    words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").replace("İ", "i").lower())
+    n_passages = math.ceil(len(words) / 400)
+    cuts = [n * len(words) // n_passages for n in range(n_passages)]
+
+    def terms(word: str) -> list[str]:
+        return [word, *(f"{word[:length]}-" for length in (3, 5, 7) if len(word) >= length)]
 
+    return {a: Counter(t for word in words[a:b] for t in terms(word)) for a, b in zip(cuts, [*cuts[1:], None])}
 
-@pytest.mark.parametrize("n_common", [0, 20, 200])
-def test_the_scan_gives_the_exact_neighbours(n_common):
+
+def brute_force(rows: list[tuple]):
+    """Per row: its id, its highest vote, where that passage begins, and the passage's cosines with all examples."""
+    held = {n: set().union(*passage_terms(text).values()) for n, text in EXAMPLES}
+    toxic, clean = (Counter(term for n in held if (n % 5 == 0) == side for term in held[n]) for side in (True, False))
+
+    def lift(term: str) -> float:
+        a, b = toxic[term] + 0.5, clean[term] + 0.5
+        return max(math.log(a / 81 / (b / 321)) - 1.5 * math.sqrt(1 / a + 1 / b) - 0.5, 0)
+
+    def vector(counts: Counter) -> dict[str, float]:
+        idf = {term: math.log(401 / (1 + toxic[term] + clean[term])) + 1 for term in counts}
+        weights = {term: math.log1p(n) * idf[term] * (1 + 1.5 * lift(term)) for term, n in counts.items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    def suspicion(voter: dict[str, float]) -> float:
+        return sum(weight**2 * lift(term) for term, weight in voter.items())
+
+    voters = {n: max(map(vector, passage_terms(text).values()), key=suspicion) for n, text in EXAMPLES}
+    for doc_id, text in rows:
+        outcomes = []
+        for first_word, counts in passage_terms(text).items():
+            own = vector(counts)
+            cosines = {n: sum(own[t] * voter[t] for t in own.keys() & voter.keys()) for n, voter in voters.items()}
+            weights = {n: cosines[n] / (1.05 - cosines[n]) for n in sorted(cosines, key=cosines.get)[-15:]}
+            vote = (sum(weight for n, weight in weights.items() if n % 5 == 0) + 0.1) / (sum(weights.values()) + 3)
+            outcomes.append((vote, first_word, cosines))
+        yield doc_id, *max(outcomes, key=lambda outcome: outcome[0], default=(0, 0, {}))
+
+
+@pytest.mark.parametrize("n_long", [0, 20, 200])
+def test_the_index_gives_the_exact_neighbours_and_skips_blocks(n_long):
     draw = np.random.default_rng(0)
+    # Few different weights make many exact ties.
     rows, asked = (draw.integers(1, 6, (n, 200)) * (draw.random((n, 200)) < 0.01) / 16 for n in (3000, 300))
-    found, scores = ScanIndex.of(sparse(rows), 200, n_common).nearest(sparse(asked), 5)
+    index = BlockMaxIndex(sparse(rows), 200, block_rows=16, n_long=n_long)
+    found, scores = index.nearest(sparse(asked), 5)
     products = asked @ rows.T
     best = np.argsort(-products, kind="stable")[:, :5]
     assert (scores == np.take_along_axis(products, best, 1)).all()
     assert (found == np.where(scores > 0, best, -1)).all()
+    assert index.blocks_scored < 0.5 * (np.add.reduceat(products, np.arange(0, 3000, 16), axis=1) > 0).sum()
 
 
-def test_vectors_count_words_and_their_beginnings():
-    counts = terms.term_counts(pa.array(["Öxen, öxen-like Öxes and", "", "..."]), [terms.OTHER, "öxen", "öxe-"])
-    assert [column.tolist() for column in counts] == [[0, 1, 2], [2, 2, 3], [0, 3, 3, 3]]
-    weights = np.log1p([2, 2, 3]) * [1, 2, 3]
-    assert terms.tf_idf(counts, np.array([1, 2, 3])).weights == pytest.approx(weights / np.linalg.norm(weights))
+def test_neighbours_and_scores_are_those_of_comparing_with_every_example(spark, model):
+    more = [rude(501), prose(7, 80), prose(123, 50), f"{prose(900, 700)} {rude(502)} {prose(901, 21)}", prose(9, 401)]
+    rows = list(enumerate(text for _, text in awkward_rows(*more)))
+    scored = {row.doc_id: row for row in toxicity.score(documents(spark, rows), model).collect()}
+    for doc_id, vote, first_word, cosines in brute_force(rows):
+        found, nearest = scored[doc_id], sorted(filter(None, cosines.values()), reverse=True)[:15]
+        assert [voter.cosine for voter in found.evidence] == pytest.approx(nearest, abs=1e-8)
+        assert [cosines[voter.example] for voter in found.evidence] == pytest.approx(nearest, abs=1e-8)
+        assert all(voter.toxic == (voter.example % 5 == 0) for voter in found.evidence)
+        assert found.first_word == first_word
+        assert found.score == pytest.approx(bool(nearest) / (1 + math.exp(-np.polyval(model.curve, vote))))
 
 
 def test_rude_documents_go_and_awkward_ones_stay(spark):
     # The rude copies of one text must not make its other words toxic.
-    examples = [(n, rude(n) if n % 5 == 0 else prose(n, 80)) for n in range(400)]
     copies = [(n, f"{rude(0)} zebra yak {n}") for n in range(1000, 1100, 5)]
-    marks = [(n, int(n % 5 == 0)) for n, _ in examples + copies] + [(0, 1), (1, None), (None, 1), (9999, 1)]
-    model = toxicity.fit(documents(spark, [*examples, *copies, (2, None)]), labels(spark, marks))
-    assert "blorp" in model.vocabulary and "zebra" not in model.vocabulary
+    marks = [(n, int(n % 5 == 0)) for n, _ in EXAMPLES + copies] + [(0, 1), (1, None), (None, 1), (9999, 1)]
+    model = toxicity.fit(documents(spark, [*EXAMPLES, *copies, (2, None)]), labels(spark, marks))
 
     docs = documents(spark, [*awkward_rows("zebra yak", prose(1, 30_000)), *[(500, rude(500))] * 2, (501, rude(501))])
     assert_rows(toxicity.drop_toxic(docs, model), [row for row in rows_of(docs) if row[0] not in (500, 501)])
@@ -77,36 +124,28 @@ def test_rude_documents_go_and_awkward_ones_stay(spark):
     assert found.score > 0.8 and all(example.example % 5 == 0 for example in found.evidence)
 
 
-def test_windows_cover_a_long_text():
-    lengths = [0, 1000, 1001, 2000]
-    counts, edges = terms.passage_counts(pa.array(["word " * n for n in lengths]), [terms.OTHER])
-    assert edges.tolist() == [0, 1, 2, 5, 9]
-    assert counts.weights.tolist() == [1000, 1001, 1000, 501, 2000, 1000, 1000, 1000]
+def test_passages_cover_a_text_of_any_length():
+    passages = Passages.of(pa.array(["a " * n for n in (0, 1, 400, 401, 1000)]))
+    assert passages.edges.tolist() == [0, 0, 1, 2, 4, 7]
+    assert passages.counts.weights.tolist() == [1, 400, 200, 201, 333, 333, 334]
 
 
-def test_a_rude_passage_is_found_anywhere_in_a_long_text(spark):
-    examples = [(n, rude(n) if n % 5 == 0 else prose(n, 80)) for n in range(400)]
-    model = toxicity.fit(documents(spark, examples), labels(spark, [(n, int(n % 5 == 0)) for n, _ in examples]))
+def test_a_rude_passage_is_found_anywhere_in_a_long_text(spark, model):
     book = prose(1, 60_000).split()
     rows = [(at, " ".join([*book[:at], rude(501), *book[at:]])) for at in (0, 29_919, 60_000)]
     docs = documents(spark, [*rows, (-1, " ".join(book))])
     assert_rows(toxicity.drop_toxic(docs, model).select("doc_id"), [(-1,)])
 
 
-def test_texts_without_toxic_terms_have_their_own_neighbours_as_evidence(spark):
-    examples = [(n, rude(n) if n % 5 == 0 else prose(n, 80)) for n in range(400)]
-    model = toxicity.fit(documents(spark, examples), labels(spark, [(n, int(n % 5 == 0)) for n, _ in examples]))
-    docs = documents(spark, [(7, prose(7, 80)), (123, prose(123, 50)), (399, f"{prose(399, 80)} zebra")])
-    for found in toxicity.score(docs, model).collect():
-        assert not found.terms and found.evidence[0].example == found.doc_id
-        assert (found.evidence[0].cosine == pytest.approx(1)) == (found.doc_id == 7)
+def test_the_sample_respects_its_bounds(spark):
+    docs = documents(spark, [(n, rude(n) if n % 2 else prose(n, 80 if n % 4 else 2000)) for n in range(100)])
+    marks = labels(spark, [(n, n % 2) for n in range(100)])
+    model = toxicity.fit(docs, marks, toxicity.Bounds(max_examples=50, max_postings=1000))
+    assert 700 < len(Sparse(*model.vectors).terms) <= 1000 and len(model.vocabulary) <= 1000
 
 
-def test_the_sample_respects_its_bounds(spark):
-    docs = documents(spark, [(n, rude(n) if n % 2 else prose(n, 80)) for n in range(400)])
-    marks = labels(spark, [(n, n % 2) for n in range(400)])
-    model = toxicity.fit(docs, marks, toxicity.Bounds(max_examples=200, max_postings=100, max_terms=6))
-    assert len(model.vocabulary) == 7 and 0 < len(Sparse(*model.vectors).terms) <= 100
+def test_an_empty_table(spark, model):
+    assert toxicity.score(documents(spark, []), model).isEmpty()
 
 
 def test_without_labels_everything_scores_zero(spark):
