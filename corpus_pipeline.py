@@ -2,7 +2,8 @@
 
 Every stage takes the documents that the one before it kept. All but the last return the columns that
 they were given. Null and empty texts go in the first stage, repeated rows in the third, and an
-empty table stays empty throughout.
+empty table stays empty throughout. Every stage reads the whole of a text, however long it is. Of near
+copies the least id stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the labelled examples in ``sf_dir`` vote toxic."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir, evidence=False))
+    """Drop the documents in which the labelled examples of ``sf_dir`` vote any passage toxic."""
+    examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return toxicity.drop_toxic(docs, toxicity.fit(examples, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of over 50 words or of 400 bytes that occurs twice, and drop emptied documents."""
-    return repeats.remove_repeats(docs, n_words=51)
+    return repeats.remove_repeats(docs, n_words=queries.PASSAGE_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
