@@ -15,9 +15,7 @@ Hashes only say where to look. Windows are equal when their bytes are.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewright.llm.anchors import MIN_LENGTH, Anchors, fingerprints
-from slicewright.llm.arrays import as_binary, changes, flat_bytes, flat_values, mixed, offsets_of, owners, ranges
+from slicewright.llm.arrays import as_binary, as_lists, changes, flat_bytes, flat_values, mixed, offsets_of, owners
 from slicewright.llm.frequencies import Features, map_with_counts
 from slicewright.llm.rows import KEY, beside, keyed
-from slicewright.llm.spans import outside, with_text
+from slicewright.llm.spans import held, outside, with_text
 from slicewright.llm.suffix_arrays import common_prefixes, octets, shared_windows, suffix_array
 from slicewright.llm.tasks import arrow_schema, share_count
 from slicewright.operators.lookup import Sized, lookup, sized
@@ -39,6 +37,7 @@ SHARD_BYTES = 1 << 19
 
 _CHUNKS_PER_SHARD = 8
 _SHARDS_PER_TASK = 6
+_POSITION = (1 << 32) - 1
 _REGION = "doc_id long, text_key long, start long, bytes binary, counts binary, home long, home_count long"
 _SPAN = "digest binary, begin long, end long"
 # A run's text is snippets of regions: their digests, where they are in them, and where in the text.
@@ -91,7 +90,7 @@ def cut_repeats(
     if n_words is None:
         return marked.select(columns)
     marked = lookup(marked, shortest.named(*KEY, "shortest"), KEY)
-    marked = marked.withColumn("passages", _passages(F.col("bytes"), F.col("shortest"), length, n_words))
+    marked = marked.withColumn("passages", held(F.col("bytes"), partial(_passages, length, n_words, "shortest")))
     left = outside(F.col("bytes"), F.col("passages")).cast("string")
     return marked.select(*columns, F.coalesce(left, "text").alias("text"))
 
@@ -110,7 +109,7 @@ def remove_repeats(
     """
     marked = beside(docs, repeated_spans(docs, _window(length, n_words), shard_bytes))
     marked = marked.withColumn("bytes", F.col("row.text").cast("binary"))
-    marked = marked.withColumn("spans", _passages(F.col("bytes"), F.col("spans"), length, n_words))
+    marked = marked.withColumn("spans", held(F.col("bytes"), partial(_passages, length, n_words, "spans")))
     marked = marked.withColumn("spans", F.when(F.size("spans") > 0, F.col("spans")))
     return with_text(marked, outside(F.col("bytes"), F.col("spans")).cast("string"))
 
@@ -119,7 +118,7 @@ def _window(length: int, n_words: int | None) -> int:
     return length if n_words is None else min(length, 2 * n_words - 1)
 
 
-def _passages(data: Column, spans: Column, length: int, n_words: int | None) -> Column:
+def _passages(length: int, n_words: int | None, spans: str, data: Column) -> Column:
     """The ``spans`` of ``data`` that have ``length`` bytes or ``n_words`` words, widened to whole characters."""
 
     def is_long(span: Column) -> Column:
@@ -178,7 +177,7 @@ def _spans_of_regions(regions: DataFrame, length: int, shard_bytes: int, n_shard
 
     def sort_shard(rows: pa.Table) -> pa.Table:
         shard = _Shard(rows, length)
-        runs = pa.Table.from_pylist(list(shard.runs(n_shards, shard_bytes)), run_schema)
+        runs = shard.runs(n_shards, shard_bytes)
         return pa.concat_tables([shard.spans(), runs], promote_options="default").cast(schema)
 
     def merge_runs(runs: pa.Table) -> pa.Table:
@@ -239,25 +238,30 @@ class _Shard:
         shift = self._offsets[regions]
         return pa.table({"digest": self._regions["digest"].take(regions), "begin": begins - shift, "end": ends - shift})
 
-    def runs(self, n_meetings: int, meeting_windows: int) -> Iterator[dict]:
+    def runs(self, n_meetings: int, meeting_windows: int) -> pa.Table:
         """Rows of ``_RUN`` with the distinct windows that another shard may have as well."""
         windows, meetings = self._leaving(n_meetings, meeting_windows)
-        by_meeting = np.argsort(meetings, kind="stable")
-        windows, meetings = windows[by_meeting], meetings[by_meeting]
-        digests = self._regions["digest"].to_numpy()
-        for first, beyond in pairwise([*np.flatnonzero(changes(meetings)), len(meetings)]):
-            run = windows[first:beyond]
-            regions, begins, ends = _stretches(np.sort(run), self._offsets, self._length)
-            starts = offsets_of(ends - begins)[:-1]
-            order = run + (starts - begins)[np.searchsorted(begins, run, side="right") - 1]
-            yield {
-                "meeting": meetings[first],
-                "bytes": self._text[ranges(begins, ends - begins)].tobytes(),
-                "order": order.astype(np.int32).tobytes(),
-                "digests": digests[regions],
-                "origins": begins - self._offsets[regions],
-                "starts": starts,
-            }
+        # With the meeting above the position in one integer, one pass finds the snippets of all runs.
+        in_runs = (meetings.astype(np.int64) << 32 | windows)[np.argsort(meetings, kind="stable")]
+        in_text = np.sort(in_runs)
+        places = in_text & _POSITION
+        first = changes(self._region_at[places]) | (np.diff(in_text, prepend=0) > self._length)
+        snippets, begins, ends = in_text[first], places[first], places[np.roll(first, -1)] + self._length
+        edges, window_edges = (np.flatnonzero(np.append(changes(keys >> 32), True)) for keys in (snippets, in_runs))
+
+        offsets, regions, text = offsets_of(ends - begins), self._region_at[begins], memoryview(self._text)
+        starts = offsets[:-1] - offsets[edges][owners(edges)]
+        order = (in_runs & _POSITION) + (starts - begins)[np.searchsorted(snippets, in_runs, side="right") - 1]
+        joined = b"".join(text[begin:end] for begin, end in zip(begins.tolist(), ends.tolist()))
+        columns = {
+            "meeting": snippets[edges[:-1]] >> 32,
+            "bytes": as_binary(np.frombuffer(joined, np.uint8), offsets[edges]),
+            "order": as_binary(order.astype(np.int32), window_edges),
+            "digests": as_lists(self._regions["digest"].combine_chunks().take(regions), edges),
+            "origins": as_lists(begins - self._offsets[regions], edges),
+            "starts": as_lists(starts, edges),
+        }
+        return pa.table(columns)
 
     def _leaving(self, n_meetings: int, meeting_windows: int) -> tuple[np.ndarray, np.ndarray]:
         """Those windows, and for each a meeting that depends only on its bytes."""

@@ -1,18 +1,28 @@
 """Cutting *spans* out of texts: byte ranges ``begin, end`` that are in order and don't overlap."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def held(data: Column, work: Callable[[Column], Column]) -> Column:
+    """``work(data)``. Spark would copy a binary column out of its row at every use; a lambda's variable it doesn't."""
+    return F.transform(F.array(data), lambda whole: work(whole))[0]
+
+
 def outside(data: Column, spans: Column) -> Column:
     """The bytes of ``data`` between the ``spans``, or null if those are null."""
-    begins = F.concat(F.array(F.lit(0)), spans["end"])
-    ends = F.concat(spans["begin"], F.array(F.octet_length(data)))
 
-    def between(begin: Column, end: Column) -> Column:
-        return F.substring(data, (begin + 1).cast("int"), (end - begin).cast("int")).cast("string")
+    def cut(whole: Column) -> Column:
+        def between(begin: Column, end: Column) -> Column:
+            return F.substring(whole, (begin + 1).cast("int"), (end - begin).cast("int")).cast("string")
+
+        begins = F.concat(F.array(F.lit(0)), spans["end"])
+        ends = F.concat(spans["begin"], F.array(F.octet_length(whole)))
+        return F.array_join(F.zip_with(begins, ends, between), "").cast("binary")
 
-    return F.array_join(F.zip_with(begins, ends, between), "").cast("binary")
+    return held(data, cut)
 
 
 def with_text(marked: DataFrame, left: Column) -> DataFrame:
