@@ -2,8 +2,12 @@
 
 Equal vectors become one point. In every block of ``Subspaces``, a point lives in one cell of a k-d
 tree and visits the cells within the block's budget. A cell's hosts meet its guests in tiles of
-bounded size, however many there are. Tiles verify their candidates in double precision and return
-link counts and a spanning forest, never the pairs.
+bounded size, however many there are.
+
+1. Visits travel in *packs* of ids and two-byte grid coordinates. Each tile runs its range join on
+   those, and names the points that have a candidate left.
+2. Only these fetch their vectors, once a tile and not once a pair. The tile verifies their candidates
+   in double precision, and returns link counts and a spanning forest, never the pairs.
 """
 
 import math
@@ -13,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicewright.llm.arrays import as_binary, as_lists, flat_bytes, offsets_of
+from slicewright.llm.arrays import as_binary, changes, flat_bytes
 from slicewright.llm.groups import with_keeper
-from slicewright.llm.subspaces import Cells, Points, Subspaces, join_tile, unit_rows
-from slicewright.llm.tasks import map_column, share_count
+from slicewright.llm.subspaces import Cells, Places, Points, Subspaces, join_tile, screen_tile, unit_rows
+from slicewright.llm.tasks import map_batches, map_column, share_count
+from slicewright.operators.batches import Batches, bounded
 from slicewright.operators.components import component_labels
 from slicewright.operators.lookup import Sized, lookup, row_bytes
 from slicewright.scratch import materialize, measured
@@ -31,8 +36,13 @@ _MAX_DEPTH = 12
 _MAX_DIMS = 2048
 _HOST_VALUES = 1 << 19
 _GUESTS_PER_HOST = 4
+# Packs are dealt to tiles by a hash, so a tile takes many.
+_PACKS_PER_TILE = 16
+_BATCH_VALUES = 1 << 20
 _CELL = ["size", "block", "cell"]
-_VISIT = "struct<block: long, cell: long, at_home: boolean>"
+_TILE = [*_CELL, "row", "column"]
+_PACK_LABEL = "size long, block long, cell long, at_home boolean, n_points long"
+_NEEDED = ", ".join(f"{name} long" for name in _TILE) + ", node long, at_home boolean, host boolean"
 
 
 def near_duplicates(
@@ -67,7 +77,11 @@ def near_duplicates(
         materialize,
         n_points=F.count("*"),
     )
-    forest = materialize(_joined(points, found["n_points"], space, tile_hosts or max(_HOST_VALUES // n_dims, 1)))
+    tiles, n_tasks = _tiles(points, found["n_points"], space, tile_hosts or max(_HOST_VALUES // n_dims, 1))
+    needed = tiles.repartition(n_tasks, *_TILE).groupBy(_TILE).applyInArrow(lambda t: _screen(space, t), _NEEDED)
+    fetched = needed.join(points.select("node", "copies", "embedding", "grid").hint("merge"), "node")
+    fetched = fetched.repartition(n_tasks, *_TILE).groupBy(_TILE)
+    forest = materialize(fetched.applyInArrow(lambda t: _verify(space, t), "node long, root long, n_links long"))
 
     labels = component_labels(forest.selectExpr("node AS a", "root AS b"))
     counts = forest.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -82,45 +96,97 @@ def near_duplicates(
     )
 
 
-def _joined(points: DataFrame, n_points: int, space: Subspaces, tile_hosts: int) -> DataFrame:
-    """Rows of ``node``, a ``root`` that it reaches and ``n_links``, one per tile in which it has links."""
+def _tiles(points: DataFrame, n_points: int, space: Subspaces, tile_hosts: int) -> tuple[DataFrame, int]:
+    """Every pack with each ``_TILE`` in which it is a ``host`` or a guest, and how many tasks share the tiles."""
     sample = points.select("digest", "grid").orderBy("digest").limit(_SAMPLE_VALUES // space.n_dims + 1).toArrow()
     sample = _grid_rows(sample["grid"], space)
     depth = min(math.ceil(math.log2(max(1.25 * n_points / tile_hosts, 1))), _MAX_DEPTH)
     trees = [Cells.fit(sample[:, block], depth) for block in space.blocks]
-    routed = points.select("node", "copies", "embedding", "grid", F.col("grid").alias("placed"))
-    route, batch_bytes = partial(_visits, space, trees), max(space.n_dims << 19 >> depth, 1)
-    routed = materialize(map_column(routed, "placed", route, f"visits array<{_VISIT}>", batch_bytes))
-    visits = routed.select("node", "copies", "embedding", "grid", F.size("embedding").alias("size"), F.inline("visits"))
 
+    def route(batches: Batches) -> Batches:
+        for batch in bounded(batches, "grid", max(space.n_dims << 19 >> depth, 1)):
+            for number, tree in enumerate(trees):
+                yield from _packs(space, number, tree, tile_hosts, batch)
+
+    def labels(batches: Batches) -> Batches:
+        return (packs.drop_columns(["nodes", "grid"]) for packs in route(batches))
+
+    places = points.select("node", "grid", F.size("embedding").cast("long").alias("size"))
     n_hosts = F.ceil(tile_hosts * space.n_dims / F.greatest("size", F.lit(space.n_dims)))
-    cells = visits.groupBy(_CELL).agg(
-        F.ceil(F.count_if("at_home") / n_hosts).alias("n_columns"),
-        F.ceil(F.count("*") / (n_hosts * _GUESTS_PER_HOST)).alias("n_rows"),
+    cells = map_batches(places, labels, _PACK_LABEL).groupBy(_CELL)
+    cells = cells.agg(
+        F.ceil(F.sum(F.when(F.col("at_home"), F.col("n_points"))) / n_hosts).alias("n_columns"),
+        F.ceil(F.sum("n_points") / (n_hosts * _GUESTS_PER_HOST)).alias("n_rows"),
     )
     cells, found = measured(
         cells.where(F.col("n_columns") > 0),
         n_tiles=F.sum(F.col("n_rows") * F.col("n_columns")),
         n_bytes=F.sum(row_bytes(cells)),
     )
-    visits = lookup(visits, Sized(cells, found["n_bytes"] or 0), _CELL, "inner")
-
-    def tiled(side: DataFrame, own: str, every: str) -> DataFrame:
-        side = side.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"n_{own}s")))
-        return side.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
-
-    def join(tile: pa.Table) -> pa.Table:
-        number, size, is_host = tile["block"][0].as_py(), tile["size"][0].as_py(), tile["host"]
-        hosts, guests = (_points(tile.filter(side), space, number, size) for side in (is_host, pc.invert(is_host)))
-        n_links, roots = join_tile(space, number, hosts, guests)
-        nodes = np.append(hosts.nodes, guests.nodes)
-        return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
-
-    hosts = tiled(visits.where("at_home"), "column", "row").withColumn("host", F.lit(True))
-    guests = tiled(visits, "row", "column").withColumn("host", F.lit(False))
-    tile, n_tasks = [*_CELL, "row", "column"], share_count(points.sparkSession, found["n_tiles"] or 0, 2)
-    tiles = hosts.unionByName(guests).drop("n_rows", "n_columns").repartition(n_tasks, *tile)
-    return tiles.groupBy(tile).applyInArrow(join, "node long, root long, n_links long")
+    packs = map_batches(places, route, f"{_PACK_LABEL}, nodes binary, grid binary")
+    packs = lookup(packs, Sized(cells, found["n_bytes"] or 0), _CELL, "inner")
+
+    def seats(host: bool, own: str, every: str) -> Column:
+        def seat(number: Column) -> Column:
+            at = {own: F.pmod(F.col("luck"), F.col(f"n_{own}s")), every: number}
+            return F.struct(at["row"].alias("row"), at["column"].alias("column"), F.lit(host).alias("host"))
+
+        return F.transform(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1), seat)
+
+    as_guest = seats(False, "row", "column")
+    taken = F.when(F.col("at_home"), F.concat(seats(True, "column", "row"), as_guest)).otherwise(as_guest)
+    tiles = packs.withColumn("luck", F.xxhash64("nodes")).select("*", F.inline(taken))
+    return tiles.drop("luck", "n_rows", "n_columns"), share_count(points.sparkSession, found["n_tiles"] or 0, 4)
+
+
+def _packs(space: Subspaces, number: int, tree: Cells, tile_hosts: int, points: pa.RecordBatch) -> Batches:
+    """The visits of ``points`` in block ``number``. A pack's points have one length, one cell and one role there."""
+    grid, nodes, sizes = _grid_rows(points["grid"], space), points["node"].to_numpy(), points["size"].to_numpy()
+    capacities = np.maximum(tile_hosts * space.n_dims // np.maximum(sizes, space.n_dims) // _PACKS_PER_TILE, 1)
+    visitors, cells, at_home = tree.visits(grid[:, space.blocks[number]], space.budgets[number])
+    kinds = sizes[visitors] << _MAX_DEPTH + 2 | cells << 1 | at_home
+    order, step = np.argsort(kinds, kind="stable"), _BATCH_VALUES // space.n_dims
+    for visits in (order[start : start + step] for start in range(0, len(order), step)):
+        own = visitors[visits]
+        starts = np.flatnonzero(changes(kinds[visits]) | (np.arange(len(own)) % capacities[own] == 0))
+        edges = np.append(starts, len(own))
+        columns = {
+            "size": sizes[own[starts]],
+            "block": np.full(len(starts), number),
+            "cell": cells[visits[starts]],
+            "at_home": at_home[visits[starts]],
+            "n_points": np.diff(edges),
+            "nodes": as_binary(nodes[own], edges),
+            "grid": as_binary(grid[own].ravel(), edges * space.n_dims),
+        }
+        yield pa.record_batch(columns)
+
+
+def _screen(space: Subspaces, tile: pa.Table) -> pa.Table:
+    """Rows of ``_NEEDED`` for the points of a tile's packs whose vectors it needs."""
+    number = tile["block"][0].as_py()
+    hosts, guests = (_places(side, space, number) for side in _sides(tile))
+    needed = np.flatnonzero(screen_tile(space, number, hosts, guests))
+    columns = {
+        **{name: pa.repeat(tile[name][0], len(needed)) for name in _TILE},
+        "node": np.append(hosts.nodes, guests.nodes)[needed],
+        "at_home": np.append(hosts.at_home, guests.at_home)[needed],
+        "host": needed < len(hosts.nodes),
+    }
+    return pa.table(columns)
+
+
+def _verify(space: Subspaces, tile: pa.Table) -> pa.Table:
+    """For each ``node`` that has links in a tile: a ``root`` that it reaches, and ``n_links``."""
+    number, size = tile["block"][0].as_py(), tile["size"][0].as_py()
+    hosts, guests = (_points(side, space, number, size) for side in _sides(tile))
+    n_links, roots = join_tile(space, number, hosts, guests)
+    nodes = np.append(hosts.nodes, guests.nodes)
+    return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
+
+
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return tile.filter(tile["host"]), tile.filter(pc.invert(tile["host"]))
 
 
 def _matrix(embeddings: pa.Array, size: int) -> np.ndarray:
@@ -145,13 +211,12 @@ def _on_grid(space: Subspaces, embeddings: pa.Array) -> dict:
     return {"digest": digests, "grid": as_binary(space.grid(fitted).ravel(), np.arange(len(sizes) + 1) * space.n_dims)}
 
 
-def _visits(space: Subspaces, trees: list[Cells], cells: pa.Array) -> dict:
-    grid = _grid_rows(cells, space)
-    found = [tree.visits(grid[:, block], budget) for tree, block, budget in zip(trees, space.blocks, space.budgets)]
-    points, cell, at_home = map(np.concatenate, zip(*found))
-    block = np.repeat(np.arange(len(found)), [len(visitors) for visitors, _, _ in found])
-    visits = pa.StructArray.from_arrays([block, cell, at_home], ["block", "cell", "at_home"])
-    return {"visits": as_lists(visits.take(np.argsort(points, kind="stable")), offsets_of(np.bincount(points)))}
+def _places(packs: pa.Table, space: Subspaces, number: int) -> Places:
+    """The points in the packs of one side of a tile, in order of the first axis of block ``number``."""
+    nodes, grid = flat_bytes(packs["nodes"])[0].view(np.int64), _grid_rows(packs["grid"], space)
+    at_home = np.repeat(packs["at_home"].to_numpy(), packs["n_points"].to_numpy())
+    order = np.argsort(grid[:, space.blocks[number].start], kind="stable")
+    return Places(nodes[order], at_home[order], grid[order])
 
 
 def _points(rows: pa.Table, space: Subspaces, number: int, size: int) -> Points:

@@ -20,6 +20,7 @@ _STRIP_ROWS = 64
 _PENDING_LINKS = 1 << 17
 # Where one pair in so many is a candidate, as in a dense cluster, one matrix product is cheaper than picking them.
 _DENSE_SHARE = 8
+_DENSE_GRID_SHARE = 32
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -87,6 +88,14 @@ class Cells(NamedTuple):
         return point[node >= own], node[node >= own], (node == own)[node >= own]
 
 
+class Places(NamedTuple):
+    """Distinct vectors of one length, known only by where they lie on the grid."""
+
+    nodes: np.ndarray
+    at_home: np.ndarray
+    grid: np.ndarray
+
+
 class Points(NamedTuple):
     """Distinct vectors of one length, and how many rows each stands for."""
 
@@ -97,6 +106,37 @@ class Points(NamedTuple):
     units: np.ndarray
 
 
+def screen_tile(space: Subspaces, number: int, hosts: Places, guests: Places) -> np.ndarray:
+    """For hosts, then guests: whether they have a candidate in block ``number`` that only a cosine can rule out.
+
+    The grid alone rules out a pair that is further apart than all budgets together, or that belongs to an
+    earlier block. So ``join_tile`` finds the same links among the points that are left.
+    """
+    needed_hosts, needed_guests = (np.zeros(len(side.nodes), bool) for side in (hosts, guests))
+    host_grid, guest_grid, budget = hosts.grid.astype(np.float32), guests.grid.astype(np.float32), sum(space.budgets)
+    lengths, spare = np.vecdot(host_grid, host_grid), budget - np.vecdot(guest_grid, guest_grid)
+    targets = [space.targets(hosts.grid, earlier) for earlier in range(number)]
+    for rows, near, close in _strips(space, number, hosts.grid, guests.grid):
+        if np.count_nonzero(close) * _DENSE_GRID_SHARE >= close.size:
+            columns = near
+            left = close & (2 * guest_grid[rows] @ host_grid[near].T + spare[rows, None] >= lengths[near])
+        else:
+            row, column = np.divmod(np.flatnonzero(close), close.shape[1])
+            guest, host = rows[row], near.start + column
+            within = 2 * np.vecdot(guest_grid[guest], host_grid[host]) + spare[guest] >= lengths[host]
+            columns, column = np.unique(host[within], return_inverse=True)
+            left = np.zeros((len(rows), len(columns)), bool)
+            left[row[within], column] = True
+        left &= ~guests.at_home[rows, None] | (guests.nodes[rows, None] < hosts.nodes[columns])
+        for earlier in range(number):
+            if not left.any():
+                break
+            left &= space.probes(guests.grid[rows], earlier) @ targets[earlier][:, columns] < 0
+        needed_guests[rows] = left.any(axis=1)
+        needed_hosts[columns] |= left.any(axis=0)
+    return np.append(needed_hosts, needed_guests)
+
+
 def join_tile(space: Subspaces, number: int, hosts: Points, guests: Points) -> tuple[np.ndarray, np.ndarray]:
     """For hosts, then guests: how many rows they link with, and the index of one that they reach.
 
@@ -116,20 +156,27 @@ def join_tile(space: Subspaces, number: int, hosts: Points, guests: Points) -> t
     return n_links, _connected(roots, pending)
 
 
-def _links(space: Subspaces, number: int, hosts: Points, guests: Points) -> Iterator[tuple[np.ndarray, ...]]:
-    """The range join in one block, a strip of guests at a time, then the exact cosines.
+def _strips(space: Subspaces, number: int, hosts: np.ndarray, guests: np.ndarray) -> Iterator[tuple]:
+    """The range join in one block: a strip of guests, the slice of hosts beside it, and which pairs are close.
 
-    Both sides are in order of the block's first axis. A pair belongs to the first block that it is
-    close in, so the union of all blocks' candidates holds it once.
+    Both grids are in order of the block's first axis.
     """
     axis, radius = space.blocks[number].start, math.sqrt(space.budgets[number])
-    probes, targets = space.probes(guests.grid, number), space.targets(hosts.grid, number)
-    along = hosts.grid[:, axis].astype(float)
+    probes, targets = space.probes(guests, number), space.targets(hosts, number)
+    along = hosts[:, axis].astype(float)
     for first in range(0, len(probes), _STRIP_ROWS):
         rows = np.arange(first, min(first + _STRIP_ROWS, len(probes)))
-        low, high = np.searchsorted(along, guests.grid[rows[[0, -1]], axis] + [-radius - 1, radius + 1])
-        close = probes[rows] @ targets[:, low:high] >= 0
-        columns = np.flatnonzero(close.any(axis=0))
+        near = slice(*np.searchsorted(along, guests[rows[[0, -1]], axis] + [-radius - 1, radius + 1]))
+        yield rows, near, probes[rows] @ targets[:, near] >= 0
+
+
+def _links(space: Subspaces, number: int, hosts: Points, guests: Points) -> Iterator[tuple[np.ndarray, ...]]:
+    """The candidates of one block whose exact cosine reaches the threshold, a strip of guests at a time.
+
+    A pair belongs to the first block that it is close in, so the union of all blocks' candidates holds it once.
+    """
+    for rows, near, close in _strips(space, number, hosts.grid, guests.grid):
+        low, columns = near.start, np.flatnonzero(close.any(axis=0))
         linked = _cosines(guests.units[rows], hosts.units, low + columns, close[:, columns]) >= space.threshold
         some = linked.any(axis=0)
         if not some.any():

@@ -75,6 +75,31 @@ def test_cosines_are_computed_for_candidates_only(monkeypatch):
     assert sum(n_cosines) == (space.probes(grid, 0) @ space.targets(grid, 0) >= 0).sum() < 0.01 * 2048**2
 
 
+@pytest.mark.parametrize("n_near", [0, 20, 900])
+def test_only_points_with_a_near_candidate_fetch_their_vectors(n_near):
+    space, random = subspaces.Subspaces(64, 0.9, 8, 0), np.random.default_rng(n_near)
+    vectors = random.normal(size=(2048, 64))
+    vectors[:n_near] = vectors[0] + random.normal(size=(n_near, 64)) * 0.25
+    grid, needed = space.grid(subspaces.unit_rows(vectors)), set()
+    for number, block in enumerate(space.blocks):
+        nodes = np.argsort(grid[:, block.start])
+        places = subspaces.Places(nodes, np.ones(2048, bool), grid[nodes])
+        needed |= set(np.tile(nodes, 2)[subspaces.screen_tile(space, number, places, places)])
+        nobody = subspaces.Places(*(column[:0] for column in places))
+        assert not subspaces.screen_tile(space, number, nobody, places).any()
+        assert not subspaces.screen_tile(space, number, places, nobody).any()
+    assert needed == set(range(n_near))
+
+
+def test_pairs_that_the_grid_cannot_tell_apart_are_decided_by_their_cosines(spark):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(64, 64))).Q
+    cosines = 0.9 + np.tile([[1e-12], [-1e-12]], (16, 1))
+    vectors = np.vstack([axes[:32], cosines * axes[:32] + np.sqrt(1 - cosines**2) * axes[32:]])
+    expected = brute_force(vectors, 0.9)
+    assert [row[1] for row in expected] == [1, 0] * 32
+    assert_rows(near_duplicates(table(spark, list(enumerate(vectors))), tile_hosts=3), expected)
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(table(spark, [])).isEmpty()
 
