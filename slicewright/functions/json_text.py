@@ -15,6 +15,8 @@ _UNLIMITED = dict.fromkeys(["maxNumLen", "maxStringLen"], str((1 << 31) - 1))
 _READABLE_LEVELS = 500
 # No shorter text reaches any of those parsers' limits.
 _SHORTEST_REFUSED = 1000
+# Those parsers also refuse a longer key, and no option changes that.
+_LONGEST_KEY = 50_000
 
 _STRING = f'"(?:{STRING_PART})*+"'
 _TOKENS_ONLY = rf"\A(?:[ \t\r\n\[\]{{}},:]|{_STRING}|(?:{SCALAR})(?![^ \t\r\n,\]}}]))*+\z"
@@ -38,7 +40,7 @@ def parse(text: Column, schema: str) -> Column:
 
 def is_value(text: Column) -> Column:
     """Whether a text is exactly one well-formed JSON value, of any kind, size and depth. False for null."""
-    return F.when(_parses(text), True).otherwise((F.octet_length(text) >= _SHORTEST_REFUSED) & _follows_grammar(text))
+    return F.when(parses(text), True).otherwise((F.octet_length(text) >= _SHORTEST_REFUSED) & _follows_grammar(text))
 
 
 def compact(value: Column) -> Column:
@@ -55,15 +57,33 @@ def readable(text: Column) -> Column:
     """
     may_be_deep = count_of(text, "[") + count_of(text, "{") > _READABLE_LEVELS
     shallow = F.when(_follows_grammar(text), _without_deep_levels(text))
-    return F.when(may_be_deep & ~_parses(text), shallow).otherwise(text)
+    return F.when(may_be_deep & ~parses(text), shallow).otherwise(text)
 
 
 def is_object(text: Column) -> Column:
     """Whether a ``readable`` text is exactly one well-formed JSON object. False for null."""
-    return text.rlike(r"\A[ \t\r\n]*\{") & _parses(text)
+    return text.rlike(r"\A[ \t\r\n]*\{") & parses(text)
 
 
-def _parses(text: Column) -> Column:
+def within_parser_limits(text: Column, levels: int) -> Column:
+    """Whether a text's brackets close within ``levels`` of nesting, and ``parses`` can't refuse it for its size."""
+    flat = nested = rf'[^\[\]{{}}"]++|{_STRING}'
+    for _ in range(levels):
+        nested = rf"{flat}|[\[{{](?:{nested})*+[\]}}]"
+    keys_fit = F.when(F.octet_length(text) > _LONGEST_KEY, parses(text)).otherwise(True)
+    return text.rlike(rf"\A(?:{nested})*+\z") & keys_fit
+
+
+def numbers_as_strings(value: Column) -> Column:
+    """A well-formed value with its strings emptied and its numbers quoted. Keys stay.
+
+    Parsed as strings, its numbers then keep their spelling, and no string can pass for one.
+    """
+    key = rf'"((?:{STRING_PART})*+)"(?=[ \t\r\n]*+:)'
+    return F.regexp_replace(value, rf"{key}|{_STRING}|([-\d][-+.\deE]*+)", '"$1$2"')
+
+
+def parses(text: Column) -> Column:
     """Whether Spark's parser reads all of a text as one value.
 
     It stops after the first value and returns what it could read. So the text is put in an array

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.functions.json_text import any_number, exactly, is_object, parse, readable
-from slicewright.operators.batches import Batches, bounded, coalesced, extended, with_columns
-from slicewright.operators.json_tokens import Tokens
+from slicewright.operators.json_paths import numbers_by_path
 from slicewright.plans.metrics.readings import MAX_BLOCKED, if_known
 from slicewright.scratch import scratch_folder
 from slicewright.sinks.tables import Load, publish_load
@@ -117,19 +116,10 @@ def blocked_warnings(polls: DataFrame, max_blocked: int = MAX_BLOCKED) -> DataFr
 def flatten_polls(polls: DataFrame) -> DataFrame:
     """A row for every number in a well-formed body, named by its path: ``gc.0.collectionTime``.
 
-    Keys and depth aren't known beforehand, which no built-in function handles. So whole batches are
-    tokenised at once, and their paths built a level at a time.
+    A poll that was delivered twice counts once. Known and unknown keys are treated alike, at any depth.
     """
-
-    def flatten(batches: Batches) -> Batches:
-        for batch in bounded(batches, "body"):
-            for rows, paths, values in Tokens.of(batch["body"]).numbers():
-                yield with_columns(batch.drop_columns("body").take(rows), {"metric": paths, "value": values})
-
-    bodies = polls.select("poll_id", "node_id", "endpoint", "body").distinct()
-    bodies = bodies.withColumn("body", F.make_valid_utf8("body"))
-    schema = extended(bodies.drop("body"), "metric string, value double")
-    return bodies.mapInArrow(lambda batches: coalesced(flatten(batches)), schema)
+    bodies = polls.select("poll_id", "node_id", "endpoint", "body").dropDuplicates(["poll_id"])
+    return numbers_by_path(bodies, "body").withColumnRenamed("path", "metric")
 
 
 def render_answers(snapshots: DataFrame) -> DataFrame:
