@@ -26,6 +26,15 @@ def changes(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """The least of ``values`` from each first index to its last, both included, from a sparse table."""
+    levels, rows = np.frexp(lasts - firsts + 1)[1] - 1, [values]
+    for level in range(levels.max(initial=0)):
+        rows.append(np.minimum(rows[-1], np.roll(rows[-1], -(1 << level))))
+    table = np.stack(rows)
+    return np.minimum(table[levels, firsts], table[levels, lasts + 1 - (1 << levels)])
+
+
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column without nulls, and its offsets."""
     texts = texts.cast(pa.large_binary())

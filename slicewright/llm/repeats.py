@@ -11,10 +11,12 @@ corpus, the same document included. All occurrences go, and windows never cross
    the suffix array. Runs meet by anchor, a frequent anchor being split further by content, and are
    merged by binary search. That shows the repeats between shards.
 
-Hashes only say where to look. Windows are equal when their bytes are.
+Several lengths share the regions and the suffix arrays, since a repeated window consists of repeated
+shorter ones. Hashes only say where to look. Windows are equal when their bytes are.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,13 +25,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewright.llm.anchors import MIN_LENGTH, Anchors, fingerprints
-from slicewright.llm.arrays import as_binary, as_lists, changes, flat_bytes, flat_values, mixed, offsets_of, owners
+from slicewright.llm.arrays import (
+    as_binary,
+    as_lists,
+    changes,
+    flat_bytes,
+    flat_values,
+    mixed,
+    offsets_of,
+    owners,
+    range_minima,
+)
 from slicewright.llm.frequencies import Features, map_with_counts
 from slicewright.llm.rows import KEY, beside, keyed
 from slicewright.llm.spans import held, outside, with_text
 from slicewright.llm.suffix_arrays import common_prefixes, octets, shared_windows, suffix_array
 from slicewright.llm.tasks import arrow_schema, share_count
-from slicewright.operators.lookup import Sized, lookup, sized
+from slicewright.operators.lookup import lookup
 from slicewright.scratch import materialize, measured
 
 LENGTH = 400
@@ -38,36 +50,45 @@ SHARD_BYTES = 1 << 19
 _CHUNKS_PER_SHARD = 8
 _SHARDS_PER_TASK = 6
 _POSITION = (1 << 32) - 1
-_REGION = "doc_id long, text_key long, start long, bytes binary, counts binary, home long, home_count long"
+# Only the windows that start in a region's first ``n_own`` bytes are its own. Later ones are the next chunk's.
+_REGION = "doc_id long, text_key long, start long, n_own long, bytes binary, counts binary, home long, home_count long"
 _SPAN = "digest binary, begin long, end long"
 # A run's text is snippets of regions: their digests, where they are in them, and where in the text.
 _RUN = "meeting long, bytes binary, order binary, digests array<binary>, origins array<long>, starts array<long>"
 
 
-def repeated_spans(
-    docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES, within: Sized | None = None
-) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``KEY`` and ``spans`` for the documents with repeats: maximal byte ranges ``begin, end``, in order.
 
     Null, empty and other texts shorter than ``length`` have none. A repeated row repeats its whole
-    text. The result doesn't depend on ``shard_bytes``. ``within`` may give the spans of a shorter
-    length. They hold every occurrence of a longer repeat, so only they are searched.
+    text. The result doesn't depend on ``shard_bytes``.
+    """
+    return spans_by_length(docs, {"spans": length}, shard_bytes)
+
+
+def spans_by_length(docs: DataFrame, columns: dict[str, int], shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """``repeated_spans`` for several lengths in one search, each in the column that ``columns`` names.
+
+    A document has a row if it has a repeat of the shortest length. Its other columns may be empty.
     """
-    if length < MIN_LENGTH:
+    lengths = sorted(set(columns.values()))
+    shortest, stride = lengths[0], max(shard_bytes // _CHUNKS_PER_SHARD, lengths[-1])
+    if shortest < MIN_LENGTH:
         raise ValueError(f"a passage has at least {MIN_LENGTH} bytes")
-    chunks = _chunks(docs, length, max(shard_bytes // _CHUNKS_PER_SHARD, length), within)
-    regions = map_with_counts(chunks, partial(_anchors, length), partial(_regions, length), _REGION, 4 / length)
+    find, work = partial(_anchors, shortest), partial(_regions, shortest, stride)
+    regions = map_with_counts(_chunks(docs, lengths, stride), find, work, _REGION, 4 / shortest)
+    content = F.concat(F.format_string("%d:", "n_own").cast("binary"), "bytes")
     regions, found = measured(
-        regions.withColumn("digest", F.unhex(F.sha2("bytes", 256))),
+        regions.withColumn("digest", F.unhex(F.sha2(content, 256))),
         materialize,
         n_bytes=F.sum(F.octet_length("bytes")),
     )
     n_shards = math.ceil((found["n_bytes"] or 1) / shard_bytes)
-    spans = _spans_of_regions(regions, length, shard_bytes, n_shards)
-    by_region = spans.groupBy("digest").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = _spans_of_regions(regions, lengths, shard_bytes, n_shards)
+    by_region = spans.groupBy("digest").agg(F.collect_list(F.struct("length", "begin", "end")).alias("spans"))
     placed = lookup(regions.select(*KEY, "start", "digest"), by_region, ["digest"], "inner")
     placed = placed.select(*KEY, "start", F.inline("spans"))
-    return _merged(placed.withColumns({edge: F.col("start") + F.col(edge) for edge in ("begin", "end")}))
+    return _merged(placed.withColumns({edge: F.col("start") + F.col(edge) for edge in ("begin", "end")}), columns)
 
 
 def cut_repeats(
@@ -77,9 +98,7 @@ def cut_repeats(
 
     With ``n_words``, ``text`` follows: what ``remove_repeats`` leaves of it, which may be nothing.
     """
-    window = _window(length, n_words)
-    shortest = sized(repeated_spans(docs, window, shard_bytes))
-    spans = shortest if window == length else repeated_spans(docs, length, shard_bytes, within=shortest)
+    spans = spans_by_length(docs, {"spans": length, "shortest": _window(length, n_words)}, shard_bytes)
     marked = lookup(keyed(docs).withColumn("bytes", F.col("text").cast("binary")), spans, KEY)
     columns = [
         "doc_id",
@@ -89,7 +108,6 @@ def cut_repeats(
     ]
     if n_words is None:
         return marked.select(columns)
-    marked = lookup(marked, shortest.named(*KEY, "shortest"), KEY)
     marked = marked.withColumn("passages", held(F.col("bytes"), partial(_passages, length, n_words, "shortest")))
     left = outside(F.col("bytes"), F.col("passages")).cast("string")
     return marked.select(*columns, F.coalesce(left, "text").alias("text"))
@@ -138,58 +156,61 @@ def _passages(length: int, n_words: int | None, spans: str, data: Column) -> Col
     return F.transform(spans if n_words is None else F.filter(spans, is_long), on_characters)
 
 
-def _chunks(docs: DataFrame, length: int, stride: int, within: Sized | None) -> DataFrame:
-    """The texts, or their spans ``within``, in overlapping chunks, so that each window is in exactly one."""
+def _chunks(docs: DataFrame, lengths: list[int], stride: int) -> DataFrame:
+    """The texts in overlapping chunks. Each has all the windows that start in its first ``stride`` bytes."""
     texts = keyed(docs).withColumn("text", F.col("text").cast("binary"))
-    if within is None:
-        parts = texts.withColumns({"begin": F.lit(0), "end": F.octet_length("text")})
-    else:
-        parts = lookup(texts, within, KEY, "inner").select(*texts.columns, F.inline("spans"))
-    begin, end, start = F.col("begin").cast("int"), F.col("end").cast("int"), F.col("start")
-    starts = F.explode(F.when(end - length >= begin, F.sequence(begin, end - length, F.lit(stride))))
-    chunk = F.substring("text", start + 1, F.least(F.lit(stride + length - 1), end - start))
-    return parts.withColumn("start", starts).select(*KEY, chunk.alias("text"), "start")
-
-
-def _merged(spans: DataFrame) -> DataFrame:
-    """Per document, the union of its spans."""
-    in_order = Window.partitionBy(*KEY).orderBy("begin", "end")
+    last_start = F.octet_length("text") - lengths[0]
+    starts = F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(stride))))
+    chunk = F.substring("text", F.col("start") + 1, F.lit(stride + lengths[-1] - 1))
+    return texts.withColumn("start", starts).select(*KEY, chunk.alias("text"), "start")
+
+
+def _merged(spans: DataFrame, columns: dict[str, int]) -> DataFrame:
+    """Per document, the union of its spans of each length."""
+    in_order = Window.partitionBy(*KEY, "length").orderBy("begin", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chosen = {name: F.when(F.col("length") == length, F.struct("begin", "end")) for name, length in columns.items()}
     return (
-        spans.select(*KEY, "begin", "end")
+        spans.select(*KEY, "length", "begin", "end")
         .distinct()
         .withColumn("after_gap", F.col("begin") > reached)
         .withColumn("number", F.count_if("after_gap").over(in_order))
-        .groupBy(*KEY, "number")
+        .groupBy(*KEY, "length", "number")
         .agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
+        .agg(*(F.sort_array(F.collect_list(span)).alias(name) for name, span in chosen.items()))
     )
 
 
-def _spans_of_regions(regions: DataFrame, length: int, shard_bytes: int, n_shards: int) -> DataFrame:
-    """Rows of ``_SPAN``: the repeats in each distinct region, within shards and between them."""
+def _spans_of_regions(regions: DataFrame, lengths: list[int], shard_bytes: int, n_shards: int) -> DataFrame:
+    """Rows of ``length`` and ``_SPAN``: the repeats in each distinct region, within shards and between them."""
     n_tasks = share_count(regions.sparkSession, n_shards, _SHARDS_PER_TASK)
-    span_schema, run_schema, schema = map(arrow_schema, [_SPAN, _RUN, f"{_SPAN}, {_RUN}"])
+    span_fields, run_fields, fields = (f"length long, {rest}" for rest in (_SPAN, _RUN, f"{_SPAN}, {_RUN}"))
+    span_schema, run_schema, schema = map(arrow_schema, [span_fields, run_fields, fields])
     # Regions that share their least anchor stay together, as far as a part of a shard holds them.
     n_salts = F.ceil(F.col("home_count") * F.octet_length("bytes") / (shard_bytes / 2))
     shard = F.pmod(F.xxhash64("home", F.pmod(F.xxhash64("digest"), n_salts)), F.lit(n_shards))
 
     def sort_shard(rows: pa.Table) -> pa.Table:
-        shard = _Shard(rows, length)
-        runs = shard.runs(n_shards, shard_bytes)
-        return pa.concat_tables([shard.spans(), runs], promote_options="default").cast(schema)
+        findings = _Shard(rows, lengths).findings(n_shards, shard_bytes)
+        return pa.concat_tables(findings, promote_options="default").cast(schema)
 
     def merge_runs(runs: pa.Table) -> pa.Table:
-        return _shared_spans(runs, length).cast(span_schema)
+        length = runs["length"][0].as_py()
+        return _with_length(_shared_spans(runs, length), length).cast(span_schema)
 
-    same = [F.first(name).alias(name) for name in ("bytes", "counts", "home", "home_count")]
+    same = [F.first(name).alias(name) for name in ("n_own", "bytes", "counts", "home", "home_count")]
     distinct = regions.groupBy("digest").agg(F.count("*").alias("copies"), *same)
     shards = distinct.withColumn("shard", shard).repartition(n_tasks, "shard").groupBy("shard")
-    found = materialize(shards.applyInArrow(sort_shard, f"{_SPAN}, {_RUN}"))
+    found = materialize(shards.applyInArrow(sort_shard, fields))
     within = found.where(F.col("meeting").isNull()).select(span_schema.names)
     runs = found.where(F.col("meeting").isNotNull()).select(run_schema.names)
-    return within.union(runs.repartition(n_tasks, "meeting").groupBy("meeting").applyInArrow(merge_runs, _SPAN))
+    meetings = runs.repartition(n_tasks, "meeting", "length").groupBy("meeting", "length")
+    return within.union(meetings.applyInArrow(merge_runs, span_fields))
+
+
+def _with_length(rows: pa.Table, length: int) -> pa.Table:
+    return rows.add_column(0, "length", pa.repeat(length, len(rows)))
 
 
 def _anchors(length: int, chunks: pa.ChunkedArray) -> Features:
@@ -197,7 +218,7 @@ def _anchors(length: int, chunks: pa.ChunkedArray) -> Features:
     return Features.of(anchors.fingerprints, anchors)
 
 
-def _regions(length: int, block: pa.Table, features: Features, counts: np.ndarray) -> dict:
+def _regions(length: int, stride: int, block: pa.Table, features: Features, counts: np.ndarray) -> dict:
     """The stretches of windows whose anchors repeat, each with the corpus counts of its anchors."""
     counts = counts[features.occurrences]
     anchors = Anchors(*(column[counts > 1] for column in features.places))
@@ -211,6 +232,7 @@ def _regions(length: int, block: pa.Table, features: Features, counts: np.ndarra
     return {
         **{name: block[name].take(chunks) for name in KEY},
         "start": block["start"].to_numpy()[chunks] + begins - offsets[chunks],
+        "n_own": np.clip(offsets[chunks] + stride, begins, ends) - begins,
         "bytes": [data[begin:end].tobytes() for begin, end in zip(begins.tolist(), ends.tolist())],
         "counts": as_binary(counts, edges),
         "home": anchors.fingerprints[least].view(np.int64),
@@ -219,34 +241,48 @@ def _regions(length: int, block: pa.Table, features: Features, counts: np.ndarra
 
 
 class _Shard:
-    """Regions end to end, and their windows in the order of the suffix array."""
+    """Regions end to end, with their suffix array and the anchors of their shortest windows."""
 
-    def __init__(self, regions: pa.Table, length: int):
-        self._regions, self._length = regions, length
+    def __init__(self, regions: pa.Table, lengths: list[int]):
+        self._regions, self._lengths = regions, lengths
         self._text, self._offsets = flat_bytes(regions["bytes"])
         self._region_at, self._copies = owners(self._offsets), regions["copies"].to_numpy()
-        order = suffix_array(self._text, length)
-        classes = np.cumsum(common_prefixes(self._text, order, length) < length)
-        inside = order + length <= self._offsets[1:][self._region_at[order]]
-        self._windows, self._classes = order[inside], classes[inside]
-
-    def spans(self) -> pa.Table:
-        """The windows that occur twice in this shard, counting every copy of a region."""
-        times = np.bincount(self._classes, self._copies[self._region_at[self._windows]])
-        repeated = np.sort(self._windows[times[self._classes] > 1])
-        regions, begins, ends = _stretches(repeated, self._offsets, self._length)
+
+        anchors = Anchors.of(self._text, self._offsets, lengths[0])
+        counts = flat_bytes(regions["counts"])[0].view(np.uint32)
+        self._fingerprints, firsts, self._ids = np.unique(anchors.fingerprints, return_index=True, return_inverse=True)
+        self._counts = counts[firsts].astype(np.uint64)
+        self._anchor_at = owners(np.append(anchors.firsts, len(self._text)))
+        only_here = counts == np.bincount(self._ids, self._copies[anchors.texts])[self._ids]
+        self._n_only_here = offsets_of(only_here)
+
+    def findings(self, n_meetings: int, meeting_windows: int) -> Iterator[pa.Table]:
+        """For each length, its rows of ``_SPAN`` and its rows of ``_RUN``."""
+        order = suffix_array(self._text, self._lengths[-1])
+        shared, regions = common_prefixes(self._text, order, self._lengths[-1]), self._region_at[order]
+        own_ends = self._offsets[:-1] + self._regions["n_own"].to_numpy()
+        for length in self._lengths:
+            inside = np.flatnonzero(order < np.minimum(own_ends, self._offsets[1:] - length + 1)[regions])
+            windows, classes = order[inside], np.cumsum(shared < length)[inside]
+            times = np.bincount(classes, self._copies[regions[inside]])
+            yield _with_length(self._spans(windows.compress(times[classes] > 1), length), length)
+            leaving = self._leaving(windows.compress(changes(classes)), length, n_meetings, meeting_windows)
+            yield _with_length(self._runs(*leaving, length), length)
+
+    def _spans(self, repeated: np.ndarray, length: int) -> pa.Table:
+        """Rows of ``_SPAN`` for the windows that occur twice in this shard, counting every copy of a region."""
+        regions, begins, ends = _stretches(np.sort(repeated), self._offsets, length)
         shift = self._offsets[regions]
         return pa.table({"digest": self._regions["digest"].take(regions), "begin": begins - shift, "end": ends - shift})
 
-    def runs(self, n_meetings: int, meeting_windows: int) -> pa.Table:
-        """Rows of ``_RUN`` with the distinct windows that another shard may have as well."""
-        windows, meetings = self._leaving(n_meetings, meeting_windows)
+    def _runs(self, windows: np.ndarray, meetings: np.ndarray, length: int) -> pa.Table:
+        """Rows of ``_RUN`` for distinct windows in the order of the suffix array."""
         # With the meeting above the position in one integer, one pass finds the snippets of all runs.
         in_runs = (meetings.astype(np.int64) << 32 | windows)[np.argsort(meetings, kind="stable")]
         in_text = np.sort(in_runs)
         places = in_text & _POSITION
-        first = changes(self._region_at[places]) | (np.diff(in_text, prepend=0) > self._length)
-        snippets, begins, ends = in_text[first], places[first], places[np.roll(first, -1)] + self._length
+        first = changes(self._region_at[places]) | (np.diff(in_text, prepend=0) > length)
+        snippets, begins, ends = in_text[first], places[first], places[np.roll(first, -1)] + length
         edges, window_edges = (np.flatnonzero(np.append(changes(keys >> 32), True)) for keys in (snippets, in_runs))
 
         offsets, regions, text = offsets_of(ends - begins), self._region_at[begins], memoryview(self._text)
@@ -263,20 +299,19 @@ class _Shard:
         }
         return pa.table(columns)
 
-    def _leaving(self, n_meetings: int, meeting_windows: int) -> tuple[np.ndarray, np.ndarray]:
-        """Those windows, and for each a meeting that depends only on its bytes."""
-        anchors = Anchors.of(self._text, self._offsets, self._length)
-        counts = flat_bytes(self._regions["counts"])[0].view(np.uint32)
-        _, ids = np.unique(anchors.fingerprints, return_inverse=True)
-        elsewhere = counts != np.bincount(ids, self._copies[anchors.texts])[ids]
-
-        windows = self._windows[changes(self._classes)]
-        anchor = owners(np.append(anchors.firsts, len(self._text)))[windows]
-        windows, anchor = windows[elsewhere[anchor]], anchor[elsewhere[anchor]]
-        keys = anchors.fingerprints[anchor]
-        n_splits = (counts.astype(np.uint64) * self._length // meeting_windows + 1)[anchor]
+    def _leaving(
+        self, windows: np.ndarray, length: int, n_meetings: int, meeting_windows: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The windows that another shard may have as well, and for each a meeting that depends only on its bytes.
+
+        That shard would have the anchors of all the shortest windows within one. The least names the meeting.
+        """
+        first, last = self._anchor_at[windows], self._anchor_at[length - self._lengths[0] :][windows]
+        elsewhere = np.flatnonzero(self._n_only_here[first] == self._n_only_here[last + 1])
+        windows, least = windows[elsewhere], range_minima(self._ids, first[elsewhere], last[elsewhere])
+        keys, n_splits = self._fingerprints[least], (self._counts * length // meeting_windows + 1)[least]
         hot = n_splits > 1
-        keys[hot] += fingerprints(octets(self._text), windows[hot], self._length) % n_splits[hot]
+        keys[hot] += fingerprints(octets(self._text), windows[hot], length) % n_splits[hot]
         return windows, (mixed(keys) % n_meetings).astype(np.min_scalar_type(n_meetings))
 
 

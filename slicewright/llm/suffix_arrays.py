@@ -19,30 +19,32 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The positions in order of their first ``depth`` bytes or more.
 
     Larsson and Sadakane's refinement: groups of suffixes that agree in ``h`` bytes are sorted by the
-    group ``h`` bytes further on, and a suffix that is alone in its group is never touched again.
+    group ``h`` bytes further on, and a suffix that is alone in its group is never touched again. As far as
+    one integer has room, a round also takes the groups after that one.
     """
-    n = len(text)
-    positions = np.arange(n, dtype=np.uint64)
-    # The first four bytes, how many of them exist, and the position, in one sortable integer.
-    heads = octets(text)[:n].astype("<u4").byteswap().astype(np.uint64)
-    keys = np.sort(heads << 32 | np.minimum(positions[::-1], 3) << 30 | positions)
-    order, keys, sorted_bytes = (keys & (1 << 30) - 1).astype(np.int64), keys >> 30, 4
-    # A group is named by its first slot. Beyond the end, numbers fall so that shorter suffixes come first.
-    group = np.concatenate([np.zeros(n, np.int32), -1 - np.arange(depth, dtype=np.int32)])
-    slots, suffixes = np.arange(n, dtype=np.int32), order
+    n, bits = len(text), (len(text) + depth).bit_length()
+    positions, sorted_bytes = np.arange(n, dtype=np.uint64), (61 - bits) // 8
+    # The first bytes, how many of them exist, and the position, in one sortable integer.
+    heads = octets(text)[:n].byteswap() >> 64 - 8 * sorted_bytes
+    keys = np.sort((heads << 3 | np.minimum(positions[::-1], sorted_bytes - 1)) << bits | positions)
+    order, keys = (keys & (1 << bits) - 1).view(np.int64), keys >> bits
+    # A group is named by its first slot plus depth. Beyond the end, numbers fall so that shorter suffixes come first.
+    group = np.concatenate([np.zeros(n, np.int32), np.arange(depth, dtype=np.int32)[::-1]])
+    slots, suffixes = np.arange(n), order
     while sorted_bytes < depth and len(slots):
         first = changes(keys)
         numbers = np.maximum.accumulate(slots * first)
-        group[suffixes] = numbers
+        group[suffixes] = numbers.astype(np.int32) + depth
         unsorted = np.flatnonzero(~(first & np.append(first[1:], True)))
-        slots, suffixes = slots[unsorted], suffixes[unsorted]
+        slots, suffixes, keys = slots[unsorted], suffixes[unsorted], numbers[unsorted]
 
-        step = min(sorted_bytes, depth - sorted_bytes)
-        keys = (numbers[unsorted].astype(np.int64) << 32) + group[step:][suffixes]
+        for step in range(sorted_bytes, depth, sorted_bytes)[: 63 // bits - 1]:
+            keys <<= bits
+            keys |= group[min(step, depth - sorted_bytes) :].take(suffixes)
         refined = np.argsort(keys, kind="stable")
         keys, suffixes = keys[refined], suffixes[refined]
         order[slots] = suffixes
-        sorted_bytes += step
+        sorted_bytes *= 63 // bits
     return order
 
 
