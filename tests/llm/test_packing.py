@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from slicewright.llm import queries
 from slicewright.llm.genetic import Island, lower_bound
-from slicewright.llm.packing import Evolution, assemble, cut_pieces, pack
+from slicewright.llm.packing import _ISLANDS, Evolution, _epoch, assemble, cut_pieces, pack
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import awkward_rows, documents, prose, stored_rows
 from tests.llm.test_tokens import TOKENIZER, library, packed
@@ -51,6 +51,23 @@ def test_children_are_valid_and_the_bound_is_a_bound(sizes):
     assert -(-sum(sizes) // 20) <= lower_bound(island.sizes, 20) <= fewest_bins(sizes)
 
 
+def test_evolution_finds_the_fewest_bins_for_small_inputs():
+    random = np.random.default_rng(0)
+    for sizes in random.integers(3, 12, (150, 8)):
+        island = Island(sizes, 20, random)
+        assert island.cost(island.evolve(island.founders(5), 200)[0])[0] == fewest_bins(sizes.tolist())
+
+
+def test_an_elite_migrates_one_island_further_in_every_epoch(spark):
+    poor, elite = (np.array(bins, np.int32).tobytes() for bins in ([0, 1, 2, 3], [0, 0, 1, 1]))
+    islands = spark.createDataFrame([(0, n, [5] * 4, [poor if n else elite]) for n in range(3)], _ISLANDS)
+    for epoch in range(3):
+        # Without children, only migration can improve an island.
+        islands = _epoch(islands, 10, Evolution(islands=3, population=1, children=0), epoch)
+        populations = islands.where(F.col("sizes").isNotNull()).collect()
+        assert {row.island for row in populations if row.packings == [elite]} == set(range(epoch + 1))
+
+
 def test_evolution_beats_best_fit_decreasing():
     random = np.random.default_rng(1)
     island = Island(random.integers(20, 101, 500), 150, random)
