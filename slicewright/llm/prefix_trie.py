@@ -5,7 +5,8 @@ paths into shards, and the trie of these *splitters* is the *skeleton*, which is
 members lie in two shards begins the splitter between them. So every node outside the skeleton is
 finished by one pass over one sorted shard, and a skeleton node is the sum of what the shards found for it.
 
-Splitters include the conversation's id, so even the copies of one conversation spread over shards.
+Splitters include the conversation's id, so even the copies of one conversation spread over shards. So do
+the turns of a very long one; see ``legs``.
 """
 
 from bisect import bisect_right
@@ -18,21 +19,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slicewright.llm.legs import KEY_BYTES, Legs, as_path, key_of
 from slicewright.llm.tasks import map_batches, per_worker, share_count
 from slicewright.operators.batches import Batches, as_batches, extended, grouped, with_columns
 from slicewright.operators.lookup import lookup, sized
+from slicewright.operators.sequences import Sequences
 from slicewright.scratch import materialize, measured
+from slicewright.session import segment_rows
 
 NODE = ["conv_id", "depth"]
 TOTALS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 SHARD_TURNS = 1 << 17
 
-_KEY_BYTES = 16
+_LEG_TURNS = 1 << 10
 _SAMPLES_PER_SHARD = 16
 # Bounds the sample, and with it the skeleton. Beyond it there are fewer and larger shards.
 _SAMPLE_TURNS = 1 << 20
 _FOUND = """conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long,
-    saved_tokens long, turn_key binary, ends array<long>, skeleton_no long, parent_no long"""
+    saved_tokens long, turn_key binary, ends array<long>, skeleton_no long, parent_no long, leg long"""
 
 
 class PrefixTrie(NamedTuple):
@@ -63,34 +67,50 @@ class PrefixTrie(NamedTuple):
 
 
 def conversation_paths(turns: DataFrame, n_tokens: Column | None = None) -> DataFrame:
-    """Rows ``conv_id, turn, role, text`` as one per conversation, with ``steps`` of ``turn_key`` and ``n_tokens``.
+    """Rows ``conv_id, turn, role, text`` as ``conv_id, part`` with ``steps`` of ``turn_key`` and ``n_tokens``.
 
     A turn's key is 128 bits of the SHA-256 of its role and text, of which null is empty. Its tokens are
     its text's UTF-8 bytes unless ``n_tokens`` gives them. Turns go by ``turn``, null first, then by role and
     text; only the texts of such ties are shuffled. A repeated row is a repeated turn, and a row without
-    ``conv_id`` is in no conversation. The steps of one conversation must fit a row.
+    ``conv_id`` is in no conversation. A conversation is part 0, and one more for each further ``segment_rows`` turns.
     """
     n_tokens = F.zeroifnull(F.octet_length("text") if n_tokens is None else n_tokens).cast("long")
-    turns = _filled(turns, n_tokens.alias("n_tokens"))
+    # The row's number lets even the repeats of one row spread over segments.
+    turns = _filled(turns, n_tokens.alias("n_tokens"), F.monotonically_increasing_id().alias("row_no"))
     ties = turns.groupBy("conv_id", "turn").count().where(F.col("count") > 1)
     tie = F.when(F.col("count").isNotNull(), F.struct("role", "text"))
-    placed = F.struct("turn", tie.alias("tie"), F.struct(_turn_key(), "n_tokens").alias("step"))
-    steps = F.sort_array(F.collect_list(placed))["step"]
-    return lookup(turns, ties, ["conv_id", "turn"]).groupBy("conv_id").agg(steps.alias("steps"))
+    step = F.struct(_turn_key(), "n_tokens").alias("step")
+    placed = lookup(turns, ties, ["conv_id", "turn"]).select("conv_id", "turn", tie.alias("tie"), "row_no", step)
+    in_order, part = Sequences.of(placed, ["conv_id"], ["turn", "tie", "row_no"], within=turns), F.lit(0).cast("long")
+    if in_order.segmented:
+        placed, part = in_order.numbered("place"), F.floor(F.col("place") / segment_rows(turns.sparkSession))
+    steps = F.sort_array(F.collect_list(F.struct("turn", "tie", "step")))["step"]
+    return placed.withColumn("part", part).groupBy("conv_id", "part").agg(steps.alias("steps"))
 
 
 def build_trie(paths: DataFrame, shard_turns: int = SHARD_TURNS) -> PrefixTrie:
-    """The trie of ``conversation_paths``, whatever ``shard_turns`` is.
+    """The trie of ``conversation_paths``, whatever ``shard_turns`` is and however they are divided into parts.
 
     A conversation without steps ends at the root. Without conversations there are no nodes at all.
     """
-    spark, keys = paths.sparkSession, F.col("steps.turn_key").cast("array<string>")
-    paths, size = measured(
-        paths.select("conv_id", F.array_join(keys, "").cast("binary").alias("path"), "steps.n_tokens"),
-        materialize,
-        weight=F.zeroifnull(F.sum(_weight())),
-    )
-    splitters = _splitters(paths, size["weight"], share_count(spark, size["weight"], shard_turns))
+    legs, weight = Legs(min(segment_rows(paths.sparkSession), _LEG_TURNS)), F.zeroifnull(F.sum(_weight()))
+    paths = paths.select("conv_id", "part", as_path(F.col("steps.turn_key")), "steps.n_tokens")
+    paths, size = measured(paths, materialize, weight=weight, n_long=F.count_if(legs.is_long()))
+    if not size["n_long"]:
+        whole = _sharded_trie(paths.drop("part"), size["weight"], shard_turns)
+        return PrefixTrie(whole.nodes.drop("leg"), whole.end_runs.drop("leg"))
+
+    is_later = F.col("leg") > 0
+    paths, size = measured(legs.cut(paths), materialize, weight=weight, later=F.sum(_weight() * is_later.cast("int")))
+    later = _sharded_trie(paths.where(is_later), size["later"], shard_turns)
+    pieces = _sharded_trie(legs.with_amounts_beyond(paths, later.nodes), size["weight"], shard_turns)
+    return PrefixTrie(legs.stitched(pieces.nodes), legs.true_ends(pieces.end_runs))
+
+
+def _sharded_trie(paths: DataFrame, weight: int, shard_turns: int) -> PrefixTrie:
+    """The trie of paths or legs that each fit a row."""
+    spark = paths.sparkSession
+    splitters = _splitters(paths, weight, share_count(spark, weight, shard_turns))
     skeleton, schema = per_worker(spark, splitters, Skeleton.of), StructType.fromDDL(_FOUND)
 
     def route(batches: Batches) -> Batches:
@@ -141,6 +161,7 @@ class _Open:
     turn_key: bytes | None
     n_tokens: int
     skeleton_no: int | None
+    leg: int = 0
     n_convs: int = 0
     n_children: int = 0
     n_leaves: int = 0
@@ -153,13 +174,15 @@ def _walk(rows: Iterable[dict], shard: int, skeleton: Skeleton) -> Iterator[dict
     """Rows of ``_FOUND`` for a sorted shard: its finished nodes, and its parts of the skeleton's."""
     stack = []
     for row in rows:
-        keys, conv_id = _keys(row["path"]), row["conv_id"]
+        keys, conv_id, leg = _keys(row["path"]), row["conv_id"], row.get("leg", 0)
         stack = stack or [_Open(conv_id, None, 0, 0)]
         yield from _leave(stack, _n_shared(stack, keys), for_good=True)
         for key, n_tokens in zip(keys[len(stack) - 1 :], row["n_tokens"][len(stack) - 1 :]):
-            stack.append(_Open(conv_id, key, n_tokens, skeleton.children.get((stack[-1].skeleton_no, key))))
+            stack.append(_Open(conv_id, key, n_tokens, skeleton.children.get((stack[-1].skeleton_no, key)), leg))
         stack[-1].ends.append(conv_id)
         stack[-1].n_convs += 1
+        stack[-1].n_leaves += row.get("more_leaves", 0)
+        stack[-1].saved_tokens += row.get("more_saved", 0)
     following = skeleton.path_after(shard)
     yield from _leave(stack, 0 if following is None else _n_shared(stack, _keys(following)), for_good=True)
     yield from _leave(stack, 0, for_good=False)
@@ -182,7 +205,7 @@ def _leave(stack: list[_Open], n_staying: int, for_good: bool) -> Iterator[dict]
         node.n_leaves += for_good and not node.n_children
         node.saved_tokens += (node.n_convs - for_good) * node.n_tokens
         yield from ({**child, "parent_conv_id": node.conv_id} for child in node.waiting)
-        found = {name: getattr(node, name) for name in ("conv_id", *TOTALS, "turn_key", "ends", "skeleton_no")}
+        found = {name: getattr(node, name) for name in ("conv_id", *TOTALS, "turn_key", "ends", "skeleton_no", "leg")}
         found["depth"] = len(stack)
         if not stack:
             yield found
@@ -203,14 +226,15 @@ def _with_skeleton_reduced(found: DataFrame) -> PrefixTrie:
     """Add up the skeleton's parts, and name the skeleton nodes to their children and their ends."""
     parts = found.where(F.col("skeleton_no").isNotNull())
     totals = [F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in TOTALS)]
-    skeleton = sized(parts.groupBy("skeleton_no", "parent_no", "depth", "turn_key").agg(*totals))
+    skeleton = sized(parts.groupBy("skeleton_no", "parent_no", "depth", "turn_key", "leg").agg(*totals))
     names = skeleton.select("skeleton_no", "conv_id")
 
     nodes = found.where(F.col("skeleton_no").isNull()).unionByName(skeleton.rows, allowMissingColumns=True)
     parent = F.coalesce("parent_conv_id", "named").alias("parent_conv_id")
     nodes = lookup(nodes, names.named("parent_no", "named"), ["parent_no"])
     runs = lookup(parts.where(F.size("ends") > 0).drop("conv_id"), names, ["skeleton_no"])
-    return PrefixTrie(nodes.select(*NODE, parent, *TOTALS, "turn_key", "ends"), runs.select(*NODE, "ends"))
+    nodes = nodes.select(*NODE, parent, *TOTALS, "turn_key", "ends", "leg")
+    return PrefixTrie(nodes, runs.select(*NODE, "ends", "leg"))
 
 
 def _splitters(paths: DataFrame, weight: int, n_shards: int) -> list[tuple[bytes, int]]:
@@ -233,7 +257,7 @@ def _weight() -> Column:
 
 
 def _keys(path: bytes) -> list[bytes]:
-    return [path[start : start + _KEY_BYTES] for start in range(0, len(path), _KEY_BYTES)]
+    return [path[start : start + KEY_BYTES] for start in range(0, len(path), KEY_BYTES)]
 
 
 def _filled(turns: DataFrame, *more: Column) -> DataFrame:
@@ -243,5 +267,4 @@ def _filled(turns: DataFrame, *more: Column) -> DataFrame:
 
 def _turn_key() -> Column:
     # The role's length keeps apart turns that differ only in where the role ends.
-    digest = F.sha2(F.concat(F.octet_length("role").cast("string"), F.lit(":"), "role", "text"), 256)
-    return F.substring(F.unhex(digest), 1, _KEY_BYTES).alias("turn_key")
+    return key_of(F.concat(F.octet_length("role").cast("string"), F.lit(":"), "role", "text")).alias("turn_key")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slicewright.llm import prefix_trie
 from slicewright.llm.prefix_trie import NODE, TOTALS, build_trie, conversation_paths
 from slicewright.llm.queries import trie_report
+from slicewright.session import SEGMENT_ROWS
 from tests.compare import assert_rows
 from tests.plain import digest
 
@@ -80,6 +81,31 @@ def test_the_report_with_turnless_conversations_and_any_sample(spark, monkeypatc
     assert_rows(trie_report(paths), expected)
 
 
+@pytest.mark.parametrize("leg_turns", [1, 3])
+def test_branches_and_ends_where_legs_meet(spark, monkeypatch, leg_turns):
+    monkeypatch.setattr(prefix_trie, "_LEG_TURNS", leg_turns)
+    nodes = brute_force(conversations(branching_rows())).values()
+    expected = [(*node, digest(",".join(map(str, ends)))) for *node, ends in nodes]
+    assert_rows(trie_report(conversation_paths(turns_table(spark, branching_rows()))), expected)
+
+
+def test_one_conversation_of_repeated_rows_spreads_over_rows_and_shards(spark, monkeypatch):
+    session, found, splitters = spark.newSession(), [], prefix_trie._splitters
+    session.conf.set(SEGMENT_ROWS, 100)
+    monkeypatch.setattr(prefix_trie, "_splitters", lambda *given: found.append(splitters(*given)) or found[-1])
+    paths = conversation_paths(turns_table(session, [(2, None, "bot", "hm")] * 3000 + [(1, 0, "bot", "hm")] * 250))
+    assert paths.agg(F.max(F.size("steps"))).first()[0] == 100
+
+    def node(depth: int) -> tuple:
+        parent = None if not depth else 1 + (depth > 251)
+        saved = 2 * max(251 - max(depth, 1), 0)
+        return 1 + (depth > 250), depth, parent, 1 + (depth <= 250), int(depth < 3000), 1, saved
+
+    nodes = build_trie(paths, shard_turns=400).nodes
+    assert_rows(nodes.select(*NODE, "parent_conv_id", *TOTALS), map(node, range(3001)))
+    assert sum(conv_id == 2 for _, conv_id in found[-1]) >= 4
+
+
 def test_tokens_can_come_from_a_column(spark):
     turns = turns_table(spark, [(n, 0, "user", "hi") for n in range(3)]).withColumn("n_tokens", F.lit(50))
     nodes = build_trie(conversation_paths(turns, F.col("n_tokens"))).nodes
