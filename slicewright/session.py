@@ -1,9 +1,9 @@
 """The Spark session and the settings that the library reads from it."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SEGMENT_ROWS = "spark.slicewright.segmentRows"
 SEGMENT_BYTES = "spark.slicewright.segmentBytes"
@@ -33,6 +33,26 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def child_session(spark: SparkSession, conf: Mapping[str, str | int]) -> SparkSession:
+    """A session with the settings that ``spark`` has now and with ``conf``, which ``spark`` doesn't get."""
+    child = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in conf.items():
+        child.conf.set(name, value)
+    return child
+
+
+def scan_with(
+    spark: SparkSession, conf: Mapping[str, str | int], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """What ``read`` gives, as a DataFrame of ``spark`` whose scan alone has the reader settings ``conf``.
+
+    A file scan keeps the settings of the session that declared it, whichever session runs the query.
+    """
+    scan = read(child_session(spark, conf))._jdf.queryExecution().analyzed()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, scan), spark)
+
+
 def segment_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given; longer groups are split."""
     return int(spark.conf.get(SEGMENT_ROWS, str(1 << 16)))

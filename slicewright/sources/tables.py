@@ -1,7 +1,10 @@
 """Tables that are stored as ``<folder>/<name>.parquet``, a file or a folder of files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from slicewright.session import scan_with
 from slicewright.sources.schemas import TABLES
 
 # By default a file stream ignores files that are a week older than its newest one.
@@ -12,26 +15,31 @@ _WITH_LARGE_ROWS = ("uploads", "transfer_calls")
 _READER_BATCH, _LARGE_ROWS_AT_ONCE = "spark.sql.parquet.columnarReaderBatchSize", 32
 
 
-def allow_large_rows(spark: SparkSession) -> None:
-    """Have Parquet read a few rows at a time, unless the session says how many. No scan can say so alone."""
-    if spark.conf.get(_READER_BATCH, None) is None:
-        spark.conf.set(_READER_BATCH, _LARGE_ROWS_AT_ONCE)
+def with_large_rows(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """A Parquet scan of a few rows at a time, unless the session says how many. Other scans aren't affected."""
+    if spark.conf.get(_READER_BATCH, None) is not None:
+        return read(spark)
+    return scan_with(spark, {_READER_BATCH: _LARGE_ROWS_AT_ONCE}, read)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table, with its declared schema if it has one."""
-    if name in _WITH_LARGE_ROWS:
-        allow_large_rows(spark)
-    reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.read.schema(TABLES[name]) if name in TABLES else session.read
+        return reader.parquet(f"{folder}/{name}.parquet")
+
+    return with_large_rows(spark, read) if name in _WITH_LARGE_ROWS else read(spark)
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow a table as files are added to it."""
-    if name in _WITH_LARGE_ROWS:
-        allow_large_rows(spark)
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    # The file source takes a single file only if its name is written as a pattern.
-    return reader.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        # The file source takes a single file only if its name is written as a pattern.
+        return reader.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
+
+    return with_large_rows(spark, read) if name in _WITH_LARGE_ROWS else read(spark)

@@ -12,7 +12,7 @@ from slicewright.plans.partitioning.uploads import csv_body_partitions
 from slicewright.scratch import scratch_folder
 from slicewright.sinks.batches import MergedTable
 from slicewright.sources.schemas import TABLES
-from slicewright.sources.tables import allow_large_rows, stream_table
+from slicewright.sources.tables import stream_table, with_large_rows
 from slicewright.sources.uploads import VERSION_ORDER, with_extension
 from slicewright.streaming.deliveries import first_deliveries
 from slicewright.streaming.runner import (
@@ -36,7 +36,7 @@ def listen(arrivals: DataFrame, target: str, interval: str | None = None) -> Str
 
 def upload_events(spark: SparkSession, target: str) -> DataFrame:
     """The events that ``listen`` has recorded."""
-    return read_appended(spark, target)
+    return with_large_rows(spark, lambda session: read_appended(session, target))
 
 
 def hand_over(
@@ -50,8 +50,7 @@ def hand_over(
 
     If it fails, that batch is handed over again at the next start. Each ``name`` has its own progress.
     """
-    allow_large_rows(spark)
-    events = follow_appended(spark, target, _EVENT)
+    events = with_large_rows(spark, lambda session: follow_appended(session, target, _EVENT))
     return for_each_batch(events, f"{target}/steps/{name}", lambda batch, _: next_step(batch), interval)
 
 

@@ -1,5 +1,6 @@
 """What the plans read and move, and where intermediate data is kept."""
 
+import math
 import os
 import re
 import tracemalloc
@@ -13,7 +14,7 @@ from slicewright.plans.partitioning.csv_lines import headers
 from slicewright.scratch import materialize, scratch_folder, scratch_scope
 from slicewright.sources.files import FileSet, Listing
 from slicewright.sources.schemas import TABLES
-from slicewright.sources.tables import read_table
+from slicewright.sources.tables import read_table, stream_table
 from slicewright.sources.uploads import current_contents, distinct_contents
 from slicewright.standard import standard_queries
 from slicewright.storage import OwnFolder, TaskFiles, reachable
@@ -85,13 +86,32 @@ def test_a_measured_table_is_not_stored_again(spark, monkeypatch):
     assert lookup(spark.range(5), table, ["id"], how="inner").count() == 3
 
 
-def test_whole_files_are_read_a_few_at_a_time_unless_the_session_says_otherwise(spark, sample_tables):
+def decoded_batches(execution) -> int:
+    """How many batches the only scan of a finished query has decoded."""
+    plan = execution.executedPlan()
+    while plan.nodeName() != "ColumnarToRow":
+        plan = plan.children().head()
+    return plan.metrics().apply("numInputBatches").value()
+
+
+def test_whole_files_are_read_a_few_at_a_time_unless_the_session_says_otherwise(spark, tmp_path):
     session, setting = spark.newSession(), "spark.sql.parquet.columnarReaderBatchSize"
-    read_table(session, sample_tables, "uploads")
-    assert session.conf.get(setting) == "32"
+    session.range(1000, numPartitions=1).toDF("upload_id").write.parquet(f"{tmp_path}/uploads.parquet")
+
+    def n_batches(rows) -> int:
+        assert len(rows.collect()) == 1000 and rows.sparkSession is session
+        return decoded_batches(rows._jdf.queryExecution())
+
+    before = session.conf.getAll
+    assert n_batches(read_table(session, str(tmp_path), "uploads")) == math.ceil(1000 / 32)
+    writer = stream_table(session, str(tmp_path), "uploads").writeStream.trigger(availableNow=True)
+    stream = writer.start(format="noop", checkpointLocation=f"{tmp_path}/progress")
+    stream.awaitTermination()
+    assert decoded_batches(stream._jsq.streamingQuery().lastExecution()) == math.ceil(1000 / 32)
+    assert n_batches(session.read.parquet(f"{tmp_path}/uploads.parquet")) == 1 and session.conf.getAll == before
+
     session.conf.set(setting, 100)
-    read_table(session, sample_tables, "uploads")
-    assert session.conf.get(setting) == "100"
+    assert n_batches(read_table(session, str(tmp_path), "uploads")) == 10
 
 
 def test_the_tasks_for_files_follow_their_bytes(spark, tmp_path):
