@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from slicewright.operators.limits import UNIT_BYTES, Limits
-from slicewright.plans.drop_folder.catalog import browse, count_lines
+from slicewright.plans.drop_folder.catalog import browse, browse_tree, count_lines, tree_usage
 from slicewright.plans.drop_folder.concat import concat_files
 from slicewright.plans.drop_folder.parts import concat_parts
 from slicewright.plans.drop_folder.transfers import serve_downloads
@@ -131,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     command("count-lines", count_lines, "source+", summary="Count the bytes and lines of files.")
     command("count-items", _count_items, "source+")
     command("browse", browse, "folder", summary="List a folder, subfolders first.")
+    command("browse-tree", browse_tree, "root", summary="List a folder and every folder below it.")
+    command("usage", tree_usage, "root", summary="Add up files, bytes and lines for every folder below a folder.")
     command("download", _download, "folder", "paths+")
     watchers = {"watch": _watch, "follow-logs": _follow_logs, "follow-metrics": _follow_metrics}
     for options in arrivals, *(command(name, job, "folder", "target") for name, job in watchers.items()):

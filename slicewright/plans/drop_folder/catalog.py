@@ -1,18 +1,17 @@
 """What the drop folder holds: counts, listings, usage per folder and changes between versions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.functions.binary import byte_count, lf_count, sha256
-from slicewright.functions.paths import ancestors, parent
+from slicewright.functions.paths import ancestors, base_name, parent
 from slicewright.functions.text import lines_of, with_lf_line_ends
 from slicewright.operators.sequences import Sequences
-from slicewright.scratch import measured
 from slicewright.sources.files import Listing, Paths, list_paths, ranges_of, read_ranges
 from slicewright.sources.tables import read_table
 from slicewright.sources.uploads import VERSION_ORDER, current_files, distinct_contents
 from slicewright.status import IO_OPERATION_FAILED, NOT_FOUND, OK
-from slicewright.storage import qualified
+from slicewright.storage import entry_at, qualified
 
 
 def count_lines(spark: SparkSession, source: DataFrame | Paths) -> DataFrame:
@@ -83,18 +82,41 @@ def list_folder(uploads: DataFrame, folder: str) -> DataFrame:
 
 def browse(spark: SparkSession, folder: str) -> DataFrame:
     """``list_folder`` for a real folder."""
-    itself = F.col("location") == qualified(spark, folder)
-    entries, found = measured(
-        list_paths(spark, folder, recursive=False), kind=F.max(F.when(itself, F.col("kind")))
-    )
-    if found["kind"]:
-        raise (FileNotFoundError if found["kind"] == "missing" else NotADirectoryError)(folder)
-    shown = {"folder": F.lit(folder), "is_dir": F.col("kind") == "folder"}
-    return _in_browser_order(entries.withColumns(shown).fillna(0, "n_bytes"))
+    return _in_browser_order(_real_children(spark, folder, recursive=False).withColumn("folder", F.lit(folder)))
+
+
+def browse_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``list_folders`` for a real folder and all below it, empty ones included. No file is opened.
+
+    ``folder`` is the path below ``root``. The children of a crowded folder are put in order by many tasks.
+    """
+    path = F.col("name")
+    entries = _real_children(spark, root, recursive=True)
+    return _in_browser_order(entries.withColumns({"folder": parent(path), "name": base_name(path)}))
+
+
+def tree_usage(spark: SparkSession, root: str) -> DataFrame:
+    """``folder_usage`` of a real folder, with ``n_unreadable`` files, whose bytes and lines don't count.
+
+    A folder without a file at any depth has no row. A large file is counted by many tasks.
+    """
+    _require_folder(spark, root)
+    return folder_usage(count_lines(spark, root), n_unreadable=F.count_if(F.col("status") != OK)).fillna(0)
+
+
+def _real_children(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
+    _require_folder(spark, folder)
+    entries = list_paths(spark, folder, recursive=recursive)
+    return entries.select("name", (F.col("kind") == "folder").alias("is_dir"), "n_bytes").fillna(0, "n_bytes")
+
+
+def _require_folder(spark: SparkSession, folder: str) -> None:
+    if (kind := entry_at(spark, qualified(spark, folder)).kind) != "folder":
+        raise (FileNotFoundError if kind == "missing" else NotADirectoryError)(folder)
 
 
-def folder_usage(files: DataFrame) -> DataFrame:
-    """Add up files ``path, n_bytes, n_lines`` for every folder, subfolders included."""
+def folder_usage(files: DataFrame, **more: Column) -> DataFrame:
+    """Add up files ``path, n_bytes, n_lines``, and ``more`` aggregates, for every folder, subfolders included."""
     path = F.col("path")
     return (
         files.select("*", F.posexplode(ancestors(path)).alias("depth", "folder"))
@@ -104,6 +126,7 @@ def folder_usage(files: DataFrame) -> DataFrame:
             F.count("*").alias("n_files"),
             F.sum("n_bytes").alias("n_bytes"),
             F.sum("n_lines").alias("n_lines"),
+            *(aggregate.alias(name) for name, aggregate in more.items()),
         )
     )
 
