@@ -8,17 +8,18 @@ settings, into exact copies in the shared scratch folder, where every job reads
   byte back after every row, and the BOM that the source drops before them, gives the bytes again.
 - Spark's sources pass over names that begin with ``_`` or ``.``, and over some others. Only such files are
   streamed through Spark's driver, a block at a time.
+
+Spark then lists the files again, also in parallel, which shows whether one has changed while it was read.
 """
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from contextlib import suppress
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from itertools import islice
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,9 +27,9 @@ from slicewright.functions.paths import scanned_path
 from slicewright.functions.text import BOM
 from slicewright.operators.batches import Batches, as_batches, grouped, local_rows, packed_bytes, resized
 from slicewright.scratch import checkpoint, scratch_folder
-from slicewright.session import segment_bytes
+from slicewright.session import scan_with, segment_bytes, task_count
 from slicewright.sinks.copies import BLOCK_BYTES, CopyStore
-from slicewright.storage import TaskFiles, entry_at, literal, path_of, reachable, read_blocks
+from slicewright.storage import Entry, TaskFiles, entry_at, literal, path_of, reachable, read_blocks
 
 _PAGE_ROWS = 5000
 _SAMPLE_BYTES = 1 << 16
@@ -39,6 +40,8 @@ _PASSED_OVER = re.compile(r"/[_.][^/]*\Z|\._COPYING_\Z|:")
 _COMPRESSED = re.compile(r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\Z")
 # A file that can't be read comes out short, which is noticed, and doesn't stop the others.
 _TOLERANT = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True, "recursiveFileLookup": True}
+# By default Spark asks about given files with a task for each.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def in_pages(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:
@@ -71,28 +74,42 @@ def _fetch_page(spark: SparkSession, page: list[dict], store: CopyStore) -> list
     for row in wanted:
         source = row["source"]
         try:
-            _require_unchanged(spark, row)
             own_blocks, separator = _plan(spark, source, row["n_bytes"])
             blocks[source] = [(store.put_block(files, block), len(block)) for block in own_blocks]
         except OSError as error:
             row["error"] = str(error)
-        else:
+            continue
+        if separator is not None:
             scans[source.removesuffix(path_of(source)), separator].append(source)
 
+    stamps = {}
     for (system, separator), sources in scans.items():
-        # Spark refuses a scan if one of its files has just gone. They then all come out short.
-        with suppress(AnalysisException):
-            stored = [] if separator is None else _stored_blocks(_scan(spark, sources, separator), store).collect()
-            for path, _, _, *block in sorted(stored):
-                blocks[system + path].append(tuple(block))
+        stored = _of_remaining(spark, sources, partial(_stored_blocks, spark, separator, store))
+        for path, _, _, *block in sorted(stored):
+            blocks[system + path].append(tuple(block))
+        for path, n_bytes, modified_ms in _of_remaining(spark, sources, partial(_statuses, spark)):
+            stamps[system + path] = Entry.of_remote_file(system, n_bytes, modified_ms * 10**6).stamp
+
     for row in (row for row in wanted if row["error"] is None):
+        source = row["source"]
         try:
-            row["location"] = store.join(files, _checked(spark, row, blocks[row["source"]]))
+            if stamps.get(source) != row["stamp"] and entry_at(spark, source).stamp != row["stamp"]:
+                raise OSError(f"{source} has changed since it was listed")
+            row["location"] = _copy_of(row, blocks[source], partial(store.join, files))
         except OSError as error:
             row["error"] = str(error)
     return page
 
 
+def _of_remaining(spark: SparkSession, sources: list[str], query: Callable[[list[str]], DataFrame]) -> list[Row]:
+    """The rows of ``query``. Spark refuses a scan if one of its files has gone, so it is then run without those."""
+    try:
+        return query(sources).collect() if sources else []
+    except AnalysisException:
+        remaining = [source for source in sources if entry_at(spark, source).kind == "file"]
+        return _of_remaining(spark, remaining, query) if remaining != sources else []
+
+
 def _plan(spark: SparkSession, source: str, n_bytes: int) -> tuple[Iterable[bytes], str | None]:
     """The first blocks, which no source would give, and the separator for the rest: empty for one row."""
     is_compressed = _COMPRESSED.search(source)
@@ -106,20 +123,30 @@ def _plan(spark: SparkSession, source: str, n_bytes: int) -> tuple[Iterable[byte
     return [BOM.encode()] * sample.startswith(BOM.encode()), separator
 
 
+def _load(spark: SparkSession, sources: list[str], kind: str, **options: str) -> DataFrame:
+    paths, conf = list(map(literal, sources)), {_LISTING_TASKS: task_count(spark)}
+    return scan_with(spark, conf, lambda session: session.read.load(paths, kind, **_TOLERANT, **options))
+
+
+def _statuses(spark: SparkSession, sources: list[str]) -> DataFrame:
+    """Each file's path, size and time. None is opened."""
+    return _load(spark, sources, "binaryFile").select(scanned_path(), "length", F.unix_millis("modificationTime"))
+
+
 def _scan(spark: SparkSession, sources: list[str], separator: str) -> DataFrame:
     """Rows ``path, split, content``, in which the content of each split is in order."""
 
     def described(rows: DataFrame, content: Column) -> DataFrame:
         return rows.select(scanned_path(), "_metadata.file_block_start", content).toDF("path", "split", "content")
 
-    reader, paths = spark.read.options(**_TOLERANT), list(map(literal, sources))
     if not separator:
-        return described(reader.format("binaryFile").load(paths), F.col("content"))
-    return described(reader.text(paths, lineSep=separator), F.concat("value", F.lit(separator)).cast("binary"))
+        return described(_load(spark, sources, "binaryFile"), F.col("content"))
+    rows = _load(spark, sources, "text", lineSep=separator)
+    return described(rows, F.concat("value", F.lit(separator)).cast("binary"))
 
 
-def _stored_blocks(rows: DataFrame, store: CopyStore) -> DataFrame:
-    files, schema = TaskFiles.of(rows.sparkSession), StructType.fromDDL(_BLOCKS)
+def _stored_blocks(spark: SparkSession, separator: str, store: CopyStore, sources: list[str]) -> DataFrame:
+    rows, files, schema = _scan(spark, sources, separator), TaskFiles.of(spark), StructType.fromDDL(_BLOCKS)
 
     def put(batches: Batches) -> Iterator[dict]:
         for key, split in grouped(batches, ["path", "split"]):
@@ -129,15 +156,11 @@ def _stored_blocks(rows: DataFrame, store: CopyStore) -> DataFrame:
     return rows.mapInArrow(lambda batches: as_batches(put(batches), schema), schema)
 
 
-def _checked(spark: SparkSession, row: dict, blocks: list[tuple[str, int]]) -> list[tuple[str, int]]:
-    """The blocks of a file's copy. A last row without a separator has been given one too many."""
-    _require_unchanged(spark, row)
+def _copy_of(row: dict, blocks: list[tuple[str, int]], join: Callable[[list[tuple[str, int]]], str]) -> str:
+    """The location of a file's copy. A last row without a separator has been given one too many."""
     surplus = sum(n_bytes for _, n_bytes in blocks) - row["n_bytes"]
     if surplus not in (0, 1):
         raise OSError(f"{row['source']} couldn't be read in full")
-    return [*blocks[:-1], *((location, n_bytes - surplus) for location, n_bytes in blocks[-1:])]
-
-
-def _require_unchanged(spark: SparkSession, row: dict) -> None:
-    if entry_at(spark, row["source"]).stamp != row["stamp"]:
-        raise OSError(f"{row['source']} has changed since it was listed")
+    if len(blocks) == 1 and not surplus:
+        return blocks[0][0]
+    return join([*blocks[:-1], *((location, n_bytes - surplus) for location, n_bytes in blocks[-1:])])

@@ -13,9 +13,10 @@ from slicewright.plans.partitioning.csv_files import partition_csv
 from slicewright.plans.partitioning.json_lines import partition_json_lines
 from slicewright.session import SEGMENT_BYTES
 from slicewright.sinks.versions import current_version
+from slicewright.sources import remote
 from slicewright.sources.arrivals import Ledger, Watching
 from slicewright.sources.files import Listing
-from slicewright.storage import opens_in_tasks
+from slicewright.storage import TaskFiles, opens_in_tasks
 from slicewright.streaming.folders import watched_events, with_content
 from slicewright.streaming.log_files import LogFollower
 from tests import plain
@@ -68,6 +69,28 @@ def test_a_file_that_has_gone_or_changed_fails_alone(mounts, tmp_path):
     assert_rows(fetched, [("gone", False), ("changed", False), ("good", True)])
 
 
+def test_the_session_makes_no_call_per_ordinary_file(mounts, tmp_path, monkeypatch):
+    files = {f"in/{n} é+%.csv": b"%d\n" % n for n in range(50)}
+    for name, content in files.items():
+        put(tmp_path / name, content)
+    listing = Listing.of(mounts.spark, mounts.elsewhere)
+    for name in "entry_at", "read_blocks":
+        monkeypatch.delattr(remote, name)
+    fetched = listing.openable(listing.entries).where("kind = 'file'").collect()
+    assert {row.name: TaskFiles({}).read(row.location) for row in fetched} == files
+
+
+def test_an_overwrite_of_equal_size_during_the_fetch_is_noticed(mounts, tmp_path, monkeypatch):
+    def overwritten_once_planned(*given, scan=remote._scan):
+        rows = scan(*given)
+        os.utime(put(tmp_path / "a", "456"), (1, 1))
+        return rows
+
+    put(tmp_path / "a", "123")
+    monkeypatch.setattr(remote, "_scan", overwritten_once_planned)
+    assert_rows(count_lines(mounts.spark, mounts.elsewhere), [("a", "IO_OPERATION_FAILED", None, None)])
+
+
 def test_without_a_change_token_the_watcher_compares_content(mounts, tmp_path):
     ledger = Ledger(mounts.spark, f"{mounts.viewfs}/events")
     for content, watching in (b"1", Watching()), (b"2", Watching(trust_times=True)), *[(b"3", Watching())] * 2:
