@@ -18,7 +18,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewright.llm.arrays import as_lists, flat_bytes, ranges
@@ -77,10 +77,30 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, search: Search =
     return with_text(marked, outside(F.col("bytes"), F.col("spans")).cast("string"))
 
 
+def item_exposure(found: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Per ``item`` of ``benchmark``: the ``n_docs`` in which it occurs, and the least of their ids as ``doc_id``.
+
+    ``found`` is the result of ``find_contamination``, in which a repeated document counts each time. Tasks
+    count before the shuffle, so an item may occur in any share of the corpus.
+    """
+    occurrences = found.select(F.explode("items").alias("item"), "doc_id", F.lit(1).alias("n_docs"))
+    rows = occurrences.unionByName(benchmark.select(_item()), allowMissingColumns=True)
+    return rows.groupBy("item").agg(F.count("n_docs").alias("n_docs"), F.min("doc_id").alias("doc_id"))
+
+
+def unseen_items(found: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``benchmark`` whose item occurs in no document: a fair test of a model that is trained already."""
+    rows = benchmark.select(_item(), F.struct("*").alias("row"))
+    return lookup(rows, item_exposure(found, benchmark), ["item"]).where(F.col("n_docs") == 0).select("row.*")
+
+
+def _item() -> Column:
+    return F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item")
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, dealt by a hash into at least one table of about ``block_bytes`` or less."""
-    item = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item")
-    items = benchmark.select(item, whole_text()).distinct()
+    items = benchmark.select(_item(), whole_text()).distinct()
     n_blocks = max(math.ceil(total_bytes(items, "text") / block_bytes), 1)
     for number in range(n_blocks):
         yield items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == number).toArrow().sort_by("item")

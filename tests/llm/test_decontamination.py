@@ -11,7 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slicewright.llm import queries
-from slicewright.llm.decontamination import Search, find_contamination, remove_contamination
+from slicewright.llm.decontamination import (
+    Search,
+    find_contamination,
+    item_exposure,
+    remove_contamination,
+    unseen_items,
+)
 from slicewright.llm.fm_index import END, FMIndex, WaveletTree
 from slicewright.standard import sql_of
 from tests.compare import assert_matches_sql, assert_rows
@@ -98,6 +104,15 @@ def test_spans_are_cut_out_and_clean_documents_stay(spark):
     assert_rows(left.select(["doc_id", "text", "n_chars"]), expected)
 
 
+def test_every_item_is_counted_and_the_unseen_ones_stay_as_they_are(spark):
+    items = [(1, prose(1, 14)), (1, "red fox"), (2, prose(2, 14)), (3, None), (3, None), (None, "Blue whale")]
+    rows = [(7, f"{items[0][1]} red fox"), (5, "a RED-fox"), (5, "a RED-fox"), (None, "blue whale"), (9, None)]
+    tests = benchmark(spark, items)
+    found = find_contamination(documents(spark, rows), tests)
+    assert_rows(item_exposure(found, tests), [("1", 3, 5), ("2", 0, None), ("3", 0, None), ("", 1, None)])
+    assert_rows(unseen_items(found, tests), [(*item, 1, 2) for item in items[2:5]])
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     found = find_contamination(documents(spark, awkward_rows()), benchmark(spark, []))
