@@ -120,6 +120,17 @@ def resample(
     return marked.where(F.col("rank").isNotNull()).select("row.*")
 
 
+def divergence(docs: DataFrame, target: DataFrame, features: HashedFeatures = HashedFeatures()) -> float:
+    """The Kullback-Leibler divergence, in nats, of the smoothed buckets of ``target`` from those of ``docs``.
+
+    How far it falls from a corpus to its ``resample`` says what the draw has gained, before any model is
+    trained. A table without features has all buckets equally likely.
+    """
+    source, wanted = (_bucket_counts(texts, features) + 1 for texts in (docs, target))
+    source, wanted = source / source.sum(), wanted / wanted.sum()
+    return float(wanted @ np.log(wanted / source))
+
+
 def bucket_gains(docs: DataFrame, target: DataFrame, features: HashedFeatures) -> np.ndarray:
     """How much likelier each bucket is in ``target`` than in ``docs``, with one added to every count."""
     source, wanted = (_bucket_counts(texts, features) + 1 for texts in (docs, target))

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from slicewright.llm import queries
-from slicewright.llm.resampling import Draw, HashedFeatures, among_first, rank_documents, resample
+from slicewright.llm.resampling import Draw, HashedFeatures, among_first, divergence, rank_documents, resample
 from slicewright.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm.corpus import awkward_rows, documents, prose, stored_rows
@@ -89,3 +89,17 @@ def test_the_query(spark, sample_tables):
     target = pq.read_table(f"{sample_tables}/benchmark.parquet")["text"].to_pylist()
     expected = [(doc_id, *rest) for doc_id, _, *rest in brute_force(stored_rows(sample_tables), target)]
     assert_rows(queries.importance_ranks(spark, sample_tables), expected)
+
+
+def test_the_draw_is_closer_to_the_target_than_the_corpus(spark):
+    def shares(texts: list[str]) -> list[float]:
+        counts = Counter(zlib.crc32(word.encode()) % 50 for text in texts for word in text.split())
+        return [(counts[bucket] + 1) / (counts.total() + 50) for bucket in range(50)]
+
+    features, wanted = HashedFeatures(n_buckets=50), "lemma proof " * 100
+    texts = [wanted if n % 5 == 0 else "buy now " * 100 for n in range(50)]
+    docs, target = documents(spark, list(enumerate([*texts, None]))), documents(spark, [(0, wanted)])
+    expected = sum(p * math.log(p / q) for p, q in zip(shares([wanted]), shares(texts)))
+    assert divergence(docs, target, features) == pytest.approx(expected)
+    assert divergence(resample(docs, target, features), target, features) < expected / 5
+    assert divergence(documents(spark, []), documents(spark, []), features) == 0
