@@ -79,3 +79,9 @@ def test_one_row_of_each_group_stays(spark):
 def test_the_query(spark, sample_tables):
     result = queries.near_duplicate_groups(spark, sample_tables).drop("kept")
     assert_rows(result, expected_groups(stored_rows(sample_tables), Similarity(3, 90)))
+
+
+def test_an_empty_table(spark):
+    join = ShingleJoin(documents(spark, []), Similarity(width=3, percent=90))
+    assert_rows(join.groups(), [])
+    assert_rows(join.links(), [])
