@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import tee
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -25,12 +26,19 @@ from slicewright.operators.sequences import Sequences
 from slicewright.scratch import measured
 from slicewright.session import segment_bytes, task_count
 from slicewright.sources.remote import fetch, in_pages
-from slicewright.storage import READ_BYTES, Entry, TaskFiles, entries_below, entry_at, opens_in_tasks, qualified
+from slicewright.storage import (
+    OPEN_COST_BYTES,
+    READ_BYTES,
+    Entry,
+    SessionFolders,
+    TaskFiles,
+    entry_at,
+    opens_in_tasks,
+    qualified,
+)
 
 Paths = str | Sequence[str]
 
-# Opening a file or listing a folder takes about as long as reading this much.
-OPEN_COST_BYTES = 1 << 16
 UNREADABLE = "unreadable"
 
 _LINE_END = re.compile(rb"\r\n?|\n")
@@ -58,8 +66,9 @@ def _listed_by_tasks(folders: DataFrame, n_folders: int) -> DataFrame:
 def _listed_by_session(folders: DataFrame) -> DataFrame:
     """For stores that only Hadoop reaches."""
     spark = folders.sparkSession
-    below = partial(entries_below, spark)
-    entries = (entry for folder in folders.toLocalIterator() for entry in _children(below, folder.asDict()))
+    given, asked = tee(row.asDict() for row in folders.select("name", "location").toLocalIterator())
+    listed = SessionFolders(spark).below_each(folder["location"] for folder in asked)
+    entries = (entry for folder, children in zip(given, listed) for entry in _children(lambda _: children, folder))
     return in_pages(spark, entries, _ENTRY)
 
 

@@ -9,7 +9,7 @@ settings, into exact copies in the shared scratch folder, where every job reads
 - Spark's sources pass over names that begin with ``_`` or ``.``, and over some others. Only such files are
   streamed through Spark's driver, a block at a time.
 
-Spark then lists the files again, also in parallel, which shows whether one has changed while it was read.
+Tasks then ask for every file's size and time again, which shows whether one has changed while it was read.
 """
 
 import re
@@ -19,7 +19,7 @@ from functools import partial, reduce
 from itertools import islice
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,11 +27,21 @@ from slicewright.functions.paths import scanned_path
 from slicewright.functions.text import BOM
 from slicewright.operators.batches import Batches, as_batches, grouped, local_rows, packed_bytes, resized
 from slicewright.scratch import checkpoint, scratch_folder
-from slicewright.session import scan_with, segment_bytes, task_count
+from slicewright.session import scan_with, segment_bytes
 from slicewright.sinks.copies import BLOCK_BYTES, CopyStore
-from slicewright.storage import Entry, TaskFiles, entry_at, literal, path_of, reachable, read_blocks
-
-_PAGE_ROWS = 5000
+from slicewright.storage import (
+    OPEN_COST_BYTES,
+    Entry,
+    TaskFiles,
+    entry_at,
+    java_strings,
+    literal,
+    path_of,
+    reachable,
+    read_blocks,
+)
+
+_PAGE_ROWS = 20_000
 _SAMPLE_BYTES = 1 << 16
 _MAX_ROW_BYTES = 1 << 30
 _BLOCKS = "path string, split bigint, number bigint, location string, n_bytes bigint"
@@ -42,11 +52,15 @@ _COMPRESSED = re.compile(r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\Z")
 _TOLERANT = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True, "recursiveFileLookup": True}
 # By default Spark asks about given files with a task for each.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Finding a file's hosts costs a further request, and on a mounted folder a process, for every file.
+_WITHOUT_HOSTS = {"spark.sql.sources.ignoreDataLocality": "true"}
+# By default a small file counts as 4 MiB, which leaves a task only a handful of them.
+_MANY_TO_A_TASK = {"spark.sql.files.openCostInBytes": OPEN_COST_BYTES}
 
 
 def in_pages(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:
     """Rows that the session finds one by one. Each page is stored before the next is begun."""
-    pages = (checkpoint(local_rows(spark, page, schema)) for page in _pages(rows))
+    pages = (checkpoint(local_rows(spark, page, schema).coalesce(1)) for page in _pages(rows))
     return reduce(DataFrame.union, pages, local_rows(spark, [], schema))
 
 
@@ -70,11 +84,11 @@ def _pages(rows: Iterable[dict]) -> Iterator[list[dict]]:
 
 def _fetch_page(spark: SparkSession, page: list[dict], store: CopyStore) -> list[dict]:
     files, wanted = TaskFiles.of(spark), [row for row in page if row["kind"] == "file"]
-    blocks, scans = defaultdict(list), defaultdict(list)
+    blocks, scans, row_limit = defaultdict(list), defaultdict(list), segment_bytes(spark)
     for row in wanted:
         source = row["source"]
         try:
-            own_blocks, separator = _plan(spark, source, row["n_bytes"])
+            own_blocks, separator = _plan(spark, source, row["n_bytes"], row_limit)
             blocks[source] = [(store.put_block(files, block), len(block)) for block in own_blocks]
         except OSError as error:
             row["error"] = str(error)
@@ -84,10 +98,10 @@ def _fetch_page(spark: SparkSession, page: list[dict], store: CopyStore) -> list
 
     stamps = {}
     for (system, separator), sources in scans.items():
-        stored = _of_remaining(spark, sources, partial(_stored_blocks, spark, separator, store))
+        stored, statuses = _read_remaining(spark, sources, separator, store)
         for path, _, _, *block in sorted(stored):
             blocks[system + path].append(tuple(block))
-        for path, n_bytes, modified_ms in _of_remaining(spark, sources, partial(_statuses, spark)):
+        for path, n_bytes, modified_ms in statuses:
             stamps[system + path] = Entry.of_remote_file(system, n_bytes, modified_ms * 10**6).stamp
 
     for row in (row for row in wanted if row["error"] is None):
@@ -101,21 +115,30 @@ def _fetch_page(spark: SparkSession, page: list[dict], store: CopyStore) -> list
     return page
 
 
-def _of_remaining(spark: SparkSession, sources: list[str], query: Callable[[list[str]], DataFrame]) -> list[Row]:
-    """The rows of ``query``. Spark refuses a scan if one of its files has gone, so it is then run without those."""
+def _read_remaining(
+    spark: SparkSession, sources: list[str], separator: str, store: CopyStore
+) -> tuple[list[Row], list[Row]]:
+    """The stored blocks, and each file's path, size and time after they were read.
+
+    Spark refuses a scan if one of its files has gone, so it is then run without those.
+    """
     try:
-        return query(sources).collect() if sources else []
+        found = _load(spark, sources, "binaryFile", _MANY_TO_A_TASK)
+        rows = _load(spark, sources, "text", {}, lineSep=separator) if separator else found
+        stored = _stored_blocks(_scan(rows, separator), store).collect()
+        # The binary source takes these columns from the store whenever it runs, and opens no file for them.
+        return stored, found.select(scanned_path(), "length", F.unix_millis("modificationTime")).collect()
     except AnalysisException:
         remaining = [source for source in sources if entry_at(spark, source).kind == "file"]
-        return _of_remaining(spark, remaining, query) if remaining != sources else []
+        return _read_remaining(spark, remaining, separator, store) if 0 < len(remaining) < len(sources) else ([], [])
 
 
-def _plan(spark: SparkSession, source: str, n_bytes: int) -> tuple[Iterable[bytes], str | None]:
+def _plan(spark: SparkSession, source: str, n_bytes: int, row_limit: int) -> tuple[Iterable[bytes], str | None]:
     """The first blocks, which no source would give, and the separator for the rest: empty for one row."""
     is_compressed = _COMPRESSED.search(source)
     if not n_bytes or _PASSED_OVER.search(path_of(source)) or is_compressed and n_bytes > _MAX_ROW_BYTES:
         return read_blocks(spark, source, BLOCK_BYTES), None
-    if is_compressed or n_bytes <= segment_bytes(spark):
+    if is_compressed or n_bytes <= row_limit:
         return [], ""
     sample = next(read_blocks(spark, source, _SAMPLE_BYTES), b"")
     counts = Counter(sample.decode("ascii", "ignore"))
@@ -123,30 +146,22 @@ def _plan(spark: SparkSession, source: str, n_bytes: int) -> tuple[Iterable[byte
     return [BOM.encode()] * sample.startswith(BOM.encode()), separator
 
 
-def _load(spark: SparkSession, sources: list[str], kind: str, **options: str) -> DataFrame:
-    paths, conf = list(map(literal, sources)), {_LISTING_TASKS: task_count(spark)}
-    return scan_with(spark, conf, lambda session: session.read.load(paths, kind, **_TOLERANT, **options))
-
-
-def _statuses(spark: SparkSession, sources: list[str]) -> DataFrame:
-    """Each file's path, size and time. None is opened."""
-    return _load(spark, sources, "binaryFile").select(scanned_path(), "length", F.unix_millis("modificationTime"))
-
+def _load(spark: SparkSession, sources: list[str], kind: str, conf: dict, **options: str) -> DataFrame:
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.read.format(kind).options(**_TOLERANT, **options)
+        return DataFrame(reader._jreader.load(java_strings(spark, list(map(literal, sources)))), session)
 
-def _scan(spark: SparkSession, sources: list[str], separator: str) -> DataFrame:
-    """Rows ``path, split, content``, in which the content of each split is in order."""
+    return scan_with(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism, **_WITHOUT_HOSTS, **conf}, read)
 
-    def described(rows: DataFrame, content: Column) -> DataFrame:
-        return rows.select(scanned_path(), "_metadata.file_block_start", content).toDF("path", "split", "content")
 
-    if not separator:
-        return described(_load(spark, sources, "binaryFile"), F.col("content"))
-    rows = _load(spark, sources, "text", lineSep=separator)
-    return described(rows, F.concat("value", F.lit(separator)).cast("binary"))
+def _scan(rows: DataFrame, separator: str) -> DataFrame:
+    """A source's rows as ``path, split, content``, in which the content of each split is in order."""
+    content = F.concat("value", F.lit(separator)).cast("binary") if separator else F.col("content")
+    return rows.select(scanned_path(), "_metadata.file_block_start", content).toDF("path", "split", "content")
 
 
-def _stored_blocks(spark: SparkSession, separator: str, store: CopyStore, sources: list[str]) -> DataFrame:
-    rows, files, schema = _scan(spark, sources, separator), TaskFiles.of(spark), StructType.fromDDL(_BLOCKS)
+def _stored_blocks(rows: DataFrame, store: CopyStore) -> DataFrame:
+    files, schema = TaskFiles.of(rows.sparkSession), StructType.fromDDL(_BLOCKS)
 
     def put(batches: Batches) -> Iterator[dict]:
         for key, split in grouped(batches, ["path", "split"]):

@@ -7,9 +7,9 @@ import stat
 import time
 import uuid
 from bisect import bisect_right
-from collections.abc import Iterator, Mapping
+from collections.abc import Generator, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
-from itertools import accumulate
+from itertools import accumulate, groupby, islice
 from typing import NamedTuple, Self
 
 from py4j.protocol import Py4JJavaError
@@ -17,6 +17,8 @@ from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 READ_BYTES = 4 << 20
+# Opening a file or listing a folder takes about as long as reading this much.
+OPEN_COST_BYTES = 1 << 16
 
 # Before a location, this says that the file there lists the blocks of a ``JoinedFile``.
 JOINED = "joined:"
@@ -25,6 +27,8 @@ _LOCATION = re.compile(r"(?s)([^:/]+):(?://([^/]*))?(.*)")
 _S3_SCHEMES = ("s3", "s3a", "s3n")
 _OBJECT_SCHEMES = ("gs", "abfs", "abfss", *_S3_SCHEMES)
 _TASK_SCHEMES = ("file", "hdfs", *_OBJECT_SCHEMES)
+# Other stores answer with all the children of a folder, however Hadoop asks them.
+_PAGING_SCHEMES = ("hdfs", "webhdfs", "swebhdfs", "ofs", "o3fs", *_OBJECT_SCHEMES)
 _TASK_SETTINGS = r"^(fs\.s3a\..*(key|token|endpoint|region|ssl\.enabled)$|dfs\.)"
 # Hadoop's settings for credentials that Arrow can't be given, by scheme.
 _HADOOP_CREDENTIALS = {
@@ -34,6 +38,11 @@ _HADOOP_CREDENTIALS = {
 }
 _KINDS = {fs.FileType.File: "file", fs.FileType.Directory: "folder", fs.FileType.NotFound: "missing"}
 _SECOND_NS = 10**9
+_HADOOP_PATH, _HADOOP_STATUS = "org.apache.hadoop.fs.Path", "org.apache.hadoop.fs.FileStatus"
+_STATUS_PAGE = 20_000
+_FOLDERS_AT_ONCE = 256
+# What a status may have to ask the store for again, or refuses to tell.
+_UNASKED = {"owner", "group", "permission", "symlink"}
 # Arrow's names for the settings of Hadoop's S3 connector.
 _S3_OPTIONS = {
     "access.key": "access_key",
@@ -98,8 +107,12 @@ def path_of(location: str) -> str:
     return _LOCATION.match(location)[3]
 
 
+def _store_of(location: str) -> tuple[str, str | None]:
+    return _LOCATION.match(location).group(1, 2)
+
+
 def _hadoop(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = getattr(spark._jvm, _HADOOP_PATH)(location)
     return path.getFileSystem(_hadoop_settings(spark)), path
 
 
@@ -164,14 +177,96 @@ def entry_at(spark: SparkSession, location: str) -> Entry:
     return Entry.of_status(location, status_of(spark, location))
 
 
-def entries_below(spark: SparkSession, location: str) -> Iterator[tuple[str, Entry]]:
-    """``TaskFiles.below`` through the session's own file system, which fetches a page at a time."""
-    with _as_os_errors():
-        system, path = _hadoop(spark, location)
-        children = system.listStatusIterator(path)
-        while children.hasNext():
-            status = children.next()
-            yield status.getPath().getName(), Entry.of_status(location, status)
+class SessionFolders:
+    """Lists folders through the session's own file systems.
+
+    A call into the JVM costs more than a small folder's listing does. So one call lists several folders,
+    and their children's statuses cross as JSON, many at a time.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._settings, self._systems = spark, _hadoop_settings(spark), {}
+        self._status = spark._jvm.Class.forName(_HADOOP_STATUS)
+        self._as_paths = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").stringToPath
+        self._one, self._many = map(_status_mapper(spark).writerFor, (self._status, self._status.arrayType()))
+
+    def below_each(self, locations: Iterable[str]) -> Iterator[Iterable[tuple[str, Entry]]]:
+        """The names and entries of the children of each qualified location in turn.
+
+        Those of a folder that is refused raise ``OSError`` as they are read. The fuller the last folders
+        were, the fewer are listed at once.
+        """
+        for (scheme, _), of_store in groupby(locations, _store_of):
+            n_folders = 1
+            while group := list(islice(of_store, n_folders)):
+                if scheme in _PAGING_SCHEMES:
+                    yield from map(self._paged, group)
+                    continue
+                n_children = yield from self._together(group)
+                n_folders = max(min(2 * n_folders, _FOLDERS_AT_ONCE, n_folders * _STATUS_PAGE // (n_children + 1)), 1)
+
+    def _together(self, group: list[str]) -> Generator[Iterable[tuple[str, Entry]], None, int]:
+        """Yields each folder's children and returns their number. A refused or crowded group is taken apart."""
+        children, n_children = {path_of(location).rstrip("/"): [] for location in group}, 0
+        try:
+            statuses = self._system(group[0]).listStatus(self._as_paths(java_strings(self._spark, group)))
+            if is_listed := (n_children := len(statuses)) <= _STATUS_PAGE:
+                for status in json.loads(self._many.writeValueAsString(statuses)):
+                    children[path_of(status["path"]).rpartition("/")[0]].append(_child(group[0], status))
+        except (Py4JJavaError, KeyError):
+            is_listed = False
+        for location in group:
+            yield children[path_of(location).rstrip("/")] if is_listed else self._alone(location)
+        return n_children
+
+    def _alone(self, location: str) -> Iterator[tuple[str, Entry]]:
+        jvm = self._spark._jvm
+        with _as_os_errors():
+            statuses = self._system(location).listStatus(self._path(location))
+        for start in range(0, len(statuses), _STATUS_PAGE):
+            page = jvm.java.lang.reflect.Array.newInstance(self._status, min(_STATUS_PAGE, len(statuses) - start))
+            jvm.System.arraycopy(statuses, start, page, 0, len(page))
+            yield from (_child(location, status) for status in json.loads(self._many.writeValueAsString(page)))
+
+    def _paged(self, location: str) -> Iterator[tuple[str, Entry]]:
+        """A store that sends a folder in pages is never asked for all of it."""
+        with _as_os_errors():
+            statuses = self._system(location).listStatusIterator(self._path(location))
+            while statuses.hasNext():
+                yield _child(location, json.loads(self._one.writeValueAsString(statuses.next())))
+
+    def _path(self, location: str):
+        return getattr(self._spark._jvm, _HADOOP_PATH)(location)
+
+    def _system(self, location: str):
+        if (store := _store_of(location)) not in self._systems:
+            self._systems[store] = self._path(location).getFileSystem(self._settings)
+        return self._systems[store]
+
+
+def java_strings(spark: SparkSession, texts: list[str]):
+    """A Java array that is made in one call. A Python list takes a call for each element."""
+    mapper = getattr(spark._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    return mapper.readValue(json.dumps(texts), spark._jvm.Class.forName("java.lang.String").arrayType())
+
+
+def _child(folder: str, status: dict) -> tuple[str, Entry]:
+    file = Entry.of_remote_file(folder, status["len"], status["modificationTime"] * 10**6)
+    return status["path"].rpartition("/")[2], Entry("folder") if status["directory"] else file
+
+
+def _status_mapper(spark: SparkSession):
+    """Writes the properties that all of Hadoop's statuses have as JSON, and none that a store adds."""
+
+    def jackson(name: str):
+        return getattr(spark._jvm, f"com.fasterxml.jackson.{name}")
+
+    path, status = map(spark._jvm.Class.forName, (_HADOOP_PATH, _HADOOP_STATUS))
+    mapper = jackson("databind.ObjectMapper")().configure(jackson("databind.MapperFeature").USE_STATIC_TYPING, True)
+    unasked = jackson("annotation.JsonIgnoreProperties$Value").forIgnoredProperties(_UNASKED)
+    mapper.configOverride(status).setIgnorals(unasked)
+    as_text = jackson("databind.ser.std.ToStringSerializer").instance
+    return mapper.registerModule(jackson("databind.module.SimpleModule")().addSerializer(path, as_text))
 
 
 def read_blocks(spark: SparkSession, location: str, block_bytes: int = READ_BYTES) -> Iterator[bytes]:
@@ -249,7 +344,7 @@ class OwnFolder:
         self._system.delete(self._hadoop_path(f"{self.location}/{child}"), True)
 
     def _hadoop_path(self, location: str):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        return getattr(self._spark._jvm, _HADOOP_PATH)(location)
 
 
 class JoinedFile(AbstractContextManager):

@@ -5,8 +5,10 @@ import os
 from random import Random
 
 import pytest
+from py4j.protocol import MEMORY_COMMAND_NAME
 
-from slicewright.plans.drop_folder.catalog import count_lines
+from slicewright import storage
+from slicewright.plans.drop_folder.catalog import count_lines, tree_usage
 from slicewright.plans.drop_folder.parts import concat_parts
 from slicewright.plans.drop_folder.transfers import download_real_files
 from slicewright.plans.partitioning.csv_files import partition_csv
@@ -16,7 +18,7 @@ from slicewright.sinks.versions import current_version
 from slicewright.sources import remote
 from slicewright.sources.arrivals import Ledger, Watching
 from slicewright.sources.files import Listing
-from slicewright.storage import TaskFiles, opens_in_tasks
+from slicewright.storage import SessionFolders, TaskFiles, opens_in_tasks
 from slicewright.streaming.folders import watched_events, with_content
 from slicewright.streaming.log_files import LogFollower
 from tests import plain
@@ -80,6 +82,46 @@ def test_the_session_makes_no_call_per_ordinary_file(mounts, tmp_path, monkeypat
     assert {row.name: TaskFiles({}).read(row.location) for row in fetched} == files
 
 
+def test_more_files_and_folders_take_hardly_more_calls_or_tasks(mounts, tmp_path, monkeypatch):
+    context, calls = mounts.spark.sparkContext, []
+    client, tracker = context._gateway._gateway_client, context.statusTracker()
+
+    def noted(command, *given, send=client.send_command, **options):
+        calls.append(not command.startswith(MEMORY_COMMAND_NAME))
+        return send(command, *given, **options)
+
+    def cost(n_files: int) -> tuple[int, int]:
+        for n in range(n_files):
+            put(tmp_path / f"{n_files}/{n}/file", "1\n2")
+        context.setJobGroup(group := f"{tmp_path.name}{n_files}", "")
+        calls.clear()
+        usage = tree_usage(mounts.spark, f"{mounts.elsewhere}/{n_files}").where("depth = 0")
+        assert_rows(usage, [("", 0, 0, n_files, 3 * n_files, n_files, 0)])
+        stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+        return sum(calls), sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+    monkeypatch.setattr(client, "send_command", noted)
+    (few_calls, few_tasks), (many_calls, many_tasks) = cost(200), cost(2200)
+    assert many_calls - few_calls < 1000 and many_tasks - few_tasks < 20
+
+
+@pytest.mark.parametrize("paging_schemes", [(), ("elsewhere",)])
+def test_crowded_and_missing_folders_among_others(mounts, tmp_path, monkeypatch, paging_schemes):
+    monkeypatch.setattr(storage, "_STATUS_PAGE", 10)
+    monkeypatch.setattr(storage, "_PAGING_SCHEMES", paging_schemes)
+    folders = {f'{n} é+%2F"[': {f"_{size}\n": size for size in range(25 if n == 9 else 1)} for n in range(20)}
+    missing = list(folders)[4]
+    for folder in folders.keys() - {missing}:
+        for name, size in folders[folder].items():
+            put(tmp_path / folder / name, "x" * size)
+    listed = SessionFolders(mounts.spark).below_each(f"{mounts.elsewhere}/{folder}" for folder in folders)
+    for (folder, sizes), children in zip(folders.items(), listed, strict=True):
+        if folder == missing:
+            pytest.raises(OSError, list, children)
+        else:
+            assert sorted((name, found.n_bytes) for name, found in children) == sorted(sizes.items())
+
+
 def test_an_overwrite_of_equal_size_during_the_fetch_is_noticed(mounts, tmp_path, monkeypatch):
     def overwritten_once_planned(*given, scan=remote._scan):
         rows = scan(*given)
