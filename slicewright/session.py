@@ -70,6 +70,10 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession, n_bytes: float = 0) -> int:
     """How many tasks share work on ``n_bytes`` that adaptive execution can't see, such as file access."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), least_task_count(spark, n_bytes))
+
+
+def least_task_count(spark: SparkSession, n_bytes: float = 0) -> int:
+    """The fewest tasks that use every core and bound each one's share of ``n_bytes``, for work that recurs often."""
     by_size = math.ceil(n_bytes / (_SEGMENTS_PER_TASK * max(segment_bytes(spark), _LEAST_SEGMENT_BYTES)))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism, by_size)
+    return max(spark.sparkContext.defaultParallelism, by_size)

@@ -8,18 +8,23 @@ import posixpath
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicewright.scratch import write_table
+from slicewright.scratch import measured, write_table
 from slicewright.storage import OwnFolder, literal, status_of
 
 _FAN_IN = 8
 
 
+class _NoRows(Exception):
+    """Keeps an empty batch from appearing."""
+
+
 def batch_folder(target: str, number: int) -> str:
     return f"{target}/batch={number}"
 
@@ -73,26 +78,42 @@ class MergedTable:
     def add(self, rows: DataFrame, number: int | None = None, **side_tables: DataFrame) -> None:
         """Add the next batch, and ``side_tables`` such as a quarantine in the same step."""
         number = batch_count(self.spark, self.target) if number is None else number
-        with appearing_whole(self.spark, batch_folder(self.target, number)) as folder:
+        with self._new_batch(number) as folder:
             for name, table in {"rows": self.merge(rows), **side_tables}.items():
                 write_table(table, f"{folder}/{name}")
-        if (number + 1) % _FAN_IN == 0:
-            self.compact()
+
+    def add_if_any(self, rows: DataFrame, number: int) -> None:
+        """Add the next batch unless there are no ``rows``. They are computed only once."""
+        with suppress(_NoRows), self._new_batch(number) as folder:
+            _, found = measured(self.merge(rows), partial(write_table, folder=f"{folder}/rows"), n=F.count("*"))
+            if not found["n"]:
+                raise _NoRows
 
     def read(self) -> DataFrame:
-        return self._merged(_stretches(batch_count(self.spark, self.target)))
+        return self.merge(self.unmerged(batch_count(self.spark, self.target)))
+
+    def unmerged(self, n_batches: int) -> DataFrame:
+        """The stored rows that ``merge`` would reduce to the table after ``n_batches``. They take no shuffle."""
+        return self._stored(_stretches(n_batches))
 
     def compact(self) -> None:
         """Store the merges that are due. ``add`` does so too, so this only makes up for one that was stopped."""
         for batches in _stretches(batch_count(self.spark, self.target)):
             if not self._is_stored(batches):
                 with appearing_whole(self.spark, self._folder(batches)) as folder:
-                    write_table(self._merged([batches]), f"{folder}/rows")
+                    write_table(self.merge(self._stored([batches])), f"{folder}/rows")
 
     def side_table(self, name: str, schema: str) -> DataFrame:
         """What all batches so far have stored under ``name``."""
         return read_batches(self.spark, self.target, name, schema)
 
+    @contextmanager
+    def _new_batch(self, number: int) -> Iterator[str]:
+        with appearing_whole(self.spark, batch_folder(self.target, number)) as folder:
+            yield folder
+        if (number + 1) % _FAN_IN == 0:
+            self.compact()
+
     def _folder(self, batches: range) -> str:
         if len(batches) == 1:
             return batch_folder(self.target, batches[0])
@@ -109,9 +130,9 @@ class MergedTable:
                 step = len(batches) // _FAN_IN
                 yield from self._covering(range(first, first + step) for first in batches[::step])
 
-    def _merged(self, stretches: Iterable[range]) -> DataFrame:
+    def _stored(self, stretches: Iterable[range]) -> DataFrame:
         folders = (f"{literal(folder)}/rows" for folder in self._covering(stretches))
-        return self.merge(self.spark.read.schema(self.schema).parquet(*folders))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 def latest_by(order: str, keys: list[str]) -> Callable[[DataFrame], DataFrame]:

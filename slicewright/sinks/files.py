@@ -42,6 +42,7 @@ def write_files(
     skip_blocked: bool = False,
     read_back: bool = True,
     n_bytes: int = 0,
+    n_tasks: int | None = None,
     staging: str | None = None,
     keep_existing: bool = False,
 ) -> DataFrame:
@@ -53,7 +54,7 @@ def write_files(
     ``n_records`` (by ``count``), which come from reading the written file back or, without
     ``read_back``, from the bytes on their way out. The files are written while ``store`` saves that
     result, so using it later doesn't write them again. Pieces that are ranges need their total
-    ``n_bytes``, from which the number of tasks follows.
+    ``n_bytes``, from which the number of tasks follows. ``n_tasks`` sets it, as for many small files.
 
     With ``skip_blocked``, a file whose path is taken by a folder, or leads through a file, doesn't
     fail the job. Its row has no ``sha256``. With ``keep_existing``, a file that is there already is only
@@ -95,8 +96,10 @@ def write_files(
             yield report
 
     # Adaptive execution sizes tasks by their bytes, which says nothing of pieces that are ranges.
-    n_tasks = [] if "content" in pieces.columns else [task_count(spark, n_bytes)]
-    ordered = pieces.repartition(*n_tasks, *keys).sortWithinPartitions(*keys, order)
+    if n_tasks is None and "content" not in pieces.columns:
+        n_tasks = task_count(spark, n_bytes)
+    spread = pieces.repartition(n_tasks, *keys) if n_tasks else pieces.repartition(*keys)
+    ordered = spread.sortWithinPartitions(*keys, order)
     try:
         return store(ordered.mapInArrow(lambda it: as_batches(write_each(it), schema), schema))
     finally:

@@ -7,6 +7,10 @@ tried again at the next look, and later steps read a version from its copy, what
 
 A file has a new version if its size, time or inode is new, or else if its content is. Content is compared
 whenever the store's change token doesn't prove it unchanged, so a rewrite that keeps size and time is seen.
+
+Most files are as they were. So only those with a recent token become rows, and listing tasks fold all the others
+into one mark. If the ledger's mark of its other files is the same, none of those has changed, come or gone.
+If not, the folder is listed again and compared in full.
 """
 
 from collections.abc import Iterator
@@ -16,15 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.operators.pieces import with_files
-from slicewright.scratch import measured
-from slicewright.sinks.batches import MergedTable, batch_count, batch_folder, latest_by
+from slicewright.scratch import checkpoint, measured
+from slicewright.session import broadcast_bytes, least_task_count
+from slicewright.sinks.batches import MergedTable, batch_count, batch_folder
 from slicewright.sinks.copies import BLOCK_BYTES, CopyStore, sha256_of
-from slicewright.sources.files import UNREADABLE, Listing, is_as_listed, ranges_of, reading_tasks
-from slicewright.storage import TaskFiles, literal, reachable
+from slicewright.sources.files import UNREADABLE, Listing, is_as_listed, mark_of, ranges_of
+from slicewright.storage import OPEN_COST_BYTES, READ_BYTES, TaskFiles, literal, reachable
 
 _VERSION = "struct<version_no bigint, stamp string, n_bytes bigint, modified_ms bigint, location string, sha256 string>"
+# A row's ``mark`` is the difference that it makes. A path's rows together give its file's mark, or 0 if it has gone.
 _LEDGER = f"""path string, look_no bigint, version {_VERSION}, is_new boolean, is_there boolean, token bigint,
-    error string"""
+    error string, mark bigint"""
+# A look can miss a file that arrives while it lists, though it sees a later one.
+_RECENT_NS = 60 * 10**9
+_BROADCAST_PATH_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -54,18 +63,19 @@ class Ledger:
         A file should be renamed into the folder once it is complete. One that changes while it is copied
         waits for the next look, and a version that is replaced between two looks isn't seen.
         """
-        listing = Listing.of(self.spark, folder, strict=False)
-        suspects = self._suspects(listing, watching.trust_times)
-        suspects, found = measured(suspects, n_files=F.count("*"), n_bytes=F.zeroifnull(F.sum("n_bytes")))
+        number = self.look_count()
+        stored, trust_times = self._table().unmerged(number), watching.trust_times
+        recent = f"greatest(min(token) FILTER (WHERE look_no = {number - 1}), max(token) - {_RECENT_NS})"
+        # A ledger with rows that have no mark is always compared in full.
+        since, mark = stored.selectExpr(f"if(every(mark IS NOT NULL), {recent}, NULL)", "bit_xor(mark)").first()
+        listing, suspects, found = self._suspects(folder, stored, trust_times, since)
+        if since is not None and listing.is_direct and listing.older_mark != mark ^ found["listed_mark"]:
+            listing, suspects, found = self._suspects(folder, stored, trust_times, None)
         if not found["n_files"]:
             return
-        is_file = F.col("kind").eqNullSafe("file")
-        copied = self._copied(listing.openable(suspects.where(is_file)), reading_tasks(self.spark, **found), watching)
-        changes = _changes(copied.unionByName(suspects.where(~is_file), allowMissingColumns=True))
-        changes, found = measured(changes, n=F.count("*"))
-        if found["n"]:
-            number = self.look_count()
-            self._table().add(changes.withColumn("look_no", F.lit(number).cast("long")), number)
+        copied = self._copied(listing.openable(suspects.where("kind <=> 'file'")), found, watching)
+        changes = _changes(copied.unionByName(suspects.where("NOT kind <=> 'file'"), allowMissingColumns=True))
+        self._table().add_if_any(changes.selectExpr("*", f"{number}L AS look_no"), number)
 
     def look_count(self) -> int:
         """How many looks have found something. Only those are numbered."""
@@ -85,21 +95,37 @@ class Ledger:
         return rows.where(F.col("error").isNotNull()).select("path", "look_no", "error")
 
     def _table(self) -> MergedTable:
-        return MergedTable(self.spark, self.target, _LEDGER, latest_by("look_no", ["path"]))
+        return MergedTable(self.spark, self.target, _LEDGER, _latest)
+
+    def _suspects(
+        self, folder: str, stored: DataFrame, trust_times: bool, since: int | None
+    ) -> tuple[Listing, DataFrame, dict[str, int]]:
+        """The entries that the ledger doesn't prove unchanged, and the paths that have gone, with what is ``known``.
 
-    def _suspects(self, listing: Listing, trust_times: bool) -> DataFrame:
-        """The entries that the ledger doesn't prove unchanged, and the paths that have gone, with what is ``known``."""
-        known = self._table().read().select(F.col("path").alias("name"), F.struct("*").alias("known"))
-        listed = listing.entries.where(F.col("kind").isin("file", UNREADABLE))
+        Among the figures, ``listed_mark`` is the ledger's mark of the paths that have a row in the listing.
+        """
+        listing = Listing.of(self.spark, folder, strict=False, since=since)
+        listed = listing.entries.where(f"kind IN ('file', '{UNREADABLE}')")
         # What an incomplete listing lacks may still be there.
-        is_complete = listing.missing is None and listing.error is None
+        is_complete = listing.missing is None and listing.error is None and (since is None or not listing.is_direct)
+        if not is_complete and listing.n_entries * _BROADCAST_PATH_BYTES <= broadcast_bytes(self.spark):
+            stored = stored.join(F.broadcast(listed.selectExpr("name AS path")), "path", "semi")
+        known = _latest(stored).selectExpr("path AS name", "struct(*) AS known")
+        same_token = f"if(token IS NULL, {trust_times}, token = known.token)"
+        is_unchanged = f"known.is_there AND stamp = known.version.stamp AND {same_token}"
+        is_settled = f"if(kind IS NULL, NOT known.is_there, {is_unchanged}) AND known.error IS NULL"
         rows = listed.join(known.hint("merge"), "name", "full" if is_complete else "left")
-        same_token = F.when(F.col("token").isNull(), trust_times).otherwise(F.col("token") == F.col("known.token"))
-        is_unchanged = F.col("known.is_there") & (F.col("stamp") == F.col("known.version.stamp")) & same_token
-        is_settled = F.when(F.col("kind").isNull(), ~F.col("known.is_there")).otherwise(is_unchanged)
-        return rows.where(~(is_settled & F.col("known.error").isNull()).eqNullSafe(True))
-
-    def _copied(self, suspects: DataFrame, n_tasks: int, watching: Watching) -> DataFrame:
+        suspects, found = measured(
+            rows.selectExpr("*", f"({is_settled}) IS NOT TRUE AS is_suspect"),
+            lambda compared: checkpoint(compared.where("is_suspect").drop("is_suspect")),
+            n_files=F.expr("count_if(is_suspect)"),
+            n_bytes=F.expr("zeroifnull(sum(if(is_suspect, n_bytes, 0)))"),
+            largest=F.expr("zeroifnull(max(if(is_suspect, n_bytes, 0)))"),
+            listed_mark=F.expr("zeroifnull(bit_xor(if(kind IS NULL, 0, known.mark)))"),
+        )
+        return listing, suspects, found
+
+    def _copied(self, suspects: DataFrame, found: dict[str, int], watching: Watching) -> DataFrame:
         """The files with their ``copy`` and ``sha256``, or an ``error``. Those that are changing are left out."""
         store, whole_digests = CopyStore(f"{reachable(self.spark, self.target)}/copies"), watching.whole_digests
 
@@ -115,40 +141,56 @@ class Ledger:
             yield row
 
         def join_blocks(files: TaskFiles, row: dict) -> Iterator[dict]:
-            blocks = [(block["copy"], block["length"]) for block in row.pop("blocks")]
+            blocks = [(block.get("copy"), block["length"]) for block in row.pop("blocks")]
             if all(copy for copy, _ in blocks):
                 copy = store.join(files, blocks) if len(blocks) > 1 else blocks[0][0]
                 row.update(copy=copy, sha256=sha256_of(files, copy) if whole_digests or len(blocks) == 1 else None)
+                row["mark"] = mark_of(row["file"], row["stamp"], row["token"])
             if row["error"] is not None or "copy" in row:
                 yield row
 
-        carried = suspects.select("kind", "n_bytes", "modified_ms", "stamp", "token", "known", "error")
+        def copy_whole(files: TaskFiles, row: dict) -> Iterator[dict]:
+            (block,) = copy_block(files, row)
+            return join_blocks(files, {**block, "blocks": [block]})
+
+        work = found["n_bytes"] + found["n_files"] * OPEN_COST_BYTES
+        n_tasks = min(least_task_count(self.spark, work), 1 + work // READ_BYTES)
+        carried = suspects.selectExpr("kind", "n_bytes", "modified_ms", "stamp", "token", "known", "error")
         fields = f"{carried.schema.toDDL()}, file string, copy string"
-        ranges = ranges_of(suspects, n_tasks, watching.block_bytes)
-        blocks = with_files(ranges, copy_block, f"{fields}, block_no bigint, length bigint")
-        in_order = F.sort_array(F.collect_list(F.struct("block_no", "copy", "length"))).alias("blocks")
-        whole = blocks.repartition(n_tasks, "file").groupBy("file")
-        whole = whole.agg(in_order, *(F.any_value(name, True).alias(name) for name in carried.columns))
-        return with_files(whole, join_blocks, f"{fields}, sha256 string").withColumnRenamed("file", "name")
+        rows, finish = ranges_of(suspects, n_tasks, watching.block_bytes), copy_whole
+        if found["largest"] > watching.block_bytes:
+            blocks = with_files(rows, copy_block, f"{fields}, block_no bigint, length bigint")
+            in_order = F.sort_array(F.collect_list(F.struct("block_no", "copy", "length"))).alias("blocks")
+            described = (F.any_value(name, True).alias(name) for name in carried.columns)
+            rows, finish = blocks.repartition(n_tasks, "file").groupBy("file").agg(in_order, *described), join_blocks
+        return with_files(rows, finish, f"{fields}, sha256 string, mark bigint").withColumnRenamed("file", "name")
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Each path's latest row of the ledger, with the mark of all its rows."""
+    latest = F.expr("max_by(struct(look_no, version, is_new, is_there, token, error), look_no) AS latest")
+    return rows.groupBy("path").agg(latest, F.expr("bit_xor(mark) AS mark")).selectExpr("path", "latest.*", "mark")
 
 
 def _changes(looked_at: DataFrame) -> DataFrame:
     """The ledger's new rows, without those that would repeat what it knows."""
-    known, was_read = F.col("known"), F.col("copy").isNotNull()
-    earlier = known["version"]
-    is_same = known["is_there"] & (F.col("stamp") == earlier["stamp"]) & (F.col("copy") == earlier["location"])
-    is_new = was_read & ~is_same.eqNullSafe(True)
-    version_no = F.coalesce(earlier["version_no"] + 1, F.lit(0)).alias("version_no")
-    version = F.struct(version_no, "stamp", "n_bytes", "modified_ms", F.col("copy").alias("location"), "sha256")
-    state = {
-        "is_there": was_read | (F.col("kind").isNotNull() & known["is_there"]).eqNullSafe(True),
-        "token": F.when(was_read, F.col("token")),
-        "error": F.col("error"),
-    }
-    is_known = F.struct(*(c.alias(name) for name, c in state.items())) == F.struct(*(known[n].alias(n) for n in state))
-    return looked_at.where(is_new | ~is_known).select(
-        F.col("name").alias("path"),
-        F.when(is_new, version).otherwise(earlier).alias("version"),
-        is_new.alias("is_new"),
-        *(column.alias(name) for name, column in state.items()),
+    is_same = "known.is_there AND stamp = known.version.stamp AND copy = known.version.location"
+    states = looked_at.withColumn("token", F.expr("if(copy IS NULL, NULL, token)")).selectExpr(
+        "*",
+        f"copy IS NOT NULL AND ({is_same}) IS NOT TRUE AS is_new",
+        "copy IS NOT NULL OR (kind IS NOT NULL AND known.is_there) IS TRUE AS is_there",
+    )
+    is_known = "is_there <=> known.is_there AND token <=> known.token AND error <=> known.error"
+    version_no = "coalesce(known.version.version_no + 1, 0) AS version_no"
+    version = f"struct({version_no}, stamp, n_bytes, modified_ms, copy AS location, sha256)"
+    # A known file that can't be read gets a mark that no listing gives, so it is never taken as unchanged.
+    mark = "coalesce(mark, if(is_there, xxhash64(name), 0))"
+    return states.where(f"is_new OR NOT ({is_known})").selectExpr(
+        "name AS path",
+        f"if(is_new, {version}, known.version) AS version",
+        "is_new",
+        "is_there",
+        "token",
+        "error",
+        f"{mark} ^ zeroifnull(known.mark) AS mark",
     )

@@ -426,7 +426,8 @@ class TaskFiles:
         elif self.entry(location).kind != "missing":
             with os.scandir(path_of(location).encode()) as children:
                 for child in children:
-                    if (entry := Entry.of_local(child.path)).kind != "missing":
+                    entry = Entry("folder") if child.is_dir(follow_symlinks=False) else Entry.of_local(child.path)
+                    if entry.kind != "missing":
                         yield child.name.decode(errors="replace"), entry
 
     @staticmethod

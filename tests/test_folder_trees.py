@@ -3,6 +3,8 @@
 import pytest
 
 from slicewright.plans.drop_folder.catalog import browse_tree, tree_usage
+from slicewright.sources.files import _HANDED_ON, Listing, _Walk
+from slicewright.storage import TaskFiles
 from tests.compare import assert_rows, put
 
 
@@ -20,6 +22,30 @@ def test_a_crowded_tree_is_listed_in_browser_order_without_opening_a_file(spark,
     assert not reads()
 
 
+def test_a_deeper_tree_takes_no_more_jobs(spark, tmp_path):
+    def n_jobs(depth: int) -> int:
+        for n in range(40):
+            put(tmp_path / f"{depth}/{n}/{'below/' * depth}file", "")
+        spark.sparkContext.setJobGroup(group := f"{tmp_path.name}{depth}", "")
+        assert Listing.of(spark, f"{tmp_path}/{depth}").n_entries == 40 * (depth + 2)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert n_jobs(10) == n_jobs(1)
+
+
+def test_a_task_hands_on_the_folders_beyond_its_share(tmp_path, monkeypatch):
+    monkeypatch.setattr("slicewright.sources.files._WALK_ENTRIES", 20)
+    for n in range(125):
+        put(tmp_path / f"{n % 5}/{n % 25}/{n}", "")
+    folders, names = [{"name": "", "location": f"file:{tmp_path}"}], []
+    while folders:
+        rows = list(_Walk(TaskFiles({}), recursive=True, since=None, is_alone=False).rows([folders.pop()]))
+        assert len(rows) < 50
+        folders += [row for row in rows if row["kind"] == _HANDED_ON]
+        names += [row["name"] for row in rows if row["kind"] != _HANDED_ON]
+    assert sorted(names) == sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*"))
+
+
 def test_usage_reports_what_it_could_not_read(spark, tmp_path, locked_paths):
     for name in "a", "in/b", "in/deep/locked.csv":
         put(tmp_path / name, "1\n2\n3")

@@ -2,12 +2,14 @@
 
 import json
 import os
+import time
 from hashlib import sha256
 
 import pytest
 
 from slicewright.operators.limits import Limits
 from slicewright.sources.arrivals import Ledger, Watching
+from slicewright.sources.files import Listing
 from slicewright.storage import TaskFiles
 from slicewright.streaming import folders
 from tests import plain
@@ -67,6 +69,35 @@ def test_new_content_of_equal_size_and_time_is_one_event_and_new_rights_are_none
     assert_rows(watch.events("version_no", "content"), expected)
 
 
+def test_a_look_makes_rows_of_recent_files_only(watch, monkeypatch, either_scale):
+    def noted(*given, listed=Listing.of, **options):
+        listing = listed(*given, **options)
+        names.append(sorted(row.name for row in listing.entries.collect()))
+        return listing
+
+    old, names = [f"{n % 20}/受注/{n}" for n in range(100)], []
+    watch.look(dict.fromkeys(old, b"1"))
+    (watch.folder / old[1]).unlink()
+    watch.look({old[2]: b"2"})
+    monkeypatch.setattr(Listing, "of", noted)
+    watch.look({"new": b"3", old[0]: b"4"})
+    assert names == [[old[0], old[2], "new"]]
+    later = [(old[2], 1, b"2"), ("new", 0, b"3"), (old[0], 1, b"4")]
+    assert_rows(watch.events("version_no", "content"), [(path, 0, b"1") for path in old] + later)
+
+
+def test_old_files_that_come_and_go_with_their_folder_are_noticed(watch, tmp_path):
+    put(tmp_path / "outside" / "old", b"1")
+    time.sleep(0.05)
+    watch.look({"a": b"2"})
+    moved = tmp_path / "outside"
+    for place in watch.folder / "in", watch.folder / "renamed", tmp_path / "outside", watch.folder / "renamed":
+        moved = moved.rename(place)
+        watch.look({"a": b"2"})
+    expected = [("in/old", 0), ("renamed/old", 0), ("renamed/old", 1), *(("a", n) for n in range(5))]
+    assert_rows(watch.events("version_no"), expected)
+
+
 def test_a_stop_within_a_look_or_after_it_loses_and_repeats_nothing(watch, monkeypatch):
     watch.look({"a": b"1"})
     with monkeypatch.context() as patched, pytest.raises(Exception, match="rename"):
