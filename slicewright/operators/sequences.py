@@ -100,14 +100,17 @@ class Sequences:
                 return cls(rows, keys, order)
             rows = materialize(rows)
 
-        cut = cls._by_position(rows, keys, order, n_bytes)
-        return cut._within_byte_bound(n_bytes) if cut.segmented and n_bytes is not None else cut
+        cut, is_light = cls._by_position(rows, keys, order, n_bytes)
+        return cut if is_light else cut._within_byte_bound(n_bytes)
 
     @classmethod
     def _by_position(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_bytes: Column | None
-    ) -> Self:
-        """Cut the long sequences into segments with about equal numbers of rows."""
+    ) -> tuple[Self, bool]:
+        """Cut the long sequences into segments with about equal numbers of rows.
+
+        Also says whether these are known to be within the byte bound, which saves a pass to weigh them.
+        """
         long = _long_sequences(rows, keys, order, n_bytes)
         long, found = measured(
             long,
@@ -115,11 +118,12 @@ class Sequences:
             most=F.max("_n_segments"),
             total=F.sum("_n_segments"),
             dense=F.bool_and(F.col("_width").isNotNull()),
+            light=F.bool_and("_is_light"),
             first=F.min("_first"),
             width=F.max("_width"),
         )
         if not found["most"]:
-            return cls(rows, keys, order)
+            return cls(rows, keys, order), True
         if keys:
             tagged = lookup(rows, Sized(long, found["size"]), keys)
         else:
@@ -128,7 +132,7 @@ class Sequences:
 
         if found["dense"]:
             segment = F.expr(f"(`{order[0]}` - _first) div _width").alias(SEGMENT)
-            return cls(tagged.select(*rows.columns, segment), keys, order, found["most"])
+            return cls(tagged.select(*rows.columns, segment), keys, order, found["most"]), bool(found["light"])
 
         # Range bounds come from a sample, so the outcome is stored before anything relies on it.
         n_ranges = min(found["total"], _MAX_RANGES)
@@ -136,7 +140,7 @@ class Sequences:
         ranged = tagged.where(is_long).select(rows.columns).repartitionByRange(n_ranges, *keys, *order)
         ranged = materialize(ranged.withColumn(SEGMENT, F.spark_partition_id().cast("long")))
         short = tagged.where(~is_long).select(rows.columns)
-        return cls(ranged.unionByName(short, allowMissingColumns=True), keys, order, n_ranges)
+        return cls(ranged.unionByName(short, allowMissingColumns=True), keys, order, n_ranges), n_bytes is None
 
     def _within_byte_bound(self, n_bytes: Column) -> Self:
         """If heavy rows lie together, also cut wherever the running bytes pass a multiple of the bound."""
@@ -320,7 +324,8 @@ def _long_sequences(
     """One row per sequence that needs several segments.
 
     If a sequence is ordered by an integer without wide gaps, segments are plain intervals of
-    ``_width`` positions from ``_first``. Otherwise ``_width`` is null.
+    ``_width`` positions from ``_first``. Otherwise ``_width`` is null. ``_is_light`` says that no such interval
+    can exceed the byte bound: the whole sequence doesn't, or its heaviest row at every position wouldn't.
     """
     spark = rows.sparkSession
     n_rows = F.count("*")
@@ -332,12 +337,15 @@ def _long_sequences(
         F.lit(1 if keys else _MIN_KEYLESS_SEGMENTS),
     )
     first = width = F.lit(None).cast("long")
+    is_light = filled <= 1
     if len(order) == 1 and isinstance(rows.schema[order[0]].dataType, IntegralType):
         first = F.min(order[0]).cast("long")
         span = F.try_subtract(F.max(order[0]), first)
         width = F.when(span <= n_rows * _MAX_GAP_FACTOR, F.floor(span / n_segments) + 1)
+        if n_bytes is not None:
+            is_light |= (n_rows - 1 <= span) & (F.max(n_bytes) <= segment_bytes(spark) / width)
     return (
         rows.groupBy(*keys)
-        .agg(n_segments.alias("_n_segments"), first.alias("_first"), width.alias("_width"))
+        .agg(n_segments.alias("_n_segments"), first.alias("_first"), width.alias("_width"), is_light.alias("_is_light"))
         .where(F.col("_n_segments") > 1)
     )

@@ -146,7 +146,7 @@ def _partition_versions(target: str, limits: Limits, events: DataFrame, report:
     with staging_folder(spark, target) as staging:
         for ending in "csv", "json":
             files = stored_copies(with_extension(versions, ending).withColumn("path", F.col("file")))
-            if files.listing.isEmpty():
+            if not files.n_bytes and files.listing.isEmpty():
                 continue
             write = partial(_write_partitions, output, ending, staging=staging.location, keep_existing=True)
             if ending == "csv":

@@ -104,6 +104,23 @@ def reads(task_files, tmp_path_factory):
         yield lambda: list(map(json.loads, noted))
 
 
+@pytest.fixture
+def counted(spark):
+    """A function that gives a table back with a counter of the rows that are read from it."""
+
+    def with_counter(rows):
+        n_read = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                n_read.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), n_read
+
+    return with_counter
+
+
 @pytest.fixture
 def mounts(spark, tmp_path):
     """A session whose own settings show ``tmp_path`` under ``viewfs``, and under a scheme that only Hadoop knows."""

@@ -191,6 +191,14 @@ def test_every_version_is_partitioned_once_and_a_stop_rewrites_nothing(spark, wa
     assert_rows(rejected, [("cut.json", 0, "the array is never closed")])
 
 
+def test_an_empty_json_file_is_rejected_even_if_no_byte_arrives(spark, watch):
+    put(watch.folder / "a.csv", "")
+    put(watch.folder / "b.json", "")
+    assert watch.partition(Limits(max_items=2)).isEmpty()
+    rejected = folders.rejected_arrivals(spark, watch.target).drop("status")
+    assert_rows(rejected, [("b.json", 0, "the file doesn't begin with an array")])
+
+
 def test_large_arrivals_are_cut_by_many_tasks_as_they_were_seen(spark, watch, reads):
     n_lines, limit = 300 << 10, 50 << 20
     lines, elements = [f"{n:01023}" for n in range(n_lines)], [f'{{"id":"{n:01000}"}}' for n in range(60_000)]

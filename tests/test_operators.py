@@ -155,6 +155,20 @@ def test_heavy_rows_that_lie_together_stay_within_the_byte_bound(spark):
     assert all(sum(size for _, size in segment[:-1]) <= 16 << 20 for segment in segments.values())
 
 
+@pytest.mark.parametrize("size", ["200", "if(id = 5, 1 << 20, 10)"])
+def test_segments_that_cannot_be_too_heavy_are_not_weighed_again(spark, counted, size):
+    rows, n_read = counted(spark.range(200_000).selectExpr("1 AS key", "id", f"{size} AS size"))
+    sequences = Sequences.of(rows, ["key"], ["id"], n_bytes=F.col("size"))
+    assert sequences.segmented and n_read.value == 200_000
+    assert all(n_bytes <= 16 << 20 for _, n_bytes in rows_of(sequences.rows.groupBy(SEGMENT).sum("size")))
+
+
+def test_weighed_sequences_keep_null_keys_null_weights_and_repeated_rows(spark, as_if_large):
+    rows = [(key, n, size) for key, size in [(None, 3), (1, None), (2, 15), (2, 15)] for n in range(40)]
+    table = spark.createDataFrame(rows, "key long, pos long, size long")
+    assert_rows(Sequences.of(table, ["key"], ["pos"], n_bytes=F.col("size")).rows.drop(SEGMENT), rows)
+
+
 def test_the_runs_on_one_path_are_spread_without_a_broadcast(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, 0)
