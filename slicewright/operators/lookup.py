@@ -49,6 +49,13 @@ def sized(table: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint
     return Sized(table, size["n_bytes"] or 0)
 
 
+def sized_views(table: DataFrame, *views: Sequence[str]) -> list[Sized]:
+    """Store ``table`` once for lookups of different columns. Each view is measured without the others' columns."""
+    sizes = {f"view_{n}": F.sum(row_bytes(table.select(*view))) for n, view in enumerate(views)}
+    table, found = measured(table, **sizes)
+    return [Sized(table.select(*view), found[name] or 0) for name, view in zip(sizes, views)]
+
+
 def lookup(rows: DataFrame, table: DataFrame | Sized, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add to each of ``rows`` the columns of the ``table`` row with its key. Null keys match.
 

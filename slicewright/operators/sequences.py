@@ -31,6 +31,7 @@ from slicewright.scratch import materialize, measured
 from slicewright.session import segment_bytes, segment_rows
 
 SEGMENT = "_segment"
+FIRST = "_first"
 
 _FAN_IN = 64
 _MAX_GAP_FACTOR = 16
@@ -63,6 +64,16 @@ def all_short(rows: DataFrame, keys: Sequence[str]) -> bool:
     return counts.where(F.col("count") > segment_rows(rows.sparkSession)).isEmpty()
 
 
+def extents_of(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_bytes: Column | None = None) -> DataFrame:
+    """One row per sequence, with the figures by which it is cut. ``FIRST`` is the least value of a single ``order``."""
+    figures = {"_n_rows": F.count("*")}
+    if len(order) == 1:
+        figures |= {FIRST: F.min(order[0]), "_last": F.max(order[0])}
+    if n_bytes is not None:
+        figures |= {"_n_bytes": F.sum(n_bytes), "_heaviest": F.max(n_bytes)}
+    return rows.groupBy(*keys).agg(*(c.alias(name) for name, c in figures.items()))
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows grouped by ``keys`` and ordered by ``order``, which must have no ties within a key.
@@ -88,30 +99,33 @@ class Sequences:
         *,
         n_bytes: Column | None = None,
         within: DataFrame | None = None,
+        extents: DataFrame | None = None,
     ) -> Self:
         """Measure the sequences, which runs a job, and cut the long ones into segments.
 
         ``n_bytes`` is a row's weight, for rows that are large. ``within`` is a cheaper table
         that has at least as many rows per value of those ``keys`` that it holds. It is measured
-        first, so that rows which are costly to derive are derived only once.
+        first, so that rows which are costly to derive are derived only once. A caller who has stored
+        the ``extents_of`` the rows passes them as ``extents``, so that the rows aren't measured again.
         """
         if within is not None:
             if keys and all_short(within, [key for key in keys if key in within.columns]):
                 return cls(rows, keys, order)
             rows = materialize(rows)
 
-        cut, is_light = cls._by_position(rows, keys, order, n_bytes)
-        return cut if is_light else cut._within_byte_bound(n_bytes)
+        extents = extents_of(rows, keys, order, n_bytes) if extents is None else extents
+        cut, is_light = cls._by_position(rows, keys, order, extents)
+        return cut if n_bytes is None or is_light else cut._within_byte_bound(n_bytes)
 
     @classmethod
     def _by_position(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_bytes: Column | None
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], extents: DataFrame
     ) -> tuple[Self, bool]:
         """Cut the long sequences into segments with about equal numbers of rows.
 
         Also says whether these are known to be within the byte bound, which saves a pass to weigh them.
         """
-        long = _long_sequences(rows, keys, order, n_bytes)
+        long = _long_sequences(extents, keys)
         long, found = measured(
             long,
             size=F.sum(row_bytes(long)),
@@ -140,7 +154,7 @@ class Sequences:
         ranged = tagged.where(is_long).select(rows.columns).repartitionByRange(n_ranges, *keys, *order)
         ranged = materialize(ranged.withColumn(SEGMENT, F.spark_partition_id().cast("long")))
         short = tagged.where(~is_long).select(rows.columns)
-        return cls(ranged.unionByName(short, allowMissingColumns=True), keys, order, n_ranges), n_bytes is None
+        return cls(ranged.unionByName(short, allowMissingColumns=True), keys, order, n_ranges), False
 
     def _within_byte_bound(self, n_bytes: Column) -> Self:
         """If heavy rows lie together, also cut wherever the running bytes pass a multiple of the bound."""
@@ -180,15 +194,18 @@ class Sequences:
         """The same sequences after costly work, which is stored if it would be done twice."""
         return replace(self, rows=materialize(rows) if self.segmented else rows)
 
-    def overall(self, **aggregates: Column) -> Self:
-        """Add to every row aggregates over its whole sequence."""
+    def overall(self, known: Sized | None = None, /, **aggregates: Column) -> Self:
+        """Add to every row aggregates over its whole sequence.
+
+        Segments take a pass of their own for that, unless ``known`` has every key's aggregates already.
+        """
         if not self.segmented:
             whole = Window.partitionBy(*self.keys)
             return self.with_rows(
                 self.rows.withColumns({name: c.over(whole) for name, c in aggregates.items()})
             )
         table = self.rows.groupBy(*self.keys).agg(*(c.alias(n) for n, c in aggregates.items()))
-        return self.with_rows(lookup(self.rows, table, self.keys))
+        return self.with_rows(lookup(self.rows, known or table, self.keys))
 
     def before(self, **running: Running) -> DataFrame:
         """Add aggregates over the earlier rows, null for a first row: ``name=(F.max, column)``.
@@ -318,18 +335,16 @@ class Sequences:
         return spread.sortWithinPartitions(*keys, *order)
 
 
-def _long_sequences(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_bytes: Column | None
-) -> DataFrame:
+def _long_sequences(extents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per sequence that needs several segments.
 
     If a sequence is ordered by an integer without wide gaps, segments are plain intervals of
     ``_width`` positions from ``_first``. Otherwise ``_width`` is null. ``_is_light`` says that no such interval
     can exceed the byte bound: the whole sequence doesn't, or its heaviest row at every position wouldn't.
     """
-    spark = rows.sparkSession
-    n_rows = F.count("*")
-    filled = F.lit(0) if n_bytes is None else F.sum(n_bytes) / segment_bytes(spark)
+    spark = extents.sparkSession
+    n_rows, is_weighed = F.col("_n_rows"), "_n_bytes" in extents.columns
+    filled = F.col("_n_bytes") / segment_bytes(spark) if is_weighed else F.lit(0)
     n_segments = F.greatest(
         F.ceil(n_rows / segment_rows(spark)),
         # Half-full segments stay within the bound unless the rows' weights are very uneven.
@@ -338,14 +353,11 @@ def _long_sequences(
     )
     first = width = F.lit(None).cast("long")
     is_light = filled <= 1
-    if len(order) == 1 and isinstance(rows.schema[order[0]].dataType, IntegralType):
-        first = F.min(order[0]).cast("long")
-        span = F.try_subtract(F.max(order[0]), first)
+    if FIRST in extents.columns and isinstance(extents.schema[FIRST].dataType, IntegralType):
+        first = F.col(FIRST).cast("long")
+        span = F.try_subtract("_last", first)
         width = F.when(span <= n_rows * _MAX_GAP_FACTOR, F.floor(span / n_segments) + 1)
-        if n_bytes is not None:
-            is_light |= (n_rows - 1 <= span) & (F.max(n_bytes) <= segment_bytes(spark) / width)
-    return (
-        rows.groupBy(*keys)
-        .agg(n_segments.alias("_n_segments"), first.alias("_first"), width.alias("_width"), is_light.alias("_is_light"))
-        .where(F.col("_n_segments") > 1)
-    )
+        if is_weighed:
+            is_light |= (n_rows - 1 <= span) & (F.col("_heaviest") <= segment_bytes(spark) / width)
+    layout = n_segments.alias("_n_segments"), first.alias(FIRST), width.alias("_width"), is_light.alias("_is_light")
+    return extents.select(*keys, *layout).where(F.col("_n_segments") > 1)

@@ -12,17 +12,17 @@ from slicewright.functions.binary import byte_count, sha256
 from slicewright.functions.text import concat_ordered, count_of, line_bytes, split_at_commas
 from slicewright.functions.width import halfwidth
 from slicewright.operators.limits import Limits
-from slicewright.operators.lookup import lookup, sized
+from slicewright.operators.lookup import Sized, lookup, row_bytes, sized, sized_views
 from slicewright.operators.packing import pack, pack_by_count, pack_evenly
-from slicewright.operators.sequences import SEGMENT, Sequences
-from slicewright.scratch import scratch_folder
+from slicewright.operators.sequences import FIRST, SEGMENT, Sequences, extents_of
+from slicewright.scratch import measured, scratch_folder
 from slicewright.session import broadcast_bytes
 from slicewright.sinks.tables import publish_table
 from slicewright.sources.tables import read_table
 
 
-def in_file_order(lines: DataFrame) -> Sequences:
-    return Sequences.of(lines, ["file_id"], ["line_pos"])
+def in_file_order(lines: DataFrame, extents: DataFrame | None = None) -> Sequences:
+    return Sequences.of(lines, ["file_id"], ["line_pos"], extents=extents)
 
 
 def line_costs(lines: DataFrame) -> DataFrame:
@@ -30,13 +30,14 @@ def line_costs(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", "line_pos", line_bytes("line").alias("size"))
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def headers(lines: DataFrame, firsts: Sized | None = None) -> DataFrame:
     """Each file's first line as ``header`` and ``header_pos``.
 
     Spark sorts the input of an aggregate over text. So the first lines are picked out by their
     positions beforehand, unless there are so many files that this would shuffle the text.
+    A caller who knows those positions passes them as ``firsts``, with ``file_id`` and ``line_pos``.
     """
-    firsts = sized(lines.groupBy("file_id").agg(F.min("line_pos").alias("line_pos")))
+    firsts = firsts or sized(lines.groupBy("file_id").agg(F.min("line_pos").alias("line_pos")))
     if firsts.n_bytes <= broadcast_bytes(lines.sparkSession):
         lines = lookup(lines, firsts, ["file_id", "line_pos"], how="inner")
     return lines.groupBy("file_id").agg(
@@ -44,13 +45,13 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(files: Sequences, header: bool = True) -> Sequences:
-    """Lines with a ``size``, less the header. Adds ``header_size`` and the file's ``end_pos``."""
-    files = files.overall(
-        header_pos=F.min("line_pos"),
-        header_size=F.min_by("size", "line_pos"),
-        end_pos=F.max("line_pos"),
-    )
+def data_lines(files: Sequences, header: bool = True, known: Sized | None = None) -> Sequences:
+    """Lines with a ``size``, less the header. Adds ``header_size`` and the file's ``end_pos``.
+
+    A caller who needs no ``end_pos`` saves a pass if each file's ``header_pos`` and ``header_size`` are ``known``.
+    """
+    end = {} if known else {"end_pos": F.max("line_pos")}
+    files = files.overall(known, header_pos=F.min("line_pos"), header_size=F.min_by("size", "line_pos"), **end)
     if header:
         rows = files.rows.where(F.col("line_pos") > F.col("header_pos"))
     else:
@@ -58,9 +59,9 @@ def data_lines(files: Sequences, header: bool = True) -> Sequences:
     return files.with_rows(rows.drop("header_pos"))
 
 
-def pack_lines(files: Sequences, limits: Limits, header: bool = True) -> DataFrame:
+def pack_lines(files: Sequences, limits: Limits, header: bool = True, known: Sized | None = None) -> DataFrame:
     """``data_lines`` with ``part_id``, ``pos`` and ``byte_offset``, which leave out the header."""
-    return pack(data_lines(files, header), F.col("size"), limits.budget(F.col("header_size")))
+    return pack(data_lines(files, header, known), F.col("size"), limits.budget(F.col("header_size")))
 
 
 def label_lines(lines: DataFrame, limits: Limits) -> DataFrame:
@@ -137,9 +138,13 @@ def paged_rows(lines: DataFrame, rows_per_page: int = 10_000) -> DataFrame:
     )
 
 
-def narrowed_partitions(lines: DataFrame, limits: Limits) -> DataFrame:
-    """Convert files to half width, then partition them. A row per partition, with its ``text``."""
-    files = in_file_order(lines)
+def _narrowed_files(lines: DataFrame) -> tuple[Sequences, DataFrame]:
+    """The lines in half width as ``narrow``, with their ``size`` and whether they ``changed``, and their headers."""
+    extents = extents_of(lines, ["file_id"], ["line_pos"])
+    first_bytes = F.zeroifnull(F.sum(row_bytes(extents.select("file_id", FIRST))))
+    extents, found = measured(extents, first_bytes=first_bytes, latest_start=F.max(FIRST))
+    firsts = Sized(extents.select("file_id", F.col(FIRST).alias("line_pos")), found["first_bytes"])
+    files = in_file_order(lines, extents)
     narrow = files.rows.withColumn("narrow", halfwidth(F.col("line"))).select(
         *files.segment_keys,
         "line_pos",
@@ -147,8 +152,24 @@ def narrowed_partitions(lines: DataFrame, limits: Limits) -> DataFrame:
         line_bytes("narrow").alias("size"),
         (F.col("narrow") != F.col("line")).alias("changed"),
     )
+    if not files.segmented:
+        return files.then(narrow), headers(lines, firsts).withColumn("header", halfwidth(F.col("header")))
+
+    # Only long files and lines that may be a header are needed more than once, so only they are stored.
+    may_be_header = F.col("line_pos") <= found["latest_start"]
+    is_reread = F.col(SEGMENT).isNotNull() | may_be_header
+    stored = files.then(narrow.where(is_reread)).rows
+    narrow = stored.unionByName(narrow.where(~is_reread).drop(SEGMENT), allowMissingColumns=True)
+    return files.with_rows(narrow), headers(stored.where(may_be_header).withColumnRenamed("narrow", "line"), firsts)
+
+
+def narrowed_partitions(lines: DataFrame, limits: Limits) -> DataFrame:
+    """Convert files to half width, then partition them. A row per partition, with its ``text``."""
+    files, first_lines = _narrowed_files(lines)
+    first_lines = first_lines.withColumn("header_size", line_bytes("header"))
+    texts, sizes = sized_views(first_lines, ["file_id", "header"], ["file_id", "header_pos", "header_size"])
     bodies = (
-        pack_lines(files.then(narrow), limits)
+        pack_lines(files, limits, known=sizes)
         .groupBy("file_id", "part_id")
         .agg(
             F.count_if("changed").alias("n_changed"),
@@ -156,9 +177,8 @@ def narrowed_partitions(lines: DataFrame, limits: Limits) -> DataFrame:
             concat_ordered("narrow", "pos", "\n").alias("body"),
         )
     )
-    first_lines = headers(lines).select("file_id", halfwidth(F.col("header")).alias("header"))
     text = F.concat("header", F.lit("\n"), "body", F.lit("\n")).alias("text")
-    return lookup(bodies, first_lines, ["file_id"]).select(
+    return lookup(bodies, texts, ["file_id"]).select(
         "file_id", "part_id", "n_changed", "n_lines", text
     )
 

@@ -7,8 +7,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from slicewright.operators.limits import Limits
 from slicewright.operators.pieces import inline_content
 from slicewright.plans.partitioning.csv_files import partition_csv
+from slicewright.plans.partitioning.csv_lines import narrowed_partitions
 from slicewright.plans.partitioning.json_files import load_elements, partition_json
 from slicewright.plans.partitioning.splitting import (
     clear_pieces,
@@ -174,6 +176,20 @@ def test_large_files_are_built_from_parts_that_leave_no_trace(spark, tmp_path, a
     assert_rows(written.select("file", "sha256"), enumerate(map(plain.digest, texts)))
 
 
+@pytest.mark.parametrize("gap", [1, 1000])
+def test_narrowing_with_null_keys_repeated_rows_and_late_starts(spark, either_scale, gap):
+    shapes = {None: (0, 30), 1: (-7, 30), 2: (3, 5), 3: (-2, 9), 4: (1, 1)}
+    files = {key: [f"ＩＤ{key}", *("ガ" * (n % 3) for n in range(1, length))] for key, (_, length) in shapes.items()}
+    rows = [(key, shapes[key][0] + n * gap, line) for key, lines in files.items() for n, line in enumerate(lines)]
+    # A repeated data line counts twice, a repeated header once, and a line without a position not at all.
+    rows += [(2, 3 + 4 * gap, files[2][4]), (2, 3, files[2][0]), (1, None, "x"), (3, None, "x"), (5, 0, None)]
+    files[2].append(files[2][4])
+    table = spark.createDataFrame(rows, "file_id long, line_pos long, line string")
+    texts = {key: plain.csv_partitions(list(map(plain.narrow, lines)), 40) for key, lines in files.items()}
+    expected = [(key, part_id, text) for key in texts for part_id, text in enumerate(texts[key])]
+    assert_rows(narrowed_partitions(table, Limits(40)).select("file_id", "part_id", "text"), expected)
+
+
 @pytest.mark.parametrize("per_piece, n_pieces", [(500, 20), (22, 455), (50_000, 1)])
 def test_split_then_concat_gives_the_file_back(spark, tmp_path, per_piece, n_pieces):
     text = "\ufeff" + plain.lf_text([*staff_lines(9998), ""])

@@ -9,9 +9,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from slicewright.operators.limits import Limits
 from slicewright.operators.lookup import lookup, sized
-from slicewright.plans.partitioning.csv_lines import headers
+from slicewright.plans.partitioning.csv_lines import headers, narrowed_partitions
 from slicewright.scratch import materialize, scratch_folder, scratch_scope
+from slicewright.session import SEGMENT_ROWS
 from slicewright.sources.files import FileSet, Listing
 from slicewright.sources.schemas import TABLES
 from slicewright.sources.tables import read_table, stream_table
@@ -80,6 +82,22 @@ def test_first_lines_are_picked_before_any_text_is_sorted(spark, sample_tables):
     assert plan.rindex("Sort") < plan.index("BroadcastHashJoin")
 
 
+def three_files(spark, segment_rows: int):
+    """Files of 100, 10 and 10 lines, in a session of their own."""
+    session = spark.newSession()
+    session.conf.set(SEGMENT_ROWS, segment_rows)
+    rows = [(file_id, n, f"ガ{n}") for file_id, length in enumerate([100, 10, 10]) for n in range(length)]
+    return session.createDataFrame(rows, TABLES["csv_lines"])
+
+
+@pytest.mark.parametrize("segment_rows, n_stored", [(1000, 0), (30, 102)])
+def test_narrowing_reads_three_times_and_stores_only_long_files_and_headers(spark, counted, segment_rows, n_stored):
+    lines, n_read = counted(three_files(spark, segment_rows))
+    partitions = narrowed_partitions(lines, Limits(max_items=10))
+    assert len(partitions.collect()) == 12 and n_read.value == 3 * 120
+    assert spark.read.schema("file_id long").parquet(*partitions.inputFiles()).count() == n_stored
+
+
 def test_a_measured_table_is_not_stored_again(spark, monkeypatch):
     table = sized(spark.range(3))
     monkeypatch.delattr("slicewright.operators.lookup.measured")
