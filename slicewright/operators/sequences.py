split_concat_roundtrip: reuse what the split has measured

Symptom: Splitting files and verifying the rejoined result scanned the lines six times, because each step measured the files again for itself.
Evidence: On 1.4 million lines it read 8,402,988 rows in 26 stages. File lengths and segment totals were each computed twice, and the manifest was scanned once more just for its total size.
Fix: The files are measured once, and one pass adds up each segment's lines and bytes for both the split and the comparison. The pieces' total size is noted while the manifest is written. Targets are still compared with the input byte for byte.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 494 -> 413 s, shuffle 3.49 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1398 -> 1283 s, shuffle 21.32 -> 20.61 GB, spill 0.00 -> 0.00 GB, read 18.99 -> 13.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 475 -> 466 s, shuffle 3.49 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.12 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -27,7 +27,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from slicewright.operators.batches import Batches, coalesced, extended, grouped
 from slicewright.operators.lookup import Sized, lookup, row_bytes
-from slicewright.scratch import materialize, measured
+from slicewright.scratch import checkpoint, materialize, measured
 from slicewright.session import segment_bytes, segment_rows
 
 SEGMENT = "_segment"
@@ -81,7 +81,7 @@ class Sequences:
     If ``n_segments`` is above 1, ``rows`` has the column ``SEGMENT``: a number below
     ``n_segments`` that never falls along a long sequence, or null all along a short one.
     Without ``order``, every sequence is a single row. ``n_tasks`` fixes the parallelism of a scan
-    whose rows stand for more work than their size shows.
+    whose rows stand for more work than their size shows. ``totals`` is what ``totalled`` has stored.
     """
 
     rows: DataFrame
@@ -89,6 +89,7 @@ class Sequences:
     order: Sequence[str] = ()
     n_segments: int = 1
     n_tasks: int | None = None
+    totals: DataFrame | None = None
 
     @classmethod
     def of(
@@ -188,11 +189,18 @@ class Sequences:
 
     def with_rows(self, rows: DataFrame) -> Self:
         """The same sequences after a cheap filter or projection of ``self.rows``."""
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, totals=None)
 
     def then(self, rows: DataFrame) -> Self:
         """The same sequences after costly work, which is stored if it would be done twice."""
-        return replace(self, rows=materialize(rows) if self.segmented else rows)
+        return self.with_rows(materialize(rows) if self.segmented else rows)
+
+    def totalled(self, **values: Column) -> Self:
+        """Add up the segments in one pass, which ``numbered`` and ``sums_before(**values)`` then share."""
+        if not self.segmented:
+            return self
+        sums = {name: F.sum(value) for name, value in values.items()}
+        return replace(self, totals=checkpoint(self._per_segment({"_n_rows": F.count("*"), **sums})))
 
     def overall(self, known: Sized | None = None, /, **aggregates: Column) -> Self:
         """Add to every row aggregates over its whole sequence.
@@ -225,7 +233,8 @@ class Sequences:
 
     def numbered(self, name: str) -> DataFrame:
         """Number the rows of each sequence from 0, without gaps."""
-        return self.sums_before(**{name: F.lit(1)})
+        counts = None if self.totals is None else self.totals.withColumn(name, F.col("_n_rows"))
+        return replace(self, totals=counts).sums_before(**{name: F.lit(1)})
 
     def with_previous(self, name: str, *columns: str) -> DataFrame:
         """Add a struct with the order columns and ``columns`` of the previous row."""
@@ -246,16 +255,20 @@ class Sequences:
 
         if not self.segmented:
             return accumulated(rows, self.keys, order)
-        totals = (
-            rows.where(F.col(SEGMENT).isNotNull())
-            .groupBy(self.segment_keys)
-            .agg(*(c.alias(name) for name, c in merged.items()))
-        )
+        stored = [] if self.totals is None else self.totals.columns
+        if all(function is F.sum and name in stored for name, (function, _) in running.items()):
+            totals = self.totals.select(*self.segment_keys, *running)
+        else:
+            totals = self.with_rows(rows)._per_segment(merged)
         carried = accumulated(totals, self.keys, [direction(SEGMENT)])
         both = rows.unionByName(carried.withColumn("_carry", F.lit(True)), allowMissingColumns=True)
         both = accumulated(both, self.segment_keys, [F.desc("_carry"), *order])
         return both.where(F.col("_carry").isNull()).drop("_carry")
 
+    def _per_segment(self, aggregates: dict[str, Column]) -> DataFrame:
+        long = self.rows.where(F.col(SEGMENT).isNotNull())
+        return long.groupBy(self.segment_keys).agg(*(c.alias(name) for name, c in aggregates.items()))
+
     def scan(self, fold: Fold, kernel: Kernel, schema: StructType, states: DataFrame | None = None) -> DataFrame:
         """Run ``kernel(batches, state)`` over every segment's rows, in order.
 

@@ -10,6 +10,7 @@ from slicewright.operators.limits import Limits
 from slicewright.operators.lookup import lookup
 from slicewright.operators.packing import cut_runs, pack, pack_by_count
 from slicewright.operators.pieces import Content, copied_lines, inline_content
+from slicewright.operators.sequences import Sequences
 from slicewright.plans.partitioning.csv_lines import headers, in_file_order, pack_lines
 from slicewright.plans.partitioning.runs import PartitionRun, after_header, partition_name, start_clock
 from slicewright.scratch import scratch_folder
@@ -37,15 +38,21 @@ def line_inputs(spark: SparkSession, source: DataFrame | Paths) -> tuple[DataFra
     return files, files.listing.select(F.col("name").alias("file"))
 
 
-def line_pieces(source: DataFrame | FileSet, limits: Limits, header: bool) -> LinePieces:
-    """Cut text files or a table of lines."""
+def line_pieces(
+    source: DataFrame | FileSet, limits: Limits, header: bool, ordered: Sequences | None = None
+) -> LinePieces:
+    """Cut text files or a table of lines. A caller who has the table's ``ordered_lines`` passes them as ``ordered``."""
     if isinstance(source, DataFrame):
-        return LinePieces(_table_pieces(source, limits, header), inline_content)
+        return LinePieces(_table_pieces(source, ordered or ordered_lines(source), limits, header), inline_content)
     return LinePieces(_file_pieces(source, limits, header), copied_lines, source.n_bytes)
 
 
-def _table_pieces(lines: DataFrame, limits: Limits, header: bool) -> DataFrame:
-    files = in_file_order(lines.select("file_id", "line_pos", "line", line_bytes("line").alias("size")))
+def ordered_lines(lines: DataFrame) -> Sequences:
+    """A table's lines in file order, each with its ``size``."""
+    return in_file_order(lines.select("file_id", "line_pos", "line", line_bytes("line").alias("size")))
+
+
+def _table_pieces(lines: DataFrame, files: Sequences, limits: Limits, header: bool) -> DataFrame:
     content = F.concat("line", F.lit("\n"))
     if header:
         packed = lookup(pack_lines(files, limits), headers(lines), ["file_id"])

@@ -4,13 +4,14 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.functions.text import concat_ordered, line_bytes
 from slicewright.operators.limits import Limits, require_positive
 from slicewright.operators.lookup import lookup
-from slicewright.plans.partitioning.csv_files import line_inputs, line_pieces
+from slicewright.operators.sequences import Sequences
+from slicewright.plans.partitioning.csv_files import line_inputs, line_pieces, ordered_lines
 from slicewright.plans.partitioning.csv_lines import in_file_order
 from slicewright.scratch import scratch_folder, write_table
 from slicewright.sinks.files import append_files, as_manifest, write_files
@@ -25,13 +26,14 @@ _COMPARED_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class Split:
-    """The pieces of one run. ``manifest`` has a row per input, named by ``key``, and ``piece_no``."""
+    """One run's pieces, ``n_bytes`` in all. ``manifest`` has a row per input, named by ``key``, and ``piece_no``."""
 
     manifest: DataFrame
     key: str
     work_dir: str
     correlation_id: str
     folder: OwnFolder
+    n_bytes: int
 
     def clear(self) -> None:
         """Empty the correlation id's list of pieces and remove the files that this run wrote."""
@@ -52,17 +54,25 @@ def split_files(
     *,
     lines_per_piece: int = 10_000,
     correlation_id: str | None = None,
+    ordered: Sequences | None = None,
 ) -> Split:
     """Split files, or a table ``file_id, line_pos, line``. A header is an ordinary line.
 
     The pieces replace what the correlation id listed before. A run that fails leaves none.
+    A caller who has a table's ``ordered_lines`` passes them as ``ordered``, so that it isn't measured again.
     """
     require_positive(lines_per_piece, "the number of lines per piece")
     correlation_id = correlation_id or uuid.uuid4().hex
     work_folder = _work_folder(work_dir, correlation_id)
     source, inputs = line_inputs(spark, source)
-    cut, (key,) = line_pieces(source, Limits(max_items=lines_per_piece), header=False), inputs.columns
+    cut, (key,) = line_pieces(source, Limits(max_items=lines_per_piece), header=False, ordered=ordered), inputs.columns
     names = {"part_id": "piece_no", "n_records": "n_lines"}
+    totals = Observation()
+
+    def store_manifest(written: DataFrame) -> DataFrame:
+        observed = written.observe(totals, F.zeroifnull(F.sum("n_bytes")).alias("n_bytes"))
+        return write_table(as_manifest(observed, names), f"{folder.location}/manifest")
+
     with new_version(spark, work_folder) as folder:
         manifest = write_files(
             cut.pieces,
@@ -72,9 +82,9 @@ def split_files(
             lambda file, piece_no: f"{file}/s_{piece_no:05d}",
             content=cut.content,
             n_bytes=cut.n_bytes,
-            store=lambda written: write_table(as_manifest(written, names), f"{folder.location}/manifest"),
+            store=store_manifest,
         )
-    return Split(manifest, key, work_dir, correlation_id, folder)
+    return Split(manifest, key, work_dir, correlation_id, folder, totals.get["n_bytes"])
 
 
 def list_pieces(spark: SparkSession, work_dir: str, correlation_id: str) -> DataFrame:
@@ -95,20 +105,21 @@ def concat_pieces(split: Split, target_dir: str, *, remove_pieces: bool = False)
     Only the manifest is shuffled; the bytes stream from the pieces into the target. The result
     describes the targets as written. Pieces are removed only after all targets are complete.
     """
-    targets = append_files(split.manifest, target_dir, [split.key], "piece_no", str)
+    targets = append_files(split.manifest, target_dir, [split.key], "piece_no", str, n_bytes=split.n_bytes)
     if remove_pieces:
         split.clear()
     return targets.withColumnRenamed("n_records", "n_lines").drop("first", "last")
 
 
-def compare_with_lines(targets: DataFrame, lines: DataFrame) -> DataFrame:
+def compare_with_lines(targets: DataFrame, lines: DataFrame, ordered: Sequences | None = None) -> DataFrame:
     """Add ``identical``: whether a target holds exactly its file's lines, each followed by LF.
 
     The bytes are compared a stretch at a time, so a large file is checked by many tasks.
+    ``ordered`` is as in ``split_files``.
     """
+    files = ordered or in_file_order(lines)
     expected = (
-        in_file_order(lines)
-        .sums_before(offset=line_bytes("line"))
+        files.sums_before(offset=line_bytes("line"))
         .groupBy("file_id", F.expr(f"offset div {_COMPARED_BYTES}").alias("stretch"))
         .agg(
             F.min("offset").alias("start"),
@@ -135,6 +146,7 @@ def split_files_job(spark: SparkSession, tables: str) -> DataFrame:
 def split_concat_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """Split every CSV file at 1000 lines, join the written pieces, and compare with the input."""
     lines, folder = read_table(spark, tables, "csv_lines"), scratch_folder(spark, "rejoined")
-    split = split_files(spark, lines, f"{folder}/work", lines_per_piece=1000)
-    targets = compare_with_lines(concat_pieces(split, f"{folder}/targets"), lines)
+    ordered = ordered_lines(lines).totalled(offset=line_bytes("line"))
+    split = split_files(spark, lines, f"{folder}/work", lines_per_piece=1000, ordered=ordered)
+    targets = compare_with_lines(concat_pieces(split, f"{folder}/targets"), lines, ordered)
     return targets.select("file_id", "n_pieces", "n_lines", "n_bytes", "sha256", "identical")

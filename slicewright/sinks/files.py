@@ -152,7 +152,9 @@ def append_files(
     """``write_files`` from whole files ``location, n_bytes``, whose bytes pass once and aren't shuffled."""
     whole = F.lit(0).alias("start"), F.col("n_bytes").alias("length")
     ranges = parts.select(*keys, order, "location", *whole)
-    options = {"read_back": False, "n_bytes": parts.agg(F.sum("n_bytes")).first()[0] or 0, **options}
+    options = {"read_back": False, **options}
+    if "n_bytes" not in options:
+        options["n_bytes"] = parts.agg(F.sum("n_bytes")).first()[0] or 0
     return write_files(ranges, folder, keys, order, name, content=copied_bytes, **options)
 
 

@@ -169,6 +169,13 @@ def test_weighed_sequences_keep_null_keys_null_weights_and_repeated_rows(spark,
     assert_rows(Sequences.of(table, ["key"], ["pos"], n_bytes=F.col("size")).rows.drop(SEGMENT), rows)
 
 
+def test_stored_totals_do_not_outlive_a_filter(spark, as_if_large):
+    sequence = Sequences.of(spark.range(60), [], ["id"]).totalled()
+    even = sequence.with_rows(sequence.rows.where("id % 2 = 0"))
+    assert_rows(sequence.numbered("n").select("id", "n"), [(n, n) for n in range(60)])
+    assert_rows(even.numbered("n").select("id", "n"), [(2 * n, n) for n in range(30)])
+
+
 def test_the_runs_on_one_path_are_spread_without_a_broadcast(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slicewright.operators.limits import Limits
 from slicewright.operators.pieces import inline_content
-from slicewright.plans.partitioning.csv_files import partition_csv
+from slicewright.plans.partitioning.csv_files import ordered_lines, partition_csv
 from slicewright.plans.partitioning.csv_lines import narrowed_partitions
 from slicewright.plans.partitioning.json_files import load_elements, partition_json
 from slicewright.plans.partitioning.splitting import (
@@ -212,6 +212,20 @@ def test_a_changed_target_is_not_identical(spark, tmp_path):
         assert compare_with_lines(measured, lines).first().identical == (content == right)
 
 
+def test_a_shared_order_with_null_keys_null_lines_and_repeated_rows(spark, either_scale, tmp_path):
+    files = {None: ["a"] * 30, 1: [f"é{n}" for n in range(30)] + [None] * 30, 2: ["", "b", ""]}
+    rows = [(key, 2 * n, line) for key, lines in files.items() for n, line in enumerate(lines)] + [(2, 2, "b")]
+    lines = spark.createDataFrame(rows, "file_id long, line_pos long, line string")
+    ordered = ordered_lines(lines).totalled(offset=F.col("size"))
+    split = split_files(spark, lines, str(tmp_path / "work"), lines_per_piece=7, ordered=ordered)
+    targets, right = concat_pieces(split, str(tmp_path / "out")), plain.lf_text(files[1][:30]).encode()
+    assert files_below(tmp_path / "out") == {"None": b"a\n" * 30, "1": right, "2": b"\nb\nb\n\n"}
+    for content in right, right.replace(b"29", b"92"):
+        put(tmp_path / "out" / "1", content)
+        compared = compare_with_lines(targets, lines, ordered).select("file_id", "n_pieces", "identical")
+        assert_rows(compared, [(1, 9, content == right), (2, 1, True)])
+
+
 def test_work_folders_of_correlation_ids(spark, tmp_path):
     lines, work_dir = line_table(spark, staff_lines(9)), str(tmp_path)
 

@@ -11,6 +11,7 @@ import pytest
 
 from slicewright.operators.limits import Limits
 from slicewright.operators.lookup import lookup, sized
+from slicewright.plans.partitioning import splitting
 from slicewright.plans.partitioning.csv_lines import headers, narrowed_partitions
 from slicewright.scratch import materialize, scratch_folder, scratch_scope
 from slicewright.session import SEGMENT_ROWS
@@ -98,6 +99,14 @@ def test_narrowing_reads_three_times_and_stores_only_long_files_and_headers(spar
     assert spark.read.schema("file_id long").parquet(*partitions.inputFiles()).count() == n_stored
 
 
+@pytest.mark.parametrize("segment_rows, n_passes", [(1000, 3), (30, 4)])
+def test_the_comparison_reuses_the_segments_of_the_split(spark, counted, monkeypatch, segment_rows, n_passes):
+    lines, n_read = counted(three_files(spark, segment_rows))
+    monkeypatch.setattr(splitting, "read_table", lambda *_: lines)
+    targets = splitting.split_concat_roundtrip(lines.sparkSession, "")
+    assert [row.identical for row in targets.collect()] == [True] * 3 and n_read.value == n_passes * 120
+
+
 def test_a_measured_table_is_not_stored_again(spark, monkeypatch):
     table = sized(spark.range(3))
     monkeypatch.delattr("slicewright.operators.lookup.measured")
